@@ -72,6 +72,6 @@ def date_problems(people: DataFrame) -> DataFrame:
     problem = (
         F.when(F.isnull("year"), "unreadable")
         .when(F.col("year") < F.col("born"), "before_birth")
-        .when(F.col("year") > F.col("died"), "after_death")
+        .when((F.col("year") > F.col("died")) & (F.col("field") != "birth_date"), "after_death")
     )
     return dated.select("row_id", "field", "date_text", problem.alias("problem")).dropna()
