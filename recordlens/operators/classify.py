@@ -1,36 +1,49 @@
 """Classification of rows by their tokens."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model is sent to every task. It has a number per label and feature, so both are bounded.
+from recordlens.session import checkpoint
+
+# The model is sent to every task. It has a number per label and token, so both are bounded.
 _MOST_LABELS = 2**12
-_MOST_FEATURES = 2**16
-_MOST_PARAMETERS = 2**22
+_MOST_PARAMETERS = 2**19
+_PENALTY = 0.003
+_ITERATIONS = 20
+_TIE_DIGITS = 6
 
 
 def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     """Add the ``predicted`` label to rows that have ``tokens``; null if there is nothing to learn.
 
-    ``training`` has ``tokens``, the label and a ``weight``. The model is naive Bayes, which only
-    counts: it needs one pass, and comes out the same however the rows are partitioned.
+    ``training`` has ``tokens``, the label and a ``weight``. The model is a logistic regression on
+    the presence of the most common tokens.
     """
-    found = training.select(label).distinct().take(_MOST_LABELS + 1)
-    if len(found) > _MOST_LABELS:
-        raise ValueError(f"{label} has over {_MOST_LABELS} values, which is not a set of categories")
-    if not found:
-        return rows.withColumn("predicted", F.lit(None).cast("string"))
-    labels = sorted(value for (value,) in found)
-    if len(labels) == 1:
-        return rows.withColumn("predicted", F.lit(labels[0]))
-
-    width = min(_MOST_FEATURES, _MOST_PARAMETERS // len(labels))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    indexer = StringIndexerModel.from_labels(labels, inputCol=label, outputCol="_class")
-    learner = NaiveBayes(labelCol="_class", weightCol="weight", probabilityCol="", rawPredictionCol="")
-    model = learner.fit(hasher.transform(indexer.transform(training)))
-
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return namer.transform(model.transform(hasher.transform(rows))).select(*rows.columns, "predicted")
+    training = checkpoint(training.select("tokens", label, "weight"))
+    labels = sorted(row[label] for row in training.select(label).distinct().take(_MOST_LABELS + 1))
+    if len(labels) > _MOST_LABELS:
+        raise ValueError(f"{label} has over {_MOST_LABELS} values, too many for categories")
+    if len(labels) < 2:
+        return rows.withColumn("predicted", F.lit(next(iter(labels), None)).cast("string"))
+
+    vocabulary = _common_tokens(training, _MOST_PARAMETERS // len(labels))
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    classes = training.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
+    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS)
+    scored = learner.fit(encoder.transform(classes)).transform(encoder.transform(rows))
+
+    # The last digits depend on the order of summing. They must not decide between tied labels.
+    chances = F.transform("_chances", lambda chance: F.rint(chance * 10**_TIE_DIGITS))
+    likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
+    return scored.withColumn("_chances", vector_to_array("probability")).select(
+        *rows.columns, F.element_at(F.lit(labels), likeliest).alias("predicted")
+    )
+
+
+def _common_tokens(training: DataFrame, most: int) -> list[str]:
+    tokens = training.select(F.explode("tokens").alias("token"), "weight")
+    counts = tokens.groupBy("token").agg(F.sum("weight").alias("weight"))
+    return [row.token for row in counts.orderBy(F.desc("weight"), "token").take(most)]

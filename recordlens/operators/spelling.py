@@ -21,7 +21,9 @@ def one_edit_join(
     rights = _with_signatures(right, right_text, _RIGHT_IS_LONGER, _LEFT_IS_LONGER)
     # Spark's size estimates overlook the dozens of signatures per row, so rule out a broadcast.
     pairs = lefts.join(rights.hint("merge"), ["_signature", *scope])
-    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_signature")
+    differ = F.col(left_text) != F.col(right_text)
+    # Signatures are hashes, so the distance is confirmed.
+    return pairs.where(differ & (F.levenshtein(left_text, right_text, 1) == 1)).drop("_signature")
 
 
 def _with_signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int) -> DataFrame:
@@ -30,7 +32,7 @@ def _with_signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int
     def without(place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
 
-    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    places = F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
     replaced = F.transform(places, lambda place: F.xxhash64(place, without(place)))
     shortened = F.transform(places, lambda place: F.xxhash64(F.lit(as_longer), without(place)))
     whole = F.array(F.xxhash64(F.lit(as_shorter), text))

@@ -33,14 +33,19 @@ def _with_split(rows: DataFrame, label: str) -> DataFrame:
 
 def _training(rows: DataFrame, *columns: str) -> DataFrame:
     """All train rows, those that are equal in the columns folded into one with a ``weight``."""
-    train = rows.where(F.col("split") == "train")
-    return checkpoint(train.groupBy(*columns).agg(F.count("*").alias("weight")))
+    return rows.where(F.col("split") == "train").groupBy(*columns).agg(F.count("*").alias("weight"))
+
+
+def _presence(column: str) -> Column:
+    """A token that tells whether a column is filled."""
+    return F.when(F.isnull(column), f"no {column}").otherwise(column)
 
 
 def _tokens(column: str) -> Column:
-    """A column's words, marked with its name. The lack of any is a token too."""
-    marked = F.transform(words(column), lambda word: F.concat(F.lit(f"{column}:"), word))
-    return F.when(F.isnull(column), F.array(F.lit(f"no {column}"))).otherwise(marked)
+    """A column's presence and its different words, marked with its name."""
+    distinct = F.array_distinct(words(column))
+    marked = F.transform(distinct, lambda word: F.concat(F.lit(f"{column}:"), word))
+    return F.array_append(marked, _presence(column))
 
 
 def propose_ad_types(ads: DataFrame) -> DataFrame:
@@ -55,10 +60,7 @@ def propose_ad_types(ads: DataFrame) -> DataFrame:
 def propose_confidence(people: DataFrame) -> DataFrame:
     """Each person's ``predicted`` rating, from the notes and from which facts were found."""
     rating = F.when(F.col("confidence").isin(_RATINGS), F.col("confidence"))
-    facts = [
-        F.when(F.isnull(fact), f"no {fact}").otherwise(fact)
-        for fact in people.drop("row_id", "confidence", "notes").columns
-    ]
+    facts = map(_presence, people.drop("row_id", "confidence", "notes").columns)
     described = people.withColumns(
         {"confidence": rating, "tokens": F.concat(_tokens("notes"), F.array(*facts))}
     )
@@ -82,7 +84,7 @@ def propose_birth_years(people: DataFrame, study: Study) -> DataFrame:
     )
     rows = _with_split(years.dropna(how="all", subset=list(_CLUES)), "birth_year")
     shown = ["row_id", "split", "birth_year"]
-    training = _training(rows, *_CLUES, "birth_year")
+    training = checkpoint(_training(rows, *_CLUES, "birth_year"))
     if training.isEmpty():
         return rows.select(*shown, F.lit(None).cast("double").alias("estimate"))
 

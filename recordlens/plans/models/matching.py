@@ -21,18 +21,18 @@ from recordlens.session import checkpoint
 from recordlens.settings import Study
 
 _LOOKUP = ["given", "surname", "place"]
-_BROAD_KIND = ["style", "closeness", "tied"]
-_KIND = [*_BROAD_KIND, "surname_kind", "life", "marriage", "honorific", "setting"]
+_BROAD_KIND = ["style", "closeness", "tied", "rivalled", "surname_kind", "honorific_fits"]
+_KIND = [*_BROAD_KIND, "life", "marriage", "honorific", "setting"]
 _WORKING_AGES = (10, 90)
 _BROAD_KIND_WEIGHT = 10
 _LIKELY = 0.5
 
 
 def match_entries(listings: DataFrame, people: DataFrame, ads: DataFrame, study: Study) -> DataFrame:
-    """Add to each directory entry a ``status``, and the ``probability`` of its best candidate.
+    """Add to each directory entry its likeliest person: ``person_row_id`` and ``name_id``.
 
-    The status is ``matched``, ``ambiguous`` (several persons fit equally well), ``unlikely`` or
-    ``no_candidate``. A match has the ``person_row_id`` and ``name_id`` of the person.
+    The ``status`` is ``matched`` if that has a ``probability`` of a half or more, else ``unlikely``.
+    No one is named if several persons fit equally well (``ambiguous``) or none (``no_candidate``).
     """
     entries = _with_mention(listings, "street_address", study)
     advertisers = split_rows_in_step(ads, ["name", "name_id"], "position")
@@ -42,7 +42,8 @@ def match_entries(listings: DataFrame, people: DataFrame, ads: DataFrame, study:
         .agg(F.count("*").alias("ads"))
     )
     mentions = entries.select("mention").union(examples.select("mention")).distinct()
-    evidence = checkpoint(_gather_evidence(mentions, _person_index(people, study), study))
+    persons = _with_honorific(checkpoint(_describe_persons(people, study)), examples)
+    evidence = checkpoint(_gather_evidence(mentions, _index(persons), study))
 
     choice = F.struct("probability", (~F.col("tied")).alias("alone"), "person")
     best = _with_probability(evidence, examples).groupBy("mention").agg(F.max(choice).alias("best"))
@@ -52,7 +53,7 @@ def match_entries(listings: DataFrame, people: DataFrame, ads: DataFrame, study:
         .when(F.col("best.probability") < _LIKELY, "unlikely")
         .otherwise("matched")
     )
-    person = F.when(status == "matched", F.col("best.person"))
+    person = F.when(F.col("best.alone"), F.col("best.person"))
     return enrich(entries, best, "mention").select(
         *listings.columns,
         status.alias("status"),
@@ -80,8 +81,8 @@ def _with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
     return compute_once(rows, words=name_words("name")).withColumn("mention", mention)
 
 
-def _person_index(people: DataFrame, study: Study) -> DataFrame:
-    """One row per person and way to be mentioned: a form of given names, a surname and a place.
+def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
+    """Each person's forms of given names, surnames, places and years.
 
     A researched name has the given name, any initials, the surname at birth and any married ones.
     """
@@ -94,28 +95,45 @@ def _person_index(people: DataFrame, study: Study) -> DataFrame:
     )
     # Rows that share a label are one person who was typed or researched twice.
     identity = F.coalesce("name_id", F.concat(F.lit("\n"), F.col("row_id").cast("string")))
-    described = compute_once(
-        compute_once(people, words=name_words("name")),
-        person=F.struct(identity.alias("identity"), "row_id", "name_id"),
-        forms=given_name_forms(F.concat(F.slice("words", 1, 1), initials)),
-        surnames=F.array_compact(F.array_union(own, of_spouses)),
-        own_surnames=F.size(own),
-        places=_places("address", study),
-        born=F.year(parse_partial_date("birth_date")),
-        married=F.year(parse_partial_date(first_piece("marriage_date"))),
-        died=F.year(parse_partial_date("death_date")),
+    return compute_once(people, words=name_words("name")).select(
+        F.struct(identity.alias("identity"), "row_id", "name_id").alias("person"),
+        F.get("words", 0).alias("first_name"),
+        given_name_forms(F.concat(F.slice("words", 1, 1), initials)).alias("forms"),
+        F.array_compact(F.array_union(own, of_spouses)).alias("surnames"),
+        F.size(own).alias("own_surnames"),
+        _places("address", study).alias("places"),
+        F.year(parse_partial_date("birth_date")).alias("born"),
+        F.year(parse_partial_date(first_piece("marriage_date"))).alias("married"),
+        F.year(parse_partial_date("death_date")).alias("died"),
     )
+
+
+def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``is_mister``: whether ads mostly address the bearers of this first name as Mr."""
+    vote = F.when(F.col("mention.honorific") == "MR", 1).otherwise(-1)
+    addressed = examples.where(F.col("mention.honorific") != "")
+    votes = addressed.groupBy("name_id").agg(F.signum(F.sum(vote)).alias("vote"))
+    first_names = (
+        join_by_key(persons.select("first_name", "person.name_id"), votes, "name_id")
+        .groupBy("first_name")
+        .agg((F.sum("vote") > 0).alias("is_mister"))
+    )
+    return enrich(persons, first_names, "first_name")
+
+
+def _index(persons: DataFrame) -> DataFrame:
+    """One row per person and way to be mentioned: a form of given names, a surname and a place."""
     surname_kind = (
         F.when(F.col("index") >= F.col("own_surnames"), "of_spouse")
         .when(F.col("index") > 0, "married")
         .otherwise("at_birth")
     )
     return (
-        described.select("*", F.posexplode("surnames").alias("index", "surname"))
+        persons.select("*", F.posexplode("surnames").alias("index", "surname"))
         .withColumn("surname_kind", surname_kind)
         .withColumn("given", F.explode("forms"))
         .withColumn("place", F.explode("places"))
-        .select(*_LOOKUP, "surname_kind", "born", "married", "died", "person")
+        .select(*_LOOKUP, "surname_kind", "is_mister", "born", "married", "died", "person")
     )
 
 
@@ -131,7 +149,7 @@ def _gather_evidence(mentions: DataFrame, index: DataFrame, study: Study) -> Dat
     answers = (
         join_by_key(asked.select(question).distinct(), index.hint("merge"), _LOOKUP)
         .withColumns({"life": can_work, "marriage": year >= F.col("married")})
-        .groupBy(*question, "surname_kind", "life", "marriage")
+        .groupBy(*question, "surname_kind", "is_mister", "life", "marriage")
         .agg(
             F.min("person").alias("person"),
             (F.min("person.identity") != F.max("person.identity")).alias("tied"),
@@ -139,15 +157,24 @@ def _gather_evidence(mentions: DataFrame, index: DataFrame, study: Study) -> Dat
     )
     evidence = join_by_key(asked, answers, question, nulls_match=True).withColumns(
         {
-            "closest": F.max("closeness").over(Window.partitionBy("mention")),
             "style": given_name_style(F.col("given")),
+            "honorific_fits": (F.nullif("honorific", F.lit("")) == "MR") == F.col("is_mister"),
             "setting": F.struct(
                 F.size("places").alias("detail"),
                 F.array_contains("places", study.directory_town.upper()).alias("in_directory_town"),
             ),
         }
     )
-    return evidence.where(F.col("closeness") == F.col("closest")).select("mention", *_KIND, "person")
+    return _closest(evidence).select("mention", *_KIND, "person")
+
+
+def _closest(evidence: DataFrame) -> DataFrame:
+    """Each mention's closest evidence, and whether it is ``rivalled`` by that for someone else."""
+    same_mention = Window.partitionBy("mention")
+    ranked = evidence.withColumn("closest", F.max("closeness").over(same_mention))
+    contender = F.when(~F.col("honorific_fits").eqNullSafe(False), F.col("person.identity"))
+    rivalled = F.min(contender).over(same_mention) != F.max(contender).over(same_mention)
+    return ranked.where(F.col("closeness") == F.col("closest")).withColumn("rivalled", rivalled)
 
 
 def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
@@ -165,5 +192,6 @@ def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
     probability = (F.zeroifnull("right") + _BROAD_KIND_WEIGHT * prior) / (
         F.zeroifnull("tried") + _BROAD_KIND_WEIGHT
     )
-    rated = enrich(enrich(evidence, broad_kinds, _BROAD_KIND), kinds, _KIND, nulls_match=True)
+    rated = enrich(evidence, broad_kinds, _BROAD_KIND, nulls_match=True)
+    rated = enrich(rated, kinds, _KIND, nulls_match=True)
     return rated.withColumn("probability", probability)

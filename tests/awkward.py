@@ -12,7 +12,7 @@ from tests.support import utc
 NOTHING = [None, "", "NA", "NA ", " \t"]
 NAMES = [
     "Ada Thimble", "ada  thimble", "Miss B. Spool", "Bobbin C", "Noël Hem; Ada Thimble", "-",
-    "Ozias Plimvane", "Huldah Brixmere", 'D. "Dot" O\'Seam & Co. <late>', "Ada Thimble ",
+    "Ozias Plimvane", "Huldah Brixmere", 'D. "Dot" O\'Seam & Co. <late>', "Ada Thimble\u00a0",
 ]
 LABELS = [
     "Thimble A", "Thimble B", "Thimble AA", "thimble A", "Spool B", "Spol B", "Sopol B", "Hëm N",
@@ -34,7 +34,7 @@ ADDRESSES = ["1 Mill St", "1  mill st", "22 Mill St", "7  Mill St", "Mill St", "
 DATES = [
     "9 April 1802", "9/apr./1802", "29 February 1804", "28 Feb 1805", "29 February 1800", "1802?",
     "31 January 1820", "1 March 1820", "30 June 1844", "31 December 1844", "MAY 1831", "1844", "1861",
-    "31 June 1802", "abt 1802", "May 3, 1802", "3 1802", "Sept 1802", "0000", "0 May 1802", "1802 ",
+    "31 June 1802", "abt 1802", "May 3, 1802", "3 1802", "Sept 1802", "0000", "0 May 1802", "1802\u00a0",
     "10 October 1582", "0001", "9999", "１８０２", "(07 july 1826)",
 ]
 SPOUSES = ["Eli Awl", "Eli Awl (1st); Job Last (2nd)", "Job Last (2nd)", "Eli Awl (a cooper; moved)", "; Job"]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from recordlens import build_session
-from tests.support import session_settings
+from tests.awkward import awkward_tables
+from tests.support import make_inputs, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,26 @@ def sample(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample(data_dir: Path) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return make_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return make_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_inputs(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables like large ones: in many partitions, and without automatic broadcasts."""

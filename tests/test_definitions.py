@@ -4,22 +4,11 @@ import pytest
 
 from recordlens.cli import find_jobs
 from recordlens.definitions import is_defined
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, defined, make_inputs, session_settings
+from tests.support import assert_same_rows, defined, session_settings
 
 JOBS = {name: job for name, job in find_jobs().items() if is_defined(name)}
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return make_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return make_inputs(tmp_path_factory.mktemp("empty"))
-
-
 def check(spark, name, folder):
     actual, expected = JOBS[name](spark, folder).toArrow(), defined(name, folder)
     assert actual.column_names == expected.column_names
