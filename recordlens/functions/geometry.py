@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from recordlens.functions.arrays import consecutive_pairs
+from recordlens.functions.text import replace_each
 
 POINT = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 GEOMETRY = ArrayType(ArrayType(ArrayType(POINT)))
@@ -59,36 +60,29 @@ def on_edge(spot: Column, a: Column, b: Column) -> Column:
     return within_x & within_y & (turn(a, b, spot) == 0)
 
 
-def _coordinates(spot: Column) -> Column:
-    return F.concat(spot["x"].cast("string"), F.lit(" "), spot["y"].cast("string"))
-
-
-def _bracketed(texts: Column) -> Column:
-    return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
-
-
 def point_to_wkt(spot: Column) -> Column:
     """A point as well-known text."""
-    return F.concat(F.lit("POINT ("), _coordinates(spot), F.lit(")"))
+    x, y = (spot[axis].cast("string") for axis in "xy")
+    return F.concat(F.lit("POINT ("), x, F.lit(" "), y, F.lit(")"))
+
+
+# Well-known text and JSON nest in the same way, and Spark converts JSON much faster than it runs
+# functions over nested arrays. So the next two only respell the one as the other.
 
 
 def geometry_to_wkt(geometry: Column | str) -> Column:
     """A geometry as a well-known-text MULTIPOLYGON, with every digit of its coordinates."""
+    spellings = {"[]": "EMPTY", '{"x":': "", ',"y":': " ", "}": "", "[": "(", "]": ")", ",": ", "}
+    return F.concat(F.lit("MULTIPOLYGON "), replace_each(F.to_json(geometry), spellings))
 
-    def ring_text(ring: Column) -> Column:
-        return _bracketed(F.transform(ring, _coordinates))
-
-    def polygon_text(polygon: Column) -> Column:
-        return _bracketed(F.transform(polygon, ring_text))
 
-    polygons = _bracketed(F.transform(geometry, polygon_text))
-    body = F.when(F.size(geometry) == 0, "EMPTY").otherwise(polygons)
-    return F.concat(F.lit("MULTIPOLYGON "), body)
+def geometry_from_wkt(text: Column | str) -> Column:
+    """The geometry of a well-known-text MULTIPOLYGON, or null."""
+    lists = replace_each(text, {"MULTIPOLYGON": "", "EMPTY": "[]", "(": "[", ")": "]"})
+    points = F.regexp_replace(lists, r"([-+.\w]++) ++([-+.\w]++)", '{"x":$1,"y":$2}')
+    return F.from_json(points, GEOMETRY)
 
 
-def geometry_from_wkt(text: Column | str) -> Column:
-    """The geometry that ``geometry_to_wkt`` wrote, read by respelling it as JSON."""
-    body = F.replace(F.regexp_replace(text, r"^MULTIPOLYGON\s*", ""), F.lit("EMPTY"), F.lit("()"))
-    points = F.regexp_replace(body, r"([^\s(),]++)\s++([^\s(),]++)", '{"x":$1,"y":$2}')
-    lists = F.replace(F.replace(points, F.lit("("), F.lit("[")), F.lit(")"), F.lit("]"))
-    return F.from_json(lists, GEOMETRY)
+def wkt_point_count(text: Column | str) -> Column:
+    """The number of points in non-empty well-known text, which has a comma between any two."""
+    return F.regexp_count(text, F.lit(",")) + 1

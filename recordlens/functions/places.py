@@ -19,7 +19,15 @@ def town_key(city: Column | str, aliases: Mapping[str, str]) -> Column:
 
 def text_key(text: Column | str) -> Column:
     """A key under which texts that differ only in case and spacing are equal."""
-    return F.upper(F.regexp_replace(F.trim(text), " {2,}", " "))
+    needs_squeezing = F.contains(text, F.lit("  "))
+    squeezed = F.when(needs_squeezing, F.regexp_replace(text, " +", " "))
+    return F.upper(F.trim(F.coalesce(squeezed, text)))
+
+
+def address_parts(address: Column | str) -> list[Column]:
+    """The street line, town and state of a full address. A part that it lacks is empty text."""
+    pattern = r"(?s)\A(?:(.*),)?([^,]*),([^,]*)\z"
+    return [F.trim(F.regexp_extract(address, pattern, group)) for group in (1, 2, 3)]
 
 
 def is_position(lon: Column, lat: Column) -> Column:

@@ -55,13 +55,18 @@ def join_present(*parts: Column | str, separator: str = ", ") -> Column:
     return F.concat_ws(separator, *parts)
 
 
-def escape_html(text: Column) -> Column:
-    """Make text safe to embed in an HTML element or a quoted attribute."""
-    for character, entity in _HTML_ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
+def replace_each(text: Column | str, replacements: Mapping[str, str]) -> Column:
+    """Replace all occurrences of several literal texts, one text after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text
 
 
+def escape_html(text: Column | str) -> Column:
+    """Make text safe to embed in an HTML element or a quoted attribute."""
+    return replace_each(text, _HTML_ENTITIES)
+
+
 def fill_template(
     template: str,
     fields: Mapping[str, Column | str] | None = None,

@@ -2,7 +2,6 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ _MOST_LABELS = 2**12
 _MOST_PARAMETERS = 2**19
 _PENALTY = 0.003
 _ITERATIONS = 20
-_TIE_DIGITS = 6
+_TIE_MARGIN = 1e-6
 
 
 def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
@@ -32,15 +31,14 @@ def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFram
     vocabulary = _common_tokens(training, _MOST_PARAMETERS // len(labels))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     classes = training.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
-    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS)
+    # The last digits depend on the order of summing, so near ties go to the earlier label.
+    handicaps = [1 + _TIE_MARGIN * number for number in range(len(labels))]
+    learner = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS, family="multinomial"
+    ).setThresholds(handicaps)
     scored = learner.fit(encoder.transform(classes)).transform(encoder.transform(rows))
-
-    # The last digits depend on the order of summing. They must not decide between tied labels.
-    chances = F.transform("_chances", lambda chance: F.rint(chance * 10**_TIE_DIGITS))
-    likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
-    return scored.withColumn("_chances", vector_to_array("probability")).select(
-        *rows.columns, F.element_at(F.lit(labels), likeliest).alias("predicted")
-    )
+    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
+    return scored.select(*rows.columns, predicted.alias("predicted"))
 
 
 def _common_tokens(training: DataFrame, most: int) -> list[str]:

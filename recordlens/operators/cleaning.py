@@ -13,13 +13,14 @@ def clean_cells(sheet: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """Trim spaces and tabs from text cells, and make those that are then empty or ``NA`` null."""
     if columns is None:
         columns = [name for name, kind in sheet.dtypes if kind == "string"]
+    cells = [_cleaned(f"`{name}`") if name in columns else f"`{name}`" for name in sheet.columns]
+    return sheet.selectExpr(*cells)
 
-    def cell(name: str) -> str:
-        trimmed = f"btrim(`{name}`, ' \t')"
-        cleaned = f"CASE WHEN {trimmed} NOT IN ('', '{MISSING}') THEN {trimmed} END AS `{name}`"
-        return cleaned if name in columns else f"`{name}`"
 
-    return sheet.selectExpr(*map(cell, sheet.columns))
+def _cleaned(cell: str) -> str:
+    """SQL that cleans a cell. Tabs are rare, and trimming only spaces is many times faster."""
+    trimmed = f"if(contains({cell}, '\t'), btrim({cell}, ' \t'), trim({cell}))"
+    return f"CASE WHEN {trimmed} NOT IN ('', '{MISSING}') THEN {trimmed} END AS {cell}"
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,7 +30,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     per mention. It does not look through a generator, so these come from one of a single row.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumn("_values", F.array(values))
+    return computed.select("*", F.inline_outer("_values")).drop("_values")
 
 
 def exclude(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:

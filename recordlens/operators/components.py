@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("node", "other").dropna()
     merges = []
     for seed in count():
-        roots = checkpoint(_contract_partitions(edges, seed))
+        roots = checkpoint(_merge_within_partitions(edges, seed))
         parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
         merges.append(parents)
         # A node that got different roots in different partitions connects them.
@@ -49,7 +49,7 @@ def label_components(
     return labelled.withColumns({label: F.coalesce(label, key), size: F.coalesce(size, F.lit(1))})
 
 
-def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``root`` in every partition that holds one of its edges."""
     both_ways = F.array(
         F.struct("node", "other"),

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
-from recordlens.operators.joins import enrich
+from recordlens.operators.joins import enrich, hot_keys, salted_enrich
+from recordlens.session import checkpoint
 
 
 def known_positions(gazetteer: DataFrame) -> DataFrame:
@@ -32,6 +33,16 @@ def geocode(
     return enrich(rows.withColumn("_address", text_key(address)), table, "_address").drop("_address")
 
 
+def geocode_stream(
+    stream: DataFrame, address: str, positions: DataFrame, so_far: DataFrame
+) -> DataFrame:
+    """``geocode`` for a stream. The rows that have arrived ``so_far`` show which addresses are hot."""
+    key = {"address_key": text_key(address)}
+    hot = hot_keys(so_far.withColumns(key), "address_key")
+    located = salted_enrich(stream.withColumns(key), checkpoint(positions), "address_key", hot)
+    return located.drop("address_key")
+
+
 def with_position(points: DataFrame) -> DataFrame:
     """The rows that have both a ``lon`` and a ``lat``."""
     return points.dropna(subset=["lon", "lat"])

@@ -20,14 +20,19 @@ _NO_NOISE = {"lon": 0.0, "lat": 0.0}
 def number_copies(rows: DataFrame, name: str, block_size: int = 50_000) -> DataFrame:
     """Tell identical rows apart by numbering them from 1.
 
-    Copies are counted and then made anew in blocks, so no task meets all copies of one row.
+    Copies are counted and then made anew in blocks. The blocks after a row's first are dealt out
+    again, so no task meets all copies of one row.
     """
     counts = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    blocks = counts.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(block_size)))
-    ).repartition(*rows.columns, "_first")
-    last = F.least("_copies", F.col("_first") + (block_size - 1))
-    return blocks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(name))
+    later_starts = F.sequence(F.lit(block_size + 1), "_copies", F.lit(block_size))
+    later_blocks = (
+        counts.where(F.col("_copies") > block_size)
+        .withColumn("_start", F.explode(later_starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    )
+    blocks = counts.withColumn("_start", F.lit(1)).unionByName(later_blocks)
+    end = F.least("_copies", F.col("_start") + (block_size - 1))
+    return blocks.select(*rows.columns, F.explode(F.sequence("_start", end)).alias(name))
 
 
 def gap_amounts(points: DataFrame, factor: float) -> dict[str, float]:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordlens.session import checkpoint
+
 # Bounds the broadcast list of hot keys. A key beyond it holds under a thousandth of the rows.
-_HOT_KEYS = 1000
+_MOST_HOT_KEYS = 1000
 
 
 def join_by_key(
@@ -46,27 +48,42 @@ def enrich(
     return join_by_key(rows, table, keys, "left", nulls_match)
 
 
+def hot_keys(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:
+    """The most frequent keys that are too much for one task, each with the parts that it needs."""
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+    hottest = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), key)
+    parts = F.ceil(F.col("count") / rows_per_task).alias("_parts")
+    return checkpoint(hottest.limit(_MOST_HOT_KEYS).select(key, parts))
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Assign each row to one of the parts of its key. A key that is not hot has only part 0."""
+    part = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), "_parts"))
+    return rows.join(F.broadcast(hot), key, "left").withColumn("_part", part).drop("_parts")
+
+
+def _copied(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Copy each row to all the parts of its key."""
+    parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    return rows.join(F.broadcast(hot), key, "left").withColumn("_part", F.explode(parts))
+
+
+def salted_enrich(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``enrich`` for streams, which run without adaptive execution, given their ``hot_keys``."""
+    dealt = _dealt(rows, hot, key, spread_by=rows.columns)
+    return dealt.join(_copied(table, hot, key), [key, "_part"], "left").drop("_parts", "_part")
+
+
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: str, rows_per_task: int = 100_000
+    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread_by: str
 ) -> DataFrame:
-    """A left join whose hot keys are on the right, where adaptive execution cannot split them.
+    """A left join whose ``hot_keys`` are on the right, where adaptive execution can't split them.
 
-    The right rows of a hot key are dealt into parts by their ``spread_by`` column, and the left
-    rows of that key are copied to every part. All other keys have one part and are not copied.
+    The right rows of a hot key are dealt into parts by their ``spread_by`` column, and its left
+    rows are copied to every part.
     """
-    counts = right.where(F.isnotnull(key)).groupBy(key).count()
-    hottest = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), key)
-    parts = F.ceil(F.col("count") / rows_per_task).alias("_parts")
-    hot_keys = F.broadcast(hottest.limit(_HOT_KEYS).select(key, parts))
-
-    part_count = F.coalesce("_parts", F.lit(1))
-    copied = left.join(hot_keys, key, "left").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), part_count - 1))
-    )
-    dealt = right.join(hot_keys, key, "left").withColumns(
-        {"_part": F.pmod(F.xxhash64(spread_by), part_count), "_matched": F.lit(True)}
-    )
-    joined = copied.join(dealt.drop("_parts"), [key, "_part"], "left")
+    dealt = _dealt(right, hot, key, [spread_by]).withColumn("_matched", F.lit(True))
+    joined = _copied(left, hot, key).join(dealt, [key, "_part"], "left")
     # A hot key has matches, so a copy that met an empty part is not an unmatched row.
     return joined.where(F.col("_matched") | F.isnull("_parts")).drop("_parts", "_part", "_matched")
 

@@ -19,60 +19,62 @@ def _in_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*keys).withColumn(_RANGE, F.spark_partition_id())
 
 
-def fixed_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Prepare rows for ``running_total``.
-
-    Spark draws new range limits whenever it plans a query, so they are fixed by a checkpoint.
-    """
-    return checkpoint(_in_ranges(rows, [*group, *order]))
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with one distributed sort."""
+    places = {_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ordered = checkpoint(rows.orderBy(*order).withColumns(places))
+    # The ids are consecutive within a range, so one shift per range turns them into numbers.
+    ranges = ordered.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect()
+    shifts, earlier_rows = {}, 0
+    for number, first_id, size in sorted(ranges):
+        shifts[number] = earlier_rows + 1 - first_id
+        earlier_rows += size
+    by_range = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    return ordered.withColumn(name, F.col(name) + F.get(by_range, _RANGE)).drop(_RANGE)
 
 
 def running_total(
-    ranges: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    weight: Column | str,
-    name: str,
+    rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column | str, name: str
 ) -> DataFrame:
-    """Add to ``fixed_ranges`` each group's sum of weights up to and including the row."""
-    earlier = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    """Add each group's sum of weights up to and including the row."""
+    # Spark draws new range limits for every use of a plan, and this one is used twice.
+    ranges = checkpoint(_in_ranges(rows, [group, *order]))
+    earlier = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this is one row per range at most.
     carried = (
-        ranges.groupBy(_RANGE, *group)
+        ranges.groupBy(_RANGE, group)
         .agg(F.sum(weight).alias("_carried"))
         .withColumn("_carried", F.sum("_carried").over(earlier))
         .where(F.isnotnull("_carried"))
     )
     so_far = (
-        Window.partitionBy(_RANGE, *group)
+        Window.partitionBy(_RANGE, group)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within = ranges.withColumn(name, F.sum(weight).over(so_far))
-    totals = enrich(within, F.broadcast(carried), [_RANGE, *group], nulls_match=True)
+    totals = enrich(within, F.broadcast(carried), [_RANGE, group], nulls_match=True)
     return totals.withColumn(name, F.col(name) + F.zeroifnull("_carried")).drop(_RANGE, "_carried")
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 in the given order. No group means the whole table."""
-    return running_total(fixed_ranges(rows, group, order), group, order, F.lit(1), name)
-
-
 def count_changes(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, group: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Per group, how many rows differ in a non-null value from the row before them."""
-    inside = Window.partitionBy(_RANGE, *group).orderBy(*order)
-    steps = _in_ranges(rows.select(*group, *order, value), [*group, *order]).withColumn(
-        "_changed", F.col(value) != F.lag(value).over(inside)
+    inside = Window.partitionBy(_RANGE, group).orderBy(*order)
+    previous, following = F.lag(value).over(inside), F.lead(value).over(inside)
+    steps = _in_ranges(rows.select(group, *order, value), [group, *order]).withColumns(
+        {
+            "_changed": F.col(value) != previous,
+            "_first": F.when(previous.isNull(), F.col(value)),
+            "_last": F.when(following.isNull(), F.col(value)),
+        }
     )
-    runs = steps.groupBy(_RANGE, *group).agg(
+    runs = steps.groupBy(_RANGE, group).agg(
         F.count_if("_changed").alias("_changes"),
-        F.min_by(value, F.struct(*order)).alias("_first"),
-        F.max_by(value, F.struct(*order)).alias("_last"),
+        F.max("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     )
-    across = Window.partitionBy(*group).orderBy(_RANGE)
+    across = Window.partitionBy(group).orderBy(_RANGE)
     seams = runs.withColumn("_changed", F.col("_first") != F.lag("_last").over(across))
-    return seams.groupBy(*group).agg((F.sum("_changes") + F.count_if("_changed")).alias(name))
+    return seams.groupBy(group).agg((F.sum("_changes") + F.count_if("_changed")).alias(name))

@@ -105,7 +105,9 @@ def _weigh_rings(layer: DataFrame, name: str, smoothing: float) -> DataFrame:
     def rank(spot: Column, weight: Column) -> Column:
         return F.struct((-weight).alias("lightness"), spot["x"].alias("x"), spot["y"].alias("y"))
 
-    rings = layer_rings(layer, name).repartition(*RING_KEY)
+    # Rings take long for their size, so their partitions are not left to be merged by size.
+    tasks = max(layer.rdd.getNumPartitions(), layer.sparkSession.sparkContext.defaultParallelism)
+    rings = layer_rings(layer, name).repartition(tasks, *RING_KEY)
     pins = F.coalesce("pins", F.array(F.array_position("points", F.array_min("points"))))
     weights = weigh(_open_ring()["x"], _open_ring()["y"], pins)
     weighed = rings.join(_junction_positions(rings), RING_KEY, "left").withColumn("weights", weights)
@@ -118,7 +120,7 @@ def _lightest_kept(rings: DataFrame, keep_share: float) -> Column:
     if not 0 <= keep_share <= 1:
         raise ValueError(f"keep_share must lie between 0 and 1, not {keep_share}")
     removable = rings.select(F.inline("ranks")).where(F.col("lightness") > -math.inf).distinct()
-    numbered = number_rows(removable, [], removable.columns, "place")
+    numbered = number_rows(removable, removable.columns, "place")
     quota = math.ceil(Decimal(str(keep_share)) * numbered.count())
     last = numbered.where(F.col("place") == quota).select(removable.columns).first()
     rank = last or (-math.inf, math.inf, math.inf)

@@ -3,17 +3,18 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
-from recordlens.operators.ordering import fixed_ranges, number_rows, running_total
+from recordlens.operators.ordering import number_rows, running_total
+from recordlens.session import checkpoint
 
 
 def frequency_table(rows: DataFrame, column: str) -> DataFrame:
     """The data of a bar chart: each value with its count ``n`` and its ``position``, null last."""
     counts = rows.groupBy(column).agg(F.count("*").alias("n"))
-    return number_rows(counts, [], [F.asc_nulls_last(column)], "position")
+    return number_rows(counts, [F.asc_nulls_last(column)], "position")
 
 
 def leader(label: str, count: str) -> Column:
@@ -40,40 +41,48 @@ def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
     number = F.col(value).cast("double")
     finite = rows.where(F.abs(number) < math.inf)
     counts = finite.groupBy(group, number.alias("value")).agg(F.count("*").alias("copies"))
-    return fixed_ranges(counts, [group], ["value"])
+    return checkpoint(counts)
 
 
-def describe(counts: DataFrame, group: str, quantiles: Mapping[str, float]) -> DataFrame:
+def describe(
+    counts: DataFrame, group: str, quantiles: Mapping[str, float], values_per_task: int = 1_000_000
+) -> DataFrame:
     """Per group of ``value_counts``: n, mean, least, greatest, sd and the named exact quantiles.
 
-    Quantiles are interpolated linearly. Unlike Spark's ``percentile``, which holds all of a group's
-    values in one task, this finds them by their ranks in the distributed counts.
+    Quantiles are interpolated linearly between the values of two ranks. If there are more distinct
+    values than ``values_per_task``, those ranks are found without bringing a group into one task.
     """
-
-    def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("_rank") > place, F.col("value")))
-
-    def quantile(probability: float) -> Column:
-        place = probability * (F.col("n") - 1)
-        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-        return below + (place - F.floor(place)) * (above - below)
-
-    totals = counts.groupBy(group).agg(
-        F.sum("copies").alias("n"),
-        (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-    )
-    squares = F.sum(F.col("copies") * (F.col("value") - F.col("mean")) ** 2)
-    varies = F.col("least") < F.col("greatest")
-    sd = F.when(varies, F.sqrt(F.try_divide(squares, F.col("n") - 1))).otherwise(0.0)
-
-    ranked = running_total(counts, [group], ["value"], "copies", "_rank")
-    return (
-        enrich(ranked, totals, group, nulls_match=True)
-        .groupBy(totals.columns)
-        .agg(sd.alias("sd"), *[quantile(p).alias(name) for name, p in quantiles.items()])
+    totals = {
+        "n": F.sum("copies"),
+        "total": F.sum(F.col("value") * F.col("copies")),
+        "least": F.min("value"),
+        "greatest": F.max("value"),
+    }
+    if counts.count() <= values_per_task:
+        whole = Window.partitionBy(group)
+        ranked = counts.withColumn("rank", F.sum("copies").over(whole.orderBy("value")))
+        ranked = ranked.withColumns({name: total.over(whole) for name, total in totals.items()})
+    else:
+        per_group = counts.groupBy(group).agg(*[c.alias(name) for name, c in totals.items()])
+        ranked = running_total(counts, group, ["value"], "copies", "rank")
+        ranked = enrich(ranked, per_group, group, nulls_match=True)
+
+    mean = F.col("total") / F.col("n")
+    variance = F.try_divide(F.sum(F.col("copies") * (F.col("value") - mean) ** 2), F.col("n") - 1)
+    sd = F.when(F.col("least") < F.col("greatest"), F.sqrt(variance)).otherwise(0.0)
+    measures = {"mean": mean, "sd": sd} | {name: _quantile(p) for name, p in quantiles.items()}
+    described = ranked.groupBy(group, *totals).agg(*[c.alias(name) for name, c in measures.items()])
+    return described.drop("total")
+
+
+def _quantile(probability: float) -> Column:
+    """An aggregate over distinct values, each with the ``rank`` of its last copy among ``n``."""
+    place = probability * (F.col("n") - 1)
+    below, above = (
+        F.min(F.when(F.col("rank") > whole_place, F.col("value")))
+        for whole_place in (F.floor(place), F.ceil(place))
     )
+    return below + (place - F.floor(place)) * (above - below)
 
 
 def medians(rows: DataFrame, group: str, value: str) -> DataFrame:

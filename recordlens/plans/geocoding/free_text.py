@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlens.functions.places import text_key
+from recordlens.functions.places import address_parts, text_key
 from recordlens.functions.text import join_present, respell, words
 from recordlens.operators.cleaning import compute_once
 from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.spelling import one_edit_join
 from recordlens.operators.summaries import leaders
-from recordlens.session import checkpoint
+from recordlens.session import checkpoint, checkpoint_all
 from recordlens.settings import Study
 
 # Usual abbreviations of kinds of street, each with the word in full.
@@ -45,15 +45,15 @@ def best_entries(addresses: DataFrame, positions: DataFrame, study: Study) -> Da
     that were assumed. ``level`` is ``exact`` (found as typed), ``house`` (written differently),
     ``near_house`` (the nearest known number), ``street``, ``town`` or ``none``.
     """
-    entries = checkpoint(_parse_entries(positions))
     wanted = _with_street(addresses, F.col("address")).withColumns(
         {
             "typed_town": _plain(respell("city", study.town_aliases)),
             "typed_state": _plain(F.col("state")),
         }
     )
+    wanted, entries = checkpoint_all(wanted, _parse_entries(positions))
     in_towns = checkpoint(_resolve_towns(wanted, entries))
-    on_streets = _with_nearest_house(_resolve_streets(in_towns, entries), entries)
+    on_streets = _with_nearest_house(checkpoint(_resolve_streets(in_towns, entries)), entries)
 
     as_typed = entries.select(F.col("entry.matched_key").alias("typed_key"), "entry")
     typed_key = text_key(join_present("address", "city", "state"))
@@ -100,13 +100,10 @@ def _with_street(rows: DataFrame, line: Column) -> DataFrame:
 
 def _parse_entries(positions: DataFrame) -> DataFrame:
     """Each gazetteer ``entry`` with its ``town``, its ``street`` (or empty text) and its number."""
-
-    def part(group: int) -> Column:
-        return F.regexp_extract("address_key", r"(?s)\A(?:(.*),)?([^,]*),([^,]*)\z", group)
-
-    town = F.struct(_plain(part(2)).alias("name"), _plain(part(3)).alias("state"))
+    line, name, state = address_parts("address_key")
+    town = F.struct(_plain(name).alias("name"), _plain(state).alias("state"))
     entry = F.struct(F.col("address_key").alias("matched_key"), "lon", "lat")
-    return _with_street(positions, part(1)).select(
+    return _with_street(positions, line).select(
         town.alias("town"), F.col("typed_street").alias("street"), "number", entry.alias("entry")
     )
 
@@ -118,16 +115,29 @@ def _centres(entries: DataFrame, place: Sequence[str], name: str) -> DataFrame:
 
 
 def _readings(texts: DataFrame, spellings: DataFrame, scope: str, meaning: str) -> DataFrame:
-    """What each ``text`` can mean within its scope, at no ``slips`` or at one.
+    """What each ``text`` means within its scope or, if nothing, what it could with one of ``slips``.
 
     ``spellings`` has a row for every gazetteer entry and way to write its ``meaning``. Where one
     spelling has several meanings, that with most ``entries`` is taken.
     """
-    counts = spellings.where(F.col("spelling") != "").groupBy(scope, "spelling", meaning)
-    known = leaders(counts.agg(F.count("*").alias("entries")), [scope, "spelling"], meaning, "entries")
-    exact = join_by_key(texts, known.withColumnRenamed("spelling", "text"), [scope, "text"])
-    correctable = texts.where(F.length("text") >= _SHORTEST_CORRECTED)
-    near = one_edit_join(correctable, "text", known, "spelling", [scope]).drop("spelling")
+    counts = (
+        spellings.where(F.col("spelling") != "")
+        .groupBy(scope, "spelling", meaning)
+        .agg(F.count("*").alias("entries"))
+    )
+    known = checkpoint(leaders(counts, [scope, "spelling"], meaning, "entries"))
+    tried = checkpoint(enrich(texts, known.withColumnRenamed("spelling", "text"), [scope, "text"]))
+    exact = tried.where(F.isnotnull(meaning))
+
+    is_correctable = F.isnull(meaning) & (F.length("text") >= _SHORTEST_CORRECTED)
+    # Most texts that remain are descriptions, far longer than any name in their scope.
+    lengths = known.groupBy(scope).agg(F.max(F.length("spelling")).alias("longest"))
+    misspelt = (
+        join_by_key(tried.where(is_correctable), lengths, scope)
+        .where(F.length("text") <= F.col("longest") + 1)
+        .select(texts.columns)
+    )
+    near = one_edit_join(misspelt, "text", known, "spelling", [scope]).drop("spelling")
     return exact.withColumn("slips", F.lit(0)).unionByName(near.withColumn("slips", F.lit(1)))
 
 

@@ -9,7 +9,7 @@ from recordlens.plans.geocoding import upkeep
 from recordlens.plans.geocoding.addresses import as_near_as_known, at_address, far_from_town
 from recordlens.plans.geocoding.free_text import best_entries
 from recordlens.plans.maps.points import POINT_LAYERS
-from recordlens.session import checkpoint
+from recordlens.session import checkpoint, over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
@@ -85,7 +85,7 @@ def gazetteer_upsert(
     """
     gazetteer, log = read_tables(spark, input_dir, "gazetteer", "geocoder_replies")
     outputs = Outputs(spark, output_dir)
-    replies = checkpoint(parse_replies(log))
+    replies = checkpoint(parse_replies(over_all_cores(log)))
     rejected = replies.where(~F.col("good")).select(*log.columns, "status").distinct()
     outputs.replace_table("rejected_replies", rejected)
 

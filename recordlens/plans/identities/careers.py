@@ -7,7 +7,7 @@ from recordlens.functions.dates import parse_partial_date
 from recordlens.functions.places import town_key
 from recordlens.functions.text import pieces
 from recordlens.operators.cleaning import compute_once, stack
-from recordlens.operators.ordering import count_changes, number_rows
+from recordlens.operators.ordering import count_changes, running_total
 from recordlens.plans.identities.links import ads_by_label
 from recordlens.session import checkpoint
 from recordlens.settings import Study
@@ -28,7 +28,7 @@ def timelines(people: DataFrame, ads: DataFrame) -> DataFrame:
     distinct = gathered.where(F.isnotnull("name_id") & (F.col("date_text") != "")).distinct()
     dated = compute_once(distinct, event_date=parse_partial_date("date_text"))
     order = [F.asc_nulls_last("event_date"), "event", "date_text"]
-    numbered = number_rows(dated, ["name_id"], order, "seq")
+    numbered = running_total(dated, "name_id", order, F.lit(1), "seq")
     return numbered.select("name_id", F.col("seq").cast("int"), "event", "date_text", "event_date")
 
 
@@ -44,5 +44,5 @@ def careers(ads: DataFrame, study: Study) -> DataFrame:
         F.max("year").alias("last_year"),
         F.count_distinct("place").alias("places"),
     )
-    moves = count_changes(placed.dropna(), ["name_id"], ["year", "row_id"], "place", "moves")
+    moves = count_changes(placed.dropna(), "name_id", ["year", "row_id"], "place", "moves")
     return totals.join(moves, "name_id", "left").fillna({"moves": 0})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces, pieces
-from recordlens.operators.joins import enrich, salted_left_join, suffix_shared_columns
+from recordlens.operators.joins import enrich, hot_keys, salted_left_join, suffix_shared_columns
 from recordlens.operators.spelling import one_edit_join
 
 
@@ -36,7 +36,8 @@ def link_people_to_ads(people: DataFrame, ads: DataFrame) -> DataFrame:
     """
     people, ads = suffix_shared_columns(people, ads, "name_id")
     mentions = ads.withColumn("name_id", F.explode(pieces("name_id")))
-    linked = salted_left_join(people, mentions, "name_id", spread_by="row_id_y")
+    prolific = hot_keys(mentions, "name_id")
+    linked = salted_left_join(people, mentions, "name_id", prolific, spread_by="row_id_y")
     return linked.select(*people.columns, *ads.drop("name_id").columns)
 
 

@@ -81,7 +81,8 @@ def spread_listing_points(
     points = with_position(LISTING_POINTS.locate(spark, input_dir, study))
     amounts = extent_amounts(points, study.spread_factor)
     copied = points.withColumns({"x": F.col("lon"), "y": F.col("lat")})
-    spread = checkpoint(add_noise(copied, {"x": amounts["lon"], "y": amounts["lat"]}, study.seed))
+    moved = add_noise(copied, {"x": amounts["lon"], "y": amounts["lat"]}, study.seed)
+    spread = LISTING_POINTS.label(checkpoint(moved))
 
     geometry, crs = point_to_wkt(point("x", "y")).alias("geometry"), F.lit(LON_LAT_CRS).alias("crs")
     published = spread.select(*LISTING_COLUMNS, "popup", geometry, crs)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
@@ -23,7 +23,7 @@ from recordlens.sources.tables import read_table, read_tables
 TRADE_POPUP = "<b> {name} </b> <br> {year} <br> {job_title} <br> {place} <br> {source_name}"
 BIOGRAPHY_POPUP = (
     "<b> {name} </b> <br> Birth Date:  {birth_date} <br> Parents:  {father}  and  {mother} "
-    "<br> Spouse:  {spouse} <br> Marriage Date:  {marriage_date} <br> Address:  {street_address} "
+    "<br> Spouse:  {spouse} <br> Marriage Date:  {marriage_date} <br> Address:  {place} "
     "<br> Death Date:  {death_date} <br><img src= {ad_image}  width = '200'>"
 )
 
@@ -31,11 +31,6 @@ LISTING_COLUMNS = ["name", "job_title", "street_address", "year", "source_name"]
 _NUMBERS = {"row_id": LongType(), "year": IntegerType(), "lon": DoubleType(), "lat": DoubleType()}
 
 
-def trade_popup(place: Column | str) -> Column:
-    """The label of an ad or a listing at a place, with its values as they were typed."""
-    return fill_template(TRADE_POPUP, {"place": place})
-
-
 def directory_entries(listings: DataFrame, study: Study) -> DataFrame:
     """The directory's rows with full street addresses, under the directory's one title."""
     return listings.withColumns(
@@ -54,14 +49,13 @@ def combined_listings(ads: DataFrame, listings: DataFrame, study: Study) -> Data
     return from_ads.unionByName(directory_entries(listings, study).withColumn("is_ad", F.lit(False)))
 
 
-def labelled_listings(listings: DataFrame, study: Study) -> DataFrame:
-    """Of listings with full street addresses, those that are mapped, each with its ``popup``."""
-    mapped = exclude(listings, "name", study.excluded_from_street_map)
-    return mapped.withColumn("popup", trade_popup("street_address"))
+def mapped_listings(listings: DataFrame, study: Study) -> DataFrame:
+    """The listings that the street map shows: those with a name that is not excluded."""
+    return exclude(listings, "name", study.excluded_from_street_map)
 
 
 def _street_map_rows(ads: DataFrame, listings: DataFrame, study: Study) -> DataFrame:
-    return labelled_listings(combined_listings(ads, listings, study), study)
+    return mapped_listings(combined_listings(ads, listings, study), study)
 
 
 def _state_map_rows(ads: DataFrame, study: Study) -> DataFrame:
@@ -69,18 +63,14 @@ def _state_map_rows(ads: DataFrame, study: Study) -> DataFrame:
         exclude(in_state(ads, study), "city", study.excluded_from_state_map)
         .withColumn("city", respell("city", study.town_aliases))
         .withColumn("city_state", join_all("city", "state"))
-        .withColumn("ma_popup", trade_popup("city_state"))
     )
 
 
 def _biography_rows(people: DataFrame, ad_links: DataFrame, study: Study) -> DataFrame:
     images = ad_links.dropna().withColumnRenamed("ad_link", "ad_image")
     persons = fill_ad_dates(people, study).where(F.isnotnull("state"))
-    return (
-        join_by_key(persons, images, "ad_id")
-        .withColumn("street_address", join_present("address", "city", "state"))
-        .withColumn("genealogy_popup", fill_template(BIOGRAPHY_POPUP))
-    )
+    pictured = join_by_key(persons, images, "ad_id")
+    return pictured.withColumn("street_address", join_present("address", "city", "state"))
 
 
 @dataclass(frozen=True)
@@ -90,9 +80,10 @@ class PointLayer:
     Attributes:
         subject: What a point stands for.
         sheets: The sheets that ``rows`` takes, before the study.
-        rows: Makes the labelled rows, as yet without positions.
+        rows: Makes the rows, as yet without positions and labels.
         address: The column that is looked up.
         popup: The column with the label.
+        template: The label, in which ``{place}`` is the address.
         schema: The columns of the published file.
         key: Columns that tell all rows apart, if there are any.
     """
@@ -102,6 +93,7 @@ class PointLayer:
     rows: Callable[..., DataFrame]
     address: str
     popup: str
+    template: str
     schema: StructType
     key: tuple[str, ...] = ()
 
@@ -118,13 +110,17 @@ class PointLayer:
         """The layer's rows at their looked-up positions, which are null on a miss."""
         positions = known_positions(read_table(spark, input_dir, "gazetteer"))
         located = geocode(self.read_rows(spark, input_dir, study), self.address, positions)
-        return located.select(self.schema.names)
+        return located.select([name for name in self.schema.names if name != self.popup])
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the label. It repeats most of a row, so it is best added after all shuffles."""
+        return rows.withColumn(self.popup, fill_template(self.template, {"place": self.address}))
 
     def publish(self, input_dir: str, outputs: Outputs, study: Study) -> DataFrame:
         """Store the points as CSV, nudged apart, and read them back under the declared schema."""
         points = self.locate(outputs.spark, input_dir, study)
-        amounts = gap_amounts(points, study.jitter_factor)
-        outputs.replace_csv(self.name, add_noise(points, amounts, study.seed, self.key))
+        nudged = add_noise(points, gap_amounts(points, study.jitter_factor), study.seed, self.key)
+        outputs.replace_csv(self.name, self.label(nudged).select(self.schema.names))
         return outputs.read_csv(self.name, self.schema)
 
 
@@ -134,6 +130,7 @@ LISTING_POINTS = PointLayer(
     rows=_street_map_rows,
     address="street_address",
     popup="popup",
+    template=TRADE_POPUP,
     schema=declare("name job_title street_address year source_name lon lat popup", **_NUMBERS),
 )
 AD_POINTS = PointLayer(
@@ -142,6 +139,7 @@ AD_POINTS = PointLayer(
     rows=_state_map_rows,
     address="city_state",
     popup="ma_popup",
+    template=TRADE_POPUP,
     schema=declare(
         "row_id name city state location_type job_title source_name year ad_id city_state lon lat "
         "ma_popup",
@@ -155,6 +153,7 @@ PERSON_POINTS = PointLayer(
     rows=_biography_rows,
     address="street_address",
     popup="genealogy_popup",
+    template=BIOGRAPHY_POPUP,
     schema=declare(
         "row_id name birth_date father mother street_address spouse marriage_date ad_date "
         "death_date ad_image ad_id genealogy_popup lon lat",

@@ -19,7 +19,6 @@ from recordlens.session import checkpoint
 from recordlens.settings import Study
 
 _TEST_EVERY = 5
-_WORDING = ["additional_details", "job_title", "location_type"]
 _RATINGS = ["low", "medium", "high"]
 _CLUES = ("married", "advertised", "died")
 
@@ -41,18 +40,17 @@ def _presence(column: str) -> Column:
     return F.when(F.isnull(column), f"no {column}").otherwise(column)
 
 
-def _tokens(column: str) -> Column:
-    """A column's presence and its different words, marked with its name."""
-    distinct = F.array_distinct(words(column))
-    marked = F.transform(distinct, lambda word: F.concat(F.lit(f"{column}:"), word))
-    return F.array_append(marked, _presence(column))
+def _category(column: str) -> Column:
+    """A token for a column's whole value."""
+    return F.concat_ws("=", F.lit(column), F.upper(column))
 
 
 def propose_ad_types(ads: DataFrame) -> DataFrame:
     """Each ad's ``predicted`` category, from its wording, its trades and its premises."""
     rows = _with_split(ads, "ad_type")
-    tokens = F.concat(*map(_tokens, _WORDING))
-    training = _training(rows, *_WORDING, "ad_type").withColumn("tokens", tokens)
+    details, categories = "additional_details", ["job_title", "location_type"]
+    tokens = F.concat(words(details), F.array(_presence(details), *map(_category, categories)))
+    training = _training(rows, details, *categories, "ad_type").withColumn("tokens", tokens)
     predicted = predict_labels(training, rows.withColumn("tokens", tokens), "ad_type")
     return predicted.select("row_id", "split", "ad_type", "predicted")
 
@@ -60,9 +58,9 @@ def propose_ad_types(ads: DataFrame) -> DataFrame:
 def propose_confidence(people: DataFrame) -> DataFrame:
     """Each person's ``predicted`` rating, from the notes and from which facts were found."""
     rating = F.when(F.col("confidence").isin(_RATINGS), F.col("confidence"))
-    facts = map(_presence, people.drop("row_id", "confidence", "notes").columns)
+    facts = map(_presence, people.drop("row_id", "confidence").columns)
     described = people.withColumns(
-        {"confidence": rating, "tokens": F.concat(_tokens("notes"), F.array(*facts))}
+        {"confidence": rating, "tokens": F.concat(words("notes"), F.array(*facts))}
     )
     rows = _with_split(described, "confidence")
     predicted = predict_labels(_training(rows, "tokens", "confidence"), rows, "confidence")

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlens.plans.models.gaps import propose_ad_types, propose_birth_years, propose_confidence
 from recordlens.plans.models.matching import match_entries
+from recordlens.session import over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.tables import read_table, read_tables
 
 
 def classify_ad_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the hand-given ad categories from the ads' wording, and propose one for every ad."""
-    return propose_ad_types(read_table(spark, input_dir, "ads"))
+    return propose_ad_types(over_all_cores(read_table(spark, input_dir, "ads")))
 
 
 def predict_confidence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the researcher's confidence ratings from what each record holds, and rate them all."""
-    return propose_confidence(read_table(spark, input_dir, "people"))
+    return propose_confidence(over_all_cores(read_table(spark, input_dir, "people")))
 
 
 def estimate_birth_years(

@@ -4,8 +4,8 @@ A *mention* is a printed name with a place and a year. People are listed under e
 they could be mentioned, and those who answer a mention equally well are folded into one piece of
 *evidence*. So a common surname in a large town never becomes all pairs of its entries and bearers.
 
-The ads are mentions too, and their labels say who was meant. From them we learn how often each kind
-of evidence points to the right person.
+The ads are mentions too, and their labels say who was meant. They show how often each kind of
+evidence points to the right person.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,49 +17,47 @@ from recordlens.functions.places import text_key, town_key
 from recordlens.functions.text import first_piece, pieces
 from recordlens.operators.cleaning import compute_once, split_rows_in_step
 from recordlens.operators.joins import enrich, join_by_key
-from recordlens.session import checkpoint
+from recordlens.session import checkpoint, checkpoint_all
 from recordlens.settings import Study
 
-_LOOKUP = ["given", "surname", "place"]
+_NAME = ["given", "surname"]
+_QUESTION = [*_NAME, "place", "year"]
 _BROAD_KIND = ["style", "closeness", "tied", "rivalled", "surname_kind", "honorific_fits"]
-_KIND = [*_BROAD_KIND, "life", "marriage", "honorific", "setting"]
+_KIND = [*_BROAD_KIND, "of_working_age", "is_married", "honorific", "setting"]
 _WORKING_AGES = (10, 90)
 _BROAD_KIND_WEIGHT = 10
 _LIKELY = 0.5
 
 
-def match_entries(listings: DataFrame, people: DataFrame, ads: DataFrame, study: Study) -> DataFrame:
-    """Add to each directory entry its likeliest person: ``person_row_id`` and ``name_id``.
+def match_entries(
+    listings: DataFrame, people: DataFrame, ads: DataFrame, study: Study
+) -> DataFrame:
+    """Add to each directory entry its likeliest person: their row, name and label.
 
-    The ``status`` is ``matched`` if that has a ``probability`` of a half or more, else ``unlikely``.
-    No one is named if several persons fit equally well (``ambiguous``) or none (``no_candidate``).
+    The ``status`` is ``matched`` at a ``probability`` of a half or more, else ``unlikely``. No one
+    is named if several persons fit equally well (``ambiguous``) or none does (``no_candidate``).
     """
-    entries = _with_mention(listings, "street_address", study)
-    advertisers = split_rows_in_step(ads, ["name", "name_id"], "position")
-    examples = checkpoint(
-        _with_mention(advertisers.dropna(subset=["name", "name_id"]), "address", study)
-        .groupBy("mention", "name_id")
-        .agg(F.count("*").alias("ads"))
+    # Rows that share a label are one person who was typed or researched twice; the first stands in.
+    first_rows = people.groupBy("name_id").agg(F.min("row_id").alias("first_row"))
+    entries, examples, persons = checkpoint_all(
+        _with_mention(listings, "street_address", study),
+        enrich(_labelled_mentions(ads, study), first_rows, "name_id").drop("name_id"),
+        _describe_persons(enrich(people, first_rows, "name_id"), study),
     )
-    mentions = entries.select("mention").union(examples.select("mention")).distinct()
-    persons = _with_honorific(checkpoint(_describe_persons(people, study)), examples)
-    evidence = checkpoint(_gather_evidence(mentions, _index(persons), study))
-
-    choice = F.struct("probability", (~F.col("tied")).alias("alone"), "person")
-    best = _with_probability(evidence, examples).groupBy("mention").agg(F.max(choice).alias("best"))
-    status = (
-        F.when(F.isnull("best"), "no_candidate")
-        .when(~F.col("best.alone"), "ambiguous")
-        .when(F.col("best.probability") < _LIKELY, "unlikely")
-        .otherwise("matched")
-    )
-    person = F.when(F.col("best.alone"), F.col("best.person"))
-    return enrich(entries, best, "mention").select(
+    mentions = checkpoint(entries.select("mention").union(examples.select("mention")).distinct())
+    answers = _answers(mentions, _with_honorific(persons, examples))
+    evidence = checkpoint(_closest_evidence(mentions, answers, study))
+    verdicts = _verdicts(_with_probability(evidence, examples))
+
+    names = people.select("row_id", "name", "name_id").toDF("person", "person_name", "name_id")
+    matched = enrich(entries, enrich(verdicts, names, "person"), "mention")
+    return matched.fillna({"status": "no_candidate"}).select(
         *listings.columns,
-        status.alias("status"),
-        person["row_id"].alias("person_row_id"),
-        person["name_id"].alias("name_id"),
-        "best.probability",
+        "status",
+        F.col("person").alias("person_row_id"),
+        "person_name",
+        "name_id",
+        "probability",
     )
 
 
@@ -78,7 +76,14 @@ def _with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
         _places(address, study).alias("places"),
         "year",
     )
-    return compute_once(rows, words=name_words("name")).withColumn("mention", mention)
+    return compute_once(rows, words=name_words("name")).withColumn("mention", mention).drop("words")
+
+
+def _labelled_mentions(ads: DataFrame, study: Study) -> DataFrame:
+    """Each distinct mention and label of an advertiser, with its number of ``ads``."""
+    advertisers = split_rows_in_step(ads, ["name", "name_id"], "position")
+    mentioned = _with_mention(advertisers.dropna(subset=["name", "name_id"]), "address", study)
+    return mentioned.groupBy("mention", "name_id").agg(F.count("*").alias("ads"))
 
 
 def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
@@ -86,17 +91,15 @@ def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
 
     A researched name has the given name, any initials, the surname at birth and any married ones.
     """
-    later_words = F.slice("words", 2, F.size("words"))
+    later_words = F.slice("words", 2, F.array_size("words"))
     initials = F.filter(later_words, lambda word: F.length(word) == 1)
     own = F.filter(later_words, lambda word: F.length(word) > 1)
     of_spouses = F.transform(
         F.coalesce(pieces("spouse"), F.array()),
         lambda spouse: F.try_element_at(name_words(spouse), F.lit(-1)),
     )
-    # Rows that share a label are one person who was typed or researched twice.
-    identity = F.coalesce("name_id", F.concat(F.lit("\n"), F.col("row_id").cast("string")))
     return compute_once(people, words=name_words("name")).select(
-        F.struct(identity.alias("identity"), "row_id", "name_id").alias("person"),
+        F.coalesce("first_row", "row_id").alias("person"),
         F.get("words", 0).alias("first_name"),
         given_name_forms(F.concat(F.slice("words", 1, 1), initials)).alias("forms"),
         F.array_compact(F.array_union(own, of_spouses)).alias("surnames"),
@@ -111,52 +114,62 @@ def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
 def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``is_mister``: whether ads mostly address the bearers of this first name as Mr."""
     vote = F.when(F.col("mention.honorific") == "MR", 1).otherwise(-1)
-    addressed = examples.where(F.col("mention.honorific") != "")
-    votes = addressed.groupBy("name_id").agg(F.signum(F.sum(vote)).alias("vote"))
+    votes = (
+        examples.where(F.col("mention.honorific") != "")
+        .groupBy(F.col("first_row").alias("person"))
+        .agg(F.signum(F.sum(vote)).alias("vote"))
+    )
     first_names = (
-        join_by_key(persons.select("first_name", "person.name_id"), votes, "name_id")
+        join_by_key(persons, votes, "person")
         .groupBy("first_name")
         .agg((F.sum("vote") > 0).alias("is_mister"))
     )
     return enrich(persons, first_names, "first_name")
 
 
-def _index(persons: DataFrame) -> DataFrame:
-    """One row per person and way to be mentioned: a form of given names, a surname and a place."""
+def _questions(mentions: DataFrame) -> DataFrame:
+    """Each mention once for each of its places, with that place's ``closeness``."""
+    places = F.posexplode("mention.places").alias("closeness", "place")
+    return mentions.select("mention", "mention.*", places)
+
+
+def _answers(mentions: DataFrame, persons: DataFrame) -> DataFrame:
+    """For each name, place and year asked about, one ``person`` of every sort that fits.
+
+    A person meets one question per year here, however many mentions share it.
+    """
     surname_kind = (
         F.when(F.col("index") >= F.col("own_surnames"), "of_spouse")
         .when(F.col("index") > 0, "married")
         .otherwise("at_birth")
     )
-    return (
+    by_name = (
         persons.select("*", F.posexplode("surnames").alias("index", "surname"))
         .withColumn("surname_kind", surname_kind)
         .withColumn("given", F.explode("forms"))
-        .withColumn("place", F.explode("places"))
-        .select(*_LOOKUP, "surname_kind", "is_mister", "born", "married", "died", "person")
     )
-
-
-def _gather_evidence(mentions: DataFrame, index: DataFrame, study: Study) -> DataFrame:
-    """Per mention, one row for each kind of evidence at the closest place that has any."""
-    question = [*_LOOKUP, "year"]
-    asked = mentions.select(
-        "mention", "mention.*", F.posexplode("mention.places").alias("closeness", "place")
+    printed_names = mentions.select("mention.given", "mention.surname").distinct()
+    by_place = join_by_key(by_name, printed_names, _NAME, "left_semi").withColumn(
+        "place", F.explode("places")
     )
+
     year = F.col("year")
-    can_work = (year - F.col("born")).between(*_WORKING_AGES) & (year <= F.col("died"))
-    # A person meets one question per year here, however many mentions share it.
-    answers = (
-        join_by_key(asked.select(question).distinct(), index.hint("merge"), _LOOKUP)
-        .withColumns({"life": can_work, "marriage": year >= F.col("married")})
-        .groupBy(*question, "surname_kind", "is_mister", "life", "marriage")
-        .agg(
-            F.min("person").alias("person"),
-            (F.min("person.identity") != F.max("person.identity")).alias("tied"),
-        )
+    of_working_age = (year - F.col("born")).between(*_WORKING_AGES) & (year <= F.col("died"))
+    return (
+        join_by_key(_questions(mentions).select(_QUESTION).distinct(), by_place, [*_NAME, "place"])
+        .withColumns({"of_working_age": of_working_age, "is_married": year >= F.col("married")})
+        .groupBy(*_QUESTION, "surname_kind", "is_mister", "of_working_age", "is_married")
+        .agg(F.min("person").alias("person"), (F.min("person") < F.max("person")).alias("tied"))
     )
-    evidence = join_by_key(asked, answers, question, nulls_match=True).withColumns(
+
+
+def _closest_evidence(mentions: DataFrame, answers: DataFrame, study: Study) -> DataFrame:
+    """Each mention's answers at the closest place that has any, described by their kind."""
+    # A mention has one answer per place and sort of person, so this window is small.
+    same_mention = Window.partitionBy("mention")
+    evidence = join_by_key(_questions(mentions), answers, _QUESTION, nulls_match=True).withColumns(
         {
+            "closest": F.max("closeness").over(same_mention),
             "style": given_name_style(F.col("given")),
             "honorific_fits": (F.nullif("honorific", F.lit("")) == "MR") == F.col("is_mister"),
             "setting": F.struct(
@@ -165,22 +178,16 @@ def _gather_evidence(mentions: DataFrame, index: DataFrame, study: Study) -> Dat
             ),
         }
     )
-    return _closest(evidence).select("mention", *_KIND, "person")
-
-
-def _closest(evidence: DataFrame) -> DataFrame:
-    """Each mention's closest evidence, and whether it is ``rivalled`` by that for someone else."""
-    same_mention = Window.partitionBy("mention")
-    ranked = evidence.withColumn("closest", F.max("closeness").over(same_mention))
-    contender = F.when(~F.col("honorific_fits").eqNullSafe(False), F.col("person.identity"))
-    rivalled = F.min(contender).over(same_mention) != F.max(contender).over(same_mention)
-    return ranked.where(F.col("closeness") == F.col("closest")).withColumn("rivalled", rivalled)
+    contender = F.when(~F.col("honorific_fits").eqNullSafe(False), F.col("person"))
+    rivalled = F.min(contender).over(same_mention) < F.max(contender).over(same_mention)
+    closest = evidence.where(F.col("closeness") == F.col("closest"))
+    return closest.withColumn("rivalled", rivalled).select("mention", *_KIND, "person")
 
 
 def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add the share of ads in which such evidence was right. Rare kinds lean on their broad kind."""
-    is_right = F.col("person.name_id").eqNullSafe(F.col("name_id"))
-    kinds = (
+    """Add the share of ads in which such evidence was right. Rare kinds lean on broader ones."""
+    is_right = F.col("person").eqNullSafe(F.col("first_row"))
+    kinds = checkpoint(
         join_by_key(examples, evidence, "mention")
         .groupBy(_KIND)
         .agg(F.sum(is_right.cast("int") * F.col("ads")).alias("right"), F.sum("ads").alias("tried"))
@@ -189,9 +196,21 @@ def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
         ((F.sum("right") + 1) / (F.sum("tried") + 2)).alias("prior")
     )
     prior = F.coalesce("prior", F.lit(_LIKELY))
-    probability = (F.zeroifnull("right") + _BROAD_KIND_WEIGHT * prior) / (
-        F.zeroifnull("tried") + _BROAD_KIND_WEIGHT
+    right = F.zeroifnull("right") + _BROAD_KIND_WEIGHT * prior
+    tried = F.zeroifnull("tried") + _BROAD_KIND_WEIGHT
+    # Kinds are combinations of a few flags, so their number does not grow with the data.
+    rated = enrich(evidence, F.broadcast(broad_kinds), _BROAD_KIND, nulls_match=True)
+    rated = enrich(rated, F.broadcast(kinds), _KIND, nulls_match=True)
+    return rated.withColumn("probability", right / tried)
+
+
+def _verdicts(evidence: DataFrame) -> DataFrame:
+    """Per mention, the ``status``, ``person`` and ``probability`` of its strongest evidence."""
+    strength = F.struct("probability", (~F.col("tied")).alias("alone"), "person")
+    best = evidence.groupBy("mention").agg(F.max(strength).alias("best")).select("mention", "best.*")
+    status = (
+        F.when(~F.col("alone"), "ambiguous")
+        .when(F.col("probability") < _LIKELY, "unlikely")
+        .otherwise("matched")
     )
-    rated = enrich(evidence, broad_kinds, _BROAD_KIND, nulls_match=True)
-    rated = enrich(rated, kinds, _KIND, nulls_match=True)
-    return rated.withColumn("probability", probability)
+    return best.withColumns({"status": status, "person": F.when(F.col("alone"), F.col("person"))})

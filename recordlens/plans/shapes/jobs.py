@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.geometry import all_points, envelope
 from recordlens.functions.projection import STATE_PLANE, LambertConic
-from recordlens.operators.cleaning import compute_once
 from recordlens.operators.geocode import known_positions
-from recordlens.operators.overlay import locate_points
 from recordlens.operators.rings import assemble_layer, layer_vertices, shared_borders
 from recordlens.operators.simplify import simplify, simplify_and_repair
-from recordlens.session import checkpoint
+from recordlens.plans.shapes.addresses import outside_their_town, towns_at
+from recordlens.session import checkpoint, over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.csv_files import flatten_layer, restore_layer
 from recordlens.sources.geojson import parse_features
@@ -26,7 +25,8 @@ def load_boundaries(
     Stores ``boundaries`` and ``rejected_boundaries``. Returns each line's status and, for accepted
     features, their size and extent.
     """
-    features = checkpoint(parse_features(read_table(spark, input_dir, "boundary_lines")))
+    lines = over_all_cores(read_table(spark, input_dir, "boundary_lines"))
+    features = checkpoint(parse_features(lines))
     is_ok = F.col("status") == "ok"
     accepted = features.where(is_ok).select("line_id", "town", "geometry", F.lit(crs).alias("crs"))
     rejected = features.where(~is_ok).select("line_id", "line_text", F.col("status").alias("reason"))
@@ -48,7 +48,8 @@ def town_wkt_round_trip(
 ) -> DataFrame:
     """Export the town layer as the CSV output ``towns``, and list the points that load from it."""
     check_tables(spark, input_dir, "towns")
-    flat = flatten_layer(read_table(spark, input_dir, "towns")).withColumn("crs", F.lit(crs))
+    towns = over_all_cores(read_table(spark, input_dir, "towns"))
+    flat = flatten_layer(towns).withColumn("crs", F.lit(crs))
     loaded = restore_layer(Outputs(spark, output_dir).replace_csv("towns", flat), "town")
     vertices = layer_vertices(loaded.withColumn("label", F.struct("town", "crs")), "label")
     return vertices.select("shape.town", "polygon", "ring", "position", "x", "y", "shape.crs")
@@ -90,6 +91,16 @@ def points_in_towns(
 ) -> DataFrame:
     """Lay the gazetteer's points over the town layer, and find the town that each really lies in."""
     gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
-    x, y = projection.project(F.col("lon"), F.col("lat"))
-    points = compute_once(known_positions(gazetteer), x=x, y=y).select("address_key", "x", "y")
-    return locate_points(points, "address_key", towns, "town")
+    located = towns_at(known_positions(gazetteer), towns, projection)
+    return located.select("address_key", "x", "y", "town")
+
+
+def misplaced_addresses(
+    spark: SparkSession,
+    input_dir: str,
+    study: Study = DEFAULT_STUDY,
+    projection: LambertConic = STATE_PLANE,
+) -> DataFrame:
+    """List the gazetteer's addresses whose position lies outside the town that they name."""
+    gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
+    return outside_their_town(known_positions(gazetteer), towns, projection, study)

@@ -1,13 +1,32 @@
 """Jobs on whole sheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordlens.plans.sheets.quality import profile_columns, without_retyped_rows
+from recordlens.operators.cleaning import stack
+from recordlens.plans.sheets.quality import disagreements, profile_columns, without_retyped_rows
 from recordlens.session import checkpoint
 from recordlens.sources.outputs import Outputs
+from recordlens.sources.raw_files import read_raw_files
 from recordlens.sources.schemas import SHEETS
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
-from recordlens.sources.tables import read_table
+from recordlens.sources.tables import read_table, table_path
+
+
+def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Turn CSV sheets and a GeoJSON town layer into the input tables of all other jobs.
+
+    Returns each table's number of rows. A table that already exists is an error.
+    """
+    tables = read_raw_files(spark, input_dir)
+    if not tables:
+        raise FileNotFoundError(f"{input_dir} holds no sheet and no town layer")
+    sizes = []
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(output_dir, name))
+        stored = read_table(spark, output_dir, name)
+        sizes.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("row_count")))
+    return stack(*sizes)
 
 
 def load_ad_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,6 +57,12 @@ def distinct_ads(spark: SparkSession, input_dir: str) -> DataFrame:
     return without_retyped_rows(read_table(spark, input_dir, "ads"))
 
 
+def conflicting_research(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the facts on which the rows of a person who was researched twice disagree."""
+    people = read_table(spark, input_dir, "people")
+    return disagreements(people.drop("row_id", "relatives", "notes"), "name_id")
+
+
 def sheet_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every typed column of the four source sheets, for a codebook."""
     names = ("ads", "people", "listings", "ad_links")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.joins import join_by_key
 
 _DIGEST_LENGTH = 64
 
@@ -19,6 +20,24 @@ def without_retyped_rows(sheet: DataFrame) -> DataFrame:
     return firsts.select("row_id", "copies", *content)
 
 
+def disagreements(sheet: DataFrame, key: str) -> DataFrame:
+    """Each key and text ``field`` with several ``versions``, and the first and last of those."""
+    # Most keys have one row, and need not be taken apart into cells.
+    repeated = sheet.groupBy(key).count().where(F.col("count") > 1)
+    cells = join_by_key(sheet, repeated, key, "left_semi").unpivot(key, None, "field", "value")
+    versions = (
+        cells.dropna()
+        .distinct()
+        .groupBy(key, "field")
+        .agg(
+            F.count("*").alias("versions"),
+            F.min("value").alias("first_version"),
+            F.max("value").alias("last_version"),
+        )
+    )
+    return versions.where(F.col("versions") > 1)
+
+
 def profile_columns(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Per sheet and column: rows, missing cells, exact distinct values and their extreme lengths."""
     cells = stack(*[_cells(sheet, name) for name, sheet in sheets.items()])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.functions.geometry import all_points
+from recordlens.functions.geometry import wkt_point_count
 from recordlens.plans.towns.counts import (
     add_new_ads,
     approximate_advertisers,
@@ -28,7 +28,7 @@ def ads_per_town(
     ads, towns = read_tables(spark, input_dir, "ads", "towns")
     counts = town_ad_counts(ads, towns, study)
     published = publish_town_layer(Outputs(spark, output_dir), "ads_per_town", counts, towns)
-    return published.select("city", "number", F.size(all_points("geometry")).alias("points"))
+    return published.select("city", "number", wkt_point_count("geometry").alias("points"))
 
 
 def top_title_per_town(

@@ -6,7 +6,7 @@ from recordlens.operators.rings import assemble_layer
 from recordlens.operators.simplify import simplify
 from recordlens.plans.towns.counts import with_shapes
 from recordlens.settings import Study
-from recordlens.sources.csv_files import flatten_layer, restore_layer
+from recordlens.sources.csv_files import flatten_layer, restore_names
 from recordlens.sources.outputs import Outputs
 
 
@@ -20,4 +20,4 @@ def publish_town_layer(
 ) -> DataFrame:
     """Store measures per ``city`` as CSV with well-known-text shapes, and return what was stored."""
     stored = outputs.replace_csv(name, flatten_layer(with_shapes(per_town, towns)))
-    return restore_layer(stored, "city")
+    return restore_names(stored, "city")

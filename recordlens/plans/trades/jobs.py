@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlens.plans.trades.titles import split_titles, titles_advertised_together
+from recordlens.plans.trades.titles import (
+    spelling_variants,
+    split_titles,
+    titles_advertised_together,
+)
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.schemas import AD_FIELDS
 from recordlens.sources.tables import read_table
@@ -17,3 +21,8 @@ def job_titles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 def title_pairs(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Measure which trades are advertised together."""
     return titles_advertised_together(read_table(spark, input_dir, "ads"), study)
+
+
+def misspelt_titles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Suggest further title spellings for the study: rare titles that look like common ones."""
+    return spelling_variants(read_table(spark, input_dir, "ads"), study)

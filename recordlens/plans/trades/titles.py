@@ -7,6 +7,9 @@ from recordlens.functions.arrays import combinations
 from recordlens.functions.text import pieces, respell
 from recordlens.operators.cleaning import split_rows
 from recordlens.operators.joins import enrich
+from recordlens.operators.spelling import one_edit_join
+from recordlens.operators.summaries import leaders
+from recordlens.session import checkpoint
 from recordlens.settings import Study
 
 
@@ -35,3 +38,22 @@ def titles_advertised_together(ads: DataFrame, study: Study) -> DataFrame:
     either = F.col("ads_a") + F.col("ads_b") - F.col("together")
     overlap = (F.col("together") / either).alias("overlap")
     return pairs.select("title_a", "title_b", "together", "ads_a", "ads_b", overlap)
+
+
+def spelling_variants(ads: DataFrame, study: Study) -> DataFrame:
+    """Each title that looks like a more common one, with the commonest such as its ``suggestion``.
+
+    Titles look alike if their letters, case aside, are equal or one typing slip apart.
+    """
+    letters = F.upper(F.regexp_replace("job_title", r"\P{L}", "")).alias("letters")
+    titles = checkpoint(
+        split_titles(ads, study)
+        .groupBy("job_title")
+        .agg(F.count("*").alias("n"), letters)
+        .where(F.col("letters") != "")
+    )
+    usual = leaders(titles, ["letters"], "job_title").toDF("letters", "suggestion", "suggestion_n")
+    others = usual.withColumnRenamed("letters", "other")
+    near = one_edit_join(usual.select("letters"), "letters", others, "other").drop("other")
+    best = leaders(usual.unionByName(near), ["letters"], "suggestion", "suggestion_n")
+    return enrich(titles, best, "letters").where(F.col("suggestion_n") > F.col("n")).drop("letters")

@@ -18,6 +18,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The streams remember every key that they have seen, which is more than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -57,6 +62,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """``checkpoint`` independent tables side by side."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return run_together(spark, [table.checkpoint for table in tables])
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores, ahead of heavy work per row.
+
+    Any large table has enough splits, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,35 +1,36 @@
 """CSV as spreadsheets and statistics packages use it: a header, doubled quotes, ``NA`` for null."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlens.functions.geometry import GEOMETRY, geometry_from_wkt, geometry_to_wkt
-from recordlens.functions.text import MISSING, as_text
+from recordlens.functions.text import MISSING
+from recordlens.operators.cleaning import compute_once
 from recordlens.sources.schemas import declare, require_schema
 
 # A file whose values may hold line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 500_000
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "nullValue": MISSING,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": MISSING}
+_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+_TRIMMED = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+_STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that defies the schema is an error."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, **_VERBATIM, **_STRICT).csv(path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv`` for files typed by hand: any line ending, and blanks around values."""
+    return spark.read.schema(schema).options(**_DIALECT, **_TRIMMED, **_STRICT).csv(path)
 
 
 def flatten_layer(layer: DataFrame) -> DataFrame:
@@ -38,7 +39,12 @@ def flatten_layer(layer: DataFrame) -> DataFrame:
     return layer.withColumn("geometry", geometry_to_wkt("geometry"))
 
 
+def restore_names(rows: DataFrame, name: str) -> DataFrame:
+    """Mend a column that is never null, so that an ``NA`` in it was a real name."""
+    return rows.fillna({name: MISSING})
+
+
 def restore_layer(flat: DataFrame, name: str) -> DataFrame:
-    """Undo ``flatten_layer``. Every shape has a ``name``, so there ``NA`` is a name, not null."""
-    require_schema(flat, declare("geometry", geometry=StringType()), "layer")
-    return flat.withColumns({name: as_text(name), "geometry": geometry_from_wkt("geometry")})
+    """Undo ``flatten_layer`` for shapes that each have a ``name``."""
+    parsed = compute_once(flat, _parsed=geometry_from_wkt("geometry"))
+    return restore_names(parsed, name).withColumn("geometry", F.col("_parsed")).drop("_parsed")

@@ -7,7 +7,6 @@ table can be replaced by rows that are computed from it.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,24 +16,22 @@ from pyspark.sql.types import StructType
 
 from recordlens.session import fresh_folder
 from recordlens.sources.csv_files import read_csv, write_csv
+from recordlens.sources.files import Files
 
 _MARKER = "_SUCCESS"
-_OWN_VERSIONS_KEPT = 3
 
 
 class Outputs:
     """The output folder of a job, on any file system that Spark can write to.
 
-    Without a folder, a fresh one in the session's shared folder is used. Versions from earlier
-    runs are never removed; of its own, a run keeps the last few of each output.
+    Without a folder, a fresh one in the session's shared folder is used. Nothing is ever removed:
+    readers may still be busy with an older version, so expiring those is left to the folder's owner.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark))
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._written: dict[str, list[str]] = defaultdict(list)
+        self._files = Files(spark, self.folder)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet in place of any earlier ones, and return what was stored."""
@@ -65,7 +62,7 @@ class Outputs:
         """The folder with the current contents of an output, if it was ever stored."""
         for number in sorted(self._versions(name), reverse=True):
             path = self._version_path(name, number)
-            if self._files.exists(self._path(path, _MARKER)):
+            if self._files.exists(f"{path}/{_MARKER}"):
                 return path
         return None
 
@@ -77,17 +74,11 @@ class Outputs:
         """
         path = self._version_path(name, max(self._versions(name), default=0) + 1)
         yield path
-        self._files.createNewFile(self._path(path, _MARKER))
-        written = self._written[name]
-        written.append(path)
-        if len(written) > _OWN_VERSIONS_KEPT:
-            self._files.delete(self._path(written.pop(0)), True)
+        self._files.touch(f"{path}/{_MARKER}")
 
     def _version_path(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/v{number:06d}"
 
     def _versions(self, name: str) -> list[int]:
-        folder = self._path(self.folder, name)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        matches = (re.fullmatch(r"v(\d{6,})", entry.getPath().getName()) for entry in entries)
-        return [int(match[1]) for match in matches if match]
+        entries = self._files.names(f"{self.folder}/{name}")
+        return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]{6,}", entry)]

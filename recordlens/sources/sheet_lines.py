@@ -1,6 +1,6 @@
 """Hand-typed CSV sheets of ads, taken line by line so that no broken line can affect another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import clean_cells, compute_once
@@ -13,6 +13,11 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WHOLE_LINE = rf"\A(?:(?:{_FIELD}),){{{len(AD_FIELDS)}}}\z"
 
 
+def _unquoted(field: Column) -> Column:
+    without_quotes = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    return F.when(field.startswith('"'), without_quotes).otherwise(field)
+
+
 def parse_ad_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed, cleaned ad columns to each line. Works on streams too.
 
@@ -22,16 +27,12 @@ def parse_ad_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(","))
     fields = F.when(text.rlike(_WHOLE_LINE), F.regexp_extract_all(text, F.lit(f"({_FIELD}),")))
-    values = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
 
     content = lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-    split = compute_once(content, values=values)
-    cells = clean_cells(
-        split.withColumns({name: F.get("values", i) for i, name in enumerate(AD_FIELDS.names)}),
-        AD_FIELDS.names,
-    )
+    values = {name: _unquoted(F.get("fields", i)) for i, name in enumerate(AD_FIELDS.names)}
+    cells = clean_cells(compute_once(content, fields=fields).withColumns(values), AD_FIELDS.names)
     status = (
-        F.when(F.isnull("values"), "bad_fields")
+        F.when(F.isnull("fields"), "bad_fields")
         .when(~F.col("year").rlike(r"\A[0-9]{1,4}\z"), "bad_year")
         .otherwise("ok")
     )

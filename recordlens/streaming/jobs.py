@@ -7,16 +7,16 @@ sets a watermark. Each returns the state of its output when the stream has ended
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import geocode, known_positions
+from recordlens.operators.geocode import geocode_stream, known_positions
 from recordlens.operators.summaries import leaders
-from recordlens.plans.maps.points import directory_entries, labelled_listings
+from recordlens.plans.maps.points import LISTING_POINTS, directory_entries, mapped_listings
 from recordlens.plans.towns.counts import for_every_town, in_state
 from recordlens.plans.towns.trades import title_counts
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
-from recordlens.sources.tables import read_table, stream_table
+from recordlens.sources.tables import read_table, read_tables, stream_table
 from recordlens.streaming.sinks import CATCH_UP, Pace, append_once, keep_current
 
 _SECONDS_PER_HOUR = 3600
@@ -107,11 +107,16 @@ def stream_listing_points(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each distinct directory entry once to ``directory_points``, as a labelled point."""
-    listings = stream_table(spark, input_dir, "listings", pace.files_per_batch)
+    listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
+    arriving = stream_table(spark, input_dir, "listings", pace.files_per_batch)
     entry = ["name", "job_title", "street_address", "year"]
-    labelled = labelled_listings(directory_entries(listings, study).dropDuplicates(entry), study)
-    positions = known_positions(read_table(spark, input_dir, "gazetteer"))
-    points = geocode(labelled, "street_address", positions).select(*entry, "lon", "lat", "popup")
+    located = geocode_stream(
+        mapped_listings(directory_entries(arriving, study), study).dropDuplicates(entry),
+        "street_address",
+        known_positions(gazetteer),
+        so_far=directory_entries(listings, study),
+    )
+    points = LISTING_POINTS.label(located).select(*entry, "lon", "lat", "popup")
     (stored,) = append_once(Outputs(spark, output_dir), pace, directory_points=points)
     return stored
 

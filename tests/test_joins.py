@@ -4,10 +4,15 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordlens.operators.geocode import geocode, known_positions
-from recordlens.operators.joins import enrich, join_by_key, salted_left_join
+from recordlens.operators.joins import (
+    enrich,
+    hot_keys,
+    join_by_key,
+    salted_enrich,
+    salted_left_join,
+)
 from recordlens.operators.spelling import one_edit_join
 from tests.support import assert_same_rows, frame, session_settings
 
@@ -51,10 +56,10 @@ def test_salting_changes_no_row_of_a_left_join(spark, rows_per_task):
         return [(n, rng.choice([0, None, rng.randrange(60)])) for n in range(count)]
 
     left, right = frame(spark, "a int, key int", keys(40)), frame(spark, "b int, key int", keys(200))
-    assert_same_rows(
-        salted_left_join(left, right, "key", "b", rows_per_task).select("a", "key", "b"),
-        left.join(right, "key", "left").select("a", "key", "b"),
-    )
+    hot = hot_keys(right, "key", rows_per_task)
+    assert_same_rows(salted_left_join(left, right, "key", hot, "b"), left.join(right, "key", "left"))
+    table = left.groupBy("key").max("a")
+    assert_same_rows(salted_enrich(right, table, "key", hot), right.join(table, "key", "left"))
 
 
 def one_edit_apart(a: str, b: str) -> bool:

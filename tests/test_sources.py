@@ -73,13 +73,13 @@ def test_an_output_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert_same_rows(Outputs(spark, tmp_path).read_table("t", schema), [[5], [6]])
 
 
-def test_a_run_removes_none_but_its_own_old_versions(spark, tmp_path):
-    Outputs(spark, tmp_path).replace_table("t", spark.range(1))
-    later_run = Outputs(spark, tmp_path)
-    for _ in range(5):
-        later_run.replace_table("t", spark.range(1))
-    versions = sorted(int(path.name[1:]) for path in (tmp_path / "t").iterdir())
-    assert versions == [1, 4, 5, 6]
+def test_replacing_leaves_readers_and_other_files_alone(spark, tmp_path):
+    first = Outputs(spark, tmp_path).replace_table("t", spark.range(1))
+    note = tmp_path / "t" / "note.txt"
+    note.write_text("mine")
+    Outputs(spark, tmp_path).replace_table("t", spark.range(5))
+    assert_same_rows(first, [[0]])
+    assert note.read_text() == "mine"
 
 
 def test_sheet_lines(spark):

@@ -6,9 +6,10 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordlens.operators.density import kernel_density
-from recordlens.operators.ordering import count_changes, number_rows
+from recordlens.operators.ordering import count_changes, number_rows, running_total
 from recordlens.operators.summaries import describe, leaders, rescale, value_counts
 from tests.support import assert_same_rows, frame
 
@@ -29,16 +30,16 @@ def by_group(events):
 def test_numbering_within_groups_and_overall(spark, events):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     assert_same_rows(
-        number_rows(rows, ["g"], ["t"], "n"),
+        running_total(rows, "g", ["t"], F.lit(1), "n"),
         [(*event, n) for group in by_group(events).values() for n, event in enumerate(group, 1)],
     )
-    assert_same_rows(number_rows(rows, [], ["t"], "n"), [(*event, event[1] + 1) for event in events])
+    assert_same_rows(number_rows(rows, ["t"], "n"), [(*event, event[1] + 1) for event in events])
 
 
 def test_changes_are_counted_across_partitions(spark, events):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     assert_same_rows(
-        count_changes(rows, ["g"], ["t"], "v", "n"),
+        count_changes(rows, "g", ["t"], "v", "n"),
         [(g, sum(a[2] != b[2] for a, b in pairwise(run))) for g, run in by_group(events).items()],
     )
 
@@ -73,9 +74,11 @@ def as_rows(spark, samples):
     return frame(spark, "g string, v double", values + unusable)
 
 
-def test_quantiles_are_exact(spark, samples):
+@pytest.mark.parametrize("values_per_task", [10, 10_000])
+def test_quantiles_are_exact(spark, samples, values_per_task):
     probabilities = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p100": 1.0}
-    described = describe(value_counts(as_rows(spark, samples), "g", "v"), "g", probabilities)
+    counts = value_counts(as_rows(spark, samples), "g", "v")
+    described = describe(counts, "g", probabilities, values_per_task)
     assert_same_rows(
         described.select("g", "n", "mean", "sd", *probabilities),
         [
