@@ -18,7 +18,8 @@ def _texts() -> dict[str, str]:
 def _in_order_of_use(name: str) -> list[str]:
     """A definition, preceded by all that it builds on."""
     sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])
-    earlier = [step for source in sources if source in _texts() for step in _in_order_of_use(source)]
+    steps = [source for source in sources if is_defined(source)]
+    earlier = [prior for step in steps for prior in _in_order_of_use(step)]
     return list(dict.fromkeys([*earlier, name]))
 
 

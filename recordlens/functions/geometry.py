@@ -47,7 +47,7 @@ def ring_area(ring: Column) -> Column:
 
 
 def ray_crosses(spot: Column, a: Column, b: Column) -> Column:
-    """Whether a ray going east from a spot crosses an edge. A ring around it does so oddly often."""
+    """Whether the ray east from a spot crosses an edge. Inside a ring, it crosses an odd number."""
     a_above, b_above = a["y"] > spot["y"], b["y"] > spot["y"]
     return (a_above != b_above) & ((turn(a, b, spot) > 0) == b_above)
 

@@ -54,7 +54,7 @@ def split_rows(rows: DataFrame, column: str, position: str) -> DataFrame:
 
 
 def split_rows_in_step(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
-    """One row per place in packed lists that align. A list that has ended, or is null, gives null."""
+    """One row per place in packed lists that align. A list that is null or too short gives null."""
     lists = [F.coalesce(pieces(column), F.array()).alias(column) for column in columns]
     exploded = rows.select("*", F.posexplode(F.arrays_zip(*lists)).alias(position, "_pieces"))
     unpacked = {column: F.col("_pieces")[column] for column in columns}

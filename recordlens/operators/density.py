@@ -82,7 +82,7 @@ def _with_grid_ends(curves: DataFrame, span: tuple[float, float] | None) -> Data
 
 
 def _points_in_reach() -> Column:
-    """The numbers of the grid points that a kernel adds to; all of them if the grid has no width."""
+    """The numbers of the grid points that a kernel adds to; all if the grid has no width."""
     step = (F.col("hi") - F.col("lo")) / (GRID_POINTS - 1)
 
     def point_at(bandwidths: int, otherwise: int) -> Column:

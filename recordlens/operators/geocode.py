@@ -30,13 +30,14 @@ def geocode(
     table = positions.select("address_key", "lon", "lat").toDF(
         "_address", f"{prefix}lon", f"{prefix}lat"
     )
-    return enrich(rows.withColumn("_address", text_key(address)), table, "_address").drop("_address")
+    keyed = rows.withColumn("_address", text_key(address))
+    return enrich(keyed, table, "_address").drop("_address")
 
 
 def geocode_stream(
     stream: DataFrame, address: str, positions: DataFrame, so_far: DataFrame
 ) -> DataFrame:
-    """``geocode`` for a stream. The rows that have arrived ``so_far`` show which addresses are hot."""
+    """``geocode`` for a stream. The rows that have come ``so_far`` show which addresses are hot."""
     key = {"address_key": text_key(address)}
     hot = hot_keys(so_far.withColumns(key), "address_key")
     located = salted_enrich(stream.withColumns(key), checkpoint(positions), "address_key", hot)

@@ -64,7 +64,7 @@ def _smallest_gap(axis: str, least: float, greatest: float) -> Column:
 
 
 def extent_amounts(points: DataFrame, factor: float) -> dict[str, float]:
-    """``factor`` times the diagonal of the points' box; for ``lon``, times the cosine of its middle.
+    """``factor`` times the diagonal of the points' box, for ``lon`` narrowed by its latitude.
 
     Such noise is large enough to see on a map of the whole layer.
     """

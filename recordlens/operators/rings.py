@@ -72,6 +72,8 @@ def shared_borders(layer: DataFrame, name: str) -> DataFrame:
         F.sort_array(F.collect_set("shape")).alias("shapes")
     )
     length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
-    borders = sides.groupBy("shapes").agg(F.count("*").alias("segments"), F.sum(length).alias("length"))
+    borders = sides.groupBy("shapes").agg(
+        F.count("*").alias("segments"), F.sum(length).alias("length")
+    )
     pairs = borders.select("*", F.inline(combinations("shapes")))
     return pairs.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("segments", "length")])

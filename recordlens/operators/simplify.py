@@ -2,7 +2,7 @@
 
 Points where borders meet are pinned. The others are weighed by the area that is lost with them
 (Visvalingam and Whyatt, Line generalisation by repeated elimination of points, 1993), and one cut
-is made across the whole layer. Every decision depends on coordinates alone, so two neighbours always
+is made across the whole layer. Every decision depends on coordinates alone, so neighbours always
 agree about their border.
 """
 
@@ -91,7 +91,7 @@ def _junction_positions(rings: DataFrame) -> DataFrame:
 
 
 def _weigh_rings(layer: DataFrame, name: str, smoothing: float) -> DataFrame:
-    """Each ring with its ``points`` and their ``ranks``, by which the heaviest point sorts first."""
+    """Each ring with its ``points`` and their ``ranks``, by which the heaviest sorts first."""
 
     @F.pandas_udf("array<double>")
     def weigh(xs: pd.Series, ys: pd.Series, pins: pd.Series) -> pd.Series:
@@ -110,13 +110,14 @@ def _weigh_rings(layer: DataFrame, name: str, smoothing: float) -> DataFrame:
     rings = layer_rings(layer, name).repartition(tasks, *RING_KEY)
     pins = F.coalesce("pins", F.array(F.array_position("points", F.array_min("points"))))
     weights = weigh(_open_ring()["x"], _open_ring()["y"], pins)
-    weighed = rings.join(_junction_positions(rings), RING_KEY, "left").withColumn("weights", weights)
+    pinned = rings.join(_junction_positions(rings), RING_KEY, "left")
+    weighed = pinned.withColumn("weights", weights)
     ranks = F.zip_with(_open_ring(), "weights", rank)
     return checkpoint(weighed.select(*RING_KEY, "points", ranks.alias("ranks")))
 
 
 def _lightest_kept(rings: DataFrame, keep_share: float) -> Column:
-    """The rank of the last point that makes the layer's cut, or one that only pinned points reach."""
+    """The rank of the last point that makes the layer's cut, or one that only pins reach."""
     if not 0 <= keep_share <= 1:
         raise ValueError(f"keep_share must lie between 0 and 1, not {keep_share}")
     removable = rings.select(F.inline("ranks")).where(F.col("lightness") > -math.inf).distinct()

@@ -37,7 +37,7 @@ def rescale(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each group's distinct finite numbers as ``value``, with their ``copies``; for ``describe``."""
+    """Each group's distinct finite numbers as ``value``, with their numbers of ``copies``."""
     number = F.col(value).cast("double")
     finite = rows.where(F.abs(number) < math.inf)
     counts = finite.groupBy(group, number.alias("value")).agg(F.count("*").alias("copies"))

@@ -16,7 +16,8 @@ curves AS (
     FROM spreads
 ),
 grid AS (
-    SELECT *, lo + i * (hi - lo) / 511 AS x FROM (SELECT *, unnest(range(512))::INT AS i FROM curves)
+    SELECT *, lo + i * (hi - lo) / 511 AS x
+    FROM (SELECT *, unnest(range(512))::INT AS i FROM curves)
 ),
 summed AS (
     SELECT chart, curve, n, i, x, bandwidth,

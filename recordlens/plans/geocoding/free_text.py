@@ -41,7 +41,7 @@ _ANY_STATE = ""
 def best_entries(addresses: DataFrame, positions: DataFrame, study: Study) -> DataFrame:
     """Add to rows of ``address``, ``city`` and ``state`` their most likely gazetteer entry.
 
-    ``matched_key``, ``lon`` and ``lat`` are the entry's, and ``corrections`` counts the typing slips
+    ``matched_key``, ``lon`` and ``lat`` are the entry's, and ``corrections`` counts the slips
     that were assumed. ``level`` is ``exact`` (found as typed), ``house`` (written differently),
     ``near_house`` (the nearest known number), ``street``, ``town`` or ``none``.
     """
@@ -115,7 +115,7 @@ def _centres(entries: DataFrame, place: Sequence[str], name: str) -> DataFrame:
 
 
 def _readings(texts: DataFrame, spellings: DataFrame, scope: str, meaning: str) -> DataFrame:
-    """What each ``text`` means within its scope or, if nothing, what it could with one of ``slips``.
+    """What each ``text`` means within its scope or, if nothing, could mean but for one slip.
 
     ``spellings`` has a row for every gazetteer entry and way to write its ``meaning``. Where one
     spelling has several meanings, that with most ``entries`` is taken.
@@ -160,7 +160,7 @@ def _resolve_towns(wanted: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _resolve_streets(wanted: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the gazetteer's ``street``. Its kind may be left out, or it may occur in a description."""
+    """Add the gazetteer's ``street``, even if its kind is left out or it is in a description."""
     typed = ["town", "typed_street"]
     forms = F.array_distinct(F.array("street", F.regexp_replace("street", rf" {_KIND}\z", "")))
     spellings = entries.select("town", "street", F.explode(forms).alias("spelling"))

@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT row_id, birth_date, death_date,
            unnest(['birth_date', 'ad_date', 'death_date', 'marriage_date']) AS field,
-           unnest([birth_date, ad_date, death_date, split_part(marriage_date, '; ', 1)]) AS date_text
+           unnest([birth_date, ad_date, death_date, split_part(marriage_date, '; ', 1)])
+               AS date_text
     FROM clean_people
 )
 SELECT row_id, field, t.date_text,

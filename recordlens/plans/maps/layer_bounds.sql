@@ -1,6 +1,7 @@
 -- The box that each point map opens on.
 WITH boxes (layer, markers, w, s, e, n) AS (
-    SELECT 'listing_points', count(lon), min(lon), min(lat), max(lon), max(lat) FROM located_listings
+    SELECT 'listing_points', count(lon), min(lon), min(lat), max(lon), max(lat)
+    FROM located_listings
     UNION ALL
     SELECT 'ad_points', count(lon), min(lon), min(lat), max(lon), max(lat) FROM located_ads
     UNION ALL

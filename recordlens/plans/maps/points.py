@@ -46,7 +46,8 @@ def combined_listings(ads: DataFrame, listings: DataFrame, study: Study) -> Data
     addressed = ads.where((F.col("city") == study.directory_town) & F.isnotnull("address"))
     as_listings = addressed.withColumn("street_address", join_all("address", "city", "state"))
     from_ads = as_listings.select(*LISTING_COLUMNS, F.lit(True).alias("is_ad"))
-    return from_ads.unionByName(directory_entries(listings, study).withColumn("is_ad", F.lit(False)))
+    from_directory = directory_entries(listings, study).withColumn("is_ad", F.lit(False))
+    return from_ads.unionByName(from_directory)
 
 
 def mapped_listings(listings: DataFrame, study: Study) -> DataFrame:

@@ -1,6 +1,6 @@
 """Proposals for cells that were left empty.
 
-Every fifth labelled row is held out as ``test``, so a result shows how far its model can be trusted.
+Every fifth labelled row is held out as ``test``, to show how far a model can be trusted.
 """
 
 from itertools import combinations

@@ -207,7 +207,8 @@ def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
 def _verdicts(evidence: DataFrame) -> DataFrame:
     """Per mention, the ``status``, ``person`` and ``probability`` of its strongest evidence."""
     strength = F.struct("probability", (~F.col("tied")).alias("alone"), "person")
-    best = evidence.groupBy("mention").agg(F.max(strength).alias("best")).select("mention", "best.*")
+    strongest = evidence.groupBy("mention").agg(F.max(strength).alias("best"))
+    best = strongest.select("mention", "best.*")
     status = (
         F.when(~F.col("alone"), "ambiguous")
         .when(F.col("probability") < _LIKELY, "unlikely")

@@ -13,7 +13,9 @@ WITH colored (figure, color) AS (
                ELSE '#f8f3d4' END
     FROM top_title_per_town
 ),
-maps (figure) AS (VALUES ('title_choropleth'), ('ad_markers'), ('listing_markers'), ('person_markers'))
+maps (figure) AS (
+    VALUES ('title_choropleth'), ('ad_markers'), ('listing_markers'), ('person_markers')
+)
 SELECT maps.figure, count(colored.figure) AS row_count,
        ifnull(string_agg(DISTINCT color, ',' ORDER BY color), '') AS colors
 FROM maps

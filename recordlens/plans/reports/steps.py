@@ -114,7 +114,7 @@ class ReportRun:
 def summarise(
     stored: Stored, label: str, measures: Callable[[str, DataFrame], Mapping[str, Column]]
 ) -> DataFrame:
-    """One row per stored output, even an empty one: its name, its ``row_count`` and its measures."""
+    """One row per stored output, even an empty one: its name, ``row_count`` and measures."""
     summaries = [
         rows.agg(
             F.lit(name).alias(label),

@@ -29,7 +29,7 @@ def load_boundaries(
     features = checkpoint(parse_features(lines))
     is_ok = F.col("status") == "ok"
     accepted = features.where(is_ok).select("line_id", "town", "geometry", F.lit(crs).alias("crs"))
-    rejected = features.where(~is_ok).select("line_id", "line_text", F.col("status").alias("reason"))
+    rejected = features.where(~is_ok).selectExpr("line_id", "line_text", "status AS reason")
     outputs = Outputs(spark, output_dir)
     outputs.replace_table("boundaries", accepted)
     outputs.replace_table("rejected_boundaries", rejected)
@@ -89,7 +89,7 @@ def town_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 def points_in_towns(
     spark: SparkSession, input_dir: str, projection: LambertConic = STATE_PLANE
 ) -> DataFrame:
-    """Lay the gazetteer's points over the town layer, and find the town that each really lies in."""
+    """Lay the gazetteer's points over the town layer, and find the town that each lies in."""
     gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
     located = towns_at(known_positions(gazetteer), towns, projection)
     return located.select("address_key", "x", "y", "town")

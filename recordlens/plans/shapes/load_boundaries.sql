@@ -17,7 +17,8 @@ shapes AS (
 judged AS (
     SELECT line_id, feature,
            CASE WHEN json_type(feature) <> 'OBJECT' THEN 'bad_json'
-                WHEN json_type(feature, '$.properties.TOWN') IS DISTINCT FROM 'VARCHAR' THEN 'no_name'
+                WHEN json_type(feature, '$.properties.TOWN') IS DISTINCT FROM 'VARCHAR'
+                    THEN 'no_name'
                 WHEN shape IS NULL THEN 'bad_geometry'
                 WHEN list_bool_or([len(r) < 4 OR r[1] <> r[-1] FOR r IN flatten(shape)])
                     THEN 'bad_ring'

@@ -12,7 +12,7 @@ _DIGEST_LENGTH = 64
 
 
 def without_retyped_rows(sheet: DataFrame) -> DataFrame:
-    """The first of each set of rows that differ only in ``row_id``, with its number of ``copies``."""
+    """The first of each set of rows that differ only in ``row_id``, counting the ``copies``."""
     content = [column for column in sheet.columns if column != "row_id"]
     firsts = sheet.groupBy(content).agg(
         F.min("row_id").alias("row_id"), F.count("*").alias("copies")
@@ -39,7 +39,7 @@ def disagreements(sheet: DataFrame, key: str) -> DataFrame:
 
 
 def profile_columns(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per sheet and column: rows, missing cells, exact distinct values and their extreme lengths."""
+    """Per sheet and column: rows, missing cells, exact distinct values and extreme lengths."""
     cells = stack(*[_cells(sheet, name) for name, sheet in sheets.items()])
     length = F.length("value")
     # Long texts are shuffled as their SHA-256 digests, which no shorter value can equal.

@@ -18,6 +18,6 @@ def simplified_towns(towns: DataFrame, study: Study) -> DataFrame:
 def publish_town_layer(
     outputs: Outputs, name: str, per_town: DataFrame, towns: DataFrame
 ) -> DataFrame:
-    """Store measures per ``city`` as CSV with well-known-text shapes, and return what was stored."""
+    """Store measures per ``city`` as CSV with well-known-text shapes, and read that back."""
     stored = outputs.replace_csv(name, flatten_layer(with_shapes(per_town, towns)))
     return restore_names(stored, "city")

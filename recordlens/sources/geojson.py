@@ -1,4 +1,4 @@
-"""Named polygons from line-delimited GeoJSON, which, unlike a shapefile, can be read in parallel."""
+"""Named polygons from line-delimited GeoJSON, which can be split and read in parallel."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

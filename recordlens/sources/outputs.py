@@ -3,7 +3,7 @@
 An output lies in ``<folder>/<name>/v<number>``, and its current contents are the highest number
 that has a ``_SUCCESS`` marker. Storing it again writes the next number. So readers see the old rows
 until the new ones are complete, a job that stops halfway leaves no partial or doubled rows, and a
-table can be replaced by rows that are computed from it.
+table can be replaced by rows that are computed from it. An output has one writer at a time.
 """
 
 import re
@@ -25,13 +25,14 @@ class Outputs:
     """The output folder of a job, on any file system that Spark can write to.
 
     Without a folder, a fresh one in the session's shared folder is used. Nothing is ever removed:
-    readers may still be busy with an older version, so expiring those is left to the folder's owner.
+    readers may still be busy with an older version, so expiring those is left to its owner.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark))
         self._files = Files(spark, self.folder)
+        self._last_stored: dict[str, int] = {}
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet in place of any earlier ones, and return what was stored."""
@@ -72,13 +73,18 @@ class Outputs:
 
         Tables that are written below it therefore change together or not at all.
         """
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        number = max(self._versions(name), default=0) + 1
+        path = self._version_path(name, number)
         yield path
         self._files.touch(f"{path}/{_MARKER}")
+        self._last_stored[name] = number
 
     def _version_path(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/v{number:06d}"
 
     def _versions(self, name: str) -> list[int]:
+        """The versions that may be current. A stream does not list the folder for every batch."""
+        if name in self._last_stored:
+            return [self._last_stored[name]]
         entries = self._files.names(f"{self.folder}/{name}")
         return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]{6,}", entry)]

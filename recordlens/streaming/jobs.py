@@ -124,7 +124,7 @@ def stream_listing_points(
 def stream_geocoder_outcomes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count a lookup service's replies per UTC hour and status as they come, in ``hourly_replies``."""
+    """Keep a lookup service's replies per UTC hour and status current, in ``hourly_replies``."""
     log = stream_table(spark, input_dir, "geocoder_replies", pace.files_per_batch)
     seconds = F.unix_seconds("fetched_at")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR)))

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All names, texts and damage are made up for the tests."""
+"""Small input tables full of awkward rows. All names, texts and damage are made up for tests."""
 
 import json
 import math
@@ -30,14 +30,19 @@ CITIES = [
     "Fennelburg", "Tarnhill", "Tarnhull", "Grandpré", "Grandpre", "na", "Nowhere",
 ]
 STATES = ["MA"] * 8 + ["ma", "VT"]
-ADDRESSES = ["1 Mill St", "1  mill st", "22 Mill St", "7  Mill St", "Mill St", "9", '"by the well, east"']
+ADDRESSES = [
+    "1 Mill St", "1  mill st", "22 Mill St", "7  Mill St", "Mill St", "9", '"by the well, east"',
+]
 DATES = [
     "9 April 1802", "9/apr./1802", "29 February 1804", "28 Feb 1805", "29 February 1800", "1802?",
-    "31 January 1820", "1 March 1820", "30 June 1844", "31 December 1844", "MAY 1831", "1844", "1861",
-    "31 June 1802", "abt 1802", "May 3, 1802", "3 1802", "Sept 1802", "0000", "0 May 1802", "1802\u00a0",
-    "10 October 1582", "0001", "9999", "１８０２", "(07 july 1826)",
+    "31 January 1820", "1 March 1820", "30 June 1844", "31 December 1844", "MAY 1831", "1844",
+    "1861", "31 June 1802", "abt 1802", "May 3, 1802", "3 1802", "Sept 1802", "0000", "0 May 1802",
+    "1802 ", "10 October 1582", "0001", "9999", "１８０２", "(07 july 1826)",
+]
+SPOUSES = [
+    "Eli Awl", "Eli Awl (1st); Job Last (2nd)", "Job Last (2nd)", "Eli Awl (a cooper; moved)",
+    "; Job",
 ]
-SPOUSES = ["Eli Awl", "Eli Awl (1st); Job Last (2nd)", "Job Last (2nd)", "Eli Awl (a cooper; moved)", "; Job"]
 TEXTS = ['needs "hands", at once', "two\nlines\r\nand a \\", "rooms to let", "-", "long " * 5000]
 AD_IDS = ["Quillbury1844", "Quillbury1844", "Thimble 1", "Spool 2", "Hem 3"]
 YEARS = [None, 1844, 1844, 1844, 1790, 1809, 1810, 1845, 1859, 0, -7, 18440]
@@ -47,7 +52,9 @@ BODIES = [
     '{"status": "OK", "results": [{"geometry": {}}]}', '{"status": "OK", "results": {"a": 1}}',
     '{"status": "OK", "results": [{"geom', '{"status": "OK"} and more', "{'status': 'OK'}",
 ]
-LOCATIONS = [(-72.5, 42), (-72, 41.25), (180, -90), (181, 41), (-72, None), ("-72", "41"), (True, 1)]
+LOCATIONS = [
+    (-72.5, 42), (-72, 41.25), (180, -90), (181, 41), (-72, None), ("-72", "41"), (True, 1),
+]
 
 _CHOICES = {
     "name": NAMES, "father": NAMES, "mother": NAMES, "name_id": LABELS, "job_title": TITLES,
@@ -120,10 +127,11 @@ def _replies(rng: random.Random) -> list[dict]:
         ]
         return json.dumps({"results": results, "status": rng.choice(["OK", "OK", "OK", "ok"])})
 
+    start = utc("2024-03-10T05:59:59")
     replies = [
         {
             "reply_id": number,
-            "fetched_at": utc("2024-03-10T05:59:59") + timedelta(seconds=rng.choice([0, 1, 1801, 9000])),
+            "fetched_at": start + timedelta(seconds=rng.choice([0, 1, 1801, 9000])),
             "address": rng.choice([" ", _place(rng), _place(rng), "Quillbury, MA"]),
             "body": rng.choice(BODIES) if rng.random() < 0.4 else answer(),
         }

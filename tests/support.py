@@ -85,7 +85,8 @@ def assert_same_rows(
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    sizes = len(actual_rows), len(expected_rows)
+    assert sizes[0] == sizes[1], f"{sizes[0]} rows instead of {sizes[1]}"
 
 
 def utc(text: str) -> datetime:

@@ -43,7 +43,8 @@ def test_parsing(spark):
 
 def periods(spark, pairs):
     rows = frame(spark, "start date, end date", pairs)
-    return rows.select("*", calendar_period("start", "end"), years_between("start", "end")).collect()
+    measures = calendar_period("start", "end"), years_between("start", "end")
+    return rows.select("*", *measures).collect()
 
 
 @pytest.mark.parametrize(

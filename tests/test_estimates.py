@@ -15,7 +15,8 @@ def test_quartiles_are_close_in_rank(spark, any_inputs):
     assert len({row[:2] for row in estimates}) == len(estimates) == 9
     ages, marriages = defined("ages_at_ad", any_inputs), defined("first_marriages", any_inputs)
     for measure, percent, n, estimate in estimates:
-        values = sorted((ages if measure == "age_ad" else marriages)[measure].drop_null().to_pylist())
+        source = ages if measure == "age_ad" else marriages
+        values = sorted(source[measure].drop_null().to_pylist())
         assert n == len(values)
         if not values:
             assert estimate is None
@@ -32,7 +33,8 @@ def test_curves_by_decade_are_within_a_percent(spark, any_inputs):
     """
     exact = tuples(defined("exact_curves", any_inputs, query))
     estimated = tuples(age_density_by_decade_approx(spark, any_inputs))
-    for (*point, density), (*exact_point, exact_density, peak) in zip(estimated, exact, strict=True):
+    assert len(estimated) == len(exact)
+    for (*point, density), (*exact_point, exact_density, peak) in zip(estimated, exact):
         assert point == pytest.approx(exact_point, rel=1e-9)
         assert density >= 0 and abs(density - exact_density) <= 0.01 * peak + 1e-9
 

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, frame, input_rows
 
 GAZETTEER = [
     "Fennelburg, MA", "Mill St, Fennelburg, MA", "10 Mill St, Fennelburg, MA",
-    "40 Mill Street, Fennelburg, MA", "7 Old Ferry Lane, Fennelburg, MA", "Fennelburg, VT", "somewhere",
+    "40 Mill Street, Fennelburg, MA", "7 Old Ferry Lane, Fennelburg, MA", "Fennelburg, VT",
+    "somewhere",
 ]
 ANSWERS = [
     ("10  mill st", "Fennelburg", "MA", "exact", "10 MILL ST, FENNELBURG, MA", 0),
@@ -20,7 +21,7 @@ ANSWERS = [
     ("10 Mil Street", "Fenelburg", "MA", "house", "10 MILL ST, FENNELBURG, MA", 2),
     ("31 Mill", "Fennelburg", None, "near_house", "40 MILL STREET, FENNELBURG, MA", 0),
     ("5000 Mill St", "Fennelburg", "MA", "street", "MILL ST, FENNELBURG, MA", 0),
-    ("by the pump in Old Ferry Ln.", "Fennelburg", "MA", "street", "7 OLD FERRY LANE, FENNELBURG, MA", 0),
+    ("a pump in Old Ferry Ln.", "Fennelburg", "MA", "street", GAZETTEER[4].upper(), 0),
     ("10 Mill Lane", "Fennelburg", "MA", "town", "FENNELBURG, MA", 0),
     ("10 Mill St", "Fennelburg", "VT", "town", "FENNELBURG, VT", 0),
     ("behind Mr. Awl's forge", "Fennelburg", "MA", "town", "FENNELBURG, MA", 0),
@@ -32,7 +33,8 @@ PARTS = "address string, city string, state string"
 
 
 def test_each_kind_of_sloppiness(spark):
-    gazetteer = frame(spark, "address string, lon double, lat double", [(a, 1, 2) for a in GAZETTEER])
+    entries = [(address, 1.0, 2.0) for address in GAZETTEER]
+    gazetteer = frame(spark, "address string, lon double, lat double", entries)
     found = best_entries(frame(spark, PARTS, ANSWERS), known_positions(gazetteer), DEFAULT_STUDY)
     assert_same_rows(found.drop("lon", "lat"), ANSWERS)
 
@@ -45,7 +47,8 @@ def test_known_addresses_are_recovered_after_a_slip_in_street_and_town(spark, sa
         return word[:place] + rng.choice(["", "Q", word[place] * 2]) + word[place + 1 :]
 
     positions = known_positions(read_table(spark, sample, "gazetteer"))
-    houses = (re.fullmatch(r"(\d+) (\w+) (\S+), (\w+), (\w+)", k) for k, _, _ in positions.collect())
+    house = re.compile(r"(\d+) (\w+) (\S+), (\w+), (\w+)")
+    houses = (house.fullmatch(row.address_key) for row in positions.collect())
     typed = [(f"{h[1]} {slip(h[2])} {h[3]}", slip(h[4]), h[5], h[0]) for h in houses if h]
     found = best_entries(frame(spark, f"{PARTS}, truth string", typed), positions, DEFAULT_STUDY)
     assert found.where("matched_key = truth").count() > 0.97 * len(typed) > 500

@@ -39,7 +39,9 @@ def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, "key string", [["a"], [None], ["b"]])
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
     assert_same_rows(enrich(rows, table, "key"), [("a", 1), (None, None), ("b", None)])
-    assert_same_rows(enrich(rows, table, "key", nulls_match=True), [("a", 1), (None, 2), ("b", None)])
+    assert_same_rows(
+        enrich(rows, table, "key", nulls_match=True), [("a", 1), (None, 2), ("b", None)]
+    )
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -55,9 +57,11 @@ def test_salting_changes_no_row_of_a_left_join(spark, rows_per_task):
     def keys(count):
         return [(n, rng.choice([0, None, rng.randrange(60)])) for n in range(count)]
 
-    left, right = frame(spark, "a int, key int", keys(40)), frame(spark, "b int, key int", keys(200))
+    left = frame(spark, "a int, key int", keys(40))
+    right = frame(spark, "b int, key int", keys(200))
     hot = hot_keys(right, "key", rows_per_task)
-    assert_same_rows(salted_left_join(left, right, "key", hot, "b"), left.join(right, "key", "left"))
+    salted = salted_left_join(left, right, "key", hot, spread_by="b")
+    assert_same_rows(salted, left.join(right, "key", "left"))
     table = left.groupBy("key").max("a")
     assert_same_rows(salted_enrich(right, table, "key", hot), right.join(table, "key", "left"))
 

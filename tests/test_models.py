@@ -1,6 +1,7 @@
 """The models, judged on rows that they have not seen."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def test_classifiers_beat_the_commonest_label(spark, sample, job, table, label):
 @pytest.mark.parametrize(("job", "table", "label"), CLASSIFIERS)
 def test_every_row_gets_a_label_that_was_learnt(spark, any_inputs, job, table, label):
     rows = job(spark, any_inputs).collect()
-    assert sorted(r.row_id for r in rows) == sorted(r["row_id"] for r in input_rows(any_inputs, table))
+    row_ids = [row["row_id"] for row in input_rows(any_inputs, table)]
+    assert sorted(row.row_id for row in rows) == sorted(row_ids)
     assert {row.predicted for row in rows} <= {row[label] for row in rows if row.split == "train"}
 
 
@@ -42,7 +44,8 @@ def test_birth_years_beat_the_mean(spark, sample):
 
 
 def test_birth_years_are_always_finite(spark, any_inputs):
-    assert all(math.isfinite(r.estimate) for r in jobs.estimate_birth_years(spark, any_inputs).collect())
+    rows = jobs.estimate_birth_years(spark, any_inputs).collect()
+    assert all(math.isfinite(row.estimate) for row in rows)
 
 
 @pytest.mark.parametrize(
@@ -50,7 +53,7 @@ def test_birth_years_are_always_finite(spark, any_inputs):
     [
         (gaps.propose_ad_types, "ads", "ad_type", "Never seen"),
         (gaps.propose_confidence, "people", "confidence", "low"),
-        (lambda rows: gaps.propose_birth_years(rows, DEFAULT_STUDY), "people", "birth_date", "1700"),
+        (partial(gaps.propose_birth_years, study=DEFAULT_STUDY), "people", "birth_date", "1700"),
     ],
 )
 def test_held_out_labels_and_partitioning_change_nothing(
@@ -108,10 +111,12 @@ def test_matching_tells_relatives_apart(spark, tmp_path):
         (None, "1 Mill St", "no_candidate", None),
     ]
     listings = [{"name": n, "street_address": a, "city": "Quillbury"} for n, a, _, _ in expected]
-    matched = jobs.match_listings_to_people(spark, make_inputs(tmp_path, people=people, listings=listings))
+    folder = make_inputs(tmp_path, people=people, listings=listings)
+    matched = jobs.match_listings_to_people(spark, folder)
     assert_same_rows(matched.select("name", "street_address", "status", "person_row_id"), expected)
 
 
 def test_matching_keeps_every_entry(spark, any_inputs):
     listings = read_table(spark, any_inputs, "listings")
-    assert_same_rows(jobs.match_listings_to_people(spark, any_inputs).select(listings.columns), listings)
+    matched = jobs.match_listings_to_people(spark, any_inputs)
+    assert_same_rows(matched.select(listings.columns), listings)

@@ -30,7 +30,7 @@ def test_a_long_chain_a_hub_and_scattered_edges(spark):
     rng = random.Random(1)
     chain = [(n, n + 1) for n in range(3000)]
     hub = [(7000, n) for n in range(5000, 8000)]
-    scattered = [(rng.randrange(10_000, 14_000), rng.randrange(10_000, 14_000)) for _ in range(2000)]
+    scattered = [tuple(rng.choices(range(10_000, 14_000), k=2)) for _ in range(2000)]
     edges = chain + hub + scattered + [(-1, -1)]
     assert_same_rows(
         connected_components(frame(spark, "a long, b long", [*edges, (None, -5)])),

@@ -70,13 +70,15 @@ def test_markers_are_coloured_by_their_whole_title(spark, any_inputs, job, color
     markers = job(spark, any_inputs)
     title = ["job_title"] if "job_title" in markers.columns else []
     query = f"SELECT {', '.join([*title, color])} FROM result WHERE layer = '{job.__name__}'"
-    assert_same_rows(markers.select(*title, "fill_color"), defined("marker_colors", any_inputs, query))
+    expected = defined("marker_colors", any_inputs, query)
+    assert_same_rows(markers.select(*title, "fill_color"), expected)
 
 
 def test_jitter_shows_its_amounts(spark, any_inputs):
     points = jitter_coordinates(spark, any_inputs).toArrow()
     query = "SELECT row_id, lon, lat FROM result WHERE lon IS NOT NULL"
-    assert_same_rows(points.select(["row_id", *AXES]), defined("geocode_addresses", any_inputs, query))
+    expected = defined("geocode_addresses", any_inputs, query)
+    assert_same_rows(points.select(["row_id", *AXES]), expected)
     for axis in AXES if points.num_rows else ():
         amount = amount_by_hand(points[axis].to_pylist())
         assert points[f"{axis}_amount"].unique().to_pylist() == [pytest.approx(amount, rel=1e-9)]
@@ -86,7 +88,9 @@ def test_jitter_shows_its_amounts(spark, any_inputs):
 
 def test_spread_points_fill_their_box_and_are_published(spark, sample, tmp_path):
     spread = jobs.spread_listing_points(spark, sample, tmp_path)
-    query = "SELECT name, street_address, popup, lon, lat, 'EPSG:4326' FROM result WHERE lon NOT NULL"
+    query = """
+        SELECT name, street_address, popup, lon, lat, 'EPSG:4326' FROM result WHERE lon IS NOT NULL
+    """
     assert_same_rows(spread.drop("x", "y"), defined("located_listings", sample, query))
 
     points = spread.toPandas()
@@ -102,7 +106,8 @@ def test_spread_points_fill_their_box_and_are_published(spark, sample, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "values", [[0.0, 0.0], [-72.123456], [1e-9, 1.0, 0.5], [-170.0, 15.25, 15.35], [2.0005, 2.0, 3.0]]
+    "values",
+    [[0.0, 0.0], [-72.123456], [1e-9, 1.0, 0.5], [-170.0, 15.25, 15.35], [2.0005, 2.0, 3.0]],
 )
 def test_amounts_of_few_values(spark, values):
     points = frame(spark, "lon double, lat double", [(value, value) for value in [*values, None]])
@@ -113,7 +118,8 @@ def test_noise_is_uniform_independent_and_ignores_row_order(spark):
     rows = [("a", None, 0.0, 0.0)] * 3000 + [(None, "a", 0.0, 0.0)] * 3000
     schema, amounts = "p string, q string, lon double, lat double", {"lon": 1.0, "lat": 1.0}
     moved = tuples(add_noise(frame(spark, schema, rows), amounts, seed=0))
-    assert moved == tuples(add_noise(frame(spark, schema, rows[::-1]).repartition(5), amounts, seed=0))
+    reordered = frame(spark, schema, rows[::-1]).repartition(5)
+    assert moved == tuples(add_noise(reordered, amounts, seed=0))
 
     _, _, lon, lat = zip(*moved)
     assert len(set(lon)) == len(rows)

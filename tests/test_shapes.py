@@ -60,7 +60,12 @@ def simplified_by_brute_force(towns, share):
     removable = sum(weight < math.inf for weight in weights.values())
     kept = heaviest(weights, len(weights) - removable + math.ceil(removable * Fraction(str(share))))
     kept = kept.union(*(heaviest(ring, 3) for ring in rings.values()))
-    return [(*key, i, *p) for key, ring in rings.items() for i, p in enumerate(ring, 1) if p in kept]
+    return [
+        (*key, position, *point)
+        for key, ring in rings.items()
+        for position, point in enumerate(ring, 1)
+        if point in kept
+    ]
 
 
 def stored_rings(spark, folder, name):
@@ -86,7 +91,8 @@ def test_simplifying_the_sample(spark, sample, tmp_path):
 @pytest.mark.parametrize("share", [0.0, 0.02, 0.3, 0.9, 1.0])
 def test_simplifying_ties_holes_and_detached_pieces(spark, tmp_path, share):
     touching = [town("CORNER", [square(0, 0, 5)]), town("TO CORNER", [square(5, 5, 5)])]
-    towns = [*patchwork(3, random.Random(1)), *touching, town("WEDGE", [[(20, 0), (30, 0), (20, 9)]])]
+    wedge = town("WEDGE", [[(20, 0), (30, 0), (20, 9)]])
+    towns = [*patchwork(3, random.Random(1)), *touching, wedge]
     kept = simplify_towns(spark, make_inputs(tmp_path, towns=towns), study=Study(keep_share=share))
     assert_same_rows(kept, simplified_by_brute_force(towns, share))
 
@@ -118,9 +124,10 @@ def test_repairing_the_sample(spark, sample, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_repair_keeps_a_peninsula_in_its_bay_and_lets_a_speck_vanish(spark, tmp_path):
     bay = [(100, 45), (70, 44), (40, 46), (40, 54), (70, 56), (100, 55)]
+    cape = [(50, 50), (110, 48), (110, 0), (200, 0), (200, 100), (110, 100), (110, 52)]
     towns = [
         town("BAY", [[(0, 0), (100, 0), *bay, (100, 100), (0, 100)]], [square(-9, -9, 1)]),
-        town("CAPE", [[(50, 50), (110, 48), (110, 0), (200, 0), (200, 100), (110, 100), (110, 52)]]),
+        town("CAPE", [cape]),
         town("ISLET", [square(42, 48, 3)]),
     ]
     folder = make_inputs(tmp_path, towns=towns)
@@ -133,7 +140,7 @@ def test_repair_keeps_a_peninsula_in_its_bay_and_lets_a_speck_vanish(spark, tmp_
 def test_repair_prefers_a_gentle_bend_to_a_larger_spike(spark, tmp_path):
     spike, bend = (50, -40), (50, 103)
     ring = [(0, 0), (45, 0), spike, (55, 0), (100, 0), (100, 100), bend, (0, 100)]
-    touching = [town(f"PIN {x}", [[(x, 0), (x + d, -1), (x + d, -2)]]) for x, d in ((45, -1), (55, 1))]
+    touching = [town(f"AT {x}", [[(x, 0), (to, -1), (to, -2)]]) for x, to in ((45, 44), (55, 56))]
     folder = make_inputs(tmp_path, towns=[town("A", [ring]), *touching])
     # Half of the ten removable points: the four corners and one more.
     study = Study(keep_share=0.5)
@@ -174,7 +181,8 @@ def test_points_on_corners_edges_and_in_holes(spark, tmp_path):
 
 def test_the_projection_is_true_to_scale_on_its_parallels(spark):
     lat, step = STATE_PLANE.parallels[0], 1e-4
-    places = frame(spark, "lon double, lat double", [(-71.5, 41.0), (-73.0, lat), (-73 + step, lat)])
+    degrees = [(-71.5, 41.0), (-73.0, lat), (-73 + step, lat)]
+    places = frame(spark, "lon double, lat double", degrees)
     origin, west, east = places.select(*STATE_PLANE.project(F.col("lon"), F.col("lat"))).collect()
     assert tuple(origin) == pytest.approx((200_000, 750_000), abs=1e-6)
     angle = math.radians(lat)

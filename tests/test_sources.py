@@ -26,7 +26,8 @@ def test_csv_keeps_every_short_run_of_special_characters(spark, tmp_path):
     texts = [None, "", *("".join(run) for n in (1, 2, 3) for run in product(characters, repeat=n))]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     outputs = Outputs(spark, tmp_path)
-    assert_same_rows(outputs.replace_csv("t", frame(spark, "a string, n int, z string", rows)), rows)
+    table = frame(spark, "a string, n int, z string", rows)
+    assert_same_rows(outputs.replace_csv("t", table), rows)
 
     written = []
     for file in Path(outputs.current_path("t")).glob("*.csv"):
@@ -40,7 +41,8 @@ def test_wkt_keeps_every_digit_and_name(spark, tmp_path):
         town("NA", [square(0.1 + 0.2, -1e-7, 1e21 / 3), square(1, 1, 1)], [square(-5, -5, 1)]),
         town("", [square(0, 0, 2)]),
     ]
-    layer = frame(spark, f"town string, geometry {GEOMETRY.simpleString()}", map(dict.values, towns))
+    schema = f"town string, geometry {GEOMETRY.simpleString()}"
+    layer = frame(spark, schema, map(dict.values, towns))
     flat = flatten_layer(layer)
     assert flat.where("town = ''").first().geometry == (
         "MULTIPOLYGON (((0.0 0.0, 2.0 0.0, 2.0 2.0, 0.0 2.0, 0.0 0.0)))"
@@ -121,7 +123,7 @@ def test_geojson_statuses(spark):
             "", "null", f"[{good}]", good[:-1], f"{good} x", f"{good}]", f"{good},{good}",
             good.replace('"', "'"), feature([[[float("nan"), 0], *RING]]),
         ],
-        "no_name": ["{}", '{"properties": 3}', *(feature([RING], name=n) for n in (None, 7, ["A"]))],
+        "no_name": ["{}", '{"properties": 3}', *(feature([RING], name=n) for n in (None, 7, []))],
         "bad_geometry": [
             '{"properties": {"TOWN": "A"}}', '{"properties": {"TOWN": "A"}, "geometry": null}',
             feature([1, 2], "Point"), feature([RING], "MultiLineString"), feature([[RING]]),

@@ -1,4 +1,4 @@
-"""Ordering, exact quantiles and densities, against plain Python, with groups that span partitions."""
+"""Ordering, quantiles and densities against plain Python, with groups that span partitions."""
 
 import math
 import random
@@ -19,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture(scope="module")
 def events():
     rng = random.Random(1)
-    return [(rng.choice(["hot", None, str(rng.randrange(30))]), n, rng.randrange(3)) for n in range(900)]
+    groups = [rng.choice(["hot", None, str(rng.randrange(30))]) for _ in range(900)]
+    return [(group, time, rng.randrange(3)) for time, group in enumerate(groups)]
 
 
 def by_group(events):
@@ -82,7 +83,7 @@ def test_quantiles_are_exact(spark, samples, values_per_task):
     assert_same_rows(
         described.select("g", "n", "mean", "sd", *probabilities),
         [
-            (g, len(v), np.mean(v), np.std(v, ddof=1), *np.quantile(v, list(probabilities.values())))
+            (g, len(v), np.mean(v), np.std(v, ddof=1), *np.quantile(v, [*probabilities.values()]))
             for g, v in samples.items()
         ],
     )

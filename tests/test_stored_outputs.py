@@ -64,7 +64,8 @@ def test_the_map_report_stores_shapes_markers_and_bounds(spark, small_sample, tm
     for box in bounds:
         markers = stored(spark, tmp_path, box.layer).toPandas()
         assert {"fill_color", "popup"} <= set(markers.columns)
-        assert (box.markers, box.west, box.north) == (len(markers), min(markers.lon), max(markers.lat))
+        assert box.markers == len(markers)
+        assert (box.west, box.north) == (min(markers.lon), max(markers.lat))
 
 
 def test_another_study_in_other_colours(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_another_study_in_other_colours(spark, tmp_path):
 
 def test_loading_sets_broken_lines_aside_with_their_text(spark, sample, tmp_path):
     lines = load_ad_sheets(spark, sample, tmp_path)
-    assert_same_rows(stored(spark, tmp_path, "accepted_ads"), lines.where("status = 'ok'").drop("status"))
+    good = lines.where("status = 'ok'").drop("status")
+    assert_same_rows(stored(spark, tmp_path, "accepted_ads"), good)
     broken = lines.where("status <> 'ok'").select("file_name", "line_no", "status")
     raw = read_table(spark, sample, "ad_lines").distinct().join(broken, ["file_name", "line_no"])
     assert_same_rows(stored(spark, tmp_path, "rejected_lines"), raw)
@@ -132,7 +134,8 @@ def test_the_stored_gazetteer_keeps_the_latest_good_answer(spark, tmp_path):
     def reply(number, day, address, lon):
         body = {"status": "OK", "results": [{"geometry": {"location": {"lng": lon, "lat": 0}}}]}
         fetched = utc(f"2024-03-0{day}T00:00:00")
-        return {"reply_id": number, "fetched_at": fetched, "address": address, "body": json.dumps(body)}
+        values = (number, fetched, address, json.dumps(body))
+        return dict(zip(TABLES["geocoder_replies"].names, values))
 
     known = [{"address": address, "lon": 1.0, "lat": 0.0} for address in "ab"]
     first = [reply(1, 5, "a", 10), reply(2, 5, "c", 20)]
