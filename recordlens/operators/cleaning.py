@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.text import MISSING, look_up, pieces
 
+# Tabs are rare, and trimming only spaces is many times faster.
+_TRIM = "if(contains({0}, chr(9)), btrim({0}, ' ' || chr(9)), trim({0})) AS {0}"
+_NULL_IF_MISSING = "if({0} IN ('', '" + MISSING + "'), NULL, {0}) AS {0}"
+
 
 def clean_cells(sheet: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Trim spaces and tabs from text cells, and make those that are then empty or ``NA`` null."""
     if columns is None:
         columns = [name for name, kind in sheet.dtypes if kind == "string"]
-    cells = [_cleaned(f"`{name}`") if name in columns else f"`{name}`" for name in sheet.columns]
-    return sheet.selectExpr(*cells)
-
-
-def _cleaned(cell: str) -> str:
-    """SQL that cleans a cell. Tabs are rare, and trimming only spaces is many times faster."""
-    trimmed = f"if(contains({cell}, '\t'), btrim({cell}, ' \t'), trim({cell}))"
-    return f"CASE WHEN {trimmed} NOT IN ('', '{MISSING}') THEN {trimmed} END AS {cell}"
+    for step in (_TRIM, _NULL_IF_MISSING):
+        # One SQL text per column is much quicker to hand to Spark than a tree of column objects.
+        sheet = sheet.selectExpr(
+            *[(step if c in columns else "{0}").format(f"`{c}`") for c in sheet.columns]
+        )
+    return sheet
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two small loops that Spark cannot express. They run inside tasks, on Arrow batches."""
+"""The few small steps that Spark cannot express. They run inside tasks, on Arrow batches."""
 
 import heapq
 import math
@@ -8,6 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # This module travels with the tasks, so that executors need not have the package installed.
@@ -16,6 +17,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_IN_MEMORY = 100
 
 
+def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that repeat another one of the same batch."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Give each node of some edges the node of lowest rank that they connect it with."""
     while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):

@@ -38,7 +38,7 @@ def parse_ad_lines(lines: DataFrame) -> DataFrame:
     )
     is_ok = F.col("status") == "ok"
     typed = [F.when(is_ok, F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in AD_FIELDS]
-    return cells.withColumn("status", status).select(*LINE_KEY, "line_text", "status", *typed)
+    return compute_once(cells, status=status).select(*LINE_KEY, "line_text", "status", *typed)
 
 
 def accepted_ads(parsed: DataFrame) -> DataFrame:

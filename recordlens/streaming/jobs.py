@@ -17,6 +17,7 @@ from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
 from recordlens.sources.tables import read_table, read_tables, stream_table
+from recordlens.streaming.copies import thin_copies
 from recordlens.streaming.sinks import CATCH_UP, Pace, append_once, keep_current
 
 _SECONDS_PER_HOUR = 3600
@@ -29,7 +30,8 @@ def stream_sheet_intake(
 
     Returns for each file its numbers of lines by outcome, and the years that its ads span.
     """
-    parsed = parse_ad_lines(stream_table(spark, input_dir, "ad_lines", pace.files_per_batch))
+    lines = stream_table(spark, input_dir, "ad_lines", pace.files_per_batch)
+    parsed = parse_ad_lines(thin_copies(lines))
     accepted, rejected = append_once(
         Outputs(spark, output_dir),
         pace,
@@ -108,7 +110,7 @@ def stream_listing_points(
 ) -> DataFrame:
     """Append each distinct directory entry once to ``directory_points``, as a labelled point."""
     listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
-    arriving = stream_table(spark, input_dir, "listings", pace.files_per_batch)
+    arriving = thin_copies(stream_table(spark, input_dir, "listings", pace.files_per_batch))
     entry = ["name", "job_title", "street_address", "year"]
     located = geocode_stream(
         mapped_listings(directory_entries(arriving, study), study).dropDuplicates(entry),
@@ -129,7 +131,7 @@ def stream_geocoder_outcomes(
     seconds = F.unix_seconds("fetched_at")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR)))
     totals = (
-        parse_replies(log.dropDuplicates(["reply_id"]))
+        parse_replies(thin_copies(log).dropDuplicates(["reply_id"]))
         .groupBy(hour_start.alias("hour_start"), "status")
         .agg(F.count("*").alias("replies"), F.count_if("good").alias("located"))
     )
