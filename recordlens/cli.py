@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -9,12 +10,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 import recordlens
+from recordlens.plans.maps.palettes import Palette
 from recordlens.session import build_session
-from recordlens.settings import DEFAULT_STUDY, Study
+from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
+from recordlens.streaming.sinks import Pace
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs() -> dict[str, Job]:
     """Every job by its name: the public functions of the modules that are called ``jobs``."""
     names = (found.name for found in pkgutil.walk_packages(recordlens.__path__, "recordlens."))
     modules = [import_module(name) for name in names if name.endswith(".jobs")]
@@ -26,31 +31,53 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="recordlens",
-        description=recordlens.__doc__,
-        epilog="jobs:\n" + "\n".join(sorted(summaries)),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=sorted(jobs), metavar="job", help="one of the jobs below")
-    parser.add_argument("input_dir", help="the folder with the input tables")
-    parser.add_argument("output_dir", help="the folder for the job's outputs and its result")
-    parser.add_argument("--study", metavar="FILE", help="a JSON file of study settings")
-    return parser
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store what it returns under ``results``, and show the first rows of that."""
     jobs = find_jobs()
     arguments = _parser(jobs).parse_args(argv)
     job = jobs[arguments.job]
-    study = Study.from_json(arguments.study) if arguments.study else DEFAULT_STUDY
-    offered = {"output_dir": arguments.output_dir, "study": study}
-    options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    options = _options(job, arguments)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("recordlens").setLevel(logging.INFO)
     spark = build_session()
-    outputs, name = Outputs(spark, arguments.output_dir), f"results/{arguments.job}"
-    outputs.replace_table(name, job(spark, arguments.input_dir, **options)).show()
-    print(f"Stored in {outputs.current_path(name)}")
+    result = job(spark, arguments.input_dir, **options)
+    Outputs(spark, arguments.output_dir).replace_table(f"results/{arguments.job}", result).show()
+
+
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    """One command per job, described by its docstring and with the options that it takes."""
+    parser = argparse.ArgumentParser(prog="recordlens", description=recordlens.__doc__)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in sorted(jobs.items()):
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.add_argument("input_dir", help="the folder with the input tables")
+        command.add_argument("output_dir", help="the folder for the job's outputs and its result")
+        takes = inspect.signature(job).parameters
+        if "study" in takes:
+            command.add_argument("--study", metavar="FILE", help="a JSON file of study settings")
+        if "palette" in takes:
+            command.add_argument("--palette", metavar="FILE", help="a JSON file of map colours")
+        if "pace" in takes:
+            command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+            command.add_argument("--interval", help="keep running, and look this often: '1 minute'")
+    return parser
+
+
+def _options(job: Job, arguments: argparse.Namespace) -> dict[str, object]:
+    takes, options = inspect.signature(job).parameters, {}
+    if "output_dir" in takes:
+        options["output_dir"] = arguments.output_dir
+    if "study" in takes and arguments.study:
+        options["study"] = Study.from_json(arguments.study)
+    if "palette" in takes and arguments.palette:
+        options["palette"] = Palette.from_json(arguments.palette)
+    if "pace" in takes:
+        options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
+    return options

@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.session import checkpoint
+from recordlens.sources.scratch import checkpoint
 
 # The model is sent to every task. It has a number per label and token, so both are bounded.
 _MOST_LABELS = 2**12

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
 from recordlens.operators.task_helpers import local_roots
-from recordlens.session import checkpoint
+from recordlens.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.joins import join_by_key
 from recordlens.operators.summaries import describe, value_counts
-from recordlens.session import checkpoint
 
 GRID_POINTS = 512
 LEAST_DENSITY = 1e-12
@@ -38,26 +37,19 @@ def kernel_density(
     """
     counts = value_counts(rows, curve, value)
     described = describe(counts, curve, {"q1": 0.25, "q3": 0.75}).where(F.col("n") >= 2)
-    curves = checkpoint(
-        described.select(curve, "n", "least", "greatest", _rule_of_thumb().alias("bandwidth"))
-    )
-    curves = _with_grid_ends(curves, span)
-
-    kernels = join_by_key(counts.select(curve, "value", "copies"), curves, curve, nulls_match=True)
+    curves = described.select(curve, "n", "least", _rule_of_thumb().alias("bandwidth"))
+    kernels = join_by_key(counts, curves, curve, nulls_match=True)
     if bins_per_bandwidth:
         kernels = _binned(kernels, curves.columns, bins_per_bandwidth)
 
-    x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (GRID_POINTS - 1)
+    low, high = _grid_ends(counts, curve, span)
+    x = low + F.col("i") * (high - low) / (GRID_POINTS - 1)
     z = (x - F.col("value")) / F.col("bandwidth")
-    heights = kernels.withColumn("i", F.explode(_points_in_reach())).select(
-        *curves.columns, "i", (F.col("copies") * F.exp(-z * z / 2)).alias("height")
-    )
-    baseline = curves.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
-
-    density = F.sum("height") / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    height = F.sum(F.col("copies") * F.exp(-z * z / 2))
+    density = height / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        heights.unionByName(baseline, allowMissingColumns=True)
-        .groupBy(*curves.columns, "i")
+        kernels.withColumn("i", F.explode(_points_in_reach(low, high)))
+        .groupBy(curve, "n", "bandwidth", "i")
         .agg(F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"))
         .select(curve, "n", "i", x.alias("x"), "bandwidth", "density")
     )
@@ -70,27 +62,34 @@ def _rule_of_thumb() -> Column:
     return 0.9 * spread * F.col("n") ** -0.2
 
 
-def _with_grid_ends(curves: DataFrame, span: tuple[float, float] | None) -> DataFrame:
-    """Replace each curve's own extremes by ``lo`` and ``hi``, the ends of the common grid."""
-    low, high = span or (math.inf, -math.inf)
-    ends = F.struct(
-        F.least(F.min("least"), F.lit(low)).alias("lo"),
-        F.greatest(F.max("greatest"), F.lit(high)).alias("hi"),
-    )
-    with_ends = curves.withColumn("_ends", curves.agg(ends).scalar()).select("*", "_ends.*")
-    return with_ends.drop("_ends", "least", "greatest")
+def _grid_ends(
+    counts: DataFrame, curve: str, span: tuple[float, float] | None
+) -> tuple[float, float]:
+    """The ends of the common grid, which covers the span and the values of all curves."""
+    extremes = F.min("value").alias("least"), F.max("value").alias("greatest")
+    curves = counts.groupBy(curve).agg(F.sum("copies").alias("n"), *extremes).where(F.col("n") >= 2)
+    found = curves.agg(F.min("least"), F.max("greatest")).first()
+    ends = [float(end) for end in (*found, *(span or ())) if end is not None]
+    return min(ends, default=0.0), max(ends, default=0.0)
+
 
+def _points_in_reach(low: float, high: float) -> Column:
+    """The numbers of the grid points that a kernel adds to.
 
-def _points_in_reach() -> Column:
-    """The numbers of the grid points that a kernel adds to; all if the grid has no width."""
-    step = (F.col("hi") - F.col("lo")) / (GRID_POINTS - 1)
+    The lowest kernels of a curve go to all of them, so that the curve has a row for each.
+    """
+    every_point = F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))
+    if low == high:
+        return every_point
 
-    def point_at(bandwidths: int, otherwise: int) -> Column:
-        offset = F.col("value") + bandwidths * F.col("bandwidth") - F.col("lo")
-        place = F.coalesce(F.try_divide(offset, step), F.lit(otherwise))
+    def point_at(bandwidths: int) -> Column:
+        offset = F.col("value") + bandwidths * F.col("bandwidth") - low
+        place = offset / (high - low) * (GRID_POINTS - 1)
         return F.rint(F.least(F.greatest(place, F.lit(0)), F.lit(GRID_POINTS - 1))).cast("int")
 
-    return F.sequence(point_at(-_KERNEL_REACH, 0), point_at(_KERNEL_REACH, GRID_POINTS - 1))
+    is_lowest = F.col("value") <= F.col("least") + F.col("bandwidth") / GRID_POINTS
+    nearby = F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH))
+    return F.when(is_lowest, every_point).otherwise(nearby)
 
 
 def _binned(kernels: DataFrame, curve_columns: list[str], bins_per_bandwidth: int) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
-from recordlens.operators.joins import enrich, hot_keys, salted_enrich
-from recordlens.session import checkpoint
+from recordlens.operators.joins import salted_enrich
 
 
 def known_positions(gazetteer: DataFrame) -> DataFrame:
@@ -21,27 +20,38 @@ def known_positions(gazetteer: DataFrame) -> DataFrame:
 
 
 def geocode(
-    rows: DataFrame, address: Column | str, positions: DataFrame, prefix: str = ""
+    rows: DataFrame,
+    address: Column | str,
+    positions: DataFrame,
+    prefix: str = "",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Append ``<prefix>lon`` and ``<prefix>lat`` from ``known_positions``, null on a miss.
 
-    Case and spacing of the address don't matter, and no row is added or lost.
+    Case and spacing of the address don't matter, and no row is added or lost. ``counts`` of the
+    rows per address key spare the pass that finds the hot addresses, which a stream can't make.
     """
     table = positions.select("address_key", "lon", "lat").toDF(
         "_address", f"{prefix}lon", f"{prefix}lat"
     )
     keyed = rows.withColumn("_address", text_key(address))
-    return enrich(keyed, table, "_address").drop("_address")
+    return salted_enrich(keyed, table, "_address", counts=counts).drop("_address")
 
 
-def geocode_stream(
-    stream: DataFrame, address: str, positions: DataFrame, so_far: DataFrame
-) -> DataFrame:
-    """``geocode`` for a stream. The rows that have come ``so_far`` show which addresses are hot."""
-    key = {"address_key": text_key(address)}
-    hot = hot_keys(so_far.withColumns(key), "address_key")
-    located = salted_enrich(stream.withColumns(key), checkpoint(positions), "address_key", hot)
-    return located.drop("address_key")
+def address_counts(rows: DataFrame, address: Column | str, weight: str | None = None) -> DataFrame:
+    """Each ``address_key`` with its number of ``rows``, or with the sum of their weights."""
+    count = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(text_key(address).alias("address_key")).agg(count.alias("rows"))
+
+
+def positions_in_use(counts: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``address_counts`` that have a position, with it: often a small part of the gazetteer."""
+    return counts.join(positions, "address_key")
+
+
+def geocode_from_use(rows: DataFrame, address: Column | str, in_use: DataFrame) -> DataFrame:
+    """``geocode`` rows from their own ``positions_in_use``."""
+    return geocode(rows, address, in_use, counts=in_use.select("address_key", "rows"))
 
 
 def with_position(points: DataFrame) -> DataFrame:
@@ -49,17 +59,18 @@ def with_position(points: DataFrame) -> DataFrame:
     return points.dropna(subset=["lon", "lat"])
 
 
-def bounding_box(points: DataFrame, padding: float = 0.0) -> DataFrame:
+def bounding_box(points: DataFrame, padding: float = 0.0, weight: str | None = None) -> DataFrame:
     """One row: the number of ``markers`` with a position, and their west, south, east and north.
 
-    An axis without width is widened by ``padding`` at both ends, so that a map can zoom to it.
+    An axis without width is widened by ``padding`` at both ends, so that a map can zoom to it. A
+    row stands for one marker, or for as many as its ``weight`` column says.
     """
 
     def margin(axis: str) -> Column:
         return F.when(F.min(axis) == F.max(axis), padding).otherwise(0.0)
 
     return with_position(points).agg(
-        F.count("*").alias("markers"),
+        (F.zeroifnull(F.sum(weight)) if weight else F.count("*")).alias("markers"),
         (F.min("lon") - margin("lon")).alias("west"),
         (F.min("lat") - margin("lat")).alias("south"),
         (F.max("lon") + margin("lon")).alias("east"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.arrays import consecutive_pairs
 from recordlens.operators.geocode import bounding_box, with_position
-from recordlens.session import checkpoint
 
 _NO_NOISE = {"lon": 0.0, "lat": 0.0}
 
@@ -38,13 +37,13 @@ def number_copies(rows: DataFrame, name: str, block_size: int = 50_000) -> DataF
 def gap_amounts(points: DataFrame, factor: float) -> dict[str, float]:
     """For ``lon`` and ``lat``, ``factor`` fifths of the smallest gap between their values.
 
-    Such noise is far too small to carry one point past another.
+    Such noise is far too small to carry one point past another. The points are read twice and
+    repeats don't matter, so a stored table of the distinct ones serves best.
     """
-    positions = checkpoint(with_position(points).select("lon", "lat").distinct())
-    box = bounding_box(positions).first()
+    box = bounding_box(points).first()
     if not box.markers:
         return _NO_NOISE
-    gaps = positions.agg(
+    gaps = with_position(points).agg(
         _smallest_gap("lon", box.west, box.east), _smallest_gap("lat", box.south, box.north)
     )
     return {axis: factor / 5 * gap for axis, gap in gaps.first().asDict().items()}

@@ -1,14 +1,29 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Equi-joins in which one key may hold a large share of the rows.
 
+No broadcast is forced: Spark broadcasts a side if it finds it small enough. Beyond that size,
+``salted_enrich`` and ``salted_join`` deal the hottest keys out to many tasks, and every join is
+shaped so that adaptive execution can split any partition that is still too large. Finding hot keys
+takes a pass of its own, so the salted joins are meant for rows that come straight from a table, and
+``enrich`` and ``join_by_key`` for rows that have been aggregated.
+"""
+
+import math
 from collections.abc import Sequence
+from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.session import checkpoint
+from recordlens.operators.sizes import fits_broadcast
+from recordlens.session import run_together
+
+# A key beyond the hottest hundred holds under a percent of the rows.
+_MOST_HOT_KEYS = 100
+_MOST_PARTS = 100_000
+_SAMPLE_SHARE = 0.01
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+HotKeys = dict[object, int]
 
 
 def join_by_key(
@@ -20,10 +35,9 @@ def join_by_key(
 ) -> DataFrame:
     """Join on equally named keys, in a shape that lets adaptive execution split hot keys.
 
-    Spark broadcasts a side if it finds it small enough. Otherwise it shuffles, but it splits a hot
-    partition only if both sides come straight from a shuffle and nothing later relies on their
-    partitioning. Joining with a table aggregated by the same key breaks that rule. So the key's
-    hash is made a further join column, which gives the join a partitioning of its own.
+    Spark splits a hot partition only if both sides come straight from a shuffle and nothing later
+    relies on their partitioning. Joining with a table aggregated by the same key breaks that rule.
+    So the key's hash is made a further join column, which gives the join a partitioning of its own.
 
     An inner join can be split on both sides, a left join only on the left.
     """
@@ -48,44 +62,102 @@ def enrich(
     return join_by_key(rows, table, keys, "left", nulls_match)
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:
-    """The most frequent keys that are too much for one task, each with the parts that it needs."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    hottest = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), key)
-    parts = F.ceil(F.col("count") / rows_per_task).alias("_parts")
-    return checkpoint(hottest.limit(_MOST_HOT_KEYS).select(key, parts))
-
-
-def _dealt(rows: DataFrame, hot: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Assign each row to one of the parts of its key. A key that is not hot has only part 0."""
-    part = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), "_parts"))
-    return rows.join(F.broadcast(hot), key, "left").withColumn("_part", part).drop("_parts")
-
-
-def _copied(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Copy each row to all the parts of its key."""
-    parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
-    return rows.join(F.broadcast(hot), key, "left").withColumn("_part", F.explode(parts))
+def estimated_counts(rows: DataFrame, key: Column | str) -> DataFrame:
+    """The frequent values of a key, null included, each with roughly its number of rows.
 
+    They come from a sample. They decide how evenly a join's work is shared, never its result.
+    """
+    sample = rows.select(key).toDF("key").sample(fraction=_SAMPLE_SHARE, seed=0)
+    return sample.groupBy("key").agg(F.count("*") / _SAMPLE_SHARE)
+
+
+def salted_enrich(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    counts: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
+    rows_per_part: int = 10_000,
+) -> DataFrame:
+    """``enrich``, with the rows of hot keys dealt into parts unless the table is broadcast.
 
-def salted_enrich(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """``enrich`` for streams, which run without adaptive execution, given their ``hot_keys``."""
-    dealt = _dealt(rows, hot, key, spread_by=rows.columns)
-    return dealt.join(_copied(table, hot, key), [key, "_part"], "left").drop("_parts", "_part")
+    Args:
+        counts: The keys with their numbers of rows, if these are known, or can be estimated more
+            cheaply than from the rows themselves. A stream needs them.
+        spread_by: Columns that differ between the rows of one key. By default all are used.
+    """
+    if fits_broadcast(table):
+        return enrich(rows, table, key)
+    hot = _hot_keys(rows, key, counts, rows_per_part)
+    rows, table = _salted(rows, table, key, hot, "_part", spread_by or rows.columns)
+    return enrich(rows, table, [key, "_part"]).drop("_part")
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread_by: str
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    *,
+    left_counts: DataFrame | None = None,
+    right_counts: DataFrame | None = None,
+    rows_per_part: int = 1_000,
 ) -> DataFrame:
-    """A left join whose ``hot_keys`` are on the right, where adaptive execution can't split them.
+    """A many-to-many join in which a key may be hot on either side, or on both.
+
+    Each side's rows of a hot key are dealt into parts, and every pair of parts meets under a key of
+    its own. So the rows that a hot key multiplies into are shared out as well.
 
-    The right rows of a hot key are dealt into parts by their ``spread_by`` column, and its left
-    rows are copied to every part.
+    The counts are as for ``salted_enrich``. In a left join, ``right_counts`` must hold no key that
+    the right side lacks.
     """
-    dealt = _dealt(right, hot, key, [spread_by]).withColumn("_matched", F.lit(True))
-    joined = _copied(left, hot, key).join(dealt, [key, "_part"], "left")
-    # A hot key has matches, so a copy that met an empty part is not an unmatched row.
-    return joined.where(F.col("_matched") | F.isnull("_parts")).drop("_parts", "_part", "_matched")
+    if fits_broadcast(right):
+        return join_by_key(left, right, key, how)
+
+    right = right.where(F.isnotnull(key))
+    sides = [(left, key, left_counts), (right, key, right_counts)]
+    searches = [partial(_hot_keys, *side, rows_per_part) for side in sides]
+    hot_left, hot_right = run_together(left.sparkSession, searches)
+    hot_right.pop(None, None)
+
+    right_columns = right.columns
+    left, right = _salted(left, right, key, hot_left, "_left_part", left.columns)
+    right, left = _salted(right, left, key, hot_right, "_right_part", right_columns)
+    parts = ["_left_part", "_right_part"]
+    joined = join_by_key(left, right.withColumn("_matched", F.lit(True)), [key, *parts], how)
+    # A key that is hot on the right has matches, so a copy that met an empty part is not unmatched.
+    return joined.where(F.col("_matched") | (_parts(key, hot_right) == 1)).drop(*parts, "_matched")
+
+
+def _hot_keys(rows: DataFrame, key: str, counts: DataFrame | None, rows_per_part: int) -> HotKeys:
+    """The most frequent keys that fill more than one part, each with its number of parts."""
+    counts = (estimated_counts(rows, key) if counts is None else counts).toDF("key", "rows")
+    hot = counts.where(F.col("rows") > rows_per_part).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
+    return {value: min(math.ceil(count / rows_per_part), _MOST_PARTS) for value, count in hot}
+
+
+def _parts(key: str, hot: HotKeys) -> Column:
+    """The number of parts of a row's key, which is 1 unless it is hot."""
+    parts = F.when(F.isnull(key), hot.get(None, 1))
+    if values := [value for value in hot if value is not None]:
+        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
+        parts = parts.when(F.col(key).isin(values), by_value[F.col(key)])
+    return parts.otherwise(1)
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, key: str, hot: HotKeys, part: str, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each row of one side into one ``part`` of its key, and copy the other side to all."""
+    if not hot:
+        return dealt.withColumn(part, F.lit(0)), copied.withColumn(part, F.lit(0))
+    parts = _parts(key, hot)
+    # The input partition tells even identical rows apart, and is the same when a task is retried.
+    lot = F.hash(F.spark_partition_id(), *spread_by)
+    own_part = F.when(parts > 1, F.pmod(lot, parts)).otherwise(0)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return dealt.withColumn(part, own_part), copied.withColumn(part, every_part)
 
 
 def suffix_shared_columns(

@@ -6,11 +6,11 @@ run inside a range, and a single summary row per range and group carries over to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
-from recordlens.session import checkpoint
+from recordlens.sources.scratch import checkpoint
 
 _RANGE = "_range"
 
@@ -33,6 +33,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ordered.withColumn(name, F.col(name) + F.get(by_range, _RANGE)).drop(_RANGE)
 
 
+def row_at(
+    rows: DataFrame, order: Sequence[Column | str], place: int, rows_in_memory: int = 100_000
+) -> Row:
+    """The row at a place, from 1, of the given order. For an early one no full sort is needed."""
+    if place <= rows_in_memory:
+        return rows.orderBy(*order).offset(place - 1).first()
+    return number_rows(rows, order, "_place").where(F.col("_place") == place).drop("_place").first()
+
+
 def running_total(
     rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column | str, name: str
 ) -> DataFrame:

@@ -1,9 +1,10 @@
 """Thinning a polygon layer so that shared borders stay shared.
 
-Points where borders meet are pinned. The others are weighed by the area that is lost with them
-(Visvalingam and Whyatt, Line generalisation by repeated elimination of points, 1993), and one cut
-is made across the whole layer. Every decision depends on coordinates alone, so neighbours always
-agree about their border.
+The layer is taken apart into its ``borders``, whose ends always stay. Their other points are
+weighed by the area that is lost with them (Visvalingam and Whyatt, Line generalisation by repeated
+elimination of points, 1993), and one cut is made across the whole layer.
+
+Points are ranked by weight, the heaviest first, and then by ``x`` and ``y``.
 """
 
 import math
@@ -15,16 +16,16 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.arrays import consecutive_pairs
 from recordlens.functions.geometry import envelope, on_edge, point, ray_crosses, ring_area
+from recordlens.operators.borders import BORDER_POINT, in_rings, layer_borders
 from recordlens.operators.cleaning import compute_once
-from recordlens.operators.joins import enrich, join_by_key
-from recordlens.operators.ordering import number_rows
+from recordlens.operators.ordering import row_at
 from recordlens.operators.overlay import points_in_boxes
-from recordlens.operators.rings import RING_KEY, VERTEX_COLUMNS, explode_numbered, layer_rings
-from recordlens.operators.task_helpers import ring_weights
-from recordlens.session import checkpoint
+from recordlens.operators.rings import RING_KEY, VERTEX_COLUMNS, layer_rings
+from recordlens.operators.task_helpers import border_weights
+from recordlens.sources.scratch import checkpoint
 
-_XY = ["x", "y"]
 _TRIANGLE = 3
+_BINS_PER_DOUBLING = 32
 
 
 def simplify(layer: DataFrame, name: str, keep_share: float) -> DataFrame:
@@ -33,9 +34,10 @@ def simplify(layer: DataFrame, name: str, keep_share: float) -> DataFrame:
     No ring vanishes. One that would fall below a triangle keeps its three heaviest points, and so
     do the rings that share them. Closing points are left out.
     """
-    rings = _weigh_rings(layer, name, smoothing=0.0)
-    rings = rings.withColumn("cut", _lightest_kept(rings, keep_share))
-    return _vertices_at(rings, _chosen_points(rings, protected=F.lit(True)))
+    borders = _weigh(layer_borders(layer, name), smoothing=0.0)
+    candidates = _candidates(borders, _cut(borders, keep_share))
+    chosen = candidates.where(F.col("makes_cut") | F.col("makes_triangle"))
+    return _vertices(chosen, VERTEX_COLUMNS)
 
 
 def simplify_and_repair(
@@ -47,99 +49,93 @@ def simplify_and_repair(
     lightest point kept may vanish, unless it is the largest of its shape. Then points are put back,
     marked as ``restored``, until no borders cross and no island or hole has changed sides.
     """
-    weighed = _weigh_rings(layer, name, smoothing)
-    rings = compute_once(weighed, area=ring_area(F.col("points")))
-    largest = rings.groupBy("shape").agg(F.max("area").alias("largest"))
-    rings = enrich(rings, largest, "shape").withColumn("cut", _lightest_kept(weighed, keep_share))
-    protected = F.col("area") >= F.least("largest", -F.col("cut.lightness"))
-
-    chosen = _vertices_at(weighed, _chosen_points(rings, protected))
-    kept = checkpoint(chosen.withColumn("restored", F.lit(False)))
+    borders = _weigh(layer_borders(layer, name), smoothing)
+    cut = _cut(borders, keep_share)
+    is_protected = F.col("area") >= F.least(F.col("largest"), -cut["lightness"])
+    chosen = (
+        _candidates(borders, cut)
+        .join(_ring_areas(layer, name), RING_KEY)
+        .where(F.col("makes_cut") | (F.col("makes_triangle") & is_protected))
+    )
+
+    columns = [*VERTEX_COLUMNS, "border", "offset"]
+    kept = checkpoint(_vertices(chosen, columns).withColumn("restored", F.lit(False)))
     while True:
         visible = _visible(kept)
-        wanted = checkpoint(_points_to_restore(weighed, visible))
+        wanted = checkpoint(_points_to_restore(borders, visible))
         if wanted.isEmpty():
-            return visible
-        restored = _vertices_at(weighed, wanted).withColumn("restored", F.lit(True))
+            return visible.select(*VERTEX_COLUMNS, "restored")
+        restored = _vertices(wanted, columns).withColumn("restored", F.lit(True))
         kept = checkpoint(kept.unionByName(restored))
 
 
-def _open_ring() -> Column:
-    return F.slice("points", 1, F.size("points") - 1)
+def _weigh(borders: DataFrame, smoothing: float) -> DataFrame:
+    """Add the ``weights`` of each border's points, which are infinite at its ends."""
 
+    @F.pandas_udf("array<double>")
+    def weights(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series(border_weights(x.tolist(), y.tolist(), smoothing) for x, y in zip(xs, ys))
 
-def _junction_positions(rings: DataFrame) -> DataFrame:
-    """Per ring, the ``pins``: the positions of its points with over two neighbours in the layer."""
-    size = F.size("points") - 1
-    corners = F.arrays_zip(
-        F.concat(F.slice("points", size, 1), F.slice("points", 1, size - 1)).alias("before"),
-        _open_ring().alias("here"),
-        F.slice("points", 2, size).alias("after"),
-    )
-    vertices = explode_numbered(rings, RING_KEY, corners, "position", "corner").select(
-        *RING_KEY,
-        "position",
-        "corner.here.*",
-        F.least("corner.before", "corner.after").alias("low"),
-        F.greatest("corner.before", "corner.after").alias("high"),
-    )
-    # Each ring gives a point two neighbours, so it has more just if its rings disagree on them.
-    disagree = F.greatest(*[F.min(c) < F.max(c) for c in ("low.x", "low.y", "high.x", "high.y")])
-    junctions = vertices.groupBy(_XY).agg(disagree.alias("junction")).where("junction")
-    pinned = join_by_key(vertices, junctions, _XY, "left_semi")
-    return pinned.groupBy(RING_KEY).agg(F.sort_array(F.collect_list("position")).alias("pins"))
+    return checkpoint(borders.withColumn("weights", weights("xs", "ys")))
 
 
-def _weigh_rings(layer: DataFrame, name: str, smoothing: float) -> DataFrame:
-    """Each ring with its ``points`` and their ``ranks``, by which the heaviest sorts first."""
+def _rank(weight: Column, x: Column, y: Column) -> Column:
+    return F.struct((-weight).alias("lightness"), x.alias("x"), y.alias("y"))
 
-    @F.pandas_udf("array<double>")
-    def weigh(xs: pd.Series, ys: pd.Series, pins: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                ring_weights(x.tolist(), y.tolist(), (places - 1).tolist(), smoothing)
-                for x, y, places in zip(xs, ys, pins)
-            ]
-        )
-
-    def rank(spot: Column, weight: Column) -> Column:
-        return F.struct((-weight).alias("lightness"), spot["x"].alias("x"), spot["y"].alias("y"))
-
-    # Rings take long for their size, so their partitions are not left to be merged by size.
-    tasks = max(layer.rdd.getNumPartitions(), layer.sparkSession.sparkContext.defaultParallelism)
-    rings = layer_rings(layer, name).repartition(tasks, *RING_KEY)
-    pins = F.coalesce("pins", F.array(F.array_position("points", F.array_min("points"))))
-    weights = weigh(_open_ring()["x"], _open_ring()["y"], pins)
-    pinned = rings.join(_junction_positions(rings), RING_KEY, "left")
-    weighed = pinned.withColumn("weights", weights)
-    ranks = F.zip_with(_open_ring(), "weights", rank)
-    return checkpoint(weighed.select(*RING_KEY, "points", ranks.alias("ranks")))
-
-
-def _lightest_kept(rings: DataFrame, keep_share: float) -> Column:
-    """The rank of the last point that makes the layer's cut, or one that only pins reach."""
+
+def _points(borders: DataFrame, *keep: str) -> DataFrame:
+    """The ``offset``, ``x``, ``y`` and ``weight`` of every point, with columns of its border."""
+    points = F.posexplode(F.arrays_zip("xs", "ys", "weights")).alias("offset", "point")
+    exploded = borders.select(*keep, points).select(*keep, "offset", "point.*")
+    return exploded.toDF(*keep, "offset", "x", "y", "weight")
+
+
+def _cut(borders: DataFrame, keep_share: float) -> Column:
+    """The rank of the last point that is kept for its weight, or one that only pins reach.
+
+    A histogram of the weights shows in which bin that point lies, so only that bin is sorted. The
+    bins are logarithmic: all the doubles there are would fill under 70,000 of them.
+    """
     if not 0 <= keep_share <= 1:
         raise ValueError(f"keep_share must lie between 0 and 1, not {keep_share}")
-    removable = rings.select(F.inline("ranks")).where(F.col("lightness") > -math.inf).distinct()
-    numbered = number_rows(removable, removable.columns, "place")
-    quota = math.ceil(Decimal(str(keep_share)) * numbered.count())
-    last = numbered.where(F.col("place") == quota).select(removable.columns).first()
-    rank = last or (-math.inf, math.inf, math.inf)
-    return F.struct(*[F.lit(value).alias(field) for field, value in zip(removable.columns, rank)])
+    weight_bin = F.coalesce(F.rint(F.log2("weight") * _BINS_PER_DOUBLING), F.lit(-math.inf))
+    removable = _points(borders).where(F.col("weight") < math.inf).withColumn("bin", weight_bin)
+    histogram = sorted(removable.groupBy("bin").count().collect(), reverse=True)
+
+    last = (math.inf, math.inf, math.inf)
+    quota = math.ceil(Decimal(str(keep_share)) * sum(count for _, count in histogram))
+    for number, count in histogram:
+        if 0 < quota <= count:
+            in_bin = removable.where(F.col("bin") == number).select("weight", "x", "y")
+            last = row_at(in_bin, [F.desc("weight"), "x", "y"], quota)
+        quota -= count
+    return _rank(*map(F.lit, last))
+
+
+def _candidates(borders: DataFrame, cut: Column) -> DataFrame:
+    """The points that could stay, in each of their rings, with what would speak for them there.
+
+    A point ``makes_cut`` by its rank in the layer, and ``makes_triangle`` by that in its ring. As
+    every ring has a pinned point, only the two heaviest within a border can do the latter.
+    """
+    rank = _rank(F.col("weight"), F.col("x"), F.col("y"))
+    ends_and_two_heaviest = F.slice(F.sort_array("weights", asc=False), 1, 4)
+    limited = borders.withColumn("limit", F.array_min(ends_and_two_heaviest))
+    points = _points(limited, "border", "uses", "limit").withColumn("makes_cut", rank <= cut)
+    heavy = points.where(F.col("makes_cut") | (F.col("weight") >= F.col("limit")))
+    place = F.row_number().over(Window.partitionBy(RING_KEY).orderBy(F.desc("weight"), "x", "y"))
+    return in_rings(heavy).withColumn("makes_triangle", place <= _TRIANGLE)
 
 
-def _chosen_points(rings: DataFrame, protected: Column) -> DataFrame:
-    """The points that make the ``cut``, and the three heaviest of each protected ring."""
-    making_cut = F.size(F.filter("ranks", lambda rank: rank <= F.col("cut")))
-    count = F.greatest(making_cut, F.when(protected, _TRIANGLE))
-    return rings.select(F.inline(F.slice(F.sort_array("ranks"), 1, count))).select(_XY).distinct()
+def _vertices(points: DataFrame, columns: list[str]) -> DataFrame:
+    """Border points, each once in every ring that has it, and partitioned for assembly."""
+    return in_rings(points.select(BORDER_POINT)).select(columns).repartition("shape").distinct()
 
 
-def _vertices_at(rings: DataFrame, points: DataFrame) -> DataFrame:
-    """The given points, in every ring that has them."""
-    vertices = explode_numbered(rings, RING_KEY, _open_ring(), "position", "point")
-    flat = vertices.select(*RING_KEY, "position", "point.*")
-    return join_by_key(flat, points, _XY, "left_semi").select(VERTEX_COLUMNS)
+def _ring_areas(layer: DataFrame, name: str) -> DataFrame:
+    """The ``area`` of each ring, and that of the ``largest`` of its shape."""
+    areas = layer_rings(layer, name).select(*RING_KEY, ring_area(F.col("points")).alias("area"))
+    return areas.withColumn("largest", F.max("area").over(Window.partitionBy("shape")))
 
 
 def _visible(kept: DataFrame) -> DataFrame:
@@ -150,35 +146,47 @@ def _visible(kept: DataFrame) -> DataFrame:
     return counted.where(F.least("in_outline", "in_ring") >= _TRIANGLE).select(kept.columns)
 
 
-def _pockets(rings: DataFrame, visible: DataFrame) -> DataFrame:
-    """Each ``path`` of the original that a single edge has replaced, with its bounding box."""
-    positions = F.sort_array(F.collect_list("position"))
-    edges = visible.groupBy(RING_KEY).agg(
-        consecutive_pairs(F.concat(positions, F.slice(positions, 1, 1))).alias("edges")
-    )
-    start, end = F.col("a"), F.col("b")
-    path = F.when(start < end, F.slice("ranks", start, end - start + 1)).otherwise(
-        F.concat(F.slice("ranks", start, F.size("ranks")), F.slice("ranks", 1, end))
+def _pockets(borders: DataFrame, visible: DataFrame) -> DataFrame:
+    """Each part of a border that a single edge has replaced, with its bounding box.
+
+    ``path`` and ``weights`` are its points, ends included, and ``start`` is the first one's offset.
+    """
+    kept = visible.groupBy("border").agg(F.collect_set("offset").alias("offsets"))
+    offsets = F.sort_array(F.array_union("offsets", F.array(F.lit(0), F.size("xs") - 1)))
+    edges = borders.join(kept, "border").select("*", F.inline(consecutive_pairs(offsets)))
+
+    def part(values: str) -> Column:
+        return F.slice(values, F.col("a") + 1, F.col("b") - F.col("a") + 1)
+
+    pockets = edges.where(F.col("b") - F.col("a") > 1).select(
+        "border",
+        "uses",
+        F.col("a").alias("start"),
+        F.arrays_zip(part("xs").alias("x"), part("ys").alias("y")).alias("path"),
+        part("weights").alias("weights"),
     )
-    paths = compute_once(rings.join(edges, RING_KEY).select("ranks", F.inline("edges")), path=path)
-    return compute_once(paths.select("path").where(F.size("path") > 2), **envelope(F.col("path")))
+    return compute_once(pockets, **envelope(F.col("path")))
 
 
-def _points_to_restore(rings: DataFrame, visible: DataFrame) -> DataFrame:
+def _points_to_restore(borders: DataFrame, visible: DataFrame) -> DataFrame:
     """The heaviest dropped point of each edge that has swept over a point of the thinned layer.
 
     Where there is no such edge, the layer has the topology of the original (Saalfeld, Topologically
     consistent line simplification with the Douglas-Peucker algorithm, 1999).
     """
     spot, first, last = point("x", "y"), F.element_at("path", 1), F.element_at("path", -1)
-    is_own_end = spot.isin(point(first["x"], first["y"]), point(last["x"], last["y"]))
     crossed = F.filter(
         consecutive_pairs(F.array_append("path", first)),
         lambda edge: ray_crosses(spot, edge["a"], edge["b"]),
     )
     is_swept = (F.size(crossed) % 2 == 1) | on_edge(spot, first, last)
 
-    near = points_in_boxes(visible.select(_XY).distinct(), _pockets(rings, visible))
-    heaviest = F.array_min(F.slice("path", 2, F.size("path") - 2)).alias("heaviest")
-    conflicts = near.where(~is_own_end & is_swept).select(heaviest)
-    return conflicts.select("heaviest.x", "heaviest.y").distinct()
+    near = points_in_boxes(visible.select("x", "y").distinct(), _pockets(borders, visible))
+    dropped = F.slice("weights", 2, F.size("weights") - 2)
+    heaviest = F.array_position(dropped, F.array_max(dropped)).cast("int")
+    return near.where(~spot.isin(first, last) & is_swept).select(
+        "border",
+        "uses",
+        (F.col("start") + heaviest).alias("offset"),
+        *[F.get("path", heaviest)[axis].alias(axis) for axis in "xy"],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
 from recordlens.operators.ordering import number_rows, running_total
-from recordlens.session import checkpoint
+from recordlens.sources.scratch import checkpoint
 
 
 def frequency_table(rows: DataFrame, column: str) -> DataFrame:

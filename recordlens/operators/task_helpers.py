@@ -3,7 +3,7 @@
 import heapq
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -42,30 +42,18 @@ def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def ring_weights(
-    xs: list[float], ys: list[float], pins: Sequence[int], smoothing: float
-) -> list[float]:
-    """Weigh each point of an open ring, stretch by stretch between the ascending ``pins``."""
-    size = len(xs)
-    xs, ys = xs + xs, ys + ys
-    weights = []
-    for start, end in zip(pins, [*pins[1:], pins[0] + size]):
-        weights += stretch_weights(xs[start : end + 1], ys[start : end + 1], smoothing)[:-1]
-    return weights[size - pins[0] :] + weights[: size - pins[0]]
-
-
-def stretch_weights(xs: list[float], ys: list[float], smoothing: float) -> list[float]:
+def border_weights(xs: list[float], ys: list[float], smoothing: float) -> list[float]:
     """Remove a line's inner points by least triangle; each weighs the greatest area so far.
 
-    Ties go to the least point, and the ends weigh infinitely much. A line gets the same weights,
-    bit for bit, in either direction. ``smoothing`` from 0 to 1 discounts sharp corners.
+    Ties go to the least point, and the ends weigh infinitely much. ``smoothing`` from 0 to 1
+    discounts sharp corners.
     """
     last = len(xs) - 1
     before, after = list(range(-1, last)), list(range(1, last + 2))
 
     def entry(i: int) -> tuple[float, float, float, int]:
-        x, y = xs[i], ys[i]
-        ax, ay, bx, by = xs[before[i]] - x, ys[before[i]] - y, xs[after[i]] - x, ys[after[i]] - y
+        x, y, a, b = xs[i], ys[i], before[i], after[i]
+        ax, ay, bx, by = xs[a] - x, ys[a] - y, xs[b] - x, ys[b] - y
         area = abs(ax * by - bx * ay) / 2
         if smoothing and area:
             area *= 1 - smoothing * (ax * bx + ay * by) / (math.hypot(ax, ay) * math.hypot(bx, by))
@@ -81,8 +69,9 @@ def stretch_weights(xs: list[float], ys: list[float], smoothing: float) -> list[
             continue
         del current[i]
         weights[i] = heaviest = max(heaviest, area)
-        after[before[i]], before[after[i]] = after[i], before[i]
-        for neighbour in (before[i], after[i]):
+        a, b = before[i], after[i]
+        after[a], before[b] = b, a
+        for neighbour in (a, b):
             if neighbour in current:
                 current[neighbour] = entry(neighbour)
                 heapq.heappush(queue, current[neighbour])

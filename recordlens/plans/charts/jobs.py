@@ -1,4 +1,11 @@
-"""Jobs that compute the data of single charts."""
+"""Jobs that compute the data of single charts.
+
+A density curve is a Gaussian kernel estimate with Silverman's bandwidth. It has 512 rows: the point
+number ``i``, its place ``x`` on the axis, the ``bandwidth`` and the ``density``. The curves of one
+chart share their axis, which spans all their values. A curve needs at least two values.
+
+A bar chart has one row per bar, with its count ``n`` and its ``position`` in code point order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +19,22 @@ _CURVE = ["i", "x", "bandwidth", "density"]
 
 
 def ad_year_density(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the distribution of ads over the years, as a curve with automatic bandwidth."""
+    """Estimate the distribution of ads over the years, as a curve with automatic bandwidth.
+
+    Returns:
+        ``i``, ``x``, ``bandwidth`` and ``density`` at 512 points from the first year to the last.
+    """
     return measure_curves(read_table(spark, input_dir, "ads"), "year").select(_CURVE)
 
 
 def title_trends(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Show how the main trades rose and fell, as one density curve of ad years per title."""
+    """Show how the main trades rose and fell, as one density curve of ad years per title.
+
+    Each curve has an area of 1, so it shows when a title was in use and not how common it was.
+
+    Returns:
+        Per ``job_title``, a curve of 512 points on an axis that covers at least 1810 to 1850.
+    """
     curves = figures.title_curves(read_table(spark, input_dir, "ads"), study, YEAR_AXIS)
     return curves.select("job_title", *_CURVE)
 
@@ -25,7 +42,11 @@ def title_trends(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STU
 def age_at_ad_density(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the distribution of age at first ad."""
+    """Estimate the distribution of age at first ad, to see whether the trade was one of the young.
+
+    Returns:
+        A curve of 512 points over all ``ages_at_ad``, on an axis that covers at least 0 to 60.
+    """
     ages = ad_ages(read_table(spark, input_dir, "people"), study)
     return measure_curves(ages, "age_ad", span=AGE_AXIS).select(_CURVE)
 
@@ -33,7 +54,11 @@ def age_at_ad_density(
 def marriage_age_density(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the distribution of age at first marriage."""
+    """Estimate the distribution of age at first marriage.
+
+    Returns:
+        A curve of 512 points over all ``first_marriages``, on an axis that covers at least 0 to 60.
+    """
     marriages = first_marriage_ages(read_table(spark, input_dir, "people"), study)
     return measure_curves(marriages, "age_marriage", span=AGE_AXIS).select(_CURVE)
 
@@ -41,7 +66,12 @@ def marriage_age_density(
 def married_age_curves(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Compare age at first ad with age at marriage among the married, as two curves."""
+    """Compare age at first ad with age at marriage among the married, as two curves.
+
+    Returns:
+        Per ``measure``, ``age_ad`` or ``age_marriage``, a curve of 512 points with a bandwidth of
+        its own, on one axis that covers at least 0 to 60.
+    """
     marriages = first_marriage_ages(read_table(spark, input_dir, "people"), study)
     curves = measure_curves(marriages, "age_ad", "age_marriage", span=AGE_AXIS)
     return curves.select("measure", *_CURVE)
@@ -50,16 +80,31 @@ def married_age_curves(
 def age_density_by_decade_approx(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate how age at first ad was distributed in each decade, to within a percent."""
+    """Estimate how age at first ad was distributed in each decade, from binned ages.
+
+    Returns:
+        Per ``decade`` of the first ad, its exact number of ages ``n`` and a curve of 512 points
+        that is off by under a percent of its peak, on one axis that covers at least 0 to 60.
+    """
     curves = figures.decade_curves(ad_ages(read_table(spark, input_dir, "people"), study))
     return curves.select("decade", "i", "n", "x", "density")
 
 
 def town_frequency(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Count one state's ads per town as typed, in bar chart order."""
-    return figures.town_bars(read_table(spark, input_dir, "ads"), study)
+    """Count one state's ads per town as typed, in bar chart order.
+
+    No alias applies and case matters, so the chart also shows how towns were spelt.
+
+    Returns:
+        ``city``, ``n`` and ``position``.
+    """
+    return figures.town_bars(read_table(spark, input_dir, "ads", state=study.state), study)
 
 
 def title_frequency(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Count how often each canonical trade is claimed, in bar chart order."""
+    """Count how often each canonical trade is claimed, in bar chart order.
+
+    Returns:
+        ``job_title``, ``n`` and ``position``. The ads without a title make a last bar of null.
+    """
     return figures.title_bars(read_table(spark, input_dir, "ads"), study)

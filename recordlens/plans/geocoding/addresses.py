@@ -1,26 +1,57 @@
 """Looking up the addresses of ads and directory entries."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.functions.places import great_circle_km
+from recordlens.functions.places import great_circle_km, text_key
 from recordlens.functions.text import join_present, respell
-from recordlens.operators.geocode import geocode
+from recordlens.operators.geocode import (
+    address_counts,
+    geocode,
+    geocode_from_use,
+    positions_in_use,
+    with_position,
+)
+from recordlens.operators.jitter import add_noise, gap_amounts
+from recordlens.operators.joins import estimated_counts
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 _HOUSE_NUMBER = r"\A[0-9]+ "
 
 
 def at_address(ads: DataFrame, positions: DataFrame) -> DataFrame:
     """Each ad's ``location``, made of the address parts that it has, and the position of that."""
-    located = ads.select("row_id", join_present("address", "city", "state").alias("location"))
-    return geocode(located, "location", positions)
+    return geocode(_locations(ads), "location", positions)
+
+
+def nudged_apart(ads: DataFrame, positions: DataFrame, study: Study) -> DataFrame:
+    """Each ad that has a position: that position, the amounts of noise, and the new position."""
+    in_use = checkpoint(positions_in_use(address_counts(_locations(ads), "location"), positions))
+    amounts = gap_amounts(in_use, study.jitter_factor)
+    points = with_position(geocode_from_use(_locations(ads), "location", in_use)).select(
+        "row_id",
+        *amounts,
+        *[F.lit(amount).alias(f"{axis}_amount") for axis, amount in amounts.items()],
+        *[F.col(axis).alias(f"new_{axis}") for axis in amounts],
+    )
+    noise = {f"new_{axis}": amount for axis, amount in amounts.items()}
+    return add_noise(points, noise, study.seed, key=["row_id"])
 
 
-def as_near_as_known(rows: DataFrame, positions: DataFrame, study: Study) -> DataFrame:
-    """Add the position of each row's address, or else of its street, or else of its town.
+def _locations(ads: DataFrame) -> DataFrame:
+    return ads.select("row_id", join_present("address", "city", "state").alias("location"))
 
-    ``level`` tells which it is: ``address``, ``street``, ``town`` or ``none``.
+
+def as_near_as_known(
+    rows: DataFrame, key: Sequence[str], positions: DataFrame, study: Study
+) -> DataFrame:
+    """Each row's unique ``key`` with the position of its address, or else its street, or its town.
+
+    ``level`` tells which it is: ``address``, ``street``, ``town`` or ``none``. All three are tried
+    in one join.
     """
     town = F.concat(respell("city", study.town_aliases), F.lit(", "), "state")
     street = F.when(
@@ -31,24 +62,26 @@ def as_near_as_known(rows: DataFrame, positions: DataFrame, study: Study) -> Dat
         "street": F.concat(street, F.lit(", "), town),
         "town": town,
     }
+    texts = rows.select(*key, F.posexplode(F.array(*attempts.values())).alias("attempt", "text"))
+    # The last attempt is made even without a text, so that every row comes through.
+    is_last = F.col("attempt") == len(attempts) - 1
+    tried = geocode(texts.where(F.isnotnull("text") | is_last), "text", positions)
 
-    def found_at(level: str) -> Column:
-        lon, lat = (F.col(f"{level}_{axis}").alias(axis) for axis in ("lon", "lat"))
-        return F.when(F.isnotnull(f"{level}_lon"), F.struct(F.lit(level).alias("level"), lon, lat))
-
-    tried = rows
-    for level, text in attempts.items():
-        tried = geocode(tried, text, positions, prefix=f"{level}_")
-    best = tried.withColumn("best", F.coalesce(*map(found_at, attempts)))
-    return best.select(*rows.columns, "best.*").fillna({"level": "none"})
+    success = F.when(F.isnotnull("lon"), F.col("attempt"))
+    return tried.groupBy(*key).agg(
+        F.coalesce(F.get(F.lit(list(attempts)), F.min(success)), F.lit("none")).alias("level"),
+        *[F.min_by(axis, success).alias(axis) for axis in ("lon", "lat")],
+    )
 
 
 def far_from_town(listings: DataFrame, positions: DataFrame, limit_km: float) -> DataFrame:
     """The distinct complete addresses that lie over ``limit_km`` from their own town's position."""
     parts = ["street_address", "city", "state"]
     addresses = listings.dropna(subset=parts).groupBy(parts).agg(F.count("*").alias("entries"))
-    located = geocode(addresses, join_present(*parts), positions)
-    located = geocode(located, join_present("city", "state"), positions, prefix="town_")
+    located = addresses
+    for prefix, text in {"": join_present(*parts), "town_": join_present("city", "state")}.items():
+        counts = estimated_counts(listings, text_key(text))
+        located = geocode(located, text, positions, prefix, counts)
     distance = great_circle_km(*map(F.col, ("lon", "lat", "town_lon", "town_lat")))
     measured = located.select(*addresses.columns, distance.alias("distance_km"))
     return measured.where(F.col("distance_km") > limit_km)

@@ -16,8 +16,8 @@ from recordlens.operators.cleaning import compute_once
 from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.spelling import one_edit_join
 from recordlens.operators.summaries import leaders
-from recordlens.session import checkpoint, checkpoint_all
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 
 # Usual abbreviations of kinds of street, each with the word in full.
 _STREET_KINDS = {
@@ -52,7 +52,9 @@ def best_entries(addresses: DataFrame, positions: DataFrame, study: Study) -> Da
         }
     )
     wanted, entries = checkpoint_all(wanted, _parse_entries(positions))
-    in_towns = checkpoint(_resolve_towns(wanted, entries))
+    names_town = F.col("typed_town") != ""
+    with_town = _resolve_towns(wanted.where(names_town), entries)
+    in_towns = checkpoint(with_town.unionByName(_infer_towns(wanted.where(~names_town), entries)))
     on_streets = _with_nearest_house(checkpoint(_resolve_streets(in_towns, entries)), entries)
 
     as_typed = entries.select(F.col("entry.matched_key").alias("typed_key"), "entry")
@@ -149,16 +151,33 @@ def _likeliest(readings: DataFrame, typed: Sequence[str], meaning: str) -> DataF
     )
 
 
+def _by_state(entries: DataFrame) -> DataFrame:
+    """Each entry under both ``typed_state``s that may mean it: its own, and none at all."""
+    states = F.array(F.col("town.state"), F.lit(_ANY_STATE))
+    return entries.withColumn("typed_state", F.explode(states))
+
+
 def _resolve_towns(wanted: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the gazetteer's ``town``. An address without a state may lie in any."""
+    """Add the gazetteer's ``town`` that each typed one most likely means."""
     typed = ["typed_state", "typed_town"]
-    states = F.explode(F.array(F.col("town.state"), F.lit(_ANY_STATE))).alias("typed_state")
-    spellings = entries.select("town", F.col("town.name").alias("spelling"), states)
+    spellings = _by_state(entries).withColumn("spelling", F.col("town.name"))
     texts = wanted.select(typed).distinct().withColumn("text", F.col("typed_town"))
     readings = _readings(texts, spellings, "typed_state", "town")
     return enrich(wanted, _likeliest(readings, typed, "town"), typed)
 
 
+def _infer_towns(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``town`` to addresses that name none, if only one in the state has their street."""
+    typed = ["typed_state", "typed_street"]
+    towns = (
+        _by_state(entries.where(F.col("street") != ""))
+        .groupBy("typed_state", F.col("street").alias("typed_street"))
+        .agg(F.min("town").alias("town"), F.max("town").alias("last_town"))
+    )
+    only_towns = towns.where(F.col("town") == F.col("last_town")).select(*typed, "town")
+    return enrich(wanted, only_towns, typed).withColumn("town_slips", F.lit(0))
+
+
 def _resolve_streets(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the gazetteer's ``street``, even if its kind is left out or it is in a description."""
     typed = ["town", "typed_street"]

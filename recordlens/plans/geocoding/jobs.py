@@ -1,23 +1,38 @@
-"""Jobs that use or maintain the gazetteer."""
+"""Jobs that use or maintain the gazetteer.
+
+Addresses are looked up by their *address key*: the text in upper case, with runs of spaces made
+one. Gazetteer entries whose coordinates are missing or off the globe are ignored, and of several
+usable ones the westernmost counts. So a lookup never adds or loses a row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import known_positions, with_position
-from recordlens.operators.jitter import add_noise, gap_amounts
+from recordlens.operators.geocode import known_positions
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.geocoding import upkeep
-from recordlens.plans.geocoding.addresses import as_near_as_known, at_address, far_from_town
+from recordlens.plans.geocoding.addresses import (
+    as_near_as_known,
+    at_address,
+    far_from_town,
+    nudged_apart,
+)
 from recordlens.plans.geocoding.free_text import best_entries
 from recordlens.plans.maps.points import POINT_LAYERS
-from recordlens.session import checkpoint, over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import read_table, read_tables
 
 
 def geocode_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every ad the position of its address."""
+    """Give every ad the position of its address.
+
+    Returns:
+        ``row_id``, the ``location`` made of whichever of address, city and state the ad has, and
+        its ``lon`` and ``lat``, which are null if the gazetteer lacks it.
+    """
     ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
     return at_address(ads, known_positions(gazetteer))
 
@@ -25,10 +40,16 @@ def geocode_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
 def geocode_with_fallback(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Place every ad as precisely as the gazetteer allows: at its address, street or town."""
+    """Place every ad as precisely as the gazetteer allows: at its address, street or town.
+
+    The street is the address without its house number. The study's town aliases apply.
+
+    Returns:
+        ``row_id``, ``lon``, ``lat`` and the ``level`` at which they were found: ``address``,
+        ``street``, ``town`` or ``none``.
+    """
     ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
-    placed = as_near_as_known(ads, known_positions(gazetteer), study)
-    return placed.select("row_id", "level", "lon", "lat")
+    return as_near_as_known(ads, ["row_id"], known_positions(gazetteer), study)
 
 
 def geocode_free_text(
@@ -36,7 +57,14 @@ def geocode_free_text(
 ) -> DataFrame:
     """Place misspelt, abbreviated or descriptive addresses at their most likely gazetteer entry.
 
-    Returns each distinct address of the ads and the directory, with its number of ``mentions``.
+    Abbreviations are spelt out, one slip each is forgiven in the town and the street, a street is
+    found inside a description, and a missing town is inferred from a street that only one has.
+
+    Returns:
+        Each distinct ``address``, ``city`` and ``state`` of the ads and the directory with its
+        number of ``mentions``; the entry's ``matched_key``, ``lon`` and ``lat``; the number of
+        ``corrections`` assumed; and the ``level``: ``exact``, ``house``, ``near_house``,
+        ``street``, ``town`` or ``none``.
     """
     ads, listings, gazetteer = read_tables(spark, input_dir, "ads", "listings", "gazetteer")
     parts = ["address", "city", "state"]
@@ -48,29 +76,38 @@ def geocode_free_text(
 def jitter_coordinates(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Nudge the ads' positions apart, showing each before and after and the amounts of noise."""
-    points = with_position(geocode_addresses(spark, input_dir)).drop("location")
-    amounts = gap_amounts(points, study.jitter_factor)
-    shown = points.select(
-        "*",
-        *[F.lit(amount).alias(f"{axis}_amount") for axis, amount in amounts.items()],
-        *[F.col(axis).alias(f"new_{axis}") for axis in amounts],
-    )
-    noise = {f"new_{axis}": amount for axis, amount in amounts.items()}
-    return add_noise(shown, noise, study.seed, key=["row_id"])
+    """Nudge the ads' positions apart with repeatable noise, so that no marker hides another.
+
+    On each axis the noise is a small share of the smallest gap between two different positions.
+
+    Returns:
+        Per ad with a position: ``row_id``, ``lon`` and ``lat``, the most that each may move
+        (``lon_amount``, ``lat_amount``), and ``new_lon`` and ``new_lat``.
+    """
+    ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
+    return nudged_apart(ads, known_positions(gazetteer), study)
 
 
 def geocode_outliers(spark: SparkSession, input_dir: str, limit_km: float = 5.0) -> DataFrame:
-    """Flag directory addresses whose position lies suspiciously far from their own town."""
+    """Flag directory addresses whose position lies suspiciously far from their own town.
+
+    Returns:
+        Each ``street_address``, ``city`` and ``state`` over ``limit_km`` from the town's position,
+        with its number of ``entries`` and the great-circle ``distance_km``.
+    """
     listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
     return far_from_town(listings, known_positions(gazetteer), limit_km)
 
 
 def geocode_backlog(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """List the distinct addresses that the three point maps still need."""
+    """List the distinct addresses that the three point maps still need, to look each up once.
+
+    Returns:
+        Per ``address_key``, the points waiting for it (``listing_rows``, ``ad_rows`` and
+        ``person_rows``), and whether it was ``tried`` before without a usable answer.
+    """
     needed = {
-        f"{layer.subject}_rows": layer.read_rows(spark, input_dir, study).select(layer.address)
-        for layer in POINT_LAYERS
+        f"{layer.subject}_rows": layer.addresses(spark, input_dir, study) for layer in POINT_LAYERS
     }
     return upkeep.missing_addresses(needed, read_table(spark, input_dir, "gazetteer"))
 
@@ -80,15 +117,19 @@ def gazetteer_upsert(
 ) -> DataFrame:
     """Merge a lookup service's replies into the stored gazetteer, the latest good answer winning.
 
-    Keeps ``gazetteer`` at one row per address key, and stores the replies that were of no use as
-    ``rejected_replies``. Those never remove a position.
+    Keeps the output ``gazetteer`` at one row per address key, and stores the replies that were of
+    no use as ``rejected_replies``. Those never remove a position, and a rerun changes nothing.
+
+    Returns:
+        Per ``address_key``, its ``lon`` and ``lat``, the ``reply_id`` that they came from, and the
+        ``action`` compared with the input gazetteer: ``kept``, ``updated`` or ``inserted``.
     """
     gazetteer, log = read_tables(spark, input_dir, "gazetteer", "geocoder_replies")
     outputs = Outputs(spark, output_dir)
     replies = checkpoint(parse_replies(over_all_cores(log)))
-    rejected = replies.where(~F.col("good")).select(*log.columns, "status").distinct()
-    outputs.replace_table("rejected_replies", rejected)
-
     entries = upkeep.gazetteer_entries(known_positions(gazetteer), replies)
-    merged = upkeep.upsert_entries(outputs.read_table("gazetteer", entries.schema), entries)
-    return upkeep.upsert_actions(outputs.replace_table("gazetteer", merged))
+    stored = outputs.replace_tables(
+        gazetteer=upkeep.upsert_entries(outputs.read_table("gazetteer", entries.schema), entries),
+        rejected_replies=replies.where(~F.col("good")).select(*log.columns, "status").distinct(),
+    )
+    return upkeep.upsert_actions(stored["gazetteer"])

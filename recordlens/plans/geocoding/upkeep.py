@@ -12,17 +12,14 @@ from recordlens.operators.cleaning import stack
 def missing_addresses(needed: Mapping[str, DataFrame], gazetteer: DataFrame) -> DataFrame:
     """The address keys without a position, each once, so that none is looked up twice.
 
-    ``needed`` holds one-column tables of addresses; each gives its name to a column that counts
-    the rows waiting for the key. ``tried`` marks keys whose gazetteer entries are all unusable.
+    ``needed`` holds tables of ``address_counts``; each gives its name to a column that counts the
+    rows waiting for the key. ``tried`` marks keys whose gazetteer entries are all unusable.
     """
-    requests = stack(
-        *[rows.toDF("address").withColumn("user", F.lit(name)) for name, rows in needed.items()]
+    requests = stack(*[counts.withColumn("user", F.lit(name)) for name, counts in needed.items()])
+    waiting = requests.groupBy("address_key").agg(
+        *[F.sum((F.col("user") == name).cast("int") * F.col("rows")).alias(name) for name in needed]
     )
-    key = text_key("address").alias("address_key")
-    waiting = requests.groupBy(key).agg(
-        *[F.count_if(F.col("user") == name).alias(name) for name in needed]
-    )
-    entries = gazetteer.groupBy(key).agg(
+    entries = gazetteer.groupBy(text_key("address").alias("address_key")).agg(
         F.max(is_position(F.col("lon"), F.col("lat"))).alias("usable")
     )
     unplaced = waiting.join(entries, "address_key", "left").where(~F.col("usable").eqNullSafe(True))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from recordlens.functions.dates import parse_partial_date
 from recordlens.functions.places import town_key
 from recordlens.functions.text import pieces
-from recordlens.operators.cleaning import compute_once, stack
+from recordlens.operators.cleaning import stack
 from recordlens.operators.ordering import count_changes, running_total
 from recordlens.plans.identities.links import ads_by_label
-from recordlens.session import checkpoint
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 
 def timelines(people: DataFrame, ads: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def timelines(people: DataFrame, ads: DataFrame) -> DataFrame:
         events(ads_by_label(ads), "ad", F.col("year")),
     )
     distinct = gathered.where(F.isnotnull("name_id") & (F.col("date_text") != "")).distinct()
-    dated = compute_once(distinct, event_date=parse_partial_date("date_text"))
+    dated = checkpoint(distinct.withColumn("event_date", parse_partial_date("date_text")))
     order = [F.asc_nulls_last("event_date"), "event", "date_text"]
     numbered = running_total(dated, "name_id", order, F.lit(1), "seq")
     return numbered.select("name_id", F.col("seq").cast("int"), "event", "date_text", "event_date")

@@ -1,8 +1,13 @@
-"""Jobs on person labels. All of them see the ads as the hand-made fixes correct them."""
+"""Jobs on person labels.
+
+A person has one label in ``name_id``, and an ad lists the labels of all its advertisers. Labels are
+compared as exact text. Every job sees the ads as the hand-made ``name_fixes`` correct them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlens.plans.identities.careers import careers, timelines
+from recordlens.plans.identities.families import sibling_businesses
 from recordlens.plans.identities.links import (
     correct_labels,
     label_coverage,
@@ -10,24 +15,23 @@ from recordlens.plans.identities.links import (
     near_misses,
 )
 from recordlens.plans.identities.networks import business_networks
+from recordlens.plans.inputs import read_corrected_ads
 from recordlens.plans.lives.ages import fill_ad_dates
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.tables import read_table, read_tables
 
 
-def _corrected_ads(spark: SparkSession, input_dir: str) -> DataFrame:
-    ads, name_fixes = read_tables(spark, input_dir, "ads", "name_fixes")
-    return correct_labels(ads, name_fixes).select(ads.columns)
-
-
 def apply_name_fixes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge hand-made identity corrections into the ads, the latest correction winning.
 
-    Keeps a copy of the cleaned ads, with only ``name_id`` updated, as ``corrected_ads``. Returns
-    each stored ad's old and new label.
+    A fix applies to the ads whose whole name cell equals its name, and replaces their whole label
+    cell. The cleaned ads are stored with only that cell updated, as ``corrected_ads``.
+
+    Returns:
+        Each ad's ``row_id``, ``name``, ``old_name_id``, ``name_id`` and any winning ``fix_id``.
     """
     corrected = correct_labels(*read_tables(spark, input_dir, "ads", "name_fixes"))
     stored = Outputs(spark, output_dir).replace_table("corrected_ads", corrected)
@@ -35,33 +39,81 @@ def apply_name_fixes(
 
 
 def linked_records(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Link every researched person to their ads, after filling dates and correcting identities."""
+    """Link every researched person to their ads, after filling dates and correcting identities.
+
+    Returns:
+        One row per person and mention of their label in an ad, with all columns of both. Shared
+        names end in ``_x`` for the person and ``_y`` for the ad. A person without ads keeps one row
+        with null ad columns, whereas ads without a person are left out.
+    """
     people = fill_ad_dates(read_table(spark, input_dir, "people"), study)
-    return link_people_to_ads(people, _corrected_ads(spark, input_dir))
+    return link_people_to_ads(people, read_corrected_ads(spark, input_dir))
 
 
 def link_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show for every label whether it occurs among the researched people, the ads, or both."""
-    return label_coverage(read_table(spark, input_dir, "people"), _corrected_ads(spark, input_dir))
+    """Show for every label whether it occurs among the researched people, the ads, or both.
+
+    Returns:
+        Per ``name_id``, its numbers of ``persons`` and ``ads``, and the ``status``: ``linked``,
+        ``person_only``, or ``ad_only`` for advertisers who are yet to be researched.
+    """
+    people = read_table(spark, input_dir, "people")
+    return label_coverage(people, read_corrected_ads(spark, input_dir))
 
 
 def near_miss_name_ids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Suggest corrections: unlinked person labels one typing slip from an unlinked ad label."""
+    """Suggest corrections: unlinked person labels one typing slip from an unlinked ad label.
+
+    A slip is one inserted, deleted or replaced character. Every such pair is found.
+
+    Returns:
+        ``person_name_id`` with its number of ``persons``, and ``ad_name_id`` with that of ``ads``.
+    """
     return near_misses(link_coverage(spark, input_dir))
 
 
 def life_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stack the dates of people and the years of ads into one ordered timeline per label."""
-    return timelines(read_table(spark, input_dir, "people"), _corrected_ads(spark, input_dir))
+    """Stack the dates of people and the years of ads into one ordered timeline per label.
+
+    Returns:
+        Each distinct ``name_id``, ``event`` (birth, marriage, ad or death) and ``date_text``, with
+        its ``event_date``. ``seq`` numbers a label's events by date, the unreadable ones last.
+    """
+    return timelines(read_table(spark, input_dir, "people"), read_corrected_ads(spark, input_dir))
 
 
 def advertiser_careers(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Sum up each advertiser's career: ads, years, towns and moves."""
-    return careers(_corrected_ads(spark, input_dir), study)
+    """Sum up each advertiser's career: ads, years, towns and moves.
+
+    Returns:
+        Per ``name_id``, its ``ads``, ``first_year`` and ``last_year``, its distinct ``places``
+        (town and state), and its ``moves``: how often an ad has another place than the one before.
+    """
+    return careers(read_corrected_ads(spark, input_dir), study)
 
 
 def partner_networks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group advertisers into business networks through the ads that they placed together."""
-    return business_networks(_corrected_ads(spark, input_dir))
+    """Group advertisers into business networks through the ads that they placed together.
+
+    Two labels are partners if they share an ad, and a network is all that chains of partners reach.
+
+    Returns:
+        Per ``name_id``, its number of ``partners``, its ``network`` as named by the first label in
+        it, and the ``network_size``.
+    """
+    return business_networks(read_corrected_ads(spark, input_dir))
+
+
+def family_businesses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the families with several children in the trade, and how often these advertised jointly.
+
+    Siblings are labels with the same father and mother, case and spacing aside.
+
+    Returns:
+        Per ``father`` and ``mother``, in upper case, their number of ``children`` and the number of
+        ``joint_ads`` that name at least two of them.
+    """
+    people = read_table(spark, input_dir, "people")
+    return sibling_businesses(people, read_corrected_ads(spark, input_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces, pieces
-from recordlens.operators.joins import enrich, hot_keys, salted_left_join, suffix_shared_columns
+from recordlens.operators.joins import salted_enrich, salted_join, suffix_shared_columns
 from recordlens.operators.spelling import one_edit_join
 
 
@@ -18,7 +18,7 @@ def correct_labels(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.max_by("name_id", "fix_id").alias("fixed_id"), F.max("fix_id").alias("fix_id"))
     )
-    corrected = enrich(ads, latest, "name").withColumns(
+    corrected = salted_enrich(ads, latest, "name", spread_by=["row_id"]).withColumns(
         {"old_name_id": F.col("name_id"), "name_id": F.coalesce("fixed_id", "name_id")}
     )
     return corrected.select(*ads.columns, "old_name_id", "fix_id")
@@ -36,8 +36,7 @@ def link_people_to_ads(people: DataFrame, ads: DataFrame) -> DataFrame:
     """
     people, ads = suffix_shared_columns(people, ads, "name_id")
     mentions = ads.withColumn("name_id", F.explode(pieces("name_id")))
-    prolific = hot_keys(mentions, "name_id")
-    linked = salted_left_join(people, mentions, "name_id", prolific, spread_by="row_id_y")
+    linked = salted_join(people, mentions, "name_id", "left")
     return linked.select(*people.columns, *ads.drop("name_id").columns)
 
 

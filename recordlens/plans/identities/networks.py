@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces
 from recordlens.operators.components import label_components
-from recordlens.operators.joins import enrich, join_by_key
+from recordlens.operators.joins import join_by_key
 from recordlens.operators.summaries import leaders
-from recordlens.session import checkpoint
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 
 
 def business_networks(ads: DataFrame) -> DataFrame:
@@ -15,34 +15,32 @@ def business_networks(ads: DataFrame) -> DataFrame:
     labels = F.sort_array(distinct_pieces("name_id")).alias("labels")
     # A firm is a distinct set of labels, known by its first ad.
     firms = checkpoint(ads.groupBy(labels).agg(F.min("row_id").alias("firm")))
-    partnerships = firms.where(F.size("labels") > 1)
-
-    advertisers = firms.select(F.explode("labels").alias("name_id")).distinct()
-    counted = enrich(advertisers, _partner_counts(partnerships), "name_id").fillna({"partners": 0})
-    ties_to_first = partnerships.select(F.get("labels", 0), F.explode("labels"))
+    ties_to_first = firms.select(
+        F.get("labels", 0), F.explode(F.slice("labels", 2, F.size("labels")))
+    )
+    counted = _partner_counts(firms)
     return label_components(counted, "name_id", ties_to_first, "network", "network_size")
 
 
-def _partner_counts(partnerships: DataFrame) -> DataFrame:
+def _partner_counts(firms: DataFrame) -> DataFrame:
     """The exact number of distinct partners of each label.
 
     Those in a label's largest firm follow from its size. Only its other firms are gone through, so
     an ad with very many names does not turn into all pairs of them.
     """
-    members = partnerships.select(
+    members = firms.select(
         "firm", F.size("labels").alias("size"), F.explode("labels").alias("name_id")
     )
     largest = leaders(members, ["name_id"], "firm", "size").toDF("name_id", "largest", "size")
+    partnered = members.where(F.col("size") > 1).drop("size")
+    largest, partnered = checkpoint_all(largest, partnered)
 
-    def roster(firm: str) -> DataFrame:
-        return members.select("firm", "name_id").toDF(firm, "partner")
-
-    other_firms = enrich(members.drop("size"), largest.drop("size"), "name_id").where(
+    other_firms = join_by_key(partnered, largest.where(F.col("size") > 1), "name_id").where(
         F.col("firm") != F.col("largest")
     )
-    met = join_by_key(other_firms, roster("firm"), "firm")
+    met = join_by_key(other_firms, partnered.toDF("firm", "partner"), "firm")
     further = (
-        join_by_key(met, roster("largest"), ["largest", "partner"], "left_anti")
+        join_by_key(met, partnered.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
         .groupBy("name_id")
         .agg(F.count_distinct("partner").alias("further"))
     )

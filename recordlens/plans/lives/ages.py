@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.dates import parse_partial_date, years_between
 from recordlens.functions.text import first_piece
 from recordlens.operators.cleaning import compute_once, exclude, fill_by_key
-from recordlens.operators.joins import join_by_key
+from recordlens.operators.joins import estimated_counts, salted_join
 from recordlens.plans.lives.dates import is_second_spouse
 from recordlens.settings import Study
 
@@ -45,15 +45,16 @@ def marriage_ages(people: DataFrame, ages: DataFrame, study: Study) -> DataFrame
     )
     is_first = F.isnotnull("spouse") & ~is_second_spouse("spouse")
     marriages = firsts.where(is_first & (F.col("marriage_date") != "")).distinct()
-    dated = compute_once(
-        join_by_key(marriages, ages, "name"),
-        marriage_date_format=parse_partial_date("marriage_date"),
-    )
-    return dated.withColumns(
-        {
-            "age_marriage": years_between("birth_date_format", "marriage_date_format"),
-            "diff_ad_marriage": years_between("ad_date_format", "marriage_date_format"),
-        }
+    dated = compute_once(marriages, marriage_date_format=parse_partial_date("marriage_date"))
+    namesakes = estimated_counts(people, "name")
+    return salted_join(dated, ages, "name", left_counts=namesakes, right_counts=namesakes).select(
+        *_MARRIAGE_KEY,
+        "birth_date_format",
+        "ad_date_format",
+        "age_ad",
+        "marriage_date_format",
+        years_between("birth_date_format", "marriage_date_format").alias("age_marriage"),
+        years_between("ad_date_format", "marriage_date_format").alias("diff_ad_marriage"),
     )
 
 

@@ -1,80 +1,187 @@
-"""Jobs on dates and ages."""
+"""Jobs on dates and ages.
+
+Dates are typed with day, month or year precision, and a missing day or month counts as the first.
+Ages are whole calendar months / 12 plus the remaining days / 365.25. Negative and implausible ages
+are kept, since they are findings too; ``people_date_audit`` lists the dates behind them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlens.plans.identities.links import correct_labels
-from recordlens.plans.lives import dates, statistics
+from recordlens.plans.inputs import read_corrected_ads
+from recordlens.plans.lives import dates, statistics, working_years
 from recordlens.plans.lives.ages import ad_ages, event_order, first_marriage_ages, marriage_ages
 from recordlens.settings import DEFAULT_STUDY, Study
-from recordlens.sources.tables import read_table, read_tables
+from recordlens.sources.scratch import checkpoint
+from recordlens.sources.tables import read_table
 
 
 def parse_partial_dates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read hand-typed dates of day, month or year precision, and tell which precision each has."""
+    """Read hand-typed dates of day, month or year precision, and tell which precision each has.
+
+    ``9 April 1802``, ``9/apr./1802``, ``April 1802`` and ``1802?`` are all readable. Other forms,
+    such as ``abt 1802``, and impossible dates are not guessed at.
+
+    Returns:
+        One row per person and given birth, ad or death date: ``row_id``, ``field``, ``date_text``,
+        and ``parsed`` and ``precision``, which are null if the text is unreadable.
+    """
     return dates.dates_by_field(read_table(spark, input_dir, "people"))
 
 
 def lifespans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure each life in calendar years, months and days, and in fractional years."""
+    """Measure each life in calendar years, months and days, and in fractional years.
+
+    Returns:
+        One row per person with a readable birth and death: ``row_id``, ``born``, ``died``,
+        ``years``, ``months``, ``days`` and ``lifespan``. A death before birth makes them negative.
+    """
     return dates.life_lengths(read_table(spark, input_dir, "people"))
 
 
 def all_marriages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Pair each person's spouses and marriage dates by position, with the age at each marriage."""
+    """Pair each person's spouses and marriage dates by position, with the age at each marriage.
+
+    Returns:
+        One row per person and place in the longer of the two lists: ``row_id``, ``marriage_no``,
+        ``spouse``, ``marriage_date``, ``married_on`` and ``age``. The shorter list gives nulls.
+    """
     return dates.marriages_by_position(read_table(spark, input_dir, "people"))
 
 
 def spouse_date_product(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every possible pairing of a person's spouses and marriage dates, to check by hand."""
+    """List every possible pairing of a person's spouses and marriage dates, to check by hand.
+
+    This is for rows whose two lists can't be trusted to align. Spouses marked ``2nd`` are left out.
+
+    Returns:
+        ``row_id``, ``spouse_no``, ``date_no``, ``name``, ``spouse`` and ``marriage_date``.
+    """
     return dates.possible_marriages(read_table(spark, input_dir, "people"))
 
 
 def people_date_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the dates in the people sheet that are unreadable or fall outside the person's life."""
+    """List the dates in the people sheet that are unreadable or fall outside the person's life.
+
+    Returns:
+        ``row_id``, ``field``, ``date_text`` and the ``problem``: ``unreadable``, ``before_birth``
+        or ``after_death``.
+    """
     return dates.date_problems(read_table(spark, input_dir, "people"))
 
 
 def ages_at_ad(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Work out each person's age at their first ad."""
+    """Work out each person's age at their first ad.
+
+    A missing ad date is filled in where the study knows it from the ad's label. A person who was
+    typed twice with the same name and dates counts once.
+
+    Returns:
+        ``name``, ``birth_date`` and ``ad_date`` as typed, the two as dates in ``birth_date_format``
+        and ``ad_date_format``, and ``age_ad``, which is null unless both are readable.
+    """
     return ad_ages(read_table(spark, input_dir, "people"), study)
 
 
 def first_marriages(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Work out age at first marriage, and the years between first ad and marriage."""
+    """Work out age at first marriage, and the years between first ad and marriage.
+
+    A first marriage is the first listed spouse with the first listed date, unless that spouse is
+    marked ``2nd``. It meets ``ages_at_ad`` by name, so it appears once for every set of dates that
+    was found for that name.
+
+    Returns:
+        The columns of ``ages_at_ad`` with ``spouse``, ``marriage_date``, ``marriage_date_format``,
+        ``age_marriage`` and ``diff_ad_marriage``, which is negative if the marriage came first.
+    """
     return first_marriage_ages(read_table(spark, input_dir, "people"), study)
 
 
 def ad_or_marriage_first(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Tell for each married person whether the first ad or the marriage came first."""
+    """Tell for each married person whether the first ad or the marriage came first.
+
+    Returns:
+        The ``first_marriages`` with both ages known. ``side`` is 1 if the ad came first, -1 if the
+        marriage did and 0 for a tie: the point's side of the diagonal in a scatter plot.
+    """
     return event_order(first_marriages(spark, input_dir, study))
 
 
 def age_summary(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Give the median and mean age at first ad, age at marriage, and years between the two."""
-    people = read_table(spark, input_dir, "people")
-    ages = ad_ages(people, study)
-    return statistics.medians_and_means(ages, marriage_ages(people, ages, study))
+    """Give the median and mean age at first ad, age at marriage, and years between the two.
+
+    The age at first ad covers everyone, married or not. The medians are exact at any size.
+
+    Returns:
+        One row with ``med_`` and ``mean_`` columns for ``marriage_age``, ``ad_age`` and ``diff``.
+    """
+    return statistics.medians_and_means(*_ages_and_marriages(spark, input_dir, study))
 
 
 def age_quantiles_approx(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the quartiles and medians of the three age measures in a single pass."""
-    people = read_table(spark, input_dir, "people")
-    ages = ad_ages(people, study)
-    return statistics.approximate_quartiles(ages, marriage_ages(people, ages, study))
+    """Estimate the quartiles and medians of the three age measures from sketches, without sorting.
+
+    Returns:
+        Nine rows of ``measure``, ``percent``, the exact number of values ``n``, and an ``estimate``
+        whose rank is off by at most 0.01% of ``n``.
+    """
+    return statistics.approximate_quartiles(*_ages_and_marriages(spark, input_dir, study))
 
 
 def marriage_order_by_decade(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Show by decade how often advertising came before marriage, and by how many years."""
+    """Show by decade how often advertising came before marriage, and by how many years.
+
+    Returns:
+        Per ``decade`` of the first ad, the counts ``ad_first``, ``same_day`` and
+        ``marriage_first``, and ``med_diff``, the exact median of the years from ad to marriage.
+    """
     return statistics.order_by_decade(first_marriages(spark, input_dir, study))
 
 
 def ages_by_title(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Compare age at first ad between trades, by linking people to the titles in their ads."""
-    people, ads, name_fixes = read_tables(spark, input_dir, "people", "ads", "name_fixes")
-    return statistics.ages_per_title(people, correct_labels(ads, name_fixes), study)
+    """Compare age at first ad between trades, by linking people to the titles in their ads.
+
+    A person of known age counts once for each title, however many of their ads show it.
+
+    Returns:
+        Per ``job_title``, its number of ``persons``, their exact ``median_age`` and ``mean_age``.
+    """
+    people = read_table(spark, input_dir, "people")
+    return statistics.ages_per_title(people, read_corrected_ads(spark, input_dir), study)
+
+
+def ads_around_marriage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show whether people went on advertising once married, from all their ads and not the first.
+
+    Returns:
+        Per ``years_married``, the ad's year less that of the advertiser's first marriage, the
+        ``persons`` who advertised then and their ``ads``. Negative years lie before the wedding.
+    """
+    people = read_table(spark, input_dir, "people")
+    return working_years.ads_by_years_married(people, read_corrected_ads(spark, input_dir))
+
+
+def implausible_links(spark: SparkSession, input_dir: str, least_age: int = 10) -> DataFrame:
+    """List the ads that bear the label of someone who was then a small child or dead.
+
+    Either the ad belongs to a namesake and needs a name fix, or a researched date is wrong.
+
+    Returns:
+        The ad's ``row_id`` and ``year``, the ``name_id`` with the years ``born`` and ``died``, and
+        the ``problem``: ``too_young`` or ``after_death``.
+    """
+    people = read_table(spark, input_dir, "people")
+    return working_years.ads_outside_lives(people, read_corrected_ads(spark, input_dir), least_age)
+
+
+def _ages_and_marriages(
+    spark: SparkSession, input_dir: str, study: Study
+) -> tuple[DataFrame, DataFrame]:
+    people = read_table(spark, input_dir, "people")
+    ages = checkpoint(ad_ages(people, study))
+    return ages, marriage_ages(people, ages, study)

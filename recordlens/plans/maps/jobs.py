@@ -1,4 +1,9 @@
-"""Jobs that prepare single map layers."""
+"""Jobs that prepare single map layers.
+
+A ``_points`` job publishes a CSV file of labelled points. An address that the gazetteer lacks keeps
+its row with a null position, and all others move by a tiny, repeatable amount so that none
+coincide. A ``_markers`` job publishes that file too, and makes markers of what it reads back.
+"""
 
 from collections.abc import Sequence
 
@@ -6,67 +11,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.functions.geometry import point, point_to_wkt
-from recordlens.functions.places import LON_LAT_CRS, text_key
+from recordlens.functions.places import LON_LAT_CRS
 from recordlens.functions.text import fill_template, join_present
-from recordlens.operators.geocode import known_positions, with_position
+from recordlens.operators.geocode import geocode_from_use, known_positions, with_position
 from recordlens.operators.jitter import add_noise, extent_amounts
+from recordlens.plans.inputs import read_state, read_town_listings
 from recordlens.plans.maps import layers
+from recordlens.plans.maps.listings import LISTING_COLUMNS, in_both_sources
 from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palette
 from recordlens.plans.maps.points import (
     AD_POINTS,
-    LISTING_COLUMNS,
     LISTING_POINTS,
     PERSON_POINTS,
     POINT_LAYERS,
     TRADE_POPUP,
-    combined_listings,
 )
 from recordlens.plans.towns.counts import town_ad_counts
 from recordlens.plans.towns.trades import town_top_titles
-from recordlens.session import checkpoint
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import read_table, read_tables
 
 
 def town_listings(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Combine one town's addressed ads with its directory, with full street addresses."""
-    return combined_listings(*read_tables(spark, input_dir, "ads", "listings"), study).drop("is_ad")
+    """Combine one town's addressed ads with its directory, with full street addresses.
+
+    Repeats stay, within a source and across the two. A missing part of an address reads ``NA``.
+
+    Returns:
+        ``name``, ``job_title``, ``street_address``, ``year`` and ``source_name``.
+    """
+    return read_town_listings(spark, input_dir, study).drop("is_ad")
 
 
 def cross_source_listings(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Find entries that the combined town list has both from the ads and from the directory."""
-    combined = combined_listings(*read_tables(spark, input_dir, "ads", "listings"), study)
-    entry = [text_key("name").alias("name_key"), text_key("street_address").alias("address_key")]
-    is_ad = F.col("is_ad")
-    return (
-        combined.dropna(subset=["name", "year"])
-        .groupBy(*entry, "year")
-        .agg(F.count_if(is_ad).alias("from_ads"), F.count_if(~is_ad).alias("from_listings"))
-        .where(F.least("from_ads", "from_listings") > 0)
-    )
+    """Find entries that the combined town list has both from the ads and from the directory.
+
+    Returns:
+        Each such ``name_key``, ``address_key`` and ``year``, case and spacing aside, with its
+        numbers of rows ``from_ads`` and ``from_listings``.
+    """
+    return in_both_sources(read_town_listings(spark, input_dir, study))
 
 
 def listing_points(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Publish one town's listings as labelled street-level points, in ``listing_points``."""
+    """Publish one town's listings as labelled street-level points, in ``listing_points``.
+
+    Returns:
+        The ``town_listings`` that have a name which the study does not exclude, with ``lon``,
+        ``lat`` and the HTML ``popup``.
+    """
     return LISTING_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
 
 
 def ad_points(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Publish one state's ads as labelled town-level points, in ``ad_points``."""
+    """Publish one state's ads as labelled town-level points, in ``ad_points``.
+
+    Returns:
+        The state's ads that name a town which the study does not exclude, with the ``city_state``
+        that was looked up, ``lon``, ``lat`` and the HTML ``ma_popup``.
+    """
     return AD_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
 
 
 def person_points(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Publish persons with a scanned ad and a state as biography points, in ``person_points``."""
+    """Publish persons with a scanned ad and a state as biography points, in ``person_points``.
+
+    Returns:
+        One row per person and link to an ``ad_image``, with the facts of their life, the ``lon``
+        and ``lat`` of their ``street_address``, and the HTML ``genealogy_popup``.
+    """
     return PERSON_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
 
 
@@ -75,14 +98,21 @@ def spread_listing_points(
 ) -> DataFrame:
     """Publish one town's listings as point geometries that are spread far enough to tell apart.
 
-    Stores the CSV output ``spread_listing_points``. Returns each looked-up position beside its
-    published ``x`` and ``y``.
+    The noise is scaled to the extent of the whole layer. The CSV output ``spread_listing_points``
+    holds each point as well-known text, for mapping software.
+
+    Returns:
+        Per listing with a position: ``name``, ``street_address``, ``popup``, the looked-up ``lon``
+        and ``lat``, and the published ``x`` and ``y`` with their ``crs``.
     """
-    points = with_position(LISTING_POINTS.locate(spark, input_dir, study))
-    amounts = extent_amounts(points, study.spread_factor)
+    layer = LISTING_POINTS
+    positions = checkpoint(layer.positions(spark, input_dir, study))
+    rows = layer.rows(spark, input_dir, study)
+    points = with_position(geocode_from_use(rows, layer.address, positions))
+    amounts = extent_amounts(positions, study.spread_factor)
     copied = points.withColumns({"x": F.col("lon"), "y": F.col("lat")})
-    moved = add_noise(copied, {"x": amounts["lon"], "y": amounts["lat"]}, study.seed)
-    spread = LISTING_POINTS.label(checkpoint(moved))
+    moved = add_noise(copied, {"x": amounts["lon"], "y": amounts["lat"]}, study.seed, layer.key)
+    spread = layer.label(checkpoint(moved))
 
     geometry, crs = point_to_wkt(point("x", "y")).alias("geometry"), F.lit(LON_LAT_CRS).alias("crs")
     published = spread.select(*LISTING_COLUMNS, "popup", geometry, crs)
@@ -97,7 +127,12 @@ def listing_markers(
     study: Study = DEFAULT_STUDY,
     palette: Palette = REPORT_PALETTE,
 ) -> DataFrame:
-    """Publish the street-level points, and turn that file into coloured, labelled markers."""
+    """Publish the street-level points, and turn that file into coloured, labelled markers.
+
+    Returns:
+        Per point with a position: ``job_title``, ``street_address``, ``lon``, ``lat``, ``popup``
+        and the ``fill_color`` of the whole title cell, which is null if the palette lacks it.
+    """
     points = listing_points(spark, input_dir, output_dir, study)
     return layers.markers(points, LISTING_POINTS, palette)
 
@@ -109,7 +144,12 @@ def ad_markers(
     study: Study = DEFAULT_STUDY,
     palette: Palette = SLIDE_PALETTE,
 ) -> DataFrame:
-    """Publish the town-level points, and turn that file into coloured, labelled markers."""
+    """Publish the town-level points, and turn that file into coloured, labelled markers.
+
+    Returns:
+        Per point with a position: ``row_id``, ``job_title``, ``city_state``, ``lon``, ``lat``,
+        ``popup`` and the ``fill_color`` of the whole title cell, null if the palette lacks it.
+    """
     return layers.markers(ad_points(spark, input_dir, output_dir, study), AD_POINTS, palette)
 
 
@@ -120,16 +160,27 @@ def person_markers(
     study: Study = DEFAULT_STUDY,
     palette: Palette = REPORT_PALETTE,
 ) -> DataFrame:
-    """Publish the biography points, and turn that file into labelled markers of one colour."""
+    """Publish the biography points, and turn that file into labelled markers of one colour.
+
+    Returns:
+        Per point with a position: ``row_id``, ``street_address``, ``lon``, ``lat``, ``fill_color``
+        and ``popup``.
+    """
     points = person_points(spark, input_dir, output_dir, study)
     return layers.markers(points, PERSON_POINTS, palette)
 
 
 def layer_bounds(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Find the bounding box that each point map should open on."""
-    return layers.opening_views(
-        {layer.name: layer.locate(spark, input_dir, study) for layer in POINT_LAYERS}
-    )
+    """Find the bounding box that each point map should open on.
+
+    An axis on which all points agree is padded a little, since a map can't zoom to no width.
+
+    Returns:
+        Per ``layer``, its number of ``markers`` and its ``west``, ``south``, ``east`` and ``north``
+        before any noise.
+    """
+    in_use = {layer.name: layer.positions(spark, input_dir, study) for layer in POINT_LAYERS}
+    return layers.opening_views(in_use, weight="rows")
 
 
 def marker_tiles(
@@ -138,21 +189,37 @@ def marker_tiles(
     study: Study = DEFAULT_STUDY,
     zooms: Sequence[int] = (8, 11),
 ) -> DataFrame:
-    """Summarise ad markers per web map tile, for layers too large to draw point by point."""
+    """Summarise ad markers per web map tile, for layers too large to draw point by point.
+
+    Ads are placed as by ``geocode_with_fallback``.
+
+    Returns:
+        Per ``zoom``, ``tile_x`` and ``tile_y``: the number of ``markers``, their mean ``lon`` and
+        ``lat``, and their most common trade, ``top_title``.
+    """
     ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
     return layers.tile_summaries(ads, known_positions(gazetteer), study, zooms)
 
 
 def escaped_popups(spark: SparkSession, input_dir: str, missing: str = "unknown") -> DataFrame:
-    """Build a label for every ad that is safe to embed in a web page."""
+    """Build a label for every ad that is safe to embed in a web page.
+
+    Returns:
+        ``row_id`` and the HTML ``popup``, in which values are escaped and nulls read ``missing``.
+    """
     place = F.nullif(join_present("address", "city", "state"), F.lit(""))
     popup = fill_template(TRADE_POPUP, {"place": place}, missing=missing, escape=True)
     return read_table(spark, input_dir, "ads").select("row_id", popup.alias("popup"))
 
 
 def ads_choropleth(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Scale each town's ad count to a shade between 0 and 1, for a filled map."""
-    ads, towns = read_tables(spark, input_dir, "ads", "towns")
+    """Scale each town's ad count to a shade between 0 and 1, for a filled map.
+
+    Returns:
+        Per ``city``, its ``number`` of ads and the ``shade`` from the least to the greatest number.
+        A town without ads has neither, and is marked as ``missing``.
+    """
+    ads, towns = read_state(spark, input_dir, study)
     return layers.shade_by_count(town_ad_counts(ads, towns, study))
 
 
@@ -162,6 +229,10 @@ def title_choropleth(
     study: Study = DEFAULT_STUDY,
     palette: Palette = REPORT_PALETTE,
 ) -> DataFrame:
-    """Colour each town by its most common trade, for a filled map."""
-    ads, towns = read_tables(spark, input_dir, "ads", "towns")
+    """Colour each town by its most common trade, for a filled map.
+
+    Returns:
+        Per ``city``, its leading ``job_title`` and the palette's ``color``, which is never null.
+    """
+    ads, towns = read_state(spark, input_dir, study)
     return layers.color_by_title(town_top_titles(ads, towns, study), palette)

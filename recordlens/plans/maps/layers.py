@@ -35,10 +35,10 @@ def markers(points: DataFrame, layer: PointLayer, palette: Palette) -> DataFrame
     )
 
 
-def opening_views(layers: Mapping[str, DataFrame]) -> DataFrame:
+def opening_views(layers: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
     """For each named ``layer`` of points, its number of markers and the box that shows them all."""
     boxes = [
-        bounding_box(points, _VIEW_PADDING_DEGREES).select(F.lit(name).alias("layer"), "*")
+        bounding_box(points, _VIEW_PADDING_DEGREES, weight).select(F.lit(name).alias("layer"), "*")
         for name, points in layers.items()
     ]
     return stack(*boxes)
@@ -59,23 +59,24 @@ def tile_summaries(
     ads: DataFrame, positions: DataFrame, study: Study, zooms: Sequence[int]
 ) -> DataFrame:
     """Per zoom and web map tile: its ads, their mean position and their most common title."""
-    alike = ads.groupBy("address", "city", "state", "job_title").agg(F.count("*").alias("ads"))
-    placed = as_near_as_known(alike, positions, study).where(F.abs("lat") <= _LAST_TILED_LATITUDE)
+    placed = as_near_as_known(ads, ["row_id", "job_title"], positions, study)
     tile_x, tile_y = web_tile(F.col("lon"), F.col("lat"), F.col("zoom"))
-    tiled = placed.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(
-        {"tile_x": tile_x, "tile_y": tile_y}
+    tiled = (
+        placed.where(F.abs("lat") <= _LAST_TILED_LATITUDE)
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .withColumns({"tile_x": tile_x, "tile_y": tile_y})
     )
 
     tile = ["zoom", "tile_x", "tile_y"]
     # An ad counts for each of its titles, but is a marker only with the first.
-    once = F.when(F.col("position") == 1, F.col("ads"))
+    is_marker = F.col("position") == 1
     per_title = (
         split_titles(tiled, study)
         .groupBy(*tile, "job_title")
         .agg(
-            F.sum("ads").alias("n"),
-            F.sum(once).alias("markers"),
-            *[F.sum(once * F.col(axis)).alias(axis) for axis in ("lon", "lat")],
+            F.count("*").alias("n"),
+            F.count_if(is_marker).alias("markers"),
+            *[F.sum(F.when(is_marker, F.col(axis))).alias(axis) for axis in ("lon", "lat")],
         )
     )
     return per_title.groupBy(tile).agg(

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from recordlens.settings import JsonSettings
+
 # Marker colours by the whole job_title cell, as typed.
 SHORT_MARKER_COLORS = {
     "Dressmaker": "lightskyblue",
@@ -26,7 +28,7 @@ LONG_MARKER_COLORS = {
 
 
 @dataclass(frozen=True)
-class Palette:
+class Palette(JsonSettings):
     """The colours of one publication.
 
     Attributes:

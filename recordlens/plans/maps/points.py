@@ -1,7 +1,6 @@
 """The three point maps: one town's streets, the state's towns, and biographies."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +8,23 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from recordlens.functions.text import fill_template, join_all, join_present, respell
 from recordlens.operators.cleaning import exclude
-from recordlens.operators.geocode import geocode, known_positions
-from recordlens.operators.jitter import add_noise, gap_amounts
-from recordlens.operators.joins import join_by_key
+from recordlens.operators.geocode import (
+    address_counts,
+    geocode_from_use,
+    known_positions,
+    positions_in_use,
+)
+from recordlens.operators.jitter import add_noise, gap_amounts, number_copies
+from recordlens.operators.joins import join_by_key, salted_join
+from recordlens.operators.sizes import over_all_cores
+from recordlens.plans.inputs import read_town_listings
 from recordlens.plans.lives.ages import fill_ad_dates
-from recordlens.plans.towns.counts import in_state
+from recordlens.plans.maps.listings import LISTING_COLUMNS, mapped_listings
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import declare
-from recordlens.sources.tables import read_table, read_tables
+from recordlens.sources.scratch import checkpoint
+from recordlens.sources.tables import read_table
 
 # The HTML labels of the markers.
 TRADE_POPUP = "<b> {name} </b> <br> {year} <br> {job_title} <br> {place} <br> {source_name}"
@@ -27,138 +34,151 @@ BIOGRAPHY_POPUP = (
     "<br> Death Date:  {death_date} <br><img src= {ad_image}  width = '200'>"
 )
 
-LISTING_COLUMNS = ["name", "job_title", "street_address", "year", "source_name"]
 _NUMBERS = {"row_id": LongType(), "year": IntegerType(), "lon": DoubleType(), "lat": DoubleType()}
 
 
-def directory_entries(listings: DataFrame, study: Study) -> DataFrame:
-    """The directory's rows with full street addresses, under the directory's one title."""
-    return listings.withColumns(
-        {
-            "street_address": join_all("street_address", "city", "state"),
-            "source_name": F.lit(study.directory_title),
-        }
-    ).select(LISTING_COLUMNS)
-
-
-def combined_listings(ads: DataFrame, listings: DataFrame, study: Study) -> DataFrame:
-    """The directory, and the ads of its town that have an address. Repeats stay."""
-    addressed = ads.where((F.col("city") == study.directory_town) & F.isnotnull("address"))
-    as_listings = addressed.withColumn("street_address", join_all("address", "city", "state"))
-    from_ads = as_listings.select(*LISTING_COLUMNS, F.lit(True).alias("is_ad"))
-    from_directory = directory_entries(listings, study).withColumn("is_ad", F.lit(False))
-    return from_ads.unionByName(from_directory)
-
-
-def mapped_listings(listings: DataFrame, study: Study) -> DataFrame:
-    """The listings that the street map shows: those with a name that is not excluded."""
-    return exclude(listings, "name", study.excluded_from_street_map)
-
-
-def _street_map_rows(ads: DataFrame, listings: DataFrame, study: Study) -> DataFrame:
-    return mapped_listings(combined_listings(ads, listings, study), study)
-
-
-def _state_map_rows(ads: DataFrame, study: Study) -> DataFrame:
-    return (
-        exclude(in_state(ads, study), "city", study.excluded_from_state_map)
-        .withColumn("city", respell("city", study.town_aliases))
-        .withColumn("city_state", join_all("city", "state"))
-    )
-
-
-def _biography_rows(people: DataFrame, ad_links: DataFrame, study: Study) -> DataFrame:
-    images = ad_links.dropna().withColumnRenamed("ad_link", "ad_image")
-    persons = fill_ad_dates(people, study).where(F.isnotnull("state"))
-    pictured = join_by_key(persons, images, "ad_id")
-    return pictured.withColumn("street_address", join_present("address", "city", "state"))
-
-
-@dataclass(frozen=True)
-class PointLayer:
+class PointLayer(ABC):
     """A point map. All are looked up, nudged apart and published in the same way.
 
     Attributes:
         subject: What a point stands for.
-        sheets: The sheets that ``rows`` takes, before the study.
-        rows: Makes the rows, as yet without positions and labels.
+        key: The columns that tell all rows apart, so that each gets noise of its own.
         address: The column that is looked up.
         popup: The column with the label.
         template: The label, in which ``{place}`` is the address.
         schema: The columns of the published file.
-        key: Columns that tell all rows apart, if there are any.
     """
 
     subject: str
-    sheets: tuple[str, ...]
-    rows: Callable[..., DataFrame]
+    key: tuple[str, ...]
     address: str
     popup: str
     template: str
     schema: StructType
-    key: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         """The name under which the layer is published."""
         return f"{self.subject}_points"
 
-    def read_rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        """The layer's rows, without positions."""
-        return self.rows(*read_tables(spark, input_dir, *self.sheets), study)
+    @abstractmethod
+    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        """The layer's rows, as yet without positions and labels."""
 
-    def locate(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        """The layer's rows at their looked-up positions, which are null on a miss."""
-        positions = known_positions(read_table(spark, input_dir, "gazetteer"))
-        located = geocode(self.read_rows(spark, input_dir, study), self.address, positions)
-        return located.select([name for name in self.schema.names if name != self.popup])
+    @abstractmethod
+    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        """The ``address_counts`` of the rows, found without making the rows themselves."""
+
+    def positions(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        """The positions that the layer uses, each with its number of ``rows``."""
+        known = known_positions(read_table(spark, input_dir, "gazetteer"))
+        return positions_in_use(self.addresses(spark, input_dir, study), known)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the label. It repeats most of a row, so it is best added after all shuffles."""
         return rows.withColumn(self.popup, fill_template(self.template, {"place": self.address}))
 
     def publish(self, input_dir: str, outputs: Outputs, study: Study) -> DataFrame:
-        """Store the points as CSV, nudged apart, and read them back under the declared schema."""
-        points = self.locate(outputs.spark, input_dir, study)
-        nudged = add_noise(points, gap_amounts(points, study.jitter_factor), study.seed, self.key)
+        """Store the points as CSV, nudged apart, and read them back under the declared schema.
+
+        Only the distinct addresses meet the whole gazetteer. The positions in use then set the
+        amount of noise, and if they are few, reach the rows without these being shuffled.
+        """
+        positions = checkpoint(self.positions(outputs.spark, input_dir, study))
+        rows = self.rows(outputs.spark, input_dir, study)
+        points = geocode_from_use(rows, self.address, positions)
+        amounts = gap_amounts(positions, study.jitter_factor)
+        nudged = add_noise(points, amounts, study.seed, self.key)
         outputs.replace_csv(self.name, self.label(nudged).select(self.schema.names))
         return outputs.read_csv(self.name, self.schema)
 
 
-LISTING_POINTS = PointLayer(
-    subject="listing",
-    sheets=("ads", "listings"),
-    rows=_street_map_rows,
-    address="street_address",
-    popup="popup",
-    template=TRADE_POPUP,
-    schema=declare("name job_title street_address year source_name lon lat popup", **_NUMBERS),
-)
-AD_POINTS = PointLayer(
-    subject="ad",
-    sheets=("ads",),
-    rows=_state_map_rows,
-    address="city_state",
-    popup="ma_popup",
-    template=TRADE_POPUP,
-    schema=declare(
-        "row_id name city state location_type job_title source_name year ad_id city_state lon lat "
-        "ma_popup",
-        **_NUMBERS,
-    ),
-    key=("row_id",),
-)
-PERSON_POINTS = PointLayer(
-    subject="person",
-    sheets=("people", "ad_links"),
-    rows=_biography_rows,
-    address="street_address",
-    popup="genealogy_popup",
-    template=BIOGRAPHY_POPUP,
-    schema=declare(
+class StreetMap(PointLayer):
+    """The directory town's listings, each at its street address."""
+
+    subject = "listing"
+    key = (*LISTING_COLUMNS, "copy")
+    address = "street_address"
+    popup = "popup"
+    template = TRADE_POPUP
+    schema = declare("name job_title street_address year source_name lon lat popup", **_NUMBERS)
+
+    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        return number_copies(self._listings(spark, input_dir, study), "copy")
+
+    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        return address_counts(self._listings(spark, input_dir, study), self.address)
+
+    def _listings(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        listings = read_town_listings(spark, input_dir, study)
+        return mapped_listings(listings, study).select(LISTING_COLUMNS)
+
+
+class StateMap(PointLayer):
+    """The state's ads, each at the position of its town."""
+
+    subject = "ad"
+    key = ("row_id",)
+    address = "city_state"
+    popup = "ma_popup"
+    template = TRADE_POPUP
+    _own_columns = "row_id name city state location_type job_title source_name year ad_id"
+    schema = declare(f"{_own_columns} city_state lon lat ma_popup", **_NUMBERS)
+
+    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        return over_all_cores(self._ads(spark, input_dir, study))
+
+    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        return address_counts(self._ads(spark, input_dir, study), self.address)
+
+    def _ads(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        ads = read_table(spark, input_dir, "ads", state=study.state)
+        return (
+            exclude(ads, "city", study.excluded_from_state_map)
+            .withColumn("city", respell("city", study.town_aliases))
+            .select(*self._own_columns.split(), join_all("city", "state").alias(self.address))
+        )
+
+
+class BiographyMap(PointLayer):
+    """The persons with a known state at their homes, once for every image of their ad."""
+
+    subject = "person"
+    key = ("row_id", "ad_image", "copy")
+    address = "street_address"
+    popup = "genealogy_popup"
+    template = BIOGRAPHY_POPUP
+    _own_columns = (
         "row_id name birth_date father mother street_address spouse marriage_date ad_date "
-        "death_date ad_image ad_id genealogy_popup lon lat",
-        **_NUMBERS,
-    ),
-)
+        "death_date"
+    )
+    schema = declare(f"{_own_columns} ad_image ad_id genealogy_popup lon lat", **_NUMBERS)
+
+    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        # Rows repeat only where links do, and links are much cheaper to number.
+        images = number_copies(self._images(spark, input_dir), "copy")
+        return salted_join(self._persons(spark, input_dir, study), images, "ad_id")
+
+    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        persons = self._persons(spark, input_dir, study)
+        homes = persons.groupBy("ad_id", self.address).agg(F.count("*").alias("persons"))
+        images = self._images(spark, input_dir).groupBy("ad_id").agg(F.count("*").alias("images"))
+        pairs = F.col("persons") * F.col("images")
+        pictured = join_by_key(homes, images, "ad_id").withColumn("pairs", pairs)
+        return address_counts(pictured, self.address, weight="pairs")
+
+    def _persons(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+        return (
+            fill_ad_dates(read_table(spark, input_dir, "people"), study)
+            .dropna(subset=["state", "ad_id"])
+            .withColumn(self.address, join_present("address", "city", "state"))
+            .select(*self._own_columns.split(), "ad_id")
+        )
+
+    def _images(self, spark: SparkSession, input_dir: str) -> DataFrame:
+        links = read_table(spark, input_dir, "ad_links").dropna()
+        return links.withColumnRenamed("ad_link", "ad_image")
+
+
+LISTING_POINTS, AD_POINTS, PERSON_POINTS = StreetMap(), StateMap(), BiographyMap()
 POINT_LAYERS = (LISTING_POINTS, AD_POINTS, PERSON_POINTS)

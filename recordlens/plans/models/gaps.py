@@ -15,8 +15,8 @@ from recordlens.functions.text import first_piece, words
 from recordlens.operators.classify import predict_labels
 from recordlens.operators.cleaning import compute_once
 from recordlens.plans.lives.ages import fill_ad_dates
-from recordlens.session import checkpoint
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 _TEST_EVERY = 5
 _RATINGS = ["low", "medium", "high"]

@@ -1,33 +1,66 @@
-"""Jobs that learn from the sheets and propose what they lack."""
+"""Jobs that learn from the sheets and propose what they lack.
+
+The first three give every row a ``split``. Rows that lack the value are ``unlabelled``. Of the
+others, those whose ``row_id`` is a multiple of five are held out as ``test``, and the rest are
+``train``. So comparing proposals with the test rows shows how far a model can be trusted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.models.gaps import propose_ad_types, propose_birth_years, propose_confidence
 from recordlens.plans.models.matching import match_entries
-from recordlens.session import over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.tables import read_table, read_tables
 
 
 def classify_ad_type(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn the hand-given ad categories from the ads' wording, and propose one for every ad."""
+    """Learn the hand-given ad categories from the ads' wording, and propose one for every ad.
+
+    The model is a logistic regression on the words of the details, the trades and the premises.
+
+    Returns:
+        ``row_id``, ``split``, the given ``ad_type`` and the ``predicted`` one.
+    """
     return propose_ad_types(over_all_cores(read_table(spark, input_dir, "ads")))
 
 
 def predict_confidence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn the researcher's confidence ratings from what each record holds, and rate them all."""
+    """Learn the researcher's confidence ratings from what each record holds, and rate them all.
+
+    The model is a logistic regression on the words of the notes and on which facts were found.
+
+    Returns:
+        ``row_id``, ``split``, the given ``confidence`` and the ``predicted`` low, medium or high.
+    """
     return propose_confidence(over_all_cores(read_table(spark, input_dir, "people")))
 
 
 def estimate_birth_years(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate birth years from a person's other dates, so that more ages can be analysed."""
+    """Estimate birth years from a person's other dates, so that more ages can be analysed.
+
+    The model is a linear regression on the years of first marriage, first ad and death.
+
+    Returns:
+        ``row_id``, ``split``, ``birth_year`` and ``estimate`` of each person with one of the three.
+    """
     return propose_birth_years(read_table(spark, input_dir, "people"), study)
 
 
 def match_listings_to_people(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Learn which researched person each directory entry most likely is."""
-    return match_entries(*read_tables(spark, input_dir, "listings", "people", "ads"), study)
+    """Learn which researched person each directory entry most likely is.
+
+    The evidence is the style of the name, whether the surname is that of birth or marriage, how
+    closely the address fits, and whether the year falls in the person's working life. How much each
+    kind counts is learnt from the ads, whose labels tell who was meant.
+
+    Returns:
+        Every entry with a ``status`` (``matched``, ``unlikely``, ``ambiguous``, ``no_candidate``),
+        the person's ``person_row_id``, ``person_name`` and ``name_id``, and the ``probability``.
+    """
+    listings, people, ads = read_tables(spark, input_dir, "listings", "people", "ads")
+    return match_entries(over_all_cores(listings), over_all_cores(people), ads, study)

@@ -6,6 +6,8 @@ they could be mentioned, and those who answer a mention equally well are folded
 
 The ads are mentions too, and their labels say who was meant. They show how often each kind of
 evidence points to the right person.
+
+Mentions, and the names and places under which people are listed, are shuffled as 64-bit hashes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +18,13 @@ from recordlens.functions.names import given_name_forms, given_name_style, honor
 from recordlens.functions.places import text_key, town_key
 from recordlens.functions.text import first_piece, pieces
 from recordlens.operators.cleaning import compute_once, split_rows_in_step
-from recordlens.operators.joins import enrich, join_by_key
-from recordlens.session import checkpoint, checkpoint_all
+from recordlens.operators.joins import enrich, join_by_key, salted_enrich
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 
-_NAME = ["given", "surname"]
-_QUESTION = [*_NAME, "place", "year"]
+_MENTION = ["mention", "listed_under", "year", "honorific", "style", "detail", "in_directory_town"]
 _BROAD_KIND = ["style", "closeness", "tied", "rivalled", "surname_kind", "honorific_fits"]
-_KIND = [*_BROAD_KIND, "of_working_age", "is_married", "honorific", "setting"]
+_KIND = [*_BROAD_KIND, "of_working_age", "is_married", "honorific", "detail", "in_directory_town"]
 _WORKING_AGES = (10, 90)
 _BROAD_KIND_WEIGHT = 10
 _LIKELY = 0.5
@@ -44,13 +45,14 @@ def match_entries(
         enrich(_labelled_mentions(ads, study), first_rows, "name_id").drop("name_id"),
         _describe_persons(enrich(people, first_rows, "name_id"), study),
     )
-    mentions = checkpoint(entries.select("mention").union(examples.select("mention")).distinct())
-    answers = _answers(mentions, _with_honorific(persons, examples))
-    evidence = checkpoint(_closest_evidence(mentions, answers, study))
+    mentions = entries.select(_MENTION).union(examples.select(_MENTION))
+    questions = checkpoint(_questions(mentions.dropDuplicates(["mention"])))
+    answers = _answers(questions, _with_honorific(persons, examples))
+    evidence = checkpoint(_closest_evidence(questions, answers))
     verdicts = _verdicts(_with_probability(evidence, examples))
 
     names = people.select("row_id", "name", "name_id").toDF("person", "person_name", "name_id")
-    matched = enrich(entries, enrich(verdicts, names, "person"), "mention")
+    matched = salted_enrich(entries, enrich(verdicts, names, "person"), "mention")
     return matched.fillna({"status": "no_candidate"}).select(
         *listings.columns,
         "status",
@@ -64,26 +66,46 @@ def match_entries(
 def _places(address: str, study: Study) -> Column:
     """A row's places from widest to closest: anywhere, its town, its street address."""
     town = town_key("city", study.town_aliases)
-    return F.array_compact(F.array(F.lit(""), town, F.concat(town, F.lit("\n"), text_key(address))))
+    known = F.when(F.isnull("city"), 1).when(F.isnull(address), 2).otherwise(3)
+    return F.slice(F.array(F.lit(""), town, F.concat_ws("\n", town, text_key(address))), 1, known)
+
+
+def _heading(given: Column | str, surname: Column | str, place: Column | str) -> Column:
+    """The key under which people are listed, and under which a mention looks for them."""
+    return F.xxhash64(given, surname, place)
 
 
 def _with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
+    """Add a row's ``mention``, the headings that it could be ``listed_under``, and its traits."""
     given = F.slice("words", 1, F.greatest(F.array_size("words") - 1, F.lit(0)))
-    mention = F.struct(
-        honorific("name").alias("honorific"),
-        F.array_join(given, " ").alias("given"),
-        F.try_element_at("words", F.lit(-1)).alias("surname"),
-        _places(address, study).alias("places"),
-        "year",
+    parsed = compute_once(
+        rows.withColumn("words", name_words("name")),
+        given=F.array_join(given, " "),
+        surname=F.try_element_at("words", F.lit(-1)),
+        places=_places(address, study),
+        honorific=honorific("name"),
+    )
+    headings = F.transform("places", lambda place: _heading("given", "surname", place))
+    return parsed.withColumn("listed_under", headings).select(
+        *rows.columns,
+        F.xxhash64("listed_under", "honorific", "year").alias("mention"),
+        "listed_under",
+        "honorific",
+        given_name_style(F.col("given")).alias("style"),
+        F.size("places").alias("detail"),
+        F.array_contains("places", study.directory_town.upper()).alias("in_directory_town"),
     )
-    return compute_once(rows, words=name_words("name")).withColumn("mention", mention).drop("words")
 
 
 def _labelled_mentions(ads: DataFrame, study: Study) -> DataFrame:
     """Each distinct mention and label of an advertiser, with its number of ``ads``."""
-    advertisers = split_rows_in_step(ads, ["name", "name_id"], "position")
-    mentioned = _with_mention(advertisers.dropna(subset=["name", "name_id"]), "address", study)
-    return mentioned.groupBy("mention", "name_id").agg(F.count("*").alias("ads"))
+    advertisers = (
+        split_rows_in_step(ads, ["name", "name_id"], "position")
+        .dropna(subset=["name", "name_id"])
+        .groupBy("name", "address", "city", "year", "name_id")
+        .agg(F.count("*").alias("ads"))
+    )
+    return _with_mention(advertisers, "address", study).select(*_MENTION, "name_id", "ads")
 
 
 def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
@@ -93,17 +115,21 @@ def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
     """
     later_words = F.slice("words", 2, F.array_size("words"))
     initials = F.filter(later_words, lambda word: F.length(word) == 1)
-    own = F.filter(later_words, lambda word: F.length(word) > 1)
+    parsed = compute_once(
+        people.withColumn("words", name_words("name")),
+        given=F.concat(F.slice("words", 1, 1), initials),
+        own=F.filter(later_words, lambda word: F.length(word) > 1),
+    )
     of_spouses = F.transform(
         F.coalesce(pieces("spouse"), F.array()),
         lambda spouse: F.try_element_at(name_words(spouse), F.lit(-1)),
     )
-    return compute_once(people, words=name_words("name")).select(
+    return parsed.select(
         F.coalesce("first_row", "row_id").alias("person"),
-        F.get("words", 0).alias("first_name"),
-        given_name_forms(F.concat(F.slice("words", 1, 1), initials)).alias("forms"),
-        F.array_compact(F.array_union(own, of_spouses)).alias("surnames"),
-        F.size(own).alias("own_surnames"),
+        F.get("given", 0).alias("first_name"),
+        given_name_forms(F.col("given")).alias("forms"),
+        F.array_compact(F.array_union("own", of_spouses)).alias("surnames"),
+        F.size("own").alias("own_surnames"),
         _places("address", study).alias("places"),
         F.year(parse_partial_date("birth_date")).alias("born"),
         F.year(parse_partial_date(first_piece("marriage_date"))).alias("married"),
@@ -113,9 +139,9 @@ def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
 
 def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``is_mister``: whether ads mostly address the bearers of this first name as Mr."""
-    vote = F.when(F.col("mention.honorific") == "MR", 1).otherwise(-1)
+    vote = F.when(F.col("honorific") == "MR", 1).otherwise(-1)
     votes = (
-        examples.where(F.col("mention.honorific") != "")
+        examples.where(F.col("honorific") != "")
         .groupBy(F.col("first_row").alias("person"))
         .agg(F.signum(F.sum(vote)).alias("vote"))
     )
@@ -124,17 +150,17 @@ def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
         .groupBy("first_name")
         .agg((F.sum("vote") > 0).alias("is_mister"))
     )
-    return enrich(persons, first_names, "first_name")
+    return enrich(persons, checkpoint(first_names), "first_name")
 
 
 def _questions(mentions: DataFrame) -> DataFrame:
-    """Each mention once for each of its places, with that place's ``closeness``."""
-    places = F.posexplode("mention.places").alias("closeness", "place")
-    return mentions.select("mention", "mention.*", places)
+    """Each mention once per ``heading``, with the ``closeness`` of that heading's place."""
+    headings = F.posexplode("listed_under").alias("closeness", "heading")
+    return mentions.select("*", headings).drop("listed_under")
 
 
-def _answers(mentions: DataFrame, persons: DataFrame) -> DataFrame:
-    """For each name, place and year asked about, one ``person`` of every sort that fits.
+def _answers(questions: DataFrame, persons: DataFrame) -> DataFrame:
+    """For each heading and year asked about, one ``person`` of every sort that fits.
 
     A person meets one question per year here, however many mentions share it.
     """
@@ -143,39 +169,34 @@ def _answers(mentions: DataFrame, persons: DataFrame) -> DataFrame:
         .when(F.col("index") > 0, "married")
         .otherwise("at_birth")
     )
-    by_name = (
+    listed = (
         persons.select("*", F.posexplode("surnames").alias("index", "surname"))
         .withColumn("surname_kind", surname_kind)
         .withColumn("given", F.explode("forms"))
+        .withColumn("place", F.explode("places"))
+        .withColumn("heading", _heading("given", "surname", "place"))
     )
-    printed_names = mentions.select("mention.given", "mention.surname").distinct()
-    by_place = join_by_key(by_name, printed_names, _NAME, "left_semi").withColumn(
-        "place", F.explode("places")
-    )
+    asked = questions.select("heading", "year").distinct()
 
     year = F.col("year")
     of_working_age = (year - F.col("born")).between(*_WORKING_AGES) & (year <= F.col("died"))
+    # Spark's size estimates overlook the dozens of headings per person, so rule out a broadcast.
     return (
-        join_by_key(_questions(mentions).select(_QUESTION).distinct(), by_place, [*_NAME, "place"])
+        asked.join(listed.hint("merge"), "heading")
         .withColumns({"of_working_age": of_working_age, "is_married": year >= F.col("married")})
-        .groupBy(*_QUESTION, "surname_kind", "is_mister", "of_working_age", "is_married")
+        .groupBy("heading", "year", "surname_kind", "is_mister", "of_working_age", "is_married")
         .agg(F.min("person").alias("person"), (F.min("person") < F.max("person")).alias("tied"))
     )
 
 
-def _closest_evidence(mentions: DataFrame, answers: DataFrame, study: Study) -> DataFrame:
+def _closest_evidence(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Each mention's answers at the closest place that has any, described by their kind."""
     # A mention has one answer per place and sort of person, so this window is small.
     same_mention = Window.partitionBy("mention")
-    evidence = join_by_key(_questions(mentions), answers, _QUESTION, nulls_match=True).withColumns(
+    evidence = join_by_key(questions, answers, ["heading", "year"], nulls_match=True).withColumns(
         {
             "closest": F.max("closeness").over(same_mention),
-            "style": given_name_style(F.col("given")),
             "honorific_fits": (F.nullif("honorific", F.lit("")) == "MR") == F.col("is_mister"),
-            "setting": F.struct(
-                F.size("places").alias("detail"),
-                F.array_contains("places", study.directory_town.upper()).alias("in_directory_town"),
-            ),
         }
     )
     contender = F.when(~F.col("honorific_fits").eqNullSafe(False), F.col("person"))
@@ -188,7 +209,7 @@ def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the share of ads in which such evidence was right. Rare kinds lean on broader ones."""
     is_right = F.col("person").eqNullSafe(F.col("first_row"))
     kinds = checkpoint(
-        join_by_key(examples, evidence, "mention")
+        join_by_key(examples.select("mention", "first_row", "ads"), evidence, "mention")
         .groupBy(_KIND)
         .agg(F.sum(is_right.cast("int") * F.col("ads")).alias("right"), F.sum("ads").alias("tried"))
     )

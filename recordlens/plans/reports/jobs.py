@@ -42,7 +42,13 @@ def clean_and_publish(
 ) -> DataFrame:
     """Run the whole cleaning job, from raw sheets to five analysis tables and five map files.
 
-    Returns each output's number of rows, and in how many its most telling column is ``missing``.
+    The tables are ``job_titles``, ``linked_records``, ``ages_at_ad``, ``first_marriages`` and
+    ``age_summary``. The CSV files are ``ads_per_town``, ``top_title_per_town``, ``listing_points``,
+    ``ad_points`` and ``person_points``. Each holds what the job of that name makes.
+
+    Returns:
+        Per stored ``output``, its ``row_count`` and in how many rows the value that it was made to
+        find, such as an age or a position, is ``missing``.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS, "name_fixes")
     run = ReportRun(input_dir, Outputs(spark, output_dir), study)
@@ -66,7 +72,13 @@ def exploration_report(
 ) -> DataFrame:
     """Store the data of the exploratory report's eight charts.
 
-    Returns each chart's number of rows, and how many ``observations`` stand behind it.
+    They show when, where and under which titles people advertised (``ad_year_density``,
+    ``town_frequency``, ``title_frequency``, ``title_trends``), and at what age they did so and
+    married (``age_at_ad_density``, ``marriage_age_density``, ``married_age_curves``,
+    ``ad_or_marriage_first``). Here the axis of the trends spans just the years that occur.
+
+    Returns:
+        Per stored ``chart``, its ``row_count`` and how many ``observations`` stand behind it.
     """
     check_tables(spark, input_dir, "ads", "people")
     run = ReportRun(input_dir, Outputs(spark, output_dir), study)
@@ -92,7 +104,12 @@ def map_report(
 ) -> DataFrame:
     """Publish the point files, and store the map report's five layers and their ``marker_bounds``.
 
-    Returns the legends: the number of ``features`` per layer and colour.
+    ``ads_choropleth`` and ``title_choropleth`` are stored with simplified shapes. The layers
+    ``listing_markers``, ``ad_markers`` and ``person_markers`` are made from the published files, so
+    that the maps show exactly what readers can download.
+
+    Returns:
+        The legends: per ``layer`` and ``color``, the number of ``features``.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS)
     run = ReportRun(input_dir, Outputs(spark, output_dir), study)
@@ -118,7 +135,12 @@ def slide_report(
 ) -> DataFrame:
     """Store the data of the slide deck's six charts and five maps, in the deck's own colours.
 
-    Returns each figure's number of rows and, if its rows are coloured, the ``colors`` in use.
+    The maps are those of ``map_report``. The charts are ``ad_year_density``, ``title_trends``,
+    ``title_frequency`` without its bar of untitled ads, ``age_at_ad_density``,
+    ``marriage_age_density`` and ``ad_or_marriage_first``.
+
+    Returns:
+        Per stored ``figure``, its ``row_count`` and, if its rows are coloured, the ``colors`` used.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS)
     run = ReportRun(input_dir, Outputs(spark, output_dir), study)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
 from recordlens.plans.charts.figures import AGE_AXIS, measure_curves
+from recordlens.plans.inputs import read_state
 from recordlens.plans.lives.ages import ad_ages, event_order, marriage_ages
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
@@ -17,9 +18,10 @@ from recordlens.plans.maps.points import POINT_LAYERS, PointLayer
 from recordlens.plans.towns.counts import town_ad_counts, with_shapes
 from recordlens.plans.towns.publishing import publish_town_layer, simplified_towns
 from recordlens.plans.towns.trades import town_top_titles
-from recordlens.session import checkpoint, run_together
+from recordlens.session import run_together
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import read_table
 
 Stored = dict[str, DataFrame]
@@ -75,14 +77,14 @@ class ReportRun:
 
     def ad_count_file(self) -> Stored:
         """The CSV file of ads per town, with the full shapes."""
-        name, towns = "ads_per_town", self.read("towns")
-        counts = town_ad_counts(self.read("ads"), towns, self.study)
+        name, (ads, towns) = "ads_per_town", self._read_state()
+        counts = town_ad_counts(ads, towns, self.study)
         return {name: publish_town_layer(self.outputs, name, counts, towns)}
 
     def top_title_file(self) -> Stored:
         """The CSV file of leading titles, with simplified shapes."""
-        name, towns = "top_title_per_town", self.read("towns")
-        titles = town_top_titles(self.read("ads"), towns, self.study).drop("n")
+        name, (ads, towns) = "top_title_per_town", self._read_state()
+        titles = town_top_titles(ads, towns, self.study).drop("n")
         shapes = simplified_towns(towns, self.study)
         return {name: publish_town_layer(self.outputs, name, titles, shapes)}
 
@@ -95,8 +97,11 @@ class ReportRun:
         marker_steps = [partial(self._marker_layer, layer, palette) for layer in POINT_LAYERS]
         return self.together(partial(self._town_layers, palette), *marker_steps)
 
+    def _read_state(self) -> tuple[DataFrame, DataFrame]:
+        return read_state(self.outputs.spark, self.input_dir, self.study)
+
     def _town_layers(self, palette: Palette) -> Stored:
-        ads, towns = self.read("ads"), self.read("towns")
+        ads, towns = self._read_state()
         shapes = checkpoint(simplified_towns(towns, self.study))
         shaded = layers.shade_by_count(town_ad_counts(ads, towns, self.study))
         colored = layers.color_by_title(town_top_titles(ads, towns, self.study), palette)

@@ -1,4 +1,8 @@
-"""Jobs that load, export, thin and overlay polygon layers."""
+"""Jobs that load, export, thin and overlay polygon layers.
+
+A point of a layer is identified by its ``town`` and by its places from 1: the ``polygon`` in the
+town, the ``ring`` in the polygon (the outline, then its holes) and the ``position`` in the ring.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +12,13 @@ from recordlens.functions.projection import STATE_PLANE, LambertConic
 from recordlens.operators.geocode import known_positions
 from recordlens.operators.rings import assemble_layer, layer_vertices, shared_borders
 from recordlens.operators.simplify import simplify, simplify_and_repair
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.shapes.addresses import outside_their_town, towns_at
-from recordlens.session import checkpoint, over_all_cores
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.csv_files import flatten_layer, restore_layer
 from recordlens.sources.geojson import parse_features
 from recordlens.sources.outputs import Outputs
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import check_tables, read_table, read_tables
 
 
@@ -22,17 +27,20 @@ def load_boundaries(
 ) -> DataFrame:
     """Load a line-delimited GeoJSON layer of named polygons, setting broken features aside.
 
-    Stores ``boundaries`` and ``rejected_boundaries``. Returns each line's status and, for accepted
-    features, their size and extent.
+    Good features are stored as ``boundaries``, with the geometry type of the towns, and the others
+    as ``rejected_boundaries``, with their raw text and the reason.
+
+    Returns:
+        Per ``line_id``, the ``status``: ``ok``, ``bad_json``, ``no_name``, ``bad_geometry`` or
+        ``bad_ring``. Good features also have their ``town``, their numbers of ``polygons``,
+        ``rings`` and ``points``, and their extent from ``min_x`` to ``max_y``.
     """
     lines = over_all_cores(read_table(spark, input_dir, "boundary_lines"))
     features = checkpoint(parse_features(lines))
     is_ok = F.col("status") == "ok"
     accepted = features.where(is_ok).select("line_id", "town", "geometry", F.lit(crs).alias("crs"))
     rejected = features.where(~is_ok).selectExpr("line_id", "line_text", "status AS reason")
-    outputs = Outputs(spark, output_dir)
-    outputs.replace_table("boundaries", accepted)
-    outputs.replace_table("rejected_boundaries", rejected)
+    Outputs(spark, output_dir).replace_tables(boundaries=accepted, rejected_boundaries=rejected)
 
     measures = {
         "polygons": F.array_size("geometry"),
@@ -46,10 +54,15 @@ def load_boundaries(
 def town_wkt_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, crs: str = STATE_PLANE.crs
 ) -> DataFrame:
-    """Export the town layer as the CSV output ``towns``, and list the points that load from it."""
+    """Export the town layer as the CSV output ``towns``, and load it again without loss.
+
+    Shapes are written as well-known text with every digit, which any mapping software can read.
+
+    Returns:
+        Every point that was read back, closing points included, with its ``x``, ``y`` and ``crs``.
+    """
     check_tables(spark, input_dir, "towns")
-    towns = over_all_cores(read_table(spark, input_dir, "towns"))
-    flat = flatten_layer(towns).withColumn("crs", F.lit(crs))
+    flat = flatten_layer(_read_towns(spark, input_dir)).withColumn("crs", F.lit(crs))
     loaded = restore_layer(Outputs(spark, output_dir).replace_csv("towns", flat), "town")
     vertices = layer_vertices(loaded.withColumn("label", F.struct("town", "crs")), "label")
     return vertices.select("shape.town", "polygon", "ring", "position", "x", "y", "shape.crs")
@@ -60,7 +73,11 @@ def simplify_towns(
 ) -> DataFrame:
     """Thin the town layer to a share of its removable points, keeping shared borders shared.
 
-    Stores the layer as ``simplified_towns``, and returns the kept points at their original places.
+    Points where borders meet always stay, and of the others those that matter most for the area.
+    Every ring keeps at least a triangle. The layer is stored as ``simplified_towns``.
+
+    Returns:
+        The points that were kept, at their original places and with their ``x`` and ``y``.
     """
     kept = checkpoint(simplify(read_table(spark, input_dir, "towns"), "town", study.keep_share))
     Outputs(spark, output_dir).replace_table("simplified_towns", assemble_layer(kept, "town"))
@@ -72,8 +89,12 @@ def simplify_with_repair(
 ) -> DataFrame:
     """Thin the town layer for publication: smooth, without tiny shapes or crossing borders.
 
-    Stores the layer as ``publication_towns``, and returns the kept points at their original places.
-    Those that had to be put back to keep the map valid are marked as ``restored``.
+    Unlike ``simplify_towns`` it prefers gentle bends to spikes and lets specks and ponds vanish,
+    though never a whole town. The layer is stored as ``publication_towns``.
+
+    Returns:
+        The points that were kept, at their original places. Those that had to be put back to keep
+        borders from crossing are marked as ``restored``.
     """
     kept = simplify_and_repair(read_table(spark, input_dir, "towns"), "town", study.keep_share)
     Outputs(spark, output_dir).replace_table("publication_towns", assemble_layer(kept, "town"))
@@ -81,15 +102,27 @@ def simplify_with_repair(
 
 
 def town_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find which towns share a border, and how long each shared border is."""
-    borders = shared_borders(read_table(spark, input_dir, "towns"), "town")
+    """Find which towns share a border, and how long each shared border is.
+
+    Returns:
+        Each ``town_a`` and later ``town_b`` with their number of common ``segments`` and the length
+        of these, ``border_m``. Towns that touch only at a point are not neighbours.
+    """
+    borders = shared_borders(_read_towns(spark, input_dir), "town")
     return borders.withColumnsRenamed({"a": "town_a", "b": "town_b", "length": "border_m"})
 
 
 def points_in_towns(
     spark: SparkSession, input_dir: str, projection: LambertConic = STATE_PLANE
 ) -> DataFrame:
-    """Lay the gazetteer's points over the town layer, and find the town that each lies in."""
+    """Lay the gazetteer's points over the town layer, and find the town that each lies in.
+
+    Only the position counts, not the text of the address. A point in a hole lies outside, and one
+    exactly on a border goes to the first town by name.
+
+    Returns:
+        Per ``address_key``, its ``x`` and ``y`` in the layer's plane, and the ``town`` or null.
+    """
     gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
     located = towns_at(known_positions(gazetteer), towns, projection)
     return located.select("address_key", "x", "y", "town")
@@ -101,6 +134,16 @@ def misplaced_addresses(
     study: Study = DEFAULT_STUDY,
     projection: LambertConic = STATE_PLANE,
 ) -> DataFrame:
-    """List the gazetteer's addresses whose position lies outside the town that they name."""
+    """List the gazetteer's addresses whose position lies outside the town that they name.
+
+    These are the entries to look up again: a lookup service has most likely guessed them wrong.
+
+    Returns:
+        ``address_key``, ``lon``, ``lat``, the ``named_town``, and the ``found_town`` or null.
+    """
     gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
     return outside_their_town(known_positions(gazetteer), towns, projection, study)
+
+
+def _read_towns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return over_all_cores(read_table(spark, input_dir, "towns"))

@@ -1,14 +1,15 @@
-"""Jobs on whole sheets."""
+"""Jobs on whole sheets: loading, exporting and checking them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.sheets.quality import disagreements, profile_columns, without_retyped_rows
-from recordlens.session import checkpoint
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.raw_files import read_raw_files
 from recordlens.sources.schemas import SHEETS
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
 from recordlens.sources.tables import read_table, table_path
 
@@ -16,7 +17,11 @@ from recordlens.sources.tables import read_table, table_path
 def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Turn CSV sheets and a GeoJSON town layer into the input tables of all other jobs.
 
-    Returns each table's number of rows. A table that already exists is an error.
+    The input folder holds any of ``<table>.csv`` and ``towns.geojsonl``, as files or folders. A
+    table that already exists in the output folder is an error.
+
+    Returns:
+        Each imported ``table`` with its ``row_count``.
     """
     tables = read_raw_files(spark, input_dir)
     if not tables:
@@ -32,38 +37,63 @@ def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 def load_ad_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load hand-typed CSV sheets of ads, setting broken lines aside.
 
-    Stores ``accepted_ads`` and ``rejected_lines``, and returns every line with its status. A line
-    that was delivered twice counts once.
+    Headers and empty lines are skipped, and a line that was delivered twice counts once. Good lines
+    are stored as ``accepted_ads``, and the others as ``rejected_lines`` with their raw text.
+
+    Returns:
+        Per ``file_name`` and ``line_no``, the ``status`` (``ok``, ``bad_fields`` or ``bad_year``)
+        and, for good lines, the cleaned columns of an ad.
     """
     lines = read_table(spark, input_dir, "ad_lines").dropDuplicates(LINE_KEY)
     parsed = checkpoint(parse_ad_lines(lines))
     outputs = Outputs(spark, output_dir)
-    outputs.replace_table("accepted_ads", accepted_ads(parsed))
-    outputs.replace_table("rejected_lines", rejected_lines(parsed))
+    outputs.replace_tables(accepted_ads=accepted_ads(parsed), rejected_lines=rejected_lines(parsed))
     return parsed.drop("line_text")
 
 
 def people_csv_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the cleaned people sheet as the CSV output ``people``, and load it again."""
+    """Export the cleaned people sheet as the CSV output ``people``, and load it again.
+
+    Returns:
+        The sheet as read back. Quotes, commas, backslashes, line breaks and nulls all survive.
+    """
     outputs = Outputs(spark, output_dir)
     outputs.replace_csv("people", read_table(spark, input_dir, "people"))
     return outputs.read_csv("people", SHEETS["people"])
 
 
 def distinct_ads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Remove ads that were typed more than once, keeping the first and counting the copies."""
+    """Remove ads that were typed more than once, keeping the first and counting the copies.
+
+    Returns:
+        One row per set of ads whose cleaned cells are all equal, with the least ``row_id`` of the
+        set and its size, ``copies``.
+    """
     return without_retyped_rows(read_table(spark, input_dir, "ads"))
 
 
 def conflicting_research(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the facts on which the rows of a person who was researched twice disagree."""
+    """List the facts on which the rows of a person who was researched twice disagree.
+
+    A fact that one row lacks is no conflict, and free text is not compared.
+
+    Returns:
+        Per ``name_id`` and ``field``, the number of ``versions``, and the ``first_version`` and
+        ``last_version`` in code point order.
+    """
     people = read_table(spark, input_dir, "people")
     return disagreements(people.drop("row_id", "relatives", "notes"), "name_id")
 
 
 def sheet_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile every typed column of the four source sheets, for a codebook."""
+    """Profile every typed column of the four source sheets, for a codebook.
+
+    Returns:
+        Per ``sheet`` and ``column_name``: the ``row_count``, the ``missing`` cells, the exact
+        number of ``distinct_values``, and their ``min_length`` and ``max_length``.
+    """
     names = ("ads", "people", "listings", "ad_links")
-    return profile_columns({n: read_table(spark, input_dir, n).drop("row_id") for n in names})
+    sheets = {name: read_table(spark, input_dir, name).drop("row_id") for name in names}
+    return profile_columns({name: over_all_cores(sheet) for name, sheet in sheets.items()})

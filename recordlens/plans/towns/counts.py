@@ -44,17 +44,6 @@ def town_ad_counts(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
     return for_every_town(towns, ad_counts(ads, study))
 
 
-def add_new_ads(counts: DataFrame, new_ads: DataFrame, study: Study) -> DataFrame:
-    """Raise each town's ``added`` and ``number`` by its count of new ads."""
-    merged = counts.join(ad_counts(new_ads, study).toDF("city", "new"), "city", "left")
-    return merged.withColumns(
-        {
-            "added": F.col("added") + F.zeroifnull("new"),
-            "number": F.coalesce(F.col("number") + F.col("new"), "number", "new"),
-        }
-    ).drop("new")
-
-
 def unknown_towns(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
     """Town keys that match no town, with the towns one slip away and the busiest of those."""
     counts = ad_counts(ads, study)

@@ -1,21 +1,24 @@
-"""Jobs that sum up the ads of one state by town."""
+"""Jobs that sum up the ads of one state by town.
+
+Ads meet the town layer by name, through their *town key*: the typed city, with the study's aliases
+applied, in upper case. A town without ads has null measures rather than zeros, which maps draw as
+"no data". Ads of unknown towns are left out; ``unmatched_towns`` accounts for them.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordlens.functions.geometry import wkt_point_count
-from recordlens.plans.towns.counts import (
-    add_new_ads,
-    approximate_advertisers,
-    town_ad_counts,
-    unknown_towns,
-)
+from recordlens.plans.inputs import read_state
+from recordlens.plans.towns.counts import approximate_advertisers, town_ad_counts, unknown_towns
 from recordlens.plans.towns.publishing import publish_town_layer, simplified_towns
+from recordlens.plans.towns.refresh import merge_new_lines
 from recordlens.plans.towns.trades import title_mix, town_top_titles, trade_regions
+from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
-from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines
-from recordlens.sources.tables import read_table, read_tables
+from recordlens.sources.tables import read_table
 
 
 def ads_per_town(
@@ -23,9 +26,12 @@ def ads_per_town(
 ) -> DataFrame:
     """Count the ads of every town, and publish the counts with the town shapes.
 
-    Stores the CSV output ``ads_per_town``, and returns it with each shape's number of points.
+    The CSV output ``ads_per_town`` has the full shapes as well-known text.
+
+    Returns:
+        Per ``city``, its ``number`` of ads and the number of ``points`` in its published shape.
     """
-    ads, towns = read_tables(spark, input_dir, "ads", "towns")
+    ads, towns = read_state(spark, input_dir, study)
     counts = town_ad_counts(ads, towns, study)
     published = publish_town_layer(Outputs(spark, output_dir), "ads_per_town", counts, towns)
     return published.select("city", "number", wkt_point_count("geometry").alias("points"))
@@ -36,12 +42,16 @@ def top_title_per_town(
 ) -> DataFrame:
     """Find the most common trade of every town, and publish it with simplified town shapes.
 
-    Stores the CSV output ``top_title_per_town``, and returns the titles with their counts.
+    A tie goes to the first title in code point order. The CSV output ``top_title_per_town`` has the
+    shapes of ``simplify_towns`` as well-known text, and ``top_title_counts`` keeps the counts.
+
+    Returns:
+        Per ``city``, its leading ``job_title`` and how often that is claimed there, ``n``.
     """
-    ads, towns = read_tables(spark, input_dir, "ads", "towns")
+    ads, towns = read_state(spark, input_dir, study)
     outputs = Outputs(spark, output_dir)
-    top_titles = outputs.replace_table("top_title_counts", town_top_titles(ads, towns, study))
-    shapes = simplified_towns(towns, study)
+    count = partial(outputs.replace_table, "top_title_counts", town_top_titles(ads, towns, study))
+    top_titles, shapes = run_together(spark, [count, partial(simplified_towns, towns, study)])
     publish_town_layer(outputs, "top_title_per_town", top_titles.drop("n"), shapes)
     return top_titles
 
@@ -51,52 +61,59 @@ def refresh_town_counts(
 ) -> DataFrame:
     """Fold newly transcribed sheets into the stored ad counts per town.
 
-    The output ``town_counts`` holds the ``counts`` and a ledger of the ``merged_lines`` of each
-    file. The first run starts it from the ads. The two change together, so no line is ever added
-    twice, and lines that reach a file later are still picked up.
-    """
-    ads, lines, towns = read_tables(spark, input_dir, "ads", "ad_lines", "towns")
-    outputs = Outputs(spark, output_dir)
-
-    def store(counts: DataFrame, merged_lines: DataFrame) -> str:
-        with outputs.replacing("town_counts") as path:
-            counts.write.parquet(f"{path}/counts")
-            merged_lines.write.parquet(f"{path}/merged_lines")
-        return path
+    The first run starts the output ``town_counts`` from the ads. Every run then adds the good lines
+    of ``ad_lines`` that were not merged before, so a rerun adds nothing twice.
 
-    start = town_ad_counts(ads, towns, study).select(
-        "city", F.col("number").alias("old_number"), F.lit(0).cast("long").alias("added"), "number"
-    )
-    no_lines = lines.select(LINE_KEY).limit(0)
-    before = outputs.current_path("town_counts") or store(start, no_lines)
-    counts = spark.read.schema(start.schema).parquet(f"{before}/counts")
-    merged = spark.read.schema(no_lines.schema).parquet(f"{before}/merged_lines")
-
-    new_lines = lines.dropDuplicates(LINE_KEY).join(merged, LINE_KEY, "left_anti")
-    refreshed = add_new_ads(counts, accepted_ads(parse_ad_lines(new_lines)), study)
-    after = store(refreshed, merged.unionByName(new_lines.select(LINE_KEY)))
-    return spark.read.schema(start.schema).parquet(f"{after}/counts")
+    Returns:
+        Per ``city``, the ``old_number`` from the ads, those ``added`` since, and the ``number``.
+    """
+    ads, towns = read_state(spark, input_dir, study)
+    first_counts = town_ad_counts(ads, towns, study)
+    lines = read_table(spark, input_dir, "ad_lines")
+    return merge_new_lines(Outputs(spark, output_dir), "town_counts", first_counts, lines, study)
 
 
 def unmatched_towns(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Report the town spellings whose ads vanish from the maps, and suggest an alias for each."""
-    return unknown_towns(*read_tables(spark, input_dir, "ads", "towns"), study)
+    """Report the town spellings whose ads vanish from the maps, and suggest an alias for each.
+
+    Returns:
+        Per unknown ``town_key``, its ``ads``, the number of ``candidates`` among the towns that are
+        one typing slip away, and the one of these with most ads as the ``suggestion``.
+    """
+    return unknown_towns(*read_state(spark, input_dir, study), study)
 
 
 def advertisers_per_town_approx(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate how many different advertisers each town had, and the state as a whole."""
-    return approximate_advertisers(read_table(spark, input_dir, "ads"), study)
+    """Estimate how many different advertisers each town had, and the state as a whole.
+
+    Labels are counted as typed, with HyperLogLog sketches whose standard error is under a percent.
+
+    Returns:
+        ``scope`` (``town`` or ``state``), ``place``, the exact number of labelled ``ads`` and the
+        estimated ``advertisers``. Someone who advertised in two towns counts once for the state.
+    """
+    return approximate_advertisers(read_table(spark, input_dir, "ads", state=study.state), study)
 
 
 def title_mix_by_town(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Count every trade per town and decade, to show regional habits changing over time."""
-    return title_mix(read_table(spark, input_dir, "ads"), study)
+    """Count every trade per town and decade, to show regional habits changing over time.
+
+    Returns:
+        Per ``town_key``, known or not, ``decade`` and ``job_title``: the count ``n``, its ``share``
+        in that town and decade, and ``is_top`` for the one title that leads there.
+    """
+    return title_mix(read_table(spark, input_dir, "ads", state=study.state), study)
 
 
 def title_regions(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Merge neighbouring towns with the same leading trade into contiguous regions."""
-    return trade_regions(*read_tables(spark, input_dir, "ads", "towns"), study)
+    """Merge neighbouring towns with the same leading trade into contiguous regions.
+
+    Returns:
+        Per ``city`` with a leading ``job_title``, its ``region`` as named by the first town in it,
+        and the number of ``region_towns``.
+    """
+    return trade_regions(*read_state(spark, input_dir, study), study)

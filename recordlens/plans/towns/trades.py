@@ -10,8 +10,8 @@ from recordlens.operators.rings import shared_borders
 from recordlens.operators.summaries import leader, leaders
 from recordlens.plans.towns.counts import for_every_town, in_state
 from recordlens.plans.trades.titles import split_titles
-from recordlens.session import checkpoint
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 
 def title_counts(ads: DataFrame, study: Study, *by: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs on job titles."""
+"""Jobs on job titles. An ad lists its trades in one cell, in the spelling of its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +13,34 @@ from recordlens.sources.tables import read_table
 
 
 def job_titles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Turn each ad's list of trades into one row per ad and canonical title."""
+    """Turn each ad's list of trades into one row per ad and canonical title.
+
+    Only the study's ``title_spellings`` are changed; any other title stays as it was typed.
+
+    Returns:
+        The ad's columns, with one title in ``job_title`` and its ``position`` in the list. An ad
+        without a title keeps one row.
+    """
     titled = split_titles(read_table(spark, input_dir, "ads"), study)
     return titled.select("row_id", "position", *AD_FIELDS.names)
 
 
 def title_pairs(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Measure which trades are advertised together."""
+    """Measure which trades are advertised together.
+
+    Returns:
+        Each ``title_a`` and later ``title_b`` that share an ad, the ads with both (``together``)
+        and with each (``ads_a``, ``ads_b``), and the Jaccard index of the two, ``overlap``.
+    """
     return titles_advertised_together(read_table(spark, input_dir, "ads"), study)
 
 
 def misspelt_titles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Suggest further title spellings for the study: rare titles that look like common ones."""
+    """Suggest further title spellings for the study: rare titles that look like common ones.
+
+    Titles look alike if their letters, case aside, are equal or one typing slip apart.
+
+    Returns:
+        ``job_title`` with its count ``n``, and the ``suggestion`` with its count ``suggestion_n``.
+    """
     return spelling_variants(read_table(spark, input_dir, "ads"), study)

@@ -9,8 +9,8 @@ from recordlens.operators.cleaning import split_rows
 from recordlens.operators.joins import enrich
 from recordlens.operators.spelling import one_edit_join
 from recordlens.operators.summaries import leaders
-from recordlens.session import checkpoint
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 
 def split_titles(ads: DataFrame, study: Study) -> DataFrame:

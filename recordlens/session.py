@@ -1,22 +1,22 @@
-"""Spark sessions, and the shared folder in which jobs keep intermediate results."""
+"""Spark sessions, and running independent steps in one of them side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULTS = {
+# What has to be fixed before a session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# What applies unless the cluster or the caller has chosen otherwise.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The streams remember every key that they have seen, which is more than a heap can hold.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,51 +31,13 @@ def build_session(
 ) -> SparkSession:
     """Start a session suited to the jobs. Any other session with adaptive execution will do."""
     conf = SparkConf().setAppName("recordlens")
-    conf.setAll(list({**_DEFAULTS, **(settings or {})}.items()))
+    conf.setAll(list({**_START_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="recordlens-"))
-    return context.getCheckpointDir()
-
-
-def fresh_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
-    """``checkpoint`` independent tables side by side."""
-    spark = tables[0].sparkSession
-    shared_folder(spark)
-    return run_together(spark, [table.checkpoint for table in tables])
-
-
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores, ahead of heavy work per row.
-
-    Any large table has enough splits, and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for key in _DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _DEFAULTS[key])
+    return spark
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

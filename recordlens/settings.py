@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from pathlib import Path
+from typing import Self
 
 # Spellings of trades as they are typed, each with its canonical title.
 TITLE_SPELLINGS = {
@@ -16,8 +17,17 @@ TITLE_SPELLINGS = {
 }
 
 
+class JsonSettings:
+    """Settings that can be kept in a file."""
+
+    @classmethod
+    def from_json(cls, path: str) -> Self:
+        """Read the attributes from a JSON object. Those that it leaves out keep their defaults."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 @dataclass(frozen=True)
-class Study:
+class Study(JsonSettings):
     """Everything that a job needs to know beyond its tables.
 
     Attributes:
@@ -56,10 +66,12 @@ class Study:
     spread_factor: float = 0.002
     seed: int = 0
 
-    @classmethod
-    def from_json(cls, path: str) -> "Study":
-        """Read a study from a JSON object; attributes that it leaves out keep their defaults."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+    def __post_init__(self) -> None:
+        if not 0 <= self.keep_share <= 1:
+            raise ValueError(f"keep_share must lie between 0 and 1, not {self.keep_share}")
+        for attribute in fields(self):
+            if attribute.type == Sequence[str] and isinstance(getattr(self, attribute.name), str):
+                raise ValueError(f"{attribute.name} must be a list of texts, not a single one")
 
 
 DEFAULT_STUDY = Study()

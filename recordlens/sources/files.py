@@ -22,3 +22,7 @@ class Files:
     def touch(self, path: str) -> None:
         """Make an empty file, unless it exists."""
         self._system.createNewFile(self._path(path))
+
+    def remove_at_exit(self, path: str) -> None:
+        """Have a scratch folder that this run has just made removed when the application ends."""
+        self._system.deleteOnExit(self._path(path))

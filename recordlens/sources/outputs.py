@@ -6,19 +6,23 @@ until the new ones are complete, a job that stops halfway leaves no partial or d
 table can be replaced by rows that are computed from it. An output has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordlens.session import fresh_folder
+from recordlens.session import run_together
 from recordlens.sources.csv_files import read_csv, write_csv
 from recordlens.sources.files import Files
+from recordlens.sources.scratch import fresh_folder
 
 _MARKER = "_SUCCESS"
+_log = logging.getLogger(__name__)
 
 
 class Outputs:
@@ -30,7 +34,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder or fresh_folder(spark))
+        self.folder = str(folder or fresh_folder(spark, "output"))
         self._files = Files(spark, self.folder)
         self._last_stored: dict[str, int] = {}
 
@@ -40,6 +44,11 @@ class Outputs:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``replace_table`` for several independent tables, side by side."""
+        steps = [partial(self.replace_table, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, steps)))
+
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as CSV in place of any earlier ones, and return what was stored."""
         with self.replacing(name) as path:
@@ -75,9 +84,11 @@ class Outputs:
         """
         number = max(self._versions(name), default=0) + 1
         path = self._version_path(name, number)
+        self._last_stored.pop(name, None)
         yield path
         self._files.touch(f"{path}/{_MARKER}")
         self._last_stored[name] = number
+        _log.info("Stored %s in %s", name, path)
 
     def _version_path(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/v{number:06d}"

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder called ``<table>.parquet`` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import clean_cells
 from recordlens.sources.schemas import SHEETS, TABLES, SchemaError, schema_problems
@@ -11,10 +12,20 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema. Hand-typed sheets come with their cells cleaned."""
+def read_table(spark: SparkSession, input_dir: str, name: str, /, **cells: str) -> DataFrame:
+    """Read a table under its declared schema. Hand-typed sheets come with their cells cleaned.
+
+    Keywords such as ``state="MA"`` keep only the rows with exactly that cell. Unlike a later filter
+    on the cleaned value, they reach the files, which can then skip whole row groups.
+    """
     rows = spark.read.schema(TABLES[name]).parquet(table_path(input_dir, name))
-    return clean_cells(rows) if name in SHEETS else rows
+    for column, value in cells.items():
+        rows = rows.where(F.col(column).contains(value))
+    if name in SHEETS:
+        rows = clean_cells(rows)
+    for column, value in cells.items():
+        rows = rows.where(F.col(column) == value)
+    return rows
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:

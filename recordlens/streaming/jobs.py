@@ -7,14 +7,18 @@ sets a watermark. Each returns the state of its output when the stream has ended
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import geocode_stream, known_positions
+from recordlens.functions.places import text_key
+from recordlens.operators.geocode import geocode, known_positions
+from recordlens.operators.joins import estimated_counts
 from recordlens.operators.summaries import leaders
-from recordlens.plans.maps.points import LISTING_POINTS, directory_entries, mapped_listings
+from recordlens.plans.maps.listings import directory_entries, mapped_listings
+from recordlens.plans.maps.points import LISTING_POINTS
 from recordlens.plans.towns.counts import for_every_town, in_state
 from recordlens.plans.towns.trades import title_counts
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
 from recordlens.sources.tables import read_table, read_tables, stream_table
 from recordlens.streaming.copies import thin_copies
@@ -28,7 +32,11 @@ def stream_sheet_intake(
 ) -> DataFrame:
     """Take in sheet lines as they arrive, each once, as ``accepted_ads`` or ``rejected_lines``.
 
-    Returns for each file its numbers of lines by outcome, and the years that its ads span.
+    Lines are judged as by ``load_ad_sheets``, and a rejected one keeps its raw text and the reason.
+
+    Returns:
+        Per ``file_name``, its numbers of ``accepted``, ``bad_fields`` and ``bad_year`` lines, and
+        the ``first_year`` and ``last_year`` of its ads.
     """
     lines = stream_table(spark, input_dir, "ad_lines", pace.files_per_batch)
     parsed = parse_ad_lines(thin_copies(lines))
@@ -58,7 +66,11 @@ def stream_ads_per_town(
     study: Study = DEFAULT_STUDY,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep every town's number of ads and their span of years current, in ``town_ad_totals``."""
+    """Keep every town's number of ads and their span of years current, in ``town_ad_totals``.
+
+    Returns:
+        Per ``city``, the ``number`` of ``ads_per_town``, and the ``first_year`` and ``last_year``.
+    """
     ads = stream_table(spark, input_dir, "ads", pace.files_per_batch)
     totals = (
         in_state(ads, study)
@@ -89,6 +101,9 @@ def stream_top_title_per_town(
     """Keep every town's leading trade current, in ``town_leaders``.
 
     Counts only grow, so a town's new leader is the old one or a title that the batch has changed.
+
+    Returns:
+        Per ``city``, the ``job_title`` and its count ``n``, as in ``top_title_per_town``.
     """
     ads = stream_table(spark, input_dir, "ads", pace.files_per_batch)
     stored = keep_current(
@@ -108,15 +123,21 @@ def stream_listing_points(
     study: Study = DEFAULT_STUDY,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append each distinct directory entry once to ``directory_points``, as a labelled point."""
+    """Append each distinct directory entry once to ``directory_points``, as a labelled point.
+
+    The points get no noise, since its amount would depend on entries that have not arrived yet.
+
+    Returns:
+        ``name``, ``job_title``, ``street_address``, ``year``, ``lon``, ``lat`` and ``popup``.
+    """
     listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
     arriving = thin_copies(stream_table(spark, input_dir, "listings", pace.files_per_batch))
     entry = ["name", "job_title", "street_address", "year"]
-    located = geocode_stream(
+    located = geocode(
         mapped_listings(directory_entries(arriving, study), study).dropDuplicates(entry),
         "street_address",
-        known_positions(gazetteer),
-        so_far=directory_entries(listings, study),
+        checkpoint(known_positions(gazetteer)),
+        counts=estimated_counts(directory_entries(listings, study), text_key("street_address")),
     )
     points = LISTING_POINTS.label(located).select(*entry, "lon", "lat", "popup")
     (stored,) = append_once(Outputs(spark, output_dir), pace, directory_points=points)
@@ -126,13 +147,22 @@ def stream_listing_points(
 def stream_geocoder_outcomes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a lookup service's replies per UTC hour and status current, in ``hourly_replies``."""
+    """Keep a lookup service's replies per UTC hour and status current, in ``hourly_replies``.
+
+    This shows when a long geocoding run starts to fail. A late reply counts in its own hour.
+
+    Returns:
+        Per ``hour_start`` and ``status``, the distinct ``replies`` and how many ``located`` their
+        address. A body without a readable status has the status ``UNREADABLE``.
+    """
     log = stream_table(spark, input_dir, "geocoder_replies", pace.files_per_batch)
     seconds = F.unix_seconds("fetched_at")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR)))
+    parsed = parse_replies(log).select("reply_id", hour_start.alias("hour_start"), "status", "good")
     totals = (
-        parse_replies(thin_copies(log).dropDuplicates(["reply_id"]))
-        .groupBy(hour_start.alias("hour_start"), "status")
+        thin_copies(parsed)
+        .dropDuplicates(["reply_id"])
+        .groupBy("hour_start", "status")
         .agg(F.count("*").alias("replies"), F.count_if("good").alias("located"))
     )
     return keep_current(

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame, input_rows
 GAZETTEER = [
     "Fennelburg, MA", "Mill St, Fennelburg, MA", "10 Mill St, Fennelburg, MA",
     "40 Mill Street, Fennelburg, MA", "7 Old Ferry Lane, Fennelburg, MA", "Fennelburg, VT",
-    "somewhere",
+    "somewhere", "3 Kiln Row, Tarnhill, MA", "3 Kiln Row, Fennelburg, MA",
 ]
 ANSWERS = [
     ("10  mill st", "Fennelburg", "MA", "exact", "10 MILL ST, FENNELBURG, MA", 0),
@@ -27,6 +27,9 @@ ANSWERS = [
     ("behind Mr. Awl's forge", "Fennelburg", "MA", "town", "FENNELBURG, MA", 0),
     (None, "Fennelburg", "MA", "town", "FENNELBURG, MA", 0),
     ("10 Mill St", "Elsewhere", "MA", "none", None, None),
+    ("40 Mill St.", None, "MA", "house", "40 MILL STREET, FENNELBURG, MA", 0),
+    ("40 Mill St.", None, "VT", "none", None, None),
+    ("3 Kiln Row", None, "MA", "none", None, None),
     (None, None, None, "none", None, None),
 ]
 PARTS = "address string, city string, state string"

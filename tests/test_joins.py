@@ -4,20 +4,15 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordlens.operators.geocode import geocode, known_positions
-from recordlens.operators.joins import (
-    enrich,
-    hot_keys,
-    join_by_key,
-    salted_enrich,
-    salted_left_join,
-)
+from recordlens.operators.joins import enrich, join_by_key, salted_enrich, salted_join
 from recordlens.operators.spelling import one_edit_join
 from tests.support import assert_same_rows, frame, session_settings
 
 
-def test_a_hot_address_is_split_when_the_gazetteer_is_too_large_to_broadcast(spark, capsys):
+def test_adaptive_execution_splits_a_hot_key_in_a_join_with_an_aggregate(spark, capsys):
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -25,11 +20,11 @@ def test_a_hot_address_is_split_when_the_gazetteer_is_too_large_to_broadcast(spa
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "string(if(id % 3 = 0, 0, id)) AS address", "md5(string(id)) AS filler"
+        "string(if(id % 3 = 0, 0, id)) AS address_key", "md5(string(id)) AS filler"
     )
     gazetteer = spark.range(60_000).selectExpr("string(id) AS address", "1d AS lon", "2d AS lat")
     with session_settings(spark, scaled_down):
-        located = geocode(rows, "address", known_positions(gazetteer))
+        located = enrich(rows, known_positions(gazetteer), "address_key")
         assert [row.lon for row in located.collect()] == [1.0] * 60_000
         located.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -50,8 +45,8 @@ def test_keys_of_different_types_are_refused(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("rows_per_task", [1, 7, 1000])
-def test_salting_changes_no_row_of_a_left_join(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_part", [1, 7, 1000])
+def test_salting_changes_no_row_of_a_join(spark, rows_per_part):
     rng = random.Random(1)
 
     def keys(count):
@@ -59,11 +54,38 @@ def test_salting_changes_no_row_of_a_left_join(spark, rows_per_task):
 
     left = frame(spark, "a int, key int", keys(40))
     right = frame(spark, "b int, key int", keys(200))
-    hot = hot_keys(right, "key", rows_per_task)
-    salted = salted_left_join(left, right, "key", hot, spread_by="b")
-    assert_same_rows(salted, left.join(right, "key", "left"))
+    in_left, in_right = (side.groupBy("key").count() for side in (left, right))
+    salting = {"left_counts": in_left, "right_counts": in_right, "rows_per_part": rows_per_part}
+    for how in ("inner", "left"):
+        salted = salted_join(left, right, "key", how, **salting)
+        assert_same_rows(salted, left.join(right, "key", how))
     table = left.groupBy("key").max("a")
-    assert_same_rows(salted_enrich(right, table, "key", hot), right.join(table, "key", "left"))
+    salted = salted_enrich(right, table, "key", counts=in_right, rows_per_part=rows_per_part)
+    assert_same_rows(salted, right.join(table, "key", "left"))
+
+
+def largest_share_of_a_task(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_and_missing_addresses_are_shared_out_evenly(spark):
+    rows = spark.range(1_500_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS address"
+    )
+    gazetteer = frame(spark, "address string, lon double, lat double", [("HOT", 1.0, 2.0)])
+    assert largest_share_of_a_task(geocode(rows, "address", known_positions(gazetteer))) < 0.2
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("lefts", "rights"), [(300_000, 3), (3, 300_000), (24_000, 24_000)])
+def test_a_key_that_is_hot_on_either_side_is_shared_out_evenly(spark, lefts, rights):
+    left, right = (
+        spark.range(size).selectExpr(f"id AS {name}", "if(id % 3 = 0, 0, id) AS key")
+        for name, size in (("a", lefts), ("b", rights))
+    )
+    assert largest_share_of_a_task(salted_join(left, right, "key", "left")) < 0.25
 
 
 def one_edit_apart(a: str, b: str) -> bool:

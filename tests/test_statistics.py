@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordlens.operators.density import kernel_density
-from recordlens.operators.ordering import count_changes, number_rows, running_total
+from recordlens.operators.ordering import count_changes, number_rows, row_at, running_total
 from recordlens.operators.summaries import describe, leaders, rescale, value_counts
 from tests.support import assert_same_rows, frame
 
@@ -37,6 +37,13 @@ def test_numbering_within_groups_and_overall(spark, events):
     assert_same_rows(number_rows(rows, ["t"], "n"), [(*event, event[1] + 1) for event in events])
 
 
+@pytest.mark.parametrize("rows_in_memory", [0, 1000])
+def test_picking_a_row_by_its_place(spark, events, rows_in_memory):
+    rows = frame(spark, "g string, t int, v int", events[::-1])
+    for place in (1, 457, len(events)):
+        assert tuple(row_at(rows, ["t"], place, rows_in_memory)) == events[place - 1]
+
+
 def test_changes_are_counted_across_partitions(spark, events):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     assert_same_rows(
