@@ -41,6 +41,11 @@ def exclude(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     return rows.where(F.isnotnull(column) & ~F.col(column).isin(list(values)))
 
 
+def exclude_matching(rows: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Drop the rows in which a column holds a match of a regular expression. Nulls stay."""
+    return rows.where(F.isnull(column) | ~F.col(column).rlike(pattern))
+
+
 def fill_by_key(rows: DataFrame, column: str, key: str, values: Mapping[str, str]) -> DataFrame:
     """Fill a column's nulls in the rows whose key implies a value. Other nulls stay."""
     return rows.withColumn(column, F.coalesce(column, look_up(key, values)))

@@ -21,6 +21,7 @@ def kernel_density(
     value: str,
     span: tuple[float, float] | None = None,
     bins_per_bandwidth: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One density per ``curve`` with two finite values or more, all on one evenly spaced grid.
 
@@ -31,11 +32,12 @@ def kernel_density(
         span: Limits that the grid covers at least. They never drop a value.
         bins_per_bandwidth: If given, values are first gathered into bins this fine, which bounds
             the number of kernels. With 32 the curves are within a percent of the exact ones.
+        weight: A column that tells how many equal values each row stands for.
 
     Returns:
         The ``curve`` column, ``n``, ``i``, ``x``, ``bandwidth`` and ``density``.
     """
-    counts = value_counts(rows, curve, value)
+    counts = value_counts(rows, curve, value, weight)
     described = describe(counts, curve, {"q1": 0.25, "q3": 0.75}).where(F.col("n") >= 2)
     curves = described.select(curve, "n", "least", _rule_of_thumb().alias("bandwidth"))
     kernels = join_by_key(counts, curves, curve, nulls_match=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
 from recordlens.operators.joins import salted_enrich
+from recordlens.operators.summaries import row_count
 
 
 def known_positions(gazetteer: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def geocode(
 
 def address_counts(rows: DataFrame, address: Column | str, weight: str | None = None) -> DataFrame:
     """Each ``address_key`` with its number of ``rows``, or with the sum of their weights."""
-    count = F.sum(weight) if weight else F.count("*")
-    return rows.groupBy(text_key(address).alias("address_key")).agg(count.alias("rows"))
+    return rows.groupBy(text_key(address).alias("address_key")).agg(row_count(weight).alias("rows"))
 
 
 def positions_in_use(counts: DataFrame, positions: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def bounding_box(points: DataFrame, padding: float = 0.0, weight: str | None = N
         return F.when(F.min(axis) == F.max(axis), padding).otherwise(0.0)
 
     return with_position(points).agg(
-        (F.zeroifnull(F.sum(weight)) if weight else F.count("*")).alias("markers"),
+        row_count(weight).alias("markers"),
         (F.min("lon") - margin("lon")).alias("west"),
         (F.min("lat") - margin("lat")).alias("south"),
         (F.max("lon") + margin("lon")).alias("east"),

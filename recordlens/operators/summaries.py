@@ -11,6 +11,11 @@ from recordlens.operators.ordering import number_rows, running_total
 from recordlens.sources.scratch import checkpoint
 
 
+def row_count(weight: str | None = None) -> Column:
+    """An aggregate: the number of rows, each counting as often as its ``weight`` says, if given."""
+    return F.zeroifnull(F.sum(weight)) if weight else F.count("*")
+
+
 def frequency_table(rows: DataFrame, column: str) -> DataFrame:
     """The data of a bar chart: each value with its count ``n`` and its ``position``, null last."""
     counts = rows.groupBy(column).agg(F.count("*").alias("n"))
@@ -36,11 +41,11 @@ def rescale(rows: DataFrame, column: str, name: str) -> DataFrame:
     return limited.withColumn(name, F.when(F.isnotnull(column), share)).drop("_limits")
 
 
-def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
+def value_counts(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Each group's distinct finite numbers as ``value``, with their numbers of ``copies``."""
     number = F.col(value).cast("double")
     finite = rows.where(F.abs(number) < math.inf)
-    counts = finite.groupBy(group, number.alias("value")).agg(F.count("*").alias("copies"))
+    counts = finite.groupBy(group, number.alias("value")).agg(row_count(weight).alias("copies"))
     return checkpoint(counts)
 
 
@@ -85,7 +90,7 @@ def _quantile(probability: float) -> Column:
     return below + (place - F.floor(place)) * (above - below)
 
 
-def medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+def medians(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Per group, the number ``n`` of finite values, their exact ``median`` and their ``mean``."""
-    described = describe(value_counts(rows, group, value), group, {"median": 0.5})
+    described = describe(value_counts(rows, group, value, weight), group, {"median": 0.5})
     return described.select(group, "n", "median", "mean")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.dates import decade
 from recordlens.operators.density import kernel_density
 from recordlens.operators.summaries import frequency_table
+from recordlens.plans.lives.measures import ages_of_married, all_ad_ages, years_to_wedding
 from recordlens.plans.towns.counts import in_state
 from recordlens.plans.trades.titles import split_titles
 from recordlens.settings import Study
@@ -15,12 +16,28 @@ AGE_AXIS = (0.0, 60.0)
 YEAR_AXIS = (1810.0, 1850.0)
 
 
-def measure_curves(
-    rows: DataFrame, *measures: str, span: tuple[float, float] | None = None
-) -> DataFrame:
-    """One density per numeric column, named in ``measure``, on a common axis."""
-    values = rows.unpivot([], list(measures), "measure", "value")
-    return kernel_density(values, "measure", "value", span)
+def year_curve(ads: DataFrame) -> DataFrame:
+    """The density of the ads' years."""
+    return kernel_density(ads.unpivot([], "year", "measure", "value"), "measure", "value")
+
+
+def ad_age_curve(ages: DataFrame) -> DataFrame:
+    """The density of everyone's age at first ad."""
+    return _age_curves(all_ad_ages(ages))
+
+
+def marriage_age_curve(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+    """The density of the age at first marriage."""
+    return _age_curves(years_to_wedding(ages, weddings, "age_marriage"))
+
+
+def curves_of_married(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+    """The densities of the ages at first ad and at first marriage among the married."""
+    return _age_curves(ages_of_married(ages, weddings))
+
+
+def _age_curves(measures: DataFrame) -> DataFrame:
+    return kernel_density(measures, "measure", "value", AGE_AXIS, weight="copies")
 
 
 def title_curves(ads: DataFrame, study: Study, span: tuple[float, float] | None) -> DataFrame:

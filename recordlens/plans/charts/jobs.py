@@ -10,8 +10,7 @@ A bar chart has one row per bar, with its count ``n`` and its ``position`` in co
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlens.plans.charts import figures
-from recordlens.plans.charts.figures import AGE_AXIS, YEAR_AXIS, measure_curves
-from recordlens.plans.lives.ages import ad_ages, first_marriage_ages
+from recordlens.plans.lives.ages import ad_ages, ages_and_weddings
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.tables import read_table
 
@@ -24,7 +23,7 @@ def ad_year_density(spark: SparkSession, input_dir: str) -> DataFrame:
     Returns:
         ``i``, ``x``, ``bandwidth`` and ``density`` at 512 points from the first year to the last.
     """
-    return measure_curves(read_table(spark, input_dir, "ads"), "year").select(_CURVE)
+    return figures.year_curve(read_table(spark, input_dir, "ads")).select(_CURVE)
 
 
 def title_trends(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -35,7 +34,7 @@ def title_trends(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STU
     Returns:
         Per ``job_title``, a curve of 512 points on an axis that covers at least 1810 to 1850.
     """
-    curves = figures.title_curves(read_table(spark, input_dir, "ads"), study, YEAR_AXIS)
+    curves = figures.title_curves(read_table(spark, input_dir, "ads"), study, figures.YEAR_AXIS)
     return curves.select("job_title", *_CURVE)
 
 
@@ -48,7 +47,7 @@ def age_at_ad_density(
         A curve of 512 points over all ``ages_at_ad``, on an axis that covers at least 0 to 60.
     """
     ages = ad_ages(read_table(spark, input_dir, "people"), study)
-    return measure_curves(ages, "age_ad", span=AGE_AXIS).select(_CURVE)
+    return figures.ad_age_curve(ages).select(_CURVE)
 
 
 def marriage_age_density(
@@ -59,8 +58,8 @@ def marriage_age_density(
     Returns:
         A curve of 512 points over all ``first_marriages``, on an axis that covers at least 0 to 60.
     """
-    marriages = first_marriage_ages(read_table(spark, input_dir, "people"), study)
-    return measure_curves(marriages, "age_marriage", span=AGE_AXIS).select(_CURVE)
+    ages, weddings = ages_and_weddings(read_table(spark, input_dir, "people"), study)
+    return figures.marriage_age_curve(ages, weddings).select(_CURVE)
 
 
 def married_age_curves(
@@ -72,9 +71,8 @@ def married_age_curves(
         Per ``measure``, ``age_ad`` or ``age_marriage``, a curve of 512 points with a bandwidth of
         its own, on one axis that covers at least 0 to 60.
     """
-    marriages = first_marriage_ages(read_table(spark, input_dir, "people"), study)
-    curves = measure_curves(marriages, "age_ad", "age_marriage", span=AGE_AXIS)
-    return curves.select("measure", *_CURVE)
+    ages, weddings = ages_and_weddings(read_table(spark, input_dir, "people"), study)
+    return figures.curves_of_married(ages, weddings).select("measure", *_CURVE)
 
 
 def age_density_by_decade_approx(

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.dates import parse_partial_date, years_between
 from recordlens.functions.text import first_piece
-from recordlens.operators.cleaning import compute_once, exclude, fill_by_key
+from recordlens.operators.cleaning import compute_once, exclude, exclude_matching, fill_by_key
 from recordlens.operators.joins import estimated_counts, salted_join
-from recordlens.plans.lives.dates import is_second_spouse
+from recordlens.plans.lives.dates import SECOND_SPOUSE
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint_all
 
 _MARRIAGE_KEY = ["name", "spouse", "marriage_date", "birth_date", "ad_date"]
 
+# The measures that end on a wedding, each with the date that it starts from.
+WEDDING_MEASURES = {"age_marriage": "birth_date_format", "diff_ad_marriage": "ad_date_format"}
+
 
 def fill_ad_dates(people: DataFrame, study: Study) -> DataFrame:
     """Fill a missing ``ad_date`` where the ad's label tells when it was printed."""
@@ -34,33 +38,42 @@ def ad_ages(people: DataFrame, study: Study) -> DataFrame:
     return with_age_at_ad(persons)
 
 
-def marriage_ages(people: DataFrame, ages: DataFrame, study: Study) -> DataFrame:
-    """Each distinct dated first marriage, paired with all ``ad_ages`` of the same name.
-
-    ``age_marriage`` counts from birth, and ``diff_ad_marriage`` from the first ad, so the latter is
-    negative if the marriage came first.
-    """
+def first_weddings(people: DataFrame, study: Study) -> DataFrame:
+    """Each distinct name, spouse and date of a first marriage, with ``marriage_date_format``."""
     firsts = exclude(people, "name", study.excluded_from_marriages).select(
         "name", *[first_piece(column).alias(column) for column in ("spouse", "marriage_date")]
     )
-    is_first = F.isnotnull("spouse") & ~is_second_spouse("spouse")
-    marriages = firsts.where(is_first & (F.col("marriage_date") != "")).distinct()
-    dated = compute_once(marriages, marriage_date_format=parse_partial_date("marriage_date"))
-    namesakes = estimated_counts(people, "name")
-    return salted_join(dated, ages, "name", left_counts=namesakes, right_counts=namesakes).select(
-        *_MARRIAGE_KEY,
-        "birth_date_format",
-        "ad_date_format",
-        "age_ad",
-        "marriage_date_format",
-        years_between("birth_date_format", "marriage_date_format").alias("age_marriage"),
-        years_between("ad_date_format", "marriage_date_format").alias("diff_ad_marriage"),
-    )
+    dated = firsts.where(F.isnotnull("spouse") & (F.col("marriage_date") != ""))
+    weddings = exclude_matching(dated, "spouse", SECOND_SPOUSE).distinct()
+    return compute_once(weddings, marriage_date_format=parse_partial_date("marriage_date"))
+
+
+def ages_and_weddings(people: DataFrame, study: Study) -> list[DataFrame]:
+    """``ad_ages`` and ``first_weddings``, computed now for steps that use them more than once."""
+    return checkpoint_all(ad_ages(people, study), first_weddings(people, study))
+
+
+def marriage_ages(
+    ages: DataFrame, weddings: DataFrame, name_counts: DataFrame | None = None
+) -> DataFrame:
+    """Each of the ``first_weddings`` with all ``ad_ages`` of the same name.
+
+    ``age_marriage`` counts from birth, and ``diff_ad_marriage`` from the first ad, so the latter is
+    negative if the marriage came first. ``name_counts`` spare the search for common names.
+    """
+    pairs = salted_join(weddings, ages, "name", left_counts=name_counts, right_counts=name_counts)
+    measures = [
+        years_between(start, "marriage_date_format").alias(measure)
+        for measure, start in WEDDING_MEASURES.items()
+    ]
+    dates = ["birth_date_format", "ad_date_format", "age_ad", "marriage_date_format"]
+    return pairs.select(*_MARRIAGE_KEY, *dates, *measures)
 
 
 def first_marriage_ages(people: DataFrame, study: Study) -> DataFrame:
     """``marriage_ages`` straight from the people sheet."""
-    return marriage_ages(people, ad_ages(people, study), study)
+    name_counts = estimated_counts(people, "name")
+    return marriage_ages(ad_ages(people, study), first_weddings(people, study), name_counts)
 
 
 def event_order(marriages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The dates of single rows of the people sheet. Nothing here shuffles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.dates import (
@@ -10,12 +10,15 @@ from recordlens.functions.dates import (
     years_between,
 )
 from recordlens.functions.text import first_piece
-from recordlens.operators.cleaning import compute_once, split_rows, split_rows_in_step
-
+from recordlens.operators.cleaning import (
+    compute_once,
+    exclude_matching,
+    split_rows,
+    split_rows_in_step,
+)
 
-def is_second_spouse(spouse: str) -> Column:
-    """Whether a spouse is marked as the second one. An unknown spouse is not."""
-    return F.coalesce(F.col(spouse).contains("2nd"), F.lit(False))
+# How the people sheet marks the spouse of a second marriage.
+SECOND_SPOUSE = "2nd"
 
 
 def dates_by_field(people: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def marriages_by_position(people: DataFrame) -> DataFrame:
 def possible_marriages(people: DataFrame) -> DataFrame:
     """Each spouse of a row, second ones apart, with each of the row's marriage dates."""
     married = people.dropna(how="all", subset=["spouse", "marriage_date"])
-    spouses = split_rows(married, "spouse", "spouse_no").where(~is_second_spouse("spouse"))
+    spouses = exclude_matching(split_rows(married, "spouse", "spouse_no"), "spouse", SECOND_SPOUSE)
     pairings = split_rows(spouses, "marriage_date", "date_no")
     return pairings.select("row_id", "spouse_no", "date_no", "name", "spouse", "marriage_date")
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlens.plans.inputs import read_corrected_ads
 from recordlens.plans.lives import dates, statistics, working_years
-from recordlens.plans.lives.ages import ad_ages, event_order, first_marriage_ages, marriage_ages
+from recordlens.plans.lives.ages import ad_ages, ages_and_weddings, event_order, first_marriage_ages
 from recordlens.settings import DEFAULT_STUDY, Study
-from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import read_table
 
 
@@ -116,19 +115,23 @@ def age_summary(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUD
     Returns:
         One row with ``med_`` and ``mean_`` columns for ``marriage_age``, ``ad_age`` and ``diff``.
     """
-    return statistics.medians_and_means(*_ages_and_marriages(spark, input_dir, study))
+    ages, weddings = ages_and_weddings(read_table(spark, input_dir, "people"), study)
+    return statistics.medians_and_means(ages, weddings)
 
 
 def age_quantiles_approx(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Estimate the quartiles and medians of the three age measures from sketches, without sorting.
+    """Estimate the quartiles and medians of the three age measures, for a sheet of any size.
+
+    Ages come in whole days, so a count per distinct age is as compact as a sketch and loses
+    nothing. The estimates are read from these counts.
 
     Returns:
-        Nine rows of ``measure``, ``percent``, the exact number of values ``n``, and an ``estimate``
-        whose rank is off by at most 0.01% of ``n``.
+        Nine rows of ``measure``, ``percent``, the number of values ``n``, and the ``estimate``.
     """
-    return statistics.approximate_quartiles(*_ages_and_marriages(spark, input_dir, study))
+    ages, weddings = ages_and_weddings(read_table(spark, input_dir, "people"), study)
+    return statistics.quartiles(ages, weddings)
 
 
 def marriage_order_by_decade(
@@ -140,7 +143,8 @@ def marriage_order_by_decade(
         Per ``decade`` of the first ad, the counts ``ad_first``, ``same_day`` and
         ``marriage_first``, and ``med_diff``, the exact median of the years from ad to marriage.
     """
-    return statistics.order_by_decade(first_marriages(spark, input_dir, study))
+    ages, weddings = ages_and_weddings(read_table(spark, input_dir, "people"), study)
+    return statistics.order_by_decade(ages, weddings)
 
 
 def ages_by_title(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -177,11 +181,3 @@ def implausible_links(spark: SparkSession, input_dir: str, least_age: int = 10)
     """
     people = read_table(spark, input_dir, "people")
     return working_years.ads_outside_lives(people, read_corrected_ads(spark, input_dir), least_age)
-
-
-def _ages_and_marriages(
-    spark: SparkSession, input_dir: str, study: Study
-) -> tuple[DataFrame, DataFrame]:
-    people = read_table(spark, input_dir, "people")
-    ages = checkpoint(ad_ages(people, study))
-    return ages, marriage_ages(people, ages, study)

@@ -8,54 +8,46 @@ from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.summaries import describe, medians, value_counts
 from recordlens.plans.identities.links import ads_by_label
 from recordlens.plans.lives.ages import fill_ad_dates, with_age_at_ad
+from recordlens.plans.lives.measures import three_measures, years_to_wedding
 from recordlens.plans.trades.titles import split_titles
 from recordlens.settings import Study
 
-_MARRIAGE_MEASURES = ["age_marriage", "diff_ad_marriage"]
 _SHORT_NAMES = {"age_marriage": "marriage_age", "age_ad": "ad_age", "diff_ad_marriage": "diff"}
-_PERCENTS = [25, 50, 75]
-_SKETCH_ACCURACY = 10_000
+_PERCENTS = (25, 50, 75)
 
 
-def medians_and_means(ages: DataFrame, marriages: DataFrame) -> DataFrame:
+def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     """One row with the exact median and the mean of each of the three age measures."""
-    values = ages.unpivot([], "age_ad", "measure", "years").unionByName(
-        marriages.unpivot([], _MARRIAGE_MEASURES, "measure", "years")
-    )
     cells = [
-        F.max(F.when(F.col("measure") == measure, F.col(statistic))).alias(f"{prefix}_{name}")
+        _of_measure(measure, statistic).alias(f"{prefix}_{name}")
         for measure, name in _SHORT_NAMES.items()
         for statistic, prefix in (("median", "med"), ("mean", "mean"))
     ]
-    return medians(values, "measure", "years").agg(*cells)
-
+    return medians(three_measures(ages, weddings), "measure", "value", "copies").agg(*cells)
 
-def approximate_quartiles(ages: DataFrame, marriages: DataFrame) -> DataFrame:
-    """Three rows per age measure from one-pass sketches, off by at most 0.01% of ``n`` in rank."""
 
-    def sketch(measure: str) -> Column:
-        estimates = F.percentile_approx(measure, [p / 100 for p in _PERCENTS], _SKETCH_ACCURACY)
-        return F.struct(
+def quartiles(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+    """Three rows for each of the three age measures, even for one without values."""
+    counts = value_counts(three_measures(ages, weddings), "measure", "value", "copies")
+    described = describe(counts, "measure", {f"p{percent}": percent / 100 for percent in _PERCENTS})
+    rows = [
+        F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("n"),
-            estimates.alias("estimates"),
+            F.lit(percent).alias("percent"),
+            F.zeroifnull(_of_measure(measure, "n")).alias("n"),
+            _of_measure(measure, f"p{percent}").alias("estimate"),
         )
-
-    def sketches(rows: DataFrame, measures: list[str]) -> DataFrame:
-        return rows.agg(F.array(*map(sketch, measures)).alias("all")).select(F.inline("all"))
-
-    return (
-        sketches(ages, ["age_ad"])
-        .unionByName(sketches(marriages, _MARRIAGE_MEASURES))
-        .select("*", F.posexplode(F.lit(_PERCENTS)).alias("index", "percent"))
-        .select("measure", "percent", "n", F.get("estimates", "index").alias("estimate"))
-    )
+        for measure in _SHORT_NAMES
+        for percent in _PERCENTS
+    ]
+    return described.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def order_by_decade(marriages: DataFrame) -> DataFrame:
+def order_by_decade(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     """Per decade of the first ad: how often which event came first, and the median gap."""
-    dated = marriages.withColumn("decade", decade(F.year("ad_date_format")))
-    gaps = value_counts(dated, "decade", "diff_ad_marriage")
+    years = years_to_wedding(ages, weddings, "diff_ad_marriage")
+    dated = years.withColumn("decade", decade(F.year("start")))
+    gaps = value_counts(dated, "decade", "value", "copies")
 
     def with_sign(sign: int) -> Column:
         return F.sum(F.when(F.signum("value") == sign, F.col("copies")).otherwise(0))
@@ -73,6 +65,12 @@ def ages_per_title(people: DataFrame, ads: DataFrame, study: Study) -> DataFrame
     """Per title: the persons of known age who advertised it, with their median and mean age."""
     # A label has a few titles however many ads it has, so this join hardly fans out.
     titles = split_titles(ads_by_label(ads), study).select("name_id", "job_title").dropna()
-    ages = with_age_at_ad(fill_ad_dates(people, study)).select("name_id", "age_ad")
-    summary = medians(join_by_key(ages, titles.distinct(), "name_id"), "job_title", "age_ad")
+    ages = with_age_at_ad(fill_ad_dates(people, study)).select("name_id", "age_ad").dropna()
+    titled = join_by_key(ages.groupBy(ages.columns).count(), titles.distinct(), "name_id")
+    summary = medians(titled, "job_title", "age_ad", "count")
     return summary.withColumnsRenamed({"n": "persons", "median": "median_age", "mean": "mean_age"})
+
+
+def _of_measure(measure: str, statistic: str) -> Column:
+    """An aggregate over one row per measure: the statistic in this measure's row, if it has one."""
+    return F.max(F.when(F.col("measure") == measure, F.col(statistic)))

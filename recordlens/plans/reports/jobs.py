@@ -86,7 +86,7 @@ def exploration_report(
     stored = run.together(
         partial(run.age_charts, with_comparison=True),
         lambda: run.tables(
-            ad_year_density=partial(figures.measure_curves, ads, "year"),
+            ad_year_density=partial(figures.year_curve, ads),
             town_frequency=partial(figures.town_bars, ads, study),
             title_frequency=partial(figures.title_bars, ads, study),
             title_trends=partial(figures.title_curves, ads, study, span=None),
@@ -149,7 +149,7 @@ def slide_report(
         partial(run.map_layers, palette),
         partial(run.age_charts, with_comparison=False),
         lambda: run.tables(
-            ad_year_density=partial(figures.measure_curves, ads, "year"),
+            ad_year_density=partial(figures.year_curve, ads),
             title_frequency=lambda: figures.title_bars(ads, study).dropna(),
             title_trends=partial(figures.title_curves, ads, study, figures.YEAR_AXIS),
         ),

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
-from recordlens.plans.charts.figures import AGE_AXIS, measure_curves
+from recordlens.plans.charts import figures
 from recordlens.plans.inputs import read_state
-from recordlens.plans.lives.ages import ad_ages, event_order, marriage_ages
+from recordlens.plans.lives.ages import (
+    ad_ages,
+    ages_and_weddings,
+    event_order,
+    first_weddings,
+    marriage_ages,
+)
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.palettes import Palette
@@ -53,26 +59,25 @@ class ReportRun:
         return self.together(*[partial(store, name) for name in plans])
 
     def age_tables(self) -> Stored:
-        """The three age tables, each made from the stored ones before it."""
-        people, store = self.read("people"), self.outputs.replace_table
-        ages = store("ages_at_ad", ad_ages(people, self.study))
-        marriages = store("first_marriages", marriage_ages(people, ages, self.study))
-        summary = store("age_summary", medians_and_means(ages, marriages))
-        return {"ages_at_ad": ages, "first_marriages": marriages, "age_summary": summary}
+        """The three age tables."""
+        people = self.read("people")
+        ages = self.outputs.replace_table("ages_at_ad", ad_ages(people, self.study))
+        weddings = checkpoint(first_weddings(people, self.study))
+        return {"ages_at_ad": ages} | self.tables(
+            first_marriages=partial(marriage_ages, ages, weddings),
+            age_summary=partial(medians_and_means, ages, weddings),
+        )
 
     def age_charts(self, with_comparison: bool) -> Stored:
         """The charts of ages, and if asked the one that compares the two ages of the married."""
-        people = self.read("people")
-        ages = checkpoint(ad_ages(people, self.study))
-        marriages = checkpoint(marriage_ages(people, ages, self.study))
-        curves = partial(measure_curves, span=AGE_AXIS)
+        ages, weddings = ages_and_weddings(self.read("people"), self.study)
         charts = {
-            "age_at_ad_density": partial(curves, ages, "age_ad"),
-            "marriage_age_density": partial(curves, marriages, "age_marriage"),
-            "ad_or_marriage_first": partial(event_order, marriages),
+            "age_at_ad_density": partial(figures.ad_age_curve, ages),
+            "marriage_age_density": partial(figures.marriage_age_curve, ages, weddings),
+            "ad_or_marriage_first": lambda: event_order(marriage_ages(ages, weddings)),
         }
         if with_comparison:
-            charts["married_age_curves"] = partial(curves, marriages, "age_ad", "age_marriage")
+            charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)
         return self.tables(**charts)
 
     def ad_count_file(self) -> Stored:
