@@ -45,8 +45,11 @@ def address_counts(rows: DataFrame, address: Column | str, weight: str | None =
 
 
 def positions_in_use(counts: DataFrame, positions: DataFrame) -> DataFrame:
-    """The ``address_counts`` that have a position, with it: often a small part of the gazetteer."""
-    return counts.join(positions, "address_key")
+    """Add its position, or nulls, to each of the ``address_counts``.
+
+    This is all that the counted rows need of the gazetteer, and often a small part of it.
+    """
+    return counts.join(positions, "address_key", "left")
 
 
 def geocode_from_use(rows: DataFrame, address: Column | str, in_use: DataFrame) -> DataFrame:

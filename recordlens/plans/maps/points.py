@@ -70,7 +70,7 @@ class PointLayer(ABC):
         """The ``address_counts`` of the rows, found without making the rows themselves."""
 
     def positions(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        """The positions that the layer uses, each with its number of ``rows``."""
+        """The layer's ``positions_in_use``."""
         known = known_positions(read_table(spark, input_dir, "gazetteer"))
         return positions_in_use(self.addresses(spark, input_dir, study), known)
 

@@ -40,10 +40,11 @@ def match_entries(
     """
     # Rows that share a label are one person who was typed or researched twice; the first stands in.
     first_rows = people.groupBy("name_id").agg(F.min("row_id").alias("first_row"))
+    researched = salted_enrich(people, first_rows, "name_id", spread_by=["row_id"])
     entries, examples, persons = checkpoint_all(
         _with_mention(listings, "street_address", study),
         enrich(_labelled_mentions(ads, study), first_rows, "name_id").drop("name_id"),
-        _describe_persons(enrich(people, first_rows, "name_id"), study),
+        _describe_persons(researched, study).distinct(),
     )
     mentions = entries.select(_MENTION).union(examples.select(_MENTION))
     questions = checkpoint(_questions(mentions.dropDuplicates(["mention"])))
@@ -150,7 +151,7 @@ def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
         .groupBy("first_name")
         .agg((F.sum("vote") > 0).alias("is_mister"))
     )
-    return enrich(persons, checkpoint(first_names), "first_name")
+    return salted_enrich(persons, checkpoint(first_names), "first_name")
 
 
 def _questions(mentions: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def _answers(questions: DataFrame, persons: DataFrame) -> DataFrame:
     of_working_age = (year - F.col("born")).between(*_WORKING_AGES) & (year <= F.col("died"))
     # Spark's size estimates overlook the dozens of headings per person, so rule out a broadcast.
     return (
-        asked.join(listed.hint("merge"), "heading")
+        join_by_key(asked, listed.hint("merge"), "heading")
         .withColumns({"of_working_age": of_working_age, "is_married": year >= F.col("married")})
         .groupBy("heading", "year", "surname_kind", "is_mister", "of_working_age", "is_married")
         .agg(F.min("person").alias("person"), (F.min("person") < F.max("person")).alias("tied"))

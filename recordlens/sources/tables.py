@@ -1,9 +1,13 @@
 """The input tables: one Parquet file or folder called ``<table>.parquet`` for each."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import clean_cells
+from recordlens.session import run_together
 from recordlens.sources.schemas import SHEETS, TABLES, SchemaError, schema_problems
 
 
@@ -47,9 +51,10 @@ def stream_table(
 
 def check_tables(spark: SparkSession, input_dir: str, *names: str) -> None:
     """Compare what the files hold with the declared schemas, and report all differences at once."""
-    problems = []
-    for name in names:
-        stored = spark.read.parquet(table_path(input_dir, name))
-        problems += schema_problems(stored, TABLES[name], name)
-    if problems:
+
+    def problems_of(name: str) -> list[str]:
+        return schema_problems(spark.read.parquet(table_path(input_dir, name)), TABLES[name], name)
+
+    found = run_together(spark, [partial(problems_of, name) for name in names])
+    if problems := list(chain.from_iterable(found)):
         raise SchemaError("; ".join(problems))

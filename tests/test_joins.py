@@ -6,7 +6,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import geocode, known_positions
+from recordlens.operators.geocode import (
+    address_counts,
+    geocode,
+    geocode_from_use,
+    known_positions,
+    positions_in_use,
+)
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich, salted_join
 from recordlens.operators.spelling import one_edit_join
 from tests.support import assert_same_rows, frame, session_settings
@@ -78,6 +84,14 @@ def test_hot_and_missing_addresses_are_shared_out_evenly(spark):
     assert largest_share_of_a_task(geocode(rows, "address", known_positions(gazetteer))) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_address_that_the_gazetteer_lacks_is_shared_out_too(spark):
+    rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS address")
+    gazetteer = frame(spark, "address string, lon double, lat double", [("1", 1.0, 2.0)])
+    in_use = positions_in_use(address_counts(rows, "address"), known_positions(gazetteer))
+    assert largest_share_of_a_task(geocode_from_use(rows, "address", in_use)) < 0.2
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("lefts", "rights"), [(300_000, 3), (3, 300_000), (24_000, 24_000)])
 def test_a_key_that_is_hot_on_either_side_is_shared_out_evenly(spark, lefts, rights):
