@@ -15,7 +15,9 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&
 
 def pieces(cell: Column | str) -> Column:
     """The pieces of a list that is packed into one cell, as typed and including empty ones."""
-    return F.split(cell, LIST_SEPARATOR)
+    # Most cells hold one piece, and splitting compiles a regular expression for every row.
+    is_single = ~F.contains(cell, F.lit(LIST_SEPARATOR))
+    return F.when(is_single, F.array(cell)).otherwise(F.split(cell, LIST_SEPARATOR))
 
 
 def distinct_pieces(cell: Column | str) -> Column:

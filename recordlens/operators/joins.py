@@ -7,24 +7,17 @@ takes a pass of its own, so the salted joins are meant for rows that come straig
 ``enrich`` and ``join_by_key`` for rows that have been aggregated.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.sizes import fits_broadcast
+from recordlens.operators.skew import HotKeys, estimated_counts, hot_keys, parts_of_key
 from recordlens.session import run_together
 
-# A key beyond the hottest hundred holds under a percent of the rows.
-_MOST_HOT_KEYS = 100
-_MOST_PARTS = 100_000
-_SAMPLE_SHARE = 0.01
-
-HotKeys = dict[object, int]
-
 
 def join_by_key(
     left: DataFrame,
@@ -62,15 +55,6 @@ def enrich(
     return join_by_key(rows, table, keys, "left", nulls_match)
 
 
-def estimated_counts(rows: DataFrame, key: Column | str) -> DataFrame:
-    """The frequent values of a key, null included, each with roughly its number of rows.
-
-    They come from a sample. They decide how evenly a join's work is shared, never its result.
-    """
-    sample = rows.select(key).toDF("key").sample(fraction=_SAMPLE_SHARE, seed=0)
-    return sample.groupBy("key").agg(F.count("*") / _SAMPLE_SHARE)
-
-
 def salted_enrich(
     rows: DataFrame,
     table: DataFrame,
@@ -127,23 +111,12 @@ def salted_join(
     parts = ["_left_part", "_right_part"]
     joined = join_by_key(left, right.withColumn("_matched", F.lit(True)), [key, *parts], how)
     # A key that is hot on the right has matches, so a copy that met an empty part is not unmatched.
-    return joined.where(F.col("_matched") | (_parts(key, hot_right) == 1)).drop(*parts, "_matched")
+    is_copy = parts_of_key(key, hot_right) > 1
+    return joined.where(F.col("_matched") | ~is_copy).drop(*parts, "_matched")
 
 
 def _hot_keys(rows: DataFrame, key: str, counts: DataFrame | None, rows_per_part: int) -> HotKeys:
-    """The most frequent keys that fill more than one part, each with its number of parts."""
-    counts = (estimated_counts(rows, key) if counts is None else counts).toDF("key", "rows")
-    hot = counts.where(F.col("rows") > rows_per_part).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
-    return {value: min(math.ceil(count / rows_per_part), _MOST_PARTS) for value, count in hot}
-
-
-def _parts(key: str, hot: HotKeys) -> Column:
-    """The number of parts of a row's key, which is 1 unless it is hot."""
-    parts = F.when(F.isnull(key), hot.get(None, 1))
-    if values := [value for value in hot if value is not None]:
-        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
-        parts = parts.when(F.col(key).isin(values), by_value[F.col(key)])
-    return parts.otherwise(1)
+    return hot_keys(estimated_counts(rows, key) if counts is None else counts, rows_per_part)
 
 
 def _salted(
@@ -152,7 +125,7 @@ def _salted(
     """Deal each row of one side into one ``part`` of its key, and copy the other side to all."""
     if not hot:
         return dealt.withColumn(part, F.lit(0)), copied.withColumn(part, F.lit(0))
-    parts = _parts(key, hot)
+    parts = parts_of_key(key, hot)
     # The input partition tells even identical rows apart, and is the same when a task is retried.
     lot = F.hash(F.spark_partition_id(), *spread_by)
     own_part = F.when(parts > 1, F.pmod(lot, parts)).otherwise(0)

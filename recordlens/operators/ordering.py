@@ -1,7 +1,9 @@
-"""Results that depend on the order of rows, without sorting a whole group in one task.
+"""Results that depend on the order of rows, without sorting a large group in one task.
 
-The table is cut into sorted ranges of about equal size, so a hot group spans many of them. Windows
-run inside a range, and a single summary row per range and group carries over to the next.
+Groups that fit a task get a plain window. The others are cut into sorted ranges of about equal
+size. Windows then run inside a range, and one summary row per range carries over to the next.
+
+Finding the large groups reads the rows once more, so they should come from a stored table.
 """
 
 from collections.abc import Sequence
@@ -10,16 +12,16 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
+from recordlens.operators.skew import by_group_size
 from recordlens.sources.scratch import checkpoint
 
 _RANGE = "_range"
+_ROWS_PER_TASK = 100_000
 
-
-def _in_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*keys).withColumn(_RANGE, F.spark_partition_id())
+Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with one distributed sort."""
     places = {_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     ordered = checkpoint(rows.orderBy(*order).withColumns(places))
@@ -33,57 +35,92 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ordered.withColumn(name, F.col(name) + F.get(by_range, _RANGE)).drop(_RANGE)
 
 
-def row_at(
-    rows: DataFrame, order: Sequence[Column | str], place: int, rows_in_memory: int = 100_000
-) -> Row:
+def row_at(rows: DataFrame, order: Order, place: int, rows_per_task: int = _ROWS_PER_TASK) -> Row:
     """The row at a place, from 1, of the given order. For an early one no full sort is needed."""
-    if place <= rows_in_memory:
+    if place <= rows_per_task:
         return rows.orderBy(*order).offset(place - 1).first()
     return number_rows(rows, order, "_place").where(F.col("_place") == place).drop("_place").first()
 
 
 def running_total(
-    rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column | str, name: str
+    rows: DataFrame,
+    group: str,
+    order: Order,
+    weight: Column | str,
+    name: str,
+    rows_per_task: int = _ROWS_PER_TASK,
 ) -> DataFrame:
     """Add each group's sum of weights up to and including the row."""
-    # Spark draws new range limits for every use of a plan, and this one is used twice.
-    ranges = checkpoint(_in_ranges(rows, [group, *order]))
+
+    def summed(part: DataFrame, *within: str) -> DataFrame:
+        so_far = Window.partitionBy(group, *within).orderBy(*order)
+        frame = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumn(name, F.sum(weight).over(frame))
+
+    def summed_by_range(large: DataFrame) -> DataFrame:
+        # Spark draws new range limits for every use of a plan, and this one is used twice.
+        ranges = checkpoint(_in_ranges(large, group, order))
+        # Only a range's first group can have begun earlier, so this is a row per range at most.
+        carried = F.broadcast(_carried_over(ranges, group, weight))
+        totals = enrich(summed(ranges, _RANGE), carried, [_RANGE, group], nulls_match=True)
+        return totals.select(*rows.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
+
+    return by_group_size(rows, group, summed, summed_by_range, rows_per_task)
+
+
+def count_changes(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    rows_per_task: int = _ROWS_PER_TASK,
+) -> DataFrame:
+    """Per group, how many rows differ in a non-null value from the row before them."""
+
+    def counted(small: DataFrame) -> DataFrame:
+        previous = F.lag(value).over(Window.partitionBy(group).orderBy(*order))
+        steps = small.withColumn("_changed", F.col(value) != previous)
+        return steps.groupBy(group).agg(F.count_if("_changed").alias(name))
+
+    def counted_by_range(large: DataFrame) -> DataFrame:
+        runs = _runs(_in_ranges(large, group, order), group, order, value)
+        across = Window.partitionBy(group).orderBy(_RANGE)
+        seams = runs.withColumn("_changed", F.col("_first") != F.lag("_last").over(across))
+        return seams.groupBy(group).agg((F.sum("_changes") + F.count_if("_changed")).alias(name))
+
+    needed = rows.select(group, *order, value)
+    return by_group_size(needed, group, counted, counted_by_range, rows_per_task)
+
+
+def _in_ranges(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    return rows.repartitionByRange(group, *order).withColumn(_RANGE, F.spark_partition_id())
+
+
+def _carried_over(ranges: DataFrame, group: str, weight: Column | str) -> DataFrame:
+    """For each range and group that began in an earlier range, the weight that lies there."""
     earlier = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a range can have begun earlier, so this is one row per range at most.
-    carried = (
+    return (
         ranges.groupBy(_RANGE, group)
         .agg(F.sum(weight).alias("_carried"))
         .withColumn("_carried", F.sum("_carried").over(earlier))
         .where(F.isnotnull("_carried"))
     )
-    so_far = (
-        Window.partitionBy(_RANGE, group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = ranges.withColumn(name, F.sum(weight).over(so_far))
-    totals = enrich(within, F.broadcast(carried), [_RANGE, group], nulls_match=True)
-    return totals.withColumn(name, F.col(name) + F.zeroifnull("_carried")).drop(_RANGE, "_carried")
 
 
-def count_changes(
-    rows: DataFrame, group: str, order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Per group, how many rows differ in a non-null value from the row before them."""
+def _runs(ranges: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """For each range and group, its first and last value and the changes between them."""
     inside = Window.partitionBy(_RANGE, group).orderBy(*order)
     previous, following = F.lag(value).over(inside), F.lead(value).over(inside)
-    steps = _in_ranges(rows.select(group, *order, value), [group, *order]).withColumns(
+    steps = ranges.withColumns(
         {
             "_changed": F.col(value) != previous,
             "_first": F.when(previous.isNull(), F.col(value)),
             "_last": F.when(following.isNull(), F.col(value)),
         }
     )
-    runs = steps.groupBy(_RANGE, group).agg(
+    return steps.groupBy(_RANGE, group).agg(
         F.count_if("_changed").alias("_changes"),
         F.max("_first").alias("_first"),
         F.max("_last").alias("_last"),
     )
-    across = Window.partitionBy(group).orderBy(_RANGE)
-    seams = runs.withColumn("_changed", F.col("_first") != F.lag("_last").over(across))
-    return seams.groupBy(group).agg((F.sum("_changes") + F.count_if("_changed")).alias(name))

@@ -69,7 +69,7 @@ def describe(
         ranked = ranked.withColumns({name: total.over(whole) for name, total in totals.items()})
     else:
         per_group = counts.groupBy(group).agg(*[c.alias(name) for name, c in totals.items()])
-        ranked = running_total(counts, group, ["value"], "copies", "rank")
+        ranked = running_total(counts, group, ["value"], "copies", "rank", values_per_task)
         ranked = enrich(ranked, per_group, group, nulls_match=True)
 
     mean = F.col("total") / F.col("n")

@@ -15,7 +15,7 @@ from recordlens.operators.geocode import (
     with_position,
 )
 from recordlens.operators.jitter import add_noise, gap_amounts
-from recordlens.operators.joins import estimated_counts
+from recordlens.operators.skew import estimated_counts
 from recordlens.settings import Study
 from recordlens.sources.scratch import checkpoint
 

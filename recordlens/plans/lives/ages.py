@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from recordlens.functions.dates import parse_partial_date, years_between
 from recordlens.functions.text import first_piece
 from recordlens.operators.cleaning import compute_once, exclude, exclude_matching, fill_by_key
-from recordlens.operators.joins import estimated_counts, salted_join
+from recordlens.operators.joins import salted_join
+from recordlens.operators.skew import estimated_counts
 from recordlens.plans.lives.dates import SECOND_SPOUSE
 from recordlens.settings import Study
 from recordlens.sources.scratch import checkpoint_all

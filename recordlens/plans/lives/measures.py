@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.dates import years_between
-from recordlens.operators.joins import estimated_counts, join_by_key, salted_join
+from recordlens.operators.joins import join_by_key, salted_join
+from recordlens.operators.skew import estimated_counts
 from recordlens.plans.lives.ages import WEDDING_MEASURES
 
 

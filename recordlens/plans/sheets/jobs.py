@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
-from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.sheets.quality import disagreements, profile_columns, without_retyped_rows
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.raw_files import read_raw_files
@@ -96,4 +95,4 @@ def sheet_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     names = ("ads", "people", "listings", "ad_links")
     sheets = {name: read_table(spark, input_dir, name).drop("row_id") for name in names}
-    return profile_columns({name: over_all_cores(sheet) for name, sheet in sheets.items()})
+    return profile_columns(sheets)

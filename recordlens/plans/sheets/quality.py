@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordlens.operators.cleaning import stack
 from recordlens.operators.joins import join_by_key
 
-_DIGEST_LENGTH = 64
+_LONGEST_SHUFFLED_BYTES = 256
 
 
 def without_retyped_rows(sheet: DataFrame) -> DataFrame:
@@ -40,13 +40,7 @@ def disagreements(sheet: DataFrame, key: str) -> DataFrame:
 
 def profile_columns(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Per sheet and column: rows, missing cells, exact distinct values and extreme lengths."""
-    cells = stack(*[_cells(sheet, name) for name, sheet in sheets.items()])
-    length = F.length("value")
-    # Long texts are shuffled as their SHA-256 digests, which no shorter value can equal.
-    identity = F.when(length >= _DIGEST_LENGTH, F.sha2("value", 256)).otherwise(F.col("value"))
-    values = cells.groupBy("sheet", "column_name", identity, length.alias("length")).agg(
-        F.sum("cells").alias("cells")
-    )
+    values = stack(*[_values(sheet).withColumn("sheet", F.lit(n)) for n, sheet in sheets.items()])
     return values.groupBy("sheet", "column_name").agg(
         F.sum("cells").alias("row_count"),
         F.sum(F.when(F.isnull("length"), F.col("cells"))).alias("missing"),
@@ -56,11 +50,25 @@ def profile_columns(sheets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(sheet: DataFrame, name: str) -> DataFrame:
-    """One row per cell, and one of no weight per column so that an empty sheet is profiled too."""
-    texts = sheet.selectExpr(*[f"string(`{column}`) AS `{column}`" for column in sheet.columns])
-    cells = texts.unpivot([], None, "column_name", "value").withColumn("cells", F.lit(1))
-    headings = sheet.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(sheet.columns)).alias("column_name"), F.lit(0).alias("cells")
+def _values(sheet: DataFrame) -> DataFrame:
+    """The ``length`` and number of ``cells`` of each distinct value of each column.
+
+    Every column also gets a null in no cells, so that an empty sheet is profiled too.
+    """
+    texts = F.array(*[F.col(column).cast("string") for column in sheet.columns])
+    cells = sheet.select(F.posexplode(texts).alias("number", "value"))
+    # Long texts are shuffled as their SHA-256 digest and their length.
+    is_long = F.octet_length("value") > _LONGEST_SHUFFLED_BYTES
+    values = cells.groupBy(
+        "number",
+        F.when(is_long, F.sha2("value", 256)).otherwise(F.col("value")).alias("value"),
+        F.when(is_long, F.length("value")).alias("length"),
+    ).agg(F.count("*").alias("cells"))
+
+    numbers = sheet.sparkSession.range(0, len(sheet.columns), numPartitions=1)
+    nulls = numbers.select(F.col("id").cast("int").alias("number"), F.lit(0).alias("cells"))
+    return values.unionByName(nulls, allowMissingColumns=True).select(
+        F.get(F.lit(sheet.columns), "number").alias("column_name"),
+        F.coalesce("length", F.length("value")).alias("length"),
+        "cells",
     )
-    return cells.unionByName(headings, allowMissingColumns=True).withColumn("sheet", F.lit(name))

@@ -12,6 +12,7 @@ from recordlens.functions.text import pieces
 from recordlens.operators.spelling import one_edit_join
 from recordlens.operators.summaries import leader
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 
 # Sketches of 2^14 buckets have a standard error of 0.8%, and are near exact for small towns.
 _SKETCH_BITS = 14
@@ -46,7 +47,7 @@ def town_ad_counts(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
 
 def unknown_towns(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
     """Town keys that match no town, with the towns one slip away and the busiest of those."""
-    counts = ad_counts(ads, study)
+    counts = checkpoint(ad_counts(ads, study))
     known = for_every_town(towns, counts).fillna({"number": 0})
     unknown = counts.toDF("town_key", "ads").join(
         towns.select(F.col("town").alias("town_key")), "town_key", "left_anti"

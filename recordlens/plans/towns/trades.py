@@ -28,7 +28,7 @@ def town_top_titles(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame
 def title_mix(ads: DataFrame, study: Study) -> DataFrame:
     """Each title's count and ``share`` per town key and decade, and whether it leads there."""
     dated = ads.where(F.isnotnull("year")).withColumn("decade", decade(F.col("year")))
-    counts = title_counts(dated, study, "decade")
+    counts = checkpoint(title_counts(dated, study, "decade"))
     totals = counts.groupBy("town_key", "decade").agg(
         F.sum("n").alias("total"), leader("job_title", "n").alias("top")
     )

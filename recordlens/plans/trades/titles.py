@@ -25,7 +25,7 @@ def split_titles(ads: DataFrame, study: Study) -> DataFrame:
 def titles_advertised_together(ads: DataFrame, study: Study) -> DataFrame:
     """Each pair of titles that share an ad, with their ad counts and Jaccard ``overlap``."""
     # The same few cells recur in most ads, so each distinct cell is taken apart only once.
-    cells = ads.where(F.isnotnull("job_title")).groupBy("job_title").count()
+    cells = checkpoint(ads.where(F.isnotnull("job_title")).groupBy("job_title").count())
     spelt = F.transform(pieces("job_title"), lambda title: respell(title, study.title_spellings))
     title_sets = cells.select(F.sort_array(F.array_distinct(spelt)).alias("titles"), "count")
 

@@ -12,7 +12,10 @@ T = TypeVar("T")
 # What has to be fixed before a session starts.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A report builds hundreds of small plans. These three make each cheaper to set up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # What applies unless the cluster or the caller has chosen otherwise.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.places import text_key
 from recordlens.operators.geocode import geocode, known_positions
-from recordlens.operators.joins import estimated_counts
+from recordlens.operators.skew import estimated_counts
 from recordlens.operators.summaries import leaders
 from recordlens.plans.maps.listings import directory_entries, mapped_listings
 from recordlens.plans.maps.points import LISTING_POINTS

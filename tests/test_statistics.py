@@ -28,30 +28,44 @@ def by_group(events):
     return {group: list(rows) for group, rows in groupby(ordered, key=lambda event: event[0])}
 
 
-def test_numbering_within_groups_and_overall(spark, events):
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_numbering_within_groups_and_overall(spark, events, rows_per_task):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     assert_same_rows(
-        running_total(rows, "g", ["t"], F.lit(1), "n"),
+        running_total(rows, "g", ["t"], F.lit(1), "n", rows_per_task),
         [(*event, n) for group in by_group(events).values() for n, event in enumerate(group, 1)],
     )
     assert_same_rows(number_rows(rows, ["t"], "n"), [(*event, event[1] + 1) for event in events])
 
 
-@pytest.mark.parametrize("rows_in_memory", [0, 1000])
-def test_picking_a_row_by_its_place(spark, events, rows_in_memory):
+@pytest.mark.parametrize("rows_per_task", [0, 1000])
+def test_picking_a_row_by_its_place(spark, events, rows_per_task):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     for place in (1, 457, len(events)):
-        assert tuple(row_at(rows, ["t"], place, rows_in_memory)) == events[place - 1]
+        assert tuple(row_at(rows, ["t"], place, rows_per_task)) == events[place - 1]
 
 
-def test_changes_are_counted_across_partitions(spark, events):
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_changes_are_counted_across_partitions(spark, events, rows_per_task):
     rows = frame(spark, "g string, t int, v int", events[::-1])
     assert_same_rows(
-        count_changes(rows, "g", ["t"], "v", "n"),
+        count_changes(rows, "g", ["t"], "v", "n", rows_per_task),
         [(g, sum(a[2] != b[2] for a, b in pairwise(run))) for g, run in by_group(events).items()],
     )
 
 
+@pytest.mark.parametrize("groups", [3, 300])
+def test_a_few_or_very_many_groups_that_exceed_a_task(spark, groups):
+    size = 600_000 // groups
+    rows = spark.range(600_000).selectExpr(
+        f"nullif(id % {groups}, 0) AS g", f"id DIV {groups} AS t", f"id DIV {10 * groups} AS v"
+    )
+    numbered = running_total(rows, "g", ["t"], F.lit(1), "n", rows_per_task=500)
+    assert numbered.where("n = t + 1").count() == 600_000
+    changes = count_changes(rows, "g", ["t"], "v", "n", rows_per_task=500)
+    assert_same_rows(changes, [(group or None, size // 10 - 1) for group in range(groups)])
+
+
 def test_leaders_skip_nulls_and_break_ties_by_code_point(spark):
     counts = frame(spark, "g int, label string, n int", [(1, "a", 2), (1, "Z", 2), (1, "A", 1)])
     assert_same_rows(leaders(counts, ["g"], "label"), [(1, "Z", 2)])
