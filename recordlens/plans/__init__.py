@@ -1,6 +1,6 @@
 """The analyses, by subject.
 
-In each subject, ``jobs`` holds the entry points, which take a session and a folder of input tables
-and do all reading and storing. The other modules turn DataFrames of cleaned sheets into DataFrames.
+In each subject, ``jobs`` holds the entry points, which take a session and a folder of input tables.
+The other modules hold their steps, most of which turn DataFrames of cleaned sheets into DataFrames.
 The ``.sql`` files state the same results in plain SQL, for the tests to compare with.
 """

@@ -49,6 +49,18 @@ def test_scans_read_only_the_columns_that_are_needed(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", scanned)) == columns
 
 
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [
+        ("ads_choropleth", "StringContains(state,MA)"),
+        ("advertisers_per_town_approx", "StringContains(state,MA)"),
+        ("town_listings", "StringContains(city,Quillbury)"),
+    ],
+)
+def test_the_choice_of_state_or_town_reaches_the_files(plan_of, name, condition):
+    assert any(condition in pushed for pushed in re.findall(r"PushedFilters: (.*)", plan_of(name)))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",

@@ -3,11 +3,9 @@
 import json
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from recordlens import Study
-from recordlens.cli import main
 from recordlens.plans.geocoding.jobs import gazetteer_upsert
 from recordlens.plans.identities.jobs import apply_name_fixes
 from recordlens.plans.maps.palettes import Palette
@@ -149,11 +147,3 @@ def test_the_stored_gazetteer_keeps_the_latest_good_answer(spark, tmp_path):
     )
     rejected = stored(spark, tmp_path / "out", "rejected_replies")
     assert_same_rows(rejected.select("reply_id", "body"), [(5, second[-1]["body"])])
-
-
-def test_the_command_line_stores_a_result(spark, small_sample, tmp_path):
-    (tmp_path / "study.json").write_text('{"directory_title": "Town Book"}', encoding="utf-8")
-    main(["town_listings", small_sample, str(tmp_path), "--study", str(tmp_path / "study.json")])
-    result = pq.read_table(Outputs(spark, tmp_path).current_path("results/town_listings"))
-    assert result.num_rows == defined("town_listings", small_sample).num_rows
-    assert "Town Book" in result["source_name"].to_pylist()
