@@ -48,12 +48,14 @@ def kernel_density(
     x = low + F.col("i") * (high - low) / (GRID_POINTS - 1)
     z = (x - F.col("value")) / F.col("bandwidth")
     height = F.sum(F.col("copies") * F.exp(-z * z / 2))
-    density = height / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
-    return (
-        kernels.withColumn("i", F.explode(_points_in_reach(low, high)))
-        .groupBy(curve, "n", "bandwidth", "i")
-        .agg(F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"))
-        .select(curve, "n", "i", x.alias("x"), "bandwidth", "density")
+    # A task that is computed again may round the bandwidth differently, so it is no grouping key.
+    bandwidth = F.max("bandwidth")
+    density = height / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
+    spread = kernels.withColumn("i", F.explode(_points_in_reach(low, high)))
+    return spread.groupBy(curve, "n", "i").agg(
+        x.alias("x"),
+        bandwidth.alias("bandwidth"),
+        F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"),
     )
 
 

@@ -75,9 +75,11 @@ def describe(
     mean = F.col("total") / F.col("n")
     variance = F.try_divide(F.sum(F.col("copies") * (F.col("value") - mean) ** 2), F.col("n") - 1)
     sd = F.when(F.col("least") < F.col("greatest"), F.sqrt(variance)).otherwise(0.0)
-    measures = {"mean": mean, "sd": sd} | {name: _quantile(p) for name, p in quantiles.items()}
-    described = ranked.groupBy(group, *totals).agg(*[c.alias(name) for name, c in measures.items()])
-    return described.drop("total")
+    return ranked.groupBy(group, "n", "least", "greatest").agg(
+        F.max(mean).alias("mean"),
+        sd.alias("sd"),
+        *[_quantile(probability).alias(name) for name, probability in quantiles.items()],
+    )
 
 
 def _quantile(probability: float) -> Column:

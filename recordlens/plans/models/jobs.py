@@ -55,8 +55,8 @@ def match_listings_to_people(
     """Learn which researched person each directory entry most likely is.
 
     The evidence is the style of the name, whether the surname is that of birth or marriage, how
-    closely the address fits, and whether the year falls in the person's working life. How much each
-    kind counts is learnt from the ads, whose labels tell who was meant.
+    closely the address fits, whether the year falls in the person's working life, and the label of
+    ads with the same name and address. How much each kind counts is learnt from the ads.
 
     Returns:
         Every entry with a ``status`` (``matched``, ``unlikely``, ``ambiguous``, ``no_candidate``),

@@ -1,30 +1,34 @@
 """Matching directory entries to researched people.
 
-A *mention* is a printed name with a place and a year. People are listed under every way in which
-they could be mentioned, and those who answer a mention equally well are folded into one piece of
-*evidence*. So a common surname in a large town never becomes all pairs of its entries and bearers.
-
-The ads are mentions too, and their labels say who was meant. They show how often each kind of
-evidence points to the right person.
-
-Mentions, and the names and places under which people are listed, are shuffled as 64-bit hashes.
+There are two sources of *evidence* on whom a mention means. One is the people sheet: those who are
+listed under the mention's headings. Persons who fit equally well are folded into one piece of
+evidence, so a common surname in a large town never becomes all pairs of its entries and bearers.
+The other source is the label of the ads that print the same name at the same place.
+
+The ads are mentions too, and their labels say who was meant. So they show how often each kind of
+evidence points to the right person. For that, an ad must not vouch for itself: those of even years
+hear only from those of odd years, and the other way round. Directory entries hear from all.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from recordlens.functions.dates import parse_partial_date
-from recordlens.functions.names import given_name_forms, given_name_style, honorific, name_words
-from recordlens.functions.places import text_key, town_key
-from recordlens.functions.text import first_piece, pieces
-from recordlens.operators.cleaning import compute_once, split_rows_in_step
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich
+from recordlens.plans.identities.links import label_coverage, near_misses
+from recordlens.plans.models.mentions import (
+    MENTION_TRAITS,
+    describe_persons,
+    labelled_mentions,
+    under_headings,
+    with_mention,
+)
 from recordlens.settings import Study
 from recordlens.sources.scratch import checkpoint, checkpoint_all
 
-_MENTION = ["mention", "listed_under", "year", "honorific", "style", "detail", "in_directory_town"]
-_BROAD_KIND = ["style", "closeness", "tied", "rivalled", "surname_kind", "honorific_fits"]
-_KIND = [*_BROAD_KIND, "of_working_age", "is_married", "honorific", "detail", "in_directory_town"]
+_MENTION = ["mention", "audience", *MENTION_TRAITS]
+_BROAD_KIND = "ads_say style closeness tied rivalled surname_kind honorific_fits".split()
+_KIND = [*_BROAD_KIND, "of_working_age", "is_married", "honorific", "detail", "in_main_town"]
+_ENTRY_AUDIENCE = -1
 _WORKING_AGES = (10, 90)
 _BROAD_KIND_WEIGHT = 10
 _LIKELY = 0.5
@@ -38,19 +42,24 @@ def match_entries(
     The ``status`` is ``matched`` at a ``probability`` of a half or more, else ``unlikely``. No one
     is named if several persons fit equally well (``ambiguous``) or none does (``no_candidate``).
     """
-    # Rows that share a label are one person who was typed or researched twice; the first stands in.
-    first_rows = people.groupBy("name_id").agg(F.min("row_id").alias("first_row"))
-    researched = salted_enrich(people, first_rows, "name_id", spread_by=["row_id"])
-    entries, examples, persons = checkpoint_all(
-        _with_mention(listings, "street_address", study),
-        enrich(_labelled_mentions(ads, study), first_rows, "name_id").drop("name_id"),
-        _describe_persons(researched, study).distinct(),
+    bearers, advertisers, entries = checkpoint_all(
+        _bearers(people, ads),
+        _identified(labelled_mentions(ads, study), F.zeroifnull(F.pmod("year", F.lit(2)))),
+        _identified(with_mention(listings, "street_address", study), F.lit(_ENTRY_AUDIENCE)),
+    )
+    researched = salted_enrich(people, bearers, "name_id", spread_by=["row_id"])
+    examples, persons = checkpoint_all(
+        salted_enrich(advertisers, bearers, "name_id", spread_by=["mention"]).drop("name_id"),
+        describe_persons(researched, F.coalesce("bearer", "row_id"), study),
     )
-    mentions = entries.select(_MENTION).union(examples.select(_MENTION))
-    questions = checkpoint(_questions(mentions.dropDuplicates(["mention"])))
-    answers = _answers(questions, _with_honorific(persons, examples))
-    evidence = checkpoint(_closest_evidence(questions, answers))
-    verdicts = _verdicts(_with_probability(evidence, examples))
+
+    mentions = entries.select(_MENTION).union(examples.select(_MENTION)).distinct()
+    questions, first_names = checkpoint_all(
+        _questions(enrich(mentions, _word_of_ads(examples), ["printed", "audience"])),
+        _first_names(persons, examples),
+    )
+    answers = _answers(questions, salted_enrich(persons, first_names, "first_name"))
+    verdicts = _verdicts(_with_probability(checkpoint(_evidence(questions, answers)), examples))
 
     names = people.select("row_id", "name", "name_id").toDF("person", "person_name", "name_id")
     matched = salted_enrich(entries, enrich(verdicts, names, "person"), "mention")
@@ -64,100 +73,59 @@ def match_entries(
     )
 
 
-def _places(address: str, study: Study) -> Column:
-    """A row's places from widest to closest: anywhere, its town, its street address."""
-    town = town_key("city", study.town_aliases)
-    known = F.when(F.isnull("city"), 1).when(F.isnull(address), 2).otherwise(3)
-    return F.slice(F.array(F.lit(""), town, F.concat_ws("\n", town, text_key(address))), 1, known)
-
-
-def _heading(given: Column | str, surname: Column | str, place: Column | str) -> Column:
-    """The key under which people are listed, and under which a mention looks for them."""
-    return F.xxhash64(given, surname, place)
+def _bearers(people: DataFrame, ads: DataFrame) -> DataFrame:
+    """The ``bearer`` of each label: the first of the rows of people that have it.
 
-
-def _with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
-    """Add a row's ``mention``, the headings that it could be ``listed_under``, and its traits."""
-    given = F.slice("words", 1, F.greatest(F.array_size("words") - 1, F.lit(0)))
-    parsed = compute_once(
-        rows.withColumn("words", name_words("name")),
-        given=F.array_join(given, " "),
-        surname=F.try_element_at("words", F.lit(-1)),
-        places=_places(address, study),
-        honorific=honorific("name"),
-    )
-    headings = F.transform("places", lambda place: _heading("given", "surname", place))
-    return parsed.withColumn("listed_under", headings).select(
-        *rows.columns,
-        F.xxhash64("listed_under", "honorific", "year").alias("mention"),
-        "listed_under",
-        "honorific",
-        given_name_style(F.col("given")).alias("style"),
-        F.size("places").alias("detail"),
-        F.array_contains("places", study.directory_town.upper()).alias("in_directory_town"),
+    A label that only ads have counts as a slip for an unlinked one of people, if just one is near.
+    """
+    own = people.groupBy("name_id").agg(F.min("row_id").alias("bearer"))
+    slips = (
+        near_misses(label_coverage(people, ads))
+        .groupBy("ad_name_id")
+        .agg(F.min("person_name_id").alias("name_id"), F.count("*").alias("readings"))
+        .where(F.col("readings") == 1)
     )
+    return own.union(join_by_key(slips, own, "name_id").select("ad_name_id", "bearer"))
 
 
-def _labelled_mentions(ads: DataFrame, study: Study) -> DataFrame:
-    """Each distinct mention and label of an advertiser, with its number of ``ads``."""
-    advertisers = (
-        split_rows_in_step(ads, ["name", "name_id"], "position")
-        .dropna(subset=["name", "name_id"])
-        .groupBy("name", "address", "city", "year", "name_id")
-        .agg(F.count("*").alias("ads"))
-    )
-    return _with_mention(advertisers, "address", study).select(*_MENTION, "name_id", "ads")
-
+def _identified(rows: DataFrame, audience: Column) -> DataFrame:
+    """Add the ``audience``, which decides what ads a row hears from, and its ``mention`` key."""
+    mention = F.xxhash64("printed", audience, "year")
+    return rows.withColumns({"audience": audience, "mention": mention})
 
-def _describe_persons(people: DataFrame, study: Study) -> DataFrame:
-    """Each person's forms of given names, surnames, places and years.
 
-    A researched name has the given name, any initials, the surname at birth and any married ones.
-    """
-    later_words = F.slice("words", 2, F.array_size("words"))
-    initials = F.filter(later_words, lambda word: F.length(word) == 1)
-    parsed = compute_once(
-        people.withColumn("words", name_words("name")),
-        given=F.concat(F.slice("words", 1, 1), initials),
-        own=F.filter(later_words, lambda word: F.length(word) > 1),
-    )
-    of_spouses = F.transform(
-        F.coalesce(pieces("spouse"), F.array()),
-        lambda spouse: F.try_element_at(name_words(spouse), F.lit(-1)),
-    )
-    return parsed.select(
-        F.coalesce("first_row", "row_id").alias("person"),
-        F.get("given", 0).alias("first_name"),
-        given_name_forms(F.col("given")).alias("forms"),
-        F.array_compact(F.array_union("own", of_spouses)).alias("surnames"),
-        F.size("own").alias("own_surnames"),
-        _places("address", study).alias("places"),
-        F.year(parse_partial_date("birth_date")).alias("born"),
-        F.year(parse_partial_date(first_piece("marriage_date"))).alias("married"),
-        F.year(parse_partial_date("death_date")).alias("died"),
+def _word_of_ads(examples: DataFrame) -> DataFrame:
+    """Per printed name and audience, the ``labelled`` person of most ads; null if unresearched."""
+    audiences = F.array(1 - F.col("audience"), F.lit(_ENTRY_AUDIENCE))
+    return (
+        examples.withColumn("audience", F.explode(audiences))
+        .groupBy("printed", "audience", "bearer")
+        .agg(F.sum("ads").alias("votes"))
+        .groupBy("printed", "audience")
+        .agg(F.max(F.struct("votes", F.col("bearer").alias("labelled"))).alias("word"))
+        .select("printed", "audience", "word.*")
     )
 
 
-def _with_honorific(persons: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``is_mister``: whether ads mostly address the bearers of this first name as Mr."""
+def _first_names(persons: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each ``first_name`` with ``is_mister``: whether ads mostly address its bearers as Mr."""
     vote = F.when(F.col("honorific") == "MR", 1).otherwise(-1)
     votes = (
         examples.where(F.col("honorific") != "")
-        .groupBy(F.col("first_row").alias("person"))
+        .groupBy(F.col("bearer").alias("person"))
         .agg(F.signum(F.sum(vote)).alias("vote"))
     )
-    first_names = (
+    return (
         join_by_key(persons, votes, "person")
         .groupBy("first_name")
         .agg((F.sum("vote") > 0).alias("is_mister"))
     )
-    return salted_enrich(persons, checkpoint(first_names), "first_name")
 
 
 def _questions(mentions: DataFrame) -> DataFrame:
     """Each mention once per ``heading``, with the ``closeness`` of that heading's place."""
-    headings = F.posexplode("listed_under").alias("closeness", "heading")
-    return mentions.select("*", headings).drop("listed_under")
+    headings = F.posexplode("headings").alias("closeness", "heading")
+    return mentions.select("*", headings).drop("headings", "printed", "audience")
 
 
 def _answers(questions: DataFrame, persons: DataFrame) -> DataFrame:
@@ -165,52 +133,58 @@ def _answers(questions: DataFrame, persons: DataFrame) -> DataFrame:
 
     A person meets one question per year here, however many mentions share it.
     """
-    surname_kind = (
-        F.when(F.col("index") >= F.col("own_surnames"), "of_spouse")
-        .when(F.col("index") > 0, "married")
-        .otherwise("at_birth")
-    )
-    listed = (
-        persons.select("*", F.posexplode("surnames").alias("index", "surname"))
-        .withColumn("surname_kind", surname_kind)
-        .withColumn("given", F.explode("forms"))
-        .withColumn("place", F.explode("places"))
-        .withColumn("heading", _heading("given", "surname", "place"))
-    )
     asked = questions.select("heading", "year").distinct()
-
     year = F.col("year")
     of_working_age = (year - F.col("born")).between(*_WORKING_AGES) & (year <= F.col("died"))
     # Spark's size estimates overlook the dozens of headings per person, so rule out a broadcast.
     return (
-        join_by_key(asked, listed.hint("merge"), "heading")
+        join_by_key(asked, under_headings(persons).hint("merge"), "heading")
         .withColumns({"of_working_age": of_working_age, "is_married": year >= F.col("married")})
         .groupBy("heading", "year", "surname_kind", "is_mister", "of_working_age", "is_married")
         .agg(F.min("person").alias("person"), (F.min("person") < F.max("person")).alias("tied"))
     )
 
 
-def _closest_evidence(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each mention's answers at the closest place that has any, described by their kind."""
+def _evidence(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per mention, the word of the ads and the answers at the closest place, each with its kind."""
+    from_people = join_by_key(questions, answers, ["heading", "year"], nulls_match=True)
+    from_ads = (
+        questions.where((F.col("closeness") == 0) & F.isnotnull("labelled"))
+        .drop("closeness")
+        .withColumn("person", F.col("labelled"))
+    )
     # A mention has one answer per place and sort of person, so this window is small.
     same_mention = Window.partitionBy("mention")
-    evidence = join_by_key(questions, answers, ["heading", "year"], nulls_match=True).withColumns(
+    evidence = from_people.unionByName(from_ads, allowMissingColumns=True).withColumns(
         {
             "closest": F.max("closeness").over(same_mention),
+            "ads_say": _what_ads_say(same_mention),
             "honorific_fits": (F.nullif("honorific", F.lit("")) == "MR") == F.col("is_mister"),
         }
     )
     contender = F.when(~F.col("honorific_fits").eqNullSafe(False), F.col("person"))
     rivalled = F.min(contender).over(same_mention) < F.max(contender).over(same_mention)
-    closest = evidence.where(F.col("closeness") == F.col("closest"))
-    return closest.withColumn("rivalled", rivalled).select("mention", *_KIND, "person")
+    relevant = evidence.where(F.isnull("closeness") | (F.col("closeness") == F.col("closest")))
+    return relevant.withColumn("rivalled", rivalled).select("mention", *_KIND, "person")
+
+
+def _what_ads_say(same_mention: WindowSpec) -> Column:
+    """How the two sources bear each other out. It is null if no ad prints the name at the place."""
+    is_from_ads, is_labelled = F.isnull("closeness"), F.col("person") == F.col("labelled")
+    name_may_fit = F.max(~is_from_ads & (is_labelled | F.col("tied"))).over(same_mention)
+    return (
+        F.when(is_from_ads, F.when(name_may_fit, "this_name").otherwise("another_name"))
+        .when(is_labelled, "this_person")
+        .when(F.isnotnull("labelled"), "another_person")
+        .when(F.isnotnull("votes"), "not_researched")
+    )
 
 
 def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the share of ads in which such evidence was right. Rare kinds lean on broader ones."""
-    is_right = F.col("person").eqNullSafe(F.col("first_row"))
+    is_right = F.col("person").eqNullSafe(F.col("bearer"))
     kinds = checkpoint(
-        join_by_key(examples.select("mention", "first_row", "ads"), evidence, "mention")
+        join_by_key(examples.select("mention", "bearer", "ads"), evidence, "mention")
         .groupBy(_KIND)
         .agg(F.sum(is_right.cast("int") * F.col("ads")).alias("right"), F.sum("ads").alias("tried"))
     )
@@ -228,7 +202,8 @@ def _with_probability(evidence: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _verdicts(evidence: DataFrame) -> DataFrame:
     """Per mention, the ``status``, ``person`` and ``probability`` of its strongest evidence."""
-    strength = F.struct("probability", (~F.col("tied")).alias("alone"), "person")
+    is_alone = ~F.col("tied").eqNullSafe(True) | F.col("ads_say").eqNullSafe("this_person")
+    strength = F.struct("probability", is_alone.alias("alone"), "person")
     strongest = evidence.groupBy("mention").agg(F.max(strength).alias("best"))
     best = strongest.select("mention", "best.*")
     status = (

@@ -10,6 +10,9 @@ from recordlens.operators.cleaning import clean_cells
 from recordlens.session import run_together
 from recordlens.sources.schemas import SHEETS, TABLES, SchemaError, schema_problems
 
+# A stream works off a backlog in batches of this size, so that a failure loses only one of them.
+_BATCH_LIMIT = {"maxBytesPerTrigger": 2**40}
+
 
 def table_path(input_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -41,9 +44,8 @@ def stream_table(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table like ``read_table``, but as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_LIMIT
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # A plain path has to be a folder, whereas a pattern may also match a single file.
     rows = reader.parquet(table_path(input_dir, "{" + name + "}"))
     return clean_cells(rows) if name in SHEETS else rows

@@ -16,7 +16,7 @@ class Pace:
     """How a stream takes in its files.
 
     Attributes:
-        files_per_batch: The most files in one batch. By default a batch takes all that are new.
+        files_per_batch: The most files in one batch. By default it takes up to a terabyte.
         interval: How often to look for new files, such as ``"1 minute"``, until the job is stopped.
             By default it takes in what has arrived and ends, which suits a periodic run.
     """

@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,25 @@ def test_matching_tells_relatives_apart(spark, tmp_path):
     assert_same_rows(matched.select("name", "street_address", "status", "person_row_id"), expected)
 
 
+def test_matching_learns_to_trust_the_labels_of_ads_with_the_same_name_and_address(spark, tmp_path):
+    surnames = [f"Hem{letter}" for letter in "abcdefghijklmnopqrst"]
+    people = [
+        {"row_id": row, "name": f"{given} {surname}", "name_id": f"{surname} {given} {row * 37}"}
+        for row, (surname, given) in enumerate(product(surnames, ["Ada", "Zoe"]))
+    ]
+    shop = {"city": "Quillbury", "address": "1 Mill St", "street_address": "1 Mill St"}
+    listings = [{"name": f"Miss {surname}", "year": 1845, **shop} for surname in surnames]
+    # Each shop is the second sister's. One label is a stranger's, and another has a made-up slip.
+    labels = ["Unknown X", people[3]["name_id"][1:], *(p["name_id"] for p in people[5::2])]
+    ads = [
+        {**entry, "row_id": row, "year": year, "name_id": label}
+        for row, ((entry, label), year) in enumerate(product(zip(listings, labels), [1843, 1844]))
+    ]
+    folder = make_inputs(tmp_path, people=people, listings=listings, ads=ads)
+    matched = jobs.match_listings_to_people(spark, folder).where("status = 'matched'")
+    assert_same_rows(matched.select("person_row_id"), [[row] for row in range(3, len(people), 2)])
+
+
 def test_matching_keeps_every_entry(spark, any_inputs):
     listings = read_table(spark, any_inputs, "listings")
     matched = jobs.match_listings_to_people(spark, any_inputs)
