@@ -36,7 +36,9 @@ def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFram
     learner = LogisticRegression(
         weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS, family="multinomial"
     ).setThresholds(handicaps)
-    scored = learner.fit(encoder.transform(classes)).transform(encoder.transform(rows))
+    model = learner.fit(encoder.transform(classes))
+    # Only the winning label is needed, and the two columns of scores are costly to make.
+    scored = model.setRawPredictionCol("").setProbabilityCol("").transform(encoder.transform(rows))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return scored.select(*rows.columns, predicted.alias("predicted"))
 

@@ -64,10 +64,9 @@ def as_near_as_known(
     tried = geocode(texts.where(F.isnotnull("text") | is_last), "text", positions)
 
     success = F.when(F.isnotnull("lon"), F.col("attempt"))
-    return tried.groupBy(*key).agg(
-        F.coalesce(F.get(F.lit(list(attempts)), F.min(success)), F.lit("none")).alias("level"),
-        *[F.min_by(axis, success).alias(axis) for axis in ("lon", "lat")],
-    )
+    level = F.coalesce(F.get(F.lit(list(attempts)), F.min(success)), F.lit("none")).alias("level")
+    position = [F.min_by(axis, success).alias(axis) for axis in ("lon", "lat")]
+    return tried.where(success.isNotNull() | is_last).groupBy(*key).agg(level, *position)
 
 
 def far_from_town(listings: DataFrame, positions: DataFrame, limit_km: float) -> DataFrame:

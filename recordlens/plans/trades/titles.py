@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.functions.arrays import combinations
 from recordlens.functions.text import pieces, respell
 from recordlens.operators.cleaning import split_rows
 from recordlens.operators.joins import enrich
@@ -30,8 +29,12 @@ def titles_advertised_together(ads: DataFrame, study: Study) -> DataFrame:
     title_sets = cells.select(F.sort_array(F.array_distinct(spelt)).alias("titles"), "count")
 
     totals = title_sets.select(F.explode("titles").alias("title"), "count").groupBy("title").sum()
-    pairs = title_sets.select(F.inline(combinations("titles")), "count").groupBy("a", "b").sum()
-    pairs = pairs.toDF("title_a", "title_b", "together")
+    pairs = (
+        title_sets.select("*", F.posexplode("titles").alias("index", "title_a"))
+        .withColumn("title_b", F.explode(F.slice("titles", F.col("index") + 2, F.size("titles"))))
+        .groupBy("title_a", "title_b")
+        .agg(F.sum("count").alias("together"))
+    )
     for side in "ab":
         pairs = enrich(pairs, totals.toDF(f"title_{side}", f"ads_{side}"), f"title_{side}")
 
