@@ -6,39 +6,29 @@ expected to go in each pass, so even a single long chain takes logarithmically m
 and Włodarczyk, Connected Components at Scale via Local Contractions, 2018).
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.operators.joins import enrich
+from recordlens.operators.joins import enrich, join_by_key, salted_enrich
 from recordlens.operators.task_helpers import local_roots
 from recordlens.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of a two-column edge list, its ``component``'s least node and ``size``."""
-    edges = edges.toDF("node", "other").dropna()
-    merges = []
-    for seed in count():
-        roots = checkpoint(_merge_within_partitions(edges, seed))
-        parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
-        merges.append(parents)
-        # A node that got different roots in different partitions connects them.
-        bridges = enrich(roots, parents, "node").where(F.col("root") != F.col("parent"))
-        edges = checkpoint(bridges.select("root", "parent").toDF("node", "other").distinct())
-        if edges.isEmpty():
-            break
-
-    members = merges.pop()
-    for parents in reversed(merges):
+    *earlier_passes, members = _contract(edges.toDF("node", "other").dropna())
+    for parents in reversed(earlier_passes):
         followed = enrich(parents, members.toDF("parent", "ancestor"), "parent")
-        members = followed.select("node", F.coalesce("ancestor", "parent").alias("parent"))
+        last_known = F.coalesce("ancestor", "parent").alias("parent")
+        members = checkpoint(followed.select("node", last_known))
 
     components = members.groupBy("parent").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return enrich(members, components, "parent").select("node", "component", "size")
+    return salted_enrich(members, components, "parent").select("node", "component", "size")
 
 
 def label_components(
@@ -49,6 +39,22 @@ def label_components(
     return labelled.withColumns({label: F.coalesce(label, key), size: F.coalesce(size, F.lit(1))})
 
 
+def _contract(edges: DataFrame) -> Iterator[DataFrame]:
+    """For each pass, every ``node`` that is left with the ``parent`` that it is merged into."""
+    for seed in count():
+        roots = checkpoint(_merge_within_partitions(edges, seed))
+        # A node that got different roots in different partitions is a bridge between them.
+        is_bridge = (F.min("root") < F.max("root")).alias("is_bridge")
+        parents = checkpoint(roots.groupBy("node").agg(F.min("root").alias("parent"), is_bridge))
+        yield parents.select("node", "parent")
+
+        bridges = parents.where("is_bridge")
+        if bridges.isEmpty():
+            return
+        bridged = join_by_key(roots, bridges, "node").where(F.col("root") != F.col("parent"))
+        edges = bridged.select("root", "parent").toDF("node", "other").distinct()
+
+
 def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``root`` in every partition that holds one of its edges."""
     both_ways = F.array(
