@@ -1,8 +1,8 @@
 """Geocoding that forgives misspelt, abbreviated and descriptive addresses.
 
-An address is resolved from the outside in: its town, then its street within that town, then its
-house on that street. Each step is an equi-join of distinct values, so no address is ever compared
-with all the entries of a large town.
+An address that is not found as typed is resolved from the outside in: its town, then its street
+within that town, then its house on that street. Each step is an equi-join of distinct values, so no
+address is ever compared with all the entries of a large town.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.places import address_parts, text_key
 from recordlens.functions.text import join_present, respell, words
-from recordlens.operators.cleaning import compute_once
-from recordlens.operators.joins import enrich, join_by_key
+from recordlens.operators.cleaning import compute_once, stack
+from recordlens.operators.joins import enrich, join_by_key, salted_enrich
 from recordlens.operators.spelling import one_edit_join
 from recordlens.operators.summaries import leaders
 from recordlens.settings import Study
@@ -45,42 +45,32 @@ def best_entries(addresses: DataFrame, positions: DataFrame, study: Study) -> Da
     that were assumed. ``level`` is ``exact`` (found as typed), ``house`` (written differently),
     ``near_house`` (the nearest known number), ``street``, ``town`` or ``none``.
     """
-    wanted = _with_street(addresses, F.col("address")).withColumns(
-        {
-            "typed_town": _plain(respell("city", study.town_aliases)),
-            "typed_state": _plain(F.col("state")),
-        }
-    )
-    wanted, entries = checkpoint_all(wanted, _parse_entries(positions))
-    names_town = F.col("typed_town") != ""
-    with_town = _resolve_towns(wanted.where(names_town), entries)
-    in_towns = checkpoint(with_town.unionByName(_infer_towns(wanted.where(~names_town), entries)))
-    on_streets = _with_nearest_house(checkpoint(_resolve_streets(in_towns, entries)), entries)
-
-    as_typed = entries.select(F.col("entry.matched_key").alias("typed_key"), "entry")
-    typed_key = text_key(join_present("address", "city", "state"))
-    found = enrich(on_streets.withColumn("typed_key", typed_key), as_typed, "typed_key")
-    found = enrich(found, _centres(entries, ["town", "street"], "street_entry"), ["town", "street"])
-    found = enrich(found, _centres(entries, ["town"], "town_entry"), "town")
-
-    def option(level: Column | str, entry: Column | str, corrections: Column) -> Column:
-        choice = F.struct(F.lit(level), entry, corrections).cast(
-            "struct<level:string,entry:struct<matched_key:string,lon:double,lat:double>,slips:int>"
-        )
-        return F.when(F.isnotnull(entry), choice)
-
-    both = F.col("town_slips") + F.col("street_slips")
-    house_level = F.when(F.col("house.distance") == 0, "house").otherwise("near_house")
-    best = F.coalesce(
-        option("exact", F.when(F.isnotnull("address"), F.col("entry")), F.lit(0)),
-        option(house_level, "house.entry", both),
-        option("street", "street_entry", both),
-        option("town", "town_entry", F.col("town_slips")),
+    tried, entries = checkpoint_all(
+        _parse_addresses(_as_typed(addresses, positions), study), _parse_entries(positions)
     )
-    chosen = found.withColumn("best", best).select(
-        *addresses.columns, "best.level", "best.entry.*", F.col("best.slips").alias("corrections")
-    )
-    return chosen.fillna({"level": "none"})
+    in_towns = checkpoint(_with_town(tried.where(F.isnull("entry")).drop("entry"), entries))
+    resolved = checkpoint(_resolve_streets(in_towns, entries))
+
+    exact = {"level": F.lit("exact"), "corrections": F.lit(0)}
+    answers = [
+        tried.where(F.isnotnull("entry")).withColumns(exact),
+        _place_on_street(resolved.where(F.isnotnull("street")), entries),
+        _place_in_town(resolved.where(F.isnull("street")), entries),
+    ]
+    columns = [*addresses.columns, "level", "entry.*", "corrections"]
+    return stack(*[answer.select(columns) for answer in answers])
+
+
+def _entry() -> Column:
+    return F.struct(F.col("address_key").alias("matched_key"), "lon", "lat").alias("entry")
+
+
+def _as_typed(addresses: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the ``entry`` of each street address that the gazetteer has just as it is."""
+    key = F.when(F.isnotnull("address"), text_key(join_present("address", "city", "state")))
+    keyed = addresses.withColumn("address_key", key)
+    known = positions.select("address_key", _entry())
+    return enrich(keyed, known, "address_key").drop("address_key")
 
 
 def _plain(text: Column) -> Column:
@@ -100,20 +90,30 @@ def _with_street(rows: DataFrame, line: Column) -> DataFrame:
     )
 
 
+def _parse_addresses(addresses: DataFrame, study: Study) -> DataFrame:
+    """Add each address's ``number``, ``typed_street``, ``typed_town`` and ``typed_state``."""
+    town, state = _plain(respell("city", study.town_aliases)), _plain(F.col("state"))
+    lines = _with_street(addresses, F.col("address"))
+    return lines.withColumns({"typed_town": town, "typed_state": state})
+
+
 def _parse_entries(positions: DataFrame) -> DataFrame:
     """Each gazetteer ``entry`` with its ``town``, its ``street`` (or empty text) and its number."""
     line, name, state = address_parts("address_key")
-    town = F.struct(_plain(name).alias("name"), _plain(state).alias("state"))
-    entry = F.struct(F.col("address_key").alias("matched_key"), "lon", "lat")
-    return _with_street(positions, line).select(
-        town.alias("town"), F.col("typed_street").alias("street"), "number", entry.alias("entry")
+    entries = _with_street(positions, line).select(
+        _plain(name).alias("town_name"),
+        _plain(state).alias("town_state"),
+        F.col("typed_street").alias("street"),
+        "number",
+        _entry(),
     )
+    return entries.withColumn("town", join_present("town_name", "town_state"))
 
 
-def _centres(entries: DataFrame, place: Sequence[str], name: str) -> DataFrame:
-    """The least specific entry of each town or street, which stands for all of it."""
+def _centres(entries: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The least specific ``entry`` of each town or street, which stands for all of it."""
     by_detail = F.struct("street", "number", "entry")
-    return entries.groupBy(*place).agg(F.min(by_detail)["entry"].alias(name))
+    return entries.groupBy(*place).agg(F.min(by_detail)["entry"].alias("entry"))
 
 
 def _readings(texts: DataFrame, spellings: DataFrame, scope: str, meaning: str) -> DataFrame:
@@ -153,17 +153,26 @@ def _likeliest(readings: DataFrame, typed: Sequence[str], meaning: str) -> DataF
 
 def _by_state(entries: DataFrame) -> DataFrame:
     """Each entry under both ``typed_state``s that may mean it: its own, and none at all."""
-    states = F.array(F.col("town.state"), F.lit(_ANY_STATE))
+    states = F.array("town_state", F.lit(_ANY_STATE))
     return entries.withColumn("typed_state", F.explode(states))
 
 
+def _with_town(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the gazetteer's ``town`` in which each address most likely lies, and ``town_slips``."""
+    names_town = F.col("typed_town") != ""
+    named = _resolve_towns(wanted.where(names_town), entries)
+    return named.unionByName(_infer_towns(wanted.where(~names_town), entries))
+
+
 def _resolve_towns(wanted: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the gazetteer's ``town`` that each typed one most likely means."""
+    """Add the ``town`` that each typed one most likely means."""
     typed = ["typed_state", "typed_town"]
-    spellings = _by_state(entries).withColumn("spelling", F.col("town.name"))
+    spellings = _by_state(entries).withColumn("spelling", F.col("town_name"))
     texts = wanted.select(typed).distinct().withColumn("text", F.col("typed_town"))
-    readings = _readings(texts, spellings, "typed_state", "town")
-    return enrich(wanted, _likeliest(readings, typed, "town"), typed)
+    towns = _likeliest(_readings(texts, spellings, "typed_state", "town"), typed, "town")
+    place = {"place": join_present(*typed)}
+    towns = towns.withColumns(place).drop(*typed)
+    return salted_enrich(wanted.withColumns(place), towns, "place").drop("place")
 
 
 def _infer_towns(wanted: DataFrame, entries: DataFrame) -> DataFrame:
@@ -194,6 +203,31 @@ def _resolve_streets(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     return enrich(wanted, _likeliest(readings, typed, "street"), typed)
 
 
+def _place_in_town(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Answer addresses without a known street with their town, if that is known."""
+    is_found = F.isnotnull("entry")
+    return salted_enrich(wanted, _centres(entries, ["town"]), "town").withColumns(
+        {
+            "level": F.when(is_found, "town").otherwise("none"),
+            "corrections": F.when(is_found, F.col("town_slips")),
+        }
+    )
+
+
+def _place_on_street(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Answer addresses on a known street with the nearest house, or else with the street."""
+    street, distance = ["town", "street"], F.col("house.distance")
+    level = F.when(distance == 0, "house").when(distance > 0, "near_house").otherwise("street")
+    found = enrich(_with_nearest_house(wanted, entries), _centres(entries, street), street)
+    return found.withColumns(
+        {
+            "level": level,
+            "entry": F.coalesce("house.entry", "entry"),
+            "corrections": F.col("town_slips") + F.col("street_slips"),
+        }
+    )
+
+
 def _with_nearest_house(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the ``house`` with the closest number in the same block of a thousand on the street."""
     key = ["town", "street", "number"]
