@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
@@ -28,13 +28,16 @@ def one_edit_join(
 
 def _with_signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int) -> DataFrame:
     """One row per signature: a hash of what the two texts of a pair have in common, and how."""
-
-    def without(place: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    places = F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
-    replaced = F.transform(places, lambda place: F.xxhash64(place, without(place)))
-    shortened = F.transform(places, lambda place: F.xxhash64(F.lit(as_longer), without(place)))
-    whole = F.array(F.xxhash64(F.lit(as_shorter), text))
-    signatures = F.concat(replaced, F.array_distinct(shortened), whole)
-    return rows.where(F.isnotnull(text)).withColumn("_signature", F.explode(signatures))
+    place = F.col("_place")
+    rest = F.overlay(text, F.lit(""), place, 1)
+    whole = F.xxhash64(F.lit(as_shorter), text)
+    replaced, deleted = F.xxhash64(place, rest), F.xxhash64(F.lit(as_longer), rest)
+    # Deleting any character of a run leaves the same text, so only the last one is tried.
+    ends_run = F.substring(text, place, 1) != F.substring(text, place + 1, 1)
+    signatures = (
+        F.when(place == 0, F.array(whole))
+        .when(ends_run, F.array(replaced, deleted))
+        .otherwise(F.array(replaced))
+    )
+    places = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return places.select(*rows.columns, F.explode(signatures).alias("_signature"))
