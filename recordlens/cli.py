@@ -6,10 +6,12 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import recordlens
+from recordlens import plans, streaming
 from recordlens.plans.maps.palettes import Palette
 from recordlens.session import build_session
 from recordlens.settings import Study
@@ -19,10 +21,8 @@ from recordlens.streaming.sinks import Pace
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every job by its name: the public functions of the modules that are called ``jobs``."""
-    names = (found.name for found in pkgutil.walk_packages(recordlens.__path__, "recordlens."))
-    modules = [import_module(name) for name in names if name.endswith(".jobs")]
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules, by name."""
     return {
         name: job
         for module in modules
@@ -31,10 +31,24 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def find_jobs() -> dict[str, Job]:
+    """Every job on historical records by its name, from the modules that are called ``jobs``."""
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return jobs_of(*[import_module(name) for name in names if name.endswith(".jobs")])
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the jobs on historical records."""
+    run_command(recordlens, find_jobs(), argv)
+
+
+def run_command(package: ModuleType, jobs: dict[str, Job], argv: Sequence[str] | None) -> None:
     """Run one job, store what it returns under ``results``, and show the first rows of that."""
-    jobs = find_jobs()
-    arguments = _parser(jobs).parse_args(argv)
+    arguments = _parser(package, jobs).parse_args(argv)
     job = jobs[arguments.job]
     options = _options(job, arguments)
 
@@ -45,9 +59,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     Outputs(spark, arguments.output_dir).replace_table(f"results/{arguments.job}", result).show()
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser(package: ModuleType, jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """One command per job, described by its docstring and with the options that it takes."""
-    parser = argparse.ArgumentParser(prog="recordlens", description=recordlens.__doc__)
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")

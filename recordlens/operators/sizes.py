@@ -17,6 +17,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session deals a table that it shuffles."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a table that would leave most cores idle, ahead of heavy work per row.
 

@@ -10,10 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlens.operators.sizes import shuffle_partitions
+
 # A key beyond the hottest hundred holds under a percent of the rows.
 _MOST_HOT_KEYS = 100
 _MOST_PARTS = 100_000
 _SAMPLE_SHARE = 0.01
+_SAMPLED_ROWS_PER_KEY = 100
 
 HotKeys = dict[object, int]
 
@@ -24,6 +27,17 @@ def estimated_counts(rows: DataFrame, key: Column | str) -> DataFrame:
     return sample.groupBy("key").agg(F.count("*") / _SAMPLE_SHARE)
 
 
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of a stored table that would each fill half a shuffle partition or more.
+
+    There are at most two for each partition, so they may be broadcast.
+    """
+    most, total = 2 * shuffle_partitions(rows), rows.count()
+    share = min(1.0, _SAMPLED_ROWS_PER_KEY * most / max(total, 1))
+    counts = rows.select(key).sample(fraction=share, seed=0).groupBy(key).count()
+    return counts.where(F.col("count") > max(1.0, share * total / most)).select(key).limit(most)
+
+
 def hot_keys(counts: DataFrame, rows_per_part: int) -> HotKeys:
     """Of keys with their counts, the hottest that fill several parts, each with how many."""
     too_large = counts.toDF("key", "rows").where(F.col("rows") > rows_per_part)

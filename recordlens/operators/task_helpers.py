@@ -24,6 +24,16 @@ def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of so many nodes, the lowest that the edges from ``a`` to ``b`` connect it with."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Give each node of some edges the node of lowest rank that they connect it with."""
     while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
@@ -32,13 +42,7 @@ def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_rank = np.argsort(np.concatenate([edges["node_rank"], edges["other_rank"]]))
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-        a, b = np.split(numbers, 2)
-
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_connected(len(nodes), *np.split(numbers, 2))
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 

@@ -23,6 +23,10 @@ class Files:
         """Make an empty file, unless it exists."""
         self._system.createNewFile(self._path(path))
 
+    def remove(self, path: str) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._system.delete(self._path(path), True)
+
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this run has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlens.session import run_together
+from recordlens.session import run_together, session_settings
 from recordlens.sources.files import Files
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -37,11 +43,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
-    rows.write.parquet(path, mode="errorifexists")
+    stored = _stored(rows, path)
     Files(spark, path).remove_at_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     """``checkpoint`` independent tables side by side."""
     return run_together(tables[0].sparkSession, [partial(checkpoint, rows) for rows in tables])
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``checkpoint``, whose tables are removed at the end of the block.
+
+    Inside the block, the shuffle files of a step are released as soon as it has run. So a job of
+    many steps needs disk for the largest of them, and not for all.
+    """
+    with ExitStack() as cleanup, session_settings(spark, _RELEASE_SHUFFLES):
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = fresh_folder(spark, "step")
+            cleanup.callback(Files(spark, path).remove, path)
+            return _stored(rows, path)
+
+        yield store
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from recordlens import build_session
+from recordlens.session import session_settings
 from tests.awkward import awkward_tables
-from tests.support import make_inputs, session_settings
+from tests.support import make_inputs
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

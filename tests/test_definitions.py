@@ -4,7 +4,8 @@ import pytest
 
 from recordlens.cli import find_jobs
 from recordlens.definitions import is_defined
-from tests.support import assert_same_rows, defined, session_settings
+from recordlens.session import session_settings
+from tests.support import assert_same_rows, defined
 
 JOBS = {name: job for name, job in find_jobs().items() if is_defined(name)}
 

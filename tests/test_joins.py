@@ -15,7 +15,8 @@ from recordlens.operators.geocode import (
 )
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich, salted_join
 from recordlens.operators.spelling import one_edit_join
-from tests.support import assert_same_rows, frame, session_settings
+from recordlens.session import session_settings
+from tests.support import assert_same_rows, frame
 
 
 def test_adaptive_execution_splits_a_hot_key_in_a_join_with_an_aggregate(spark, capsys):
