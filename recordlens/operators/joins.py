@@ -1,22 +1,20 @@
 """Equi-joins in which one key may hold a large share of the rows.
 
-No broadcast is forced: Spark broadcasts a side if it finds it small enough. Beyond that size,
-``salted_enrich`` and ``salted_join`` deal the hottest keys out to many tasks, and every join is
-shaped so that adaptive execution can split any partition that is still too large. Finding hot keys
-takes a pass of its own, so the salted joins are meant for rows that come straight from a table, and
-``enrich`` and ``join_by_key`` for rows that have been aggregated.
+Spark broadcasts a side if it finds it small enough. ``salted_enrich`` and ``salted_join`` deal the
+hot keys out to many tasks, and every other join is shaped so that adaptive execution can split a
+partition that is too large. Finding hot keys takes a pass of its own, so the salted joins are meant
+for rows that come straight from a table, and ``enrich`` and ``join_by_key`` for rows that have been
+aggregated.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.operators.sizes import fits_broadcast
-from recordlens.operators.skew import HotKeys, estimated_counts, hot_keys, parts_of_key
-from recordlens.session import run_together
+from recordlens.operators.sizes import fits_broadcast, shuffle_partitions
+from recordlens.operators.skew import estimated_counts, hot_keys, hottest, parts_for, with_parts
 
 
 def join_by_key(
@@ -68,14 +66,17 @@ def salted_enrich(
 
     Args:
         counts: The keys with their numbers of rows, if these are known, or can be estimated more
-            cheaply than from the rows themselves. A stream needs them.
+            cheaply than from the rows themselves.
         spread_by: Columns that differ between the rows of one key. By default all are used.
     """
     if fits_broadcast(table):
         return enrich(rows, table, key)
-    hot = _hot_keys(rows, key, counts, rows_per_part)
-    rows, table = _salted(rows, table, key, hot, "_part", spread_by or rows.columns)
-    return enrich(rows, table, [key, "_part"]).drop("_part")
+    hot = hot_keys(_counts(rows, key, counts), rows_per_part)
+    if hot is None:
+        return enrich(rows, table, key)
+    dealt = _dealt(with_parts(rows, key, hot), "_parts", spread_by or rows.columns)
+    copied = _copied(with_parts(table, key, hot), "_parts")
+    return enrich(dealt, copied, [key, "_parts"]).drop("_parts")
 
 
 def salted_join(
@@ -86,51 +87,59 @@ def salted_join(
     *,
     left_counts: DataFrame | None = None,
     right_counts: DataFrame | None = None,
-    rows_per_part: int = 1_000,
+    rows_per_part: int = 250,
 ) -> DataFrame:
     """A many-to-many join in which a key may be hot on either side, or on both.
 
-    Each side's rows of a hot key are dealt into parts, and every pair of parts meets under a key of
-    its own. So the rows that a hot key multiplies into are shared out as well.
+    A key is judged by the rows that it multiplies into, which can be very many even if both sides
+    are small. Each side's rows of a hot key are dealt into parts, and every pair of parts meets
+    under a key of its own.
 
     The counts are as for ``salted_enrich``. In a left join, ``right_counts`` must hold no key that
     the right side lacks.
     """
-    if fits_broadcast(right):
+    right = right.where(F.isnotnull(key))
+    sizes = _counts(left, key, left_counts).toDF("_hot_key", "lefts").join(
+        _counts(right, key, right_counts).toDF("_hot_key", "rights").dropna(), "_hot_key", "full"
+    )
+    product = F.coalesce("lefts", F.lit(1)) * F.coalesce("rights", F.lit(1))
+    # Left rows that stay where they were read, and hardly multiply there, are spread well enough.
+    is_moved = (F.col("rights") > rows_per_part) | F.lit(not fits_broadcast(right))
+    parts = sizes.where((product > rows_per_part**2) & is_moved).select(
+        "_hot_key",
+        parts_for("lefts", rows_per_part).alias("_lefts"),
+        parts_for("rights", rows_per_part).alias("_rights"),
+    )
+    hot = hottest(parts, F.col("_lefts").cast("long") * F.col("_rights"))
+    if hot is None:
         return join_by_key(left, right, key, how)
 
-    right = right.where(F.isnotnull(key))
-    sides = [(left, key, left_counts), (right, key, right_counts)]
-    searches = [partial(_hot_keys, *side, rows_per_part) for side in sides]
-    hot_left, hot_right = run_together(left.sparkSession, searches)
-    hot_right.pop(None, None)
-
-    right_columns = right.columns
-    left, right = _salted(left, right, key, hot_left, "_left_part", left.columns)
-    right, left = _salted(right, left, key, hot_right, "_right_part", right_columns)
-    parts = ["_left_part", "_right_part"]
-    joined = join_by_key(left, right.withColumn("_matched", F.lit(True)), [key, *parts], how)
     # A key that is hot on the right has matches, so a copy that met an empty part is not unmatched.
-    is_copy = parts_of_key(key, hot_right) > 1
-    return joined.where(F.col("_matched") | ~is_copy).drop(*parts, "_matched")
+    lefts = with_parts(left, key, hot).withColumn("_is_copy", F.col("_rights") > 1)
+    rights = with_parts(right, key, hot).withColumn("_matched", F.lit(True))
+    lefts = _copied(_dealt(lefts, "_lefts", left.columns), "_rights")
+    rights = _copied(_dealt(rights, "_rights", right.columns), "_lefts")
+    # A stated number of partitions keeps Spark from merging them by the size of their input.
+    meeting, partitions = [key, "_lefts", "_rights"], shuffle_partitions(left)
+    lefts, rights = (side.repartition(partitions, *meeting) for side in (lefts, rights))
+    joined = lefts.join(rights, meeting, how).where(F.col("_matched") | ~F.col("_is_copy"))
+    return joined.drop("_lefts", "_rights", "_matched", "_is_copy")
 
 
-def _hot_keys(rows: DataFrame, key: str, counts: DataFrame | None, rows_per_part: int) -> HotKeys:
-    return hot_keys(estimated_counts(rows, key) if counts is None else counts, rows_per_part)
+def _counts(rows: DataFrame, key: str, known: DataFrame | None) -> DataFrame:
+    return estimated_counts(rows, key) if known is None else known
 
 
-def _salted(
-    dealt: DataFrame, copied: DataFrame, key: str, hot: HotKeys, part: str, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Deal each row of one side into one ``part`` of its key, and copy the other side to all."""
-    if not hot:
-        return dealt.withColumn(part, F.lit(0)), copied.withColumn(part, F.lit(0))
-    parts = parts_of_key(key, hot)
+def _dealt(rows: DataFrame, parts: str, spread_by: Sequence[str]) -> DataFrame:
+    """Replace each row's number of parts by one of those parts."""
     # The input partition tells even identical rows apart, and is the same when a task is retried.
     lot = F.hash(F.spark_partition_id(), *spread_by)
-    own_part = F.when(parts > 1, F.pmod(lot, parts)).otherwise(0)
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return dealt.withColumn(part, own_part), copied.withColumn(part, every_part)
+    return rows.withColumn(parts, F.when(F.col(parts) > 1, F.pmod(lot, parts)).otherwise(0))
+
+
+def _copied(rows: DataFrame, parts: str) -> DataFrame:
+    """Replace each row's number of parts by each of those parts."""
+    return rows.withColumn(parts, F.explode(F.sequence(F.lit(0), F.col(parts) - 1)))
 
 
 def suffix_shared_columns(

@@ -4,7 +4,6 @@ What is found here decides how evenly work is shared. It never has a bearing on
 why estimates will do.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +11,12 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.sizes import shuffle_partitions
 
-# A key beyond the hottest hundred holds under a percent of the rows.
-_MOST_HOT_KEYS = 100
+# With so many hot keys per partition, any further key is a small part of one partition's load.
+_HOT_KEYS_PER_PARTITION = 32
 _MOST_PARTS = 100_000
 _SAMPLE_SHARE = 0.01
 _SAMPLED_ROWS_PER_KEY = 100
 
-HotKeys = dict[object, int]
-
 
 def estimated_counts(rows: DataFrame, key: Column | str) -> DataFrame:
     """The frequent values of a key, null included, each with its number of rows from a sample."""
@@ -38,20 +35,33 @@ def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("count") > max(1.0, share * total / most)).select(key).limit(most)
 
 
-def hot_keys(counts: DataFrame, rows_per_part: int) -> HotKeys:
-    """Of keys with their counts, the hottest that fill several parts, each with how many."""
-    too_large = counts.toDF("key", "rows").where(F.col("rows") > rows_per_part)
-    hottest = too_large.orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
-    return {key: min(math.ceil(rows / rows_per_part), _MOST_PARTS) for key, rows in hottest}
+def hottest(keys: DataFrame, load: Column | str) -> DataFrame | None:
+    """The keys with the greatest load, as a table for a broadcast. Without any there is none.
+
+    Their number is bounded by that of the shuffle partitions, and does not grow with the data.
+    """
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(keys)
+    found = keys.orderBy(F.desc(load)).limit(most).toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found else None
+
+
+def parts_for(rows: Column | str, rows_per_part: int) -> Column:
+    """Into how many parts so many rows are dealt. No rows make one part."""
+    parts = F.ceil(F.coalesce(rows, F.lit(1)) / rows_per_part)
+    return F.least(parts, F.lit(_MOST_PARTS)).cast("int")
+
+
+def hot_keys(counts: DataFrame, rows_per_part: int) -> DataFrame | None:
+    """Of keys with their counts, the ``hottest`` that fill several parts, with their ``_parts``."""
+    too_large = counts.toDF("_hot_key", "rows").where(F.col("rows") > rows_per_part)
+    parts = parts_for("rows", rows_per_part).alias("_parts")
+    return hottest(too_large.select("_hot_key", parts), "_parts")
 
 
-def parts_of_key(key: str, hot: HotKeys) -> Column:
-    """The number of parts of a row's key, which is 1 unless it is hot."""
-    parts = F.when(F.isnull(key), hot.get(None, 1))
-    if values := [value for value in hot if value is not None]:
-        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
-        parts = parts.when(F.col(key).isin(values), by_value[F.col(key)])
-    return parts.otherwise(1)
+def with_parts(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add the numbers of parts that a table of hot keys gives. Other keys have one part."""
+    marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    return marked.fillna(1, subset=hot.drop("_hot_key").columns)
 
 
 def by_group_size(
@@ -63,9 +73,8 @@ def by_group_size(
 ) -> DataFrame:
     """Compute one result in two ways: a cheap one for groups that fit a task, and one for any."""
     hot = hot_keys(estimated_counts(rows, group), rows_per_task)
-    if not hot:
+    if hot is None:
         return for_small(rows)
-    if len(hot) == _MOST_HOT_KEYS:
-        return for_large(rows)
-    is_large = parts_of_key(group, hot) > 1
-    return for_small(rows.where(~is_large)).unionByName(for_large(rows.where(is_large)))
+    marked = with_parts(rows, group, hot)
+    small, large = (marked.where(test).drop("_parts") for test in ("_parts = 1", "_parts > 1"))
+    return for_small(small).unionByName(for_large(large))
