@@ -1,49 +1,73 @@
-"""Classification of rows by their tokens."""
+"""Classification of rows by their tokens, with naive Bayes.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+The model is a table of counts per token and label, and rows are scored by joins. So neither the
+vocabulary nor the set of labels has to fit any one machine. A row is not scored for every label:
+each of its tokens nominates the label that it has been seen with most, and all its tokens then
+decide among the nominees and the commonest label.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.sources.scratch import checkpoint
+from recordlens.operators.joins import enrich, join_by_key, salted_enrich
+from recordlens.operators.summaries import leader
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 
-# The model is sent to every task. It has a number per label and token, so both are bounded.
-_MOST_LABELS = 2**12
-_MOST_PARAMETERS = 2**19
-_PENALTY = 0.003
-_ITERATIONS = 20
-_TIE_MARGIN = 1e-6
+# Each label is taken to have so many further tokens, drawn from those of all labels.
+_SMOOTHING = 100
+# Every row has this token. It makes the counts of labels a part of those of tokens.
+_ANY_ROW = ""
 
 
 def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     """Add the ``predicted`` label to rows that have ``tokens``; null if there is nothing to learn.
 
-    ``training`` has ``tokens``, the label and a ``weight``. The model is a logistic regression on
-    the presence of the most common tokens.
+    ``training`` has ``tokens``, the label and a ``weight``. Only the presence of a token counts,
+    and a tie goes to the least label.
     """
-    training = checkpoint(training.select("tokens", label, "weight"))
-    labels = sorted(row[label] for row in training.select(label).distinct().take(_MOST_LABELS + 1))
-    if len(labels) > _MOST_LABELS:
-        raise ValueError(f"{label} has over {_MOST_LABELS} values, too many for categories")
-    if len(labels) < 2:
-        return rows.withColumn("predicted", F.lit(next(iter(labels), None)).cast("string"))
-
-    vocabulary = _common_tokens(training, _MOST_PARAMETERS // len(labels))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    classes = training.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
-    # The last digits depend on the order of summing, so near ties go to the earlier label.
-    handicaps = [1 + _TIE_MARGIN * number for number in range(len(labels))]
-    learner = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS, family="multinomial"
-    ).setThresholds(handicaps)
-    model = learner.fit(encoder.transform(classes))
-    # Only the winning label is needed, and the two columns of scores are costly to make.
-    scored = model.setRawPredictionCol("").setProbabilityCol("").transform(encoder.transform(rows))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return scored.select(*rows.columns, predicted.alias("predicted"))
-
-
-def _common_tokens(training: DataFrame, most: int) -> list[str]:
-    tokens = training.select(F.explode("tokens").alias("token"), "weight")
-    counts = tokens.groupBy("token").agg(F.sum("weight").alias("weight"))
-    return [row.token for row in counts.orderBy(F.desc("weight"), "token").take(most)]
+    tokens = F.sort_array(F.array_union("tokens", F.array(F.lit(_ANY_ROW))))
+    keyed = rows.withColumn("_wording", F.unhex(F.sha2(F.to_json(tokens), 256)))
+    seen = training.select(F.explode(tokens).alias("token"), F.col(label).alias("label"), "weight")
+    counts, wordings = checkpoint_all(
+        seen.groupBy("token", "label").agg(F.sum("weight").alias("n")),
+        keyed.select("_wording", tokens.alias("tokens")).distinct(),
+    )
+    predictions = checkpoint(_best_labels(wordings, counts))
+    return salted_enrich(keyed, predictions, "_wording").drop("_wording")
+
+
+def _best_labels(wordings: DataFrame, counts: DataFrame) -> DataFrame:
+    of_tokens = counts.groupBy("token").agg(
+        F.sum("n").alias("uses"), leader("label", "n").alias("nominee")
+    )
+    of_labels = counts.groupBy("label").agg(F.max("n").alias("rows"), F.sum("n").alias("length"))
+    all_uses = counts.agg(F.sum("n")).first()[0] or 1
+
+    ballots = (
+        join_by_key(wordings.withColumn("token", F.explode("tokens")), of_tokens, "token")
+        .groupBy("_wording")
+        .agg(
+            F.collect_set("nominee").alias("nominees"),
+            F.collect_list(F.struct("token", "uses")).alias("known"),
+        )
+        .withColumn("label", F.explode("nominees"))
+        .select("_wording", "label", F.inline("known"))
+    )
+    smoothed = F.zeroifnull("n") + _SMOOTHING * F.col("uses") / all_uses
+    tallies = (
+        enrich(ballots, counts, ["token", "label"])
+        .groupBy("_wording", "label")
+        .agg(F.sum(_log(smoothed)).alias("evidence"), F.count("*").alias("tokens"))
+    )
+    likelihood = F.col("evidence") - F.col("tokens") * _log(F.col("length") + _SMOOTHING)
+    return (
+        join_by_key(tallies, of_labels, "label")
+        .withColumn("score", _log(F.col("rows")) + likelihood)
+        .groupBy("_wording")
+        .agg(leader("label", "score").alias("predicted"))
+    )
+
+
+def _log(number: Column) -> Column:
+    """A logarithm in whole millionths, so that sums do not depend on their order."""
+    return F.round(F.log(number) * 1e6).cast("long")

@@ -17,7 +17,7 @@ from recordlens.sources.tables import read_table, read_tables
 def classify_ad_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the hand-given ad categories from the ads' wording, and propose one for every ad.
 
-    The model is a logistic regression on the words of the details, the trades and the premises.
+    The model is naive Bayes on the words of the details, the trades and the premises.
 
     Returns:
         ``row_id``, ``split``, the given ``ad_type`` and the ``predicted`` one.
@@ -28,7 +28,7 @@ def classify_ad_type(spark: SparkSession, input_dir: str) -> DataFrame:
 def predict_confidence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the researcher's confidence ratings from what each record holds, and rate them all.
 
-    The model is a logistic regression on the words of the notes and on which facts were found.
+    The model is naive Bayes on the words of the notes and on which facts were found.
 
     Returns:
         ``row_id``, ``split``, the given ``confidence`` and the ``predicted`` low, medium or high.

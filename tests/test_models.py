@@ -37,6 +37,16 @@ def test_every_row_gets_a_label_that_was_learnt(spark, any_inputs, job, table, l
     assert {row.predicted for row in rows} <= {row[label] for row in rows if row.split == "train"}
 
 
+def test_every_one_of_thousands_of_labels_is_learnt_from_its_own_word(spark, tmp_path):
+    ads = [
+        {"row_id": 5 * kind + copy, "ad_type": f"kind {kind}", "additional_details": f"a w{kind}"}
+        for kind in range(5000)
+        for copy in (0, 1)
+    ]
+    rows = jobs.classify_ad_type(spark, make_inputs(tmp_path, ads=ads))
+    assert_same_rows(rows.groupBy(F.expr("ad_type = predicted")).count(), [(True, len(ads))])
+
+
 def test_birth_years_beat_the_mean(spark, sample):
     rows = jobs.estimate_birth_years(spark, sample).toPandas()
     train, test = (rows[rows.split == split] for split in ("train", "test"))
