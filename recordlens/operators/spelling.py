@@ -2,42 +2,108 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
+from recordlens.operators.cleaning import compute_once
+
+_REPLACED, _SWAPPED, _LEFT_IS_LONGER, _RIGHT_IS_LONGER = range(4)
+_SHORTEST_BLOCK = 64
 
 
 def one_edit_join(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, scope: Sequence[str] = ()
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    scope: Sequence[str] = (),
+    swaps: bool = False,
 ) -> DataFrame:
     """Pair the rows whose texts differ by exactly one inserted, deleted or replaced code point.
 
-    Only rows that agree in the ``scope`` columns are paired. This is an equi-join on signatures
-    that two different texts share only if they are such a pair, and then exactly one. So the work
-    grows with the texts and the result, however many texts begin or end alike.
+    With ``swaps``, two neighbours that have changed places are one slip too. Only rows that agree
+    in the ``scope`` columns are paired.
+
+    This is an equi-join on signatures that two different texts share only if they are such a pair,
+    and then exactly one. So the work grows with the texts and the result, however many texts begin
+    or end alike. A signature travels with a hash of its text, and not with the text.
     """
-    lefts = _with_signatures(left, left_text, _LEFT_IS_LONGER, _RIGHT_IS_LONGER)
-    rights = _with_signatures(right, right_text, _RIGHT_IS_LONGER, _LEFT_IS_LONGER)
+    left = left.withColumn("_left", F.xxhash64(left_text, *scope))
+    right = right.withColumn("_right", F.xxhash64(right_text, *scope))
+    lefts = _signatures(left, left_text, "_left", scope, _LEFT_IS_LONGER, swaps)
+    rights = _signatures(right, right_text, "_right", scope, _RIGHT_IS_LONGER, swaps)
     # Spark's size estimates overlook the dozens of signatures per row, so rule out a broadcast.
-    pairs = lefts.join(rights.hint("merge"), ["_signature", *scope])
-    differ = F.col(left_text) != F.col(right_text)
-    # Signatures are hashes, so the distance is confirmed.
-    return pairs.where(differ & (F.levenshtein(left_text, right_text, 1) == 1)).drop("_signature")
+    met = lefts.join(rights.hint("merge"), "_signature").where(F.col("_left") != F.col("_right"))
+    slips = met.select("_left", "_right", F.greatest("_left_place", "_right_place").alias("_place"))
+    pairs = left.join(slips, "_left").join(right, ["_right", *scope])
+    # Signatures are hashes, so each slip is confirmed on the texts.
+    confirmed = pairs.where(_is_slip(F.col(left_text), F.col(right_text), F.col("_place"), swaps))
+    return confirmed.drop("_left", "_right", "_place")
+
+
+def _without(text: Column | str, place: Column, length: int = 1) -> Column:
+    return F.overlay(text, F.lit(""), place, length)
+
 
+def _is_slip(a: Column, b: Column, place: Column, swaps: bool) -> Column:
+    rest_a, rest_b = _without(a, place), _without(b, place)
+    is_swap = F.overlay(a, F.reverse(F.substring(a, place, 2)), place, 2) == b
+    return (rest_a == rest_b) | (rest_a == b) | (a == rest_b) | (F.lit(swaps) & is_swap)
 
-def _with_signatures(rows: DataFrame, text: str, as_longer: int, as_shorter: int) -> DataFrame:
+
+def _signatures(
+    rows: DataFrame, text: str, handle: str, scope: Sequence[str], as_longer: int, swaps: bool
+) -> DataFrame:
     """One row per signature: a hash of what the two texts of a pair have in common, and how."""
-    place = F.col("_place")
-    rest = F.overlay(text, F.lit(""), place, 1)
-    whole = F.xxhash64(F.lit(as_shorter), text)
-    replaced, deleted = F.xxhash64(place, rest), F.xxhash64(F.lit(as_longer), rest)
+    as_shorter = _LEFT_IS_LONGER + _RIGHT_IS_LONGER - as_longer
+    place, is_shorter = F.col("place"), F.col("lacking") == 1
+    here, following = F.substring("block", place, 1), F.substring("block", place + 1, 1)
+
+    def signature(how: int, *common: Column | str) -> Column:
+        return F.xxhash64("around", F.lit(how), *common)
+
+    rest = _without("block", place)
     # Deleting any character of a run leaves the same text, so only the last one is tried.
-    ends_run = F.substring(text, place, 1) != F.substring(text, place + 1, 1)
-    signatures = (
-        F.when(place == 0, F.array(whole))
-        .when(ends_run, F.array(replaced, deleted))
-        .otherwise(F.array(replaced))
+    own = [signature(_REPLACED, place, rest), F.when(here != following, signature(as_longer, rest))]
+    if swaps:
+        pair = F.least(here, following), F.greatest(here, following)
+        swapped = signature(_SWAPPED, place, *pair, _without("block", place, 2))
+        own.append(F.when(~following.isin(here, ""), swapped))
+    whole = F.array(signature(as_shorter, "block"))
+    signatures = F.when(is_shorter, whole).otherwise(F.array(*own))
+
+    places = F.when(is_shorter, F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(1), F.least("size", F.length("block")))
+    )
+    return (
+        _blocks(rows.select(handle, F.col(text).alias("text"), F.struct(*scope).alias("scope")))
+        .withColumn("place", F.explode(places))
+        .select(
+            handle,
+            (F.col("before") + place).alias(f"{handle}_place"),
+            F.explode(signatures).alias("_signature"),
+        )
+    )
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Each ``block`` of a text that could hold a slip, with one hash of all that is ``around`` it.
+
+    Blocks are about as long as they are many, so a long text is not hashed anew for each character.
+    A block has one character more than its ``size``, to look ahead. Each text is cut twice: by its
+    own length, and as if it were ``lacking`` one character of a longer text.
+    """
+    length, size, before = F.col("length"), F.col("size"), F.col("before")
+    cuts = (
+        texts.withColumn("lacking", F.explode(F.lit([0, 1])))
+        .withColumn("length", F.length("text") + F.col("lacking"))
+        .where(length > 0)
+        .withColumn("size", F.greatest(F.sqrt(length).cast("int"), F.lit(_SHORTEST_BLOCK)))
+        .withColumn("before", F.explode(F.sequence(F.lit(0), length - 1, size)))
+    )
+    width = size + 1 - F.col("lacking")
+    return compute_once(
+        cuts,
+        block=F.substring("text", before + 1, width),
+        around=F.xxhash64("scope", before, F.overlay("text", F.lit(""), before + 1, width)),
     )
-    places = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return places.select(*rows.columns, F.explode(signatures).alias("_signature"))

@@ -7,7 +7,7 @@ address is ever compared with all the entries of a large town.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import address_parts, text_key
@@ -34,7 +34,6 @@ _STREET_KINDS = {
 _KIND = "(?:" + "|".join(sorted(set(_STREET_KINDS.values()))) + ")"
 _HOUSE_NUMBER = r"\A(?:NO )?([0-9]{1,9})[A-Z]? "
 _HOUSES_PER_BLOCK = 1000
-_SHORTEST_CORRECTED = 5
 _ANY_STATE = ""
 
 
@@ -78,13 +77,17 @@ def _plain(text: Column) -> Column:
     return F.array_join(words(text), " ")
 
 
+def _house_number(line: Column) -> Column:
+    """The number that a line begins with, or null."""
+    return F.regexp_extract(line, _HOUSE_NUMBER, 1).try_cast("int")
+
+
 def _with_street(rows: DataFrame, line: Column) -> DataFrame:
     """Add the house ``number`` of a street line, and the rest spelt out as ``typed_street``."""
     spelt_out = F.transform(words(line), lambda word: respell(word, _STREET_KINDS))
     return (
         compute_once(rows, line=F.array_join(spelt_out, " "))
-        .withColumn("number", F.nullif(F.regexp_extract("line", _HOUSE_NUMBER, 1), F.lit("")))
-        .withColumn("number", F.col("number").cast("int"))
+        .withColumn("number", _house_number(F.col("line")))
         .withColumn("typed_street", F.regexp_replace("line", _HOUSE_NUMBER, ""))
         .drop("line")
     )
@@ -131,24 +134,31 @@ def _readings(texts: DataFrame, spellings: DataFrame, scope: str, meaning: str)
     tried = checkpoint(enrich(texts, known.withColumnRenamed("spelling", "text"), [scope, "text"]))
     exact = tried.where(F.isnotnull(meaning))
 
-    is_correctable = F.isnull(meaning) & (F.length("text") >= _SHORTEST_CORRECTED)
-    # Most texts that remain are descriptions, far longer than any name in their scope.
+    # Most texts that remain are descriptions, too long to be a slip of any name in their scope.
     lengths = known.groupBy(scope).agg(F.max(F.length("spelling")).alias("longest"))
     misspelt = (
-        join_by_key(tried.where(is_correctable), lengths, scope)
-        .where(F.length("text") <= F.col("longest") + 1)
+        join_by_key(tried.where(F.isnull(meaning)), lengths, scope)
+        .where(F.length("text").between(1, F.col("longest") + 1))
         .select(texts.columns)
     )
-    near = one_edit_join(misspelt, "text", known, "spelling", [scope]).drop("spelling")
+    near = one_edit_join(misspelt, "text", known, "spelling", [scope], swaps=True).drop("spelling")
     return exact.withColumn("slips", F.lit(0)).unionByName(near.withColumn("slips", F.lit(1)))
 
 
-def _likeliest(readings: DataFrame, typed: Sequence[str], meaning: str) -> DataFrame:
-    """Per typed value, the reading with fewest slips, then of the longest text, then most used."""
-    rank = F.struct("slips", -F.length("text"), -F.col("entries"), meaning)
-    return readings.groupBy(*typed).agg(
-        F.min(rank)[meaning].alias(meaning), F.min("slips").alias(f"{meaning}_slips")
+def _likeliest(readings: DataFrame, typed: Sequence[str], meaning: str, *details: str) -> DataFrame:
+    """Per typed value, the reading with fewest slips, then of the longest text, then most used.
+
+    A value gets none if it could be corrected in two ways that are equally likely.
+    """
+    rank = F.struct("slips", -F.length("text"), -F.col("entries"))
+    reverse_rank = F.struct(-F.col("slips"), F.length("text"), "entries")
+    best = readings.groupBy(*typed).agg(
+        F.min(F.struct(rank, meaning, "slips", *details)).alias("best"),
+        F.max(F.struct(reverse_rank, meaning))[meaning].alias("rival"),
     )
+    decided = best.where((F.col("best.slips") == 0) | (F.col("best")[meaning] == F.col("rival")))
+    chosen = [f"best.{column}" for column in (meaning, *details)]
+    return decided.select(*typed, *chosen, F.col("best.slips").alias(f"{meaning}_slips"))
 
 
 def _by_state(entries: DataFrame) -> DataFrame:
@@ -193,14 +203,32 @@ def _resolve_streets(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     forms = F.array_distinct(F.array("street", F.regexp_replace("street", rf" {_KIND}\z", "")))
     spellings = entries.select("town", "street", F.explode(forms).alias("spelling"))
 
-    mentions = [
-        F.regexp_extract_all("typed_street", F.lit(rf"(?<!\S)(?:\S++ ){{{length}}}{_KIND}\b"), 0)
-        for length in (1, 2)
-    ]
-    phrases = F.array_distinct(F.concat(F.array("typed_street"), *mentions))
-    texts = wanted.select(typed).dropna().distinct().withColumn("text", F.explode(phrases))
+    longest = entries.groupBy("town").agg(F.max(F.size(F.split("street", " "))).alias("most_words"))
+    lines = join_by_key(wanted.select(typed).distinct(), longest, "town")
+    texts = _phrases(lines).select(*typed, "text", "inner")
     readings = _readings(texts, spellings, "town", "street")
-    return enrich(wanted, _likeliest(readings, typed, "street"), typed)
+    found = enrich(wanted, _likeliest(readings, typed, "street", "inner"), typed)
+    return found.withColumn("number", F.coalesce("inner", "number")).drop("inner")
+
+
+def _phrases(lines: DataFrame) -> DataFrame:
+    """Each ``text`` in a ``typed_street`` that may name a street, and its ``inner`` number.
+
+    That is the whole line, and each run of words that ends in a kind of street. A slip can split a
+    word, so a run may have one more than the ``most_words`` of the town's streets.
+    """
+    end, length = F.col("end"), F.col("length")
+    kinds = F.transform("words", lambda word, i: F.when(word.isin(*_STREET_KINDS.values()), i + 1))
+    longest = F.least(end, F.col("most_words") + 1)
+    runs = (
+        lines.withColumn("words", F.split("typed_street", " "))
+        .withColumn("end", F.explode(F.filter(kinds, lambda place: place > 1)))
+        .withColumn("length", F.explode(F.sequence(F.lit(2), longest)))
+        .withColumn("text", F.array_join(F.slice("words", end - length + 1, length), " "))
+        .withColumn("inner", _house_number(F.concat(F.get("words", end - length - 1), F.lit(" "))))
+    )
+    whole = lines.withColumn("text", F.col("typed_street"))
+    return whole.unionByName(runs.where("text <> typed_street"), allowMissingColumns=True)
 
 
 def _place_in_town(wanted: DataFrame, entries: DataFrame) -> DataFrame:
@@ -229,22 +257,36 @@ def _place_on_street(wanted: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _with_nearest_house(wanted: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the ``house`` with the closest number in the same block of a thousand on the street."""
-    key = ["town", "street", "number"]
+    """Add the ``house`` with the closest number on the street.
+
+    A street is searched in blocks, side by side. Each block's first and last known house is then
+    carried to the blocks around it.
+    """
+    street, key = ["town", "street"], ["town", "street", "number"]
     numbers = (
         wanted.select(key)
         .unionByName(entries, allowMissingColumns=True)
         .dropna(subset=key)
         .groupBy(key)
         .agg(F.min("entry").alias("entry"))
+        .withColumn("known", F.when(F.isnotnull("entry"), F.struct("number", "entry")))
+        .withColumn("block", F.floor(F.col("number") / _HOUSES_PER_BLOCK))
+    )
+
+    def before(order: Column) -> WindowSpec:
+        return Window.partitionBy(street).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = numbers.groupBy(*street, "block").agg(
+        F.max(F.max("known")).over(before(F.asc("block"))).alias("below"),
+        F.min(F.min("known")).over(before(F.desc("block"))).alias("above"),
     )
-    block = Window.partitionBy("town", "street", F.floor(F.col("number") / _HOUSES_PER_BLOCK))
-    known = F.when(F.isnotnull("entry"), F.struct("number", "entry"))
+    block = Window.partitionBy(*street, "block")
+    below = F.coalesce(F.max("known").over(block.orderBy(F.asc("number"))), "below")
+    above = F.coalesce(F.min("known").over(block.orderBy(F.desc("number"))), "above")
 
-    def nearest(direction: Column) -> Column:
-        house = F.last(known, ignorenulls=True).over(block.orderBy(direction))
+    def measured(house: Column) -> Column:
         distance = F.abs(house["number"] - F.col("number")).alias("distance")
         return F.when(house.isNotNull(), F.struct(distance, house["entry"].alias("entry")))
 
-    house = F.least(nearest(F.asc("number")), nearest(F.desc("number"))).alias("house")
-    return enrich(wanted, numbers.select(*key, house), key)
+    house = F.least(measured(below), measured(above)).alias("house")
+    return enrich(wanted, numbers.join(carried, [*street, "block"]).select(*key, house), key)

@@ -13,14 +13,23 @@ from tests.support import assert_same_rows, frame, input_rows
 GAZETTEER = [
     "Fennelburg, MA", "Mill St, Fennelburg, MA", "10 Mill St, Fennelburg, MA",
     "40 Mill Street, Fennelburg, MA", "7 Old Ferry Lane, Fennelburg, MA", "Fennelburg, VT",
-    "somewhere", "3 Kiln Row, Tarnhill, MA", "3 Kiln Row, Fennelburg, MA",
+    "somewhere", "3 Kiln Row, Tarnhill, MA", "3 Kiln Row, Fennelburg, MA", "Avon, NH",
+    "1 Mill St, Avon, NH", "1000 Mill St, Avon, NH", "Ferry Rd, Avon, NH",
+    "Old North Ferry Rd, Avon, NH", "Lee, MA", "Lea, MA",
 ]
 ANSWERS = [
     ("10  mill st", "Fennelburg", "MA", "exact", "10 MILL ST, FENNELBURG, MA", 0),
     ("No. 40 Mill St.", "Fennelburgh", "ma", "house", "40 MILL STREET, FENNELBURG, MA", 0),
     ("10 Mil Street", "Fenelburg", "MA", "house", "10 MILL ST, FENNELBURG, MA", 2),
     ("31 Mill", "Fennelburg", None, "near_house", "40 MILL STREET, FENNELBURG, MA", 0),
-    ("5000 Mill St", "Fennelburg", "MA", "street", "MILL ST, FENNELBURG, MA", 0),
+    ("5000 Mill St", "Fennelburg", "MA", "near_house", "40 MILL STREET, FENNELBURG, MA", 0),
+    ("Mill Street", "Fennelburg", "MA", "street", "MILL ST, FENNELBURG, MA", 0),
+    ("999 Mill St", "Avon", "NH", "near_house", "1000 MILL ST, AVON, NH", 0),
+    ("a pump in Old North Ferry Rd", "Avon", "NH", "street", "OLD NORTH FERRY RD, AVON, NH", 0),
+    ("over the bank, 1000 Mill St", "Avon", "NH", "house", "1000 MILL ST, AVON, NH", 0),
+    ("1 Mlil St", "Avon", "NH", "house", "1 MILL ST, AVON, NH", 1),
+    (None, "Avom", "NH", "town", "AVON, NH", 1),
+    (None, "Lex", "MA", "none", None, None),
     ("a pump in Old Ferry Ln.", "Fennelburg", "MA", "street", GAZETTEER[4].upper(), 0),
     ("10 Mill Lane", "Fennelburg", "MA", "town", "FENNELBURG, MA", 0),
     ("10 Mill St", "Fennelburg", "VT", "town", "FENNELBURG, VT", 0),
