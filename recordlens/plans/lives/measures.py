@@ -2,15 +2,15 @@
 
 ``marriage_ages`` has a row for every wedding and every person of the same name, which for a common
 name is a great many. Statistics need only the values and how often each comes. So equal dates of a
-name are counted before the join, and what a name costs is bounded by the calendar.
+name are counted before the join, and the pairs of dates that remain are spread over the cluster.
+Where an error in rank is allowed, neighbouring dates are merged first, and few pairs remain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.dates import years_between
 from recordlens.operators.joins import join_by_key, salted_join
-from recordlens.operators.skew import estimated_counts
 from recordlens.plans.lives.ages import WEDDING_MEASURES
 
 
@@ -25,8 +25,14 @@ def married_ad_ages(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     return join_by_key(ages, per_name, "name").unpivot("copies", "age_ad", "measure", "value")
 
 
-def years_to_wedding(ages: DataFrame, weddings: DataFrame, *measures: str) -> DataFrame:
-    """The named ``WEDDING_MEASURES`` over ``marriage_ages``, each value with its ``start`` date."""
+def years_to_wedding(
+    ages: DataFrame, weddings: DataFrame, *measures: str, rank_error: float = 0.0
+) -> DataFrame:
+    """The named ``WEDDING_MEASURES`` over ``marriage_ages``, each value with its ``start`` date.
+
+    The share of a measure's values below any limit is off by ``rank_error`` at most. Their number
+    is always exact.
+    """
     start_dates = [F.col(WEDDING_MEASURES[measure]).alias(measure) for measure in measures]
     starts = (
         ages.unpivot("name", start_dates, "measure", "start")
@@ -39,8 +45,11 @@ def years_to_wedding(ages: DataFrame, weddings: DataFrame, *measures: str) -> Da
         .groupBy("name", F.col("marriage_date_format").alias("end"))
         .agg(F.count("*").alias("weddings"))
     )
-    names = estimated_counts(ages, "name")
-    return salted_join(starts, ends, "name", left_counts=names, right_counts=names).select(
+    if rank_error:
+        # A measure falls with its start and rises with its end, so the two errors merely add up.
+        starts = _merge_dates(starts, ["name", "measure"], "start", "persons", rank_error / 2)
+        ends = _merge_dates(ends, ["name"], "end", "weddings", rank_error / 2)
+    return salted_join(starts, ends, "name").select(
         "measure",
         "start",
         years_between("start", "end").alias("value"),
@@ -48,9 +57,31 @@ def years_to_wedding(ages: DataFrame, weddings: DataFrame, *measures: str) -> Da
     )
 
 
-def three_measures(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+def _merge_dates(
+    counts: DataFrame, group: list[str], date: str, weight: str, error: float
+) -> DataFrame:
+    """Round each group's running count to a step, moving it by at most ``error`` of its total.
+
+    No more than ``1 / error`` dates keep a weight. A group has a row per day at most.
+    """
+    whole = Window.partitionBy(group)
+    total, so_far = F.col("total"), F.col("so_far")
+    leeway = F.floor(total * error)
+
+    def rounded(count: Column) -> Column:
+        nearest = count + leeway - (count + leeway) % (2 * leeway + 1)
+        return F.when(count < total, F.least(nearest, total)).otherwise(total)
+
+    ranked = counts.withColumns(
+        {"total": F.sum(weight).over(whole), "so_far": F.sum(weight).over(whole.orderBy(date))}
+    )
+    merged = ranked.withColumn(weight, rounded(so_far) - rounded(so_far - F.col(weight)))
+    return merged.where(F.col(weight) > 0).select(counts.columns)
+
+
+def three_measures(ages: DataFrame, weddings: DataFrame, rank_error: float = 0.0) -> DataFrame:
     """``age_ad`` over everyone, and ``age_marriage`` and ``diff_ad_marriage`` over the married."""
-    of_married = years_to_wedding(ages, weddings, *WEDDING_MEASURES)
+    of_married = years_to_wedding(ages, weddings, *WEDDING_MEASURES, rank_error=rank_error)
     return all_ad_ages(ages).unionByName(of_married.drop("start"))
 
 

@@ -14,6 +14,7 @@ from recordlens.settings import Study
 
 _SHORT_NAMES = {"age_marriage": "marriage_age", "age_ad": "ad_age", "diff_ad_marriage": "diff"}
 _PERCENTS = (25, 50, 75)
+_RANK_ERROR = 0.001
 
 
 def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
 
 def quartiles(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     """Three rows for each of the three age measures, even for one without values."""
-    counts = value_counts(three_measures(ages, weddings), "measure", "value", "copies")
+    measures = three_measures(ages, weddings, _RANK_ERROR)
+    counts = value_counts(measures, "measure", "value", "copies")
     described = describe(counts, "measure", {f"p{percent}": percent / 100 for percent in _PERCENTS})
     rows = [
         F.struct(

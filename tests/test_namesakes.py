@@ -1,5 +1,9 @@
 """Statistics over a very common name, whose pairs of persons and weddings are too many to list."""
 
+from bisect import bisect_left, bisect_right
+from calendar import monthrange
+from datetime import date, timedelta
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -7,9 +11,10 @@ import pytest
 
 from recordlens.plans.charts.figures import curves_of_married
 from recordlens.plans.lives.ages import ages_and_weddings
-from recordlens.plans.lives.statistics import medians_and_means, order_by_decade
+from recordlens.plans.lives.measures import years_to_wedding
+from recordlens.plans.lives.statistics import medians_and_means, order_by_decade, quartiles
 from recordlens.settings import DEFAULT_STUDY
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 BIRTH_YEARS, AD_YEARS, WEDDING_YEARS = range(1300, 1800), range(1600, 2000), range(1810, 1830)
 PERSONS = len(BIRTH_YEARS) * len(AD_YEARS)
@@ -45,3 +50,33 @@ def test_every_pair_is_counted(namesakes):
         curves_of_married(*namesakes).select("measure", "n").distinct(),
         [("age_ad", PERSONS**2), ("age_marriage", PERSONS**2)],
     )
+
+
+def age(born, day):
+    months = 12 * (day.year - born.year) + day.month - born.month - (day.day < born.day)
+    year, month = divmod(12 * born.year + born.month - 1 + months, 12)
+    last_whole_month = date(year, month + 1, min(born.day, monthrange(year, month + 1)[1]))
+    return months / 12 + (day - last_whole_month).days / 365.25
+
+
+def test_quartiles_of_many_different_dates_are_close_without_all_their_pairs(spark):
+    persons, rng = 20_000, np.random.default_rng(1)
+    births, weddings = (
+        sorted(date(year, 1, 1) + timedelta(int(day)) for day in rng.permutation(30_000)[:persons])
+        for year in (1700, 1790)
+    )
+    rows = [
+        ("Mary Hem", f"{born:%d %B %Y}", None, f"Spouse {number}", f"{wed:%d %B %Y}", None)
+        for number, (born, wed) in enumerate(zip(births, weddings))
+    ]
+    columns = "name birth_date ad_date spouse marriage_date ad_id".split()
+    people = frame(spark, ", ".join(f"{column} string" for column in columns), rows)
+    tables = ages_and_weddings(people, DEFAULT_STUDY)
+    assert years_to_wedding(*tables, "age_marriage", rank_error=0.001).count() < 1_000_000
+
+    for row in quartiles(*tables).where("measure = 'age_marriage'").collect():
+        below, up_to = (
+            sum(search(weddings, row.estimate, key=partial(age, born)) for born in births) / row.n
+            for search in (bisect_left, bisect_right)
+        )
+        assert row.n == persons**2 and below - 0.001 <= row.percent / 100 <= up_to + 0.001
