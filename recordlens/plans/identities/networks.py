@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces
 from recordlens.operators.components import label_components
-from recordlens.operators.joins import join_by_key
+from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.summaries import leaders
-from recordlens.sources.scratch import checkpoint, checkpoint_all
+from recordlens.sources.scratch import checkpoint
 
 
 def business_networks(ads: DataFrame) -> DataFrame:
@@ -25,24 +25,43 @@ def business_networks(ads: DataFrame) -> DataFrame:
 def _partner_counts(firms: DataFrame) -> DataFrame:
     """The exact number of distinct partners of each label.
 
-    Those in a label's largest firm follow from its size. Only its other firms are gone through, so
-    an ad with very many names does not turn into all pairs of them.
+    Labels that are in just the same firms form a circle, and have equally many partners. So the
+    counting is done on circles, of which even very long ads make few.
     """
     members = firms.select(
-        "firm", F.size("labels").alias("size"), F.explode("labels").alias("name_id")
+        F.when(F.size("labels") > 1, F.col("firm")).alias("firm"),
+        F.explode("labels").alias("name_id"),
     )
-    largest = leaders(members, ["name_id"], "firm", "size").toDF("name_id", "largest", "size")
-    partnered = members.where(F.col("size") > 1).drop("size")
-    largest, partnered = checkpoint_all(largest, partnered)
-
-    other_firms = join_by_key(partnered, largest.where(F.col("size") > 1), "name_id").where(
-        F.col("firm") != F.col("largest")
+    # A label may be in too many firms to list. Sums of hashes, 128 bits in all, stand for the set.
+    hashes = [F.when(F.isnotnull("firm"), F.xxhash64(F.lit(seed), "firm")) for seed in (0, 1)]
+    circle = F.concat_ws(":", *map(F.bit_xor, hashes)).alias("circle")
+    circles = checkpoint(members.groupBy("name_id").agg(circle))
+    speakers = circles.groupBy("circle").agg(
+        F.min("name_id").alias("name_id"), F.count("*").alias("labels")
     )
-    met = join_by_key(other_firms, partnered.toDF("firm", "partner"), "firm")
+    seats = checkpoint(join_by_key(members.dropna(), speakers, "name_id").drop("name_id"))
+    reach = _reach(seats, firms.select("firm", F.size("labels").alias("size")))
+    partners = F.zeroifnull(F.col("reach") - 1).alias("partners")
+    return enrich(circles, reach, "circle").select("name_id", partners)
+
+
+def _reach(seats: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each circle, how many labels its firms have between them.
+
+    Those in its largest firm follow from that firm's size, and only the others are gone through.
+    """
+    by_size = leaders(join_by_key(seats, sizes, "firm"), ["circle"], "firm", "size")
+    largest = checkpoint(by_size.toDF("circle", "largest", "size"))
+    other_firms = join_by_key(seats.drop("labels"), largest, "circle").where("firm <> largest")
+    fellows = seats.withColumnRenamed("circle", "fellow")
+    in_largest = fellows.withColumnRenamed("firm", "largest")
+    met = join_by_key(other_firms, fellows, "firm")
     further = (
-        join_by_key(met, partnered.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
-        .groupBy("name_id")
-        .agg(F.count_distinct("partner").alias("further"))
+        join_by_key(met, in_largest, ["largest", "fellow"], "left_anti")
+        .select("circle", "fellow", "labels")
+        .distinct()
+        .groupBy("circle")
+        .agg(F.sum("labels").alias("further"))
     )
-    partners = F.col("size") - 1 + F.zeroifnull("further")
-    return largest.join(further, "name_id", "left").select("name_id", partners.alias("partners"))
+    reach = (F.col("size") + F.zeroifnull("further")).alias("reach")
+    return largest.join(further, "circle", "left").select("circle", reach)

@@ -48,3 +48,10 @@ def test_an_ad_with_very_many_names_is_not_expanded_into_pairs(spark):
         networks,
         [("loner", 0, "loner", 1), *((name, n, "friend", 40_002) for name, n in partners.items())],
     )
+
+
+def test_two_long_ads_that_overlap_are_not_expanded_either(spark):
+    names = [f"n{number:05d}" for number in range(50_000)]
+    cells = ["; ".join(names[:40_000]), "; ".join(names[10_000:])]
+    networks = business_networks(frame(spark, "row_id long, name_id string", enumerate(cells)))
+    assert_same_rows(networks.groupBy("partners").count(), [(39_999, 20_000), (49_999, 30_000)])
