@@ -13,6 +13,7 @@ hear only from those of odd years, and the other way round. Directory entries he
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from recordlens.functions.text import join_all
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich
 from recordlens.plans.identities.links import label_coverage, near_misses
 from recordlens.plans.models.mentions import (
@@ -90,7 +91,7 @@ def _bearers(people: DataFrame, ads: DataFrame) -> DataFrame:
 
 def _identified(rows: DataFrame, audience: Column) -> DataFrame:
     """Add the ``audience``, which decides what ads a row hears from, and its ``mention`` key."""
-    mention = F.xxhash64("printed", audience, "year")
+    mention = join_all(audience, "year", "printed")
     return rows.withColumns({"audience": audience, "mention": mention})
 
 

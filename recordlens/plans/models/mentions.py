@@ -2,7 +2,7 @@
 
 A *mention* is a printed name with a place and a year. A *heading* is a form of given names, a
 surname and a place. People are listed under every heading that could be printed for them, and a
-mention looks under its own name at each of its places. Both are shuffled as 64-bit hashes.
+mention looks under its own name at each of its places.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.dates import parse_partial_date
 from recordlens.functions.names import given_name_forms, given_name_style, honorific, name_words
 from recordlens.functions.places import text_key, town_key
-from recordlens.functions.text import first_piece, pieces
+from recordlens.functions.text import as_text, first_piece, pieces
 from recordlens.operators.cleaning import compute_once, split_rows_in_step
 from recordlens.settings import Study
 
@@ -29,9 +29,10 @@ def with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
         honorific=honorific("name"),
     )
     headings = F.transform("places", lambda place: _heading("given", "surname", place))
+    closest = F.element_at("headings", -1)
     return parsed.withColumn("headings", headings).select(
         *rows.columns,
-        F.xxhash64("headings", "honorific").alias("printed"),
+        F.concat_ws("\n", "honorific", F.size("places"), closest).alias("printed"),
         "headings",
         "honorific",
         given_name_style(F.col("given")).alias("style"),
@@ -104,4 +105,5 @@ def _places(address: str, study: Study) -> Column:
 
 
 def _heading(given: Column | str, surname: Column | str, place: Column | str) -> Column:
-    return F.xxhash64(given, surname, place)
+    """Words hold no line break, so different parts never make the same heading."""
+    return F.concat_ws("\n", *[as_text(part, missing="") for part in (given, surname, place)])
