@@ -1,31 +1,36 @@
-"""Strict access to JSON: a value counts only if it has the type asked for."""
+"""Strict access to JSON: a value counts only if it has the type asked for.
+
+Documents are streamed and never held as trees, so further properties may be of any size and may
+repeat their keys.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def json_object(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null."""
-    # Spark stops reading after the first value. In a list, anything after it is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-
-    def only_object(values: Column) -> Column:
-        is_alone = F.try_variant_get(values, "$[1]", "string") == "end"
-        return F.when(is_alone, F.try_variant_get(values, "$[0]", "variant"))
 
-    opens_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
-    return F.when(opens_object, F.transform(F.array(listed), only_object)[0])
+def json_object(text: Column | str) -> Column:
+    """A document for the functions below if the text is exactly one JSON object, else null."""
+    # Spark stops reading after the first value. So the text is put into a list, ahead of a seal
+    # that must then be the second item. No text can imitate the seal, which is its own digest.
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, "array<struct<_seal: string>>", _STANDARD_ONLY)
+    is_object = (F.get(items, 1)["_seal"] == seal) & F.regexp_like(text, F.lit(r"\A\s*\{"))
+    return F.when(is_object, F.concat(F.lit("["), text, F.lit("]")))
 
 
 def json_source(document: Column | str, path: str) -> Column:
     """The value at a path, written as compact JSON."""
-    return F.to_json(F.try_variant_get(document, path, "variant"))
+    # Only what is found below a wildcard keeps its quotes.
+    return F.get_json_object(document, path.replace("$", "$[*]", 1))
 
 
 def json_text(document: Column | str, path: str) -> Column:
     """The text at a path. Numbers, lists and the like give null."""
-    is_text = json_source(document, path).startswith('"')
-    return F.when(is_text, F.try_variant_get(document, path, "string"))
+    source = json_source(document, path)
+    return F.when(source.startswith('"'), F.get_json_object(source, "$"))
 
 
 def json_number(document: Column | str, path: str) -> Column:
