@@ -20,6 +20,12 @@ def known_positions(gazetteer: DataFrame) -> DataFrame:
     return chosen.select("address_key", "position.*")
 
 
+def entries_for(rows: DataFrame, address: Column | str, gazetteer: DataFrame) -> DataFrame:
+    """The part of the gazetteer that some rows ask for. If they are few, it is not shuffled."""
+    asked = rows.select(text_key(address).alias("asked")).distinct()
+    return gazetteer.join(asked, text_key("address") == F.col("asked"), "left_semi")
+
+
 def geocode(
     rows: DataFrame,
     address: Column | str,
@@ -30,7 +36,7 @@ def geocode(
     """Append ``<prefix>lon`` and ``<prefix>lat`` from ``known_positions``, null on a miss.
 
     Case and spacing of the address don't matter, and no row is added or lost. ``counts`` of the
-    rows per address key spare the pass that finds the hot addresses, which a stream can't make.
+    rows per address key spare the pass that finds the hot addresses.
     """
     table = positions.select("address_key", "lon", "lat").toDF(
         "_address", f"{prefix}lon", f"{prefix}lat"

@@ -1,8 +1,8 @@
 """Stored ad counts that grow as sheets are transcribed.
 
-The output holds two tables: the ``counts``, and a ledger of the ``merged_lines`` of each file. They
-are replaced together, so no line is ever added twice, and lines that reach a file later are still
-picked up.
+Beside the counts lies a ledger, ``merged_lines``, to which each run appends one batch with the keys
+of its new lines. The counts say how many batches they include, and are replaced last. So no line is
+ever added twice or lost, and lines that reach a file later are still picked up.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from recordlens.plans.towns.counts import ad_counts
 from recordlens.settings import Study
-from recordlens.sources.outputs import Outputs
+from recordlens.sources.outputs import Outputs, batch_of
+from recordlens.sources.scratch import temporary_tables
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines
 
+_LEDGER = "merged_lines"
+
 
 def merge_new_lines(
     outputs: Outputs, name: str, first_counts: DataFrame, lines: DataFrame, study: Study
@@ -21,26 +24,22 @@ def merge_new_lines(
 
     An output that does not exist yet starts from ``first_counts``.
     """
-    opening = first_counts.select(
-        "city", F.col("number").alias("old_number"), F.lit(0).cast("long").alias("added"), "number"
+    opening = first_counts.selectExpr(
+        "city", "number AS old_number", "0L AS added", "number", "0 AS batches"
     )
-    no_lines = lines.select(LINE_KEY).limit(0)
-
-    def store(counts: DataFrame, ledger: DataFrame) -> str:
-        with outputs.replacing(name) as path:
-            counts.write.parquet(f"{path}/counts")
-            ledger.write.parquet(f"{path}/merged_lines")
-        return path
-
-    def load(path: str) -> tuple[DataFrame, DataFrame]:
-        counts = outputs.spark.read.schema(opening.schema).parquet(f"{path}/counts")
-        return counts, outputs.spark.read.schema(no_lines.schema).parquet(f"{path}/merged_lines")
-
-    counts, ledger = load(outputs.current_path(name) or store(opening, no_lines))
-    new_lines = lines.dropDuplicates(LINE_KEY).join(ledger, LINE_KEY, "left_anti")
-    refreshed = _with_new_ads(counts, accepted_ads(parse_ad_lines(new_lines)), study)
-    stored, _ = load(store(refreshed, ledger.unionByName(new_lines.select(LINE_KEY))))
-    return stored
+    if not outputs.current_path(name):
+        outputs.replace_table(name, opening)
+    counts = outputs.read_table(name, opening.schema)
+    batches = counts.agg(F.max("batches")).first()[0] or 0
+    ledger = outputs.read_batches(_LEDGER, lines.select(LINE_KEY).schema, range(batches))
+
+    with temporary_tables(outputs.spark) as store:
+        new_lines = store(lines.dropDuplicates(LINE_KEY).join(ledger, LINE_KEY, "left_anti"))
+        if not new_lines.isEmpty():
+            outputs.replace_table(batch_of(_LEDGER, batches), new_lines.select(LINE_KEY))
+            raised = _with_new_ads(counts, accepted_ads(parse_ad_lines(new_lines)), study)
+            counts = outputs.replace_table(name, raised.withColumn("batches", F.lit(batches + 1)))
+    return counts.drop("batches")
 
 
 def _with_new_ads(counts: DataFrame, new_ads: DataFrame, study: Study) -> DataFrame:

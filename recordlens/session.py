@@ -20,14 +20,7 @@ _START_SETTINGS = {
 }
 
 # What applies unless the cluster or the caller has chosen otherwise.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The streams remember every key that they have seen, which is more than a heap can hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(

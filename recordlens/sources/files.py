@@ -23,8 +23,15 @@ class Files:
         """Make an empty file, unless it exists."""
         self._system.createNewFile(self._path(path))
 
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that is still free."""
+        source, target = self._path(path), self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"Cannot move {path} to {new_path}")
+
     def remove(self, path: str) -> None:
-        """Remove a scratch folder that this run has made."""
+        """Remove a folder that this run has made."""
         self._system.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:

@@ -1,15 +1,20 @@
-"""Named outputs that are replaced as a whole.
+"""Named outputs that lie at fixed paths and are replaced as a whole.
 
-An output lies in ``<folder>/<name>/v<number>``, and its current contents are the highest number
-that has a ``_SUCCESS`` marker. Storing it again writes the next number. So readers see the old rows
-until the new ones are complete, a job that stops halfway leaves no partial or doubled rows, and a
-table can be replaced by rows that are computed from it. An output has one writer at a time.
+An output is the folder ``<folder>/<name>``. A new edition is written under ``_staging``, committed
+by moving it to ``_pending``, and then takes the place of the old one. So the fixed path never has
+partial or doubled rows, a change of places that was cut short is finished by the next, and a table
+can be replaced by rows that are computed from it. An output has one writer at a time.
+
+A run removes only what it has made itself. The edition of an earlier run is set aside under
+``_superseded`` instead, and files that someone else has put beside the rows keep their path.
 """
 
 import logging
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +27,38 @@ from recordlens.sources.files import Files
 from recordlens.sources.scratch import fresh_folder
 
 _MARKER = "_SUCCESS"
+_EDITION_FILE = re.compile(rf"{_MARKER}|part-[0-9]+-[0-9a-f-]{{36}}.*")
 _log = logging.getLogger(__name__)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns).limit(0)
+
+
+def batch_of(name: str, number: int) -> str:
+    """The output that holds one batch of a growing table. Plain reads of ``name`` see them all."""
+    return f"{name}/batch={number}"
+
+
 class Outputs:
-    """The output folder of a job, on any file system that Spark can write to.
+    """The output folder of one run of a job, on any file system that Spark can write to.
 
-    Without a folder, a fresh one in the session's shared folder is used. Nothing is ever removed:
-    readers may still be busy with an older version, so expiring those is left to its owner.
+    Without a folder, a fresh one in the session's shared folder is used.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark, "output"))
         self._files = Files(spark, self.folder)
-        self._last_stored: dict[str, int] = {}
+        self._made: dict[str, set[str]] = {}
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet in place of any earlier ones, and return what was stored."""
         with self.replacing(name) as path:
             rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.read_table(name, rows.schema)
 
     def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """``replace_table`` for several independent tables, side by side."""
@@ -53,14 +69,20 @@ class Outputs:
         """Store the rows as CSV in place of any earlier ones, and return what was stored."""
         with self.replacing(name) as path:
             write_csv(rows, path)
-        return read_csv(self.spark, path, rows.schema)
+        return self.read_csv(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """The current rows of a Parquet output. One that was never stored has none."""
-        if path := self.current_path(name):
-            return self.spark.read.schema(schema).parquet(path)
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(columns).limit(0)
+        return self._read_parquet([path] if (path := self.current_path(name)) else [], schema)
+
+    def read_batches(
+        self, name: str, schema: StructType, numbers: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of some batches of a growing table, or of all that it has."""
+        if numbers is None:
+            entries = self._files.names(f"{self.folder}/{name}")
+            numbers = map(int, re.findall(r"(?m)^batch=([0-9]+)$", "\n".join(entries)))
+        return self._read_parquet([f"{self.folder}/{batch_of(name, n)}" for n in numbers], schema)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """The current rows of a CSV output, which has to exist."""
@@ -68,34 +90,52 @@ class Outputs:
             return read_csv(self.spark, path, schema)
         raise FileNotFoundError(f"{name} has not been published in {self.folder}")
 
+    def has(self, name: str) -> bool:
+        """Whether a complete edition of an output lies at its fixed path."""
+        return self._files.exists(f"{self.folder}/{name}/{_MARKER}")
+
     def current_path(self, name: str) -> str | None:
-        """The folder with the current contents of an output, if it was ever stored."""
-        for number in sorted(self._versions(name), reverse=True):
-            path = self._version_path(name, number)
-            if self._files.exists(f"{path}/{_MARKER}"):
-                return path
-        return None
+        """The folder with the latest complete edition of an output, if it was ever stored."""
+        places = self._pending(name), f"{self.folder}/{name}"
+        return next((path for path in places if self._files.exists(f"{path}/{_MARKER}")), None)
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
-        """Yield a new folder that becomes the output's contents if the block succeeds.
-
-        Tables that are written below it therefore change together or not at all.
-        """
-        number = max(self._versions(name), default=0) + 1
-        path = self._version_path(name, number)
-        self._last_stored.pop(name, None)
-        yield path
-        self._files.touch(f"{path}/{_MARKER}")
-        self._last_stored[name] = number
-        _log.info("Stored %s in %s", name, path)
-
-    def _version_path(self, name: str, number: int) -> str:
-        return f"{self.folder}/{name}/v{number:06d}"
-
-    def _versions(self, name: str) -> list[int]:
-        """The versions that may be current. A stream does not list the folder for every batch."""
-        if name in self._last_stored:
-            return [self._last_stored[name]]
-        entries = self._files.names(f"{self.folder}/{name}")
-        return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]{6,}", entry)]
+        """Yield a new folder for Spark to write to, which becomes the output if the block ends."""
+        staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
+        try:
+            yield staging
+        except BaseException:
+            self._files.remove(staging)
+            raise
+        self._files.touch(f"{staging}/{_MARKER}")
+        made = set(self._files.names(staging))
+        self._put_pending_in_place(name)
+        self._files.move(staging, self._pending(name))
+        self._put_pending_in_place(name)
+        self._made[name] = made
+        _log.info("Stored %s/%s", self.folder, name)
+
+    def _pending(self, name: str) -> str:
+        return f"{self.folder}/_pending/{name}"
+
+    def _put_pending_in_place(self, name: str) -> None:
+        pending, fixed = self._pending(name), f"{self.folder}/{name}"
+        if not self._files.exists(pending):
+            return
+        if self._files.exists(fixed):
+            entries = set(self._files.names(fixed))
+            edition = set(filter(_EDITION_FILE.fullmatch, entries))
+            for foreign in entries - edition:
+                self._files.move(f"{fixed}/{foreign}", f"{pending}/{foreign}")
+            if edition == self._made.get(name):
+                self._files.remove(fixed)
+            else:
+                moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+                self._files.move(fixed, f"{self.folder}/_superseded/{name}/{moment}")
+        self._files.move(pending, fixed)
+
+    def _read_parquet(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)

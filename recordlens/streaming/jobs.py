@@ -7,9 +7,7 @@ sets a watermark. Each returns the state of its output when the stream has ended
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.functions.places import text_key
-from recordlens.operators.geocode import geocode, known_positions
-from recordlens.operators.skew import estimated_counts
+from recordlens.operators.geocode import entries_for, geocode, known_positions
 from recordlens.operators.summaries import leaders
 from recordlens.plans.maps.listings import directory_entries, mapped_listings
 from recordlens.plans.maps.points import LISTING_POINTS
@@ -18,9 +16,8 @@ from recordlens.plans.towns.trades import title_counts
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
-from recordlens.sources.scratch import checkpoint
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
-from recordlens.sources.tables import read_table, read_tables, stream_table
+from recordlens.sources.tables import read_table, stream_table
 from recordlens.streaming.copies import thin_copies
 from recordlens.streaming.sinks import CATCH_UP, Pace, append_once, keep_current
 
@@ -39,12 +36,13 @@ def stream_sheet_intake(
         the ``first_year`` and ``last_year`` of its ads.
     """
     lines = stream_table(spark, input_dir, "ad_lines", pace.files_per_batch)
-    parsed = parse_ad_lines(thin_copies(lines))
     accepted, rejected = append_once(
         Outputs(spark, output_dir),
         pace,
-        accepted_ads=accepted_ads(parsed).dropDuplicates(LINE_KEY),
-        rejected_lines=rejected_lines(parsed).dropDuplicates(LINE_KEY),
+        "sheet_intake",
+        parse_ad_lines(thin_copies(lines).dropDuplicates(LINE_KEY)),
+        accepted_ads=accepted_ads,
+        rejected_lines=rejected_lines,
     )
     reasons = ("bad_fields", "bad_year")
     return (
@@ -130,17 +128,18 @@ def stream_listing_points(
     Returns:
         ``name``, ``job_title``, ``street_address``, ``year``, ``lon``, ``lat`` and ``popup``.
     """
-    listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
     arriving = thin_copies(stream_table(spark, input_dir, "listings", pace.files_per_batch))
     entry = ["name", "job_title", "street_address", "year"]
-    located = geocode(
-        mapped_listings(directory_entries(arriving, study), study).dropDuplicates(entry),
-        "street_address",
-        checkpoint(known_positions(gazetteer)),
-        counts=estimated_counts(directory_entries(listings, study), text_key("street_address")),
-    )
-    points = LISTING_POINTS.label(located).select(*entry, "lon", "lat", "popup")
-    (stored,) = append_once(Outputs(spark, output_dir), pace, directory_points=points)
+    entries = mapped_listings(directory_entries(arriving, study), study).dropDuplicates(entry)
+
+    def as_points(batch: DataFrame) -> DataFrame:
+        gazetteer = read_table(batch.sparkSession, input_dir, "gazetteer")
+        positions = known_positions(entries_for(batch, "street_address", gazetteer))
+        located = geocode(batch, "street_address", positions)
+        return LISTING_POINTS.label(located).select(*entry, "lon", "lat", "popup")
+
+    outputs = Outputs(spark, output_dir)
+    (stored,) = append_once(outputs, pace, "directory_entries", entries, directory_points=as_points)
     return stored
 
 

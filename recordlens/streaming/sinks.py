@@ -4,11 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from recordlens.sources.outputs import Outputs
+from recordlens.session import session_settings
+from recordlens.sources.outputs import Outputs, batch_of, no_rows
+from recordlens.sources.scratch import temporary_tables
 
-_POLL_SECONDS = 1
+Step = Callable[[DataFrame], DataFrame]
+
+# The streams remember every key that they have seen, which is more than a heap can hold. This
+# applies unless the session has chosen otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -28,23 +39,29 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def append_once(outputs: Outputs, pace: Pace, **streams: DataFrame) -> list[DataFrame]:
-    """Append each stream to the Parquet folder of its name, and return what these then hold."""
-    paths = {name: f"{outputs.folder}/{name}" for name in streams}
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", paths[name])
-        for name, rows in streams.items()
-    }
-    _run(outputs, pace, writers)
-    return [outputs.spark.read.schema(streams[name].schema).parquet(paths[name]) for name in paths]
+def append_once(
+    outputs: Outputs, pace: Pace, name: str, stream: DataFrame, **tables: Step
+) -> list[DataFrame]:
+    """Append to each named table what its step makes of a batch, and return what they then hold.
+
+    A batch is computed once, however many tables there are. It gets a folder of its own in each, so
+    a batch that is replayed adds only what it had not stored before.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        with temporary_tables(batch.sparkSession) as store:
+            rows = store(batch)
+            for table, step in tables.items():
+                if not outputs.has(batch_of(table, number)):
+                    outputs.replace_table(batch_of(table, number), step(rows))
+
+    _run(outputs, pace, name, stream.writeStream.foreachBatch(append))
+    nothing = no_rows(outputs.spark, stream.schema)
+    return [outputs.read_batches(table, step(nothing).schema) for table, step in tables.items()]
 
 
 def keep_current(
-    outputs: Outputs,
-    pace: Pace,
-    name: str,
-    totals: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
+    outputs: Outputs, pace: Pace, name: str, totals: DataFrame, resolve: Step
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table after each batch.
 
@@ -56,20 +73,18 @@ def keep_current(
         stored = outputs.read_table(name, totals.schema)
         outputs.replace_table(name, resolve(stored.unionByName(changes)))
 
-    _run(outputs, pace, {name: totals.writeStream.outputMode("update").foreachBatch(upsert)})
+    _run(outputs, pace, name, totals.writeStream.outputMode("update").foreachBatch(upsert))
     return outputs.read_table(name, totals.schema)
 
 
-def _run(outputs: Outputs, pace: Pace, writers: dict[str, DataStreamWriter]) -> None:
-    """Run streams side by side until all have ended, or stop them all as soon as one fails."""
+def _run(outputs: Outputs, pace: Pace, name: str, writer: DataStreamWriter) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    queries: list[StreamingQuery] = []
-    try:
-        for name, writer in writers.items():
-            progress = f"{outputs.folder}/checkpoints/{name}"
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
-    finally:
-        for query in queries:
+    chosen = outputs.spark.conf.getAll
+    settings = {key: chosen.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    with session_settings(outputs.spark, settings):
+        progress = f"{outputs.folder}/checkpoints/{name}"
+        query = writer.trigger(**trigger).start(checkpointLocation=progress)
+        try:
+            query.awaitTermination()
+        finally:
             query.stop()

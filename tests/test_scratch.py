@@ -1,10 +1,11 @@
 """Where intermediate results are kept."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from recordlens.sources.scratch import checkpoint, shared_folder
+from recordlens.sources.scratch import checkpoint, shared_folder, temporary_tables
 from tests.support import assert_same_rows
 
 
@@ -33,3 +34,14 @@ def test_a_checkpoint_depends_on_nothing_but_files_in_the_shared_folder(spark):
     assert_same_rows(kept, [[0], [1], [2]])
     folder = shared_folder(spark).removeprefix("file:")
     assert kept.inputFiles() and all(folder in file for file in kept.inputFiles())
+
+
+def test_temporary_tables_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(KeyError), temporary_tables(spark) as store:
+        step = store(spark.range(3))
+        files = [Path(file.removeprefix("file:")) for file in step.inputFiles()]
+        result = checkpoint(step)
+        assert files and all(file.exists() for file in files)
+        raise KeyError
+    assert not any(file.exists() for file in files)
+    assert_same_rows(result, [[0], [1], [2]])

@@ -5,6 +5,7 @@ import json
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from recordlens.functions.geometry import GEOMETRY
 from recordlens.sources.csv_files import flatten_layer, restore_layer
 from recordlens.sources.geojson import parse_features
 from recordlens.sources.outputs import Outputs
+from recordlens.sources.replies import parse_replies
 from recordlens.sources.schemas import SchemaError
 from recordlens.sources.sheet_lines import parse_ad_lines
 from recordlens.sources.tables import check_tables
@@ -75,13 +77,36 @@ def test_an_output_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert_same_rows(Outputs(spark, tmp_path).read_table("t", schema), [[5], [6]])
 
 
-def test_replacing_leaves_readers_and_other_files_alone(spark, tmp_path):
-    first = Outputs(spark, tmp_path).replace_table("t", spark.range(1))
+def test_a_plain_read_gives_each_row_once_after_reruns_and_a_stop(spark, tmp_path):
+    Outputs(spark, tmp_path).replace_csv("t", spark.range(1))
     note = tmp_path / "t" / "note.txt"
     note.write_text("mine")
-    Outputs(spark, tmp_path).replace_table("t", spark.range(5))
-    assert_same_rows(first, [[0]])
+    Outputs(spark, tmp_path).replace_csv("t", spark.range(3))
+    with pytest.raises(KeyboardInterrupt), Outputs(spark, tmp_path).replacing("t") as path:
+        spark.range(50).write.csv(path)
+        raise KeyboardInterrupt
+    lines = [line for file in (tmp_path / "t").rglob("*.csv") for line in file.read_text().split()]
+    assert sorted(line for line in lines if line != "id") == ["0", "1", "2"]
     assert note.read_text() == "mine"
+    assert not list((tmp_path / "_staging").iterdir())
+
+
+def test_a_run_removes_its_own_editions_and_sets_those_of_others_aside(spark, tmp_path):
+    Outputs(spark, tmp_path).replace_table("t", spark.range(1))
+    outputs = Outputs(spark, tmp_path)
+    for size in (2, 3, 4):
+        outputs.replace_table("t", spark.range(size))
+    (earlier,) = (tmp_path / "_superseded" / "t").iterdir()
+    assert_same_rows(pq.read_table(earlier), [[0]])
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+
+
+def test_a_change_of_places_that_was_cut_short_loses_nothing(spark, tmp_path):
+    schema = Outputs(spark, tmp_path).replace_table("t", spark.range(2)).schema
+    (tmp_path / "t").rename(tmp_path / "_pending" / "t")
+    outputs = Outputs(spark, tmp_path)
+    grown = outputs.read_table("t", schema).union(spark.range(2, 3))
+    assert_same_rows(outputs.replace_table("t", grown), [[0], [1], [2]])
 
 
 def test_sheet_lines(spark):
@@ -115,11 +140,35 @@ def feature(coordinates, kind="Polygon", name="PRÉ"):
     return json.dumps({"geometry": geometry, "properties": {"town": 1, "TOWN": name}})
 
 
+def with_further_properties(document):
+    properties = ['"n": 1, "n": 1', '"_seal": [{}]', '"n": ' + json.dumps("x" * 21_000_000)]
+    return [f"{{{further}, {document[1:]}" for further in properties]
+
+
+def with_text_after_it(document):
+    return [document + end for end in (',"end"', ',"end"] junk', ',{"_seal":""}]', ",", "}", "{}")]
+
+
+def test_a_reply_is_good_only_if_its_body_is_exactly_one_object(spark):
+    body = '{"status": "OK", "results": [{"geometry": {"location": {"lat": 1, "lng": 2.5}}}]}'
+    good, bad = [body, *with_further_properties(body)], with_text_after_it(body)
+    rows = [(number, "a", text) for number, text in enumerate(good + bad)]
+    parsed = parse_replies(frame(spark, "number int, address string, body string", rows))
+    answers = [("OK", 2.5, True)] * len(good) + [("UNREADABLE", None, False)] * len(bad)
+    expected = [(number, *answer) for number, answer in enumerate(answers)]
+    assert_same_rows(parsed.select("number", "status", "lon", "good"), expected)
+
+
 def test_geojson_statuses(spark):
     good = feature([RING])
     cases = {
-        "ok": [good, f" \t{good}\r\n", feature([[RING, RING], [RING]], "MultiPolygon", "")],
+        "ok": [
+            good, f" \t{good}\r\n", feature([[RING, RING], [RING]], "MultiPolygon", ""),
+            feature([RING], name='null "7" \\ 😀'), *with_further_properties(good),
+        ],
         "bad_json": [
+            *with_text_after_it(good), good.replace('"town": 1', '"town": 01'),
+            good.replace('"town": 1', '"town": "a\tb"'), good.replace('"town": 1', '"town": [1,]'),
             "", "null", f"[{good}]", good[:-1], f"{good} x", f"{good}]", f"{good},{good}",
             good.replace('"', "'"), feature([[[float("nan"), 0], *RING]]),
         ],

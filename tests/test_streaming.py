@@ -41,3 +41,14 @@ def test_shuffled_batches_and_a_replay_after_a_crash(spark, tmp_path, job, table
         result = job(spark, folder, outputs, pace=Pace(files_per_batch=2))
         assert_same_rows(result, defined(job.__name__, folder))
         forget_last_commits(outputs)
+
+
+def test_many_batches_leave_one_copy_of_the_totals_and_their_state_on_disk(spark, tmp_path):
+    inputs, outputs = tmp_path / "in", tmp_path / "out"
+    folder = make_inputs(inputs)
+    for row_id in range(4):
+        add_rows(inputs, "ads", [{"row_id": row_id, "city": "Aton", "state": "MA"}])
+    jobs.stream_ads_per_town(spark.newSession(), folder, outputs, pace=Pace(files_per_batch=1))
+    assert [file.parent.name for file in outputs.rglob("_SUCCESS")] == ["town_ad_totals"]
+    assert_same_rows(spark.read.parquet(f"{outputs}/town_ad_totals").select("number"), [[4]])
+    assert list(outputs.glob("checkpoints/*/state/**/*.changelog"))
