@@ -8,11 +8,10 @@ A border has a ``border`` key, its coordinates in ``xs`` and ``ys``, and its ``u
 where it lies in each ring. A point of a border is known by its ``offset`` from 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.arrays import consecutive_pairs
-from recordlens.operators.joins import join_by_key
 from recordlens.operators.rings import RING_KEY, layer_rings
 
 BORDER_POINT = ["border", "uses", "offset", "x", "y"]
@@ -66,10 +65,11 @@ def _junctions(rings: DataFrame) -> DataFrame:
         neighbours.alias("neighbours"),
     )
     # Each ring gives a point two neighbours, so it has more just if its rings disagree on them.
-    disagree = F.min("neighbours") < F.max("neighbours")
-    junctions = points.groupBy("x", "y").agg(disagree.alias("disagree")).where("disagree")
+    same_point = Window.partitionBy("x", "y")
+    disagree = F.min("neighbours").over(same_point) < F.max("neighbours").over(same_point)
     return (
-        join_by_key(points, junctions, ["x", "y"], "left_semi")
+        points.withColumn("disagree", disagree)
+        .where("disagree")
         .groupBy(RING_KEY)
         .agg(F.sort_array(F.collect_list("place")).alias("junctions"))
     )

@@ -11,7 +11,7 @@ import math
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from recordlens.functions.arrays import consecutive_pairs
@@ -26,6 +26,7 @@ from recordlens.sources.scratch import checkpoint
 
 _TRIANGLE = 3
 _BINS_PER_DOUBLING = 32
+_POINTS_PER_TASK = 20_000
 
 
 def simplify(layer: DataFrame, name: str, keep_share: float) -> DataFrame:
@@ -34,8 +35,7 @@ def simplify(layer: DataFrame, name: str, keep_share: float) -> DataFrame:
     No ring vanishes. One that would fall below a triangle keeps its three heaviest points, and so
     do the rings that share them. Closing points are left out.
     """
-    borders = _weigh(layer_borders(layer, name), smoothing=0.0)
-    candidates = _candidates(borders, _cut(borders, keep_share))
+    candidates = _candidates(*_weighed_and_cut(layer, name, keep_share, smoothing=0.0))
     chosen = candidates.where(F.col("makes_cut") | F.col("makes_triangle"))
     return _vertices(chosen, VERTEX_COLUMNS)
 
@@ -49,8 +49,7 @@ def simplify_and_repair(
     lightest point kept may vanish, unless it is the largest of its shape. Then points are put back,
     marked as ``restored``, until no borders cross and no island or hole has changed sides.
     """
-    borders = _weigh(layer_borders(layer, name), smoothing)
-    cut = _cut(borders, keep_share)
+    borders, cut = _weighed_and_cut(layer, name, keep_share, smoothing)
     is_protected = F.col("area") >= F.least(F.col("largest"), -cut["lightness"])
     chosen = (
         _candidates(borders, cut)
@@ -69,14 +68,22 @@ def simplify_and_repair(
         kept = checkpoint(kept.unionByName(restored))
 
 
-def _weigh(borders: DataFrame, smoothing: float) -> DataFrame:
-    """Add the ``weights`` of each border's points, which are infinite at its ends."""
+def _weighed_and_cut(
+    layer: DataFrame, name: str, keep_share: float, smoothing: float
+) -> tuple[DataFrame, Column]:
+    """The borders with their points' ``weights``, which are infinite at the ends, and the cut."""
+    if not 0 <= keep_share <= 1:
+        raise ValueError(f"keep_share must lie between 0 and 1, not {keep_share}")
 
     @F.pandas_udf("array<double>")
     def weights(xs: pd.Series, ys: pd.Series) -> pd.Series:
         return pd.Series(border_weights(x.tolist(), y.tolist(), smoothing) for x, y in zip(xs, ys))
 
-    return checkpoint(borders.withColumn("weights", weights("xs", "ys")))
+    sizes, inner_points = Observation(), F.sum(F.size("xs") - 2).alias("removable")
+    weighed = layer_borders(layer, name).withColumn("weights", weights("xs", "ys"))
+    borders = checkpoint(weighed.observe(sizes, inner_points))
+    quota = math.ceil(Decimal(str(keep_share)) * (sizes.get["removable"] or 0))
+    return borders, _cut(borders, quota)
 
 
 def _rank(weight: Column, x: Column, y: Column) -> Column:
@@ -90,26 +97,23 @@ def _points(borders: DataFrame, *keep: str) -> DataFrame:
     return exploded.toDF(*keep, "offset", "x", "y", "weight")
 
 
-def _cut(borders: DataFrame, keep_share: float) -> Column:
-    """The rank of the last point that is kept for its weight, or one that only pins reach.
+def _cut(borders: DataFrame, quota: int) -> Column:
+    """The rank of the last of so many points that are kept for their weight.
 
-    A histogram of the weights shows in which bin that point lies, so only that bin is sorted. The
-    bins are logarithmic: all the doubles there are would fill under 70,000 of them.
+    If they are many, a histogram of the weights shows in which bin that point lies, and only that
+    bin is sorted. The bins are logarithmic: all doubles would fill under 70,000 of them.
     """
-    if not 0 <= keep_share <= 1:
-        raise ValueError(f"keep_share must lie between 0 and 1, not {keep_share}")
-    weight_bin = F.coalesce(F.rint(F.log2("weight") * _BINS_PER_DOUBLING), F.lit(-math.inf))
-    removable = _points(borders).where(F.col("weight") < math.inf).withColumn("bin", weight_bin)
-    histogram = sorted(removable.groupBy("bin").count().collect(), reverse=True)
-
-    last = (math.inf, math.inf, math.inf)
-    quota = math.ceil(Decimal(str(keep_share)) * sum(count for _, count in histogram))
-    for number, count in histogram:
-        if 0 < quota <= count:
-            in_bin = removable.where(F.col("bin") == number).select("weight", "x", "y")
-            last = row_at(in_bin, [F.desc("weight"), "x", "y"], quota)
-        quota -= count
-    return _rank(*map(F.lit, last))
+    if not quota:
+        return _rank(*[F.lit(math.inf)] * 3)
+    removable = _points(borders).where(F.col("weight") < math.inf).select("weight", "x", "y")
+    if quota > _POINTS_PER_TASK:
+        weight_bin = F.coalesce(F.rint(F.log2("weight") * _BINS_PER_DOUBLING), F.lit(-math.inf))
+        for number, count in sorted(removable.groupBy(weight_bin).count().collect(), reverse=True):
+            if quota <= count:
+                removable = removable.where(weight_bin == number)
+                break
+            quota -= count
+    return _rank(*map(F.lit, row_at(removable, [F.desc("weight"), "x", "y"], quota)))
 
 
 def _candidates(borders: DataFrame, cut: Column) -> DataFrame:

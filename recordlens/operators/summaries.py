@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich
 from recordlens.operators.ordering import number_rows, running_total
+from recordlens.operators.sizes import estimated_bytes
 from recordlens.sources.scratch import checkpoint
 
+# About what a distinct double takes in a stored table.
+_BYTES_PER_VALUE = 8
+
 
 def row_count(weight: str | None = None) -> Column:
     """An aggregate: the number of rows, each counting as often as its ``weight`` says, if given."""
@@ -63,7 +67,7 @@ def describe(
         "least": F.min("value"),
         "greatest": F.max("value"),
     }
-    if counts.count() <= values_per_task:
+    if estimated_bytes(counts) <= _BYTES_PER_VALUE * values_per_task:
         whole = Window.partitionBy(group)
         ranked = counts.withColumn("rank", F.sum("copies").over(whole.orderBy("value")))
         ranked = ranked.withColumns({name: total.over(whole) for name, total in totals.items()})
