@@ -74,6 +74,8 @@ def _parser(package: ModuleType, jobs: dict[str, Job]) -> argparse.ArgumentParse
         command.add_argument("input_dir", help="the folder with the input tables")
         command.add_argument("output_dir", help="the folder for the job's outputs and its result")
         takes = inspect.signature(job).parameters
+        if "published_dir" in takes:
+            command.add_argument("--published", metavar="DIR", help="the folder of the point files")
         if "study" in takes:
             command.add_argument("--study", metavar="FILE", help="a JSON file of study settings")
         if "palette" in takes:
@@ -88,6 +90,8 @@ def _options(job: Job, arguments: argparse.Namespace) -> dict[str, object]:
     takes, options = inspect.signature(job).parameters, {}
     if "output_dir" in takes:
         options["output_dir"] = arguments.output_dir
+    if "published_dir" in takes:
+        options["published_dir"] = arguments.published
     if "study" in takes and arguments.study:
         options["study"] = Study.from_json(arguments.study)
     if "palette" in takes and arguments.palette:

@@ -18,6 +18,7 @@ from recordlens.plans.geocoding.addresses import (
     nudged_apart,
 )
 from recordlens.plans.geocoding.free_text import best_entries
+from recordlens.plans.inputs import Inputs
 from recordlens.plans.maps.points import POINT_LAYERS
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
@@ -106,9 +107,8 @@ def geocode_backlog(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
         Per ``address_key``, the points waiting for it (``listing_rows``, ``ad_rows`` and
         ``person_rows``), and whether it was ``tried`` before without a usable answer.
     """
-    needed = {
-        f"{layer.subject}_rows": layer.addresses(spark, input_dir, study) for layer in POINT_LAYERS
-    }
+    inputs = Inputs(spark, input_dir)
+    needed = {f"{layer.subject}_rows": layer.addresses(inputs, study) for layer in POINT_LAYERS}
     return upkeep.missing_addresses(needed, read_table(spark, input_dir, "gazetteer"))
 
 

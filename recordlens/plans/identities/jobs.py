@@ -15,6 +15,7 @@ from recordlens.plans.identities.links import (
     near_misses,
 )
 from recordlens.plans.identities.networks import business_networks
+from recordlens.plans.identities.turnover import edition_changes
 from recordlens.plans.inputs import read_corrected_ads
 from recordlens.plans.lives.ages import fill_ad_dates
 from recordlens.settings import DEFAULT_STUDY, Study
@@ -117,3 +118,16 @@ def family_businesses(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     people = read_table(spark, input_dir, "people")
     return sibling_businesses(people, read_corrected_ads(spark, input_dir))
+
+
+def directory_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare each edition of the directory with the one before: who came, stayed, moved or went.
+
+    Every year that occurs is an edition. Case and spacing of names and addresses don't matter.
+
+    Returns:
+        Per ``year``, its distinct ``names``. Each has ``entered`` for the first time, ``returned``
+        after a gap, ``moved`` if it has addresses in both editions but none in common, or
+        ``stayed``. ``gone`` counts the names that only the edition before has.
+    """
+    return edition_changes(read_table(spark, input_dir, "listings"))

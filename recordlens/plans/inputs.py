@@ -1,13 +1,66 @@
 """The inputs that jobs of several subjects read in the same way."""
 
+from dataclasses import dataclass, replace
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recordlens.operators.geocode import known_positions
 from recordlens.plans.identities.links import correct_labels
 from recordlens.plans.maps.listings import combined_listings
 from recordlens.settings import Study
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import read_table, read_tables
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """The tables of an input folder, as one run sees them.
+
+    Attributes:
+        new_ads: Cleaned ads that count as further rows of the sheet.
+        stored_positions: A stored table that takes the place of the gazetteer's own positions.
+    """
+
+    spark: SparkSession
+    folder: str
+    new_ads: DataFrame | None = None
+    stored_positions: DataFrame | None = None
+
+    def read(self, table: str) -> DataFrame:
+        """A table as the folder has it."""
+        return read_table(self.spark, self.folder, table)
+
+    def ads(self, column: str, value: str) -> DataFrame:
+        """The old and new ads that have exactly this cell."""
+        old = read_table(self.spark, self.folder, "ads", **{column: value})
+        if self.new_ads is None:
+            return old
+        return old.unionByName(self.new_ads.where(F.col(column) == value))
+
+    def state(self, study: Study) -> tuple[DataFrame, DataFrame]:
+        """The ads of the study's state, and its towns."""
+        return self.ads("state", study.state), self.read("towns")
+
+    def town_listings(self, study: Study) -> DataFrame:
+        """The ``combined_listings`` of the study's directory town."""
+        ads = self.ads("city", study.directory_town)
+        return combined_listings(ads, self.read("listings"), study)
+
+    def positions(self) -> DataFrame:
+        """The ``known_positions`` that addresses are looked up in."""
+        if self.stored_positions is None:
+            return known_positions(self.read("gazetteer"))
+        return self.stored_positions
+
+    def with_stored_positions(self) -> Self:
+        """The same inputs, with the gazetteer reduced once for several lookups."""
+        if self.stored_positions is None:
+            return replace(self, stored_positions=checkpoint(self.positions()))
+        return self
+
+
 def read_corrected_ads(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ads, with their labels as the hand-made fixes correct them."""
     ads, name_fixes = read_tables(spark, input_dir, "ads", "name_fixes")
@@ -15,12 +68,5 @@ def read_corrected_ads(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, input_dir: str, study: Study) -> tuple[DataFrame, DataFrame]:
-    """The ads of the study's state, and its towns."""
-    ads = read_table(spark, input_dir, "ads", state=study.state)
-    return ads, read_table(spark, input_dir, "towns")
-
-
-def read_town_listings(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-    """The ``combined_listings`` of the study's directory town."""
-    ads = read_table(spark, input_dir, "ads", city=study.directory_town)
-    return combined_listings(ads, read_table(spark, input_dir, "listings"), study)
+    """``Inputs.state`` of a folder as it is."""
+    return Inputs(spark, input_dir).state(study)

@@ -7,11 +7,12 @@ are kept, since they are findings too; ``people_date_audit`` lists the dates beh
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlens.operators.geocode import known_positions
 from recordlens.plans.inputs import read_corrected_ads
-from recordlens.plans.lives import dates, statistics, working_years
+from recordlens.plans.lives import dates, moves, statistics, working_years
 from recordlens.plans.lives.ages import ad_ages, ages_and_weddings, event_order, first_marriage_ages
 from recordlens.settings import DEFAULT_STUDY, Study
-from recordlens.sources.tables import read_table
+from recordlens.sources.tables import read_table, read_tables
 
 
 def parse_partial_dates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def age_quantiles_approx(
 ) -> DataFrame:
     """Estimate the quartiles and medians of the three age measures, for a sheet of any size.
 
-    Ages come in whole days, so a count per distinct age is as compact as a sketch and loses
-    nothing. The estimates are read from these counts.
+    An estimate is off by a thousandth of the ranks at most. In return, a common name's dates are
+    merged into about a thousand before they are paired, however many persons bear it.
 
     Returns:
         Nine rows of ``measure``, ``percent``, the number of values ``n``, and the ``estimate``.
@@ -181,3 +182,17 @@ def implausible_links(spark: SparkSession, input_dir: str, least_age: int = 10)
     """
     people = read_table(spark, input_dir, "people")
     return working_years.ads_outside_lives(people, read_corrected_ads(spark, input_dir), least_age)
+
+
+def migration_flows(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Count how people moved from birthplace to home and on to their place of death, and how far.
+
+    A place is the address key of a town and its state. Those who stayed are counted too.
+
+    Returns:
+        Per ``leg`` (``birth_to_home`` or ``home_to_death``), ``origin`` and ``destination``: the
+        ``persons``, their ``share`` of that leg from that origin, and the ``distance_km`` if the
+        gazetteer has both places.
+    """
+    people, gazetteer = read_tables(spark, input_dir, "people", "gazetteer")
+    return moves.flows(people, known_positions(gazetteer), study)

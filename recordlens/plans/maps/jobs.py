@@ -15,7 +15,7 @@ from recordlens.functions.places import LON_LAT_CRS
 from recordlens.functions.text import fill_template, join_present
 from recordlens.operators.geocode import geocode_from_use, known_positions, with_position
 from recordlens.operators.jitter import add_noise, extent_amounts
-from recordlens.plans.inputs import read_state, read_town_listings
+from recordlens.plans.inputs import Inputs, read_state
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.listings import LISTING_COLUMNS, in_both_sources
 from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palette
@@ -42,7 +42,7 @@ def town_listings(spark: SparkSession, input_dir: str, study: Study = DEFAULT_ST
     Returns:
         ``name``, ``job_title``, ``street_address``, ``year`` and ``source_name``.
     """
-    return read_town_listings(spark, input_dir, study).drop("is_ad")
+    return Inputs(spark, input_dir).town_listings(study).drop("is_ad")
 
 
 def cross_source_listings(
@@ -54,7 +54,7 @@ def cross_source_listings(
         Each such ``name_key``, ``address_key`` and ``year``, case and spacing aside, with its
         numbers of rows ``from_ads`` and ``from_listings``.
     """
-    return in_both_sources(read_town_listings(spark, input_dir, study))
+    return in_both_sources(Inputs(spark, input_dir).town_listings(study))
 
 
 def listing_points(
@@ -66,7 +66,7 @@ def listing_points(
         The ``town_listings`` that have a name which the study does not exclude, with ``lon``,
         ``lat`` and the HTML ``popup``.
     """
-    return LISTING_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
+    return LISTING_POINTS.publish(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
 
 
 def ad_points(
@@ -78,7 +78,7 @@ def ad_points(
         The state's ads that name a town which the study does not exclude, with the ``city_state``
         that was looked up, ``lon``, ``lat`` and the HTML ``ma_popup``.
     """
-    return AD_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
+    return AD_POINTS.publish(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
 
 
 def person_points(
@@ -90,7 +90,7 @@ def person_points(
         One row per person and link to an ``ad_image``, with the facts of their life, the ``lon``
         and ``lat`` of their ``street_address``, and the HTML ``genealogy_popup``.
     """
-    return PERSON_POINTS.publish(input_dir, Outputs(spark, output_dir), study)
+    return PERSON_POINTS.publish(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
 
 
 def spread_listing_points(
@@ -105,9 +105,9 @@ def spread_listing_points(
         Per listing with a position: ``name``, ``street_address``, ``popup``, the looked-up ``lon``
         and ``lat``, and the published ``x`` and ``y`` with their ``crs``.
     """
-    layer = LISTING_POINTS
-    positions = checkpoint(layer.positions(spark, input_dir, study))
-    rows = layer.rows(spark, input_dir, study)
+    layer, inputs = LISTING_POINTS, Inputs(spark, input_dir)
+    positions = checkpoint(layer.positions(inputs, study))
+    rows = layer.rows(inputs, study)
     points = with_position(geocode_from_use(rows, layer.address, positions))
     amounts = extent_amounts(positions, study.spread_factor)
     copied = points.withColumns({"x": F.col("lon"), "y": F.col("lat")})
@@ -179,7 +179,8 @@ def layer_bounds(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STU
         Per ``layer``, its number of ``markers`` and its ``west``, ``south``, ``east`` and ``north``
         before any noise.
     """
-    in_use = {layer.name: layer.positions(spark, input_dir, study) for layer in POINT_LAYERS}
+    inputs = Inputs(spark, input_dir)
+    in_use = {layer.name: layer.positions(inputs, study) for layer in POINT_LAYERS}
     return layers.opening_views(in_use, weight="rows")
 
 

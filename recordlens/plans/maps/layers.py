@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import web_tile
@@ -55,6 +55,18 @@ def color_by_title(top_titles: DataFrame, palette: Palette) -> DataFrame:
     return top_titles.select("city", "job_title", color.alias("color"))
 
 
+def color_column(layer: DataFrame) -> str | None:
+    """The column that holds the colours of a layer, if it has any."""
+    return next((column for column in ("color", "fill_color") if column in layer.columns), None)
+
+
+def legend_color(layer: DataFrame, palette: Palette) -> Column:
+    """What a legend calls each feature's colour: its own, ``gradient`` if shaded, or ``none``."""
+    if column := color_column(layer):
+        return F.coalesce(column, F.lit("none"))
+    return F.when(F.col("missing"), palette.other_towns).otherwise("gradient")
+
+
 def tile_summaries(
     ads: DataFrame, positions: DataFrame, study: Study, zooms: Sequence[int]
 ) -> DataFrame:

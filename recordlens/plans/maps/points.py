@@ -2,29 +2,23 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from recordlens.functions.text import fill_template, join_all, join_present, respell
 from recordlens.operators.cleaning import exclude
-from recordlens.operators.geocode import (
-    address_counts,
-    geocode_from_use,
-    known_positions,
-    positions_in_use,
-)
+from recordlens.operators.geocode import address_counts, geocode_from_use, positions_in_use
 from recordlens.operators.jitter import add_noise, gap_amounts, number_copies
 from recordlens.operators.joins import join_by_key, salted_join
 from recordlens.operators.sizes import over_all_cores
-from recordlens.plans.inputs import read_town_listings
+from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import fill_ad_dates
 from recordlens.plans.maps.listings import LISTING_COLUMNS, mapped_listings
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import declare
 from recordlens.sources.scratch import checkpoint
-from recordlens.sources.tables import read_table
 
 # The HTML labels of the markers.
 TRADE_POPUP = "<b> {name} </b> <br> {year} <br> {job_title} <br> {place} <br> {source_name}"
@@ -62,30 +56,29 @@ class PointLayer(ABC):
         return f"{self.subject}_points"
 
     @abstractmethod
-    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
         """The layer's rows, as yet without positions and labels."""
 
     @abstractmethod
-    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+    def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
         """The ``address_counts`` of the rows, found without making the rows themselves."""
 
-    def positions(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+    def positions(self, inputs: Inputs, study: Study) -> DataFrame:
         """The layer's ``positions_in_use``."""
-        known = known_positions(read_table(spark, input_dir, "gazetteer"))
-        return positions_in_use(self.addresses(spark, input_dir, study), known)
+        return positions_in_use(self.addresses(inputs, study), inputs.positions())
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the label. It repeats most of a row, so it is best added after all shuffles."""
         return rows.withColumn(self.popup, fill_template(self.template, {"place": self.address}))
 
-    def publish(self, input_dir: str, outputs: Outputs, study: Study) -> DataFrame:
+    def publish(self, inputs: Inputs, outputs: Outputs, study: Study) -> DataFrame:
         """Store the points as CSV, nudged apart, and read them back under the declared schema.
 
         Only the distinct addresses meet the whole gazetteer. The positions in use then set the
         amount of noise, and if they are few, reach the rows without these being shuffled.
         """
-        positions = checkpoint(self.positions(outputs.spark, input_dir, study))
-        rows = self.rows(outputs.spark, input_dir, study)
+        positions = checkpoint(self.positions(inputs, study))
+        rows = self.rows(inputs, study)
         points = geocode_from_use(rows, self.address, positions)
         amounts = gap_amounts(positions, study.jitter_factor)
         nudged = add_noise(points, amounts, study.seed, self.key)
@@ -103,15 +96,14 @@ class StreetMap(PointLayer):
     template = TRADE_POPUP
     schema = declare("name job_title street_address year source_name lon lat popup", **_NUMBERS)
 
-    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        return number_copies(self._listings(spark, input_dir, study), "copy")
+    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
+        return number_copies(self._listings(inputs, study), "copy")
 
-    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        return address_counts(self._listings(spark, input_dir, study), self.address)
+    def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
+        return address_counts(self._listings(inputs, study), self.address)
 
-    def _listings(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        listings = read_town_listings(spark, input_dir, study)
-        return mapped_listings(listings, study).select(LISTING_COLUMNS)
+    def _listings(self, inputs: Inputs, study: Study) -> DataFrame:
+        return mapped_listings(inputs.town_listings(study), study).select(LISTING_COLUMNS)
 
 
 class StateMap(PointLayer):
@@ -125,14 +117,14 @@ class StateMap(PointLayer):
     _own_columns = "row_id name city state location_type job_title source_name year ad_id"
     schema = declare(f"{_own_columns} city_state lon lat ma_popup", **_NUMBERS)
 
-    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        return over_all_cores(self._ads(spark, input_dir, study))
+    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
+        return over_all_cores(self._ads(inputs, study))
 
-    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        return address_counts(self._ads(spark, input_dir, study), self.address)
+    def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
+        return address_counts(self._ads(inputs, study), self.address)
 
-    def _ads(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        ads = read_table(spark, input_dir, "ads", state=study.state)
+    def _ads(self, inputs: Inputs, study: Study) -> DataFrame:
+        ads = inputs.ads("state", study.state)
         return (
             exclude(ads, "city", study.excluded_from_state_map)
             .withColumn("city", respell("city", study.town_aliases))
@@ -154,29 +146,29 @@ class BiographyMap(PointLayer):
     )
     schema = declare(f"{_own_columns} ad_image ad_id genealogy_popup lon lat", **_NUMBERS)
 
-    def rows(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
         # Rows repeat only where links do, and links are much cheaper to number.
-        images = number_copies(self._images(spark, input_dir), "copy")
-        return salted_join(self._persons(spark, input_dir, study), images, "ad_id")
+        images = number_copies(self._images(inputs), "copy")
+        return salted_join(self._persons(inputs, study), images, "ad_id")
 
-    def addresses(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-        persons = self._persons(spark, input_dir, study)
+    def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
+        persons = self._persons(inputs, study)
         homes = persons.groupBy("ad_id", self.address).agg(F.count("*").alias("persons"))
-        images = self._images(spark, input_dir).groupBy("ad_id").agg(F.count("*").alias("images"))
+        images = self._images(inputs).groupBy("ad_id").agg(F.count("*").alias("images"))
         pairs = F.col("persons") * F.col("images")
         pictured = join_by_key(homes, images, "ad_id").withColumn("pairs", pairs)
         return address_counts(pictured, self.address, weight="pairs")
 
-    def _persons(self, spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+    def _persons(self, inputs: Inputs, study: Study) -> DataFrame:
         return (
-            fill_ad_dates(read_table(spark, input_dir, "people"), study)
+            fill_ad_dates(inputs.read("people"), study)
             .dropna(subset=["state", "ad_id"])
             .withColumn(self.address, join_present("address", "city", "state"))
             .select(*self._own_columns.split(), "ad_id")
         )
 
-    def _images(self, spark: SparkSession, input_dir: str) -> DataFrame:
-        links = read_table(spark, input_dir, "ad_links").dropna()
+    def _images(self, inputs: Inputs) -> DataFrame:
+        links = inputs.read("ad_links").dropna()
         return links.withColumnRenamed("ad_link", "ad_image")
 
 

@@ -10,32 +10,24 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
 from recordlens.plans.charts import figures
+from recordlens.plans.geocoding.jobs import gazetteer_upsert
 from recordlens.plans.identities.jobs import linked_records
-from recordlens.plans.maps.layers import opening_views
+from recordlens.plans.inputs import Inputs
+from recordlens.plans.maps.layers import color_column, legend_color, opening_views
 from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palette
-from recordlens.plans.maps.points import POINT_LAYERS
-from recordlens.plans.reports.steps import ReportRun, summarise
+from recordlens.plans.reports import editions
+from recordlens.plans.reports.steps import ReportRun, completeness, summarise
+from recordlens.plans.sheets.jobs import load_ad_sheets
 from recordlens.plans.trades.jobs import job_titles
+from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
-from recordlens.sources.tables import check_tables
+from recordlens.sources.scratch import checkpoint
+from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines
+from recordlens.sources.tables import check_tables, read_tables
 
 _MAP_INPUTS = ("ads", "people", "listings", "ad_links", "towns", "gazetteer")
 
-# For each output of the cleaning job, the column whose nulls show how complete it is.
-_WATCHED_COLUMNS = {
-    "job_titles": "job_title",
-    "linked_records": "row_id_y",
-    "ages_at_ad": "age_ad",
-    "first_marriages": "age_marriage",
-    "age_summary": "med_diff",
-    "ads_per_town": "number",
-    "top_title_per_town": "job_title",
-    "listing_points": "lon",
-    "ad_points": "lon",
-    "person_points": "lon",
-}
-
 
 def clean_and_publish(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
@@ -51,20 +43,16 @@ def clean_and_publish(
         find, such as an age or a position, is ``missing``.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS, "name_fixes")
-    run = ReportRun(input_dir, Outputs(spark, output_dir), study)
+    run = ReportRun(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
     stored = run.together(
-        run.top_title_file,
-        run.ad_count_file,
+        run.map_files,
         run.age_tables,
         lambda: run.tables(
             job_titles=partial(job_titles, spark, input_dir, study),
             linked_records=partial(linked_records, spark, input_dir, study),
         ),
-        *[partial(run.point_file, layer) for layer in POINT_LAYERS],
-    )
-    return summarise(
-        stored, "output", lambda name, _: {"missing": F.count_if(F.isnull(_WATCHED_COLUMNS[name]))}
     )
+    return completeness(stored)
 
 
 def exploration_report(
@@ -81,8 +69,8 @@ def exploration_report(
         Per stored ``chart``, its ``row_count`` and how many ``observations`` stand behind it.
     """
     check_tables(spark, input_dir, "ads", "people")
-    run = ReportRun(input_dir, Outputs(spark, output_dir), study)
-    ads = run.read("ads")
+    run = ReportRun(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
+    ads = run.inputs.read("ads")
     stored = run.together(
         partial(run.age_charts, with_comparison=True),
         lambda: run.tables(
@@ -112,18 +100,16 @@ def map_report(
         The legends: per ``layer`` and ``color``, the number of ``features``.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS)
-    run = ReportRun(input_dir, Outputs(spark, output_dir), study)
+    run = ReportRun(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
     stored = run.map_layers(palette)
     marker_layers = {name: layer for name, layer in stored.items() if "lon" in layer.columns}
     run.outputs.replace_table("marker_bounds", opening_views(marker_layers))
 
-    shading = F.when(F.col("missing"), palette.other_towns).otherwise("gradient")
     features = [
-        layer.select(F.lit(name).alias("layer"), _color(layer, shading).alias("color"))
+        layer.select(F.lit(name).alias("layer"), legend_color(layer, palette).alias("color"))
         for name, layer in stored.items()
     ]
-    colored = stack(*features).fillna({"color": "none"})
-    return colored.groupBy("layer", "color").agg(F.count("*").alias("features"))
+    return stack(*features).groupBy("layer", "color").agg(F.count("*").alias("features"))
 
 
 def slide_report(
@@ -143,8 +129,8 @@ def slide_report(
         Per stored ``figure``, its ``row_count`` and, if its rows are coloured, the ``colors`` used.
     """
     check_tables(spark, input_dir, *_MAP_INPUTS)
-    run = ReportRun(input_dir, Outputs(spark, output_dir), study)
-    ads = run.read("ads")
+    run = ReportRun(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
+    ads = run.inputs.read("ads")
     stored = run.together(
         partial(run.map_layers, palette),
         partial(run.age_charts, with_comparison=False),
@@ -157,6 +143,60 @@ def slide_report(
     return summarise(stored, "figure", lambda _, figure: {"colors": _colors_in_use(figure)})
 
 
+def update_and_republish(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Carry new sheets and lookup replies through to the five map files, and report what changed.
+
+    The CSV files of ``clean_and_publish`` are published from the inputs as they are, and then again
+    at the same paths: with the good lines of ``load_ad_sheets`` as further ads, and the positions
+    of ``gazetteer_upsert``. Those two store their outputs too, so nothing is dropped unseen.
+
+    Returns:
+        Per ``output`` its new ``row_count``, the rows ``added``, the earlier rows whose number,
+        title or position before noise has ``changed``, and the rows in which that is ``missing``.
+    """
+    check_tables(spark, input_dir, *_MAP_INPUTS, "ad_lines", "geocoder_replies")
+    first = ReportRun(
+        Inputs(spark, input_dir).with_stored_positions(), Outputs(spark, output_dir), study
+    )
+
+    def new_ads() -> DataFrame:
+        lines = load_ad_sheets(spark, input_dir, first.outputs.folder)
+        return editions.under_free_row_ids(accepted_ads(lines), first.inputs.read("ads"))
+
+    upsert = partial(gazetteer_upsert, spark, input_dir, first.outputs.folder)
+    ads, gazetteer = run_together(spark, [new_ads, upsert])
+    updated = Inputs(spark, input_dir, ads, gazetteer.select("address_key", "lon", "lat"))
+    return editions.publish_in_turn(first, ReportRun(updated, first.outputs, study))
+
+
+def rebuild_maps(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    published_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    palette: Palette = REPORT_PALETTE,
+) -> DataFrame:
+    """Rebuild the five map layers from point files that are already published, with no new lookup.
+
+    The markers come from the three point files alone, which by default lie in the output folder.
+    The town layers come from the ads and the good lines of ``ad_lines``. So new ads change the
+    towns, but add no marker.
+
+    Returns:
+        Each feature's ``layer``, ``label`` and ``color``, the ``shade`` of a town with ads, and a
+        marker's ``lon`` and ``lat`` as published.
+    """
+    check_tables(spark, input_dir, "ads", "ad_lines", "towns")
+    ads, lines, towns = read_tables(spark, input_dir, "ads", "ad_lines", "towns")
+    new_ads = accepted_ads(parse_ad_lines(lines.dropDuplicates(LINE_KEY)))
+    sheet = ads.unionByName(checkpoint(new_ads.drop(*LINE_KEY)), allowMissingColumns=True)
+    published_dir = published_dir or output_dir
+    return editions.rebuild_layers(published_dir, sheet, towns, output_dir, study, palette)
+
+
 def _observations(chart: DataFrame) -> Column:
     """An aggregate: the values behind a chart of curves, of bars, or of single points."""
     if "density" in chart.columns:
@@ -164,17 +204,8 @@ def _observations(chart: DataFrame) -> Column:
     return F.zeroifnull(F.sum("n")) if "n" in chart.columns else F.count("*")
 
 
-def _color_column(figure: DataFrame) -> str | None:
-    return next((column for column in ("color", "fill_color") if column in figure.columns), None)
-
-
-def _color(layer: DataFrame, otherwise: Column) -> Column:
-    column = _color_column(layer)
-    return F.col(column) if column else otherwise
-
-
 def _colors_in_use(figure: DataFrame) -> Column:
     """An aggregate: a figure's colours as a list, which is no longer than its palette."""
-    if column := _color_column(figure):
+    if column := color_column(figure):
         return F.array_join(F.sort_array(F.collect_set(column)), ",")
     return F.lit(None).cast("string")

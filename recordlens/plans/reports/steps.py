@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
 from recordlens.plans.charts import figures
-from recordlens.plans.inputs import read_state
+from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import (
     ad_ages,
     ages_and_weddings,
@@ -20,31 +20,44 @@ from recordlens.plans.lives.ages import (
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.palettes import Palette
-from recordlens.plans.maps.points import POINT_LAYERS, PointLayer
+from recordlens.plans.maps.points import POINT_LAYERS
 from recordlens.plans.towns.counts import town_ad_counts, with_shapes
-from recordlens.plans.towns.publishing import publish_town_layer, simplified_towns
+from recordlens.plans.towns.publishing import (
+    publish_ad_counts,
+    publish_top_titles,
+    simplified_towns,
+)
 from recordlens.plans.towns.trades import town_top_titles
 from recordlens.session import run_together
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.scratch import checkpoint
-from recordlens.sources.tables import read_table
 
 Stored = dict[str, DataFrame]
 
+# For each output of the cleaning job, the column whose nulls show how complete it is.
+_WATCHED_COLUMNS = {
+    "job_titles": "job_title",
+    "linked_records": "row_id_y",
+    "ages_at_ad": "age_ad",
+    "first_marriages": "age_marriage",
+    "age_summary": "med_diff",
+    "ads_per_town": "number",
+    "top_title_per_town": "job_title",
+    "listing_points": "lon",
+    "ad_points": "lon",
+    "person_points": "lon",
+}
+
 
 @dataclass(frozen=True)
 class ReportRun:
     """One run of a report. Each step returns what it stored, by name and as read back."""
 
-    input_dir: str
+    inputs: Inputs
     outputs: Outputs
     study: Study
 
-    def read(self, table: str) -> DataFrame:
-        """An input table."""
-        return read_table(self.outputs.spark, self.input_dir, table)
-
     def together(self, *steps: Callable[[], Stored]) -> Stored:
         """Run steps side by side."""
         results = run_together(self.outputs.spark, steps)
@@ -60,7 +73,7 @@ class ReportRun:
 
     def age_tables(self) -> Stored:
         """The three age tables."""
-        people = self.read("people")
+        people = self.inputs.read("people")
         ages = self.outputs.replace_table("ages_at_ad", ad_ages(people, self.study))
         weddings = checkpoint(first_weddings(people, self.study))
         return {"ages_at_ad": ages} | self.tables(
@@ -70,7 +83,7 @@ class ReportRun:
 
     def age_charts(self, with_comparison: bool) -> Stored:
         """The charts of ages, and if asked the one that compares the two ages of the married."""
-        ages, weddings = ages_and_weddings(self.read("people"), self.study)
+        ages, weddings = ages_and_weddings(self.inputs.read("people"), self.study)
         charts = {
             "age_at_ad_density": partial(figures.ad_age_curve, ages),
             "marriage_age_density": partial(figures.marriage_age_curve, ages, weddings),
@@ -80,45 +93,54 @@ class ReportRun:
             charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)
         return self.tables(**charts)
 
-    def ad_count_file(self) -> Stored:
-        """The CSV file of ads per town, with the full shapes."""
-        name, (ads, towns) = "ads_per_town", self._read_state()
-        counts = town_ad_counts(ads, towns, self.study)
-        return {name: publish_town_layer(self.outputs, name, counts, towns)}
-
-    def top_title_file(self) -> Stored:
-        """The CSV file of leading titles, with simplified shapes."""
-        name, (ads, towns) = "top_title_per_town", self._read_state()
-        titles = town_top_titles(ads, towns, self.study).drop("n")
-        shapes = simplified_towns(towns, self.study)
-        return {name: publish_town_layer(self.outputs, name, titles, shapes)}
+    def map_files(self) -> Stored:
+        """The five CSV files for mapping software.
+
+        A title may be spelt like the null of a CSV file, so the leaders come from their table.
+        """
+        ads, towns = self.inputs.state(self.study)
+        arguments = self.outputs, ads, towns, self.study
+        return self.together(
+            lambda: {"top_title_per_town": publish_top_titles(*arguments)},
+            lambda: {"ads_per_town": publish_ad_counts(*arguments)},
+            self.point_files,
+        )
 
-    def point_file(self, layer: PointLayer) -> Stored:
-        """The CSV file of one point map."""
-        return {layer.name: layer.publish(self.input_dir, self.outputs, self.study)}
+    def point_files(self) -> Stored:
+        """The CSV files of the three point maps."""
+        inputs = self.inputs.with_stored_positions()
+        steps = [partial(layer.publish, inputs, self.outputs, self.study) for layer in POINT_LAYERS]
+        published = run_together(self.outputs.spark, steps)
+        return {layer.name: points for layer, points in zip(POINT_LAYERS, published)}
 
     def map_layers(self, palette: Palette) -> Stored:
-        """The two filled town layers and the three marker layers."""
-        marker_steps = [partial(self._marker_layer, layer, palette) for layer in POINT_LAYERS]
-        return self.together(partial(self._town_layers, palette), *marker_steps)
-
-    def _read_state(self) -> tuple[DataFrame, DataFrame]:
-        return read_state(self.outputs.spark, self.input_dir, self.study)
-
-    def _town_layers(self, palette: Palette) -> Stored:
-        ads, towns = self._read_state()
-        shapes = checkpoint(simplified_towns(towns, self.study))
-        shaded = layers.shade_by_count(town_ad_counts(ads, towns, self.study))
-        colored = layers.color_by_title(town_top_titles(ads, towns, self.study), palette)
-        return self.tables(
-            ads_choropleth=partial(with_shapes, shaded, shapes),
-            title_choropleth=partial(with_shapes, colored, shapes),
+        """The two filled town layers, and the three marker layers of newly published points."""
+        ads, towns = self.inputs.state(self.study)
+        return self.together(
+            partial(store_town_layers, self.outputs, ads, towns, self.study, palette),
+            lambda: store_marker_layers(self.outputs, self.point_files(), palette),
         )
 
-    def _marker_layer(self, layer: PointLayer, palette: Palette) -> Stored:
-        points = layer.publish(self.input_dir, self.outputs, self.study)
-        name = f"{layer.subject}_markers"
-        return {name: self.outputs.replace_table(name, layers.markers(points, layer, palette))}
+
+def store_town_layers(
+    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study, palette: Palette
+) -> Stored:
+    """The towns in simplified shapes, once shaded by their ads and once coloured by their trade."""
+    shapes = checkpoint(simplified_towns(towns, study))
+    shaded = layers.shade_by_count(town_ad_counts(ads, towns, study))
+    colored = layers.color_by_title(town_top_titles(ads, towns, study), palette)
+    return outputs.replace_tables(
+        ads_choropleth=with_shapes(shaded, shapes), title_choropleth=with_shapes(colored, shapes)
+    )
+
+
+def store_marker_layers(outputs: Outputs, points: Stored, palette: Palette) -> Stored:
+    """The markers of the three published point files."""
+    markers = {
+        f"{layer.subject}_markers": layers.markers(points[layer.name], layer, palette)
+        for layer in POINT_LAYERS
+    }
+    return outputs.replace_tables(**markers)
 
 
 def summarise(
@@ -134,3 +156,10 @@ def summarise(
         for name, rows in stored.items()
     ]
     return stack(*summaries)
+
+
+def completeness(stored: Stored) -> DataFrame:
+    """Per ``output``, its ``row_count`` and in how many rows its main value is ``missing``."""
+    return summarise(
+        stored, "output", lambda name, _: {"missing": F.count_if(F.isnull(_WATCHED_COLUMNS[name]))}
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.plans.sheets.merging import merged_persons
 from recordlens.plans.sheets.quality import disagreements, profile_columns, without_retyped_rows
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.raw_files import read_raw_files
@@ -96,3 +97,15 @@ def sheet_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     names = ("ads", "people", "listings", "ad_links")
     sheets = {name: read_table(spark, input_dir, name).drop("row_id") for name in names}
     return profile_columns(sheets)
+
+
+def merge_people(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the rows of persons who were typed or researched twice, the surest research winning.
+
+    Rows with the same label are one person. Each fact comes from the row of highest confidence that
+    has it, or of several from the first. Birthplace, home, marriages and first ad each come whole.
+
+    Returns:
+        Per person the least ``row_id``, the number of ``merged_rows``, and the sheet's columns.
+    """
+    return merged_persons(read_table(spark, input_dir, "people"))

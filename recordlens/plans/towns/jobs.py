@@ -5,17 +5,14 @@ applied, in upper case. A town without ads has null measures rather than zeros,
 "no data". Ads of unknown towns are left out; ``unmatched_towns`` accounts for them.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlens.functions.geometry import wkt_point_count
 from recordlens.plans.inputs import read_state
 from recordlens.plans.towns.counts import approximate_advertisers, town_ad_counts, unknown_towns
-from recordlens.plans.towns.publishing import publish_town_layer, simplified_towns
+from recordlens.plans.towns.publishing import publish_ad_counts, publish_top_titles
 from recordlens.plans.towns.refresh import merge_new_lines
-from recordlens.plans.towns.trades import title_mix, town_top_titles, trade_regions
-from recordlens.session import run_together
+from recordlens.plans.towns.trades import regionality, title_mix, trade_regions
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.tables import read_table
@@ -32,8 +29,7 @@ def ads_per_town(
         Per ``city``, its ``number`` of ads and the number of ``points`` in its published shape.
     """
     ads, towns = read_state(spark, input_dir, study)
-    counts = town_ad_counts(ads, towns, study)
-    published = publish_town_layer(Outputs(spark, output_dir), "ads_per_town", counts, towns)
+    published = publish_ad_counts(Outputs(spark, output_dir), ads, towns, study)
     return published.select("city", "number", wkt_point_count("geometry").alias("points"))
 
 
@@ -49,11 +45,7 @@ def top_title_per_town(
         Per ``city``, its leading ``job_title`` and how often that is claimed there, ``n``.
     """
     ads, towns = read_state(spark, input_dir, study)
-    outputs = Outputs(spark, output_dir)
-    count = partial(outputs.replace_table, "top_title_counts", town_top_titles(ads, towns, study))
-    top_titles, shapes = run_together(spark, [count, partial(simplified_towns, towns, study)])
-    publish_town_layer(outputs, "top_title_per_town", top_titles.drop("n"), shapes)
-    return top_titles
+    return publish_top_titles(Outputs(spark, output_dir), ads, towns, study)
 
 
 def refresh_town_counts(
@@ -62,7 +54,8 @@ def refresh_town_counts(
     """Fold newly transcribed sheets into the stored ad counts per town.
 
     The first run starts the output ``town_counts`` from the ads. Every run then adds the good lines
-    of ``ad_lines`` that were not merged before, so a rerun adds nothing twice.
+    of ``ad_lines`` that were not merged before, and notes them in ``merged_lines``, so a rerun adds
+    nothing twice.
 
     Returns:
         Per ``city``, the ``old_number`` from the ads, those ``added`` since, and the ``number``.
@@ -117,3 +110,17 @@ def title_regions(spark: SparkSession, input_dir: str, study: Study = DEFAULT_ST
         and the number of ``region_towns``.
     """
     return trade_regions(*read_state(spark, input_dir, study), study)
+
+
+def title_regionality(
+    spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Measure for each trade how much neighbouring towns resemble each other in its share.
+
+    Only known towns with at least one titled ad take part, and all pairs of neighbours weigh alike.
+
+    Returns:
+        Per ``job_title``, the ``towns`` that have it, its ``mean_share`` of a town's titles, and
+        ``morans_i``: positive for a regional trade, and null without neighbours or differences.
+    """
+    return regionality(*read_state(spark, input_dir, study), study)

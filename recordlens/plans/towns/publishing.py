@@ -1,10 +1,14 @@
 """The two town layers as files for mapping software."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from recordlens.operators.rings import assemble_layer
 from recordlens.operators.simplify import simplify
-from recordlens.plans.towns.counts import with_shapes
+from recordlens.plans.towns.counts import town_ad_counts, with_shapes
+from recordlens.plans.towns.trades import town_top_titles
+from recordlens.session import run_together
 from recordlens.settings import Study
 from recordlens.sources.csv_files import flatten_layer, restore_names
 from recordlens.sources.outputs import Outputs
@@ -15,9 +19,25 @@ def simplified_towns(towns: DataFrame, study: Study) -> DataFrame:
     return assemble_layer(simplify(towns, "town", study.keep_share), "town")
 
 
-def publish_town_layer(
-    outputs: Outputs, name: str, per_town: DataFrame, towns: DataFrame
+def publish_ad_counts(
+    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study
+) -> DataFrame:
+    """Store the CSV file ``ads_per_town`` with the full shapes, and read it back."""
+    return _publish(outputs, "ads_per_town", town_ad_counts(ads, towns, study), towns)
+
+
+def publish_top_titles(
+    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study
 ) -> DataFrame:
+    """Store the CSV file ``top_title_per_town``, and return its table ``top_title_counts``."""
+    count = partial(outputs.replace_table, "top_title_counts", town_top_titles(ads, towns, study))
+    thin = partial(simplified_towns, towns, study)
+    top_titles, shapes = run_together(outputs.spark, [count, thin])
+    _publish(outputs, "top_title_per_town", top_titles.drop("n"), shapes)
+    return top_titles
+
+
+def _publish(outputs: Outputs, name: str, per_town: DataFrame, towns: DataFrame) -> DataFrame:
     """Store measures per ``city`` as CSV with well-known-text shapes, and read that back."""
     stored = outputs.replace_csv(name, flatten_layer(with_shapes(per_town, towns)))
     return restore_names(stored, "city")

@@ -11,7 +11,9 @@ from recordlens.operators.summaries import leader, leaders
 from recordlens.plans.towns.counts import for_every_town, in_state
 from recordlens.plans.trades.titles import split_titles
 from recordlens.settings import Study
-from recordlens.sources.scratch import checkpoint
+from recordlens.sources.scratch import checkpoint, checkpoint_all
+
+_NEGLIGIBLE = 1e-9
 
 
 def title_counts(ads: DataFrame, study: Study, *by: str) -> DataFrame:
@@ -46,3 +48,52 @@ def trade_regions(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
     from_titled = join_by_key(borders, titled.withColumnRenamed("city", "a"), "a")
     alike = join_by_key(from_titled, titled.withColumnRenamed("city", "b"), ["b", "job_title"])
     return label_components(titled, "city", alike.select("a", "b"), "region", "region_towns")
+
+
+def regionality(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
+    """Per title, Moran's I of its share of each town's titles, over the pairs of neighbours.
+
+    The sums over all towns are worked out from those that have the title, so no table of all towns
+    by all titles is made.
+    """
+    known = towns.select(F.col("town").alias("town_key"))
+    counts = checkpoint(join_by_key(title_counts(ads, study), known, "town_key"))
+    totals = checkpoint(counts.groupBy("town_key").agg(F.sum("n").alias("total")))
+    pairs = shared_borders(towns, "town").select("a", "b")
+    for side in "ab":
+        pairs = join_by_key(pairs, totals.select(F.col("town_key").alias(side)), side)
+    share = (F.col("n") / F.col("total")).alias("share")
+    pairs, shares = checkpoint_all(
+        pairs, join_by_key(counts, totals, "town_key").select("job_title", "town_key", share)
+    )
+    all_towns, all_pairs = totals.count(), pairs.count()
+
+    # Shares that are all present may be nearly equal, and are centred first to keep their digits.
+    is_everywhere = F.col("towns") == all_towns
+    titles = shares.groupBy("job_title").agg(
+        F.count("*").alias("towns"),
+        (F.sum("share") / max(all_towns, 1)).alias("mean_share"),
+        (F.min("share") < F.max("share")).alias("varies"),
+    )
+    centre = F.when(is_everywhere, F.col("mean_share")).otherwise(0.0)
+    values = checkpoint(
+        join_by_key(shares, titles, "job_title").select(
+            "job_title", F.col("town_key").alias("a"), (F.col("share") - centre).alias("own")
+        )
+    )
+    squares = values.groupBy("job_title").agg(F.sum(F.col("own") ** 2).alias("squares"))
+    neighbours = join_by_key(values, pairs.select("a", "b").union(pairs.select("b", "a")), "a")
+    sums = (
+        enrich(neighbours, values.toDF("job_title", "b", "other"), ["job_title", "b"])
+        .groupBy("job_title")
+        .agg(F.expr("sum(own * other) / 2").alias("products"), F.sum("own").alias("ends"))
+    )
+
+    mean = F.col("mean_share") - centre
+    together = F.zeroifnull("products") - mean * F.zeroifnull("ends") + all_pairs * mean**2
+    apart = F.col("squares") - all_towns * mean**2
+    varies = F.col("varies") | ~is_everywhere
+    index = F.when(varies, F.try_divide(all_towns * together, all_pairs * apart))
+    morans_i = F.when(F.abs(index) < _NEGLIGIBLE, 0.0).otherwise(index).alias("morans_i")
+    summed = titles.join(squares, "job_title").join(sums, "job_title", "left")
+    return summed.select("job_title", "towns", "mean_share", morans_i)

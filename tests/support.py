@@ -46,8 +46,9 @@ def input_rows(folder: str, table: str) -> list[dict]:
 def defined(name: str, folder: str, query: str = "SELECT * FROM result") -> pa.Table:
     """Run an SQL definition on an input folder, and then a query on that ``result``."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.register(table, pq.read_table(Path(folder, f"{table}.parquet")))
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in definition(name) + query:
+                connection.register(table.stem, pq.read_table(table))
         connection.execute(f"CREATE TEMP TABLE result AS {definition(name)}")
         return connection.sql(query).to_arrow_table()
 

@@ -15,8 +15,13 @@ from recordlens.operators.geocode import (
 )
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich, salted_join
 from recordlens.operators.spelling import one_edit_join
+from recordlens.plans.identities.jobs import linked_records
+from recordlens.plans.inputs import Inputs
+from recordlens.plans.lives.jobs import first_marriages
+from recordlens.plans.maps.points import PERSON_POINTS
 from recordlens.session import session_settings
-from tests.support import assert_same_rows, frame
+from recordlens.settings import DEFAULT_STUDY
+from tests.support import assert_same_rows, frame, make_inputs
 
 
 def test_adaptive_execution_splits_a_hot_key_in_a_join_with_an_aggregate(spark, capsys):
@@ -103,6 +108,35 @@ def test_a_key_that_is_hot_on_either_side_is_shared_out_evenly(spark, lefts, rig
     assert largest_share_of_a_task(salted_join(left, right, "key", "left")) < 0.25
 
 
+def test_over_a_hundred_hot_keys_are_all_shared_out(spark):
+    left = spark.range(150).selectExpr("id AS key")
+    right = spark.range(150 * 400).selectExpr("id AS b", "id % 150 AS key")
+    salting = {"right_counts": right.groupBy("key").count(), "rows_per_part": 10}
+    joined = salted_join(left, right, "key", "left", **salting)
+    in_one_task = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in in_one_task) == 150 * 400
+    assert max(row["count"] for row in in_one_task) < 200
+
+
+@pytest.mark.parametrize(
+    "product_of",
+    [
+        first_marriages,
+        linked_records,
+        lambda spark, folder: PERSON_POINTS.rows(Inputs(spark, folder), DEFAULT_STUDY),
+    ],
+)
+def test_the_product_of_two_small_sheets_is_shared_out(spark, tmp_path, product_of):
+    alike = {"name": "Ada Hem", "name_id": "Hem A", "ad_id": "x", "state": "MA"}
+    rows = [
+        {"row_id": n, "ad_link": str(n), "spouse": str(n), "birth_date": str(1000 + n), **alike}
+        for n in range(2000)
+    ]
+    people = [{**row, "marriage_date": "1830"} for row in rows]
+    folder = make_inputs(tmp_path, people=people, ads=rows, ad_links=rows)
+    assert largest_share_of_a_task(product_of(spark, folder)) < 0.25
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
@@ -120,6 +154,26 @@ def test_one_edit_join_finds_each_pair_once(spark):
     )
 
 
+@pytest.mark.parametrize("swaps", [False, True])
+def test_one_edit_join_finds_a_slip_at_every_place_of_a_long_text(spark, swaps):
+    text = "".join(random.Random(1).choices("ab😀", k=129))
+    slips = {text[:i] + put + text[i + cut :] for i, put, cut in product(range(130), "ac", (0, 1))}
+    slips |= {text[:i] + text[i + 1 :] for i in range(129)}
+    swapped = {text[:i] + text[i + 1] + text[i] + text[i + 2 :] for i in range(128)}
+    left = frame(spark, "a string", [[text]])
+    right = frame(spark, "b string", [[other] for other in slips | swapped | {f"c{text}c"}])
+    expected = (slips | swapped if swaps else slips) - {text}
+    found = one_edit_join(left, "a", right, "b", swaps=swaps)
+    assert_same_rows(found.select("b"), [[other] for other in expected])
+
+
+def test_one_edit_join_on_very_long_texts(spark):
+    text = "".join(random.Random(1).choices("abcdef", k=40_000))
+    left = frame(spark, "a string", [[text]])
+    right = frame(spark, "b string", [[text[:20_000] + text[20_001:]], [text[1:-1]]])
+    assert_same_rows(one_edit_join(left, "a", right, "b").select(F.length("b")), [[39_999]])
+
+
 def test_one_edit_join_stays_within_its_scope(spark):
     left = frame(spark, "town int, a string", [(1, "MIL")])
     right = frame(spark, "town int, b string", [(1, "MILL"), (2, "MILE")])
