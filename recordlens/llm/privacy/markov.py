@@ -17,7 +17,7 @@ _START = "^"
 _CODES = bytes(max((_START + ALPHABET).find(chr(byte)), 0) for byte in range(256))
 _SYMBOLS = len(ALPHABET) + 1
 # How far the estimates from two, one and no earlier characters, and a uniform guess, are trusted.
-_BLEND = (0.3, 0.4, 0.28, 0.02)
+_BLEND = (0.5, 0.45, 0.045, 0.005)
 
 # Words of which programmers commonly make names.
 _NAME_PARTS = """
@@ -101,6 +101,7 @@ def _names(word: Column) -> list[Column]:
         F.concat_ws("_", b, c, a, number),
         F.upper(F.concat_ws("_", a, c, b)),
         F.concat(c, F.lit("/"), b, F.lit("-"), a),
+        F.concat_ws("-", a, F.date_add(F.lit("2000-01-01"), F.pmod(F.hash(word), F.lit(10_000)))),
     ]
 
 
@@ -110,6 +111,7 @@ def _keys(word: Column) -> list[Column]:
     base36 = F.concat(*[F.conv(F.substring(digest, place, 15), 16, 36) for place in (97, 112)])
     return [
         F.substring(digest, 97, 32),
+        F.upper(F.substring(digest, 1, 32)),
         F.substring(base64, 1, 32),
         F.translate(F.substring(base64, 33, 32), "+/", "-_"),
         base36,
@@ -122,8 +124,9 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:
-    """Probabilities of the third character. An unseen context falls back on the shorter one."""
+    """Probabilities of the third character. A rare context leans on the shorter one."""
     estimates = [np.full(_SYMBOLS, 1 / len(ALPHABET))]
     for seen in counts.sum(axis=(0, 1)), counts.sum(axis=0), counts:
-        estimates.insert(0, (seen + estimates[0]) / (seen.sum(axis=-1, keepdims=True) + 1))
+        smoothed = seen + len(ALPHABET) * estimates[0]
+        estimates.insert(0, smoothed / (seen.sum(axis=-1, keepdims=True) + len(ALPHABET)))
     return sum(trust * estimate for trust, estimate in zip(_BLEND, estimates))

@@ -18,6 +18,7 @@ from recordlens.llm.spans import SPANS, Span, redact
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "random")
+MIN_LENGTH, MIN_BITS = 16, 0.5
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
@@ -33,8 +34,8 @@ def find_secrets(
     model: RandomnessModel,
     text: str = "text",
     output: str = "spans",
-    min_length: int = 16,
-    min_bits: float = 1.0,
+    min_length: int = MIN_LENGTH,
+    min_bits: float = MIN_BITS,
 ) -> DataFrame:
     """Add the spans of the secrets in each whole text, ordered by start and then as in ``KINDS``.
 
@@ -58,7 +59,7 @@ def redact_secrets(
 
 
 def secret_spans(
-    text: str, model: RandomnessModel, min_length: int, min_bits: float
+    text: str, model: RandomnessModel, min_length: int = MIN_LENGTH, min_bits: float = MIN_BITS
 ) -> list[tuple[str, int, int, bool]]:
     """The spans of one text."""
     found = list(_rule_matches(text))
