@@ -17,6 +17,8 @@ Recipe = tuple[int, ...]
 # The solver stops once no recipe could cover more than a fraction of a piece, or of the histogram.
 _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 0.5, 1e-4
 _STEPS_PER_LENGTH = 10
+# What is taken off the repeats before they are rounded down. The best outcome is used.
+_ROUNDINGS = (-0.5, 0.5, 2.5, 7.5)
 
 
 def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
@@ -25,17 +27,21 @@ def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
     Args:
         histogram: The number of pieces of each length, from 0 (none) to that of the window.
     """
-    window, left = len(histogram) - 1, histogram.astype(np.int64)
-    plan = Counter({(window,): int(left[window])})
-    left[window] = 0
+    partial = np.append(histogram[:-1], 0)
+    recipes = exact_fills(partial > 0)
+    repeats = nonnegative_least_squares(recipes, partial.astype(np.float64))
+    # Where counts are small, rounding well down leaves best fit the short pieces that it needs.
+    plans = [_completed(recipes, np.floor(repeats - cut), histogram) for cut in _ROUNDINGS]
+    return min(plans, key=Counter.total)
 
-    recipes = exact_fills(left > 0)
-    repeats = nonnegative_least_squares(recipes, left.astype(np.float64))
-    used = np.flatnonzero(repeats >= 0.5)
+
+def _completed(recipes: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Counter[Recipe]:
+    """Use the recipes as often as asked while pieces last, and pack the rest by best fit."""
+    plan, left, used = Counter(), histogram.astype(np.int64), np.flatnonzero(repeats > 0)
     for index in used[np.argsort(-repeats[used], kind="stable")]:
         recipe = tuple(int(length) for length in recipes[index] if length)
         needs = Counter(recipe)
-        count = min(round(repeats[index]), *[left[length] // n for length, n in needs.items()])
+        count = min(int(repeats[index]), *[left[length] // n for length, n in needs.items()])
         np.subtract.at(left, list(recipe), count)
         plan[recipe] += int(count)
     return plan + best_fit(left)
