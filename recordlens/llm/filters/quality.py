@@ -1,13 +1,13 @@
 """Document quality, from plain rules and from a likelihood ratio of hashed n-grams.
 
-The tokens and token pairs of a text are hashed into buckets. One multinomial over the buckets is
-estimated from trusted documents and one from the whole corpus, as in Xie et al., Data Selection for
-Language Models via Importance Resampling (2023). A document's score is the mean log of their ratio
-over its n-grams. Everything is computed by Spark's own functions, and no text is shuffled.
+The words, word pairs and runs of punctuation of a text are hashed into buckets. One multinomial
+over the buckets is estimated from trusted documents and one from the whole corpus, as in Xie et
+al., Data Selection for Language Models via Importance Resampling (2023). A document's score is the
+mean log of their ratio over its n-grams. No step leaves the JVM, and no text is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,8 @@ from recordlens.operators.cleaning import compute_once
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
-# Runs of punctuation are tokens of their own, so that "buy!!" and "now!!" share the evidence.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+# Runs of punctuation count on their own too, so that "buy!!" and "now!!" share the evidence.
+_PUNCTUATION = r"\p{Punct}+"
 _REPEAT_WINDOW = 8
 # Log ratios are whole multiples of a small unit, so that their sums are exact.
 _UNITS_PER_NAT = 10_000
@@ -33,18 +33,15 @@ class QualityModel:
 
     log_ratios: Sequence[int]
 
-    def score(self, text: Column) -> Column:
-        """The log-likelihood ratio of a text in nats per n-gram, or 0 if it has none."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<int>")
+    def score(self, grams: Column) -> Column:
+        """The log-likelihood ratio of some hashed n-grams in nats for each, or 0 without any."""
+        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
 
         def add(total: Column, gram: Column) -> Column:
-            return total + table[F.pmod(gram, F.lit(len(self.log_ratios)))]
+            return total + table[_bucket(gram, len(self.log_ratios))]
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0).cast("long"), add)
-            return total / F.greatest(F.size(grams), F.lit(1)) / _UNITS_PER_NAT
-
-        return let(_hashed_ngrams(text), mean)
+        total = F.aggregate(grams, F.lit(0).cast("long"), add)
+        return total / F.greatest(F.size(grams), F.lit(1)) / _UNITS_PER_NAT
 
 
 def fit_quality_model(
@@ -65,8 +62,9 @@ def fit_quality_model(
     ids = trusted.select("doc_id").dropna().distinct().orderBy(lot("doc_id"), "doc_id")
     marks = F.broadcast(ids.limit(max_trusted).withColumn("is_trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    grams = marked.select("is_trusted", F.explode(_hashed_ngrams(F.col("text"))).alias("gram"))
-    by_bucket = grams.groupBy(F.pmod("gram", F.lit(buckets)))
+    hashed = _with_hashes(or_empty("text"), lambda _words, _pairs, grams: grams)
+    grams = marked.select("is_trusted", F.explode(hashed).alias("gram"))
+    by_bucket = grams.groupBy(_bucket(F.col("gram"), buckets))
     counts = by_bucket.agg(F.count("is_trusted").alias("good"), F.count("*").alias("raw")).collect()
 
     trusted_share = sum(row.good for row in counts) / max(sum(row.raw for row in counts), 1)
@@ -80,7 +78,7 @@ def fit_quality_model(
 def assess_quality(
     docs: DataFrame,
     model: QualityModel,
-    min_score: float = -0.2,
+    min_score: float = -0.5,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
@@ -98,13 +96,21 @@ def assess_quality(
     A null text counts as empty, and fails. Each row is judged on its own and as a whole, so
     repeated rows agree and an empty table stays empty. Columns of the names above are replaced.
     """
+
+    def of_words(all_words: Column, pairs: Column, grams: Column) -> Column:
+        return F.struct(
+            F.size(all_words).cast("long").alias("n_words"),
+            F.length(F.array_join(all_words, "")).cast("long").alias("word_chars"),
+            let(_doubled(pairs, 2), _repeated_words).cast("long").alias("n_repeat_words"),
+            let(grams, model.score).alias("score"),
+        )
+
     text = or_empty("row.text")
     measured = compute_once(
         wrapped(docs),
-        of_words=let(words(text), _word_counts),
+        of_words=_with_hashes(text, of_words),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=_duplicate_lines(text),
-        score=model.score(text),
     ).select("*", "of_words.*")
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -119,21 +125,33 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, **limits: float) -
     return unwrapped(assessed.where("kept"))
 
 
-def _hashed_ngrams(text: Column) -> Column:
-    def with_pairs(hashes: Column) -> Column:
-        following = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.transform(following, lambda token, i: F.hash(hashes[i], token)))
+def _bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
 
-    tokens = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
 
+def _doubled(hashes: Column, length: int) -> Column:
+    """From the hashes of all runs of so many words, those of the runs that are twice as long."""
+    second_halves = F.slice(hashes, length + 1, F.size(hashes))
+    return F.transform(second_halves, lambda second, i: F.xxhash64(hashes[i], second))
 
-def _word_counts(all_words: Column) -> Column:
-    return F.struct(
-        F.size(all_words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", all_words)).cast("long").alias("word_chars"),
-        _repeated_words(all_words).cast("long").alias("n_repeat_words"),
-    )
+
+def _with_hashes(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """Give ``body`` a text's words, and the hashes of its word pairs and of all its n-grams."""
+    marks = F.regexp_extract_all(text, F.lit(_PUNCTUATION), 0)
+
+    def hashed(tokens: Column) -> Column:
+        return F.transform(tokens, lambda token: F.xxhash64(token))
+
+    def of_words(all_words: Column) -> Column:
+        def of_singles(singles: Column) -> Column:
+            return let(
+                _doubled(singles, 1),
+                lambda pairs: body(all_words, pairs, F.concat(singles, pairs, hashed(marks))),
+            )
+
+        return let(hashed(all_words), of_singles)
+
+    return let(words(text), of_words)
 
 
 def _surplus(items: Column) -> Column:
@@ -145,21 +163,15 @@ def _duplicate_lines(text: Column) -> Column:
     return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus).cast("long")
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Sort a text's windows, so that equal ones are neighbours, unless their hashes all differ."""
-    starts = F.sequence(F.lit(1), F.size(all_words) - (_REPEAT_WINDOW - 1))
-
-    def window(start: Column) -> Column:
-        return F.slice(all_words, start, _REPEAT_WINDOW)
+def _repeated_words(fours: Column) -> Column:
+    """From the hashes of a text's runs of four words, the words in repeated runs of eight."""
 
-    def spelled_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
-
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(in_order: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            return own.words.isin(F.get(windows, i - 1).words, F.get(windows, i + 1).words)
+            before, after = F.get(in_order, i - 1), F.get(in_order, i + 1)
+            return (own.hash == before.hash) | (own.hash == after.hash)
 
-        return F.sort_array(F.filter(windows, has_twin).start)
+        return F.sort_array(F.filter(in_order, has_twin).start)
 
     def words_covered(firsts: Column) -> Column:
         gains = F.transform(
@@ -167,10 +179,10 @@ def _repeated_words(all_words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    in_order = F.sort_array(F.transform(starts, spelled_out))
-    return (
-        F.when(F.size(all_words) <= _REPEAT_WINDOW, 0)
-        .when(let(hashes, _surplus) == 0, 0)
-        .otherwise(let(let(in_order, repeated_starts), words_covered))
-    )
+    def of_eights(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda own, i: F.struct(own.alias("hash"), i.alias("start")))
+        counted = let(let(F.sort_array(windows), repeated_starts), words_covered)
+        # Most texts repeat nothing, and are spared the sorting.
+        return F.when(_surplus(hashes) > 0, counted).otherwise(0)
+
+    return let(_doubled(fours, 4), of_eights)
