@@ -8,6 +8,7 @@ order of length by one distributed sort, and each number has its place in some r
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordlens.llm.batches.recipes import Recipe, plan_recipes
-from recordlens.llm.batches.tokens import BYTES_PER_ID, make_encoder
+from recordlens.llm.batches.tokens import Encoder
 from recordlens.llm.columns import in_python
 from recordlens.llm.documents import unwrapped, wrapped
 from recordlens.operators.ordering import number_rows
 from recordlens.sources.scratch import temporary_tables
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_TEXTS_AT_ONCE = 256
+_PIECES_AT_ONCE = 1024
 # In a longer window, lengths are planned in steps of several tokens, rounded up.
 _MOST_LEVELS = 1024
 
@@ -41,22 +42,19 @@ def cut_into_pieces(
         For each piece ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its
         ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers.
     """
-    encode = make_encoder(docs.sparkSession, tokenizer_path)
-    ending = end_id.to_bytes(BYTES_PER_ID, "little")
-    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+    encode, schema = Encoder(tokenizer_path), to_arrow_schema(StructType.fromDDL(_PIECES))
 
-    def pieces_of(doc_id: int | None, text: str | None) -> Iterator[tuple]:
-        ids = encode(text or "") + ending
-        total = len(ids) // BYTES_PER_ID
-        for start in range(0, total, window):
-            own = ids[start * BYTES_PER_ID : (start + window) * BYTES_PER_ID]
-            yield doc_id, start, len(own) // BYTES_PER_ID, total, own
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, of_text in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            ids = np.append(of_text, np.uint32(end_id)).astype("<u4", copy=False)
+            for start in range(0, len(ids), window):
+                own = ids[start : start + window]
+                yield doc_id, start, len(own), len(ids), own.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
-                pieces = [piece for row in some.to_pylist() for piece in pieces_of(**row)]
-                yield pa.record_batch(list(zip(*pieces)), schema=schema)
+        pieces = chain.from_iterable(map(pieces_of, batches))
+        while some := list(islice(pieces, _PIECES_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)

@@ -1,22 +1,34 @@
 """Token ids of texts, from a ``tokenizers`` definition file."""
 
+import codecs
 import json
 import os
 import re
-import struct
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterator
+from itertools import count, pairwise
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-BYTES_PER_ID = 4
+_BYTES_AT_ONCE = 2**24
+# Latin letters, after a space or not. A byte-level tokenizer hands these to its model in one piece.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+# The first bytes of the characters beyond ASCII that can be white space, by their length in bytes.
+_MAY_LEAD_SPACE = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
 
-# A word with the white space before it. Python alone takes the four separator controls for white
-# space, so no cut is made at them.
-_SPACED_WORD = re.compile(r"\s*+\S++(?:[\x1c-\x1f]\s*+\S*+)*+|\s+")
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
+
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: as itself if printable, else from 256 up."""
+    spare = count(256)
+    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
+    return "".join(chr(byte if is_visible[byte] else next(spare)) for byte in range(256))
+
+
+_BYTE_ALPHABET = _byte_alphabet()
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -26,35 +38,78 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder, name)
 
 
-def make_encoder(spark: SparkSession, path: str) -> Callable[[str], bytes]:
-    """A function for tasks that gives a text's own ids, as little-endian unsigned 32-bit numbers.
+class Encoder:
+    """Gives the ids that a tokenizer has for whole texts, and adds none.
 
-    The file is read here, so executors do not need it. A byte-level tokenizer never joins a word
-    with the white space after it. So its texts are encoded word by word, and each worker remembers
-    the ids of the first words that it meets, which include all frequent ones.
+    The file is read where the encoder is made, so executors do not need it. A byte-level tokenizer
+    never joins two words. So each different word of a batch is encoded only once, which gives the
+    same ids several times faster.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    by_word = _never_joins_words(json.loads(definition))
-    loaded = Tokenizer.from_str(definition)
-    loaded.no_padding()
-    loaded.no_truncation()
-    # A worker keeps a broadcast value from task to task, and with it what it has remembered.
-    shared = spark.sparkContext.broadcast((loaded, {}))
 
-    def encode(text: str) -> bytes:
-        tokenizer, known = shared.value
+    def __init__(self, path: str) -> None:
+        definition = Path(path).read_text(encoding="utf-8")
+        self._by_word = _never_joins_words(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers. Null has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if not self._by_word:
+            yield from (np.array(self._ids(text.as_py()), np.uint32) for text in texts)
+            return
+        chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+        for start, end in pairwise([*np.unique(chunk, return_index=True)[1], len(texts)]):
+            words, first_words = _cut_into_words(texts[start:end])
+            numbered = words.dictionary_encode()
+            of_words = self._ids_of_words(numbered.dictionary)
+            for first, beyond in pairwise(first_words):
+                yield of_words.take(numbered.indices[first:beyond]).values.to_numpy()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of_words(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        as_bytes = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids, ends, merge = array("I"), array("q", [0]), self._tokenizer.model.tokenize
+        for word, plain in zip(as_bytes, is_plain):
+            if plain:
+                spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)
+                ids.fromlist([token.id for token in merge(spelled)])
+            else:
+                ids.fromlist(self._ids(word.decode()))
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
+
+def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.Array, list[int]]:
+    """Cut texts only where a token is sure to end. Also tell which piece each text begins with."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+    # The spaces at the end are also what is found before the beginning.
+    byte = np.frombuffer(data.to_pybytes() + b"   ", np.uint8)
+
+    def places_of(characters: bytes) -> np.ndarray:
+        return np.concatenate([np.flatnonzero(byte[: len(data)] == own) for own in characters])
 
-        def look_up(part: str) -> bytes:
-            ids = tokenizer.encode(part, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(known) < _REMEMBERED_WORDS and len(part) <= _LONGEST_REMEMBERED:
-                known[part] = packed
-            return packed
+    def after_solid(places: np.ndarray) -> np.ndarray:
+        is_solid = byte[places - 1] > ord(" ")
+        for length, leads in _MAY_LEAD_SPACE.items():
+            is_solid &= ~np.isin(byte[places - length], leads, kind="sort")
+        return places[is_solid]
 
-        parts = _SPACED_WORD.findall(text) if by_word else [text]
-        return b"".join([known.get(part) or look_up(part) for part in parts])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[after_solid(places_of(b" \n"))] = True
+    stops, lines = places_of(b".,"), after_solid(places_of(b"\n")) + 1
+    is_letter = np.array([bytes([value]).isalpha() for value in range(256)])
+    is_cut[stops[is_letter[byte[stops - 1]]]] = is_cut[lines[is_letter[byte[lines]]]] = True
 
-    return encode
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return words, np.searchsorted(cuts, bounds).tolist()
 
 
 def _never_joins_words(definition: dict) -> bool:
@@ -64,8 +119,8 @@ def _never_joins_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or re.search(r"\s", token["content"])
+        and all(
+            re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"]
             for token in definition["added_tokens"]
         )
     )
