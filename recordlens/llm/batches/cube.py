@@ -3,21 +3,24 @@
 Inclusion probabilities are a point in the unit cube, and a sample is a corner. The flight walks at
 random towards a corner, only in directions that change neither the expected number of units nor
 their expected total size, and so that each probability keeps its expectation. With these two
-constraints it ends with at most two units undecided, which the landing rounds.
+constraints it can go on until two units are undecided. The last flight stops a little earlier, so
+that the landing has enough corners to choose a well balanced one from.
 """
 
-from itertools import product
-
 import numpy as np
 
-_CONSTRAINTS = 2
+CONSTRAINTS = 2
+LANDING_UNITS = 12
+
 _DECIDED_WITHIN = 1e-9
 
 
-def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but two units. Neighbours move in threes, and all threes move at once."""
+def flight(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = CONSTRAINTS
+) -> np.ndarray:
+    """Decide all but so many units at most. Neighbours move in threes, and all threes at once."""
     chances = chances.copy()
-    while len(undecided := _undecided(chances)) > _CONSTRAINTS:
+    while len(undecided := _undecided(chances)) > leave:
         threes = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
         # This spans the null space of the two constraints, unless the three sizes are equal.
         direction = np.cross(sizes[threes], np.ones(3))
@@ -27,15 +30,14 @@ def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator)
 
 
 def landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round what a flight left, so that the total size and then the count change least."""
+    """Round what a flight left: the count by less than one, and the total size by least."""
     undecided = _undecided(chances)
-
-    def imbalance(corner: tuple[int, ...]) -> tuple[float, float]:
-        change = np.array(corner) - chances[undecided]
-        return abs(change @ sizes[undecided]), abs(change.sum())
-
+    corners = np.arange(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
+    changes = corners - chances[undecided]
+    keeps_count = np.abs(changes.sum(axis=1)) < 1 - _DECIDED_WITHIN
+    misses = np.where(keeps_count, np.abs(changes @ sizes[undecided]), np.inf)
     landed = chances.copy()
-    landed[undecided] = min(product((0, 1), repeat=len(undecided)), key=imbalance)
+    landed[undecided] = corners[misses.argmin()]
     return landed
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlens.llm.batches.cube import flight, landing
+from recordlens.llm.batches.cube import LANDING_UNITS, flight, landing
 from recordlens.llm.columns import words
 from recordlens.llm.documents import KEY, key_columns, lot, one_row_per, unwrapped, wrapped
 from recordlens.operators.joins import enrich
@@ -138,14 +138,14 @@ def _targets(sources: DataFrame, total_share: float, max_repeats: float) -> Data
 
 
 def _balance(units: DataFrame, largest: int, block_rows: int, seed: int, store: Store) -> DataFrame:
-    """Round all expected ``copies``. Each round pools the leftovers of wider spans of places."""
+    """Round all expected ``copies``. Each pass pools the leftovers of wider spans of places."""
     is_decided = F.col("copies") == F.floor("copies")
-    rounds, span = [], block_rows
+    decided, span = [], block_rows
     while span < largest:
         flown = store(_fly(units, span, seed))
-        rounds.append(flown.where(is_decided))
+        decided.append(flown.where(is_decided))
         units, span = flown.where(~is_decided), span * (block_rows // 2)
-    return reduce(DataFrame.union, rounds, _fly(units, span, seed))
+    return reduce(DataFrame.union, decided, _fly(units, span, seed))
 
 
 def _fly(units: DataFrame, span: int, seed: int) -> DataFrame:
@@ -155,9 +155,10 @@ def _fly(units: DataFrame, span: int, seed: int) -> DataFrame:
         block = block.sort_by("number")
         expected, sizes = block["copies"].to_numpy(), block["size"].to_numpy().astype(np.float64)
         random = np.random.default_rng([seed % 2**64, span, block["number"][0].as_py()])
-        chances = flight(expected % 1, sizes, random)
         if block["source_rows"][0].as_py() <= span:
-            chances = landing(chances, sizes)
+            chances = landing(flight(expected % 1, sizes, random, LANDING_UNITS), sizes)
+        else:
+            chances = flight(expected % 1, sizes, random)
         copies = pa.array(np.floor(expected) + chances)
         return block.set_column(block.column_names.index("copies"), block.field("copies"), copies)
 

@@ -49,11 +49,11 @@ def assert_balanced(rows):
     for (source_size, target), own in rows[rows["size"] > 0].groupby(["source_size", "target"]):
         assert own["size"].sum() == source_size
         assert abs((own["size"] * own.copies).sum() - target) <= own["size"].max() / 2 + 1e-6
-        assert abs(own.copies.sum() - len(own) * target / source_size) < 2
+        assert abs(own.copies.sum() - len(own) * target / source_size) < 1
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows_in_several_rounds_of_flights(spark):
+def test_odd_rows_in_several_flights(spark):
     rng = random.Random(1)
     hot = [Doc(100 + n, "w " * rng.randint(1, 400), source="zines") for n in range(400)]
     docs = odd_documents() + hot + [Doc(99, "one row, many times", source="zines")] * 200
