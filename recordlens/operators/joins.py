@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from recordlens.operators.sizes import fits_broadcast, shuffle_partitions
 from recordlens.operators.skew import estimated_counts, hot_keys, hottest, parts_for, with_parts
 
+# A Bloom filter has so many words of 64 bits at most, which is 8 MB.
+_FILTER_WORDS = 2**20
+
 
 def join_by_key(
     left: DataFrame,
@@ -53,6 +56,22 @@ def enrich(
     return join_by_key(rows, table, keys, "left", nulls_match)
 
 
+def mark_possible_matches(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add whether each row's keys may occur in a table, without shuffling the rows.
+
+    False is certain. True is wrong the more often the more keys the table has, since the Bloom
+    filter that is broadcast has a fixed size.
+    """
+    code = F.xxhash64(*keys)
+    word, place = F.pmod(code, F.lit(_FILTER_WORDS)), F.shiftrightunsigned(code, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return tested.withColumn(name, F.bit_get("_bits", place).eqNullSafe(1)).drop("_word", "_bits")
+
+
 def salted_enrich(
     rows: DataFrame,
     table: DataFrame,

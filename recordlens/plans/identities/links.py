@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces, pieces
-from recordlens.operators.joins import salted_enrich, salted_join, suffix_shared_columns
+from recordlens.operators.joins import (
+    enrich,
+    mark_possible_matches,
+    salted_enrich,
+    salted_join,
+    suffix_shared_columns,
+)
+from recordlens.operators.sizes import fits_broadcast
 from recordlens.operators.spelling import one_edit_join
 
 
@@ -18,7 +25,14 @@ def correct_labels(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.max_by("name_id", "fix_id").alias("fixed_id"), F.max("fix_id").alias("fix_id"))
     )
-    corrected = salted_enrich(ads, latest, "name", spread_by=["row_id"]).withColumns(
+    if fits_broadcast(latest):
+        fixed = enrich(ads, latest, "name")
+    else:
+        # Ads are wide and few are ever corrected, so the others are kept out of the shuffle.
+        marked = mark_possible_matches(ads, latest, ["name"], "is_named")
+        named = salted_enrich(marked.where("is_named"), latest, "name", spread_by=["row_id"])
+        fixed = named.unionByName(marked.where("NOT is_named"), allowMissingColumns=True)
+    corrected = fixed.withColumns(
         {"old_name_id": F.col("name_id"), "name_id": F.coalesce("fixed_id", "name_id")}
     )
     return corrected.select(*ads.columns, "old_name_id", "fix_id")

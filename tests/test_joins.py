@@ -13,7 +13,13 @@ from recordlens.operators.geocode import (
     known_positions,
     positions_in_use,
 )
-from recordlens.operators.joins import enrich, join_by_key, salted_enrich, salted_join
+from recordlens.operators.joins import (
+    enrich,
+    join_by_key,
+    mark_possible_matches,
+    salted_enrich,
+    salted_join,
+)
 from recordlens.operators.spelling import one_edit_join
 from recordlens.plans.identities.jobs import linked_records
 from recordlens.plans.inputs import Inputs
@@ -51,6 +57,12 @@ def test_null_keys_match_only_on_request(spark):
     )
 
 
+def test_possible_matches_are_all_true_ones_and_few_others(spark):
+    marked = mark_possible_matches(spark.range(200_000), spark.range(50_000), ["id"], "may_match")
+    assert marked.where("id < 50000 AND NOT may_match").isEmpty()
+    assert marked.where("may_match").count() < 50_500
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="key"):
         join_by_key(frame(spark, "key int", []), frame(spark, "key long", []), "key")
