@@ -22,7 +22,7 @@ from recordlens.llm.columns import in_python
 from recordlens.llm.dedup.classes import LINK_SUMMARY, label_rows, summarise_links
 from recordlens.llm.dedup.prefix_tree import similar_pairs
 from recordlens.llm.dedup.shingles import shingle_set
-from recordlens.llm.documents import KEY, key_columns, one_row_per, unwrapped, wrapped
+from recordlens.llm.documents import KEY, key_columns, one_row_per, unwrapped, with_texts, wrapped
 from recordlens.operators.joins import join_by_key
 from recordlens.sources.scratch import checkpoint, temporary_tables
 
@@ -116,11 +116,9 @@ def _sieved_nodes(sketches: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    wanted = nodes.select(*KEY, "node", "copies")
-    texts = join_by_key(docs.select(*key_columns(), "text"), wanted, KEY, nulls_match=True)
+    texts = with_texts(nodes.select(*KEY, "node", "copies"), docs)
     shingles = in_python(partial(shingle_set, width=width), "array<long>")
-    distinct = texts.select("node", "copies", "text").distinct()
-    return distinct.select("node", "copies", shingles(F.col("text").cast("binary")).alias("set"))
+    return texts.select("node", "copies", shingles(F.col("text").cast("binary")).alias("set"))
 
 
 def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -7,6 +7,7 @@ findings are tied to a row by its id and its ``version``, which is a hash of the
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordlens.operators.joins import join_by_key, mark_possible_matches
 from recordlens.operators.sizes import over_all_cores
 from recordlens.sources.tables import table_path
 
@@ -23,6 +24,17 @@ def key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to the rows of a stored table the ``text`` of the document that has their ``KEY``.
+
+    A Bloom filter of a fixed size goes to the documents first, so that most texts that are not
+    wanted are not shuffled either.
+    """
+    marked = mark_possible_matches(docs.select(*key_columns(), "text"), wanted, KEY, "is_likely")
+    likely = marked.where("is_likely").select(*KEY, "text").distinct()
+    return join_by_key(wanted, likely, KEY, nulls_match=True)
+
+
 def wrapped(rows: DataFrame, *beside: Column | str) -> DataFrame:
     """Put all columns into one struct ``row``, where their names cannot clash with working ones."""
     return rows.select(F.struct("*").alias("row"), *beside)
