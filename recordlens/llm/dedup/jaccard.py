@@ -3,24 +3,20 @@
 1. A sieve counts a fixed part of the shingle space over all documents. Most documents have so many
    shingles of their own there that they provably resemble no other, and are done.
 2. Of the rest, equal sets become one node, and their shingles get a global order, rarest first.
-3. Two similar sets share a shingle near the front of both. The sets that have a shingle there form
-   a cell, and the cells with the same least node are merged, so that a set travels to few of them.
-4. Each cell is joined through a prefix tree, a large one block against block. A pair counts only
-   in the cell of the first shingle that it shares, and so exactly once.
+3. Sets that share a rare shingle meet in a cell, where they are joined through a prefix tree.
 """
 
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from recordlens.llm.columns import in_python
-from recordlens.llm.dedup.classes import LINK_SUMMARY, label_rows, summarise_links
-from recordlens.llm.dedup.prefix_tree import similar_pairs
+from recordlens.llm.dedup.cells import least_overlap, link_sets
+from recordlens.llm.dedup.classes import label_rows
 from recordlens.llm.dedup.shingles import shingle_set
 from recordlens.llm.documents import KEY, key_columns, one_row_per, unwrapped, with_texts, wrapped
 from recordlens.operators.joins import join_by_key
@@ -29,12 +25,15 @@ from recordlens.sources.scratch import checkpoint, temporary_tables
 # The sieve looks at this multiple of the share of its shingles that a similar set may lack.
 _SIEVE_MARGIN = Fraction(5, 3)
 _LEAST_SIEVED_SHARE = Fraction(1, 20)
-_SHINGLES_PER_BLOCK = 250_000
 _LEVEL_BITS = 7
 
 
 def similar_documents(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sets_per_block: int = 256
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    sets_per_block: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -48,6 +47,7 @@ def similar_documents(
     Returns:
         For each row ``doc_id``, ``version``, ``n_shingles``, ``n_links`` (the other rows that it is
         linked with) and ``component_id`` (the least id that links lead to, its own included).
+        Without ``count_links`` there is no ``n_links``, and large groups need fewer comparisons.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words must be positive")
@@ -57,10 +57,11 @@ def similar_documents(
         sketches = store(_sketches(docs, shingle_words, ratio))
         nodes = store(_sieved_nodes(sketches, ratio))
         sets = store(_in_global_order(store(_sets_of(nodes, docs, shingle_words)), ratio))
-        links = store(_join_cells(store(_cells(sets, ratio)), sets, ratio, sets_per_block))
+        links = store(link_sets(sets, ratio, count_links, sets_per_block, store))
         rows = sketches.select(*KEY, "fingerprint", F.col("size").alias("n_shingles"))
         labelled = label_rows(rows, "doc_id", nodes, links, store)
-        return checkpoint(labelled.select(*KEY, "n_shingles", "n_links", "component_id"))
+        counts = ["n_shingles", "n_links"] if count_links else ["n_shingles"]
+        return checkpoint(labelled.select(*KEY, *counts, "component_id"))
 
 
 def drop_near_duplicates(
@@ -70,18 +71,12 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text one stays. Otherwise texts without words all stay.
     """
-    components = similar_documents(docs, shingle_words, threshold)
+    components = similar_documents(docs, shingle_words, threshold, count_links=False)
     firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     rows = one_row_per(wrapped(docs, F.struct(*key_columns()).alias("key")), "key")
     return unwrapped(rows.join(firsts.select(F.struct(*KEY).alias("key")).distinct(), "key"))
 
 
-def _least_overlap(threshold: Fraction) -> Column:
-    """How many of its shingles a set of ``size`` shares with any similar one."""
-    above, below = threshold.as_integer_ratio()
-    return F.expr(f"(size * {above} + {below - 1}) DIV {below}")
-
-
 def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each numbered ``row`` with its set's ``fingerprint`` and ``size`` and its ``sieved`` part."""
     share = min(1, max(_SIEVE_MARGIN * (1 - threshold), _LEAST_SIEVED_SHARE))
@@ -105,7 +100,7 @@ def _sieved_nodes(sketches: DataFrame, threshold: Fraction) -> DataFrame:
         sketches.drop("sieved")
         .where("size > 0")
         .join(private, "row", "left")
-        .where(F.col("size") - F.zeroifnull("private") >= _least_overlap(threshold))
+        .where(F.col("size") - F.zeroifnull("private") >= least_overlap(threshold))
     )
     return hopeful.groupBy("fingerprint").agg(
         F.min("row").alias("node"),
@@ -136,53 +131,4 @@ def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         .join(sets.select("node", "copies", F.size("set").cast("long").alias("size")), "node")
     )
-    return ordered.where(F.size("tokens") >= _least_overlap(threshold))
-
-
-def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` with every ``cell`` that it belongs to, and the tokens that bring it there."""
-    front = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(threshold) + 1).cast("int"))
-    fronts = sets.select("node", "size", F.explode(front).alias("token"))
-    cells = fronts.groupBy("token").agg(F.min("node").alias("cell"), F.count("*").alias("sets"))
-    members = join_by_key(fronts, cells.where("sets > 1"), "token")
-    return members.groupBy("cell", "node", "size").agg(F.collect_list("token").alias("entries"))
-
-
-def _join_cells(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, sets_per_block: int
-) -> DataFrame:
-    load = F.greatest(F.count("*") / sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK)
-    blocks = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    filled = join_by_key(join_by_key(members, blocks, "cell"), sets.drop("size"), "node")
-    meetings = filled.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    pairs = meetings.withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
-
-    def join_blocks(pair: pa.Table) -> pa.Table:
-        return _join_blocks(pair, threshold)
-
-    return pairs.groupBy("cell", "low", "high").applyInArrow(join_blocks, LINK_SUMMARY)
-
-
-def _join_blocks(members: pa.Table, threshold: Fraction) -> pa.Table:
-    """The links between two blocks of a cell, or within one, that are this cell's to count."""
-    nodes, copies, sizes, block, low, high = (
-        members[name].to_numpy() for name in ("node", "copies", "size", "block", "low", "high")
-    )
-    probing, stored = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    links = []
-    if len(probing) and len(stored):
-        tokens = members["tokens"].combine_chunks()
-        vocabulary, numbers = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-        sets = np.split(numbers, np.cumsum(tokens.value_lengths().to_numpy())[:-1])
-        is_ours = np.zeros(len(vocabulary), bool)
-        entries = members["entries"].combine_chunks().flatten().to_numpy()
-        is_ours[np.searchsorted(vocabulary, entries)] = True
-        for place, partners, first_shared in similar_pairs(sets, sizes, probing, stored, threshold):
-            once = (partners < place) | (block[partners] != block[place])
-            ours = partners[once & is_ours[first_shared]]
-            links.append(np.stack([ours, np.full_like(ours, place)]))
-    return summarise_links(nodes, copies, links)
+    return ordered.where(F.size("tokens") >= least_overlap(threshold))

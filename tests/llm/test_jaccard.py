@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordlens.llm.dedup.jaccard import drop_near_duplicates, similar_documents
 from recordlens.llm.dedup.prefix_tree import similar_pairs
@@ -84,6 +85,20 @@ def test_links_and_components_on_odd_rows(spark, width, percent, sets_per_block)
     assert_same_rows(found.drop("version"), by_brute_force(docs, width, percent))
 
 
+def test_components_without_link_counts(spark):
+    docs = [Doc(n, text) for n, text in enumerate(related_texts())]
+    found = similar_documents(documents(spark, docs), sets_per_block=16, count_links=False)
+    expected = [(doc_id, least) for doc_id, *_, least in by_brute_force(docs, 5, 80)]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+
+
+def test_a_great_many_near_copies_are_not_compared_in_pairs(spark):
+    text = F.concat_ws(" ", F.lit(prose(random.Random(1), 40)), "id").alias("text")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text)
+    found = similar_documents(docs, sets_per_block=4).groupBy("n_links", "component_id").count()
+    assert_same_rows(found, [(29_999, 0, 30_000)])
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     text = prose(random.Random(1), 80)
     firsts = [Doc(1, text), Doc(2, None), Doc(3, ""), Doc(4, ""), Doc(None, "alone", None, None)]
