@@ -62,9 +62,7 @@ def fit_quality_model(
     ids = trusted.select("doc_id").dropna().distinct().orderBy(lot("doc_id"), "doc_id")
     marks = F.broadcast(ids.limit(max_trusted).withColumn("is_trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    hashed = _with_hashes(or_empty("text"), lambda _words, _pairs, grams: grams)
-    grams = marked.select("is_trusted", F.explode(hashed).alias("gram"))
-    by_bucket = grams.groupBy(_bucket(F.col("gram"), buckets))
+    by_bucket = _ngram_rows(marked, "is_trusted").groupBy(_bucket(F.col("gram"), buckets))
     counts = by_bucket.agg(F.count("is_trusted").alias("good"), F.count("*").alias("raw")).collect()
 
     trusted_share = sum(row.good for row in counts) / max(sum(row.raw for row in counts), 1)
@@ -135,18 +133,32 @@ def _doubled(hashes: Column, length: int) -> Column:
     return F.transform(second_halves, lambda second, i: F.xxhash64(hashes[i], second))
 
 
+def _marks(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PUNCTUATION), 0)
+
+
+def _ngram_rows(docs: DataFrame, carried: str) -> DataFrame:
+    """A row for the hash of each n-gram. Rows get generated code, which array functions do not."""
+    tokens = docs.select(carried, words("text").alias("words"), _marks("text").alias("marks"))
+    each = tokens.select("*", F.posexplode(F.concat("words", "marks")).alias("place", "token"))
+    following = F.get("words", F.col("place") + 1)
+    pair = F.when(following.isNotNull(), F.xxhash64(F.xxhash64("token"), F.xxhash64(following)))
+    grams = each.select(carried, F.xxhash64("token").alias("single"), pair.alias("pair"))
+    return grams.unpivot(carried, None, "order", "gram").dropna(subset="gram")
+
+
 def _with_hashes(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
     """Give ``body`` a text's words, and the hashes of its word pairs and of all its n-grams."""
-    marks = F.regexp_extract_all(text, F.lit(_PUNCTUATION), 0)
 
     def hashed(tokens: Column) -> Column:
         return F.transform(tokens, lambda token: F.xxhash64(token))
 
     def of_words(all_words: Column) -> Column:
         def of_singles(singles: Column) -> Column:
+            marks = hashed(_marks(text))
             return let(
                 _doubled(singles, 1),
-                lambda pairs: body(all_words, pairs, F.concat(singles, pairs, hashed(marks))),
+                lambda pairs: body(all_words, pairs, F.concat(singles, pairs, marks)),
             )
 
         return let(hashed(all_words), of_singles)
