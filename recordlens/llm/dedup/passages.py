@@ -7,7 +7,8 @@
 3. An interval join finds the starts at which two documents match under enough hash functions.
 4. These candidates are verified on the shingles of both texts.
 5. The first holder of a signature may have only a part of a passage that later documents share
-   whole. So what is left of the stretches whose signatures are all shared is compared exactly.
+   whole. So a stretch whose signatures are all shared, but which is neither a verified repeat nor
+   the first holder of enough of them, is compared exactly with all others like it.
 """
 
 import re
@@ -22,11 +23,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from recordlens.llm.columns import WORD, in_python, let
-from recordlens.llm.dedup.compact_windows import compact_windows, depth, rehash, similar_runs
+from recordlens.llm.dedup.compact_windows import (
+    compact_windows,
+    depth,
+    has_ties,
+    rehash,
+    similar_runs,
+)
 from recordlens.llm.dedup.shingles import shingle_hashes
-from recordlens.llm.documents import KEY, key_columns, unwrapped, wrapped
+from recordlens.llm.documents import KEY, key_columns, unwrapped, with_texts, wrapped
 from recordlens.llm.spans import apply_edits
-from recordlens.operators.joins import enrich, join_by_key
+from recordlens.operators.cleaning import compute_once
+from recordlens.operators.joins import enrich
 from recordlens.operators.skew import frequent_keys
 from recordlens.sources.scratch import checkpoint, temporary_tables
 
@@ -104,7 +112,11 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
         with temporary_tables(docs.sparkSession) as store_briefly:
             windows = store_briefly(texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS))
             shared = store(_with_first_holder(windows, "start", "end"))
-        verdicts = store(_verified(texts, shared, store(_candidates(texts, shared, rule)), rule))
+        candidates = _with_excerpts(store(_candidates(shared, rule)), docs, rule)
+        cases = with_texts(store(_cases(shared, candidates, rule)), docs)
+        verify = in_python(partial(_verify, rule=rule), _VERDICTS)
+        verdict = verify(F.col("text").cast("binary"), "candidates", "suspects", "leads")
+        verdicts = store(cases.withColumn("verdict", verdict).select(*KEY, "verdict.*"))
 
         near = verdicts.select(*KEY, F.inline("passages"))
         equal = _with_first_holder(verdicts.select(*KEY, F.inline("unsettled")))
@@ -191,8 +203,8 @@ def _with_first_holder(rows: DataFrame, *carried: str) -> DataFrame:
     return matched.where(is_shared).drop("signature", "part", "last_id")
 
 
-def _candidates(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Intervals of starts that match a ``source`` at one ``shift``, with an ``excerpt`` of that."""
+def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """The intervals of starts that match a ``source`` at one ``shift`` under enough functions."""
     shift = F.col("first.at") - F.col("at")
     on_both_sides = F.struct(
         F.greatest("start", F.col("first.start") - shift).alias("start"),
@@ -202,13 +214,17 @@ def _candidates(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataF
     matches = shared.where(_is_repeat()).select(
         *KEY, _source(), shift.alias("shift"), on_both_sides.alias("starts")
     )
-    candidates = (
+    return (
         matches.where("starts.start < starts.end")
         .groupBy(*KEY, "source", "shift")
         .agg(F.collect_set("starts").alias("windows"))
         .select(*KEY, "source", "shift", F.inline(covered(F.col("windows"), rule.agreeing)))
     )
 
+
+def _with_excerpts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``candidate`` with the ``excerpt`` of its source's tokens that it has to resemble."""
+
     @F.arrow_udf("binary")
     def excerpt(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         excerpts, previous = [], None
@@ -219,37 +235,45 @@ def _candidates(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataF
             excerpts.append(tokens[start : end + rule.stretch - 1].tobytes())
         return pa.array(excerpts, pa.binary())
 
-    sources = texts.select(F.struct(*KEY).alias("source"), "text")
+    own = F.struct(*KEY).alias("own")
+    sourced = with_texts(candidates.select("source.*", own, "start", "end", "shift"), docs)
     in_source = [F.col(bound) + F.col("shift") for bound in ("start", "end")]
-    sourced = join_by_key(candidates, sources, "source")
-    return sourced.withColumn("excerpt", excerpt("text", *in_source)).drop("text")
-
-
-def _verified(
-    texts: DataFrame, shared: DataFrame, candidates: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Per document, its verified ``passages`` and the ``unsettled`` stretches that may repeat."""
-    window = F.struct("start", "end", "function").alias("window")
-    candidate = F.struct("start", "shift", "source", "excerpt").alias("candidate")
-    leads = shared.select(*KEY, window).unionByName(
-        candidates.select(*KEY, candidate), allowMissingColumns=True
+    tokens = excerpt(F.col("text").cast("binary"), *in_source).alias("excerpt")
+    candidate = F.struct("start", "shift", F.struct(*KEY).alias("source"), tokens)
+    return sourced.select("own.*", candidate.alias("candidate"))
+
+
+def _cases(shared: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document its ``candidates``, and two sets of intervals of starts.
+
+    ``suspects`` have all their signatures shared. ``leads`` are the first to hold enough of them.
+    """
+    is_first = F.struct(*KEY, "at") == F.struct("first.doc_id", "first.version", "first.at")
+    window = F.struct("start", "end", "function", is_first.alias("is_first")).alias("window")
+    rows = shared.select(*KEY, window).unionByName(candidates, allowMissingColumns=True)
+    gathered = rows.groupBy(*KEY).agg(
+        F.collect_list("candidate").alias("candidates"), F.collect_set("window").alias("windows")
     )
-    cases = leads.groupBy(*KEY).agg(
-        F.collect_list("candidate").alias("candidates"),
-        covered(F.collect_set("window"), rule.hashes).alias("suspects"),
+    cases = compute_once(
+        gathered,
+        suspects=covered(F.col("windows"), rule.hashes),
+        leads=covered(F.filter("windows", lambda own: own.is_first), rule.agreeing),
     )
-    open_cases = cases.where(F.size("candidates") + F.size("suspects") > 0)
-    verdict = in_python(partial(_verify, rule=rule), _VERDICTS)("text", "candidates", "suspects")
-    judged = join_by_key(texts, open_cases, KEY, nulls_match=True).withColumn("verdict", verdict)
-    return judged.select(*KEY, "verdict.*")
+    return cases.where(F.size("candidates") + F.size("suspects") > 0).drop("windows")
 
 
 def _verify(
-    text: bytes, candidates: list[dict], suspects: list[dict], rule: PassageRule
+    text: bytes, candidates: list[dict], suspects: list[dict], leads: list[dict], rule: PassageRule
 ) -> tuple[list[tuple], list[tuple]]:
+    """A document's verified passages, and the stretches that are left for an exact comparison."""
     tokens, stretch = shingle_hashes(text, rule.shingle_words), rule.stretch
-    bounds = [[suspect[side] for suspect in suspects] for side in ("start", "end")]
-    is_open = depth(*bounds, len(tokens)) > 0
+
+    def lies_in(intervals: list[dict]) -> np.ndarray:
+        bounds = [[interval[side] for interval in intervals] for side in ("start", "end")]
+        return depth(*bounds, len(tokens)) > 0
+
+    # Every copy of a lead is a candidate for it, unless a tie lets their least tokens lie apart.
+    is_open = lies_in(suspects) & (~lies_in(leads) | has_ties(tokens, stretch))
     passages = []
     for candidate in candidates:
         at, excerpt = candidate["start"], np.frombuffer(candidate["excerpt"], np.int64)
