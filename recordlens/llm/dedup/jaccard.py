@@ -19,8 +19,7 @@ from recordlens.llm.dedup.cells import least_overlap, link_sets
 from recordlens.llm.dedup.classes import label_rows
 from recordlens.llm.dedup.shingles import shingle_set
 from recordlens.llm.documents import KEY, key_columns, one_row_per, unwrapped, with_texts, wrapped
-from recordlens.operators.joins import join_by_key
-from recordlens.sources.scratch import checkpoint, temporary_tables
+from recordlens.sources.scratch import Store, checkpoint, temporary_tables
 
 # The sieve looks at this multiple of the share of its shingles that a similar set may lack.
 _SIEVE_MARGIN = Fraction(5, 3)
@@ -56,7 +55,7 @@ def similar_documents(
     with temporary_tables(docs.sparkSession) as store:
         sketches = store(_sketches(docs, shingle_words, ratio))
         nodes = store(_sieved_nodes(sketches, ratio))
-        sets = store(_in_global_order(store(_sets_of(nodes, docs, shingle_words)), ratio))
+        sets = store(_in_global_order(store(_sets_of(nodes, docs, shingle_words)), ratio, store))
         links = store(link_sets(sets, ratio, count_links, sets_per_block, store))
         rows = sketches.select(*KEY, "fingerprint", F.col("size").alias("n_shingles"))
         labelled = label_rows(rows, "doc_id", nodes, links, store)
@@ -116,17 +115,18 @@ def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "copies", shingles(F.col("text").cast("binary")).alias("set"))
 
 
-def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _in_global_order(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Each set's ``size`` and its ``tokens``: the shingles that another set has too, rarest first.
 
     A token is the shingle's hash, with the logarithm of its frequency in the leading bits.
     """
     shingles = sets.select("node", F.explode("set").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where("count > 1")
+    # With the counts stored, adaptive execution can split a very common shingle in the join.
+    shared = store(shingles.groupBy("shingle").count().where("count > 1"))
     level = F.shiftleft(F.ceil(F.log2("count")), 64 - _LEVEL_BITS)
     token = level.bitwiseOR(F.shiftrightunsigned("shingle", _LEVEL_BITS))
     ordered = (
-        join_by_key(shingles, shared, "shingle")
+        shingles.join(shared, "shingle")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         .join(sets.select("node", "copies", F.size("set").cast("long").alias("size")), "node")
