@@ -16,10 +16,15 @@ from recordlens.operators.joins import enrich, join_by_key, salted_enrich
 from recordlens.operators.task_helpers import local_roots
 from recordlens.sources.scratch import checkpoint
 
+_EDGES_PER_TASK = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a two-column edge list, its ``component``'s least node and ``size``."""
-    *earlier_passes, members = _contract(edges.toDF("node", "other").dropna())
+
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """For each ``node`` of a two-column edge list, its ``component``'s least node and ``size``.
+
+    Once no more than ``edges_per_task`` are left between the survivors, one pass finishes them.
+    """
+    *earlier_passes, members = _contract(edges.toDF("node", "other").dropna(), edges_per_task)
     for parents in reversed(earlier_passes):
         followed = enrich(parents, members.toDF("parent", "ancestor"), "parent")
         last_known = F.coalesce("ancestor", "parent").alias("parent")
@@ -39,30 +44,33 @@ def label_components(
     return labelled.withColumns({label: F.coalesce(label, key), size: F.coalesce(size, F.lit(1))})
 
 
-def _contract(edges: DataFrame) -> Iterator[DataFrame]:
+def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
     """For each pass, every ``node`` that is left with the ``parent`` that it is merged into."""
+    is_small = False
     for seed in count():
-        roots = checkpoint(_merge_within_partitions(edges, seed))
+        roots = checkpoint(_merge_within_partitions(edges, seed, is_small))
         # A node that got different roots in different partitions is a bridge between them.
-        is_bridge = (F.min("root") < F.max("root")).alias("is_bridge")
-        parents = checkpoint(roots.groupBy("node").agg(F.min("root").alias("parent"), is_bridge))
+        ties = F.when(F.min("root") < F.max("root"), F.count("*")).alias("ties")
+        parents = checkpoint(roots.groupBy("node").agg(F.min("root").alias("parent"), ties))
         yield parents.select("node", "parent")
 
-        bridges = parents.where("is_bridge")
-        if bridges.isEmpty():
+        remaining = parents.agg(F.sum("ties")).first()[0]
+        if not remaining:
             return
-        bridged = join_by_key(roots, bridges, "node").where(F.col("root") != F.col("parent"))
+        bridged = join_by_key(roots, parents.dropna(), "node").where("root <> parent")
         edges = bridged.select("root", "parent").toDF("node", "other").distinct()
+        is_small = remaining <= edges_per_task
 
 
-def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_within_partitions(edges: DataFrame, seed: int, is_small: bool) -> DataFrame:
     """Each ``node`` with its ``root`` in every partition that holds one of its edges."""
     both_ways = F.array(
         F.struct("node", "other"),
         F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
     )
     # Rebalancing brings a node's edges together, but splits those of a hub over several tasks.
-    neighbourhoods = edges.select(F.inline(both_ways)).hint("rebalance", "node")
+    by_node = edges.select(F.inline(both_ways)).hint("rebalance", "node")
+    neighbourhoods = edges.repartition(1) if is_small else by_node
     ranked = neighbourhoods.withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
     )

@@ -26,14 +26,15 @@ def components_by_search(edges):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 100_000])
+def test_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_task):
     rng = random.Random(1)
     chain = [(n, n + 1) for n in range(3000)]
     hub = [(7000, n) for n in range(5000, 8000)]
     scattered = [tuple(rng.choices(range(10_000, 14_000), k=2)) for _ in range(2000)]
     edges = chain + hub + scattered + [(-1, -1)]
     assert_same_rows(
-        connected_components(frame(spark, "a long, b long", [*edges, (None, -5)])),
+        connected_components(frame(spark, "a long, b long", [*edges, (None, -5)]), edges_per_task),
         components_by_search(edges),
     )
 
