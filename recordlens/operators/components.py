@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
 
 
 def label_components(
-    nodes: DataFrame, key: str, edges: DataFrame, label: str, size: str
+    nodes: DataFrame, key: str, components: DataFrame, label: str, size: str
 ) -> DataFrame:
-    """Add each node's component and its size. A node without edges is a component of its own."""
-    labelled = enrich(nodes, connected_components(edges).toDF(key, label, size), key)
+    """Add to nodes their ``connected_components``. One without edges is a component of its own."""
+    labelled = enrich(nodes, components.toDF(key, label, size), key)
     return labelled.withColumns({label: F.coalesce(label, key), size: F.coalesce(size, F.lit(1))})
 
 

@@ -1,12 +1,15 @@
 """Advertisers who placed ads together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces
-from recordlens.operators.components import label_components
+from recordlens.operators.components import connected_components, label_components
 from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.summaries import leaders
+from recordlens.session import run_together
 from recordlens.sources.scratch import checkpoint
 
 
@@ -18,8 +21,9 @@ def business_networks(ads: DataFrame) -> DataFrame:
     ties_to_first = firms.select(
         F.get("labels", 0), F.explode(F.slice("labels", 2, F.size("labels")))
     )
-    counted = _partner_counts(firms)
-    return label_components(counted, "name_id", ties_to_first, "network", "network_size")
+    steps = [partial(_partner_counts, firms), partial(connected_components, ties_to_first)]
+    counted, networks = run_together(ads.sparkSession, steps)
+    return label_components(counted, "name_id", networks, "network", "network_size")
 
 
 def _partner_counts(firms: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.dates import decade
-from recordlens.operators.components import label_components
+from recordlens.operators.components import connected_components, label_components
 from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.rings import shared_borders
 from recordlens.operators.summaries import leader, leaders
@@ -47,7 +47,8 @@ def trade_regions(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
     borders = shared_borders(towns, "town").select("a", "b")
     from_titled = join_by_key(borders, titled.withColumnRenamed("city", "a"), "a")
     alike = join_by_key(from_titled, titled.withColumnRenamed("city", "b"), ["b", "job_title"])
-    return label_components(titled, "city", alike.select("a", "b"), "region", "region_towns")
+    regions = connected_components(alike.select("a", "b"))
+    return label_components(titled, "city", regions, "region", "region_towns")
 
 
 def regionality(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
