@@ -4,6 +4,7 @@ import codecs
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from itertools import count, pairwise
@@ -17,6 +18,8 @@ from tokenizers import Tokenizer
 _BYTES_AT_ONCE = 2**24
 # Latin letters, after a space or not. A byte-level tokenizer hands these to its model in one piece.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+# Marks that end a word, without those that special tokens such as <|end_of_text|> are made of.
+_PUNCTUATION = string.punctuation.encode().translate(None, b"<>|/_")
 # The first bytes of the characters beyond ASCII that can be white space, by their length in bytes.
 _MAY_LEAD_SPACE = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
 
@@ -90,10 +93,12 @@ def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.Array, list[int]]:
     bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
     # The spaces at the end are also what is found before the beginning.
-    byte = np.frombuffer(data.to_pybytes() + b"   ", np.uint8)
+    padded = data.to_pybytes() + b"   "
+    byte = np.frombuffer(padded, np.uint8)
 
     def places_of(characters: bytes) -> np.ndarray:
-        return np.concatenate([np.flatnonzero(byte[: len(data)] == own) for own in characters])
+        flags = padded.translate(bytes(value in characters for value in range(256)))
+        return np.flatnonzero(np.frombuffer(flags, bool, len(data)))
 
     def after_solid(places: np.ndarray) -> np.ndarray:
         is_solid = byte[places - 1] > ord(" ")
@@ -103,7 +108,7 @@ def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.Array, list[int]]:
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = is_cut[after_solid(places_of(b" \n"))] = True
-    stops, lines = places_of(b".,"), after_solid(places_of(b"\n")) + 1
+    stops, lines = places_of(_PUNCTUATION), after_solid(places_of(b"\n")) + 1
     is_letter = np.array([bytes([value]).isalpha() for value in range(256)])
     is_cut[stops[is_letter[byte[stops - 1]]]] = is_cut[lines[is_letter[byte[lines]]]] = True
 
@@ -120,7 +125,7 @@ def _never_joins_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"]
+            re.fullmatch(r"<[\w|/]*>", token["content"]) and not token["rstrip"]
             for token in definition["added_tokens"]
         )
     )

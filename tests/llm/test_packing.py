@@ -38,7 +38,7 @@ def encode():
 
 PARTS = [
     *"a1.,éà×😀 \n\t\r\x0b\x1c\x1f\x7f\x85\xa0\0", "\N{MONGOLIAN VOWEL SEPARATOR}", "\N{EM SPACE}",
-    "\N{IDEOGRAPHIC SPACE}", "  ", "\n\n", "'s", "'", "word", "<|endoftext|>",
+    "\N{IDEOGRAPHIC SPACE}", "  ", "\n\n", "!", "'s", "'", "word", "<|endoftext|>",
 ]
 TEXTS = st.none() | st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
 
