@@ -76,6 +76,10 @@ def similar_runs(
     is_equal = own == other
     if is_equal.all():
         return [(0, len(own))]
+    # Most candidates share only a short phrase.
+    at_most = min(sum(map(set(other.tolist()).__contains__, own.tolist())), stretch)
+    if at_most / (2 * stretch - at_most) < threshold:
+        return []
     in_place, rest = np.flatnonzero(is_equal), np.flatnonzero(~is_equal)
     _, here, there = np.intersect1d(own[rest], other[rest], return_indices=True)
     here, there = np.append(in_place, rest[here]), np.append(in_place, rest[there])
