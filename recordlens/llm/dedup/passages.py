@@ -31,20 +31,26 @@ from recordlens.llm.dedup.compact_windows import (
     similar_runs,
 )
 from recordlens.llm.dedup.shingles import shingle_hashes
-from recordlens.llm.documents import KEY, key_columns, unwrapped, with_texts, wrapped
+from recordlens.llm.documents import KEY, key_columns, likely_texts, unwrapped, with_texts, wrapped
 from recordlens.llm.spans import apply_edits
 from recordlens.operators.cleaning import compute_once
 from recordlens.operators.joins import enrich
-from recordlens.operators.skew import frequent_keys
+from recordlens.operators.sizes import shuffle_partitions
+from recordlens.operators.skew import frequent_keys, hot_keys, with_parts
 from recordlens.sources.scratch import checkpoint, temporary_tables
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 _WINDOWS = "doc_id long, version long, signature long, function byte, at int, start int, end int"
+_EXCERPTS = """
+    doc_id long, version long, start int, shift int, source struct<doc_id long, version long>,
+    excerpt binary
+"""
 _VERDICTS = """
     passages array<struct<start int, end int, shift int, source struct<doc_id long, version long>>>,
     unsettled array<struct<at int, signature binary>>
 """
 _TEXTS_AT_ONCE = 256
+_TOKENS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -224,23 +230,58 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _with_excerpts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each ``candidate`` with the ``excerpt`` of its source's tokens that it has to resemble."""
+    texts = likely_texts(candidates.select("source.*"), docs).select(
+        F.struct(*KEY).alias("source"), F.col("text").cast("binary").alias("text")
+    )
+    queued = _behind_sources(candidates, texts, rule.stretch)
+    excerpts = queued.mapInArrow(partial(_excerpts, rule=rule), _EXCERPTS)
+    return excerpts.select(*KEY, F.struct("start", "shift", "source", "excerpt").alias("candidate"))
+
 
-    @F.arrow_udf("binary")
-    def excerpt(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        excerpts, previous = [], None
-        for source, start, end in zip(sources, starts.to_pylist(), ends.to_pylist()):
-            # The join delivers the candidates of one source in a row.
-            if source != previous:
-                previous, tokens = source, shingle_hashes(source.as_py(), rule.shingle_words)
-            excerpts.append(tokens[start : end + rule.stretch - 1].tobytes())
-        return pa.array(excerpts, pa.binary())
-
-    own = F.struct(*KEY).alias("own")
-    sourced = with_texts(candidates.select("source.*", own, "start", "end", "shift"), docs)
-    in_source = [F.col(bound) + F.col("shift") for bound in ("start", "end")]
-    tokens = excerpt(F.col("text").cast("binary"), *in_source).alias("excerpt")
-    candidate = F.struct("start", "shift", F.struct(*KEY).alias("source"), tokens)
-    return sourced.select("own.*", candidate.alias("candidate"))
+def _behind_sources(candidates: DataFrame, texts: DataFrame, stretch: int) -> DataFrame:
+    """The rows of both tables, sorted so that each ``source`` text comes ahead of its candidates.
+
+    A join would repeat a long text for every document that quotes a little of it. Here a text is
+    repeated only if its excerpts would fill over half a partition, once for each such part of them.
+    """
+    rows = candidates.unionByName(texts, allowMissingColumns=True)
+    load, partitions = F.sum(F.col("end") - F.col("start") + stretch), shuffle_partitions(rows)
+    tokens_per_part = (candidates.select(load).first()[0] or 0) // (2 * partitions) + 1
+    hot = hot_keys(candidates.groupBy("source").agg(load), tokens_per_part)
+    parted = rows.withColumn("_parts", F.lit(1)) if hot is None else with_parts(rows, "source", hot)
+    parts = F.col("_parts")
+    every_part, own_part = F.sequence(F.lit(0), parts - 1), F.pmod(F.hash(*KEY, "start"), parts)
+    part = F.explode(F.when(F.isnull("start"), every_part).otherwise(F.array(own_part)))
+    # A stated number of partitions keeps Spark from merging them by the size of their input.
+    dealt = parted.withColumn("part", part).repartition(partitions, "source", "part")
+    in_order = dealt.sortWithinPartitions("source.version", "source.doc_id", F.isnotnull("start"))
+    return in_order.select(rows.columns)
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Cut each candidate's excerpt from the last text ahead of it. Texts have no ``start``."""
+
+    def result(batch: pa.RecordBatch, excerpts: dict[int, bytes]) -> pa.RecordBatch:
+        chosen = batch.select([*KEY, "start", "shift", "source"]).take(list(excerpts))
+        return chosen.append_column("excerpt", pa.array(excerpts.values(), pa.binary()))
+
+    text = tokens = None
+    for batch in batches:
+        excerpts, held = {}, 0
+        places = zip(*[batch[name].to_pylist() for name in ("start", "end", "shift")])
+        for row, (start, end, shift) in enumerate(places):
+            if start is None:
+                text, tokens = batch["text"][row], None
+                continue
+            if tokens is None:
+                tokens = shingle_hashes(text.as_py(), rule.shingle_words)
+            excerpt = tokens[start + shift : end + shift + rule.stretch - 1]
+            excerpts[row], held = excerpt.tobytes(), held + len(excerpt)
+            if held >= _TOKENS_AT_ONCE:
+                yield result(batch, excerpts)
+                excerpts, held = {}, 0
+        if excerpts:
+            yield result(batch, excerpts)
 
 
 def _cases(shared: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:

@@ -24,15 +24,19 @@ def key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add to the rows of a stored table the ``text`` of the document that has their ``KEY``.
+def likely_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``KEY`` and ``text`` of each document that a stored table names, and of a few others.
 
-    A Bloom filter of a fixed size goes to the documents first, so that most texts that are not
-    wanted are not shuffled either.
+    A Bloom filter of a fixed size goes to the documents, so that most texts that are not wanted are
+    not shuffled either. Repeated rows come once.
     """
     marked = mark_possible_matches(docs.select(*key_columns(), "text"), wanted, KEY, "is_likely")
-    likely = marked.where("is_likely").select(*KEY, "text").distinct()
-    return join_by_key(wanted, likely, KEY, nulls_match=True)
+    return marked.where("is_likely").select(*KEY, "text").distinct()
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to the rows of a stored table the ``text`` of the document that has their ``KEY``."""
+    return join_by_key(wanted, likely_texts(wanted, docs), KEY, nulls_match=True)
 
 
 def wrapped(rows: DataFrame, *beside: Column | str) -> DataFrame:
