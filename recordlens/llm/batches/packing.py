@@ -1,8 +1,11 @@
 """Packing tokenised documents into training sequences of a fixed window.
 
-A document is cut only where it is longer than the window. Nothing is collected but the histogram of
-the pieces' lengths; from it come recipes and their repeat counts. The pieces are then numbered in
-order of length by one distributed sort, and each number has its place in some recipe's sequence.
+A document is first cut where it is longer than the window. Nothing is collected but the histogram
+of the pieces' lengths; from it come recipes and their repeat counts. The pieces are then numbered
+in order of length by one distributed sort, and each number has its place in some recipe's sequence.
+
+Some histograms have no tight packing, as when a text of just over half a window is very common. The
+pieces of the emptiest sequences can then be laid end to end in a *ribbon*, which is cut to size.
 """
 
 import math
@@ -12,19 +15,22 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordlens.llm.batches.recipes import Recipe, plan_recipes
+from recordlens.llm.batches.recipes import Recipe, plan_recipes, wasteful_sequences
 from recordlens.llm.batches.tokens import Encoder
 from recordlens.llm.columns import in_python
-from recordlens.llm.documents import unwrapped, wrapped
+from recordlens.llm.documents import KEY, key_columns, likely_texts, unwrapped, wrapped
+from recordlens.operators.joins import join_by_key
 from recordlens.operators.ordering import number_rows
-from recordlens.sources.scratch import temporary_tables
+from recordlens.sources.scratch import checkpoint, temporary_tables
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, version long, start long, length long, doc_tokens long, ids binary"
+_MANIFEST = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+_ID_BYTES = 4
 _PIECES_AT_ONCE = 1024
 # In a longer window, lengths are planned in steps of several tokens, rounded up.
 _MOST_LEVELS = 1024
@@ -39,34 +45,44 @@ def cut_into_pieces(
     its id is null. Further columns are ignored, and an empty table gives no pieces.
 
     Returns:
-        For each piece ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its
-        ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers.
+        For each piece ``doc_id`` and ``version``, its ``start`` among the document's ``doc_tokens``
+        ids, its ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers.
     """
     encode, schema = Encoder(tokenizer_path), to_arrow_schema(StructType.fromDDL(_PIECES))
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, of_text in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+        for *key, of_text in zip(*[batch[name].to_pylist() for name in KEY], encode(batch["text"])):
             ids = np.append(of_text, np.uint32(end_id)).astype("<u4", copy=False)
             for start in range(0, len(ids), window):
                 own = ids[start : start + window]
-                yield doc_id, start, len(own), len(ids), own.tobytes()
+                yield *key, start, len(own), len(ids), own.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chain.from_iterable(map(pieces_of, batches))
         while some := list(islice(pieces, _PIECES_AT_ONCE)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return docs.select(*key_columns(), F.col("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, window: int = 1024) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, window: int = 1024, max_padding: float | None = None
+) -> DataFrame:
     """Add to each piece a ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     A piece needs a ``length`` from 1 to ``window``; its other columns are carried along, and those
     of the two added names are replaced. The result depends on the pieces, but not on their order or
     partitions. Repeated pieces each get a place, and no pieces give no sequences.
+
+    Args:
+        max_padding: Without it all pieces stay whole. With it, some are cut in two where that is
+            needed to bring the padding down to this share, or to less than one window. Both halves
+            have the added column ``is_cut`` set, and their own ``length``, ``start`` and ``ids``
+            as far as there are such columns. In a window of over 1,024 tokens, each piece may
+            leave another thousandth of it unused.
     """
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError("max_padding must lie in [0, 1)")
     step = math.ceil(window / _MOST_LEVELS)
     levels = window // step
     level = F.least(F.ceil(F.col("length") / step), F.lit(levels)).cast("int")
@@ -83,13 +99,38 @@ def pack_pieces(pieces: DataFrame, window: int = 1024) -> DataFrame:
         shuffled = F.xxhash64(F.to_json("row"))
         numbered = number_rows(stored, ["level", shuffled, "tiebreak"], "number")
 
+    plan = plan_recipes(histogram)
+    ribbon = Counter() if max_padding is None else wasteful_sequences(plan, levels, max_padding)
     # There are a few slots for each level, however many pieces there are.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_recipes(histogram))))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan - ribbon, ribbon)))
     placed = numbered.join(slots, "level").where("number >= first_number AND number < next_number")
-    sequence = F.expr("first_sequence + (number - first_number) % repeats")
+    parts = placed.select("row", "number", F.inline(_parts(levels, step)))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("number"))
-    offset = F.sum("row.length").over(earlier) - F.col("row.length")
-    return unwrapped(placed.withColumn("sequence_id", sequence), "sequence_id", offset=offset)
+    offset = F.sum("size").over(earlier) - F.col("size")
+    of_halves = {} if max_padding is None else _columns_of_halves(pieces.columns)
+    return unwrapped(parts, "sequence_id", offset=offset, **of_halves)
+
+
+def packing_manifest(
+    docs: DataFrame, tokenizer_path: str, window: int = 1024, max_padding: float = 0.01
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum in place of its ids.
+
+    This is ``pack_pieces`` on ``cut_into_pieces``, and treats odd rows as they do. But no ids are
+    stored or sorted. Only the documents that packing cuts again are tokenised a second time.
+    """
+    pieces = cut_into_pieces(docs, tokenizer_path, window)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = checkpoint(pack_pieces(summed, window, max_padding))
+    whole, halves = packed.where("NOT is_cut").select(_MANIFEST), packed.where("is_cut")
+    if halves.isEmpty():
+        return whole
+    # All pieces of a document but the last fill a sequence, and are never cut.
+    again = cut_into_pieces(likely_texts(halves, docs), tokenizer_path, window)
+    lasts = again.where("start + length = doc_tokens").select(*KEY, "ids")
+    checksum = F.crc32(_some_ids(F.col("ids"), F.col("start") % window, F.col("length")))
+    mended = join_by_key(halves, lasts, KEY, nulls_match=True).withColumn("ids_crc32", checksum)
+    return whole.union(mended.select(_MANIFEST))
 
 
 def assemble_sequences(packed: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -116,13 +157,23 @@ def assemble_sequences(packed: DataFrame, window: int = 1024, pad_id: int = 0) -
     )
 
 
-def _slots(plan: Counter[Recipe]) -> pa.Table:
-    """For each level of each recipe, the run of piece numbers that its sequences are dealt."""
+def _slots(plan: Counter[Recipe], ribbon: Counter[Recipe]) -> pa.Table:
+    """For each level of each recipe, the run of piece numbers that its sequences are dealt.
+
+    The ribbon's sequences come last. It has one run per level, which begins at a ``ribbon_place``.
+    """
     runs, sequences = [], 0
     for recipe, repeats in sorted(plan.items()):
-        runs += [(level, sequences, repeats, each) for level, each in Counter(recipe).items()]
+        runs += [(level, sequences, repeats, each, -1) for level, each in Counter(recipe).items()]
         sequences += repeats
-    level, first_sequence, repeats, each = np.array(sorted(runs), np.int64).reshape(-1, 4).T
+    in_ribbon, laid = Counter(), 0
+    for recipe, repeats in ribbon.items():
+        for level in recipe:
+            in_ribbon[level] += repeats
+    for level, count in sorted(in_ribbon.items()):
+        runs.append((level, sequences, count, 1, laid))
+        laid += level * count
+    level, first_sequence, repeats, each, place = np.array(sorted(runs), np.int64).reshape(-1, 5).T
     next_number = np.cumsum(repeats * each) + 1
     return pa.table(
         {
@@ -131,5 +182,36 @@ def _slots(plan: Counter[Recipe]) -> pa.Table:
             "next_number": next_number,
             "first_sequence": first_sequence,
             "repeats": repeats,
+            "ribbon_place": pa.array(place, mask=place < 0),
         }
     )
+
+
+def _parts(levels: int, step: int) -> Column:
+    """For a piece in its slot, each ``sequence_id`` that gets ``size`` ids after ``skipped``."""
+
+    def part(sequence: Column, skipped: Column, size: Column) -> Column:
+        return F.struct(sequence.alias("sequence_id"), skipped.alias("skipped"), size.alias("size"))
+
+    turn, length = F.col("number") - F.col("first_number"), F.col("row.length")
+    place = F.col("ribbon_place") + turn * F.col("level")
+    windows_before = F.call_function("div", place, F.lit(levels))
+    sequence = F.col("first_sequence") + F.coalesce(windows_before, turn % F.col("repeats"))
+    room = (levels - place % levels) * step
+    halves = F.array(part(sequence, F.lit(0), room), part(sequence + 1, room, length - room))
+    return F.when(room < length, halves).otherwise(F.array(part(sequence, F.lit(0), length)))
+
+
+def _columns_of_halves(present: list[str]) -> dict[str, Column]:
+    skipped, size = F.col("skipped"), F.col("size")
+    changed = {
+        "length": size,
+        "start": F.col("row.start") + skipped,
+        "ids": _some_ids(F.col("row.ids"), skipped, size),
+    }
+    own = {name: value for name, value in changed.items() if name in present}
+    return own | {"is_cut": size < F.col("row.length")}
+
+
+def _some_ids(ids: Column, skipped: Column, size: Column) -> Column:
+    return F.substring(ids, (skipped * _ID_BYTES + 1).cast("int"), (size * _ID_BYTES).cast("int"))

@@ -35,6 +35,23 @@ def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
     return min(plans, key=Counter.total)
 
 
+def wasteful_sequences(plan: Counter[Recipe], window: int, max_padding: float) -> Counter[Recipe]:
+    """The fewest sequences of a plan that must be laid end to end to bring its padding down.
+
+    What then remains is at most the share ``max_padding``, or else less than one window.
+    """
+    tokens = sum(sum(recipe) * repeats for recipe, repeats in plan.items())
+    allowed = max(-(-tokens // window), int(tokens / (1 - max_padding) / window))
+    chosen, surplus = Counter(), (plan.total() - allowed) * window
+    for recipe in sorted(plan, key=lambda own: (sum(own), own)):
+        if surplus <= 0:
+            break
+        room = window - sum(recipe)
+        chosen[recipe] = min(plan[recipe], -(-surplus // room))
+        surplus -= chosen[recipe] * room
+    return chosen
+
+
 def _completed(recipes: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Counter[Recipe]:
     """Use the recipes as often as asked while pieces last, and pack the rest by best fit."""
     plan, left, used = Counter(), histogram.astype(np.int64), np.flatnonzero(repeats > 0)

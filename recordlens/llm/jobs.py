@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.llm.batches.mixing import plan_mix
+from recordlens.llm.batches.packing import packing_manifest
 from recordlens.llm.batches.tokens import tokenizer_file
 from recordlens.llm.columns import or_empty
 from recordlens.llm.dedup.jaccard import similar_documents
@@ -17,7 +18,7 @@ from recordlens.llm.dedup.vectors import similar_vectors
 from recordlens.llm.documents import read_corpus
 from recordlens.llm.filters.language import fit_language_model, predict_language
 from recordlens.llm.filters.quality import COUNTS, assess_quality, fit_quality_model
-from recordlens.llm.presets import STANDARD_MIX, packing_manifest, trusted_ids
+from recordlens.llm.presets import STANDARD_MIX, trusted_ids
 from recordlens.llm.privacy import personal_data, secret_scan
 from recordlens.llm.privacy.markov import fit_randomness_model, labelled_samples
 from recordlens.llm.spans import span_report
@@ -145,6 +146,7 @@ def mix_sources(spark: SparkSession, input_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1,024 ids.
 
+    A document is cut at whole windows, and once more only where over 1% would be padding otherwise.
     The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
 
     Returns:

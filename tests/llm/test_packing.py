@@ -13,11 +13,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recordlens.llm.batches.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from recordlens.llm.batches.recipes import exact_fills, nonnegative_least_squares, plan_recipes
+from recordlens.llm.batches.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    pack_pieces,
+    packing_manifest,
+)
+from recordlens.llm.batches.recipes import (
+    exact_fills,
+    nonnegative_least_squares,
+    plan_recipes,
+    wasteful_sequences,
+)
 from recordlens.llm.batches.tokens import Encoder, tokenizer_file
 from recordlens.llm.jobs import pack_documents
-from tests.llm.corpora import documents, odd_documents
+from tests.llm.corpora import Doc, documents, odd_documents
 from tests.support import assert_same_rows, input_rows
 
 
@@ -90,6 +100,21 @@ def test_a_plan_has_one_place_for_every_piece(counts):
     assert places == Counter(dict(enumerate(counts, 1)))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 2, 7, 300, 10**9]), min_size=1, max_size=24),
+    st.sampled_from([0, 0.01, 0.2]),
+)
+def test_laying_the_wasteful_sequences_end_to_end_meets_the_bound(counts, max_padding):
+    window, plan = len(counts), plan_recipes(np.array([0, *counts]))
+    ribbon = wasteful_sequences(plan, window, max_padding)
+    in_ribbon = sum(sum(recipe) * repeats for recipe, repeats in ribbon.items())
+    places = window * ((plan - ribbon).total() - (-in_ribbon // window))
+    padding = places - sum(length * count for length, count in enumerate(counts, 1))
+    assert ribbon <= plan
+    assert padding < window or padding <= max_padding * places + 0.01
+
+
 def assert_gapless(pieces, window):
     ordered = pieces.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id").length.cumsum()
@@ -121,6 +146,53 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, ids_of, window):
     assert_same_rows(read_back, expected)
 
 
+def badly_fitting_documents(window):
+    """Odd rows, and many more that end just past the middle of a window, some of them twice."""
+    lengths = {n: window * (n % 2) + window // 2 + n % 7 for n in range(100, 250)}
+    docs = [Doc(n, f"{n}{' a the of' * (length // 3 + 1)}") for n, length in lengths.items()]
+    return [*odd_documents(), *docs, *docs[:20], *[Doc(None, doc.text) for doc in docs[:20]]]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("window", [64, 2500])
+def test_pieces_that_fit_badly_are_cut_and_can_be_read_back(spark, ids_of, window):
+    docs = badly_fitting_documents(window)
+    pieces = cut_into_pieces(documents(spark, docs), tokenizer_file(), window)
+    packed = pack_pieces(pieces, window, max_padding=0)
+    listed = packed.toPandas()
+    assert_gapless(listed, window)
+    assert listed.is_cut.any()
+    assert listed.length.sum() / (window * listed.sequence_id.nunique()) > 0.995
+
+    sequences = {row[0]: row.input_ids for row in assemble_sequences(packed, window).collect()}
+    read_back = Counter(
+        (own.doc_id, own.start + i, sequences[own.sequence_id][own.offset + i])
+        for own in packed.drop("ids").collect()
+        for i in range(own.length)
+    )
+    expected = [(doc.doc_id, *own) for doc in docs for own in enumerate([*ids_of(doc.text), 0])]
+    assert read_back == Counter(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_manifest_has_the_checksums_of_pieces_that_were_cut(spark, ids_of):
+    docs = badly_fitting_documents(1024)
+    manifest = packing_manifest(documents(spark, docs), tokenizer_file()).toArrow()
+    listed = manifest.to_pandas()
+    assert_gapless(listed, 1024)
+    assert listed.length.sum() / (1024 * listed.sequence_id.nunique()) >= 0.99
+    assert 0 < (listed.start % 1024 > 0).sum() < len(docs)
+
+    encoded = [(doc.doc_id, [*ids_of(doc.text), 0]) for doc in docs]
+    places = Counter()
+    for piece in manifest.to_pylist():
+        start, end = piece["start"], piece["start"] + piece["length"]
+        namesakes = [ids for doc_id, ids in encoded if doc_id == piece["doc_id"]]
+        assert piece["ids_crc32"] in {zlib.crc32(as_bytes(ids[start:end])) for ids in namesakes}
+        places.update((piece["doc_id"], piece["doc_tokens"], i) for i in range(start, end))
+    assert places == Counter((n, len(ids), i) for n, ids in encoded for i in range(len(ids)))
+
+
 def test_the_sample_is_packed_tightly_and_with_right_checksums(spark, sample, ids_of):
     pieces = pack_documents(spark, sample).toPandas()
     assert_gapless(pieces, 1024)
@@ -140,3 +212,4 @@ def test_partitions_have_no_bearing_on_the_packing(spark):
 def test_an_empty_table(spark):
     packed = pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file()))
     assert assemble_sequences(packed).collect() == []
+    assert packing_manifest(documents(spark, []), tokenizer_file()).collect() == []
