@@ -3,9 +3,7 @@
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recordlens.llm.batches.packing import cut_into_pieces, pack_pieces
 from recordlens.sources.tables import table_path
 
 STANDARD_MIX = MappingProxyType({"weights": (3, 1, 2), "total_share": 1.5, "max_repeats": 2})
@@ -15,10 +13,3 @@ def trusted_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The documents that ``labels`` calls good and does not call toxic."""
     labels = spark.read.parquet(table_path(input_dir, "labels"))
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-
-
-def packing_manifest(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 ids, with its ids' checksum."""
-    pieces = cut_into_pieces(docs, tokenizer_path)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
