@@ -56,14 +56,6 @@ def compact_windows(hashes: np.ndarray, lengths: Sequence[int], stretch: int) ->
     return np.hstack(windows)
 
 
-def has_ties(tokens: np.ndarray, stretch: int) -> np.ndarray:
-    """For each start, whether a token occurs twice in the stretch that begins there."""
-    order = np.argsort(tokens, kind="stable")
-    is_twin = (tokens[order[1:]] == tokens[order[:-1]]) & (np.diff(order) < stretch)
-    earlier, later = order[:-1][is_twin], order[1:][is_twin]
-    return depth(np.maximum(later - stretch + 1, 0), earlier + 1, len(tokens)) > 0
-
-
 def similar_runs(
     own: np.ndarray, other: np.ndarray, stretch: int, threshold: float
 ) -> list[tuple[int, int]]:

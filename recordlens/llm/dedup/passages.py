@@ -6,9 +6,10 @@
    million documents share makes a million matches, and not their pairs.
 3. An interval join finds the starts at which two documents match under enough hash functions.
 4. These candidates are verified on the shingles of both texts.
-5. The first holder of a signature may have only a part of a passage that later documents share
-   whole. So a stretch whose signatures are all shared, but which is neither a verified repeat nor
-   the first holder of enough of them, is compared exactly with all others like it.
+5. That settles most repeats, but the first holder of a signature may have only a part or a looser
+   version of a passage, and min-hashes can differ by chance. So an exact search among all stretches
+   follows. It leaves out those that a sieve proves to be unlike any other, and verified exact
+   copies, whose originals stand for them.
 """
 
 import re
@@ -20,20 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from recordlens.llm.columns import WORD, in_python, let
-from recordlens.llm.dedup.compact_windows import (
-    compact_windows,
-    depth,
-    has_ties,
-    rehash,
-    similar_runs,
-)
+from recordlens.llm.dedup.compact_windows import compact_windows, depth, rehash, similar_runs
 from recordlens.llm.dedup.shingles import shingle_hashes
-from recordlens.llm.documents import KEY, key_columns, likely_texts, unwrapped, with_texts, wrapped
+from recordlens.llm.dedup.sieve import possible_starts, recurring_probes
+from recordlens.llm.dedup.stretches import similar_stretches
+from recordlens.llm.documents import KEY, key_columns, likely_texts, unwrapped, wrapped
 from recordlens.llm.spans import apply_edits
-from recordlens.operators.cleaning import compute_once
 from recordlens.operators.joins import enrich
 from recordlens.operators.sizes import shuffle_partitions
 from recordlens.operators.skew import frequent_keys, hot_keys, with_parts
@@ -46,8 +41,9 @@ _EXCERPTS = """
     excerpt binary
 """
 _VERDICTS = """
-    passages array<struct<start int, end int, shift int, source struct<doc_id long, version long>>>,
-    unsettled array<struct<at int, signature binary>>
+    settled array<struct<start int, end int, shift int, source struct<doc_id long, version long>>>,
+    pieces array<struct<start int, tokens array<long>>>,
+    length int
 """
 _TEXTS_AT_ONCE = 256
 _TOKENS_AT_ONCE = 500_000
@@ -83,13 +79,19 @@ class PassageRule:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def needed(self) -> int:
+        """The number of shingles that two stretches must share to reach the threshold."""
+        counts = range(1, self.stretch + 1)
+        return next(n for n in counts if n / (2 * self.stretch - n) >= self.threshold)
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out of each whole ``text`` the passages that a document with a smaller id has too.
 
-    A run of ``min_words`` words that documents share exactly stays in one of them at most. Near
-    repeats are found with high probability, and nothing is removed unverified. A passage takes the
-    white space after it along; all else stays as it was.
+    A run of ``min_words`` words that documents share exactly stays in one of them at most. Every
+    stretch that reaches the threshold is found, and nothing is removed unverified. A passage takes
+    the white space after it along; all else stays as it was.
 
     Two columns of word intervals are added, each with ``start`` from 0 and an excluded ``end``:
     ``removed``, and ``repeated``, which also has the originals that other documents repeat.
@@ -117,23 +119,22 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     with temporary_tables(docs.sparkSession) as store:
         with temporary_tables(docs.sparkSession) as store_briefly:
             windows = store_briefly(texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS))
-            shared = store(_with_first_holder(windows, "start", "end"))
-        candidates = _with_excerpts(store(_candidates(shared, rule)), docs, rule)
-        cases = with_texts(store(_cases(shared, candidates, rule)), docs)
+            candidates = store(_candidates(_with_first_holder(windows, "start", "end"), rule))
+        recurring = store(recurring_probes(texts, rule.shingle_words))
+        cases = _cases(texts, _with_excerpts(candidates, docs, rule), recurring)
         verify = in_python(partial(_verify, rule=rule), _VERDICTS)
-        verdict = verify(F.col("text").cast("binary"), "candidates", "suspects", "leads")
+        verdict = verify("text", "candidates", "recurring")
         verdicts = store(cases.withColumn("verdict", verdict).select(*KEY, "verdict.*"))
 
-        near = verdicts.select(*KEY, F.inline("passages"))
-        equal = _with_first_holder(verdicts.select(*KEY, F.inline("unsettled")))
-        exact = equal.where(_is_repeat()).select(
+        start, end, shift = F.col("start"), F.col("end"), F.col("shift")
+        of_first_holders = verdicts.select(*KEY, F.inline("settled")).select(
             *KEY,
-            F.col("at").alias("start"),
-            (F.col("at") + rule.min_words).alias("end"),
-            (F.col("first.at") - F.col("at")).alias("shift"),
-            _source(),
+            "source",
+            _interval(start, end).alias("here"),
+            _interval(start + shift, end + shift).alias("there"),
         )
-        return checkpoint(_by_document(near.unionByName(exact), rule.min_words))
+        of_others = similar_stretches(verdicts, rule.stretch, rule.needed, store)
+        return checkpoint(_by_document(of_first_holders.unionByName(of_others), rule))
 
 
 def covered(intervals: Column, times: int = 1) -> Column:
@@ -284,59 +285,57 @@ def _excerpts(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[
             yield result(batch, excerpts)
 
 
-def _cases(shared: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document its ``candidates``, and two sets of intervals of starts.
-
-    ``suspects`` have all their signatures shared. ``leads`` are the first to hold enough of them.
-    """
-    is_first = F.struct(*KEY, "at") == F.struct("first.doc_id", "first.version", "first.at")
-    window = F.struct("start", "end", "function", is_first.alias("is_first")).alias("window")
-    rows = shared.select(*KEY, window).unionByName(candidates, allowMissingColumns=True)
-    gathered = rows.groupBy(*KEY).agg(
-        F.collect_list("candidate").alias("candidates"), F.collect_set("window").alias("windows")
-    )
-    cases = compute_once(
-        gathered,
-        suspects=covered(F.col("windows"), rule.hashes),
-        leads=covered(F.filter("windows", lambda own: own.is_first), rule.agreeing),
+def _cases(texts: DataFrame, candidates: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each document once, with its ``text``, its ``candidates`` and its ``recurring`` probes."""
+    places = probes.repartition(*KEY).groupBy(*KEY).agg(F.collect_set("at").alias("places"))
+    rows = texts.unionByName(candidates, allowMissingColumns=True)
+    rows = rows.unionByName(places, allowMissingColumns=True).repartition(*KEY)
+    return rows.groupBy(*KEY).agg(
+        F.first("text", ignorenulls=True).alias("text"),
+        F.collect_list("candidate").alias("candidates"),
+        F.flatten(F.collect_list("places")).alias("recurring"),
     )
-    return cases.where(F.size("candidates") + F.size("suspects") > 0).drop("windows")
 
 
 def _verify(
-    text: bytes, candidates: list[dict], suspects: list[dict], leads: list[dict], rule: PassageRule
-) -> tuple[list[tuple], list[tuple]]:
-    """A document's verified passages, and the stretches that are left for an exact comparison."""
+    text: bytes | None, candidates: list[dict], recurring: list[int], rule: PassageRule
+) -> tuple[list[tuple], list[tuple], int]:
+    """A document's verified runs of tokens, the pieces for the exact search, and its length."""
     tokens, stretch = shingle_hashes(text, rule.shingle_words), rule.stretch
-
-    def lies_in(intervals: list[dict]) -> np.ndarray:
-        bounds = [[interval[side] for interval in intervals] for side in ("start", "end")]
-        return depth(*bounds, len(tokens)) > 0
-
-    # Every copy of a lead is a candidate for it, unless a tie lets their least tokens lie apart.
-    is_open = lies_in(suspects) & (~lies_in(leads) | has_ties(tokens, stretch))
-    passages = []
+    is_possible = possible_starts(tokens, recurring, stretch, rule.needed)
+    if not is_possible.any():
+        return [], [], len(tokens)
+    settled, is_searched = [], is_possible.copy()
     for candidate in candidates:
         at, excerpt = candidate["start"], np.frombuffer(candidate["excerpt"], np.int64)
         own = tokens[at : at + len(excerpt)]
+        if not is_possible[at : at + len(own) - stretch + 1].any():
+            continue
         for start, end in similar_runs(own, excerpt, stretch, rule.threshold):
-            last_word = at + end + rule.shingle_words - 1
-            passages.append((at + start, last_word, candidate["shift"], candidate["source"]))
-            is_open[at + start : at + max(start, end - stretch + 1)] = False
-    starts = np.flatnonzero(is_open).tolist()
-    return passages, [(at, xxh3_128_digest(tokens[at : at + stretch])) for at in starts]
+            settled.append((at + start, at + end, candidate["shift"], candidate["source"]))
+            for low, high in _runs(own[start:end] == excerpt[start:end]):
+                is_searched[at + start + low : at + start + max(low, high - stretch + 1)] = False
+    starts = np.flatnonzero(is_searched)
+    pieces = _runs(depth(starts, starts + stretch, len(tokens)) > 0)
+    return settled, [(start, tokens[start:end]) for start, end in pieces], len(tokens)
+
 
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
 
-def _by_document(repeats: DataFrame, min_words: int) -> DataFrame:
+
+def _by_document(repeats: DataFrame, rule: PassageRule) -> DataFrame:
     """Merge the repeats of each document, and the originals that they were found to have."""
-    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
-    here, there = _interval(start, end), _interval(start + shift, end + shift)
+    here, there = (
+        _interval(tokens.start, tokens.end + (rule.shingle_words - 1))
+        for tokens in (F.col("here"), F.col("there"))
+    )
     repeat = F.struct(*KEY, here.alias("words"), F.lit(True).alias("goes"))
     original = F.struct("source.*", there.alias("words"), F.lit(False).alias("goes"))
 
     def long_runs(intervals: Column) -> Column:
         runs = covered(F.collect_set(intervals))
-        return F.filter(runs, lambda run: run.end - run.start >= min_words)
+        return F.filter(runs, lambda run: run.end - run.start >= rule.min_words)
 
     return (
         repeats.select(F.inline(F.array(repeat, original)))

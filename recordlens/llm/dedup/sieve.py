@@ -1,0 +1,103 @@
+"""Ruling out the stretches of tokens that cannot resemble any other.
+
+A token that occurs once in the corpus matches nothing, and a stretch can afford only a few such.
+Counting a third of the tokens, the *probes*, proves that most stretches have too many. Tokens that
+are not counted are taken to recur, so the sieve saves work and never loses a match.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from recordlens.llm.dedup.shingles import shingle_hashes
+from recordlens.llm.documents import KEY
+from recordlens.operators.sizes import shuffle_partitions
+
+_PARCELS = """
+    doc_id array<long>, version array<long>, at array<int>, token array<long>,
+    recurs array<boolean>, bucket long
+"""
+_PROBE_EVERY = 3
+_PROBES_AT_ONCE = 250_000
+_BUCKETS_PER_PARTITION = 4
+_TEXTS_AT_ONCE = 256
+
+
+def recurring_probes(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``KEY`` and the place ``at`` of each probe that occurs more than once."""
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts)
+    parcels = texts.mapInArrow(partial(_parcels, width=shingle_words, buckets=buckets), _PARCELS)
+    return parcels.groupBy("bucket").applyInArrow(_recurring, "doc_id long, version long, at int")
+
+
+def possible_starts(
+    tokens: np.ndarray, recurring: list[int], stretch: int, needed: int
+) -> np.ndarray:
+    """For each start, whether so many tokens of its stretch may occur elsewhere too."""
+    may_recur = tokens % _PROBE_EVERY != 0
+    may_recur[recurring] = True
+    return stretch_sums(may_recur, stretch) >= needed
+
+
+def stretch_sums(values: np.ndarray, stretch: int) -> np.ndarray:
+    """For each start, the sum of the rows of the stretch that begins there."""
+    totals = np.zeros((len(values) + 1, *values.shape[1:]), np.int32)
+    np.cumsum(values, axis=0, out=totals[1:])
+    return totals[stretch:] - totals[:-stretch]
+
+
+def _parcels(
+    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Probes travel in one row per bucket, which costs far less than a row for each."""
+    held = []
+    for batch in batches:
+        for some in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
+            held.append(_probes(some, width))
+            if sum(map(len, held)) >= _PROBES_AT_ONCE:
+                yield _by_bucket(pa.concat_batches(held), buckets)
+                held = []
+    if held:
+        yield _by_bucket(pa.concat_batches(held), buckets)
+
+
+def _probes(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    of_texts = [shingle_hashes(text.as_py(), width) for text in texts["text"]]
+    tokens, lengths = np.concatenate(of_texts), [len(own) for own in of_texts]
+    places = np.flatnonzero(tokens % _PROBE_EVERY == 0)
+    text = np.repeat(np.arange(len(lengths)), lengths)[places]
+    at = places - (np.cumsum(lengths) - lengths)[text]
+    keys = {name: texts[name].take(text) for name in KEY}
+    return pa.record_batch({**keys, "at": at.astype(np.int32), "token": tokens[places]})
+
+
+def _by_bucket(probes: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    tokens = probes["token"].to_numpy()
+    recurs, twins = _repeats(tokens)
+    bucket = (tokens >> 32) % buckets
+    # One of equal probes tells their bucket enough. The others are spread, so that none gets hot.
+    bucket[twins] = twins % buckets
+    in_order = probes.append_column("recurs", pa.array(recurs)).take(np.argsort(bucket))
+    used, sizes = np.unique(bucket, return_counts=True)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in in_order.columns]
+    return pa.record_batch([*lists, pa.array(used)], [*in_order.column_names, "bucket"])
+
+
+def _recurring(parcels: pa.Table) -> pa.Table:
+    probes = {name: pc.list_flatten(parcels[name]) for name in (*KEY, "at", "token", "recurs")}
+    recurs = _repeats(probes.pop("token").to_numpy())[0] | probes.pop("recurs").to_numpy()
+    return pa.table(probes).filter(recurs)
+
+
+def _repeats(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token occurs again, and the places of all but one of each such kind."""
+    order = np.argsort(tokens)
+    is_twin = np.diff(tokens[order]) == 0
+    recurs, twins = np.zeros(len(tokens), bool), order[1:][is_twin]
+    recurs[twins] = recurs[order[:-1][is_twin]] = True
+    return recurs, twins

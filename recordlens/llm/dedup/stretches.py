@@ -1,0 +1,193 @@
+"""An exact search for the stretches of tokens that resemble one of an earlier document.
+
+1. The tokens are counted. One that occurs once can match nothing, and is made a blank.
+2. Two stretches that differ in at most ``k`` tokens share one of the ``k + 1`` rarest of each.
+   These are their *anchors*, so a common phrase among rare words brings no documents together.
+3. An anchor's *excerpt* spans all its stretches. Of equal excerpts, the first stands for the rest.
+4. An excerpt meets all earlier ones of its anchor, until none of its tokens is left unmatched.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from recordlens.llm.columns import in_python
+from recordlens.llm.dedup.compact_windows import depth
+from recordlens.llm.dedup.sieve import stretch_sums
+from recordlens.llm.documents import KEY
+from recordlens.operators.joins import join_by_key, mark_possible_matches
+from recordlens.sources.scratch import Store
+
+_ANCHORS = "array<struct<token long, at int, low int, high int, is_open boolean, excerpt binary>>"
+_BLANK = 0
+_STARTS_AT_ONCE = 10_000
+
+
+def similar_stretches(texts: DataFrame, stretch: int, needed: int, store: Store) -> DataFrame:
+    """Find the stretches that share so many tokens, as multisets, with one of an earlier text.
+
+    Args:
+        texts: A stored table with each document's ``KEY``, its ``length`` in tokens, the ``pieces``
+            to search, each a ``start`` with ``tokens``, and the intervals that are ``settled``
+            already. Those need no further source, but may be one.
+
+    Returns:
+        The ``KEY`` and ``source`` of each match, and its intervals of tokens ``here`` and
+        ``there``, which begin and end on a shared token.
+    """
+    anchor = in_python(partial(_anchors, stretch=stretch, needed=needed), _ANCHORS)
+    found = anchor("held.at", "held.token", "held.uses", "length", "settled.start", "settled.end")
+    anchors = store(_with_recurring_tokens(texts, needed, store).select(*KEY, F.inline(found)))
+
+    # A struct lets a null id be the smallest.
+    holder = F.struct("doc_id")
+    is_asked = F.min(holder) < F.max(F.when(F.col("is_open"), holder))
+    asked = store(anchors.groupBy("token").agg(is_asked.alias("is_asked")).where("is_asked"))
+    anchors = mark_possible_matches(anchors, asked, ["token"], "is_likely").where("is_likely")
+    firsts = anchors.groupBy("token", "excerpt").agg(F.min(F.struct(*KEY, "at")).alias("first"))
+    anchors = store(join_by_key(anchors, firsts, ["token", "excerpt"]))
+
+    def span(at: str) -> Column:
+        low, high = (F.col(at) + F.col(side) for side in ("low", "high"))
+        return F.struct(low.alias("start"), high.alias("end"))
+
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    equal = anchors.where(F.col("is_open") & ~is_first).select(
+        *KEY,
+        F.struct("first.doc_id", "first.version").alias("source"),
+        span("at").alias("here"),
+        span("first.at").alias("there"),
+    )
+    distinct = anchors.where(is_first).select("token", *KEY, "at", "is_open", "excerpt")
+    dealt = distinct.repartition("token").sortWithinPartitions("token", *KEY, "at", "excerpt")
+    search = partial(_search, stretch=stretch, needed=needed, schema=to_arrow_schema(equal.schema))
+    return equal.unionByName(dealt.mapInArrow(search, equal.schema))
+
+
+def _with_recurring_tokens(texts: DataFrame, needed: int, store: Store) -> DataFrame:
+    """The documents with enough tokens that occur more than once, and those tokens as ``held``."""
+    places = (
+        texts.select(*KEY, F.inline("pieces"))
+        .select(*KEY, "start", F.posexplode("tokens").alias("offset", "token"))
+        .select(*KEY, (F.col("start") + F.col("offset")).alias("at"), "token")
+    )
+    recurring = store(places.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1"))
+    likely = mark_possible_matches(places, recurring, ["token"], "is_likely").where("is_likely")
+    held = join_by_key(likely, recurring, "token").select(
+        *KEY, F.struct("at", "token", "uses").alias("held")
+    )
+    rows = held.unionByName(texts.select(*KEY, "length", "settled"), allowMissingColumns=True)
+    of_text = [F.first(name, ignorenulls=True).alias(name) for name in ("length", "settled")]
+    return (
+        rows.groupBy(*KEY)
+        .agg(F.collect_list("held").alias("held"), *of_text)
+        .where(F.size("held") >= needed)
+    )
+
+
+def _anchors(
+    places: list[int],
+    held: list[int],
+    uses: list[int],
+    length: int,
+    settled_starts: list[int],
+    settled_ends: list[int],
+    stretch: int,
+    needed: int,
+) -> list[tuple]:
+    """A document's anchors, each with its excerpt, that one's place and its trimmed bounds."""
+    tokens, ranks = np.full(length, _BLANK, np.int64), np.full(length, -1)
+    tokens[places] = held
+    starts = np.flatnonzero(stretch_sums(tokens != _BLANK, stretch) >= needed)
+    if not len(starts):
+        return []
+    ranks[np.take(places, np.lexsort((places, held, uses)))] = np.arange(len(places))
+    filled = np.flatnonzero(tokens != _BLANK)
+
+    def trimmed(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return filled[np.searchsorted(filled, start)], filled[np.searchsorted(filled, end) - 1] + 1
+
+    unsettled = np.append(0, np.cumsum(depth(settled_starts, settled_ends, length) == 0))
+    first, beyond, is_open = np.full(length, length), np.full(length, 0), np.full(length, False)
+    stretches, spare = sliding_window_view(ranks, stretch), stretch - needed
+    for some in np.split(starts, range(_STARTS_AT_ONCE, len(starts), _STARTS_AT_ONCE)):
+        rarest = np.argpartition(stretches[some], spare)[:, : spare + 1] + some[:, None]
+        np.minimum.at(first, rarest, some[:, None])
+        np.maximum.at(beyond, rarest, some[:, None] + stretch)
+        low, high = trimmed(some, some + stretch)
+        is_open[rarest[unsettled[low] < unsettled[high]]] = True
+
+    chosen = filled[beyond[filled] > 0]
+    at, end = first[chosen], beyond[chosen]
+    low, high = trimmed(at, end)
+    excerpts = [tokens[start:stop].tobytes() for start, stop in zip(at, end)]
+    columns = tokens[chosen], at, low - at, high - at, is_open[chosen]
+    return list(zip(*[column.tolist() for column in columns], excerpts))
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], stretch: int, needed: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Match each open excerpt with the earlier ones of its anchor. Rows come in that order."""
+    token, earlier = None, {}
+    for batch in batches:
+        matches = []
+        for row in batch.to_pylist():
+            if row["token"] != token:
+                token, earlier = row["token"], {}
+            if row["is_open"]:
+                matches += _matches(row, earlier, stretch, needed)
+            earlier.setdefault(row["excerpt"], (row["doc_id"], row["version"], row["at"]))
+        yield pa.RecordBatch.from_pylist(matches, schema)
+
+
+def _matches(row: dict, earlier: dict[bytes, tuple], stretch: int, needed: int) -> Iterator[dict]:
+    own = np.frombuffer(row["excerpt"], np.int64)
+    is_left = own != _BLANK
+    tokens = left = set(own[is_left].tolist())
+    # So many different tokens must be shared, even if all that come twice are among them.
+    fewest = needed - (int(is_left.sum()) - len(tokens))
+    for excerpt, (doc_id, version, at) in earlier.items():
+        if not left or doc_id == row["doc_id"]:
+            return
+        common = tokens.intersection(memoryview(excerpt).cast("q"))
+        if len(common) < fewest or left.isdisjoint(common):
+            continue
+        other = np.frombuffer(excerpt, np.int64)
+        if spans := _similar_spans(own, other, list(common), stretch, needed):
+            here, there = spans
+            is_left[slice(*here)] = False
+            left = set(own[is_left].tolist())
+            yield {
+                **{name: row[name] for name in KEY},
+                "source": (doc_id, version),
+                "here": tuple(row["at"] + bound for bound in here),
+                "there": tuple(at + bound for bound in there),
+            }
+
+
+def _similar_spans(
+    own: np.ndarray, other: np.ndarray, common: list[int], stretch: int, needed: int
+) -> list[tuple[int, int]]:
+    """What the similar stretches of two excerpts span in each, at any shift. There may be none."""
+    is_here, is_there = (tokens[:, None] == np.array(common) for tokens in (own, other))
+    here, there = stretch_sums(is_here, stretch), stretch_sums(is_there, stretch)
+    is_similar = np.minimum(here[:, None], there).sum(axis=2) >= needed
+    if not is_similar.any():
+        return []
+
+    def span(pairs: np.ndarray, in_partners: np.ndarray, is_at: np.ndarray) -> tuple[int, int]:
+        places, kinds = np.nonzero(is_at)
+        offsets = places - np.arange(len(pairs))[:, None]
+        is_matched = (pairs @ (in_partners > 0))[:, kinds] & (offsets >= 0) & (offsets < stretch)
+        # All stretches hold the anchor, so together they leave no gap.
+        matched = places[is_matched.any(axis=0)]
+        return int(matched[0]), int(matched[-1]) + 1
+
+    return [span(is_similar, there, is_here), span(is_similar.T, here, is_there)]
