@@ -51,15 +51,15 @@ _TOKENS_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and how hard near repeats are searched for.
+    """What counts as a repeated passage, and which repeats are settled by min-hashes.
 
     Attributes:
         min_words: The length of the shortest passage.
         shingle_words: Passages are compared by their runs of so many words, A to Z in lower case.
         threshold: The Jaccard similarity that the shingles of two stretches of ``min_words`` need.
         hashes: The number of hash functions.
-        agreeing: Under how many of them two stretches must agree to be verified. With two of four,
-            a single pair just at 0.8 does so 97 times in 100, and a longer passage has many pairs.
+        agreeing: Under how many of them two stretches must agree, at one shift, to be verified at
+            once. Other pairs, as around an inserted or deleted word, are left to the exact search.
     """
 
     min_words: int = 50
