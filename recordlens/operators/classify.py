@@ -1,12 +1,12 @@
 """Classification of rows by their tokens, with naive Bayes.
 
 The model is a table of counts per token and label, and rows are scored by joins. So neither the
-vocabulary nor the set of labels has to fit any one machine. A row is not scored for every label:
-each of its tokens nominates the label that it has been seen with most, and all its tokens then
-decide among the nominees and the commonest label.
+vocabulary nor the set of labels has to fit any one machine. A row gets the best of all labels:
+each of its tokens nominates the label that it has been seen with most, and every label is scored
+unless a bound proves it to be worse than a nominee.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich, join_by_key, salted_enrich
@@ -37,35 +37,57 @@ def predict_labels(training: DataFrame, rows: DataFrame, label: str) -> DataFram
 
 
 def _best_labels(wordings: DataFrame, counts: DataFrame) -> DataFrame:
-    of_tokens = counts.groupBy("token").agg(
-        F.sum("n").alias("uses"), leader("label", "n").alias("nominee")
-    )
     of_labels = counts.groupBy("label").agg(F.max("n").alias("rows"), F.sum("n").alias("length"))
-    all_uses = counts.agg(F.sum("n")).first()[0] or 1
+    all_uses, shortest = (n or 1 for n in of_labels.agg(F.sum("length"), F.min("length")).first())
+
+    def evidence(n: Column) -> Column:
+        return _log(n + _SMOOTHING * F.col("uses") / all_uses)
 
-    ballots = (
-        join_by_key(wordings.withColumn("token", F.explode("tokens")), of_tokens, "token")
-        .groupBy("_wording")
+    prior, norm = _log(F.col("rows")), _log(F.col("length") + _SMOOTHING)
+    # The most that a token adds to the score of a label that lacks it, and to that of any label.
+    if_absent = evidence(F.lit(0)) - _log(F.lit(shortest + _SMOOTHING))
+    if_held = evidence(F.col("n")) - norm + F.when(F.col("token") == _ANY_ROW, prior).otherwise(0)
+    uses = counts.groupBy("token").agg(F.sum("n").alias("uses"))
+    of_tokens = (
+        join_by_key(join_by_key(counts, uses, "token"), of_labels, "label")
+        .groupBy("token", "uses")
         .agg(
-            F.collect_set("nominee").alias("nominees"),
-            F.collect_list(F.struct("token", "uses")).alias("known"),
+            leader("label", "n").alias("nominee"),
+            F.count("*").alias("labels"),
+            F.greatest(F.max(if_held), if_absent).alias("at_best"),
         )
-        .withColumn("label", F.explode("nominees"))
-        .select("_wording", "label", F.inline("known"))
-    )
-    smoothed = F.zeroifnull("n") + _SMOOTHING * F.col("uses") / all_uses
-    tallies = (
-        enrich(ballots, counts, ["token", "label"])
-        .groupBy("_wording", "label")
-        .agg(F.sum(_log(smoothed)).alias("evidence"), F.count("*").alias("tokens"))
-    )
-    likelihood = F.col("evidence") - F.col("tokens") * _log(F.col("length") + _SMOOTHING)
-    return (
-        join_by_key(tallies, of_labels, "label")
-        .withColumn("score", _log(F.col("rows")) + likelihood)
-        .groupBy("_wording")
-        .agg(leader("label", "score").alias("predicted"))
+        .withColumn("loss", F.col("at_best") - if_absent)
     )
+    tokens = wordings.select("_wording", F.explode("tokens").alias("token"))
+    known = checkpoint(join_by_key(tokens, of_tokens, "token"))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        own_tokens = known.select("_wording", "token", "uses")
+        ballots = join_by_key(pairs.select("_wording", "label").distinct(), own_tokens, "_wording")
+        tallies = (
+            enrich(ballots, counts, ["token", "label"])
+            .groupBy("_wording", "label")
+            .agg(F.sum(evidence(F.zeroifnull("n"))).alias("evidence"), F.count("*").alias("tokens"))
+        )
+        score = prior + F.col("evidence") - F.col("tokens") * norm
+        return join_by_key(tallies, of_labels, "label").withColumn("score", score)
+
+    nominees = scored(known.withColumnRenamed("nominee", "label"))
+    contenders = join_by_key(_deciding_tokens(known, nominees), counts, "token")
+    return scored(contenders).groupBy("_wording").agg(leader("label", "score").alias("predicted"))
+
+
+def _deciding_tokens(known: DataFrame, nominees: DataFrame) -> DataFrame:
+    """For each wording, tokens of which a label needs one to score as high as the best nominee.
+
+    Tokens with few labels come first. A token's ceiling bounds the labels that lack all before it.
+    """
+    floors = nominees.groupBy("_wording").agg(F.max("score").alias("floor"))
+    wording = Window.partitionBy("_wording")
+    before = wording.orderBy("labels", "token").rowsBetween(Window.unboundedPreceding, -1)
+    ceiling = F.sum("at_best").over(wording) - F.zeroifnull(F.sum("loss").over(before))
+    bounded = known.select("_wording", "token", ceiling.alias("ceiling"))
+    return bounded.join(floors, "_wording").where("ceiling >= floor").select("_wording", "token")
 
 
 def _log(number: Column) -> Column:

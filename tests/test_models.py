@@ -1,18 +1,21 @@
 """The models, judged on rows that they have not seen."""
 
 import math
+import random
+from collections import Counter, defaultdict
 from functools import partial
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from recordlens.operators.classify import predict_labels
 from recordlens.plans.identities.links import correct_labels
 from recordlens.plans.models import gaps, jobs
 from recordlens.plans.models.matching import match_entries
 from recordlens.settings import DEFAULT_STUDY
 from recordlens.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, input_rows, make_inputs, tuples
+from tests.support import assert_same_rows, frame, input_rows, make_inputs, tuples
 
 CLASSIFIERS = [
     (jobs.classify_ad_type, "ads", "ad_type"),
@@ -47,6 +50,29 @@ def test_every_one_of_thousands_of_labels_is_learnt_from_its_own_word(spark, tmp
     assert_same_rows(rows.groupBy(F.expr("ad_type = predicted")).count(), [(True, len(ads))])
 
 
+def test_the_best_label_wins_even_if_it_leads_for_no_token(spark):
+    rng = random.Random(1)
+    seen = [(["a"], "A", 500), (["b"], "B", 500), (["a", "b"], "both", 300)]
+    for kind in rng.choices(range(12), k=300):
+        words = sorted({f"w{kind + rng.randrange(8)}" for _ in range(4)})
+        seen.append((words, f"kind {kind}", 1 + 60 // (1 + kind % 4) ** 2))
+    counts = defaultdict(Counter)
+    for words, label, weight in seen:
+        counts[label].update(dict.fromkeys(["", *words], weight))
+    uses = sum(counts.values(), Counter())
+
+    def score(words, label):
+        own = counts[label]
+        shares = [own[word] + 100 * uses[word] / uses.total() for word in ["", *words]]
+        return own[""] * math.prod(share / (own.total() + 100) for share in shares)
+
+    training = frame(spark, "tokens array<string>, kind string, weight long", seen)
+    rows = predict_labels(training, training, "kind").collect()
+    assert [row.predicted for row in rows if row.kind == "both"] == ["both"]
+    expected = [max(sorted(counts), key=partial(score, row.tokens)) for row in rows]
+    assert [row.predicted for row in rows] == expected
+
+
 def test_birth_years_beat_the_mean(spark, sample):
     rows = jobs.estimate_birth_years(spark, sample).toPandas()
     train, test = (rows[rows.split == split] for split in ("train", "test"))
