@@ -55,7 +55,7 @@ def _disguised_identifiers(text: str) -> Iterator[Span]:
     if normal != text.lower():
         for kind, start, end in _identifiers(normal):
             # Otherwise "meet @ 5.30" would be a mail address.
-            if kind != "email" or normal[end - 2 : end].isalpha():
+            if kind != "email" or normal[end - 2 : end].isalpha() or ".xn--" in normal[start:end]:
                 yield kind, *source(start, end)
 
 

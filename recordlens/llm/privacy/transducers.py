@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
+from recordlens.llm.privacy.top_levels import TOP_LEVELS
 from recordlens.llm.spans import Edit, apply_edits
 
 # Cyrillic and Greek letters, dashes and a full stop, with the ASCII characters that they resemble.
@@ -27,8 +28,6 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-# Common last labels of mail domains.
-_TOP_LEVELS = "com org net edu gov mil info biz io dev eu uk de fr es ch nl ca au jp cn ru br mx"
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|punto|[.]"
@@ -46,7 +45,7 @@ _BRACKETED_SIGN = re.compile(f"{_OPEN}(?:(?P<at>{_AT}|@)|{_DOT}){_CLOSE} ?")
 _BARE_SIGN = re.compile(f"[ _](?:(?P<at>{_AT})|(?P<sign>@)|{_DOT})[ _](?=[a-z0-9])")
 _DOMAIN = re.compile(
     f"(?:[a-z0-9-]{{1,63}}+(?:[.]|(?P<disguised>{_DISGUISED_DOT}))){{1,8}}"
-    rf"(?:{'|'.join(_TOP_LEVELS.split())})\b(?![a-z0-9.-]{{0,63}}@)"
+    rf"(?:{'|'.join(TOP_LEVELS)})\b(?![a-z0-9.-]{{0,63}}@)"
 )
 _HANDLE = re.compile(r"[a-z][0-9._][a-z0-9._]*(?<![._])\Z")
 

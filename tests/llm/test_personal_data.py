@@ -64,6 +64,10 @@ def test_rule_matches_are_those_of_the_plain_patterns(text):
         ("email", "ann [at] example [dot] org"),
         ("email", "Ann.Lee(AT)mail.example(DOT)org"),
         ("email", "ann at example dot org"),
+        *[("email", f"ann at example dot {end}") for end in ("it", "co", "us", "se", "pl")],
+        ("email", "ann at example (dot) museum"),
+        ("email", "ann at example dot xn--3e0b707e"),
+        ("email", "ann.lee at example.it"),
         ("email", "ann at example [.] org"),
         ("email", "ann.lee at example.org"),
         ("email", "ann_at_example_dot_org"),
