@@ -1,7 +1,8 @@
 """The corpus jobs. Each applies one operator to a whole table of an input folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id,
-quality, toxic) and ``embeddings.parquet`` (vec_id, embedding, label). A job reads what it needs.
+quality, toxic), ``embeddings.parquet`` (vec_id, embedding, label) and ``benchmark.parquet`` (text).
+A job reads what it needs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 from recordlens.llm.batches.mixing import plan_mix
 from recordlens.llm.batches.packing import packing_manifest
 from recordlens.llm.batches.tokens import tokenizer_file
+from recordlens.llm.byte_pairs.codec import BytePairCodec, decode_ids, encode_texts
 from recordlens.llm.columns import or_empty
 from recordlens.llm.dedup.jaccard import similar_documents
 from recordlens.llm.dedup.lines import remove_shared_lines
 from recordlens.llm.dedup.passages import remove_repeated_passages
 from recordlens.llm.dedup.vectors import similar_vectors
 from recordlens.llm.documents import read_corpus
+from recordlens.llm.filters.importance import HashedNgrams, draw_by_importance
 from recordlens.llm.filters.language import fit_language_model, predict_language
 from recordlens.llm.filters.quality import COUNTS, assess_quality, fit_quality_model
 from recordlens.llm.presets import STANDARD_MIX, trusted_ids
 from recordlens.llm.privacy import personal_data, secret_scan
 from recordlens.llm.privacy.markov import fit_randomness_model, labelled_samples
 from recordlens.llm.spans import span_report
+from recordlens.llm.spelling.variants import count_words, group_spellings, word_occurrences
 
 
 def scan_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -156,5 +160,48 @@ def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return packing_manifest(read_corpus(spark, input_dir), tokenizer_file())
 
 
+def find_spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lead each word to a spelling that is one typing slip away and at least twice as common.
+
+    Words are the runs of five Latin letters or more that occur three times or more.
+
+    Returns:
+        Per ``word``, that ``form`` or null; the ``root`` that forms lead to in the end; its count
+        ``n``; ``n_near``, the number of words one slip away; and ``form_n``.
+    """
+    return group_spellings(count_words(word_occurrences(read_corpus(spark, input_dir))))
+
+
+def resample_to_target(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, favouring the words of ``benchmark``.
+
+    Returns:
+        Per document ``doc_id``, ``n_features``, its importance ``weight`` and noisy ``score`` in
+        thousandths of a nat, and its ``rank`` in the draw, which is null unless it is drawn.
+    """
+    docs, target = (read_corpus(spark, input_dir, name) for name in ("documents", "benchmark"))
+    single_words = HashedNgrams(shortest=1, longest=1, buckets=10_000)
+    draw = draw_by_importance(docs, target, single_words, percent=10, min_words=20, seed=2024)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encode_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Encode every document by byte pairs, and decode it again to prove that nothing is lost.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+
+    Returns:
+        Per document ``doc_id``, ``n_tokens``, the digest ``ids_sha256`` of the decimal ids joined
+        by spaces, and the digest ``decoded_sha256`` of the bytes that they spell.
+    """
+    codec = BytePairCodec.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return decode_ids(encode_texts(read_corpus(spark, input_dir), codec), codec).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _kept_digest() -> Column:
     return F.sha2(or_empty("text"), 256).alias("kept_sha256")
