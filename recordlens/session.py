@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent steps in one of them side by side."""
+"""Spark sessions, running steps in one of them side by side, and measuring rows in passing."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -58,3 +58,20 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+class Measurement:
+    """Aggregates over some rows, which are gathered by the first job that computes those anyway.
+
+    Attributes:
+        rows: What that job has to use in place of the given rows.
+    """
+
+    def __init__(self, rows: DataFrame, /, **aggregates: Column) -> None:
+        self._observation = Observation()
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.rows = rows.observe(self._observation, *named)
+
+    def result(self) -> dict[str, object]:
+        """Wait for the aggregates. There are none if Spark found it needless to compute the rows."""
+        return self._observation.get if self._observation._jo.getRow().size() else {}

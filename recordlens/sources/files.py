@@ -1,5 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +19,43 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is such a folder."""
+        return self._system.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names of what lies in a folder. One that does not exist holds nothing."""
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        return [entry.getPath().getName() for entry in entries]
+        return list(self._entries(folder))
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """What lies in a folder, each with the bytes that it holds."""
+
+        def size(entry: object) -> int:
+            if entry.isFile():
+                return entry.getLen()
+            return self._system.getContentSummary(entry.getPath()).getLength()
+
+        return {name: size(entry) for name, entry in self._entries(folder).items()}
+
+    def version(self, path: str) -> str:
+        """A text that changes whenever a file, or one in a folder, is added, changed or removed."""
+        entries = sorted(self._entries(path).items())
+        states = [(name, entry.getLen(), entry.getModificationTime()) for name, entry in entries]
+        return hashlib.sha256(repr(states).encode()).hexdigest()
+
+    def absolute(self, path: str) -> str:
+        """A path with its file system, and from the root of that."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file that does not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
     def touch(self, path: str) -> None:
         """Make an empty file, unless it exists."""
@@ -37,3 +75,19 @@ class Files:
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this run has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder, which goes at the end of the block, or of an application that is killed."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(path))
+        self.remove_at_exit(path)
+        try:
+            yield path
+        finally:
+            self.remove(path)
+            self._system.cancelDeleteOnExit(self._path(path))
+
+    def _entries(self, folder: str) -> dict[str, object]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return {entry.getPath().getName(): entry for entry in entries}

@@ -1,18 +1,21 @@
 """Named outputs that lie at fixed paths and are replaced as a whole.
 
-An output is the folder ``<folder>/<name>``. A new edition is written under ``_staging``, committed
-by moving it to ``_pending``, and then takes the place of the old one. So the fixed path never has
-partial or doubled rows, a change of places that was cut short is finished by the next, and a table
-can be replaced by rows that are computed from it. An output has one writer at a time.
+An output is the folder ``<folder>/<name>``. A new edition is written under ``_staging``, given a
+manifest, committed by moving it to ``_pending``, and then takes the place of the old one. So the
+fixed path never has partial or doubled rows, a change of places that was cut short is finished by
+the next, and a table can be replaced by rows that are computed from it. An output has one writer at
+a time.
 
 A run removes only what it has made itself. The edition of an earlier run is set aside under
-``_superseded`` instead, and files that someone else has put beside the rows keep their path.
+``_superseded`` instead, and files that no manifest lists keep their path. No rows are kept twice:
+if the manifests show that an intact edition has just the rows of a new one, that edition stays or
+returns, and the new one is dropped. So a rerun on the same inputs leaves the folder as it was.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -24,10 +27,12 @@ from pyspark.sql.types import StructType
 from recordlens.session import run_together
 from recordlens.sources.csv_files import read_csv, write_csv
 from recordlens.sources.files import Files
+from recordlens.sources.manifests import MANIFEST, Manifest, Tally
 from recordlens.sources.scratch import fresh_folder
 
 _MARKER = "_SUCCESS"
-_EDITION_FILE = re.compile(rf"{_MARKER}|part-[0-9]+-[0-9a-f-]{{36}}.*")
+# What counts as the edition in a folder that Spark has written without a manifest.
+_SPARK_FILE = re.compile(rf"{_MARKER}|part-[0-9]+-[0-9a-f-]{{36}}.*|\w+=.*")
 _log = logging.getLogger(__name__)
 
 
@@ -52,12 +57,11 @@ class Outputs:
         self.spark = spark
         self.folder = str(folder or fresh_folder(spark, "output"))
         self._files = Files(spark, self.folder)
-        self._made: dict[str, set[str]] = {}
+        self._run = uuid.uuid4().hex
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet in place of any earlier ones, and return what was stored."""
-        with self.replacing(name) as path:
-            rows.write.parquet(path)
+        self._replace(name, Tally(rows, "parquet"), lambda some, path: some.write.parquet(path))
         return self.read_table(name, rows.schema)
 
     def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -67,28 +71,58 @@ class Outputs:
 
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as CSV in place of any earlier ones, and return what was stored."""
-        with self.replacing(name) as path:
-            write_csv(rows, path)
+        self._replace(name, Tally(rows, "csv"), write_csv)
         return self.read_csv(name, rows.schema)
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace those partitions of a Parquet table for which there are rows, in one write.
+
+        Each partition is an output ``<name>/<column>=<value>`` of its own. The others stay.
+        """
+        with self._staging() as path:
+            rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
+            for partition in self._files.names(path):
+                if partition.startswith(f"{column}="):
+                    self._commit(f"{name}/{partition}", f"{path}/{partition}")
+
+    @contextmanager
+    def replacing(self, name: str, **properties: int | str) -> Iterator[str]:
+        """Yield a new folder for Spark to write to, which becomes the output if the block ends."""
+        with self._staging() as path:
+            yield path
+            self._commit(name, path, properties=properties)
+
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """The current rows of a Parquet output. One that was never stored has none."""
-        return self._read_parquet([path] if (path := self.current_path(name)) else [], schema)
+        return self._read_parquet([name], schema)
+
+    def read_partitions(
+        self, name: str, schema: StructType, column: str, values: Iterable[object] | None = None
+    ) -> DataFrame:
+        """The rows of some partitions of a Parquet table, or of all that it has."""
+        values = self.partitions(name, column) if values is None else values
+        return self._read_parquet([f"{name}/{column}={value}" for value in values], schema)
 
     def read_batches(
         self, name: str, schema: StructType, numbers: Iterable[int] | None = None
     ) -> DataFrame:
         """The rows of some batches of a growing table, or of all that it has."""
-        if numbers is None:
-            entries = self._files.names(f"{self.folder}/{name}")
-            numbers = map(int, re.findall(r"(?m)^batch=([0-9]+)$", "\n".join(entries)))
-        return self._read_parquet([f"{self.folder}/{batch_of(name, n)}" for n in numbers], schema)
+        return self.read_partitions(name, schema, "batch", numbers)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        """The current rows of a CSV output, which has to exist."""
-        if path := self.current_path(name):
-            return read_csv(self.spark, path, schema)
-        raise FileNotFoundError(f"{name} has not been published in {self.folder}")
+        """The current rows of a CSV output, which has to exist and to have all its files."""
+        if not (path := self.current_path(name)):
+            raise FileNotFoundError(f"{name} has not been published in {self.folder}")
+        manifest = Manifest.read(self._files, path)
+        if manifest and (damaged := manifest.damaged_files(self._files, path)):
+            raise OSError(f"Files of {path} are missing or changed: {', '.join(damaged)}")
+        return read_csv(self.spark, path, schema)
+
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values for which a table has a partition."""
+        places = f"{self.folder}/{name}", self._pending(name)
+        entries = {entry.partition("=") for path in places for entry in self._files.names(path)}
+        return sorted(value for found, _, value in entries if found == column)
 
     def has(self, name: str) -> bool:
         """Whether a complete edition of an output lies at its fixed path."""
@@ -99,23 +133,43 @@ class Outputs:
         places = self._pending(name), f"{self.folder}/{name}"
         return next((path for path in places if self._files.exists(f"{path}/{_MARKER}")), None)
 
+    def manifest(self, name: str) -> Manifest | None:
+        """The manifest of an output's latest complete edition, if there is one."""
+        return Manifest.read(self._files, path) if (path := self.current_path(name)) else None
+
+    def _replace(self, name: str, tally: Tally, write: Callable[[DataFrame, str], None]) -> None:
+        with self._staging() as path:
+            write(tally.rows, path)
+            self._commit(name, path, **tally.result())
+
     @contextmanager
-    def replacing(self, name: str) -> Iterator[str]:
-        """Yield a new folder for Spark to write to, which becomes the output if the block ends."""
-        staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
-        try:
-            yield staging
-        except BaseException:
-            self._files.remove(staging)
-            raise
-        self._files.touch(f"{staging}/{_MARKER}")
-        made = set(self._files.names(staging))
-        self._put_pending_in_place(name)
-        self._files.move(staging, self._pending(name))
+    def _staging(self) -> Iterator[str]:
+        with self._files.temporary_folder(f"{self.folder}/_staging") as folder:
+            yield f"{folder}/edition"
+
+    def _commit(self, name: str, staged: str, **contents: object) -> None:
+        self._files.touch(f"{staged}/{_MARKER}")
+        manifest = Manifest(self._run, _now(), self._files.sizes(staged), **contents)
+        manifest.write(self._files, staged)
         self._put_pending_in_place(name)
-        self._made[name] = made
+        chosen = self._edition_with(name, manifest.digest) or staged
+        if chosen != f"{self.folder}/{name}":
+            self._files.move(chosen, self._pending(name))
+            self._put_pending_in_place(name)
         _log.info("Stored %s/%s", self.folder, name)
 
+    def _edition_with(self, name: str, digest: str | None) -> str | None:
+        """The folder of an intact edition with this digest, be it current or superseded."""
+        if digest is None:
+            return None
+        shelf = f"{self.folder}/_superseded/{name}"
+        shelved = [f"{shelf}/{entry}" for entry in self._files.names(shelf) if digest in entry]
+        for path in (f"{self.folder}/{name}", *shelved):
+            found = Manifest.read(self._files, path)
+            if found and found.digest == digest and not found.damaged_files(self._files, path):
+                return path
+        return None
+
     def _pending(self, name: str) -> str:
         return f"{self.folder}/_pending/{name}"
 
@@ -124,18 +178,23 @@ class Outputs:
         if not self._files.exists(pending):
             return
         if self._files.exists(fixed):
-            entries = set(self._files.names(fixed))
-            edition = set(filter(_EDITION_FILE.fullmatch, entries))
+            old, entries = Manifest.read(self._files, fixed), set(self._files.names(fixed))
+            edition = {MANIFEST, *old.files} if old else set(filter(_SPARK_FILE.fullmatch, entries))
             for foreign in entries - edition:
                 self._files.move(f"{fixed}/{foreign}", f"{pending}/{foreign}")
-            if edition == self._made.get(name):
+            if old and old.run == self._run:
                 self._files.remove(fixed)
             else:
-                moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-                self._files.move(fixed, f"{self.folder}/_superseded/{name}/{moment}")
+                label = f"{_now()}-{old.digest}" if old and old.digest else _now()
+                self._files.move(fixed, f"{self.folder}/_superseded/{name}/{label}")
+                _log.info("Set an earlier run's edition of %s aside under _superseded", name)
         self._files.move(pending, fixed)
 
-    def _read_parquet(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _read_parquet(self, names: list[str], schema: StructType) -> DataFrame:
+        if paths := list(filter(None, map(self.current_path, names))):
+            return self.spark.read.schema(schema).parquet(*paths)
+        return no_rows(self.spark, schema)
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

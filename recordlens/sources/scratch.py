@@ -14,6 +14,8 @@ from recordlens.sources.files import Files
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# With a file open for each pile, a task need not sort its rows first.
+_WRITE_PILES_TOGETHER = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +55,18 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, [partial(checkpoint, rows) for rows in tables])
 
 
+def checkpoint_apart(rows: DataFrame, flag: str) -> list[DataFrame]:
+    """``checkpoint`` in one pass the rows whose ``flag`` is true, and those where it is false."""
+    spark, schema = rows.sparkSession, rows.drop(flag).schema
+    path = fresh_folder(spark, "step")
+    with session_settings(spark, _WRITE_PILES_TOGETHER):
+        rows.write.parquet(path, partitionBy=flag)
+    files = Files(spark, path)
+    files.remove_at_exit(path)
+    piles = ([f"{path}/{flag}={value}"] for value in ("true", "false"))
+    return [spark.read.schema(schema).parquet(*filter(files.exists, pile)) for pile in piles]
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like ``checkpoint``, whose tables are removed at the end of the block.

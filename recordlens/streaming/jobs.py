@@ -18,6 +18,7 @@ from recordlens.sources.outputs import Outputs
 from recordlens.sources.replies import parse_replies
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
 from recordlens.sources.tables import read_table, stream_table
+from recordlens.sources.upserts import by_day, by_hash
 from recordlens.streaming.copies import thin_copies
 from recordlens.streaming.sinks import CATCH_UP, Pace, append_once, keep_current
 
@@ -79,12 +80,14 @@ def stream_ads_per_town(
             F.max("year").alias("last_year"),
         )
     )
+    outputs, name = Outputs(spark, output_dir), "town_ad_totals"
     stored = keep_current(
-        Outputs(spark, output_dir),
+        outputs,
         pace,
-        "town_ad_totals",
+        name,
         totals,
         lambda rows: _latest(rows, ["town_key"], count="number"),
+        by_hash(outputs, name, "town_key"),
     )
     return for_every_town(read_table(spark, input_dir, "towns"), stored)
 
@@ -104,12 +107,14 @@ def stream_top_title_per_town(
         Per ``city``, the ``job_title`` and its count ``n``, as in ``top_title_per_town``.
     """
     ads = stream_table(spark, input_dir, "ads", pace.files_per_batch)
+    outputs, name = Outputs(spark, output_dir), "town_leaders"
     stored = keep_current(
-        Outputs(spark, output_dir),
+        outputs,
         pace,
-        "town_leaders",
+        name,
         title_counts(ads, study),
         lambda rows: leaders(rows, ["town_key"], "job_title"),
+        by_hash(outputs, name, "town_key"),
     )
     return for_every_town(read_table(spark, input_dir, "towns"), stored)
 
@@ -170,6 +175,7 @@ def stream_geocoder_outcomes(
         "hourly_replies",
         totals,
         lambda rows: _latest(rows, ["hour_start", "status"], count="replies"),
+        by_day("hour_start"),
     )
 
 

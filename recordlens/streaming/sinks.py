@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordlens.session import session_settings
 from recordlens.sources.outputs import Outputs, batch_of, no_rows
 from recordlens.sources.scratch import temporary_tables
+from recordlens.sources.upserts import PARTITION, upsert
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -61,20 +62,19 @@ def append_once(
 
 
 def keep_current(
-    outputs: Outputs, pace: Pace, name: str, totals: DataFrame, resolve: Step
+    outputs: Outputs, pace: Pace, name: str, totals: DataFrame, resolve: Step, partition: Column
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table after each batch.
 
-    ``resolve`` reduces the stored rows and the changed ones, appended, to the table's new contents.
-    The changes are totals, not increments, so a batch that is replayed does no harm.
+    The changes are totals, not increments, so a batch that is replayed does no harm. See ``upsert``
+    for ``resolve`` and ``partition``.
     """
 
-    def upsert(changes: DataFrame, _batch_id: int) -> None:
-        stored = outputs.read_table(name, totals.schema)
-        outputs.replace_table(name, resolve(stored.unionByName(changes)))
+    def merge(changes: DataFrame, _batch_id: int) -> None:
+        upsert(outputs, name, changes, resolve, partition)
 
-    _run(outputs, pace, name, totals.writeStream.outputMode("update").foreachBatch(upsert))
-    return outputs.read_table(name, totals.schema)
+    _run(outputs, pace, name, totals.writeStream.outputMode("update").foreachBatch(merge))
+    return outputs.read_partitions(name, totals.schema, PARTITION)
 
 
 def _run(outputs: Outputs, pace: Pace, name: str, writer: DataStreamWriter) -> None:

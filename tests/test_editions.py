@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
@@ -70,7 +71,11 @@ def test_republishing_reports_the_changes_and_leaves_one_edition(spark, inputs,
     folder = tmp_path / "out"
     assert_same_rows(update_and_republish(spark, inputs, folder), expected)
     assert not list(folder.glob("_*/**/part-*"))
+    (folder / "ad_points" / "note.txt").write_text("mine")
+    files = set(filter(Path.is_file, folder.rglob("*")))
     assert_same_rows(update_and_republish(spark, inputs, folder), expected)
+    assert not list(folder.glob("_*/**/part-*"))
+    assert set(filter(Path.is_file, folder.rglob("*"))) == files
 
     assert [len(plain_rows(folder / name)) for name, *_ in expected] == [3, 3, 3, 4, 1]
     assert len({row["row_id"] for row in plain_rows(folder / "ad_points")}) == 4

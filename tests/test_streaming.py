@@ -49,6 +49,22 @@ def test_many_batches_leave_one_copy_of_the_totals_and_their_state_on_disk(spark
     for row_id in range(4):
         add_rows(inputs, "ads", [{"row_id": row_id, "city": "Aton", "state": "MA"}])
     jobs.stream_ads_per_town(spark.newSession(), folder, outputs, pace=Pace(files_per_batch=1))
-    assert [file.parent.name for file in outputs.rglob("_SUCCESS")] == ["town_ad_totals"]
+    assert [file.parents[1].name for file in outputs.rglob("_SUCCESS")] == ["town_ad_totals"]
     assert_same_rows(spark.read.parquet(f"{outputs}/town_ad_totals").select("number"), [[4]])
     assert list(outputs.glob("checkpoints/*/state/**/*.changelog"))
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(jobs.stream_ads_per_town, "town_ad_totals"), (jobs.stream_top_title_per_town, "town_leaders")],
+)
+def test_a_batch_rewrites_only_the_partition_that_it_changes(spark, tmp_path, job, name):
+    inputs, outputs = tmp_path / "in", tmp_path / "out"
+    ads = [{"row_id": n, "city": f"T{n}", "state": "MA", "job_title": "Tailor"} for n in range(99)]
+    job(spark, make_inputs(inputs, ads=ads), outputs)
+    before = set(outputs.glob(f"{name}/*/*.parquet"))
+    add_rows(inputs, "ads", [{**ads[0], "row_id": 99}])
+    job(spark, str(inputs), outputs)
+    after = set(outputs.glob(f"{name}/*/*.parquet"))
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    assert spark.read.parquet(f"{outputs}/{name}").count() == 99
