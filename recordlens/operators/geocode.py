@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
-from recordlens.operators.joins import salted_enrich
+from recordlens.operators.joins import bucketed_enrich, salted_enrich
 from recordlens.operators.summaries import row_count
+from recordlens.sources.buckets import is_bucketed
 
 
 def known_positions(gazetteer: DataFrame) -> DataFrame:
@@ -36,13 +37,15 @@ def geocode(
     """Append ``<prefix>lon`` and ``<prefix>lat`` from ``known_positions``, null on a miss.
 
     Case and spacing of the address don't matter, and no row is added or lost. ``counts`` of the
-    rows per address key spare the pass that finds the hot addresses.
+    rows per address key spare the pass that finds the hot addresses. Positions that are stored in
+    buckets stay there.
     """
     table = positions.select("address_key", "lon", "lat").toDF(
         "_address", f"{prefix}lon", f"{prefix}lat"
     )
     keyed = rows.withColumn("_address", text_key(address))
-    return salted_enrich(keyed, table, "_address", counts=counts).drop("_address")
+    look_up = bucketed_enrich if is_bucketed(positions, "address_key") else salted_enrich
+    return look_up(keyed, table, "_address", counts=counts).drop("_address")
 
 
 def address_counts(rows: DataFrame, address: Column | str, weight: str | None = None) -> DataFrame:

@@ -13,12 +13,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordlens.operators.bloom import BloomFilter
 from recordlens.operators.sizes import fits_broadcast, shuffle_partitions
 from recordlens.operators.skew import estimated_counts, hot_keys, hottest, parts_for, with_parts
 
-# A Bloom filter has so many words of 64 bits at most, which is 8 MB.
-_FILTER_WORDS = 2**20
-
 
 def join_by_key(
     left: DataFrame,
@@ -59,17 +57,11 @@ def enrich(
 def mark_possible_matches(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
-    """Add whether each row's keys may occur in a table, without shuffling the rows.
+    """Add whether each row's keys may occur in a stored table, without shuffling the rows.
 
-    False is certain. True is wrong the more often the more keys the table has, since the Bloom
-    filter that is broadcast has a fixed size.
+    False is certain. True is wrong for about one absent key in a thousand; see ``BloomFilter``.
     """
-    code = F.xxhash64(*keys)
-    word, place = F.pmod(code, F.lit(_FILTER_WORDS)), F.shiftrightunsigned(code, 58).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
-    return tested.withColumn(name, F.bit_get("_bits", place).eqNullSafe(1)).drop("_word", "_bits")
+    return BloomFilter.of(table, keys).mark(rows, keys, name)
 
 
 def salted_enrich(
@@ -98,6 +90,35 @@ def salted_enrich(
     return enrich(dealt, copied, [key, "_parts"]).drop("_parts")
 
 
+def bucketed_enrich(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    counts: DataFrame | None = None,
+    rows_per_part: int = 10_000,
+) -> DataFrame:
+    """``enrich`` from a table that is stored in buckets of a text key, and is not shuffled.
+
+    Salt would undo the buckets. So the few hot keys are looked up apart and their answers are
+    broadcast, while their rows, and those without a key, pass through any bucket unanswered.
+    """
+    hot = None if fits_broadcast(table) else hot_keys(_counts(rows, key, counts), rows_per_part)
+    if hot is None:
+        return rows.join(table, key, "left")
+    added = table.drop(key).columns
+    entries = table.select(F.col(key).alias("_asked"), F.struct(*added).alias("_answer"))
+    answers = entries.join(hot, F.col("_asked") == F.col("_hot_key"), "left_semi")
+    marked = with_parts(rows, key, hot).join(F.broadcast(answers.toDF(key, "_known")), key, "left")
+
+    is_hot = F.col("_parts") > 1
+    anywhere = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
+    dealt = marked.withColumn("_asked", F.when(is_hot, anywhere).otherwise(F.col(key)))
+    answer = F.when(is_hot, F.col("_known")).otherwise(F.col("_answer"))
+    joined = dealt.join(entries, "_asked", "left")
+    return joined.select(key, *rows.drop(key).columns, *[answer[c].alias(c) for c in added])
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

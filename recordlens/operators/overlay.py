@@ -7,37 +7,41 @@ from recordlens.functions.arrays import consecutive_pairs
 from recordlens.functions.geometry import envelope, on_edge, point, ray_crosses
 from recordlens.operators.cleaning import compute_once
 from recordlens.operators.joins import enrich
+from recordlens.operators.quadtree import CELL, CELL_GROWTH, Quadtrees, cell_of
 from recordlens.operators.rings import RING_KEY, layer_rings
+from recordlens.sources.scratch import checkpoint
 
-_CELL_GROWTH = 4.0
 _LEAST_EXTENT = 1e-9
+_CROWD = 1000
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, crowd: int | None = None) -> DataFrame:
     """Join each point with every box (``min_x`` to ``max_y``) that holds it, border included.
 
     There is a grid for every size of box, and a box is listed in the few cells that it meets in its
     own. So large boxes are not cut into countless cells, and small ones don't crowd into one.
-    """
-
-    def cell(coordinate: str) -> Column:
-        return F.floor(F.col(coordinate) / F.pow(F.lit(_CELL_GROWTH), "_grid"))
 
+    Args:
+        crowd: If given, the points must be stored. A cell that has more of them than this, and too
+            many for its share of a task, is then split by a quadtree.
+    """
     width, height = (F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in "xy")
     extent = F.greatest(width, height, F.lit(_LEAST_EXTENT))
-    sized = boxes.withColumn("_grid", F.rint(F.log(_CELL_GROWTH, extent)).cast("int"))
+    sized = boxes.withColumn("_grid", F.rint(F.log(CELL_GROWTH, extent)).cast("long"))
     listed = sized.withColumn(
-        "_column", F.explode(F.sequence(cell("min_x"), cell("max_x")))
-    ).withColumn("_row", F.explode(F.sequence(cell("min_y"), cell("max_y"))))
+        "_column", F.explode(F.sequence(cell_of("min_x"), cell_of("max_x")))
+    ).withColumn("_row", F.explode(F.sequence(cell_of("min_y"), cell_of("max_y"))))
 
-    probes = (
-        points.withColumn("_grids", sized.agg(F.collect_set("_grid")).scalar())
-        .select(*points.columns, F.explode_outer("_grids").alias("_grid"))
-        .withColumns({"_column": cell("x"), "_row": cell("y")})
+    # Floating point numbers allow for a few hundred grids.
+    grids = sorted(sized.agg(F.collect_set("_grid")).first()[0])
+    probes = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<long>"))).withColumns(
+        {"_column": cell_of("x"), "_row": cell_of("y")}
     )
+    key = CELL
+    if crowd and (trees := Quadtrees.grow(points, grids, crowd)):
+        probes, listed, key = trees.place_points(probes), trees.place_boxes(listed), [*CELL, "_part"]
     within_x, within_y = (F.col(a).between(F.col(f"min_{a}"), F.col(f"max_{a}")) for a in "xy")
-    cell_key = ["_grid", "_column", "_row"]
-    return probes.join(listed.hint("merge"), cell_key).where(within_x & within_y).drop(*cell_key)
+    return probes.join(listed.hint("merge"), key).where(within_x & within_y).drop(*key)
 
 
 def locate_points(points: DataFrame, key: str, layer: DataFrame, name: str) -> DataFrame:
@@ -55,7 +59,8 @@ def locate_points(points: DataFrame, key: str, layer: DataFrame, name: str) -> D
     rings = compute_once(
         layer_rings(layer, name), **envelope(F.col("points")), band_height=_band_height("points")
     )
-    candidates = points_in_boxes(points.select(key, "x", "y"), rings.drop("points")).select(
+    points = checkpoint(points)
+    candidates = points_in_boxes(points.select(key, "x", "y"), rings.drop("points"), _CROWD).select(
         key, point("x", "y").alias("spot"), *RING_KEY, band(F.col("y")).alias("band")
     )
     bands_met = F.sequence(band(F.col("a.y")), band(F.col("b.y")))

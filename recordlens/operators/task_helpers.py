@@ -3,12 +3,13 @@
 import heapq
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # This module travels with the tasks, so that executors need not have the package installed.
@@ -80,3 +81,53 @@ def border_weights(xs: list[float], ys: list[float], smoothing: float) -> list[f
                 current[neighbour] = entry(neighbour)
                 heapq.heappush(queue, current[neighbour])
     return weights
+
+
+def sketch_batches(batches: Iterator[pa.RecordBatch], rank_error: float) -> Iterator[pa.RecordBatch]:
+    """Sketch each group of some rows, which are the group's columns, ``_value`` and ``_weight``."""
+    while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+        rows = pa.Table.from_batches(chunk)
+        group = rows.column_names[:-2]
+        usable = rows.filter(pc.and_(pc.is_finite(rows["_value"]), pc.greater(rows["_weight"], 0)))
+        gathered = usable.group_by(group, use_threads=False).aggregate(
+            [("_weight", "sum"), ("_value", "list"), ("_weight", "list")]
+        )
+        for batch in gathered.to_batches():
+            values, weights = batch["_value_list"], batch["_weight_list"]
+            lengths = values.value_lengths().to_numpy()
+            exact = {
+                "n": batch["_weight_sum"],
+                "error": np.zeros(len(batch), np.int64),
+                "points": _point_lists(values.flatten(), weights.flatten(), lengths),
+            }
+            sketches = pa.record_batch({name: batch[name] for name in group} | exact)
+            yield from thin_sketches([sketches], rank_error)
+
+
+def thin_sketches(batches: Iterable[pa.RecordBatch], rank_error: float) -> Iterator[pa.RecordBatch]:
+    """Sort and thin each sketch's ``points``, at half of the ``error`` that it can still afford."""
+    for batch in filter(len, batches):
+        errors = batch["error"].to_numpy()
+        affordable = (rank_error * batch["n"].to_numpy()).astype(np.int64) - errors
+        leeways = np.maximum(affordable, 0) // 2
+        values, weights, added = zip(*map(_thinned, batch["points"], leeways))
+        points = _point_lists(np.concatenate(values), np.concatenate(weights), map(len, values))
+        kept = batch.drop_columns(["error", "points"])
+        yield kept.append_column("error", pa.array(errors + added)).append_column("points", points)
+
+
+def _thinned(points: pa.ListScalar, leeway: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Round the running weight to steps. Returns what keeps a weight, and the greatest change."""
+    all_values, all_weights = (column.to_numpy() for column in points.values.flatten())
+    order = np.argsort(all_values, kind="stable")
+    is_last = np.append(all_values[order[1:]] != all_values[order[:-1]], True)
+    values, so_far = all_values[order][is_last], np.cumsum(all_weights[order])[is_last]
+    rounded = np.minimum(so_far + leeway - (so_far + leeway) % (2 * leeway + 1), so_far[-1])
+    rounded[-1] = so_far[-1]
+    weights = np.diff(rounded, prepend=0)
+    return values[weights > 0], weights[weights > 0], np.abs(rounded - so_far).max()
+
+
+def _point_lists(values: Sequence, weights: Sequence, lengths: Iterable[int]) -> pa.ListArray:
+    points = pa.StructArray.from_arrays([values, weights], ["value", "weight"])
+    return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), points)
