@@ -8,7 +8,6 @@ usable ones the westernmost counts. So a lookup never adds or loses a row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import known_positions
 from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.geocoding import upkeep
 from recordlens.plans.geocoding.addresses import (
@@ -18,6 +17,7 @@ from recordlens.plans.geocoding.addresses import (
     nudged_apart,
 )
 from recordlens.plans.geocoding.free_text import best_entries
+from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.maps.points import POINT_LAYERS
 from recordlens.settings import DEFAULT_STUDY, Study
@@ -34,8 +34,8 @@ def geocode_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
         ``row_id``, the ``location`` made of whichever of address, city and state the ad has, and
         its ``lon`` and ``lat``, which are null if the gazetteer lacks it.
     """
-    ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
-    return at_address(ads, known_positions(gazetteer))
+    ads = read_table(spark, input_dir, "ads")
+    return at_address(ads, read_positions(spark, input_dir))
 
 
 def geocode_with_fallback(
@@ -49,8 +49,8 @@ def geocode_with_fallback(
         ``row_id``, ``lon``, ``lat`` and the ``level`` at which they were found: ``address``,
         ``street``, ``town`` or ``none``.
     """
-    ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
-    return as_near_as_known(ads, ["row_id"], known_positions(gazetteer), study)
+    ads = read_table(spark, input_dir, "ads")
+    return as_near_as_known(ads, ["row_id"], read_positions(spark, input_dir), study)
 
 
 def geocode_free_text(
@@ -71,7 +71,7 @@ def geocode_free_text(
     parts = ["address", "city", "state"]
     mentions = ads.select(parts).union(listings.select("street_address", "city", "state"))
     addresses = mentions.groupBy(parts).agg(F.count("*").alias("mentions"))
-    return best_entries(addresses, known_positions(gazetteer), study)
+    return best_entries(addresses, read_positions(spark, input_dir), study)
 
 
 def jitter_coordinates(
@@ -85,8 +85,8 @@ def jitter_coordinates(
         Per ad with a position: ``row_id``, ``lon`` and ``lat``, the most that each may move
         (``lon_amount``, ``lat_amount``), and ``new_lon`` and ``new_lat``.
     """
-    ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
-    return nudged_apart(ads, known_positions(gazetteer), study)
+    ads = read_table(spark, input_dir, "ads")
+    return nudged_apart(ads, read_positions(spark, input_dir), study)
 
 
 def geocode_outliers(spark: SparkSession, input_dir: str, limit_km: float = 5.0) -> DataFrame:
@@ -96,8 +96,8 @@ def geocode_outliers(spark: SparkSession, input_dir: str, limit_km: float = 5.0)
         Each ``street_address``, ``city`` and ``state`` over ``limit_km`` from the town's position,
         with its number of ``entries`` and the great-circle ``distance_km``.
     """
-    listings, gazetteer = read_tables(spark, input_dir, "listings", "gazetteer")
-    return far_from_town(listings, known_positions(gazetteer), limit_km)
+    listings = read_table(spark, input_dir, "listings")
+    return far_from_town(listings, read_positions(spark, input_dir), limit_km)
 
 
 def geocode_backlog(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -124,10 +124,10 @@ def gazetteer_upsert(
         Per ``address_key``, its ``lon`` and ``lat``, the ``reply_id`` that they came from, and the
         ``action`` compared with the input gazetteer: ``kept``, ``updated`` or ``inserted``.
     """
-    gazetteer, log = read_tables(spark, input_dir, "gazetteer", "geocoder_replies")
+    log = read_table(spark, input_dir, "geocoder_replies")
     outputs = Outputs(spark, output_dir)
     replies = checkpoint(parse_replies(over_all_cores(log)))
-    entries = upkeep.gazetteer_entries(known_positions(gazetteer), replies)
+    entries = upkeep.gazetteer_entries(read_positions(spark, input_dir), replies)
     stored = outputs.replace_tables(
         gazetteer=upkeep.upsert_entries(outputs.read_table("gazetteer", entries.schema), entries),
         rejected_replies=replies.where(~F.col("good")).select(*log.columns, "status").distinct(),

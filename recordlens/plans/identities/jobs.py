@@ -1,15 +1,18 @@
 """Jobs on person labels.
 
 A person has one label in ``name_id``, and an ad lists the labels of all its advertisers. Labels are
-compared as exact text. Every job sees the ads as the hand-made ``name_fixes`` correct them.
+compared as exact text. Every job sees the ads' labels as the hand-made ``name_fixes`` correct them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlens.operators.sizes import over_all_cores
+from recordlens.plans.identities.advertisers import individuals
 from recordlens.plans.identities.careers import careers, timelines
 from recordlens.plans.identities.families import sibling_businesses
 from recordlens.plans.identities.links import (
     correct_labels,
+    fix_outcomes,
     label_coverage,
     link_people_to_ads,
     near_misses,
@@ -39,6 +42,17 @@ def apply_name_fixes(
     return stored.select("row_id", "name", "old_name_id", "name_id", "fix_id")
 
 
+def audit_name_fixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell what each hand-made correction does, so that misspelt and outdated ones come to light.
+
+    Returns:
+        Each ``fix_id``, ``name`` and ``name_id``; the ``status``: ``incomplete``, ``overruled`` by
+        a later fix, ``unmatched`` by any ad, ``needless`` or ``applied``; the ``ads`` whose label
+        it decides; and how many of those it has ``changed``.
+    """
+    return fix_outcomes(*read_tables(spark, input_dir, "ads", "name_fixes"))
+
+
 def linked_records(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Link every researched person to their ads, after filling dates and correcting identities.
 
@@ -48,7 +62,7 @@ def linked_records(spark: SparkSession, input_dir: str, study: Study = DEFAULT_S
         with null ad columns, whereas ads without a person are left out.
     """
     people = fill_ad_dates(read_table(spark, input_dir, "people"), study)
-    return link_people_to_ads(people, read_corrected_ads(spark, input_dir))
+    return link_people_to_ads(people, *read_tables(spark, input_dir, "ads", "name_fixes"))
 
 
 def link_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,6 +87,22 @@ def near_miss_name_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_misses(link_coverage(spark, input_dir))
 
 
+def identify_advertisers(
+    spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Work out which names in the ads are one individual, across styles, partnerships and moves.
+
+    This does for unlabelled sheets what researchers do by hand. It goes by the names, trades and
+    towns alone, so neither the labels nor the order of the rows have any bearing.
+
+    Returns:
+        Per ``row_id`` and ``position`` in its list of names, that ``name`` and its ``person``: a
+        description that is equal exactly for the names that are judged to be one individual.
+    """
+    ads = read_table(spark, input_dir, "ads").select("row_id", "name", "job_title", "city")
+    return individuals(over_all_cores(ads), study)
+
+
 def life_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stack the dates of people and the years of ads into one ordered timeline per label.
 
@@ -80,7 +110,8 @@ def life_events(spark: SparkSession, input_dir: str) -> DataFrame:
         Each distinct ``name_id``, ``event`` (birth, marriage, ad or death) and ``date_text``, with
         its ``event_date``. ``seq`` numbers a label's events by date, the unreadable ones last.
     """
-    return timelines(read_table(spark, input_dir, "people"), read_corrected_ads(spark, input_dir))
+    people = read_table(spark, input_dir, "people")
+    return timelines(people, read_corrected_ads(spark, input_dir, "year"))
 
 
 def advertiser_careers(
@@ -92,7 +123,7 @@ def advertiser_careers(
         Per ``name_id``, its ``ads``, ``first_year`` and ``last_year``, its distinct ``places``
         (town and state), and its ``moves``: how often an ad has another place than the one before.
     """
-    return careers(read_corrected_ads(spark, input_dir), study)
+    return careers(read_corrected_ads(spark, input_dir, "row_id", "year", "city", "state"), study)
 
 
 def partner_networks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,7 +135,7 @@ def partner_networks(spark: SparkSession, input_dir: str) -> DataFrame:
         Per ``name_id``, its number of ``partners``, its ``network`` as named by the first label in
         it, and the ``network_size``.
     """
-    return business_networks(read_corrected_ads(spark, input_dir))
+    return business_networks(read_corrected_ads(spark, input_dir, "row_id"))
 
 
 def family_businesses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,7 +148,7 @@ def family_businesses(spark: SparkSession, input_dir: str) -> DataFrame:
         ``joint_ads`` that name at least two of them.
     """
     people = read_table(spark, input_dir, "people")
-    return sibling_businesses(people, read_corrected_ads(spark, input_dir))
+    return sibling_businesses(people, read_corrected_ads(spark, input_dir, "row_id"))
 
 
 def directory_turnover(spark: SparkSession, input_dir: str) -> DataFrame:

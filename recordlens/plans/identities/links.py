@@ -1,57 +1,96 @@
 """Linking researched people to ads through the labels in ``name_id``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces, pieces
+from recordlens.operators.bloom import BloomFilter
+from recordlens.operators.heavy_hitters import HeavyHitters
 from recordlens.operators.joins import (
     enrich,
+    join_by_key,
     mark_possible_matches,
-    salted_enrich,
     salted_join,
     suffix_shared_columns,
 )
-from recordlens.operators.sizes import fits_broadcast
+from recordlens.operators.patches import with_patches
 from recordlens.operators.spelling import one_edit_join
+from recordlens.sources.scratch import checkpoint
 
 
-def correct_labels(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
-    """Give each ad the ``name_id`` of the latest fix for its whole name, if there is one.
-
-    ``old_name_id`` and the winning ``fix_id`` are appended, so every change can be traced.
-    """
-    latest = (
+def latest_fixes(name_fixes: DataFrame) -> DataFrame:
+    """Per ``name``, the ``fixed_id`` that its latest complete fix gives, and that ``fix_id``."""
+    return (
         name_fixes.dropna(subset=["name", "name_id"])
         .groupBy("name")
         .agg(F.max_by("name_id", "fix_id").alias("fixed_id"), F.max("fix_id").alias("fix_id"))
     )
-    if fits_broadcast(latest):
-        fixed = enrich(ads, latest, "name")
-    else:
-        # Ads are wide and few are ever corrected, so the others are kept out of the shuffle.
-        marked = mark_possible_matches(ads, latest, ["name"], "is_named")
-        named = salted_enrich(marked.where("is_named"), latest, "name", spread_by=["row_id"])
-        fixed = named.unionByName(marked.where("NOT is_named"), allowMissingColumns=True)
-    corrected = fixed.withColumns(
+
+
+def correct_labels(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
+    """Give each ad the ``name_id`` of the latest fix for its whole name, if there is one.
+
+    ``old_name_id`` and the winning ``fix_id`` are appended, so every change can be traced. Where
+    the fixes outgrow a broadcast the ads are stored, so give only the columns that are needed.
+    """
+    corrected = with_patches(ads, latest_fixes(name_fixes), "name").withColumns(
         {"old_name_id": F.col("name_id"), "name_id": F.coalesce("fixed_id", "name_id")}
     )
     return corrected.select(*ads.columns, "old_name_id", "fix_id")
 
 
+def fix_outcomes(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
+    """Each fix with its ``status``, the ``ads`` that it decides, and how many it has ``changed``."""
+    latest = checkpoint(latest_fixes(name_fixes))
+    named = mark_possible_matches(ads, latest, ["name"], "is_named").where("is_named")
+    cells = join_by_key(named.groupBy("name", "name_id").count(), latest, "name")
+    is_changed = ~F.col("name_id").eqNullSafe(F.col("fixed_id"))
+    effects = cells.groupBy("fix_id").agg(
+        F.sum("count").alias("ads"), F.sum(F.when(is_changed, F.col("count"))).alias("changed")
+    )
+    winners = enrich(latest.select("fix_id", "fixed_id"), effects, "fix_id")
+    status = (
+        F.when(F.isnull("name") | F.isnull("name_id"), "incomplete")
+        .when(F.isnull("fixed_id"), "overruled")
+        .when(F.isnull("ads"), "unmatched")
+        .when(F.isnull("changed"), "needless")
+        .otherwise("applied")
+    )
+    judged = enrich(name_fixes, winners, "fix_id").withColumn("status", status)
+    return judged.select(*name_fixes.columns, "status", "ads", "changed").fillna(0)
+
+
 def ads_by_label(ads: DataFrame) -> DataFrame:
     """Each ad once for every different, non-empty label that it has."""
     return ads.withColumn("name_id", F.explode(distinct_pieces("name_id")))
 
 
-def link_people_to_ads(people: DataFrame, ads: DataFrame) -> DataFrame:
-    """One row per person and mention of their label in an ad, or one without an ad.
+def link_people_to_ads(people: DataFrame, ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
+    """One row per person and mention of their label in a corrected ad, or one without an ad.
 
     Columns that both sheets have end in ``_x`` for the person and in ``_y`` for the ad.
+
+    The people's labels make a Bloom filter. One scan of the ads then applies the fixes and drops
+    the mentions of those who were never researched. Both passes sketch their hot labels on the way.
     """
-    people, ads = suffix_shared_columns(people, ads, "name_id")
-    mentions = ads.withColumn("name_id", F.explode(pieces("name_id")))
-    linked = salted_join(people, mentions, "name_id", "left")
-    return linked.select(*people.columns, *ads.drop("name_id").columns)
+    of_people, of_ads = HeavyHitters(people, "name_id"), HeavyHitters(ads, "name_id")
+    labels = of_people.watch(people.select("name_id"))
+    researched = BloomFilter.of(labels, ["name_id"], people.count()).stored()
+
+    def as_mentions(fixed: DataFrame, is_settled: Column) -> DataFrame:
+        split = F.when(is_settled, pieces(F.coalesce("fixed_id", "name_id")))
+        mentions = fixed.withColumn("name_id", F.explode(split.otherwise(F.array("name_id"))))
+        marked = researched.mark(mentions, ["name_id"], "is_wanted")
+        wanted = marked.where(F.col("is_wanted") | ~is_settled).drop("is_wanted")
+        return of_ads.watch(wanted, is_settled)
+
+    mentions = with_patches(ads, latest_fixes(name_fixes), "name", as_mentions).select(ads.columns)
+    counts = {"right_counts": of_ads.counts()}
+    if researched.blocks is not None:
+        counts["left_counts"] = of_people.counts()
+    people, mentions = suffix_shared_columns(people, mentions, "name_id")
+    linked = salted_join(people, mentions, "name_id", "left", **counts)
+    return linked.select(*people.columns, *mentions.drop("name_id").columns)
 
 
 def label_coverage(people: DataFrame, ads: DataFrame) -> DataFrame:
@@ -73,10 +112,11 @@ def label_coverage(people: DataFrame, ads: DataFrame) -> DataFrame:
 
 def near_misses(coverage: DataFrame) -> DataFrame:
     """Pairs of an unlinked person label and an unlinked ad label that are one slip apart."""
-    persons = coverage.where(F.col("status") == "person_only").select(
+    unlinked = checkpoint(coverage.where(F.col("status") != "linked"))
+    persons = unlinked.where(F.col("status") == "person_only").select(
         F.col("name_id").alias("person_name_id"), "persons"
     )
-    advertisers = coverage.where(F.col("status") == "ad_only").select(
+    advertisers = unlinked.where(F.col("status") == "ad_only").select(
         F.col("name_id").alias("ad_name_id"), "ads"
     )
     pairs = one_edit_join(persons, "person_name_id", advertisers, "ad_name_id")

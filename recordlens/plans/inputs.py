@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.geocode import known_positions
+from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.identities.links import correct_labels
 from recordlens.plans.maps.listings import combined_listings
 from recordlens.settings import Study
@@ -51,7 +51,7 @@ class Inputs:
     def positions(self) -> DataFrame:
         """The ``known_positions`` that addresses are looked up in."""
         if self.stored_positions is None:
-            return known_positions(self.read("gazetteer"))
+            return read_positions(self.spark, self.folder)
         return self.stored_positions
 
     def with_stored_positions(self) -> Self:
@@ -61,10 +61,11 @@ class Inputs:
         return self
 
 
-def read_corrected_ads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ads, with their labels as the hand-made fixes correct them."""
+def read_corrected_ads(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
+    """Each ad's ``name_id`` as the hand-made fixes correct it, and some further columns."""
     ads, name_fixes = read_tables(spark, input_dir, "ads", "name_fixes")
-    return correct_labels(ads, name_fixes).select(ads.columns)
+    needed = ads.select(*dict.fromkeys(["name", "name_id", *columns]))
+    return correct_labels(needed, name_fixes).select("name_id", *columns)
 
 
 def read_state(spark: SparkSession, input_dir: str, study: Study) -> tuple[DataFrame, DataFrame]:

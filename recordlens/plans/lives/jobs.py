@@ -7,12 +7,20 @@ are kept, since they are findings too; ``people_date_audit`` lists the dates beh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlens.operators.geocode import known_positions
+from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.inputs import read_corrected_ads
-from recordlens.plans.lives import dates, moves, statistics, working_years
-from recordlens.plans.lives.ages import ad_ages, ages_and_weddings, event_order, first_marriage_ages
+from recordlens.plans.lives import dates, moves, statistics, survival, working_years
+from recordlens.plans.lives.ages import (
+    ad_ages,
+    ages_and_weddings,
+    event_order,
+    fill_ad_dates,
+    first_marriage_ages,
+)
+from recordlens.plans.sheets.merging import merged_persons
 from recordlens.settings import DEFAULT_STUDY, Study
-from recordlens.sources.tables import read_table, read_tables
+from recordlens.sources.outputs import Outputs
+from recordlens.sources.tables import read_table
 
 
 def parse_partial_dates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,7 +134,8 @@ def age_quantiles_approx(
     """Estimate the quartiles and medians of the three age measures, for a sheet of any size.
 
     An estimate is off by a thousandth of the ranks at most. In return, a common name's dates are
-    merged into about a thousand before they are paired, however many persons bear it.
+    merged into about a thousand before they are paired, however many persons bear it, and the
+    measures are sketched where they are computed instead of being sorted.
 
     Returns:
         Nine rows of ``measure``, ``percent``, the number of values ``n``, and the ``estimate``.
@@ -135,6 +144,24 @@ def age_quantiles_approx(
     return statistics.quartiles(ages, weddings)
 
 
+def age_quartiles_by_decade_approx(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Estimate the quartiles of age at first ad in each decade, and by merging those, in all.
+
+    The sketches are stored as ``age_sketches``. They answer for any other quantile or span of
+    decades, and merge with those of other sheets. An estimate is off by a thousandth of the ranks
+    at most.
+
+    Returns:
+        Per ``decade`` of the first ad, and under null for all: the number of ages ``n``, and the
+        estimates ``p25``, ``p50`` and ``p75``.
+    """
+    sketches = statistics.age_sketches(ages_at_ad(spark, input_dir, study))
+    stored = Outputs(spark, output_dir).replace_table("age_sketches", sketches)
+    return statistics.quartiles_by_decade(stored)
+
+
 def marriage_order_by_decade(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -148,6 +175,21 @@ def marriage_order_by_decade(
     return statistics.order_by_decade(ages, weddings)
 
 
+def time_to_marriage(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Estimate by decade how long advertisers stayed single after their first ad.
+
+    Unlike the other marriage figures this counts those who never married, up to their death. The
+    persons are those of ``merge_people``. Whoever married before the first ad is left out.
+
+    Returns:
+        Per ``decade`` of the first ad and number of ``days`` after which anyone's single life
+        ended: the persons still ``at_risk`` then, how many ``married`` and ``died_single`` that
+        day, and the estimated share that is ``still_single`` after it.
+    """
+    persons = fill_ad_dates(merged_persons(read_table(spark, input_dir, "people")), study)
+    return survival.share_still_single(survival.single_spells(persons))
+
+
 def ages_by_title(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Compare age at first ad between trades, by linking people to the titles in their ads.
 
@@ -157,7 +199,8 @@ def ages_by_title(spark: SparkSession, input_dir: str, study: Study = DEFAULT_ST
         Per ``job_title``, its number of ``persons``, their exact ``median_age`` and ``mean_age``.
     """
     people = read_table(spark, input_dir, "people")
-    return statistics.ages_per_title(people, read_corrected_ads(spark, input_dir), study)
+    ads = read_corrected_ads(spark, input_dir, "job_title")
+    return statistics.ages_per_title(people, ads, study)
 
 
 def ads_around_marriage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,7 +211,7 @@ def ads_around_marriage(spark: SparkSession, input_dir: str) -> DataFrame:
         ``persons`` who advertised then and their ``ads``. Negative years lie before the wedding.
     """
     people = read_table(spark, input_dir, "people")
-    return working_years.ads_by_years_married(people, read_corrected_ads(spark, input_dir))
+    return working_years.ads_by_years_married(people, read_corrected_ads(spark, input_dir, "year"))
 
 
 def implausible_links(spark: SparkSession, input_dir: str, least_age: int = 10) -> DataFrame:
@@ -181,7 +224,8 @@ def implausible_links(spark: SparkSession, input_dir: str, least_age: int = 10)
         the ``problem``: ``too_young`` or ``after_death``.
     """
     people = read_table(spark, input_dir, "people")
-    return working_years.ads_outside_lives(people, read_corrected_ads(spark, input_dir), least_age)
+    ads = read_corrected_ads(spark, input_dir, "row_id", "year")
+    return working_years.ads_outside_lives(people, ads, least_age)
 
 
 def migration_flows(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -194,5 +238,5 @@ def migration_flows(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
         ``persons``, their ``share`` of that leg from that origin, and the ``distance_km`` if the
         gazetteer has both places.
     """
-    people, gazetteer = read_tables(spark, input_dir, "people", "gazetteer")
-    return moves.flows(people, known_positions(gazetteer), study)
+    people = read_table(spark, input_dir, "people")
+    return moves.flows(people, read_positions(spark, input_dir), study)

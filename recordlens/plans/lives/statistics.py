@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.dates import decade
 from recordlens.operators.joins import enrich, join_by_key
+from recordlens.operators.quantile_sketch import merge_sketches, sketch_quantiles, sketch_values
 from recordlens.operators.summaries import describe, medians, value_counts
 from recordlens.plans.identities.links import ads_by_label
 from recordlens.plans.lives.ages import fill_ad_dates, with_age_at_ad
@@ -14,7 +15,9 @@ from recordlens.settings import Study
 
 _SHORT_NAMES = {"age_marriage": "marriage_age", "age_ad": "ad_age", "diff_ad_marriage": "diff"}
 _PERCENTS = (25, 50, 75)
-_RANK_ERROR = 0.001
+_QUARTILES = {f"p{percent}": percent / 100 for percent in _PERCENTS}
+# The error in rank of an estimate, and the sketch's part of it where dates are merged beforehand.
+_RANK_ERROR, _SKETCH_ERROR = 0.001, 0.0002
 
 
 def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
@@ -29,9 +32,9 @@ def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
 
 def quartiles(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     """Three rows for each of the three age measures, even for one without values."""
-    measures = three_measures(ages, weddings, _RANK_ERROR)
-    counts = value_counts(measures, "measure", "value", "copies")
-    described = describe(counts, "measure", {f"p{percent}": percent / 100 for percent in _PERCENTS})
+    measures = three_measures(ages, weddings, _RANK_ERROR - _SKETCH_ERROR)
+    sketches = sketch_values(measures, ["measure"], "value", "copies", _SKETCH_ERROR)
+    described = sketch_quantiles(sketches, ["measure"], _QUARTILES)
     rows = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -45,6 +48,19 @@ def quartiles(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     return described.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def age_sketches(ages: DataFrame) -> DataFrame:
+    """A quantile sketch of the age at first ad for each ``decade`` of that ad."""
+    dated = ages.withColumn("decade", decade(F.year("ad_date_format")))
+    return sketch_values(dated, ["decade"], "age_ad", None, _RANK_ERROR)
+
+
+def quartiles_by_decade(sketches: DataFrame) -> DataFrame:
+    """The quartiles of each of the ``age_sketches``, and under a null decade those of them all."""
+    overall = merge_sketches(sketches, [], _RANK_ERROR)
+    both = sketches.unionByName(overall, allowMissingColumns=True)
+    return sketch_quantiles(both, ["decade"], _QUARTILES)
+
+
 def order_by_decade(ages: DataFrame, weddings: DataFrame) -> DataFrame:
     """Per decade of the first ad: how often which event came first, and the median gap."""
     years = years_to_wedding(ages, weddings, "diff_ad_marriage")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from recordlens.functions.geometry import point, point_to_wkt
 from recordlens.functions.places import LON_LAT_CRS
 from recordlens.functions.text import fill_template, join_present
-from recordlens.operators.geocode import geocode_from_use, known_positions, with_position
+from recordlens.operators.geocode import geocode_from_use, with_position
 from recordlens.operators.jitter import add_noise, extent_amounts
+from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.inputs import Inputs, read_state
 from recordlens.plans.maps import layers
+from recordlens.plans.maps.districts import crowded_districts
 from recordlens.plans.maps.listings import LISTING_COLUMNS, in_both_sources
 from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palette
 from recordlens.plans.maps.points import (
@@ -31,7 +33,7 @@ from recordlens.plans.towns.trades import town_top_titles
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.scratch import checkpoint
-from recordlens.sources.tables import read_table, read_tables
+from recordlens.sources.tables import read_table
 
 
 def town_listings(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -184,6 +186,28 @@ def layer_bounds(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STU
     return layers.opening_views(in_use, weight="rows")
 
 
+def shop_districts(
+    spark: SparkSession,
+    input_dir: str,
+    study: Study = DEFAULT_STUDY,
+    radius_m: float = 50.0,
+    min_addresses: int = 5,
+) -> DataFrame:
+    """Find the districts of the street map where trades crowd together, and the lone addresses.
+
+    An address is a ``core`` if ``min_addresses``, itself included, lie within ``radius_m``. Chains
+    of near cores form a district, named by its first core. An ``edge`` is near a core, and joins
+    the first such district. Any other address stands ``alone``.
+
+    Returns:
+        Per ``address_key`` of ``town_listings`` that has a position: ``lon``, ``lat``, its number
+        of ``entries``, its ``role``, its ``district``, and the ``district_entries`` of that.
+    """
+    inputs = Inputs(spark, input_dir)
+    listings = inputs.town_listings(study)
+    return crowded_districts(listings, inputs.positions(), radius_m, min_addresses)
+
+
 def marker_tiles(
     spark: SparkSession,
     input_dir: str,
@@ -198,8 +222,8 @@ def marker_tiles(
         Per ``zoom``, ``tile_x`` and ``tile_y``: the number of ``markers``, their mean ``lon`` and
         ``lat``, and their most common trade, ``top_title``.
     """
-    ads, gazetteer = read_tables(spark, input_dir, "ads", "gazetteer")
-    return layers.tile_summaries(ads, known_positions(gazetteer), study, zooms)
+    ads = read_table(spark, input_dir, "ads")
+    return layers.tile_summaries(ads, read_positions(spark, input_dir), study, zooms)
 
 
 def escaped_popups(spark: SparkSession, input_dir: str, missing: str = "unknown") -> DataFrame:

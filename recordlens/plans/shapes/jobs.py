@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.geometry import all_points, envelope
 from recordlens.functions.projection import STATE_PLANE, LambertConic
-from recordlens.operators.geocode import known_positions
 from recordlens.operators.rings import assemble_layer, layer_vertices, shared_borders
 from recordlens.operators.simplify import simplify, simplify_and_repair
 from recordlens.operators.sizes import over_all_cores
+from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.shapes.addresses import outside_their_town, towns_at
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.csv_files import flatten_layer, restore_layer
 from recordlens.sources.geojson import parse_features
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.scratch import checkpoint
-from recordlens.sources.tables import check_tables, read_table, read_tables
+from recordlens.sources.tables import check_tables, read_table
 
 
 def load_boundaries(
@@ -123,8 +123,8 @@ def points_in_towns(
     Returns:
         Per ``address_key``, its ``x`` and ``y`` in the layer's plane, and the ``town`` or null.
     """
-    gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
-    located = towns_at(known_positions(gazetteer), towns, projection)
+    towns = read_table(spark, input_dir, "towns")
+    located = towns_at(read_positions(spark, input_dir), towns, projection)
     return located.select("address_key", "x", "y", "town")
 
 
@@ -141,8 +141,8 @@ def misplaced_addresses(
     Returns:
         ``address_key``, ``lon``, ``lat``, the ``named_town``, and the ``found_town`` or null.
     """
-    gazetteer, towns = read_tables(spark, input_dir, "gazetteer", "towns")
-    return outside_their_town(known_positions(gazetteer), towns, projection, study)
+    towns = read_table(spark, input_dir, "towns")
+    return outside_their_town(read_positions(spark, input_dir), towns, projection, study)
 
 
 def _read_towns(spark: SparkSession, input_dir: str) -> DataFrame:

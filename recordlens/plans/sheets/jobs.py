@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.cleaning import stack
+from recordlens.operators.cleaning import clean_cells, stack
+from recordlens.operators.patches import with_patches
+from recordlens.plans.geocoding.index import store_index
+from recordlens.plans.identities.links import correct_labels
+from recordlens.plans.inputs import read_corrected_ads
+from recordlens.plans.sheets.codebook import ad_breaches, person_breaches, rules_by_row
 from recordlens.plans.sheets.merging import merged_persons
 from recordlens.plans.sheets.quality import disagreements, profile_columns, without_retyped_rows
+from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.raw_files import read_raw_files
 from recordlens.sources.schemas import SHEETS
-from recordlens.sources.scratch import checkpoint
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_lines, rejected_lines
-from recordlens.sources.tables import read_table, table_path
+from recordlens.sources.tables import read_as_typed, read_table, table_path, write_table
 
 
 def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Turn CSV sheets and a GeoJSON town layer into the input tables of all other jobs.
 
     The input folder holds any of ``<table>.csv`` and ``towns.geojsonl``, as files or folders. A
-    table that already exists in the output folder is an error.
+    table that already exists in the output folder is an error. The tables are laid out as by
+    ``arrange_tables``.
 
     Returns:
         Each imported ``table`` with its ``row_count``.
@@ -28,9 +35,11 @@ def import_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
         raise FileNotFoundError(f"{input_dir} holds no sheet and no town layer")
     sizes = []
     for name, rows in tables.items():
-        rows.write.parquet(table_path(output_dir, name))
+        write_table(rows, table_path(output_dir, name), name)
         stored = read_table(spark, output_dir, name)
         sizes.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("row_count")))
+    if "gazetteer" in tables:
+        store_index(output_dir, Outputs(spark, output_dir))
     return stack(*sizes)
 
 
@@ -109,3 +118,33 @@ def merge_people(spark: SparkSession, input_dir: str) -> DataFrame:
         Per person the least ``row_id``, the number of ``merged_rows``, and the sheet's columns.
     """
     return merged_persons(read_table(spark, input_dir, "people"))
+
+
+def check_codebook(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Check ads and people against the codebook and each other, and set offending rows aside.
+
+    An ad, with its label corrected, can have ``no_ad_id``, a ``shared_ad_id`` that is no
+    directory's, or ``unpaired_names``: more or fewer labels than names. A person can have
+    ``no_name_id``, a ``shared_name_id``, a ``bad_confidence``, an ``unknown_ad``, a ``foreign_ad``
+    that does not name them, or an ``earlier_ad`` than the one that is given as their first.
+
+    Each offending row is stored once, as typed and with its ``rules``, in ``quarantined_ads`` or
+    ``quarantined_people``. The others go cleaned into ``checked_ads`` and ``checked_people``.
+
+    Returns:
+        Each ``sheet``, ``row_id`` and broken ``rule``, with the ``value`` of the cell at fault.
+    """
+    ads = read_corrected_ads(spark, input_dir, "row_id", "name", "ad_id", "year")
+    people = read_table(spark, input_dir, "people")
+    found = checkpoint_all(ad_breaches(ads, study), person_breaches(people, ads))
+    breaches, tables = dict(zip(("ads", "people"), found)), {}
+    for sheet, own in breaches.items():
+        judged = with_patches(read_as_typed(spark, input_dir, sheet), rules_by_row(own), "row_id")
+        tables[f"quarantined_{sheet}"] = judged.where(F.isnotnull("rules"))
+        tables[f"checked_{sheet}"] = clean_cells(judged.where(F.isnull("rules")).drop("rules"))
+    corrected = correct_labels(tables["checked_ads"], read_table(spark, input_dir, "name_fixes"))
+    tables["checked_ads"] = corrected.select(SHEETS["ads"].names)
+    Outputs(spark, output_dir).replace_tables(**tables)
+    return stack(*[own.select(F.lit(sheet).alias("sheet"), "*") for sheet, own in breaches.items()])

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.trades.titles import (
     spelling_variants,
     split_titles,
     titles_advertised_together,
 )
+from recordlens.plans.trades.vocabulary import SIGNIFICANT_SCORE, typical_words
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.schemas import AD_FIELDS
 from recordlens.sources.tables import read_table
@@ -44,3 +46,22 @@ def misspelt_titles(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
         ``job_title`` with its count ``n``, and the ``suggestion`` with its count ``suggestion_n``.
     """
     return spelling_variants(read_table(spark, input_dir, "ads"), study)
+
+
+def trade_vocabulary(
+    spark: SparkSession,
+    input_dir: str,
+    study: Study = DEFAULT_STUDY,
+    least_score: float = SIGNIFICANT_SCORE,
+) -> DataFrame:
+    """Show what each trade made and sold: the words that its ads use markedly more than others.
+
+    A word is a run of letters in ``additional_details``, in lower case. Only ads with both a title
+    and a word take part, and each counts a title or word once.
+
+    Returns:
+        Each such ``job_title`` and ``word``; the ads with the title (``title_ads``), with the word
+        (``word_ads``) and with both (``together``); and the log-likelihood ``score``.
+    """
+    ads = read_table(spark, input_dir, "ads").select("job_title", "additional_details")
+    return typical_words(over_all_cores(ads), study, least_score)

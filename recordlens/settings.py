@@ -34,6 +34,7 @@ class Study(JsonSettings):
         state: The state that is counted and mapped.
         directory_town: The town whose directory is mapped street by street.
         directory_title: The source shown for every directory entry.
+        directory_ad_ids: Ad labels that all entries of one directory rightly share.
         town_aliases: Old spellings of towns, each with today's spelling.
         title_spellings: Spellings of trades, each with its canonical title.
         main_titles: The trades whose rise and fall is charted.
@@ -50,6 +51,7 @@ class Study(JsonSettings):
     state: str = "MA"
     directory_town: str = "Quillbury"
     directory_title: str = "Quillbury City Directory"
+    directory_ad_ids: Sequence[str] = ("Quillbury1844",)
     town_aliases: Mapping[str, str] = field(default_factory=lambda: {"Fennelburgh": "Fennelburg"})
     title_spellings: Mapping[str, str] = field(default_factory=TITLE_SPELLINGS.copy)
     main_titles: Sequence[str] = ("Dressmaker", "Mantuamaker", "Milliner", "Tailoress")

@@ -1,18 +1,25 @@
-"""The input tables: one Parquet file or folder called ``<table>.parquet`` for each."""
+"""The input tables: one Parquet file or folder called ``<table>.parquet`` for each.
+
+The folder of ``ads`` may be partitioned by state, as ``write_table`` does it.
+"""
 
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlens.functions.text import MISSING
 from recordlens.operators.cleaning import clean_cells
 from recordlens.session import run_together
+from recordlens.sources.files import Files
 from recordlens.sources.schemas import SHEETS, TABLES, SchemaError, schema_problems
 
 # A stream works off a backlog in batches of this size, so that a failure loses only one of them.
 _BATCH_LIMIT = {"maxBytesPerTrigger": 2**40}
 
+STATE_FOLDER = "state_folder"
+
 
 def table_path(input_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -23,9 +30,10 @@ def read_table(spark: SparkSession, input_dir: str, name: str, /, **cells: str)
     """Read a table under its declared schema. Hand-typed sheets come with their cells cleaned.
 
     Keywords such as ``state="MA"`` keep only the rows with exactly that cell. Unlike a later filter
-    on the cleaned value, they reach the files, which can then skip whole row groups.
+    on the cleaned value, they reach the files, which can then skip whole row groups. If the table
+    is partitioned by state, the files of other states are not even opened.
     """
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(input_dir, name))
+    rows = read_as_typed(spark, input_dir, name, cells.get("state"))
     for column, value in cells.items():
         rows = rows.where(F.col(column).contains(value))
     if name in SHEETS:
@@ -35,6 +43,34 @@ def read_table(spark: SparkSession, input_dir: str, name: str, /, **cells: str)
     return rows
 
 
+def read_as_typed(
+    spark: SparkSession, input_dir: str, name: str, state: str | None = None
+) -> DataFrame:
+    """Read a table without cleaning it. Given a state, partitions that lack it are left out."""
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(input_dir, name))
+    if state is not None and STATE_FOLDER in rows.columns:
+        rows = rows.where(F.col(STATE_FOLDER) == state_folder(F.lit(state)))
+    return rows.drop(STATE_FOLDER)
+
+
+def state_folder(state: Column) -> Column:
+    """The partition of a state cell. Whatever is no code of two capitals shares a single one."""
+    code = F.btrim(state, F.lit(" \t"))
+    return F.when(code.rlike(r"\A[A-Z]{2}\z") & (code != MISSING), code).otherwise("other")
+
+
+def write_table(rows: DataFrame, path: str, name: str) -> None:
+    """Write an input table to a new folder, with its cells as typed. Ads go by their state.
+
+    A state with most of the ads is written by many tasks, and a small one gets a single file.
+    """
+    if name == "ads" and not rows.isEmpty():
+        by_state = rows.withColumn(STATE_FOLDER, state_folder(F.col("state")))
+        by_state.hint("rebalance", STATE_FOLDER).write.parquet(path, partitionBy=STATE_FOLDER)
+    else:
+        rows.write.parquet(path)
+
+
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, input_dir, name) for name in names]
@@ -46,8 +82,9 @@ def stream_table(
     """Read a table like ``read_table``, but as a stream of the files that arrive in it."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_LIMIT
     reader = spark.readStream.schema(TABLES[name]).options(**limit)
-    # A plain path has to be a folder, whereas a pattern may also match a single file.
-    rows = reader.parquet(table_path(input_dir, "{" + name + "}"))
+    # Only a plain path may have partitions, and only a pattern may match a single file.
+    path, pattern = table_path(input_dir, name), table_path(input_dir, "{" + name + "}")
+    rows = reader.parquet(path if Files(spark, path).is_folder(path) else pattern).drop(STATE_FOLDER)
     return clean_cells(rows) if name in SHEETS else rows
 
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from recordlens.plans.charts.jobs import age_density_by_decade_approx
-from recordlens.plans.lives.jobs import age_quantiles_approx
+from recordlens.plans.lives.jobs import age_quantiles_approx, age_quartiles_by_decade_approx
 from recordlens.plans.towns.jobs import advertisers_per_town_approx
 from tests.support import defined, tuples
 
@@ -45,3 +45,17 @@ def test_advertisers_are_counted_closely(spark, any_inputs):
     for (*place, estimate), (*exact_place, count) in zip(estimated, exact, strict=True):
         assert place == exact_place
         assert abs(estimate - count) <= max(1, 0.03 * count)
+
+
+def test_quartiles_by_decade_and_overall_are_close_in_rank(spark, any_inputs):
+    query = "SELECT year(ad_date_format) // 10 * 10, age_ad FROM result WHERE age_ad IS NOT NULL"
+    ages = tuples(defined("ages_at_ad", any_inputs, query))
+    rows = age_quartiles_by_decade_approx(spark, any_inputs).collect()
+    decades = {decade for decade, _ in ages} | {None for _ in ages}
+    assert sorted((row.decade for row in rows), key=str) == sorted(decades, key=str)
+    for row in rows:
+        values = sorted(age for decade, age in ages if row.decade in (decade, None))
+        assert row.n == len(values)
+        for percent in (25, 50, 75):
+            first, last = (math.ceil((percent / 100 + off) * row.n) for off in (-0.001, 0.001))
+            assert values[first - 1] - 1e-9 <= row[f"p{percent}"] <= values[last - 1] + 1e-9
