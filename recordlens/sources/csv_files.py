@@ -23,7 +23,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that defies the schema is an error."""
     return spark.read.schema(schema).options(**_DIALECT, **_VERBATIM, **_STRICT).csv(path)
 

@@ -110,13 +110,10 @@ class Outputs:
         return self.read_partitions(name, schema, "batch", numbers)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        """The current rows of a CSV output, which has to exist and to have all its files."""
+        """The current rows of a CSV output, which has to exist."""
         if not (path := self.current_path(name)):
             raise FileNotFoundError(f"{name} has not been published in {self.folder}")
-        manifest = Manifest.read(self._files, path)
-        if manifest and (damaged := manifest.damaged_files(self._files, path)):
-            raise OSError(f"Files of {path} are missing or changed: {', '.join(damaged)}")
-        return read_csv(self.spark, path, schema)
+        return read_csv(self.spark, self._paths_of_rows(path), schema)
 
     def partitions(self, name: str, column: str) -> list[str]:
         """The values for which a table has a partition."""
@@ -190,8 +187,19 @@ class Outputs:
                 _log.info("Set an earlier run's edition of %s aside under _superseded", name)
         self._files.move(pending, fixed)
 
+    def _paths_of_rows(self, edition: str) -> list[str]:
+        """What to read of an edition, which has to be intact: its folder, or else its own files."""
+        if not (manifest := Manifest.read(self._files, edition)):
+            return [edition]
+        if damaged := manifest.damaged_files(self._files, edition):
+            raise OSError(f"Files of {edition} are missing or changed: {', '.join(damaged)}")
+        if set(self._files.names(edition)) == {MANIFEST, *manifest.files}:
+            return [edition]
+        return [f"{edition}/{name}" for name in manifest.files if name != _MARKER]
+
     def _read_parquet(self, names: list[str], schema: StructType) -> DataFrame:
-        if paths := list(filter(None, map(self.current_path, names))):
+        editions = filter(None, map(self.current_path, names))
+        if paths := [path for edition in editions for path in self._paths_of_rows(edition)]:
             return self.spark.read.schema(schema).parquet(*paths)
         return no_rows(self.spark, schema)
 

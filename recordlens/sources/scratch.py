@@ -67,6 +67,22 @@ def checkpoint_apart(rows: DataFrame, flag: str) -> list[DataFrame]:
     return [spark.read.schema(schema).parquet(*filter(files.exists, pile)) for pile in piles]
 
 
+def latest_table(spark: SparkSession) -> Store:
+    """Give a function like ``checkpoint``, which removes each of its tables once it has the next."""
+    made: list[str] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = fresh_folder(spark, "step")
+        stored, files = _stored(rows, path), Files(spark, path)
+        files.remove_at_exit(path)
+        if made:
+            files.remove(made.pop())
+        made.append(path)
+        return stored
+
+    return store
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like ``checkpoint``, whose tables are removed at the end of the block.

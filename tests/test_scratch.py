@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from recordlens.sources.scratch import checkpoint, shared_folder, temporary_tables
+from recordlens.sources.scratch import checkpoint, latest_table, shared_folder, temporary_tables
 from tests.support import assert_same_rows
 
 
@@ -45,3 +45,12 @@ def test_temporary_tables_are_gone_after_their_block_even_if_it_fails(spark):
         raise KeyError
     assert not any(file.exists() for file in files)
     assert_same_rows(result, [[0], [1], [2]])
+
+
+def test_only_the_latest_of_a_chain_of_tables_is_kept(spark):
+    store = latest_table(spark)
+    first = store(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert all(map(Path.exists, files))
+    assert_same_rows(store(first.where("id > 1")), [[2]])
+    assert not any(map(Path.exists, files))
