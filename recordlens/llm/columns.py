@@ -1,7 +1,8 @@
-"""Column expressions that several corpus operators use."""
+"""Column expressions and steps on Arrow batches that several corpus operators use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,3 +50,22 @@ def in_python(function: Callable, returns: str) -> Callable[..., Column]:
         return pa.array([function(*[cell.as_py() for cell in row]) for row in rows], arrow_type)
 
     return F.arrow_udf(over_batch, returns)
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut rows that are sorted by some numbers into batches that split no group.
+
+    Each batch comes with the group of each row, numbered from 0.
+    """
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        changes = np.any([np.diff(held[key]) for key in keys], axis=0)
+        groups = np.append(0, np.cumsum(changes))
+        if whole := np.searchsorted(groups, groups[-1]):
+            yield held[:whole], groups[:whole]
+            held = held[whole:]
+    if held is not None:
+        yield held, np.zeros(len(held), np.int64)

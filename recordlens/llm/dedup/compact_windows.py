@@ -7,13 +7,14 @@ are one interval, the node's *compact window* (Peng, Wang and Deng, Near-Duplica
 at Scale for Large Language Model Memorization Evaluation, 2023).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from recordlens.llm.dedup.shingles import scramble
 
 _LOW_HALF = np.uint64(2**32 - 1)
+_BASE = 0xD1342543DE82EF95
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
 
@@ -56,43 +57,20 @@ def compact_windows(hashes: np.ndarray, lengths: Sequence[int], stretch: int) ->
     return np.hstack(windows)
 
 
-def similar_runs(
-    own: np.ndarray, other: np.ndarray, stretch: int, threshold: float
-) -> list[tuple[int, int]]:
-    """Verify two aligned token sequences of equal length, stretch against stretch.
+def run_digests(tokens: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives a digest of the tokens from any start up to any end, in constant time."""
+    powers, inverses = (
+        np.cumprod(np.full(len(tokens), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.append(np.uint64(0), np.cumsum(scramble(tokens.view(np.uint64)) * powers))
+    return lambda starts, ends: ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
 
-    Returns:
-        The runs of ``own`` that are covered by stretches whose Jaccard similarity, as multisets, is
-        proved to reach the threshold. Each is trimmed so that it begins and ends on a shared token.
-    """
-    is_equal = own == other
-    if is_equal.all():
-        return [(0, len(own))]
-    # Most candidates share only a short phrase.
-    at_most = min(sum(map(set(other.tolist()).__contains__, own.tolist())), stretch)
-    if at_most / (2 * stretch - at_most) < threshold:
-        return []
-    in_place, rest = np.flatnonzero(is_equal), np.flatnonzero(~is_equal)
-    _, here, there = np.intersect1d(own[rest], other[rest], return_indices=True)
-    here, there = np.append(in_place, rest[here]), np.append(in_place, rest[there])
-
-    # A pair of equal tokens counts for the starts whose stretches hold both.
-    starts = len(own) - stretch + 1
-    first = np.maximum(np.maximum(here, there) - stretch + 1, 0)
-    beyond = np.minimum(np.minimum(here, there) + 1, starts)
-    is_close = first < beyond
-    shared = depth(first[is_close], beyond[is_close], starts)
-    similar = np.flatnonzero(shared / (2 * stretch - shared) >= threshold)
-
-    matched = np.sort(here[is_close])
-    is_covered = depth(similar, similar + stretch, len(own)) > 0
-    edges = np.flatnonzero(np.diff(is_covered, prepend=False, append=False))
-    inner = np.searchsorted(matched, edges).reshape(-1, 2)
-    return [(int(matched[low]), int(matched[high - 1]) + 1) for low, high in inner]
-
-
-def depth(starts: Sequence[int], ends: Sequence[int], size: int) -> np.ndarray:
-    """For each place below ``size``, how many of some half-open intervals hold it."""
-    opened = np.bincount(np.asarray(starts, np.int64), minlength=size + 1)
-    closed = np.bincount(np.asarray(ends, np.int64), minlength=size + 1)
-    return np.cumsum(opened - closed)[:size]
+
+def overlaps(starts: np.ndarray, ends: np.ndarray, times: int = 1) -> np.ndarray:
+    """The starts and ends of the longest intervals that lie in so many of the given ones."""
+    # Between start number ``i + times - 1`` and end number ``i``, enough intervals are open.
+    starts = np.sort(starts)[times - 1 :]
+    ends = np.sort(ends)[: len(starts)]
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    is_gap = np.append(starts, np.iinfo(np.int64).max) > np.append(-1, ends)
+    return np.stack([starts[is_gap[:-1]], ends[is_gap[1:]]])

@@ -1,15 +1,13 @@
 """Removing long passages that an earlier document already has, exactly or nearly.
 
 1. Each text is cut into compact windows under several hash functions. The stretches that start in
-   one window share a min-hash, their signature.
-2. A window is matched with the first window of its signature in the corpus. So a passage that a
-   million documents share makes a million matches, and not their pairs.
-3. An interval join finds the starts at which two documents match under enough hash functions.
-4. These candidates are verified on the shingles of both texts.
-5. That settles most repeats, but the first holder of a signature may have only a part or a looser
-   version of a passage, and min-hashes can differ by chance. So an exact search among all stretches
-   follows. It leaves out those that a sieve proves to be unlike any other, and verified exact
-   copies, whose originals stand for them.
+   one window share a min-hash, their signature. Only windows whose signature another document has
+   go on.
+2. A window also has a digest of its tokens. If an earlier document has both, the window is an exact
+   repeat, and that is all. So copies, however many, never need their texts again.
+3. An interval join finds the starts of each text whose signatures are shared under enough hash
+   functions. The windows there are the candidates, and only their texts are read a second time.
+4. Each candidate is verified against the other holders of its signature, token by token.
 """
 
 import re
@@ -22,57 +20,62 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlens.llm.columns import WORD, in_python, let
-from recordlens.llm.dedup.compact_windows import compact_windows, depth, rehash, similar_runs
+from recordlens.llm.columns import WORD, in_python, let, whole_groups
+from recordlens.llm.dedup.compact_windows import compact_windows, overlaps, rehash, run_digests
+from recordlens.llm.dedup.excerpts import BLANK
+from recordlens.llm.dedup.holders import (
+    EXCERPTS,
+    as_holders,
+    excerpt_batch,
+    excerpt_type,
+    match_holders,
+)
 from recordlens.llm.dedup.shingles import shingle_hashes
-from recordlens.llm.dedup.sieve import possible_starts, recurring_probes
-from recordlens.llm.dedup.stretches import similar_stretches
-from recordlens.llm.documents import KEY, key_columns, likely_texts, unwrapped, wrapped
+from recordlens.llm.documents import KEY, key_columns, unwrapped, with_findings, wrapped
 from recordlens.llm.spans import apply_edits
-from recordlens.operators.joins import enrich
+from recordlens.operators.joins import join_by_key, mark_possible_matches
 from recordlens.operators.sizes import shuffle_partitions
-from recordlens.operators.skew import frequent_keys, hot_keys, with_parts
-from recordlens.sources.scratch import checkpoint, temporary_tables
+from recordlens.sources.scratch import Store, checkpoint, temporary_tables
 
 _INTERVALS = "array<struct<start: int, end: int>>"
-_WINDOWS = "doc_id long, version long, signature long, function byte, at int, start int, end int"
-_EXCERPTS = """
-    doc_id long, version long, start int, shift int, source struct<doc_id long, version long>,
-    excerpt binary
+_WINDOWS = "doc_id long, version long, signature long, digest long, at int, start int, end int"
+_JOINED = f"""
+    doc_id long, version long, copies {_INTERVALS}, originals {_INTERVALS},
+    candidates array<struct<start: int, end: int, at: int, signature: long>>
 """
-_VERDICTS = """
-    settled array<struct<start int, end int, shift int, source struct<doc_id long, version long>>>,
-    pieces array<struct<start int, tokens array<long>>>,
-    length int
-"""
-_TEXTS_AT_ONCE = 256
-_TOKENS_AT_ONCE = 500_000
+_PLACES, _FLAGS = ("start", "end", "at", "signature"), ("is_copy", "is_original", "varies")
+_NULL_AS_SMALLEST = {"doc_id": -(2**63)}
+_CROWDS_PER_PARTITION = 32
+_TEXTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and which repeats are settled by min-hashes.
+    """What counts as a repeated passage, and how thoroughly near repeats are sought.
 
     Attributes:
         min_words: The length of the shortest passage.
         shingle_words: Passages are compared by their runs of so many words, A to Z in lower case.
         threshold: The Jaccard similarity that the shingles of two stretches of ``min_words`` need.
         hashes: The number of hash functions.
-        agreeing: Under how many of them two stretches must agree, at one shift, to be verified at
-            once. Other pairs, as around an inserted or deleted word, are left to the exact search.
+        agreeing: Under how many of them a stretch must share its min-hash to be verified. Two of
+            six hold for 99.8% of the pairs that just reach 0.8, and a passage has several such.
+        holders_per_task: A signature with more holders is spread over many tasks. This changes no
+            result.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    hashes: int = 6
     agreeing: int = 2
+    holders_per_task: int = 1000
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
             raise ValueError("shingle_words must lie in [1, min_words], and threshold in (0, 1]")
-        if not 1 <= self.agreeing <= self.hashes <= 127:
-            raise ValueError("agreeing must lie in [1, hashes], and hashes in [1, 127]")
+        if not (1 <= self.agreeing <= self.hashes and self.min_words <= 500):
+            raise ValueError("agreeing must lie in [1, hashes], and min_words be 500 at most")
 
     @property
     def stretch(self) -> int:
@@ -89,19 +92,20 @@ class PassageRule:
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out of each whole ``text`` the passages that a document with a smaller id has too.
 
-    A run of ``min_words`` words that documents share exactly stays in one of them at most. Every
-    stretch that reaches the threshold is found, and nothing is removed unverified. A passage takes
-    the white space after it along; all else stays as it was.
+    A run of ``min_words`` words that documents share exactly stays in one of them at most. Near
+    repeats are found with the odds that the rule sets, and nothing is removed unverified. A passage
+    takes the white space after it along; all else stays as it was.
 
     Two columns of word intervals are added, each with ``start`` from 0 and an excluded ``end``:
     ``removed``, and ``repeated``, which also has the originals that other documents repeat.
 
     Every row comes back. A null, empty or short text stays as it is. Rows with the same id are one
     document, within which nothing is a repeat; so are those with a null id, which is the smallest.
-    Columns of the two added names are replaced, and all others pass through.
+    An empty table gives an empty one. Columns of the two added names are replaced, and all others
+    pass through.
     """
-    found = find_repeated_passages(docs, rule)
-    marked = enrich(wrapped(docs, *key_columns()), found, KEY, nulls_match=True)
+    rows = wrapped(docs, *key_columns()).fillna(_NULL_AS_SMALLEST)
+    marked = with_findings(rows, _repeated_passages(docs, rule))
     nothing = F.array().cast(_INTERVALS)
     # Only the texts that change are handed to Python.
     affected = F.when(F.size("removed") > 0, F.col("row.text"))
@@ -113,28 +117,28 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
-def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+def _repeated_passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The intervals ``removed`` and ``repeated`` of each ``doc_id`` and ``version`` with any."""
-    texts = docs.select(*key_columns(), F.col("text").cast("binary").alias("text"))
+    whole = F.col("text").cast("binary").alias("text")
+    texts = docs.select(*key_columns(), whole).fillna(_NULL_AS_SMALLEST)
     with temporary_tables(docs.sparkSession) as store:
         with temporary_tables(docs.sparkSession) as store_briefly:
             windows = store_briefly(texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS))
-            candidates = store(_candidates(_with_first_holder(windows, "start", "end"), rule))
-        recurring = store(recurring_probes(texts, rule.shingle_words))
-        cases = _cases(texts, _with_excerpts(candidates, docs, rule), recurring)
-        verify = in_python(partial(_verify, rule=rule), _VERDICTS)
-        verdict = verify("text", "candidates", "recurring")
-        verdicts = store(cases.withColumn("verdict", verdict).select(*KEY, "verdict.*"))
-
-        start, end, shift = F.col("start"), F.col("end"), F.col("shift")
-        of_first_holders = verdicts.select(*KEY, F.inline("settled")).select(
-            *KEY,
-            "source",
-            _interval(start, end).alias("here"),
-            _interval(start + shift, end + shift).alias("there"),
-        )
-        of_others = similar_stretches(verdicts, rule.stretch, rule.needed, store)
-        return checkpoint(_by_document(of_first_holders.unionByName(of_others), rule))
+            shared = _shared(windows, rule.holders_per_task, store_briefly)
+            by_text = shared.repartition(*KEY).sortWithinPartitions(KEY)
+            joined = store(by_text.mapInArrow(partial(_interval_join, rule=rule), _JOINED))
+
+        asking = joined.where(F.size("candidates") > 0).select(*KEY, "candidates")
+        likely = mark_possible_matches(texts, asking, KEY, "is_likely").where("is_likely")
+        # The lists are far larger in memory than in their files, so rule out a broadcast.
+        cases = join_by_key(likely, asking.hint("merge"), KEY)
+        excerpts = store(cases.mapInArrow(partial(_excerpts, rule=rule), EXCERPTS))
+        near = match_holders(excerpts, rule.stretch, rule.needed, rule.holders_per_task, store)
+
+        copies = joined.select(*KEY, F.inline("copies"), F.lit(True))
+        originals = joined.select(*KEY, F.inline("originals"), F.lit(False))
+        exact = copies.union(originals).withColumn("end", F.col("end") + (rule.stretch - 1))
+        return checkpoint(_by_document(near.union(exact), rule))
 
 
 def covered(intervals: Column, times: int = 1) -> Column:
@@ -161,188 +165,143 @@ def _interval(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _is_repeat() -> Column:
-    return ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-
-
-def _source() -> Column:
-    return F.struct("first.doc_id", "first.version").alias("source")
-
-
-def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _tokenised(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few rows at a time, with the tokens of their texts end to end, and the bounds of those."""
     for batch in batches:
         for some in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
-            of_texts = [shingle_hashes(text.as_py(), rule.shingle_words) for text in some["text"]]
-            tokens, lengths = np.concatenate(of_texts), [len(own) for own in of_texts]
-            offsets = np.cumsum(lengths) - lengths
-            for function in range(rule.hashes):
-                hashes = rehash(tokens, function)
-                text, at, start, end = compact_windows(hashes, lengths, rule.stretch)
-                yield pa.record_batch(
-                    {
-                        **{name: some[name].take(text) for name in KEY},
-                        "signature": hashes[offsets[text] + at].view(np.int64),
-                        "function": np.full(len(text), function, np.int8),
-                        "at": at.astype(np.int32),
-                        "start": start.astype(np.int32),
-                        "end": end.astype(np.int32),
-                    }
-                )
-
-
-def _with_first_holder(rows: DataFrame, *carried: str) -> DataFrame:
-    """The rows whose ``signature`` several documents have, each with the ``first`` of its rows."""
-    first, last_id = F.min(F.struct(*KEY, "at", *carried)), F.max("doc_id")
-    # A signature too common for one task is summed up beforehand, and its rows are spread.
-    common = rows.join(F.broadcast(frequent_keys(rows, "signature")), "signature")
-    known = common.groupBy("signature").agg(first.alias("first"), last_id.alias("last_id"))
-    parted = rows.join(F.broadcast(known), "signature", "left").withColumn(
-        "part", F.when(F.isnotnull("first"), F.monotonically_increasing_id())
-    )
-    alike = Window.partitionBy("signature", "part")
-    matched = parted.withColumns(
-        {
-            "first": F.coalesce("first", first.over(alike)),
-            "last_id": F.coalesce("last_id", last_id.over(alike)),
-        }
-    )
-    is_shared = ~F.col("last_id").eqNullSafe(F.col("first.doc_id"))
-    return matched.where(is_shared).drop("signature", "part", "last_id")
+            of_texts = [shingle_hashes(text.as_py(), shingle_words) for text in some["text"]]
+            yield some, np.concatenate(of_texts), np.cumsum([0, *map(len, of_texts)])
 
 
-def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """The intervals of starts that match a ``source`` at one ``shift`` under enough functions."""
-    shift = F.col("first.at") - F.col("at")
-    on_both_sides = F.struct(
-        F.greatest("start", F.col("first.start") - shift).alias("start"),
-        F.least("end", F.col("first.end") - shift).alias("end"),
-        "function",
-    )
-    matches = shared.where(_is_repeat()).select(
-        *KEY, _source(), shift.alias("shift"), on_both_sides.alias("starts")
-    )
-    return (
-        matches.where("starts.start < starts.end")
-        .groupBy(*KEY, "source", "shift")
-        .agg(F.collect_set("starts").alias("windows"))
-        .select(*KEY, "source", "shift", F.inline(covered(F.col("windows"), rule.agreeing)))
+def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for some, tokens, bounds in _tokenised(batches, rule.shingle_words):
+        digests = run_digests(tokens)
+        for function in range(rule.hashes):
+            hashes = rehash(tokens, function)
+            text, at, start, end = compact_windows(hashes, np.diff(bounds), rule.stretch)
+            yield pa.record_batch(
+                {
+                    **{name: some[name].take(text) for name in KEY},
+                    "signature": hashes[bounds[text] + at].view(np.int64),
+                    "digest": digests(bounds[text] + start, bounds[text] + end + rule.stretch - 1),
+                    "at": at.astype(np.int32),
+                    "start": start.astype(np.int32),
+                    "end": end.astype(np.int32),
+                }
+            )
+
+
+def _shared(windows: DataFrame, holders_per_task: int, store: Store) -> DataFrame:
+    """The windows whose signature several documents have. Holders are summed up, and never paired.
+
+    A window ``is_copy`` if an earlier document has it exactly, and ``is_original`` if only a later
+    one does. Unless it is a copy, it ``varies`` if its signature lies amid other tokens elsewhere.
+    """
+    of_variant = {"first": F.min("doc_id"), "last": F.max("doc_id")}
+    of_signature = {"least": F.min("first"), "newest": F.max("first"), "greatest": F.max("last")}
+
+    def summed(rows: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame:
+        named = [column.alias(name) for name, column in sums.items()]
+        return rows.groupBy(keys).agg(F.sum("count").alias("count"), *named)
+
+    def heaviest(rows: DataFrame) -> DataFrame:
+        crowded = rows.where(F.col("count") > holders_per_task).orderBy(F.desc("count"))
+        most = _CROWDS_PER_PARTITION * shuffle_partitions(rows)
+        return F.broadcast(store(crowded.limit(most).drop("count")))
+
+    # What is too common for one task is summed up beforehand, and its rows are then spread.
+    counts = store(windows.groupBy("signature").count().where("count > 1"))
+    crowded = windows.join(heaviest(counts), "signature", "left_semi").withColumn("count", F.lit(1))
+    variants = store(summed(crowded, ["signature", "digest"], of_variant))
+    part = F.when(F.isnotnull("first"), F.xxhash64(F.spark_partition_id(), "doc_id", "at"))
+    rows = (
+        mark_possible_matches(windows, counts, ["signature"], "is_likely")
+        .where("is_likely")
+        .join(F.broadcast(summed(variants, ["signature"], of_signature)), "signature", "left")
+        .join(heaviest(variants), ["signature", "digest"], "left")
+        .withColumn("part", part.when(F.isnotnull("least"), F.col("digest")))
+        .repartition("signature", "part")
     )
-
-
-def _with_excerpts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each ``candidate`` with the ``excerpt`` of its source's tokens that it has to resemble."""
-    texts = likely_texts(candidates.select("source.*"), docs).select(
-        F.struct(*KEY).alias("source"), F.col("text").cast("binary").alias("text")
+    for further, sums in ((["digest"], of_variant), ([], of_signature)):
+        alike = Window.partitionBy("signature", "part", *further)
+        rows = rows.withColumns({name: F.coalesce(name, c.over(alike)) for name, c in sums.items()})
+    return rows.where("least < greatest").selectExpr(
+        *KEY,
+        *_PLACES,
+        "first < doc_id AS is_copy",
+        "first = doc_id AND doc_id < last AS is_original",
+        "first = doc_id AND least < newest AS varies",
     )
-    queued = _behind_sources(candidates, texts, rule.stretch)
-    excerpts = queued.mapInArrow(partial(_excerpts, rule=rule), _EXCERPTS)
-    return excerpts.select(*KEY, F.struct("start", "shift", "source", "excerpt").alias("candidate"))
 
 
-def _behind_sources(candidates: DataFrame, texts: DataFrame, stretch: int) -> DataFrame:
-    """The rows of both tables, sorted so that each ``source`` text comes ahead of its candidates.
+def _interval_join(
+    batches: Iterator[pa.RecordBatch], rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
+    """Per document, the starts that are exact ``copies`` or ``originals``, and its ``candidates``.
 
-    A join would repeat a long text for every document that quotes a little of it. Here a text is
-    repeated only if its excerpts would fill over half a partition, once for each such part of them.
+    Those are the varying windows, cut to the starts that enough windows hold and that are no copies.
     """
-    rows = candidates.unionByName(texts, allowMissingColumns=True)
-    load, partitions = F.sum(F.col("end") - F.col("start") + stretch), shuffle_partitions(rows)
-    tokens_per_part = (candidates.select(load).first()[0] or 0) // (2 * partitions) + 1
-    hot = hot_keys(candidates.groupBy("source").agg(load), tokens_per_part)
-    parted = rows.withColumn("_parts", F.lit(1)) if hot is None else with_parts(rows, "source", hot)
-    parts = F.col("_parts")
-    every_part, own_part = F.sequence(F.lit(0), parts - 1), F.pmod(F.hash(*KEY, "start"), parts)
-    part = F.explode(F.when(F.isnull("start"), every_part).otherwise(F.array(own_part)))
-    # A stated number of partitions keeps Spark from merging them by the size of their input.
-    dealt = parted.withColumn("part", part).repartition(partitions, "source", "part")
-    in_order = dealt.sortWithinPartitions("source.version", "source.doc_id", F.isnotnull("start"))
-    return in_order.select(rows.columns)
+    for windows, text in whole_groups(batches, KEY):
+        # Each text gets a stretch of the number line, so that one sweep serves them all.
+        start, end = ((text << 32) + windows[name].to_numpy() for name in ("start", "end"))
+        is_copy, is_original, varies = (np.array(windows[name]) for name in _FLAGS)
+        copies, originals = (overlaps(start[some], end[some]) for some in (is_copy, is_original))
+        between_copies = np.append(0, copies[1]), np.append(copies[0], end.max())
+        agreed = overlaps(start, end, rule.agreeing)
+        opened, closed = overlaps(*np.hstack([agreed, between_copies]), times=2)
+
+        first, beyond = np.searchsorted(closed, start, "right"), np.searchsorted(opened, end)
+        chosen = np.flatnonzero(varies & (first < beyond))
+        low = np.maximum(start[chosen], opened[first[chosen]])
+        high = np.minimum(end[chosen], closed[beyond[chosen] - 1])
+        carried = {name: windows[name].take(chosen) for name in ("at", "signature")}
+        keys = windows.select(KEY).filter(np.diff(text, prepend=-1) > 0)
+        by_text = partial(_lists_by_text, texts=len(keys))
+        lists = by_text(*copies), by_text(*originals), by_text(low, high, **carried)
+        yield pa.record_batch([*keys.columns, *lists], [*KEY, "copies", "originals", "candidates"])
+
+
+def _lists_by_text(start: np.ndarray, end: np.ndarray, texts: int, **more: pa.Array) -> pa.Array:
+    fields = {"start": start.astype(np.int32), "end": end.astype(np.int32), **more}
+    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(start >> 32, np.arange(texts + 1)), items)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Cut each candidate's excerpt from the last text ahead of it. Texts have no ``start``."""
-
-    def result(batch: pa.RecordBatch, excerpts: dict[int, bytes]) -> pa.RecordBatch:
-        chosen = batch.select([*KEY, "start", "shift", "source"]).take(list(excerpts))
-        return chosen.append_column("excerpt", pa.array(excerpts.values(), pa.binary()))
-
-    text = tokens = None
-    for batch in batches:
-        excerpts, held = {}, 0
-        places = zip(*[batch[name].to_pylist() for name in ("start", "end", "shift")])
-        for row, (start, end, shift) in enumerate(places):
-            if start is None:
-                text, tokens = batch["text"][row], None
-                continue
-            if tokens is None:
-                tokens = shingle_hashes(text.as_py(), rule.shingle_words)
-            excerpt = tokens[start + shift : end + shift + rule.stretch - 1]
-            excerpts[row], held = excerpt.tobytes(), held + len(excerpt)
-            if held >= _TOKENS_AT_ONCE:
-                yield result(batch, excerpts)
-                excerpts, held = {}, 0
-        if excerpts:
-            yield result(batch, excerpts)
-
-
-def _cases(texts: DataFrame, candidates: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each document once, with its ``text``, its ``candidates`` and its ``recurring`` probes."""
-    places = probes.repartition(*KEY).groupBy(*KEY).agg(F.collect_set("at").alias("places"))
-    rows = texts.unionByName(candidates, allowMissingColumns=True)
-    rows = rows.unionByName(places, allowMissingColumns=True).repartition(*KEY)
-    return rows.groupBy(*KEY).agg(
-        F.first("text", ignorenulls=True).alias("text"),
-        F.collect_list("candidate").alias("candidates"),
-        F.flatten(F.collect_list("places")).alias("recurring"),
-    )
-
-
-def _verify(
-    text: bytes | None, candidates: list[dict], recurring: list[int], rule: PassageRule
-) -> tuple[list[tuple], list[tuple], int]:
-    """A document's verified runs of tokens, the pieces for the exact search, and its length."""
-    tokens, stretch = shingle_hashes(text, rule.shingle_words), rule.stretch
-    is_possible = possible_starts(tokens, recurring, stretch, rule.needed)
-    if not is_possible.any():
-        return [], [], len(tokens)
-    settled, is_searched = [], is_possible.copy()
-    for candidate in candidates:
-        at, excerpt = candidate["start"], np.frombuffer(candidate["excerpt"], np.int64)
-        own = tokens[at : at + len(excerpt)]
-        if not is_possible[at : at + len(own) - stretch + 1].any():
-            continue
-        for start, end in similar_runs(own, excerpt, stretch, rule.threshold):
-            settled.append((at + start, at + end, candidate["shift"], candidate["source"]))
-            for low, high in _runs(own[start:end] == excerpt[start:end]):
-                is_searched[at + start + low : at + start + max(low, high - stretch + 1)] = False
-    starts = np.flatnonzero(is_searched)
-    pieces = _runs(depth(starts, starts + stretch, len(tokens)) > 0)
-    return settled, [(start, tokens[start:end]) for start, end in pieces], len(tokens)
-
-
-def _runs(flags: np.ndarray) -> list[list[int]]:
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
-
-
-def _by_document(repeats: DataFrame, rule: PassageRule) -> DataFrame:
+    """The excerpt around the least token of each candidate."""
+    for some, tokens, bounds in _tokenised(batches, rule.shingle_words):
+        candidates = some["candidates"].flatten()
+        text = np.repeat(np.arange(len(some)), some["candidates"].value_lengths())
+        start, end, at, signatures = (candidates.field(name).to_numpy() for name in _PLACES)
+        places = at[:, None] + np.arange(1 - rule.stretch, rule.stretch)
+        is_inside = (places >= 0) & (places < np.diff(bounds)[text, None])
+        short = np.maximum((tokens >> 32).astype(np.uint32), BLANK + 1)
+        around = short.take(bounds[text, None] + places, mode="clip")
+        excerpts = np.empty(len(text), excerpt_type(rule.stretch))
+        excerpts["holder"] = as_holders(some["doc_id"].to_numpy())[text]
+        excerpts["version"] = some["version"].to_numpy()[text]
+        excerpts["at"] = places[:, 0]
+        excerpts["low"], excerpts["high"] = start - places[:, 0], end - places[:, 0]
+        excerpts["tokens"] = np.where(is_inside, around, BLANK)
+        yield excerpt_batch(signatures, excerpts)
+
+
+def _by_document(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Merge the repeats of each document, and the originals that they were found to have."""
-    here, there = (
-        _interval(tokens.start, tokens.end + (rule.shingle_words - 1))
-        for tokens in (F.col("here"), F.col("there"))
-    )
-    repeat = F.struct(*KEY, here.alias("words"), F.lit(True).alias("goes"))
-    original = F.struct("source.*", there.alias("words"), F.lit(False).alias("goes"))
+    start, end = F.col("start"), F.col("end") + (rule.shingle_words - 1)
+    words = _interval(start.cast("int"), end.cast("int"))
 
     def long_runs(intervals: Column) -> Column:
         runs = covered(F.collect_set(intervals))
         return F.filter(runs, lambda run: run.end - run.start >= rule.min_words)
 
     return (
-        repeats.select(F.inline(F.array(repeat, original)))
-        .groupBy(*KEY)
+        matches.groupBy(*KEY)
         .agg(
-            long_runs(F.when(F.col("goes"), F.col("words"))).alias("removed"),
-            long_runs(F.col("words")).alias("repeated"),
+            long_runs(F.when(F.col("goes"), words)).alias("removed"),
+            long_runs(words).alias("repeated"),
         )
         .where(F.size("repeated") > 0)
     )

@@ -4,15 +4,20 @@ A table of documents has a ``doc_id`` and a ``text``. Either may be null and row
 findings are tied to a row by its id and its ``version``, which is a hash of the text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlens.operators.joins import join_by_key, mark_possible_matches
-from recordlens.operators.sizes import over_all_cores
+from recordlens.operators.joins import enrich, join_by_key, mark_possible_matches
+from recordlens.operators.sizes import fits_broadcast, over_all_cores
+from recordlens.sources.scratch import checkpoint
 from recordlens.sources.tables import table_path
 
 KEY = ["doc_id", "version"]
 
+_COPIES_AT_ONCE = 10_000
+
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     """Read a table of the corpus with all the columns that it has."""
@@ -27,8 +32,8 @@ def key_columns() -> list[Column]:
 def likely_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``KEY`` and ``text`` of each document that a stored table names, and of a few others.
 
-    A Bloom filter of a fixed size goes to the documents, so that most texts that are not wanted are
-    not shuffled either. Repeated rows come once.
+    A Bloom filter goes to the documents, so that texts that are not wanted are not shuffled either.
+    Repeated rows come once.
     """
     marked = mark_possible_matches(docs.select(*key_columns(), "text"), wanted, KEY, "is_likely")
     return marked.where("is_likely").select(*KEY, "text").distinct()
@@ -39,6 +44,40 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return join_by_key(wanted, likely_texts(wanted, docs), KEY, nulls_match=True)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, keys: Sequence[str] = (*KEY,)) -> DataFrame:
+    """Add to some rows what a stored table has found about a part of them, or nulls.
+
+    Unless the findings are broadcast, only the texts that may have one are shuffled. The others
+    come from a second read, which costs far less.
+    """
+    if fits_broadcast(findings):
+        return enrich(rows, findings, keys, nulls_match=True)
+    marked = mark_possible_matches(rows, findings, keys, "is_likely")
+    likely, others = (marked.where(test).drop("is_likely") for test in ("is_likely", "!is_likely"))
+    found = enrich(likely, findings, keys, nulls_match=True)
+    return found.unionByName(others, allowMissingColumns=True)
+
+
+def in_numbers(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Wrapped rows unwrapped, with each key in the number of ``copies`` that was decided for it.
+
+    Args:
+        decisions: Each key with its ``copies``, and the number of rows that are ``present``. Those
+            share the copies equally. Only where they cannot are they gathered, and one takes all.
+    """
+    keys = decisions.drop("present", "copies").columns
+    changes, is_uneven = checkpoint(decisions.where("copies <> present")), "copies % present > 0"
+    marked = with_findings(rows, changes, keys).fillna({"present": 1, "copies": 1})
+    shares = marked.where(f"NOT {is_uneven}").selectExpr("row", "copies DIV present AS copies")
+    if not changes.where(is_uneven).isEmpty():
+        shares = shares.union(one_row_per(marked.where(is_uneven), *keys).select(shares.columns))
+    # Two steps keep the arrays short, however often a row is repeated.
+    done = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE)))
+    now = F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_AT_ONCE))
+    repeated = shares.where("copies > 0").withColumn("done", done)
+    return unwrapped(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), now))))
+
+
 def wrapped(rows: DataFrame, *beside: Column | str) -> DataFrame:
     """Put all columns into one struct ``row``, where their names cannot clash with working ones."""
     return rows.select(F.struct("*").alias("row"), *beside)
