@@ -7,7 +7,7 @@ that they came from. All searches take linear time, however long a run of digits
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,8 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_WORD_AND_GAP = re.compile(r"(\w*)[ ,.()-]*")
+_ARTICLES = ("one", "un", "uno")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", output: str = "spans") -> DataFrame:
@@ -45,18 +47,28 @@ def redact_personal_data(docs: DataFrame, text: str = "text", output: str = "spa
 def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """The spans of one text."""
     plain = set(_identifiers(text))
-    found = plain.union(_disguised_identifiers(text))
+    found, (normal, source) = set(plain), normalise(text)
+    if normal != text.lower():
+        # A lone name beside a number may be a further digit or just a word, so both are tried.
+        found.update(_disguised_identifiers(*normalise(text, beside_numerals=False)))
+        longer = _disguised_identifiers(normal, source)
+        found |= {span for span in longer if _without_articles(text, *span) not in found}
     in_order = sorted(found, key=lambda span: (KINDS.index(span[0]), span[1:]))
     return [(*span, span in plain) for span in in_order]
 
 
-def _disguised_identifiers(text: str) -> Iterator[Span]:
-    normal, source = normalise(text)
-    if normal != text.lower():
-        for kind, start, end in _identifiers(normal):
-            # Otherwise "meet @ 5.30" would be a mail address.
-            if kind != "email" or normal[end - 2 : end].isalpha() or ".xn--" in normal[start:end]:
-                yield kind, *source(start, end)
+def _disguised_identifiers(normal: str, source: Callable) -> Iterator[Span]:
+    for kind, start, end in _identifiers(normal):
+        # Otherwise "meet @ 5.30" would be a mail address.
+        if kind != "email" or normal[end - 2 : end].isalpha() or ".xn--" in normal[start:end]:
+            yield kind, *source(start, end)
+
+
+def _without_articles(text: str, kind: str, start: int, end: int) -> Span:
+    """A span without an everyday "one" at either end."""
+    first, last = (_WORD_AND_GAP.match(text[start:end][::way]) for way in (1, -1))
+    start += first.end() * (first[1].lower() in _ARTICLES)
+    return kind, start, end - last.end() * (last[1][::-1].lower() in _ARTICLES)
 
 
 def _identifiers(text: str) -> Iterator[Span]:

@@ -5,10 +5,12 @@ the other, each on the output of the last, and keeps an offset map of every step
 """
 
 import re
+import string
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 from recordlens.llm.privacy.top_levels import TOP_LEVELS
 from recordlens.llm.spans import Edit, apply_edits
@@ -31,23 +33,24 @@ _DIGIT_NAMES = (
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|punto|[.]"
-_OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DISGUISED_DOT = f" ?{_OPEN}(?:{_DOT}){_CLOSE} ?|[ _](?:{_DOT})[ _]"
+_OPEN, _CLOSE = r"[\[({<] *+", r" *+[\])}>]"
+_GAP = "(?:_| (?<!  ) *+)"
+_DISGUISED_DOT = f" *+{_OPEN}(?:{_DOT}){_CLOSE} *+|{_GAP}(?:{_DOT}){_GAP}"
+_BETWEEN_DIGITS = " ,.()-"
+_IN_HANDLE = string.ascii_lowercase + string.digits + "._"
 
 _INVISIBLE = re.compile(
     r"[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BOM}]+"
 )
 _BEYOND_LATIN = re.compile(r"[^\x00-\x9f\xa1-\N{LATIN SMALL LETTER Y WITH STROKE}]+")
 _DIGIT_NAME = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b")
-_INSIDE_NUMBER = re.compile(r"[0-9 ,.()-]{1,24}")
-_SPELLED_PLUS = re.compile(r"plus(?<!\wplus) (?=[0-9])")
-_BRACKETED_SIGN = re.compile(f"{_OPEN}(?:(?P<at>{_AT}|@)|{_DOT}){_CLOSE} ?")
-_BARE_SIGN = re.compile(f"[ _](?:(?P<at>{_AT})|(?P<sign>@)|{_DOT})[ _](?=[a-z0-9])")
-_DOMAIN = re.compile(
-    f"(?:[a-z0-9-]{{1,63}}+(?:[.]|(?P<disguised>{_DISGUISED_DOT}))){{1,8}}"
-    rf"(?:{'|'.join(TOP_LEVELS)})\b(?![a-z0-9.-]{{0,63}}@)"
-)
-_HANDLE = re.compile(r"[a-z][0-9._][a-z0-9._]*(?<![._])\Z")
+_SPELLED_PLUS = re.compile(r"plus(?<!\wplus) ++(?=[0-9])")
+_BRACKETED_SIGN = re.compile(f"{_OPEN}(?:(?P<at>{_AT}|@)|{_DOT}){_CLOSE} *+")
+_BARE_SIGN = re.compile(f"{_GAP}(?:(?P<at>{_AT})|(?P<sign>@)|{_DOT}){_GAP}(?=[a-z0-9])")
+_LABEL = re.compile("[a-z0-9-]++")
+_NEXT_LABEL = re.compile(f"(?:[.]|(?P<disguised>{_DISGUISED_DOT}))(?P<label>{_LABEL.pattern})")
+_LIKE_HANDLE = re.compile("[a-z][0-9._]")
+_TOP_LEVELS = frozenset(TOP_LEVELS)
 
 
 def _plain_forms() -> dict[int, str]:
@@ -109,36 +112,54 @@ def bare_signs(text: str) -> Iterator[Edit]:
     "At" is an everyday word. It counts only ahead of a likely domain, and only if that has a
     disguised dot too or the word before looks like a user name.
     """
+    read = 0
     for sign in _BARE_SIGN.finditer(text):
         start, end = sign.span()
         if not sign["at"]:
             yield start, end, "@" if sign["sign"] else "."
-        elif (domain := _DOMAIN.match(text, end)) and (
-            domain["disguised"] or _HANDLE.search(text, max(start - 64, 0), start)
-        ):
-            yield start, end, "@"
+        elif start >= read:
+            before = text[read:start]
+            word = before[len(before.rstrip(_IN_HANDLE)) :]
+            read, is_domain = _domain(text, end, word[-1:].isalnum() and _LIKE_HANDLE.search(word))
+            if is_domain:
+                yield start, end, "@"
+
+
+def _domain(text: str, start: int, is_expected: object) -> tuple[int, bool]:
+    """Where some labels end, and whether a top level follows a disguised dot, or any if expected."""
+    end, is_domain = _LABEL.match(text, start).end(), False
+    while step := _NEXT_LABEL.match(text, end):
+        is_expected = is_expected or step["disguised"]
+        end, is_domain = step.end(), is_domain or is_expected and step["label"] in _TOP_LEVELS
+    return end, bool(is_domain) and not text.startswith("@", end)
 
 
 def bracketed_signs(text: str) -> Iterator[Edit]:
     """Close up ``ann [at] example(dot)org``."""
     done = 0
     for sign in _BRACKETED_SIGN.finditer(text):
-        start = sign.start() - text.endswith(" ", done, sign.start())
-        done = sign.end()
+        start, done = done + len(text[done : sign.start()].rstrip(" ")), sign.end()
         yield start, done, "@" if sign["at"] else "."
 
 
-def spelled_digits(text: str) -> Iterator[Edit]:
-    """Turn ``five five 5-one two`` into ``55 5-12``. A name of a digit on its own stays a word."""
-    done = 0
-    for name, following in pairwise(_DIGIT_NAME.finditer(text)):
-        if between := _INSIDE_NUMBER.fullmatch(text, name.end(), following.start()):
-            if name.end() > done:
-                yield *name.span(), _DIGITS[name[0]]
-            if not between[0].strip(" ,"):
-                yield *between.span(), ""
-            yield *following.span(), _DIGITS[following[0]]
-            done = following.end()
+def spelled_digits(text: str, beside_numerals: bool) -> Iterator[Edit]:
+    """Turn ``five five-one two`` into ``55-12``, and if asked ``5 five-12`` too.
+
+    The name of a digit stays a word unless it has such a neighbour.
+    """
+    names = list(_DIGIT_NAME.finditer(text))
+    bounds = [0, *chain.from_iterable(name.span() for name in names), len(text)]
+    gaps = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
+    inside = _BETWEEN_DIGITS + string.digits
+    are_joined = [False, *[not gap.strip(inside) for gap in gaps[1:-1]], False]
+    for name, (before, after), (behind, ahead) in zip(names, pairwise(gaps), pairwise(are_joined)):
+        follows = behind or before.rstrip(_BETWEEN_DIGITS)[-1:].isdigit()
+        precedes = ahead or after.lstrip(_BETWEEN_DIGITS)[:1].isdigit()
+        if behind or ahead or beside_numerals and (follows or precedes):
+            # Blanks between digits go, so that "19 two" can be a part of an address.
+            head, tail = before.rstrip(" ,"), after.lstrip(" ,") or after
+            start = name.start() - follows * (len(before) - len(head))
+            yield start, name.end() + precedes * (len(after) - len(tail)), _DIGITS[name[0]]
 
 
 def spelled_plus(text: str) -> Iterator[Edit]:
@@ -146,13 +167,13 @@ def spelled_plus(text: str) -> Iterator[Edit]:
     return ((*word.span(), "+") for word in _SPELLED_PLUS.finditer(text))
 
 
-_CASCADE = (invisible_characters, bare_signs, bracketed_signs, spelled_digits, spelled_plus)
-
-
-def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+def normalise(
+    text: str, beside_numerals: bool = True
+) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
     """A text without its disguises, and a function that finds the source of a span of that."""
     text, maps = fold_characters(text), []
-    for transducer in _CASCADE:
+    digits = partial(spelled_digits, beside_numerals=beside_numerals)
+    for transducer in (invisible_characters, bare_signs, bracketed_signs, digits, spelled_plus):
         if edits := list(transducer(text)):
             text = apply_edits(text, edits)
             maps.append(OffsetMap(edits))

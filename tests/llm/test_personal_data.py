@@ -1,6 +1,7 @@
 """Personal data. All addresses and numbers in here are made up for the tests."""
 
 import hashlib
+import random
 import re
 import time
 
@@ -76,6 +77,16 @@ def test_rule_matches_are_those_of_the_plain_patterns(text):
         ("email", "ann＠example．org"),
         ("email", "\N{CYRILLIC SMALL LETTER A}nn@ex\N{CYRILLIC SMALL LETTER A}mple.org"),
         ("email", "ann\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.org"),
+        ("email", "ann  at   example  dot  org"),
+        ("email", "ann  [ at ]  example (  dot  )  org"),
+        ("email", "ann at " + "sub dot " * 20 + "x" * 70 + " dot org"),
+        ("email", "a.b" + "c" * 100 + " at example.org"),
+        ("ip", "192 dot 168 dot one dot 5"),
+        ("ip", "19 two dot 0 dot 2 dot 7"),
+        ("card", "4111 1111 1111 111 one"),
+        ("phone", "+1 five 55 123 4567"),
+        ("phone", "+44 20 7946 zero 958"),
+        ("phone", "+one" + " " * 30 + "five 55 123 4567"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "١٩٢.٠.٢.٧"),
@@ -97,6 +108,7 @@ def test_a_disguised_identifier_is_mapped_back_to_its_own_characters(kind, disgu
     [
         "Look at the dot on the map, at example.org or at noon. Meet @ 5.30.",
         "One or two, three at most. Un deux trois. Это обычный текст.",
+        "Call +1 555 123 4567 one day, or try un 10.0.2.7.",
         "We are at 192.0.2.7, or at ann.org@example.org.",
     ],
 )
@@ -118,7 +130,30 @@ def test_offset_maps_agree_with_tracking_every_character(steps):
     assert [offsets.source(place, place + 1) for place in range(len(origins))] == origins
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", " at", "one ", "a@", "+1", "[", "a dot "])
+def test_nearly_all_mixed_disguises_get_their_whole_span(record_property):
+    rng, names = random.Random(1), "zero one two three four five six seven eight nine".split()
+    forms = {str(digit): [f" {name} ", chr(0xFF10 + digit)] for digit, name in enumerate(names)}
+    forms |= {"@": [" at ", "  at  ", "[at]", " (AT) ", "＠"], ".": [" dot ", "  dot ", "[.]", "．"]}
+    forms |= {"+": ["plus "], "a": ["\N{CYRILLIC SMALL LETTER A}"], "e": ["e\N{ZERO WIDTH SPACE}"]}
+    plain = ["ann.lee@mail.example.org", "192.0.2.147", "4111111111111111", "+442079460958"]
+
+    def is_found(kind, identifier):
+        share = rng.random()
+        parts = [rng.choice(forms.get(c, [c])) if rng.random() < share else c for c in identifier]
+        disguised = "".join(parts).strip().replace("+ ", "+")
+        spans = personal_spans(f"Try: {disguised}; thanks")
+        return (kind, 5, 5 + len(disguised)) in [span[:3] for span in spans]
+
+    recall = [sum(is_found(*case) for _ in range(500)) / 500 for case in zip(KINDS, plain)]
+    record_property("recall", recall)
+    # The "at" of "ann dot lee at example.org" and the "one" of "one 92.0.2.7" could be plain prose.
+    assert min(recall[:2]) >= 0.95 and recall[2:] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "1 ", "a.", " at", "one ", "a@", "+1", "[", "a dot ", " ", "a1_at_", "1 one ", "at dot dot "],
+)
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
     personal_spans(unit * 100_000)
