@@ -120,13 +120,13 @@ def _presence_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _examples(docs: DataFrame, most: int, store: Store) -> DataFrame:
     """The sample, each text with its ``turn`` among those of its language."""
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    sizes = store(labelled.groupBy("lang").count())
+    usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = usable.select(F.col("lang").cast("string"), "text")
+    # Copies are drawn together or not at all, so the rate goes by the different texts.
+    sizes = store(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
     # Drawing several times a language's due lets the large ones fill in for the small.
-    drawn_per_language = 3 * most / max(sizes.count(), 1) + 10
-    drawn = join_by_key(labelled, sizes, "lang").where(
-        (lot("text") * F.col("count") < drawn_per_language) & F.col("text").rlike(r"\p{L}")
-    )
+    due = 3 * most / max(sizes.count(), 1) + 10
+    drawn = join_by_key(labelled, sizes, "lang").where(lot("text") * F.col("texts") < due)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(lot("text"), "text"))
     ranked = drawn.select("lang", "text").distinct().withColumn("turn", turn)
     return ranked.orderBy("turn", "lang").limit(most)

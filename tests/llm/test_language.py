@@ -2,6 +2,8 @@
 
 import zlib
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recordlens.llm.documents import read_corpus
@@ -46,6 +48,31 @@ def test_a_rare_language_is_in_a_small_sample(spark):
     assert_same_rows(predict_language(asked, model).select("lang_pred"), [["ru"], ["en"]])
 
 
+def test_a_language_that_is_mostly_copies_or_numbers_is_learned(spark):
+    common = [Doc(n, f"the thin thread {n}") for n in range(500)]
+    swamped = [Doc(n, str(n) if n % 2 else "это тонкая нить", "ru") for n in range(20_000)]
+    model = fit_language_model(documents(spark, common + swamped), max_examples=10, landmarks=4)
+    assert model.languages == ["en", "ru"]
+
+
+def test_with_every_example_a_landmark_it_is_dense_kernel_ridge_regression(spark):
+    examples = {"the thin thread": "en", "a fine hat": "en", "ein feiner hut": "de", "le fil": "fr"}
+    asked, languages = ["the hat", "ein faden", "le feutre"], ["de", "en", "fr"]
+
+    def kernel(rows, columns):
+        a, b = (np.array([presence(text) for text in texts], float) for texts in (rows, columns))
+        return a @ b.T / np.sqrt(np.outer(a.sum(axis=1), b.sum(axis=1)))
+
+    one_hot = np.array(list(examples.values()))[:, None] == languages
+    duals = np.linalg.solve(kernel(examples, examples) + 0.1 * np.eye(4), one_hot)
+    answers = kernel(asked, examples) @ duals
+    table = documents(spark, [Doc(0, *example) for example in examples.items()])
+    model, questions = fit_language_model(table, ridge=0.1), map(Doc, range(3), asked)
+    rows = predict_language(documents(spark, questions), model).orderBy("doc_id").toPandas()
+    assert list(rows.lang_pred) == [languages[best] for best in answers.argmax(axis=1)]
+    assert list(rows.score) == pytest.approx(answers.max(axis=1), abs=2e-4)
+
+
 def test_odd_rows(spark):
     table = documents(spark, odd_documents())
     predicted = predict_language(table, fit_language_model(table))
