@@ -133,9 +133,13 @@ def packing_manifest(
     return whole.union(mended.select(_MANIFEST))
 
 
-def assemble_sequences(packed: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, window: int = 1024, pad_id: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
     """Join packed pieces that still have their ``ids`` into what a trainer reads.
 
+    Without ``pad_powers_of_two``, a sequence of such a length stays as it is.
+
     Returns:
         For each ``sequence_id`` its ``window`` padded ``input_ids``, and the ``lengths`` of its
         pieces in order, from which attention masks are made.
@@ -143,7 +147,8 @@ def assemble_sequences(packed: DataFrame, window: int = 1024, pad_id: int = 0) -
 
     def padded(parts: list[bytes]) -> np.ndarray:
         ids = np.frombuffer(b"".join(parts), "<u4").astype(np.int32)
-        return np.pad(ids, (0, window - len(ids)), constant_values=pad_id)
+        is_padded = pad_powers_of_two or len(ids).bit_count() > 1
+        return np.pad(ids, (0, is_padded * (window - len(ids))), constant_values=pad_id)
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     return (

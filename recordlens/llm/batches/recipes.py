@@ -17,8 +17,6 @@ Recipe = tuple[int, ...]
 # The solver stops once no recipe could cover more than a fraction of a piece, or of the histogram.
 _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 0.5, 1e-4
 _STEPS_PER_LENGTH = 10
-# What is taken off the repeats before they are rounded down. The best outcome is used.
-_ROUNDINGS = (-0.5, 0.5, 2.5, 7.5)
 
 
 def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
@@ -30,8 +28,8 @@ def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
     partial = np.append(histogram[:-1], 0)
     recipes = exact_fills(partial > 0)
     repeats = nonnegative_least_squares(recipes, partial.astype(np.float64))
-    # Where counts are small, rounding well down leaves best fit the short pieces that it needs.
-    plans = [_completed(recipes, np.floor(repeats - cut), histogram) for cut in _ROUNDINGS]
+    # Rounding down may do better, as it leaves best fit more of the short pieces that it needs.
+    plans = [_completed(recipes, rounded(repeats), histogram) for rounded in (np.rint, np.floor)]
     return min(plans, key=Counter.total)
 
 

@@ -115,6 +115,29 @@ def test_laying_the_wasteful_sequences_end_to_end_meets_the_bound(counts, max_pa
     assert padding < window or padding <= max_padding * places + 0.01
 
 
+def fewest_sequences(lengths, window, loads=()):
+    """The best packing, from trying every sequence for every piece."""
+    if not lengths:
+        return len(loads)
+    choices = {(*loads[:i], load + lengths[0], *loads[i + 1 :]) for i, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(lengths[1:], window, own) for own in choices if max(own) <= window)
+
+
+def test_plans_for_a_few_pieces_are_nearly_always_the_best():
+    cases = np.random.default_rng(1).integers(1, 13, (300, 8))
+    plans = [plan_recipes(np.bincount(lengths, minlength=13)) for lengths in cases]
+    surplus = [plan.total() - fewest_sequences(own.tolist(), 12) for plan, own in zip(plans, cases)]
+    assert set(surplus) <= {0, 1} and np.mean(surplus) < 0.05
+
+
+def test_powers_of_two_may_stay_unpadded(spark):
+    packed = spark.range(3, 6).selectExpr(
+        "id AS sequence_id", "0 AS offset", "id AS length", "binary(repeat('abcd', id)) AS ids"
+    )
+    sequences = assemble_sequences(packed, window=8, pad_powers_of_two=False)
+    assert_same_rows(sequences.select("sequence_id", F.size("input_ids")), [(3, 8), (4, 4), (5, 8)])
+
+
 def assert_gapless(pieces, window):
     ordered = pieces.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id").length.cumsum()
