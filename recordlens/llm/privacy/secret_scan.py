@@ -52,10 +52,16 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, model: RandomnessModel, text: str = "text", output: str = "spans"
+    docs: DataFrame,
+    model: RandomnessModel,
+    text: str = "text",
+    output: str = "spans",
+    min_length: int = MIN_LENGTH,
+    min_bits: float = MIN_BITS,
 ) -> DataFrame:
-    """``find_secrets``, with each span in the text replaced by its kind."""
-    return find_secrets(docs, model, text, output).withColumn(text, redact(text, output))
+    """``find_secrets``, with each span in the text replaced by its kind, however long it is."""
+    found = find_secrets(docs, model, text, output, min_length, min_bits)
+    return found.withColumn(text, redact(text, output))
 
 
 def secret_spans(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -86,3 +87,18 @@ def test_without_trusted_documents_only_the_rules_decide(spark, docs):
     kept = keep_good_documents(table, fit_quality_model(table, ids(spark)))
     assert kept.columns == table.columns
     assert_same_rows(kept, documents(spark, [doc for doc in docs if not counted(*doc[:2])[-1]]))
+
+
+def test_scores_are_the_plainly_counted_likelihood_ratios(spark):
+    texts = ["a fine hat, a fine coat", "a coat", "buy!! now!! a hat", ""]
+
+    def grams(text):
+        words = text.split()
+        return [*words, *zip(words, words[1:]), *re.findall("[,!]+", text)]
+
+    good, raw = (Counter(g for text in some for g in grams(text)) for some in (texts[:2], texts))
+    ratios = {g: math.log((good[g] + 2) / (n * good.total() / raw.total() + 2)) for g, n in raw.items()}
+    expected = [sum(map(ratios.get, grams(text))) / max(len(grams(text)), 1) for text in texts]
+    table = documents(spark, list(map(Doc, range(4), texts)))
+    scored = assess_quality(table, fit_quality_model(table, table.where("doc_id < 2")))
+    assert list(scored.orderBy("doc_id").toPandas().score) == pytest.approx(expected, abs=1e-4)

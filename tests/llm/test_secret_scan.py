@@ -2,6 +2,7 @@
 
 import argparse
 import hashlib
+import math
 import logging
 import os
 import random
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 
 from recordlens.llm.documents import read_corpus
 from recordlens.llm.jobs import scan_secrets
-from recordlens.llm.privacy.markov import ALPHABET, fit_randomness_model, labelled_samples
+from recordlens.llm.privacy.markov import ALPHABET, ALPHABET, fit_randomness_model, labelled_samples
 from recordlens.llm.privacy.secret_scan import (
     RULE_KINDS,
     find_secrets,
@@ -97,6 +98,34 @@ def test_redaction_on_odd_rows(spark, model):
     assert_extras_pass_through(redacted, "spans")
 
 
+def test_tokens_of_any_length_can_be_redacted(spark):
+    samples = [("xxxxxxxx", True), ("abababab", False)] * 50
+    own = fit_randomness_model(frame(spark, "value string, is_secret boolean", samples))
+    redacted = redact_secrets(documents(spark, [Doc(1, "xxx abab " + "x" * 300_000)]), own, min_length=3)
+    assert redacted.first().text == "<RANDOM> abab <RANDOM>"
+
+
+def test_scores_are_the_plainly_counted_likelihood_ratios(spark):
+    samples = [("a1Zb", True), ("Za1", True), ("abab", False), ("ba", False), ("ba", False)]
+
+    def bits(value, is_secret):
+        seen = [f"^^{v}"[i : i + 3] for v, label in samples if label == is_secret for i in range(len(v))]
+        total = 0.0
+        for triple in (f"^^{value}"[i : i + 3] for i in range(len(value))):
+            guesses = [1 / len(ALPHABET)]
+            for unread in (2, 1, 0):
+                following = [own[2] for own in seen if own[unread:2] == triple[unread:2]]
+                smoothed = following.count(triple[2]) + len(ALPHABET) * guesses[-1]
+                guesses.append(smoothed / (len(following) + len(ALPHABET)))
+            total += math.log2(sum(map(math.prod, zip(guesses, (0.005, 0.045, 0.45, 0.5)))))
+        return total / len(value)
+
+    own = fit_randomness_model(frame(spark, "value string, is_secret boolean", samples))
+    values = ["a1Zba", "bab", "q"]
+    expected = [bits(value, True) - bits(value, False) for value in values]
+    assert list(own.bits_per_character(values)) == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("docs", [[], odd_documents()], ids=["empty", "odd"])
 def test_training_and_scanning_on_any_table(spark, docs):
     table = documents(spark, docs)
