@@ -43,13 +43,13 @@ class BloomFilter:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], key_count: int | None = None) -> Self:
-        """The filter of some columns, for at most ``key_count`` keys. By default rows are counted."""
+        """The filter of some columns, for at most ``key_count`` keys, by default one per row."""
         key_count = table.count() if key_count is None else key_count
         most_bytes = int(table.sparkSession.conf.get(SIZE_SETTING, str(_DEFAULT_BYTES)))
         size = min(key_count // _KEYS_PER_BLOCK + 1, most_bytes // _BLOCK_BYTES)
         if key_count >= size * _MOST_KEYS_PER_BLOCK:
             _log.info("%d keys outgrow %s, so their partners are shuffled", key_count, SIZE_SETTING)
-            return cls(0, None)
+            return NO_FILTER
         words = [F.expr(f"bit_or(shiftleft(1L, {_bit(word)})) AS {word}") for word in _WORDS]
         return cls(size, _with_probes(table, keys, size).groupBy("_block").agg(*words))
 
@@ -62,11 +62,15 @@ class BloomFilter:
         if self.blocks is None:
             return rows.withColumn(name, F.lit(True))
         all_set = " & ".join(f"bit_get({word}, {_bit(word)})" for word in _WORDS)
-        tested = _with_probes(rows, keys, self.size).join(F.broadcast(self.blocks), "_block", "left")
+        probed = _with_probes(rows, keys, self.size)
+        tested = probed.join(F.broadcast(self.blocks), "_block", "left")
         marked = tested.withColumn(name, F.expr(all_set).eqNullSafe(1))
         return marked.drop("_block", "_probes", *_WORDS)
 
 
+NO_FILTER = BloomFilter(0, None)
+
+
 def _with_probes(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     code = F.xxhash64(*keys)
     return rows.withColumns({"_block": F.pmod(code, F.lit(size)), "_probes": F.xxhash64(code)})

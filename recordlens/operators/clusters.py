@@ -38,7 +38,7 @@ def density_clusters(points: DataFrame, key: str, radius_km: float, min_points:
     with temporary_tables(points.sparkSession) as store:
         grid = _Grid(points, key, radius_km, store)
         is_dense, other_is_dense = (F.col(f"{side}.weight") >= min_points for side in "ab")
-        dense = grid.neighbours.where(is_dense & (F.col("a.box") == F.col("b.box")))
+        dense = grid.neighbours.where(is_dense).where("a.box = b.box")
 
         around = store(_surroundings(grid, grid.neighbours.where(~is_dense), other_is_dense))
         sparse_cores = around.groupBy("spot", "cube").agg(F.sum("weight").alias("weight"))
@@ -50,7 +50,7 @@ def density_clusters(points: DataFrame, key: str, radius_km: float, min_points:
         at_cores = store(join_by_key(around, cores.toDF("other", "other_cube"), "other"))
 
         links = join_by_key(at_cores, cores.select("spot"), "spot").select("cube", "other_cube")
-        crowds = grid.neighbours.where(is_dense & other_is_dense & (F.col("a.box") < F.col("b.box")))
+        crowds = grid.neighbours.where(is_dense & other_is_dense).where("a.box < b.box")
         names = store(_cluster_names(cores, links.union(_touching(grid, crowds, store))))
 
         of_cores = join_by_key(cores, names, "cube").selectExpr("spot", "'core' role", "cluster")
@@ -128,7 +128,8 @@ class _Grid:
 
     def may_touch(self) -> Column:
         """Whether the extents of the boxes ``a`` and ``b`` come within the radius."""
-        gaps = [F.expr(f"greatest(a.low_{c} - b.high_{c}, b.low_{c} - a.high_{c}, 0)") for c in "xyz"]
+        along = "greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)"
+        gaps = [F.expr(along.format(axis)) for axis in "xyz"]
         return sum(gap * gap for gap in gaps) <= (self._chord * _MARGIN) ** 2
 
     def _place(self, coordinate: Column, halvings: int) -> Column:
@@ -139,7 +140,7 @@ class _Grid:
 
 
 def _surroundings(grid: _Grid, pairs: DataFrame, other_is_dense: Column) -> DataFrame:
-    """Each ``spot`` of the cubes ``a`` with every ``other`` near it. One stands for a dense cube."""
+    """Each ``spot`` of the cubes ``a`` with each ``other`` near it. A dense cube has one name."""
     other = F.when(other_is_dense, F.col("b.spot")).otherwise(F.col("b_spot.spot")).alias("other")
     near = grid.near_spots(pairs, 0).select("a_spot.spot", "a.cube", other, "b_spot.weight")
     return near.groupBy("spot", "cube", "other").agg(F.sum("weight").alias("weight"))

@@ -39,7 +39,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, crowd: int | None = Non
     )
     key = CELL
     if crowd and (trees := Quadtrees.grow(points, grids, crowd)):
-        probes, listed, key = trees.place_points(probes), trees.place_boxes(listed), [*CELL, "_part"]
+        probes, listed = trees.place_points(probes), trees.place_boxes(listed)
+        key = [*CELL, "_part"]
     within_x, within_y = (F.col(a).between(F.col(f"min_{a}"), F.col(f"max_{a}")) for a in "xy")
     return probes.join(listed.hint("merge"), key).where(within_x & within_y).drop(*key)
 

@@ -65,7 +65,7 @@ def merge_sketches(
 def sketch_quantiles(
     sketches: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, ``n`` and the named quantiles. Each is a real value, and none falls as they rise."""
+    """Per group, ``n`` and the named quantiles, which are values that occurred."""
     rank = F.sum("weight").over(Window.partitionBy(*group).orderBy("value"))
     ranked = sketches.select(*group, "n", F.inline("points")).withColumn("rank", rank)
     return ranked.groupBy(*group, "n").agg(

@@ -83,7 +83,9 @@ def border_weights(xs: list[float], ys: list[float], smoothing: float) -> list[f
     return weights
 
 
-def sketch_batches(batches: Iterator[pa.RecordBatch], rank_error: float) -> Iterator[pa.RecordBatch]:
+def sketch_batches(
+    batches: Iterator[pa.RecordBatch], rank_error: float
+) -> Iterator[pa.RecordBatch]:
     """Sketch each group of some rows, which are the group's columns, ``_value`` and ``_weight``."""
     while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
         rows = pa.Table.from_batches(chunk)

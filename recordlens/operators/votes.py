@@ -10,7 +10,7 @@ from recordlens.operators.summaries import leaders
 
 
 def fill_by_vote(
-    rows: DataFrame, key: str, weight: str, columns: Sequence[str], contexts: Sequence[Sequence[str]]
+    rows: DataFrame, key: str, weight: str, columns: list[str], contexts: Sequence[list[str]]
 ) -> DataFrame:
     """Fill the nulls of some text columns in a stored table with a unique ``key``.
 
@@ -28,10 +28,11 @@ def fill_by_vote(
         for turn, context in enumerate(contexts)
         for column in columns
     ]
-    ballots, poll = rows.select(key, weight, F.inline(F.array(*papers))), ["turn", "field", "context"]
+    ballots = rows.select(key, weight, F.inline(F.array(*papers)))
+    poll, field = ["turn", "field", "context"], F.col("field")
     votes = ballots.dropna().groupBy(*poll, "value").agg(F.sum(weight).alias("n"))
     gaps = ballots.where(F.isnull("value")).select(key, *poll)
-    chosen = [F.min_by("value", F.when(F.col("field") == c, F.col("turn"))).alias(c) for c in columns]
+    chosen = [F.min_by("value", F.when(field == c, F.col("turn"))).alias(c) for c in columns]
     answers = join_by_key(gaps, leaders(votes, poll, "value"), poll)
     filled = enrich(rows, answers.groupBy(key).agg(F.struct(*chosen).alias("_chosen")), key)
     return filled.withColumns({c: F.coalesce(c, f"_chosen.{c}") for c in columns}).drop("_chosen")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import distinct_pieces, pieces
-from recordlens.operators.bloom import BloomFilter
+from recordlens.operators.bloom import NO_FILTER, BloomFilter
 from recordlens.operators.heavy_hitters import HeavyHitters
 from recordlens.operators.joins import (
     enrich,
@@ -14,6 +14,7 @@ from recordlens.operators.joins import (
     suffix_shared_columns,
 )
 from recordlens.operators.patches import with_patches
+from recordlens.operators.sizes import fits_broadcast, shuffle_partitions
 from recordlens.operators.spelling import one_edit_join
 from recordlens.sources.scratch import checkpoint
 
@@ -40,7 +41,7 @@ def correct_labels(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
 
 
 def fix_outcomes(ads: DataFrame, name_fixes: DataFrame) -> DataFrame:
-    """Each fix with its ``status``, the ``ads`` that it decides, and how many it has ``changed``."""
+    """Each fix with its ``status``, the ``ads`` that it decides, and those it has ``changed``."""
     latest = checkpoint(latest_fixes(name_fixes))
     named = mark_possible_matches(ads, latest, ["name"], "is_named").where("is_named")
     cells = join_by_key(named.groupBy("name", "name_id").count(), latest, "name")
@@ -72,10 +73,14 @@ def link_people_to_ads(people: DataFrame, ads: DataFrame, name_fixes: DataFrame)
 
     The people's labels make a Bloom filter. One scan of the ads then applies the fixes and drops
     the mentions of those who were never researched. Both passes sketch their hot labels on the way.
+    Sheets that fit a broadcast are not shuffled by label, and need no filter.
     """
     of_people, of_ads = HeavyHitters(people, "name_id"), HeavyHitters(ads, "name_id")
-    labels = of_people.watch(people.select("name_id"))
-    researched = BloomFilter.of(labels, ["name_id"], people.count()).stored()
+    are_small, researched, person_counts = all(map(fits_broadcast, (people, ads))), NO_FILTER, None
+    if not are_small:
+        labels = of_people.watch(people.select("name_id"))
+        researched = BloomFilter.of(labels, ["name_id"], people.count()).stored()
+        person_counts = None if researched is NO_FILTER else of_people.counts()
 
     def as_mentions(fixed: DataFrame, is_settled: Column) -> DataFrame:
         split = F.when(is_settled, pieces(F.coalesce("fixed_id", "name_id")))
@@ -85,11 +90,12 @@ def link_people_to_ads(people: DataFrame, ads: DataFrame, name_fixes: DataFrame)
         return of_ads.watch(wanted, is_settled)
 
     mentions = with_patches(ads, latest_fixes(name_fixes), "name", as_mentions).select(ads.columns)
-    counts = {"right_counts": of_ads.counts()}
-    if researched.blocks is not None:
-        counts["left_counts"] = of_people.counts()
     people, mentions = suffix_shared_columns(people, mentions, "name_id")
-    linked = salted_join(people, mentions, "name_id", "left", **counts)
+    if are_small and fits_broadcast(mentions):
+        linked = people.repartition(shuffle_partitions(people)).join(mentions, "name_id", "left")
+    else:
+        counts = {"left_counts": person_counts, "right_counts": of_ads.counts()}
+        linked = salted_join(people, mentions, "name_id", "left", **counts)
     return linked.select(*people.columns, *mentions.drop("name_id").columns)
 
 

@@ -175,7 +175,9 @@ def marriage_order_by_decade(
     return statistics.order_by_decade(ages, weddings)
 
 
-def time_to_marriage(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def time_to_marriage(
+    spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Estimate by decade how long advertisers stayed single after their first ad.
 
     Unlike the other marriage figures this counts those who never married, up to their death. The

@@ -1,4 +1,4 @@
-"""How long advertisers stayed single, counting those who never married for as long as they lived."""
+"""How long advertisers stayed single, counting those who never married until their death."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def share_still_single(spells: DataFrame) -> DataFrame:
     )
     of_decade = Window.partitionBy("decade")
     at_risk = F.sum(F.col("married") + F.col("died_single")).over(of_decade.orderBy(F.desc("days")))
-    still_single = F.product(1 - F.col("married") / F.col("at_risk")).over(of_decade.orderBy("days"))
+    staying = 1 - F.col("married") / F.col("at_risk")
+    still_single = F.product(staying).over(of_decade.orderBy("days"))
     return ends.withColumn("at_risk", at_risk).select(
         "decade", "days", "at_risk", "married", "died_single", still_single.alias("still_single")
     )

@@ -56,7 +56,9 @@ def arrange_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
     return everything.groupBy("table", STATE_FOLDER).agg(F.count("*").alias("row_count"))
 
 
-def index_gazetteer(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def index_gazetteer(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reduce the gazetteer to one position per address, stored in buckets as ``gazetteer_index``.
 
     Name the input folder as the output folder, and all lookups there use the index for as long as

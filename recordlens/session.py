@@ -1,5 +1,6 @@
 """Spark sessions, running steps in one of them side by side, and measuring rows in passing."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ _START_SETTINGS = {
 # What applies unless the cluster or the caller has chosen otherwise.
 _DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
+_LONGEST_WAIT_SECONDS = 600
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,5 +76,11 @@ class Measurement:
         self.rows = rows.observe(self._observation, *named)
 
     def result(self) -> dict[str, object]:
-        """Wait for the aggregates. There are none if Spark found it needless to compute the rows."""
-        return self._observation.get if self._observation._jo.getRow().size() else {}
+        """The aggregates, after that job. There are none if Spark could do without the rows."""
+        # They come as an event, which an overloaded session may drop. Spark would wait for ever.
+        pending, deadline = self._observation._jo, time.monotonic() + _LONGEST_WAIT_SECONDS
+        while not pending.future().isCompleted():
+            if time.monotonic() > deadline:
+                raise TimeoutError("Raise spark.scheduler.listenerbus.eventqueue.capacity")
+            time.sleep(0.005)
+        return self._observation.get if pending.getRow().size() else {}

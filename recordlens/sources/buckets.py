@@ -28,7 +28,8 @@ def store_in_buckets(
 
 def read_buckets(outputs: Outputs, name: str) -> DataFrame:
     """The rows that ``store_in_buckets`` has stored, known to Spark as dealt by their key."""
-    spark, path, layout = outputs.spark, outputs.current_path(name), outputs.manifest(name).properties
+    spark, path = outputs.spark, outputs.current_path(name)
+    layout = outputs.manifest(name).properties
     key, location = layout["key"], Files(spark, path).absolute(path)
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     with _entry(spark) as table:

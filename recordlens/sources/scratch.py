@@ -68,7 +68,7 @@ def checkpoint_apart(rows: DataFrame, flag: str) -> list[DataFrame]:
 
 
 def latest_table(spark: SparkSession) -> Store:
-    """Give a function like ``checkpoint``, which removes each of its tables once it has the next."""
+    """Give a function like ``checkpoint``, which removes each table once it has the next."""
     made: list[str] = []
 
     def store(rows: DataFrame) -> DataFrame:

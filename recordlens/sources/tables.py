@@ -84,8 +84,8 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # Only a plain path may have partitions, and only a pattern may match a single file.
     path, pattern = table_path(input_dir, name), table_path(input_dir, "{" + name + "}")
-    rows = reader.parquet(path if Files(spark, path).is_folder(path) else pattern).drop(STATE_FOLDER)
-    return clean_cells(rows) if name in SHEETS else rows
+    rows = reader.parquet(path if Files(spark, path).is_folder(path) else pattern)
+    return clean_cells(rows.drop(STATE_FOLDER)) if name in SHEETS else rows
 
 
 def check_tables(spark: SparkSession, input_dir: str, *names: str) -> None:

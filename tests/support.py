@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +90,12 @@ def assert_same_rows(
     assert sizes[0] == sizes[1], f"{sizes[0]} rows instead of {sizes[1]}"
 
 
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    """The greatest share of some rows that one partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def utc(text: str) -> datetime:
     """A moment from ISO text without a zone."""
     return datetime.fromisoformat(f"{text}+00:00")

@@ -21,7 +21,7 @@ def agreement(groups, labels):
 
 
 def test_the_groups_are_closer_to_the_hand_labels_than_equal_names(spark, sample, record_property):
-    found = {(row.row_id, row.position): row for row in identify_advertisers(spark, sample).collect()}
+    found = {row[:2]: row for row in identify_advertisers(spark, sample).collect()}
     labels = {(n, place): label for n, place, label in tuples(defined("clean_ads", sample, LABELS))}
     by_person, by_name = (
         agreement([found[key][column] for key in labels], list(labels.values()))

@@ -6,8 +6,7 @@ import pytest
 from recordlens.operators.clusters import density_clusters
 from recordlens.operators.overlay import points_in_boxes
 from recordlens.sources.scratch import checkpoint
-from tests.support import assert_same_rows, frame
-from tests.test_joins import largest_share_of_a_task
+from tests.support import assert_same_rows, frame, largest_share_of_a_task
 
 DEGREES_PER_METRE = 180 / np.pi / 6_371_000
 

@@ -27,7 +27,7 @@ from recordlens.plans.lives.jobs import first_marriages
 from recordlens.plans.maps.points import PERSON_POINTS
 from recordlens.session import session_settings
 from recordlens.settings import DEFAULT_STUDY
-from tests.support import assert_same_rows, frame, make_inputs
+from tests.support import assert_same_rows, frame, largest_share_of_a_task, make_inputs
 
 
 def test_adaptive_execution_splits_a_hot_key_in_a_join_with_an_aggregate(spark, capsys):
@@ -88,11 +88,6 @@ def test_salting_changes_no_row_of_a_join(spark, rows_per_part):
     assert_same_rows(salted, right.join(table, "key", "left"))
 
 
-def largest_share_of_a_task(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_hot_and_missing_addresses_are_shared_out_evenly(spark):
     rows = spark.range(1_500_000).selectExpr(

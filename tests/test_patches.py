@@ -7,15 +7,23 @@ from recordlens.operators.bloom import SIZE_SETTING, BloomFilter
 from recordlens.operators.heavy_hitters import HeavyHitters, frequent_values
 from recordlens.operators.patches import with_patches
 from recordlens.plans.identities import jobs
+from recordlens.plans.identities.links import fix_outcomes
 from recordlens.session import session_settings
 from recordlens.sources import tables
-from tests.support import assert_same_rows, defined, frame, input_rows, make_inputs
-from tests.test_joins import largest_share_of_a_task
+from tests.support import (
+    assert_same_rows,
+    defined,
+    frame,
+    input_rows,
+    largest_share_of_a_task,
+    make_inputs,
+)
 
 
 def test_a_filter_of_twenty_million_keys_passes_few_others(spark, record_property):
     keys = 20_000_000
-    marked = BloomFilter.of(spark.range(keys), ["id"]).mark(spark.range(0, 2 * keys, 20), ["id"], "ok")
+    bloom = BloomFilter.of(spark.range(keys), ["id"])
+    marked = bloom.mark(spark.range(0, 2 * keys, 20), ["id"], "ok")
     passed = dict(marked.groupBy(F.col("id") < keys).agg(F.avg(F.col("ok").cast("int"))).collect())
     record_property("false_positives", passed[False])
     assert passed[True] == 1 and passed[False] < 0.002
@@ -44,7 +52,9 @@ def test_patching_equals_a_left_join_and_shares_out_a_hot_key(spark, filter_byte
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", [jobs.apply_name_fixes, jobs.linked_records, jobs.near_miss_name_ids])
+@pytest.mark.parametrize(
+    "job", [jobs.apply_name_fixes, jobs.linked_records, jobs.near_miss_name_ids]
+)
 def test_each_ad_is_read_once_in_all_steps_of_a_job(spark, small_sample, monkeypatch, job):
     seen, read = spark.sparkContext.accumulator(0), tables.read_as_typed
 
@@ -83,13 +93,14 @@ def test_sketches_of_several_passes_add_up(spark):
 
 
 def test_frequent_values_are_exact_at_the_limit(spark):
-    value = "CASE WHEN id < 1000 THEN 'just' WHEN id < 2001 THEN 'over' WHEN id > 4000 THEN '' || id END"
+    value = "if(id < 1000, 'just', if(id < 2001, 'over', if(id > 4000, string(id), NULL)))"
     found = frequent_values(spark.range(100_000).selectExpr(f"{value} AS a", "string(id) b"), 100)
     assert_same_rows(found, [("a", "over", 1001, 0.01001), ("a", None, 2000, 0.02)])
 
 
 def test_what_each_fix_does(spark):
-    ads = frame(spark, "name string, name_id string", [("A", "a"), ("A", None), ("A", "b"), ("B", "b")])
+    labelled = [("A", "a"), ("A", None), ("A", "b"), ("B", "b")]
+    ads = frame(spark, "name string, name_id string", labelled)
     expected = [
         (1, "A", "x", "overruled", 0, 0),
         (2, "A", "a", "applied", 3, 2),
@@ -99,4 +110,4 @@ def test_what_each_fix_does(spark):
         (6, None, "c", "incomplete", 0, 0),
     ]
     fixes = frame(spark, "fix_id long, name string, name_id string", expected)
-    assert_same_rows(jobs.fix_outcomes(ads, fixes), expected)
+    assert_same_rows(fix_outcomes(ads, fixes), expected)

@@ -24,7 +24,8 @@ def test_sketches_and_their_merges_keep_the_bound_in_few_points(spark):
         "double(if(id % 2 = 0, id, hash(id) % 5000)) AS value",
         "if(id % 50000 = 1, 100000, 1 + id % 9) AS weight",
     )
-    exact, sketches = rows.toPandas(), checkpoint(sketch_values(rows, ["kind"], "value", "weight", 0.01))
+    exact = rows.toPandas()
+    sketches = checkpoint(sketch_values(rows, ["kind"], "value", "weight", 0.01))
     assert sketches.count() == 8
     for sketch in sketches.collect():
         is_own = exact.kind.isna() if sketch.kind is None else exact.kind == sketch.kind
@@ -36,7 +37,8 @@ def test_sketches_and_their_merges_keep_the_bound_in_few_points(spark):
 
 
 def test_small_groups_are_exact_and_unusable_rows_are_skipped(spark):
-    unusable = [("a", None, 1), ("a", math.nan, 1), ("a", 0.0, 0), ("b", math.inf, 1), ("b", 1.0, None)]
+    unusable = [("a", None, 1), ("a", math.nan, 1), ("a", 0.0, 0)]
+    unusable += [("b", math.inf, 1), ("b", 1.0, None)]
     usable = [("a", 3.0, 2), ("a", 1.0, 1), ("a", 2.0, 4), ("a", 3.0, 3)]
     rows = frame(spark, "kind string, value double, weight long", unusable + usable)
     sketches = sketch_values(rows, ["kind"], "value", "weight", 0.001)

@@ -15,8 +15,7 @@ from recordlens.plans.towns.counts import town_ad_counts
 from recordlens.settings import DEFAULT_STUDY
 from recordlens.sources.buckets import is_bucketed
 from recordlens.sources.tables import read_table
-from tests.support import add_rows, assert_same_rows, defined
-from tests.test_joins import largest_share_of_a_task
+from tests.support import add_rows, assert_same_rows, defined, largest_share_of_a_task
 
 
 @pytest.fixture(scope="module")
@@ -71,11 +70,12 @@ def test_hot_addresses_are_shared_out_while_the_index_stays_put(spark, tmp_path,
     add_rows(tmp_path, "gazetteer", entries)
     index_gazetteer(spark, str(tmp_path), str(tmp_path))
     address = "string(CASE id % 5 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id END) AS address"
-    located = geocode(spark.range(500_000).selectExpr("id", address), "address", read_positions(spark, tmp_path))
+    rows = spark.range(500_000).selectExpr("id", address)
+    located = geocode(rows, "address", read_positions(spark, tmp_path))
     plan = plan_of(located, capsys)
     assert "Bucketed: true" in plan and plan.count("Exchange hash") == 1
-    is_right = F.expr("lat <=> if(int(address) % 2 = 0 AND address < 9000, int(address) / 1000, NULL)")
-    assert_same_rows(located.groupBy(is_right).count(), [(True, 500_000)])
+    is_right = "lat <=> if(int(address) % 2 = 0 AND address < 9000, int(address) / 1000, NULL)"
+    assert_same_rows(located.groupBy(F.expr(is_right)).count(), [(True, 500_000)])
     assert largest_share_of_a_task(located) < 0.15
 
 

@@ -56,7 +56,10 @@ def test_many_batches_leave_one_copy_of_the_totals_and_their_state_on_disk(spark
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(jobs.stream_ads_per_town, "town_ad_totals"), (jobs.stream_top_title_per_town, "town_leaders")],
+    [
+        (jobs.stream_ads_per_town, "town_ad_totals"),
+        (jobs.stream_top_title_per_town, "town_leaders"),
+    ],
 )
 def test_a_batch_rewrites_only_the_partition_that_it_changes(spark, tmp_path, job, name):
     inputs, outputs = tmp_path / "in", tmp_path / "out"
