@@ -4,7 +4,8 @@ Unit vectors with a cosine of ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of eac
 projection moves them further apart. The vectors are sorted by their cells in a grid of that width
 on the leading principal axes. Intervals of this sequence are then joined recursively, and a pair of
 intervals is skipped if their bounding boxes are more than epsilon apart. Spark joins do the upper
-levels of the recursion, down to blocks that fit a task, and each task does the rest.
+levels of the recursion, down to blocks. A task then gets a *tile* of the remaining pairs of blocks,
+with each of their blocks once, and does the rest.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly in all
 directions leave little to skip, and then all blocks of a label meet.
@@ -12,7 +13,6 @@ directions leave little to skip, and then all blocks of a label meet.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,11 @@ from recordlens.sources.scratch import checkpoint, temporary_tables
 
 _FAN_OUT = 64
 _LEAF_ROWS = 128
+# The axes are sought among so many leading components, which bounds the matrix that is collected.
+_HEAD_WIDTH = 512
+# How many components the blocks on one side of a tile hold at most, unless one alone has more.
+_RUN_COMPONENTS = 2**22
+_SHORTEST_RUN = 4
 # Keeps rounding errors in the projection from skipping a pair that lies just at the threshold.
 _SLACK = 1e-6
 
@@ -54,12 +59,15 @@ def similar_vectors(
         raise ValueError("threshold must lie in [-1, 1]")
     epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
 
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.concat_tables(_join_tile(tile, threshold, epsilon))
+
     with temporary_tables(vectors.sparkSession) as store:
         rows = _fingerprinted(vectors)
         nodes = store(_distinct_vectors(rows))
         blocks = store(_blocks(nodes, _principal_axes(nodes, axes), epsilon, block_rows))
-        compare = partial(_join_block_pairs, threshold=threshold, epsilon=epsilon)
-        links = store(_near_blocks(blocks, axes, epsilon).mapInArrow(compare, LINK_SUMMARY))
+        tiles = _tiles(blocks, store(_near_blocks(blocks, axes, epsilon)))
+        links = store(tiles.groupBy("group", "tile").applyInArrow(compare, LINK_SUMMARY))
         labelled = label_rows(rows.select("vec_id", "fingerprint"), "vec_id", nodes, links, store)
         kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
         return checkpoint(labelled.select("vec_id", "n_links", "component_id", kept))
@@ -106,6 +114,7 @@ def _unit_heads(vectors: pa.ListArray, width: int) -> np.ndarray:
 def _principal_axes(nodes: DataFrame, axes: int) -> np.ndarray:
     """The directions in which all unit vectors vary most, as columns. Missing ones are zero."""
     width = nodes.select(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    width = min(width, _HEAD_WIDTH)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
@@ -145,11 +154,12 @@ def _blocks(nodes: DataFrame, basis: np.ndarray, epsilon: float, block_rows: int
     sequence = number_rows(celled, ["group", "cell", "at", "node"], "number")
     block = F.expr(f"(number - 1) DIV {block_rows}").alias("block")
     members = F.sort_array(F.collect_list(F.struct("number", "node", "copies", "at", "embedding")))
-    return sequence.groupBy("group", block).agg(members.alias("members"), *_box("at", "at", axes))
+    contents = members.alias("members"), F.sum(F.size("embedding")).alias("components")
+    return sequence.groupBy("group", block).agg(*contents, *_box("at", "at", axes))
 
 
 def _near_blocks(blocks: DataFrame, axes: int, epsilon: float) -> DataFrame:
-    """The members of the pairs of blocks that may hold a link, found from the top down."""
+    """The pairs of blocks ``a`` and ``b`` that may hold a link, found from the top down."""
     last_block = blocks.select(F.max("block")).first()[0] or 0
     spans = [1]
     while spans[0] * _FAN_OUT <= last_block:
@@ -174,29 +184,45 @@ def _near_blocks(blocks: DataFrame, axes: int, epsilon: float) -> DataFrame:
         pairs = near.selectExpr("group", "in_a.run AS a", "in_b.run AS b").repartition(
             shuffle_partitions(blocks), "group", "a", "b"
         )
+    return pairs
 
-    for side in "ab":
-        members = blocks.selectExpr("group", f"block AS {side}", f"members AS in_{side}")
-        pairs = join_by_key(pairs, members, ["group", side])
-    return pairs.select("in_a", F.when(F.col("a") < F.col("b"), F.col("in_b")).alias("in_b"))
 
+def _tiles(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each block once for every ``tile`` that has one of its pairs, with its later ``partners``.
 
-def _join_block_pairs(
-    batches: Iterator[pa.RecordBatch], threshold: float, epsilon: float
-) -> Iterator[pa.RecordBatch]:
-    """Join each block ``in_a`` with the block ``in_b``, or with itself if that is null."""
-    for batch in batches:
-        for one, other in zip(batch["in_a"], batch["in_b"]):
-            members = pa.concat_arrays([block.values for block in (one, other) if block.is_valid])
+    A tile spans two runs of blocks. These are as long as memory allows, while leaving a tile for
+    each partition. So a block travels once for a whole run of partners.
+    """
+    largest = blocks.select(F.max("components")).first()[0] or 1
+    even_share = max(math.isqrt(pairs.count() // shuffle_partitions(pairs)), _SHORTEST_RUN)
+    run = min(even_share, max(_RUN_COMPONENTS // largest, 1))
+    ends = pairs.selectExpr(
+        "group",
+        f"struct(a DIV {run} AS a, b DIV {run} AS b) AS tile",
+        "inline(array(struct(a AS block, b AS partner), struct(b AS block, NULL AS partner)))",
+    )
+    needs = ends.groupBy("group", "tile", "block").agg(F.collect_list("partner").alias("partners"))
+    # The blocks are far larger in memory than in their files, so rule out a broadcast of them.
+    members = blocks.select("group", "block", "members").hint("merge")
+    filled = join_by_key(needs, members, ["group", "block"])
+    return filled.repartition(shuffle_partitions(pairs), "group", "tile")
+
+
+def _join_tile(tile: pa.Table, threshold: float, epsilon: float) -> Iterator[pa.Table]:
+    """Join each block of a tile with its ``partners``, among which it may be itself."""
+    blocks = dict(zip(tile["block"].to_pylist(), tile["members"]))
+    for own, partners in zip(blocks, tile["partners"].to_pylist()):
+        for partner in partners:
+            members = pa.concat_arrays([blocks[block].values for block in sorted({own, partner})])
             places, vectors = (
                 members.field(name).flatten().to_numpy().reshape(len(members), -1)
                 for name in ("at", "embedding")
             )
-            first = range(len(one))
-            second = range(len(one), len(members)) or first
+            first = range(len(blocks[own]))
+            second = range(len(first), len(members)) or first
             found = _join_intervals(places, _rescaled(vectors), first, second, threshold, epsilon)
             nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-            yield from summarise_links(nodes, copies, list(found)).to_batches()
+            yield summarise_links(nodes, copies, list(found))
 
 
 def _join_intervals(
