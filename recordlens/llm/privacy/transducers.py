@@ -120,18 +120,19 @@ def bare_signs(text: str) -> Iterator[Edit]:
         elif start >= read:
             before = text[read:start]
             word = before[len(before.rstrip(_IN_HANDLE)) :]
-            read, is_domain = _domain(text, end, word[-1:].isalnum() and _LIKE_HANDLE.search(word))
+            is_handle = word[-1:].isalnum() and bool(_LIKE_HANDLE.search(word))
+            read, is_domain = _domain(text, end, is_handle)
             if is_domain:
                 yield start, end, "@"
 
 
-def _domain(text: str, start: int, is_expected: object) -> tuple[int, bool]:
-    """Where some labels end, and whether a top level follows a disguised dot, or any if expected."""
+def _domain(text: str, start: int, is_expected: bool) -> tuple[int, bool]:
+    """Where some labels end, and if they are a domain. An unexpected one needs a disguised dot."""
     end, is_domain = _LABEL.match(text, start).end(), False
     while step := _NEXT_LABEL.match(text, end):
-        is_expected = is_expected or step["disguised"]
+        is_expected = is_expected or bool(step["disguised"])
         end, is_domain = step.end(), is_domain or is_expected and step["label"] in _TOP_LEVELS
-    return end, bool(is_domain) and not text.startswith("@", end)
+    return end, is_domain and not text.startswith("@", end)
 
 
 def bracketed_signs(text: str) -> Iterator[Edit]:

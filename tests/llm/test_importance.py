@@ -42,10 +42,8 @@ def draw_by_brute_force(docs, target, features, percent, min_words, seed):
     raw = Counter(bucket for buckets in of_docs for bucket in buckets)
     wanted = Counter(bucket for text in target for bucket in plain_buckets(text, features))
     raw_total, wanted_total = (counts.total() + features.buckets for counts in (raw, wanted))
-    gains = {
-        bucket: math.floor(1000 * math.log((wanted[bucket] + 1) * raw_total / (n + 1) / wanted_total))
-        for bucket, n in raw.items()
-    }
+    ratios = {b: (wanted[b] + 1) * raw_total / ((n + 1) * wanted_total) for b, n in raw.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     rows, eligible = [], []
     for doc, buckets in zip(docs, of_docs):
         name = f"{seed}" if doc.doc_id is None else f"{seed}:{doc.doc_id}"

@@ -119,7 +119,7 @@ def fewest_sequences(lengths, window, loads=()):
     """The best packing, from trying every sequence for every piece."""
     if not lengths:
         return len(loads)
-    choices = {(*loads[:i], load + lengths[0], *loads[i + 1 :]) for i, load in enumerate((*loads, 0))}
+    choices = {(*loads[:i], n + lengths[0], *loads[i + 1 :]) for i, n in enumerate((*loads, 0))}
     return min(fewest_sequences(lengths[1:], window, own) for own in choices if max(own) <= window)
 
 

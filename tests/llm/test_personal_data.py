@@ -152,7 +152,8 @@ def test_nearly_all_mixed_disguises_get_their_whole_span(record_property):
 
 @pytest.mark.parametrize(
     "unit",
-    ["a", "1", "1 ", "a.", " at", "one ", "a@", "+1", "[", "a dot ", " ", "a1_at_", "1 one ", "at dot dot "],
+    ["a", "1", "1 ", "a.", " at", "one ", "a@", "+1", "[", "a dot "]
+    + [" ", "a1_at_", "1 one ", "at dot dot "],
 )
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()

@@ -97,7 +97,8 @@ def test_scores_are_the_plainly_counted_likelihood_ratios(spark):
         return [*words, *zip(words, words[1:]), *re.findall("[,!]+", text)]
 
     good, raw = (Counter(g for text in some for g in grams(text)) for some in (texts[:2], texts))
-    ratios = {g: math.log((good[g] + 2) / (n * good.total() / raw.total() + 2)) for g, n in raw.items()}
+    share = good.total() / raw.total()
+    ratios = {g: math.log((good[g] + 2) / (n * share + 2)) for g, n in raw.items()}
     expected = [sum(map(ratios.get, grams(text))) / max(len(grams(text)), 1) for text in texts]
     table = documents(spark, list(map(Doc, range(4), texts)))
     scored = assess_quality(table, fit_quality_model(table, table.where("doc_id < 2")))

@@ -101,17 +101,20 @@ def test_redaction_on_odd_rows(spark, model):
 def test_tokens_of_any_length_can_be_redacted(spark):
     samples = [("xxxxxxxx", True), ("abababab", False)] * 50
     own = fit_randomness_model(frame(spark, "value string, is_secret boolean", samples))
-    redacted = redact_secrets(documents(spark, [Doc(1, "xxx abab " + "x" * 300_000)]), own, min_length=3)
-    assert redacted.first().text == "<RANDOM> abab <RANDOM>"
+    table = documents(spark, [Doc(1, "xxx abab " + "x" * 300_000)])
+    assert redact_secrets(table, own, min_length=3).first().text == "<RANDOM> abab <RANDOM>"
 
 
 def test_scores_are_the_plainly_counted_likelihood_ratios(spark):
     samples = [("a1Zb", True), ("Za1", True), ("abab", False), ("ba", False), ("ba", False)]
 
+    def triples(value):
+        return [f"^^{value}"[i : i + 3] for i in range(len(value))]
+
     def bits(value, is_secret):
-        seen = [f"^^{v}"[i : i + 3] for v, label in samples if label == is_secret for i in range(len(v))]
+        seen = [own for text, label in samples if label == is_secret for own in triples(text)]
         total = 0.0
-        for triple in (f"^^{value}"[i : i + 3] for i in range(len(value))):
+        for triple in triples(value):
             guesses = [1 / len(ALPHABET)]
             for unread in (2, 1, 0):
                 following = [own[2] for own in seen if own[unread:2] == triple[unread:2]]

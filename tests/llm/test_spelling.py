@@ -30,7 +30,8 @@ def groups_by_brute_force(counts, dominance=2):
         return sorted(filter(counts.__contains__, slips), key=lambda near: (-counts[near], near))
 
     near = {word: near_words(word) for word in counts}
-    forms = {w: own[0] for w, own in near.items() if own and counts[own[0]] >= dominance * counts[w]}
+    best = {word: own[0] for word, own in near.items() if own}
+    forms = {word: form for word, form in best.items() if counts[form] >= dominance * counts[word]}
 
     def root(word):
         return root(forms[word]) if word in forms else word
