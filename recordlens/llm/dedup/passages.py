@@ -10,7 +10,6 @@
 4. Each candidate is verified against the other holders of its signature, token by token.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlens.llm.columns import WORD, in_python, let, whole_groups
+from recordlens.llm.columns import in_python, let, whole_groups
 from recordlens.llm.dedup.compact_windows import compact_windows, overlaps, rehash, run_digests
 from recordlens.llm.dedup.excerpts import BLANK
 from recordlens.llm.dedup.holders import (
@@ -30,22 +29,22 @@ from recordlens.llm.dedup.holders import (
     excerpt_type,
     match_holders,
 )
-from recordlens.llm.dedup.shingles import shingle_hashes
+from recordlens.llm.dedup.shingles import shingles_of_texts, word_bounds
 from recordlens.llm.documents import KEY, key_columns, unwrapped, with_findings, wrapped
-from recordlens.llm.spans import apply_edits
 from recordlens.operators.joins import join_by_key, mark_possible_matches
 from recordlens.operators.sizes import shuffle_partitions
 from recordlens.sources.scratch import Store, checkpoint, temporary_tables
 
 _INTERVALS = "array<struct<start: int, end: int>>"
-_WINDOWS = "doc_id long, version long, signature long, digest long, at int, start int, end int"
+# A ``place`` packs the first start, and the distances from there to the least token and to the end.
+_WINDOWS = "doc_id long, version long, signature long, digest long, place long"
 _JOINED = f"""
     doc_id long, version long, copies {_INTERVALS}, originals {_INTERVALS},
     candidates array<struct<start: int, end: int, at: int, signature: long>>
 """
 _PLACES, _FLAGS = ("start", "end", "at", "signature"), ("is_copy", "is_original", "varies")
 _NULL_AS_SMALLEST = {"doc_id": -(2**63)}
-_CROWDS_PER_PARTITION = 32
+_CROWDS_PER_PARTITION = 4
 _TEXTS_AT_ONCE = 64
 
 
@@ -108,10 +107,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     marked = with_findings(rows, _repeated_passages(docs, rule))
     nothing = F.array().cast(_INTERVALS)
     # Only the texts that change are handed to Python.
-    affected = F.when(F.size("removed") > 0, F.col("row.text"))
+    affected = F.when(F.size("removed") > 0, F.col("row.text").cast("binary"))
+    shortened = in_python(_without_words, "binary")(affected, "removed").cast("string")
     return unwrapped(
         marked,
-        text=F.coalesce(in_python(_without_words, "string")(affected, "removed"), "row.text"),
+        text=F.coalesce(shortened, "row.text"),
         removed=F.coalesce("removed", nothing),
         repeated=F.coalesce("repeated", nothing),
     )
@@ -171,8 +171,7 @@ def _tokenised(
     """A few rows at a time, with the tokens of their texts end to end, and the bounds of those."""
     for batch in batches:
         for some in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
-            of_texts = [shingle_hashes(text.as_py(), shingle_words) for text in some["text"]]
-            yield some, np.concatenate(of_texts), np.cumsum([0, *map(len, of_texts)])
+            yield some, *shingles_of_texts(some["text"].fill_null(b"").to_pylist(), shingle_words)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -186,9 +185,7 @@ def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
                     **{name: some[name].take(text) for name in KEY},
                     "signature": hashes[bounds[text] + at].view(np.int64),
                     "digest": digests(bounds[text] + start, bounds[text] + end + rule.stretch - 1),
-                    "at": at.astype(np.int32),
-                    "start": start.astype(np.int32),
-                    "end": end.astype(np.int32),
+                    "place": start << 32 | (at - start) << 16 | end - start,
                 }
             )
 
@@ -208,19 +205,19 @@ def _shared(windows: DataFrame, holders_per_task: int, store: Store) -> DataFram
 
     def heaviest(rows: DataFrame) -> DataFrame:
         crowded = rows.where(F.col("count") > holders_per_task).orderBy(F.desc("count"))
-        most = _CROWDS_PER_PARTITION * shuffle_partitions(rows)
-        return F.broadcast(store(crowded.limit(most).drop("count")))
+        return crowded.limit(_CROWDS_PER_PARTITION * shuffle_partitions(rows)).drop("count")
 
     # What is too common for one task is summed up beforehand, and its rows are then spread.
     counts = store(windows.groupBy("signature").count().where("count > 1"))
-    crowded = windows.join(heaviest(counts), "signature", "left_semi").withColumn("count", F.lit(1))
+    hot = ", ".join(f"{row.signature}L" for row in heaviest(counts).collect())
+    crowded = windows.where(f"signature IN ({hot or 'NULL'})").withColumn("count", F.lit(1))
     variants = store(summed(crowded, ["signature", "digest"], of_variant))
-    part = F.when(F.isnotnull("first"), F.xxhash64(F.spark_partition_id(), "doc_id", "at"))
+    part = F.when(F.isnotnull("first"), F.xxhash64(F.spark_partition_id(), "doc_id", "place"))
     rows = (
         mark_possible_matches(windows, counts, ["signature"], "is_likely")
         .where("is_likely")
         .join(F.broadcast(summed(variants, ["signature"], of_signature)), "signature", "left")
-        .join(heaviest(variants), ["signature", "digest"], "left")
+        .join(F.broadcast(heaviest(variants)), ["signature", "digest"], "left")
         .withColumn("part", part.when(F.isnotnull("least"), F.col("digest")))
         .repartition("signature", "part")
     )
@@ -229,7 +226,8 @@ def _shared(windows: DataFrame, holders_per_task: int, store: Store) -> DataFram
         rows = rows.withColumns({name: F.coalesce(name, c.over(alike)) for name, c in sums.items()})
     return rows.where("least < greatest").selectExpr(
         *KEY,
-        *_PLACES,
+        "signature",
+        "place",
         "first < doc_id AS is_copy",
         "first = doc_id AND doc_id < last AS is_original",
         "first = doc_id AND least < newest AS varies",
@@ -241,11 +239,13 @@ def _interval_join(
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the starts that are exact ``copies`` or ``originals``, and its ``candidates``.
 
-    Those are the varying windows, cut to the starts that enough windows hold and that are no copies.
+    Those are the varying windows, cut to the starts that lie in enough windows and are no copies.
     """
     for windows, text in whole_groups(batches, KEY):
         # Each text gets a stretch of the number line, so that one sweep serves them all.
-        start, end = ((text << 32) + windows[name].to_numpy() for name in ("start", "end"))
+        place = windows["place"].to_numpy()
+        start = text << 32 | place >> 32
+        at, end = start + (place >> 16 & 0xFFFF), start + (place & 0xFFFF)
         is_copy, is_original, varies = (np.array(windows[name]) for name in _FLAGS)
         copies, originals = (overlaps(start[some], end[some]) for some in (is_copy, is_original))
         between_copies = np.append(0, copies[1]), np.append(copies[0], end.max())
@@ -256,7 +256,7 @@ def _interval_join(
         chosen = np.flatnonzero(varies & (first < beyond))
         low = np.maximum(start[chosen], opened[first[chosen]])
         high = np.minimum(end[chosen], closed[beyond[chosen] - 1])
-        carried = {name: windows[name].take(chosen) for name in ("at", "signature")}
+        carried = {"at": at[chosen].astype("i4"), "signature": windows["signature"].take(chosen)}
         keys = windows.select(KEY).filter(np.diff(text, prepend=-1) > 0)
         by_text = partial(_lists_by_text, texts=len(keys))
         lists = by_text(*copies), by_text(*originals), by_text(low, high, **carried)
@@ -307,8 +307,9 @@ def _by_document(matches: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _without_words(text: str | None, intervals: list[dict] | None) -> str | None:
+def _without_words(text: bytes | None, intervals: list[dict] | None) -> bytes | None:
     if text is None:
         return None
-    starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-    return apply_edits(text, [(starts[run["start"]], starts[run["end"]], "") for run in intervals])
+    starts = np.append(word_bounds(b" " + text + b" ")[0] - 1, len(text))
+    cuts = [0, *starts[[run[side] for run in intervals for side in ("start", "end")]], len(text)]
+    return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))

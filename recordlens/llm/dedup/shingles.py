@@ -1,9 +1,13 @@
 """Hashes of the runs of consecutive words in a text."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LONGEST_IN_STEP = 32
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -29,3 +33,41 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """The different shingle hashes of a text, in ascending order."""
     hashes = np.sort(shingle_hashes(text, width))
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
+def word_bounds(text: bytes) -> np.ndarray:
+    """The starts and the ends of the words of a text that begins and ends with a space."""
+    data = np.frombuffer(text, np.uint8)
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    return (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+
+
+def shingles_of_texts(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes for the runs of ``width`` words of many texts end to end, and the texts' bounds.
+
+    Words are as for ``shingle_hashes``, but are read eight bytes at a time and all at once, which
+    is several times faster and gives other values. A text of fewer words has no shingle.
+    """
+    whole = b" ".join([b"", *texts, b" " * 8]).lower()
+    starts, ends = word_bounds(whole)
+    eights = np.ndarray(len(whole) - 7, "<u8", whole, strides=1)
+
+    def bytes_at(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Up to eight bytes, with their number if they are fewer."""
+        spare = np.maximum(places + 8 - limits, 0).view(np.uint64)
+        return eights[places] << 8 * spare | spare
+
+    of_words, longer = scramble(bytes_at(starts, ends)), np.flatnonzero(ends - starts > 8)
+    for done in range(8, _LONGEST_IN_STEP, 8):
+        more = bytes_at(starts[longer] + done, ends[longer])
+        of_words[longer] = scramble(scramble(of_words[longer] + _ODD) ^ more)
+        longer = longer[ends[longer] - starts[longer] > done + 8]
+    for word in longer:
+        of_words[word] = xxh3_64_intdigest(whole[starts[word] : ends[word]])
+
+    hashes = of_words
+    for offset in range(1, width):
+        hashes = scramble(hashes[:-1]) + of_words[offset:]
+    first_words = np.searchsorted(starts, np.cumsum([0, *[len(text) + 1 for text in texts]]))
+    own = [hashes[low : max(low, high - width + 1)] for low, high in pairwise(first_words)]
+    return np.concatenate(own).view(np.int64), np.cumsum([0, *map(len, own)])
