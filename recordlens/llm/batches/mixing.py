@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 
 from recordlens.llm.batches.cube import LANDING_UNITS, flight, landing
 from recordlens.llm.columns import words
-from recordlens.llm.documents import KEY, key_columns, lot, one_row_per, unwrapped, wrapped
+from recordlens.llm.documents import KEY, in_numbers, key_columns, lot, wrapped
 from recordlens.operators.joins import enrich
 from recordlens.operators.ordering import number_rows
 from recordlens.sources.scratch import Store, checkpoint, temporary_tables
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_COPIES_AT_ONCE = 10_000
-
 
 def plan_mix(
     docs: DataFrame,
@@ -85,16 +83,11 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with their columns unchanged, each as often as the plan says.
 
-    Of rows that agree in id, text and source, one stands in for the copies of all.
+    Rows that agree in id, text and source share their copies, or else one stands in for all.
     """
-    planned = F.struct(*KEY, "source").alias("key")
-    copies = plan.where("copies > 0").groupBy(planned).agg(F.sum("copies").alias("copies"))
-    rows = one_row_per(wrapped(docs, F.struct(*key_columns(), _source()).alias("key")), "key")
-    # Two steps keep the arrays short, however often a row was repeated.
-    done = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE)))
-    now = F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_AT_ONCE))
-    repeated = rows.join(copies, "key").withColumn("done", done)
-    return unwrapped(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), now))))
+    totals = F.count("*").alias("present"), F.sum("copies").alias("copies")
+    rows = wrapped(docs, *key_columns(), _source())
+    return in_numbers(rows, plan.groupBy(*KEY, "source").agg(*totals))
 
 
 def _source() -> Column:

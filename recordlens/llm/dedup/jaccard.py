@@ -18,7 +18,7 @@ from recordlens.llm.columns import in_python
 from recordlens.llm.dedup.cells import least_overlap, link_sets
 from recordlens.llm.dedup.classes import label_rows
 from recordlens.llm.dedup.shingles import shingle_set
-from recordlens.llm.documents import KEY, key_columns, one_row_per, unwrapped, with_texts, wrapped
+from recordlens.llm.documents import KEY, in_numbers, key_columns, with_texts, wrapped
 from recordlens.sources.scratch import Store, checkpoint, temporary_tables
 
 # The sieve looks at this multiple of the share of its shingles that a similar set may lack.
@@ -71,9 +71,9 @@ def drop_near_duplicates(
     Of rows that agree in id and text one stays. Otherwise texts without words all stay.
     """
     components = similar_documents(docs, shingle_words, threshold, count_links=False)
-    firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = one_row_per(wrapped(docs, F.struct(*key_columns()).alias("key")), "key")
-    return unwrapped(rows.join(firsts.select(F.struct(*KEY).alias("key")).distinct(), "key"))
+    copies = F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).cast("long").alias("copies")
+    decisions = components.groupBy(*KEY).agg(F.count("*").alias("present"), copies)
+    return in_numbers(wrapped(docs, *key_columns()), decisions)
 
 
 def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -1,8 +1,9 @@
 """Removing the lines that many documents share, such as menus, footers and licences.
 
-Only hashes of lines are shuffled. They are partitioned by range and sorted by document and
-position, so that one pass over each range meets every line's first occurrence before its repeats.
-What comes back for a document is a sparse bitmap of the lines to keep. No step leaves the JVM.
+The hashes of all lines are partitioned by range and sorted by document and position, so that one
+pass over each range meets every line's first occurrence before its repeats. What comes back for a
+document is a sparse bitmap of the lines to keep. If the bitmaps outgrow a broadcast, the texts that
+lose a line are shuffled once to meet theirs. No step leaves the JVM.
 """
 
 import string
@@ -11,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.llm.columns import SPACES, fingerprint, let, or_empty
-from recordlens.llm.documents import KEY, key_columns, unwrapped, wrapped
-from recordlens.operators.joins import enrich
+from recordlens.llm.documents import KEY, key_columns, unwrapped, with_findings, wrapped
 from recordlens.operators.skew import frequent_keys
 from recordlens.sources.scratch import checkpoint, temporary_tables
 
@@ -34,7 +34,7 @@ def remove_shared_lines(
     id, which is the smallest. The counts replace columns of their names; all others pass through.
     """
     bitmaps = keep_bitmaps(docs, min_chars, min_documents)
-    marked = enrich(wrapped(docs, *key_columns()), bitmaps, KEY, nulls_match=True)
+    marked = with_findings(wrapped(docs, *key_columns()), bitmaps)
     text, keep = F.col("row.text"), F.col("keep")
     lines = F.split(or_empty(text), "\n")
     shortened = F.array_join(let(lines, lambda own: _kept_lines(own, keep)), "\n")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle, product
 
 import numpy as np
 import pytest
@@ -38,6 +39,31 @@ def test_what_a_source_cannot_take_is_shared_by_weight(spark):
     assert_same_rows(plan.select("source", "target"), targets)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_landing_is_the_best_of_all_corners(seed):
+    rng = np.random.default_rng(seed)
+    chances, sizes = rng.random(7), rng.integers(1, 500, 7).astype(float)
+    corners = [corner for corner in product((0, 1), repeat=7) if abs(sum(corner - chances)) < 1]
+    landed, misses = landing(chances, sizes), np.abs((corners - chances) @ sizes)
+    assert tuple(landed) in corners
+    assert abs((landed - chances) @ sizes) == pytest.approx(misses.min())
+
+
+def test_targets_are_those_of_plain_resharing(spark):
+    sizes = {f"s{n:02d}": size for n, size in enumerate(random.Random(3).sample(range(1, 900), 14))}
+    weights, targets = dict(zip(sizes, cycle((3, 1, 2)))), dict.fromkeys(sizes, 0.0)
+    excess = 1.5 * sum(sizes.values())
+    while excess > 0:
+        takers = {name: w for name, w in weights.items() if targets[name] < 2 * sizes[name]}
+        per_weight = excess / sum(takers.values())
+        offers = {name: targets[name] + per_weight * w for name, w in takers.items()}
+        targets |= {name: min(offer, 2.0 * sizes[name]) for name, offer in offers.items()}
+        excess = sum(offer - targets[name] for name, offer in offers.items())
+    docs = [Doc(size, "w " * size, source=source) for source, size in sizes.items()]
+    plan = plan_mix(documents(spark, docs), **STANDARD_MIX)
+    assert_same_rows(plan.select("source", "target"), targets.items())
+
+
 def test_weights_by_name(spark):
     docs = [Doc(n, "w " * 10, source=source) for n, source in enumerate(["a", "b", None])]
     plan = plan_mix(documents(spark, docs), {"a": 1, None: 0.5}, total_share=9, max_repeats=3)
