@@ -15,16 +15,26 @@ from recordlens.llm.dedup.lines import remove_shared_lines
 from recordlens.llm.documents import read_corpus
 from recordlens.llm.filters.quality import fit_quality_model, keep_good_documents
 from recordlens.llm.presets import STANDARD_MIX, trusted_ids
-from recordlens.sources.scratch import checkpoint
+from recordlens.sources.scratch import latest_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the plain rules, or read unlike those labelled good."""
+    """Drop the documents that break the plain rules, or read unlike those labelled good.
+
+    Null and empty texts go, and long ones are judged whole. Each row is judged on its own, so there
+    are no ties, and repeated rows share their fate. Other nulls and extra columns pass through. An
+    empty table stays empty.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, trusted_ids(spark, sf_dir)))
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that three documents share, and bring ``n_chars`` up to date."""
+    """Take out the lines that three documents share, and bring ``n_chars`` up to date.
+
+    Every row stays, null and empty texts as they are, and long ones are read whole. The largest id
+    keeps a line. Rows with the same id, null included, are one document, so repeated rows and ties
+    cost no line. Other nulls and extra columns pass through. An empty table stays empty.
+    """
     cleaned = remove_shared_lines(docs, with_counts=False)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -32,17 +42,32 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of the documents whose five-word shingles have a similarity of 0.8 or more.
+
+    Null and empty texts resemble nothing, and long ones are compared whole. Of repeated rows one
+    stays. Different texts that tie in the least id all stay, and a null id yields to any other.
+    Other nulls and extra columns pass through. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, so that the sources meet their targets."""
+    """Take each document zero, one or two times, so that the sources meet their targets.
+
+    Null and empty texts are not taken, and long ones only whole. A null source is a source.
+    Repeated rows each count, and ties are drawn by a fixed lot. Other nulls and extra columns pass
+    through. An empty table stays empty.
+    """
     return apply_mix(docs, plan_mix(docs, **STANDARD_MIX))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence of 1,024 token ids."""
+    """Give every piece of every copy its place in a sequence of 1,024 token ids.
+
+    A null or empty text is the end id alone, and a long one is cut at whole windows. Repeated rows
+    and null ids get places of their own, and pieces of equal length go by a hash. Extra columns are
+    ignored. An empty table gives no pieces.
+    """
     return packing_manifest(docs, tokenizer_file())
 
 
@@ -56,8 +81,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread.
+
+    It is removed as soon as the next is stored, so there are two copies of the corpus at most.
+    """
+    docs, store = read_corpus(spark, sf_dir), latest_table(spark)
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return docs
