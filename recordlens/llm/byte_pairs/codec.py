@@ -27,7 +27,7 @@ from recordlens.llm.columns import or_empty
 # English endings, then runs of letters, digits or other marks after at most one space, then blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BYTES_AT_ONCE = 2**23
+_ITEMS_AT_ONCE = 2**22
 
 
 class BytePairCodec:
@@ -62,13 +62,14 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each of some texts, none of which is null."""
         texts = texts.cast(pa.binary())
-        portions = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
-        bounds = [0, *(np.flatnonzero(np.diff(portions)) + 1), len(texts)]
-        chunks = (self._chunks(texts[low:high]) for low, high in pairwise(bounds))
+        chunks = map(self._chunks, _portions(texts, pc.binary_length(texts)))
         return pa.concat_arrays([_each_once(some, self._encode_chunks) for some in chunks])
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells. Null, and a list with an unknown id, give null."""
+        """The bytes that each list of ids spells. Null, or an unknown id in it, gives null."""
+        return pa.concat_arrays(list(map(self._spell, _portions(ids, pc.list_value_length(ids)))))
+
+    def _spell(self, ids: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
         flat = pc.list_flatten(ids)
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._spellings)))
@@ -146,6 +147,13 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def _portions(values: pa.Array, lengths: pa.Array) -> list[pa.Array]:
+    """Cut a batch up, so that what is made along the way stays small."""
+    numbers = np.cumsum(lengths.fill_null(0).to_numpy()) // _ITEMS_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(values)]
+    return [values[low:high] for low, high in pairwise(bounds)]
+
+
 def _each_once(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Encode each different item of some lists once, and join the ids of each list's items."""
     items = lists.values.dictionary_encode()
