@@ -1,11 +1,14 @@
 """Small inputs whose results were worked out by hand from what each job is meant to do."""
 
 import math
+from datetime import date
 
+from recordlens.plans.charts import jobs as charts
 from recordlens.plans.geocoding import jobs as geocoding
 from recordlens.plans.identities import jobs as identities
 from recordlens.plans.lives import jobs as lives
 from recordlens.plans.maps import jobs as maps
+from recordlens.plans.reports import jobs as reports
 from recordlens.plans.shapes import jobs as shapes
 from recordlens.plans.sheets import jobs as sheets
 from recordlens.plans.towns import jobs as towns
@@ -327,3 +330,171 @@ def test_directory_turnover(spark, tmp_path):
         identities.directory_turnover(spark, make_inputs(tmp_path, listings=listings)),
         [(1842, 4, 4, 0, 0, 0, 0), (1845, 4, 1, 0, 1, 2, 1), (1846, 1, 0, 1, 0, 0, 4)],
     )
+
+
+def test_distinct_ads(spark, tmp_path):
+    ads = table(
+        "name city year",
+        ("Ada Lee", "Ash", 1840),
+        (" Ada Lee\t", "Ash", 1840),
+        ("ada lee", "Ash", 1840),
+        ("Ada  Lee", "Ash", 1840),
+        ("Ada Lee", None, None),
+        ("Ada Lee", "NA", None),
+        ("Ada Lee", "", None),
+        ("Ada Lee", "Ash", 1841),
+    )
+    distinct = sheets.distinct_ads(spark, make_inputs(tmp_path, ads=ads[::-1]))
+    assert_same_rows(
+        distinct.select("row_id", "copies", "name", "city", "year"),
+        [
+            (1, 2, "Ada Lee", "Ash", 1840),
+            (3, 1, "ada lee", "Ash", 1840),
+            (4, 1, "Ada  Lee", "Ash", 1840),
+            (5, 3, "Ada Lee", None, None),
+            (8, 1, "Ada Lee", "Ash", 1841),
+        ],
+    )
+
+
+def test_life_events(spark, tmp_path):
+    folder = make_inputs(
+        tmp_path,
+        people=table(
+            "name_id birth_date marriage_date death_date",
+            ("A", "1800", "1830; ; abt 1840", "2 May 1860"),
+            ("A", "1800", None, "NA"),
+            (None, "1790", None, None),
+        ),
+        ads=table(
+            "name name_id year",
+            ("Ada", "A; B", 1830),
+            ("Ada", "A", 1830),
+            ("Bea", "X", 1825),
+            ("Cy", "C", None),
+        ),
+        name_fixes=table("name name_id", ("Bea", "B")),
+    )
+    assert_same_rows(
+        identities.life_events(spark, folder),
+        [
+            ("A", 1, "birth", "1800", date(1800, 1, 1)),
+            ("A", 2, "ad", "1830", date(1830, 1, 1)),
+            ("A", 3, "marriage", "1830", date(1830, 1, 1)),
+            ("A", 4, "death", "2 May 1860", date(1860, 5, 2)),
+            ("A", 5, "marriage", "abt 1840", None),
+            ("B", 1, "ad", "1825", date(1825, 1, 1)),
+            ("B", 2, "ad", "1830", date(1830, 1, 1)),
+        ],
+    )
+
+
+def test_advertiser_careers(spark, tmp_path):
+    ads = table(
+        "name_id year city state",
+        ("A; A", 1832, "Ash", "MA"),
+        ("A", 1830, "Fennelburgh", "MA"),
+        ("A", 1831, "fennelburg", "MA"),
+        ("A; B", 1832, "Ash", "NH"),
+        ("A", 1832, "ASH", "MA"),
+        ("A", None, "Elm", "MA"),
+        ("A", 1829, None, "MA"),
+        ("C", None, "Ash", None),
+        (None, 1830, "Ash", "MA"),
+    )
+    assert_same_rows(
+        identities.advertiser_careers(spark, make_inputs(tmp_path, ads=ads)),
+        [("A", 7, 1829, 1832, 4, 3), ("B", 1, 1832, 1832, 1, 0), ("C", 1, None, None, 0, 0)],
+    )
+
+
+def charted_sheets(tmp_path):
+    return make_inputs(
+        tmp_path,
+        people=table(
+            "name birth_date ad_date spouse marriage_date",
+            *[("Ada", "1800", "1820", "Al", "1825")] * 2,
+            ("Bea", "1800", "July 1830", "Bo (1st); Cal (2nd)", "1822; 1840"),
+            ("Cy", "1800", "1821", "Dan", "1 January 1821"),
+            ("Di", "1830", "1820", "Ed", "1850"),
+            ("Eli", "1800", "1820", "Fay", "abt 1825"),
+            ("Flo", None, "1820", "Gus", "1825"),
+            ("Gia", "1800", "1820", None, None),
+            ("Ozias Plimvane", "1800", "1820", "Hal", "1825"),
+        ),
+        ads=table(
+            "job_title city state year",
+            ("milliner; Milliner; dressmaker", "Ash", "MA", 1830),
+            ("Dressmaker", " Ash\t", "MA", 1839),
+            ("Hatter", "ash", "MA", 1840),
+            ("Milliner", "Fennelburgh", "MA", 1841),
+            ("Milliner; hatter", "Fennelburg", "MA", 1849),
+            ("NA", "Éden", "MA", 1830),
+            ("Tailoress", "Ash", "NH", 1830),
+            ("Milliner", "NA", "MA", 1830),
+            ("Milliner", "Ash", "MA", None),
+        ),
+    )
+
+
+def test_ad_or_marriage_first(spark, tmp_path):
+    assert_same_rows(
+        lives.ad_or_marriage_first(spark, charted_sheets(tmp_path)),
+        [
+            ("Ada", "Al", "1825", "1800", "1820", 20.0, 25.0, 1),
+            ("Bea", "Bo (1st)", "1822", "1800", "July 1830", 30.5, 22.0, -1),
+            ("Cy", "Dan", "1 January 1821", "1800", "1821", 21.0, 21.0, 0),
+            ("Di", "Ed", "1850", "1830", "1820", -10.0, 20.0, 1),
+        ],
+    )
+
+
+def test_title_mix_by_town(spark, tmp_path):
+    assert_same_rows(
+        towns.title_mix_by_town(spark, charted_sheets(tmp_path)),
+        [
+            ("ASH", 1830, "Dressmaker", 2, 0.5, True),
+            ("ASH", 1830, "Milliner", 2, 0.5, False),
+            ("ASH", 1840, "Hatter", 1, 1.0, True),
+            ("FENNELBURG", 1840, "Milliner", 2, 2 / 3, True),
+            ("FENNELBURG", 1840, "hatter", 1, 1 / 3, False),
+        ],
+    )
+
+
+def test_town_frequency(spark, tmp_path):
+    assert_same_rows(
+        charts.town_frequency(spark, charted_sheets(tmp_path)),
+        [("Ash", 3, 1), ("Fennelburg", 1, 2), ("Fennelburgh", 1, 3), ("ash", 1, 4), ("Éden", 1, 5)],
+    )
+
+
+def test_title_frequency(spark, tmp_path):
+    assert_same_rows(
+        charts.title_frequency(spark, charted_sheets(tmp_path)),
+        [
+            ("Dressmaker", 2, 1),
+            ("Hatter", 1, 2),
+            ("Milliner", 6, 3),
+            ("Tailoress", 1, 4),
+            ("hatter", 1, 5),
+            (None, 1, 6),
+        ],
+    )
+
+
+def test_exploration_report(spark, tmp_path):
+    folder = charted_sheets(tmp_path / "in")
+    assert_same_rows(
+        reports.exploration_report(spark, folder, str(tmp_path / "out")),
+        [
+            ("ad_year_density", 512, 8),
+            ("town_frequency", 5, 7),
+            ("title_frequency", 6, 12),
+            ("title_trends", 2 * 512, 5 + 2),
+            ("age_at_ad_density", 512, 7),
+            ("marriage_age_density", 512, 4),
+            ("married_age_curves", 2 * 512, 5 + 4),
+            ("ad_or_marriage_first", 4, 4),
+        ],
+    )
