@@ -13,25 +13,37 @@ from pyspark.sql import functions as F
 from recordlens.functions.arrays import consecutive_pairs
 from recordlens.operators.geocode import bounding_box, with_position
 
+COPIES = "_copies"
+
+_BLOCK_SIZE = 50_000
 _NO_NOISE = {"lon": 0.0, "lat": 0.0}
 
 
-def number_copies(rows: DataFrame, name: str, block_size: int = 50_000) -> DataFrame:
-    """Tell identical rows apart by numbering them from 1.
+def number_copies(rows: DataFrame, name: str, block_size: int = _BLOCK_SIZE) -> DataFrame:
+    """Tell identical rows apart by numbering them from 1."""
+    return expand_copies(count_copies(rows), name, block_size)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``COPIES``."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
+
+
+def expand_copies(counts: DataFrame, name: str, block_size: int = _BLOCK_SIZE) -> DataFrame:
+    """Undo ``count_copies``, and number the copies of each row from 1.
 
-    Copies are counted and then made anew in blocks. The blocks after a row's first are dealt out
-    again, so no task meets all copies of one row.
+    They are made in blocks. The blocks after a row's first are dealt out again, so no task meets
+    all copies of one row.
     """
-    counts = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    later_starts = F.sequence(F.lit(block_size + 1), "_copies", F.lit(block_size))
+    later_starts = F.sequence(F.lit(block_size + 1), COPIES, F.lit(block_size))
     later_blocks = (
-        counts.where(F.col("_copies") > block_size)
+        counts.where(F.col(COPIES) > block_size)
         .withColumn("_start", F.explode(later_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism)
     )
     blocks = counts.withColumn("_start", F.lit(1)).unionByName(later_blocks)
-    end = F.least("_copies", F.col("_start") + (block_size - 1))
-    return blocks.select(*rows.columns, F.explode(F.sequence("_start", end)).alias(name))
+    end = F.least(COPIES, F.col("_start") + (block_size - 1))
+    return blocks.withColumn(name, F.explode(F.sequence("_start", end))).drop(COPIES, "_start")
 
 
 def gap_amounts(points: DataFrame, factor: float) -> dict[str, float]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.geometry import point, point_to_wkt
 from recordlens.functions.places import LON_LAT_CRS
 from recordlens.functions.text import fill_template, join_present
-from recordlens.operators.geocode import geocode_from_use, with_position
+from recordlens.operators.geocode import with_position
 from recordlens.operators.jitter import add_noise, extent_amounts
 from recordlens.plans.geocoding.index import read_positions
 from recordlens.plans.inputs import Inputs, read_state
@@ -107,12 +107,10 @@ def spread_listing_points(
         Per listing with a position: ``name``, ``street_address``, ``popup``, the looked-up ``lon``
         and ``lat``, and the published ``x`` and ``y`` with their ``crs``.
     """
-    layer, inputs = LISTING_POINTS, Inputs(spark, input_dir)
-    positions = checkpoint(layer.positions(inputs, study))
-    rows = layer.rows(inputs, study)
-    points = with_position(geocode_from_use(rows, layer.address, positions))
+    layer = LISTING_POINTS
+    points, positions = layer.locate(Inputs(spark, input_dir), study)
     amounts = extent_amounts(positions, study.spread_factor)
-    copied = points.withColumns({"x": F.col("lon"), "y": F.col("lat")})
+    copied = with_position(points).withColumns({"x": F.col("lon"), "y": F.col("lat")})
     moved = add_noise(copied, {"x": amounts["lon"], "y": amounts["lat"]}, study.seed, layer.key)
     spread = layer.label(checkpoint(moved))
 

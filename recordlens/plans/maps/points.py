@@ -9,7 +9,14 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 from recordlens.functions.text import fill_template, join_all, join_present, respell
 from recordlens.operators.cleaning import exclude
 from recordlens.operators.geocode import address_counts, geocode_from_use, positions_in_use
-from recordlens.operators.jitter import add_noise, gap_amounts, number_copies
+from recordlens.operators.jitter import (
+    COPIES,
+    add_noise,
+    count_copies,
+    expand_copies,
+    gap_amounts,
+    number_copies,
+)
 from recordlens.operators.joins import join_by_key, salted_join
 from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.inputs import Inputs
@@ -56,8 +63,8 @@ class PointLayer(ABC):
         return f"{self.subject}_points"
 
     @abstractmethod
-    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
-        """The layer's rows, as yet without positions and labels."""
+    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+        """The layer's rows, as yet without positions and labels, and their ``address_counts``."""
 
     @abstractmethod
     def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
@@ -67,6 +74,12 @@ class PointLayer(ABC):
         """The layer's ``positions_in_use``."""
         return positions_in_use(self.addresses(inputs, study), inputs.positions())
 
+    def locate(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+        """The rows with their ``lon`` and ``lat``, and the stored ``positions_in_use``."""
+        rows, addresses = self.contents(inputs, study)
+        positions = checkpoint(positions_in_use(addresses, inputs.positions()))
+        return geocode_from_use(rows, self.address, positions), positions
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the label. It repeats most of a row, so it is best added after all shuffles."""
         return rows.withColumn(self.popup, fill_template(self.template, {"place": self.address}))
@@ -77,9 +90,7 @@ class PointLayer(ABC):
         Only the distinct addresses meet the whole gazetteer. The positions in use then set the
         amount of noise, and if they are few, reach the rows without these being shuffled.
         """
-        positions = checkpoint(self.positions(inputs, study))
-        rows = self.rows(inputs, study)
-        points = geocode_from_use(rows, self.address, positions)
+        points, positions = self.locate(inputs, study)
         amounts = gap_amounts(positions, study.jitter_factor)
         nudged = add_noise(points, amounts, study.seed, self.key)
         outputs.replace_csv(self.name, self.label(nudged).select(self.schema.names))
@@ -96,8 +107,10 @@ class StreetMap(PointLayer):
     template = TRADE_POPUP
     schema = declare("name job_title street_address year source_name lon lat popup", **_NUMBERS)
 
-    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
-        return number_copies(self._listings(inputs, study), "copy")
+    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+        # Copies have to be counted anyway, and their counts spare a second scan of both sheets.
+        counts = checkpoint(count_copies(self._listings(inputs, study)))
+        return expand_copies(counts, "copy"), address_counts(counts, self.address, weight=COPIES)
 
     def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
         return address_counts(self._listings(inputs, study), self.address)
@@ -117,8 +130,9 @@ class StateMap(PointLayer):
     _own_columns = "row_id name city state location_type job_title source_name year ad_id"
     schema = declare(f"{_own_columns} city_state lon lat ma_popup", **_NUMBERS)
 
-    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
-        return over_all_cores(self._ads(inputs, study))
+    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+        # The counts need two columns, which are cheaper to scan again than the rows are to store.
+        return over_all_cores(self._ads(inputs, study)), self.addresses(inputs, study)
 
     def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
         return address_counts(self._ads(inputs, study), self.address)
@@ -146,7 +160,11 @@ class BiographyMap(PointLayer):
     )
     schema = declare(f"{_own_columns} ad_image ad_id genealogy_popup lon lat", **_NUMBERS)
 
+    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+        return self.rows(inputs, study), self.addresses(inputs, study)
+
     def rows(self, inputs: Inputs, study: Study) -> DataFrame:
+        """Each person with each image of their ad."""
         # Rows repeat only where links do, and links are much cheaper to number.
         images = number_copies(self._images(inputs), "copy")
         return salted_join(self._persons(inputs, study), images, "ad_id")

@@ -1,14 +1,16 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
 
 from recordlens import build_session
 from recordlens.session import session_settings
+from recordlens.sources import tables
 from tests.awkward import awkward_tables
 from tests.support import make_inputs
 
@@ -69,3 +71,27 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def count_reads(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> Callable[[str], Accumulator]:
+    """Give a function that starts to count the rows which are read from an input table."""
+
+    def watch(table: str) -> Accumulator:
+        seen, read = spark.sparkContext.accumulator(0), tables.read_as_typed
+
+        def tally(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        def counting(session, folder, name, *rest):
+            rows = read(session, folder, name, *rest)
+            return rows.mapInArrow(tally, rows.schema) if name == table else rows
+
+        monkeypatch.setattr(tables, "read_as_typed", counting)
+        return seen
+
+    return watch

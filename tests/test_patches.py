@@ -9,7 +9,6 @@ from recordlens.operators.patches import with_patches
 from recordlens.plans.identities import jobs
 from recordlens.plans.identities.links import fix_outcomes
 from recordlens.session import session_settings
-from recordlens.sources import tables
 from tests.support import (
     assert_same_rows,
     defined,
@@ -55,19 +54,8 @@ def test_patching_equals_a_left_join_and_shares_out_a_hot_key(spark, filter_byte
 @pytest.mark.parametrize(
     "job", [jobs.apply_name_fixes, jobs.linked_records, jobs.near_miss_name_ids]
 )
-def test_each_ad_is_read_once_in_all_steps_of_a_job(spark, small_sample, monkeypatch, job):
-    seen, read = spark.sparkContext.accumulator(0), tables.read_as_typed
-
-    def tally(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
-    def counting(session, folder, name, *rest):
-        rows = read(session, folder, name, *rest)
-        return rows.mapInArrow(tally, rows.schema) if name == "ads" else rows
-
-    monkeypatch.setattr(tables, "read_as_typed", counting)
+def test_each_ad_is_read_once_in_all_steps_of_a_job(spark, small_sample, count_reads, job):
+    seen = count_reads("ads")
     assert_same_rows(job(spark, small_sample), defined(job.__name__, small_sample))
     assert seen.value == len(input_rows(small_sample, "ads"))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from recordlens.cli import find_jobs
+from tests.support import input_rows
 
 JOBS = find_jobs()
 
@@ -78,3 +79,12 @@ def test_the_choice_of_state_or_town_reaches_the_files(plan_of, name, condition)
 )
 def test_joins_are_on_keys_and_force_no_broadcast(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan_of(name))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["listing_points", "spread_listing_points"])
+def test_the_street_map_reads_each_of_its_sheets_once(spark, small_sample, count_reads, name):
+    seen = {sheet: count_reads(sheet) for sheet in ("ads", "listings")}
+    assert JOBS[name](spark, small_sample).count() > 0
+    for sheet, rows in seen.items():
+        assert rows.value == len(input_rows(small_sample, sheet))
