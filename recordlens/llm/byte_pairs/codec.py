@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from recordlens.llm.byte_pairs.merges import NO_TOKEN, MergeRules
 from recordlens.llm.byte_pairs.perfect_hash import PerfectHash
+from recordlens.llm.byte_pairs.repertoire import pre_tokens_of
 from recordlens.llm.columns import or_empty
 
 # English endings, then runs of letters, digits or other marks after at most one space, then blanks.
@@ -35,7 +36,8 @@ class BytePairCodec:
 
     Args:
         ranks: Each token with a rank of its own. All 256 single bytes must be among them.
-        pattern: What a pre-token is, for the ``regex`` module and without capturing groups.
+        pattern: What a pre-token is, for the ``regex`` module and without capturing groups. Its
+            letters and numbers are those of Unicode 16.0.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -95,7 +97,7 @@ class BytePairCodec:
         return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        split = map(self._pattern.findall, chunks.to_numpy(zero_copy_only=False))
+        split = pre_tokens_of(chunks.to_numpy(zero_copy_only=False), self._pattern)
         pre_tokens, counts = [], []
         for own in split:
             pre_tokens += own

@@ -66,6 +66,20 @@ def test_blanks_and_endings_split_as_in_the_library(usual, texts):
     check(*usual, texts)
 
 
+def test_every_code_point_splits_as_in_the_library(usual):
+    # A mark takes the apostrophe away from the ending, which a letter or a number does not.
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    check(*usual, ["".join(f"{chr(point)}'s" for point in points[n::500]) for n in range(500)])
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{L}+|\p{N}{1,3}|[^\p{L}\p{N}]+"])
+def test_the_newest_letters_and_numbers_are_marks_under_any_pattern(pattern):
+    texts = [own.join(["a", "b 1", "2 .", ", ", ""]) for own in "\ua7ce\U00011de0\U000323b0é٣"]
+    pairs = {raw[i : i + 2] for raw in map(str.encode, texts) for i in range(len(raw) - 1)}
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(sorted(pairs), 256)}
+    check(BytePairCodec(ranks, pattern), library(ranks, pattern), texts)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_pre_tokens_of_every_length_merge_as_in_the_library(name):
     rng = random.Random(1)
