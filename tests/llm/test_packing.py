@@ -115,6 +115,13 @@ def test_laying_the_wasteful_sequences_end_to_end_meets_the_bound(counts, max_pa
     assert padding < window or padding <= max_padding * places + 0.01
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 300, 10**9]), min_size=16, max_size=16))
+def test_one_sequence_at_most_is_short_enough_to_be_a_lower_power_of_two(counts):
+    plan = plan_recipes(np.array([0, *counts]))
+    assert sum(repeats for recipe, repeats in plan.items() if sum(recipe) <= 8) <= 1
+
+
 def fewest_sequences(lengths, window, loads=()):
     """The best packing, from trying every sequence for every piece."""
     if not lengths:
