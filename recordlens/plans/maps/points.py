@@ -25,7 +25,7 @@ from recordlens.plans.maps.listings import LISTING_COLUMNS, mapped_listings
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import declare
-from recordlens.sources.scratch import checkpoint
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 
 # The HTML labels of the markers.
 TRADE_POPUP = "<b> {name} </b> <br> {year} <br> {job_title} <br> {place} <br> {source_name}"
@@ -161,18 +161,20 @@ class BiographyMap(PointLayer):
     schema = declare(f"{_own_columns} ad_image ad_id genealogy_popup lon lat", **_NUMBERS)
 
     def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
-        return self.rows(inputs, study), self.addresses(inputs, study)
-
-    def rows(self, inputs: Inputs, study: Study) -> DataFrame:
-        """Each person with each image of their ad."""
         # Rows repeat only where links do, and links are much cheaper to number.
-        images = number_copies(self._images(inputs), "copy")
-        return salted_join(self._persons(inputs, study), images, "ad_id")
+        counted = count_copies(self._images(inputs))
+        persons, links = checkpoint_all(self._persons(inputs, study), counted)
+        images = links.groupBy("ad_id").agg(F.sum(COPIES).alias("images"))
+        rows = salted_join(persons, expand_copies(links, "copy"), "ad_id", right_counts=images)
+        return rows, self._pictured_homes(persons, images)
 
     def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
-        persons = self._persons(inputs, study)
-        homes = persons.groupBy("ad_id", self.address).agg(F.count("*").alias("persons"))
         images = self._images(inputs).groupBy("ad_id").agg(F.count("*").alias("images"))
+        return self._pictured_homes(self._persons(inputs, study), images)
+
+    def _pictured_homes(self, persons: DataFrame, images: DataFrame) -> DataFrame:
+        """The ``address_counts`` of persons, each counting as often as their ad has ``images``."""
+        homes = persons.groupBy("ad_id", self.address).agg(F.count("*").alias("persons"))
         pairs = F.col("persons") * F.col("images")
         pictured = join_by_key(homes, images, "ad_id").withColumn("pairs", pairs)
         return address_counts(pictured, self.address, weight="pairs")

@@ -130,7 +130,7 @@ def test_over_a_hundred_hot_keys_are_all_shared_out(spark):
     [
         first_marriages,
         linked_records,
-        lambda spark, folder: PERSON_POINTS.rows(Inputs(spark, folder), DEFAULT_STUDY),
+        lambda spark, folder: PERSON_POINTS.contents(Inputs(spark, folder), DEFAULT_STUDY)[0],
     ],
 )
 def test_the_product_of_two_small_sheets_is_shared_out(spark, tmp_path, product_of):

@@ -88,3 +88,11 @@ def test_the_street_map_reads_each_of_its_sheets_once(spark, small_sample, count
     assert JOBS[name](spark, small_sample).count() > 0
     for sheet, rows in seen.items():
         assert rows.value == len(input_rows(small_sample, sheet))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_biography_map_reads_each_of_its_sheets_once(spark, small_sample, count_reads):
+    seen = {sheet: count_reads(sheet) for sheet in ("people", "ad_links")}
+    assert JOBS["person_points"](spark, small_sample).count() > 0
+    sizes = {sheet: len(input_rows(small_sample, sheet)) for sheet in seen}
+    assert {sheet: rows.value for sheet, rows in seen.items()} == sizes
