@@ -3,6 +3,8 @@
 A *mention* is a printed name with a place and a year. A *heading* is a form of given names, a
 surname and a place. People are listed under every heading that could be printed for them, and a
 mention looks under its own name at each of its places.
+
+Headings repeat their parts many times over, so it is the parts that are stored and shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,45 +17,53 @@ from recordlens.functions.text import as_text, first_piece, pieces
 from recordlens.operators.cleaning import compute_once, split_rows_in_step
 from recordlens.settings import Study
 
-MENTION_TRAITS = ["printed", "headings", "year", "honorific", "style", "detail", "in_main_town"]
+MENTION_PARTS = ["surname", "given", "honorific", "town", "street", "year"]
 
 
 def with_mention(rows: DataFrame, address: str, study: Study) -> DataFrame:
-    """Add the ``MENTION_TRAITS``. ``printed`` stands for name and place together, in any year."""
+    """Add the ``MENTION_PARTS`` to rows that have a name, a city and a year."""
     given = F.slice("words", 1, F.greatest(F.array_size("words") - 1, F.lit(0)))
-    parsed = compute_once(
+    return compute_once(
         rows.withColumn("words", name_words("name")),
+        surname=as_text(F.try_element_at("words", F.lit(-1)), missing=""),
         given=F.array_join(given, " "),
-        surname=F.try_element_at("words", F.lit(-1)),
-        places=_places(address, study),
         honorific=honorific("name"),
-    )
-    headings = F.transform("places", lambda place: _heading("given", "surname", place))
-    closest = F.element_at("headings", -1)
-    return parsed.withColumn("headings", headings).select(
-        *rows.columns,
-        F.concat_ws("\n", "honorific", F.size("places"), closest).alias("printed"),
-        "headings",
-        "honorific",
-        given_name_style(F.col("given")).alias("style"),
-        F.size("places").alias("detail"),
-        F.array_contains("places", study.directory_town.upper()).alias("in_main_town"),
-    )
+        **_place_parts(address, study),
+    ).drop("words")
+
+
+def printed() -> Column:
+    """A key for a mention's name and place together, in any year."""
+    closest = _heading("given", "surname", F.concat_ws("\n", "town", "street"))
+    return F.concat_ws("\n", "honorific", _detail(), closest)
 
 
-def labelled_mentions(ads: DataFrame, study: Study) -> DataFrame:
-    """Each distinct mention and ``name_id`` of an advertiser, with its number of ``ads``."""
-    advertisers = (
+def headings() -> Column:
+    """The headings under which a mention looks, from its widest place to its closest."""
+    return _known([_heading("given", "surname", place) for place in _places()])
+
+
+def mention_traits(study: Study) -> dict[str, Column]:
+    """How much a mention tells of the name and of the place, and whether that is the main town."""
+    return {
+        "style": given_name_style(F.col("given")),
+        "detail": _detail(),
+        "in_main_town": F.array_contains(_known(_places()), study.directory_town.upper()),
+    }
+
+
+def labelled_names(ads: DataFrame) -> DataFrame:
+    """Each distinct name, place, year and label of an advertiser, with its number of ``ads``."""
+    return (
         split_rows_in_step(ads, ["name", "name_id"], "position")
         .dropna(subset=["name", "name_id"])
         .groupBy("name", "address", "city", "year", "name_id")
         .agg(F.count("*").alias("ads"))
     )
-    return with_mention(advertisers, "address", study).select(*MENTION_TRAITS, "name_id", "ads")
 
 
 def describe_persons(people: DataFrame, person: Column, study: Study) -> DataFrame:
-    """Each ``person``'s forms of given names, surnames, places and years.
+    """Each ``person``'s given names, surnames, town, street and years.
 
     A researched name has the given name, any initials, the surname at birth and any married ones.
     """
@@ -71,18 +81,18 @@ def describe_persons(people: DataFrame, person: Column, study: Study) -> DataFra
     return parsed.select(
         person.alias("person"),
         F.get("given", 0).alias("first_name"),
-        given_name_forms(F.col("given")).alias("forms"),
+        F.col("given").alias("given_names"),
         F.array_compact(F.array_union("own", of_spouses)).alias("surnames"),
         F.size("own").alias("own_surnames"),
-        _places("address", study).alias("places"),
+        *[part.alias(name) for name, part in _place_parts("address", study).items()],
         F.year(parse_partial_date("birth_date")).alias("born"),
         F.year(parse_partial_date(first_piece("marriage_date"))).alias("married"),
         F.year(parse_partial_date("death_date")).alias("died"),
     ).distinct()
 
 
-def under_headings(persons: DataFrame) -> DataFrame:
-    """Each described person under each ``heading``, with the ``surname_kind`` that it uses."""
+def under_surnames(persons: DataFrame) -> DataFrame:
+    """Each described person under each ``surname``, with its ``surname_kind``."""
     surname_kind = (
         F.when(F.col("index") >= F.col("own_surnames"), "of_spouse")
         .when(F.col("index") > 0, "married")
@@ -91,17 +101,37 @@ def under_headings(persons: DataFrame) -> DataFrame:
     return (
         persons.select("*", F.posexplode("surnames").alias("index", "surname"))
         .withColumn("surname_kind", surname_kind)
-        .withColumn("given", F.explode("forms"))
-        .withColumn("place", F.explode("places"))
+        .drop("index", "surnames", "own_surnames")
+    )
+
+
+def under_headings(persons: DataFrame) -> DataFrame:
+    """The persons ``under_surnames``, each under every ``heading`` with that surname."""
+    return (
+        persons.withColumn("given", F.explode(given_name_forms(F.col("given_names"))))
+        .withColumn("place", F.explode(_known(_places())))
         .withColumn("heading", _heading("given", "surname", "place"))
     )
 
 
-def _places(address: str, study: Study) -> Column:
+def _place_parts(address: str, study: Study) -> dict[str, Column]:
+    """A row's ``town`` and ``street``. Without a town, a street tells nothing."""
+    street = F.when(F.isnotnull("city"), text_key(address))
+    return {"town": town_key("city", study.town_aliases), "street": street}
+
+
+def _places() -> list[Column]:
     """A row's places from widest to closest: anywhere, its town, its street address."""
-    town = town_key("city", study.town_aliases)
-    known = F.when(F.isnull("city"), 1).when(F.isnull(address), 2).otherwise(3)
-    return F.slice(F.array(F.lit(""), town, F.concat_ws("\n", town, text_key(address))), 1, known)
+    return [F.lit(""), F.col("town"), F.concat_ws("\n", "town", "street")]
+
+
+def _detail() -> Column:
+    """How many of its ``_places`` a row knows."""
+    return F.when(F.isnull("town"), 1).when(F.isnull("street"), 2).otherwise(3)
+
+
+def _known(per_place: list[Column]) -> Column:
+    return F.slice(F.array(*per_place), 1, _detail())
 
 
 def _heading(given: Column | str, surname: Column | str, place: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recordlens import build_session
 from recordlens.session import session_settings
@@ -73,6 +73,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def count_shuffles(
+    spark: SparkSession, capsys: pytest.CaptureFixture
+) -> Callable[[DataFrame], int]:
+    """Give a function that tells how many different shuffles Spark plans for some rows."""
+
+    def count(rows: DataFrame) -> int:
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.select("*").explain("formatted")
+        return capsys.readouterr().out.count(") Exchange\n")
+
+    return count
+
+
 @pytest.fixture
 def count_reads(
     spark: SparkSession, monkeypatch: pytest.MonkeyPatch

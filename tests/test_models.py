@@ -172,6 +172,20 @@ def test_matching_learns_to_trust_the_labels_of_ads_with_the_same_name_and_addre
     assert_same_rows(matched.select("person_row_id"), [[row] for row in range(3, len(people), 2)])
 
 
+def test_matching_gives_a_repeated_ad_one_vote_on_how_a_person_is_addressed(spark, tmp_path):
+    names = ["Eli Hem", "Ada Hem", "Eli Awl", "Ada Awl"]
+    people = [{"row_id": n, "name": name, "name_id": name} for n, name in enumerate(names)]
+    # One made-up misprint is typed three times, and two different ads contradict it.
+    printed = [("Mrs. Odd", 0, 1840)] * 3 + [("Mr. Hem", 0, 1842), ("Mr. Hem", 0, 1844)]
+    ads = [
+        {"row_id": row, "name": name, "name_id": names[person], "year": year}
+        for row, (name, person, year) in enumerate([*printed, ("Miss Hem", 1, 1842)])
+    ]
+    folder = make_inputs(tmp_path, people=people, ads=ads, listings=[{"name": "Mr. Awl"}])
+    matched = jobs.match_listings_to_people(spark, folder)
+    assert_same_rows(matched.select("status", "person_name"), [("matched", "Eli Awl")])
+
+
 def test_matching_keeps_every_entry(spark, any_inputs):
     listings = read_table(spark, any_inputs, "listings")
     matched = jobs.match_listings_to_people(spark, any_inputs)
