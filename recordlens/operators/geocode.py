@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
-from recordlens.operators.joins import bucketed_enrich, salted_enrich
+from recordlens.operators.joins import bucketed_enrich, join_by_key, salted_enrich
+from recordlens.operators.sizes import fits_broadcast
 from recordlens.operators.summaries import row_count
 from recordlens.sources.buckets import is_bucketed
 
+# A busy address has so many rows at least. Only so many are broadcast, however many there are.
+_BUSY_ROWS, _MOST_BUSY_ADDRESSES = 5, 250_000
+
 
 def known_positions(gazetteer: DataFrame) -> DataFrame:
     """One ``address_key``, ``lon`` and ``lat`` for each address that has a usable entry.
@@ -62,8 +66,38 @@ def positions_in_use(counts: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def geocode_from_use(rows: DataFrame, address: Column | str, in_use: DataFrame) -> DataFrame:
-    """``geocode`` rows from their own ``positions_in_use``."""
-    return geocode(rows, address, in_use, counts=in_use.select("address_key", "rows"))
+    """``geocode`` rows from their own ``positions_in_use``, which should be stored.
+
+    Where a bounded number of busy addresses have most of the rows, these get their positions by a
+    broadcast. The rows are then read twice, and only those of the other addresses are shuffled.
+    """
+
+    def shuffled(some: DataFrame, positions: DataFrame) -> DataFrame:
+        return geocode(some, address, positions, counts=positions.select("address_key", "rows"))
+
+    least = None if fits_broadcast(in_use) else _least_rows_of_busy(in_use)
+    if least is None:
+        return shuffled(rows, in_use)
+    is_busy = F.col("rows") >= least
+    busy = in_use.where(is_busy).select(F.col("address_key").alias("_address"), "lon", "lat")
+    keyed = rows.withColumn("_address", text_key(address))
+    placed, others = (
+        join_by_key(keyed, F.broadcast(busy), "_address", how, nulls_match=True).drop("_address")
+        for how in ("inner", "left_anti")
+    )
+    return placed.unionByName(shuffled(others, in_use.where(~is_busy)))
+
+
+def _least_rows_of_busy(in_use: DataFrame) -> int | None:
+    """From how many rows an address is busy. None is, unless the busy ones have half the rows."""
+    # Of n rows there are under the square root of 2n different counts.
+    sizes = sorted(in_use.groupBy("rows").count().collect(), reverse=True)
+    least, addresses, covered = None, 0, 0
+    for size, count in sizes:
+        if size < _BUSY_ROWS or addresses + count > _MOST_BUSY_ADDRESSES:
+            break
+        least, addresses, covered = size, addresses + count, covered + size * count
+    return least if 2 * covered >= sum(size * count for size, count in sizes) else None
 
 
 def with_position(points: DataFrame) -> DataFrame:

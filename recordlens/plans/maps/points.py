@@ -17,7 +17,7 @@ from recordlens.operators.jitter import (
     gap_amounts,
     number_copies,
 )
-from recordlens.operators.joins import join_by_key, salted_join
+from recordlens.operators.joins import join_by_key, mark_possible_matches, salted_join
 from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import fill_ad_dates
@@ -25,7 +25,7 @@ from recordlens.plans.maps.listings import LISTING_COLUMNS, mapped_listings
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import declare
-from recordlens.sources.scratch import checkpoint, checkpoint_all
+from recordlens.sources.scratch import checkpoint
 
 # The HTML labels of the markers.
 TRADE_POPUP = "<b> {name} </b> <br> {year} <br> {job_title} <br> {place} <br> {source_name}"
@@ -162,8 +162,10 @@ class BiographyMap(PointLayer):
 
     def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
         # Rows repeat only where links do, and links are much cheaper to number.
-        counted = count_copies(self._images(inputs))
-        persons, links = checkpoint_all(self._persons(inputs, study), counted)
+        links = checkpoint(count_copies(self._images(inputs)))
+        # Biographies are long, so those that surely have no image are neither stored nor shuffled.
+        marked = mark_possible_matches(self._persons(inputs, study), links, ["ad_id"], "has_image")
+        persons = checkpoint(marked.where("has_image").drop("has_image"))
         images = links.groupBy("ad_id").agg(F.sum(COPIES).alias("images"))
         rows = salted_join(persons, expand_copies(links, "copy"), "ad_id", right_counts=images)
         return rows, self._pictured_homes(persons, images)

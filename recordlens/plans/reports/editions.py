@@ -36,11 +36,14 @@ def under_free_row_ids(accepted: DataFrame, ads: DataFrame) -> DataFrame:
     return checkpoint(numbered.select("row_id", *AD_FIELDS.names))
 
 
-def publish_in_turn(first: ReportRun, second: ReportRun) -> DataFrame:
-    """Publish the five map files of one run, then those of another, and compare them."""
+def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) -> DataFrame:
+    """Publish the five map files of one run, then those of another, and compare them.
+
+    Both have the same towns, whose stored ``simplified_towns`` are given as ``thinned``.
+    """
     # The first edition is gone once the second is out, so its values are kept beforehand.
-    earlier = checkpoint(_values(first, first.map_files()))
-    published = second.map_files()
+    earlier = checkpoint(_values(first, first.map_files(thinned)))
+    published = second.map_files(thinned)
     later = _values(second, published).select("output", "key", F.col("value").alias("later"))
     is_changed = ~F.col("value").eqNullSafe(F.col("later"))
     compared = earlier.join(later, ["output", "key"], "left").groupBy("output")

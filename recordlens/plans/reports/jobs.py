@@ -18,6 +18,7 @@ from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palett
 from recordlens.plans.reports import editions
 from recordlens.plans.reports.steps import ReportRun, completeness, summarise
 from recordlens.plans.sheets.jobs import load_ad_sheets
+from recordlens.plans.towns.publishing import simplified_towns
 from recordlens.plans.trades.jobs import job_titles
 from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
@@ -165,10 +166,13 @@ def update_and_republish(
         lines = load_ad_sheets(spark, input_dir, first.outputs.folder)
         return editions.under_free_row_ids(accepted_ads(lines), first.inputs.read("ads"))
 
+    def thin() -> DataFrame:
+        return checkpoint(simplified_towns(first.inputs.read("towns"), study))
+
     upsert = partial(gazetteer_upsert, spark, input_dir, first.outputs.folder)
-    ads, gazetteer = run_together(spark, [new_ads, upsert])
+    ads, gazetteer, thinned = run_together(spark, [new_ads, upsert, thin])
     updated = Inputs(spark, input_dir, ads, gazetteer.select("address_key", "lon", "lat"))
-    return editions.publish_in_turn(first, ReportRun(updated, first.outputs, study))
+    return editions.publish_in_turn(first, ReportRun(updated, first.outputs, study), thinned)
 
 
 def rebuild_maps(

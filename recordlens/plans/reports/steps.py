@@ -93,15 +93,15 @@ class ReportRun:
             charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)
         return self.tables(**charts)
 
-    def map_files(self) -> Stored:
-        """The five CSV files for mapping software.
+    def map_files(self, thinned: DataFrame | None = None) -> Stored:
+        """The five CSV files for mapping software, with the towns as ``thinned`` before, if given.
 
         A title may be spelt like the null of a CSV file, so the leaders come from their table.
         """
         ads, towns = self.inputs.state(self.study)
         arguments = self.outputs, ads, towns, self.study
         return self.together(
-            lambda: {"top_title_per_town": publish_top_titles(*arguments)},
+            lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned)},
             lambda: {"ads_per_town": publish_ad_counts(*arguments)},
             self.point_files,
         )

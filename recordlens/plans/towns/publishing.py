@@ -27,11 +27,18 @@ def publish_ad_counts(
 
 
 def publish_top_titles(
-    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study
+    outputs: Outputs,
+    ads: DataFrame,
+    towns: DataFrame,
+    study: Study,
+    thinned: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the CSV file ``top_title_per_town``, and return its table ``top_title_counts``."""
+    """Store the CSV file ``top_title_per_town``, and return its table ``top_title_counts``.
+
+    A caller that already has the ``simplified_towns`` gives them as ``thinned``.
+    """
     count = partial(outputs.replace_table, "top_title_counts", town_top_titles(ads, towns, study))
-    thin = partial(simplified_towns, towns, study)
+    thin = partial(simplified_towns, towns, study) if thinned is None else lambda: thinned
     top_titles, shapes = run_together(outputs.spark, [count, thin])
     _publish(outputs, "top_title_per_town", top_titles.drop("n"), shapes)
     return top_titles

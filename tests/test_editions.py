@@ -3,9 +3,11 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from recordlens.operators import simplify
 from recordlens.plans.reports.jobs import (
     clean_and_publish,
     map_report,
@@ -83,6 +85,14 @@ def test_republishing_reports_the_changes_and_leaves_one_edition(spark, inputs,
         assert spark.read.parquet(f"{folder}/{rejected}").count() == 1
 
 
+def test_both_editions_share_one_thinning_of_the_towns(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(simplify, "layer_borders", Mock(wraps=simplify.layer_borders))
+    update_and_republish(spark, inputs, tmp_path / "out")
+    assert simplify.layer_borders.call_count == 1
+    shapes = [row["geometry"] for row in plain_rows(tmp_path / "out" / "top_title_per_town")]
+    assert len(set(shapes)) == 3 and all(shape.startswith("MULTIPOLYGON (((") for shape in shapes)
+
+
 def test_a_leading_title_that_is_spelt_like_null_is_not_missing(spark, inputs):
     assert ("top_title_per_town", 3, 1) in tuples(clean_and_publish(spark, inputs))
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from recordlens.cli import find_jobs
-from tests.support import input_rows
+from recordlens.sources import scratch
+from tests.support import input_rows, make_inputs
 
 JOBS = find_jobs()
 
@@ -96,3 +97,18 @@ def test_the_biography_map_reads_each_of_its_sheets_once(spark, small_sample, co
     assert JOBS["person_points"](spark, small_sample).count() > 0
     sizes = {sheet: len(input_rows(small_sample, sheet)) for sheet in seen}
     assert {sheet: rows.value for sheet, rows in seen.items()} == sizes
+
+
+def test_the_biography_map_stores_hardly_any_person_without_an_image(spark, tmp_path, monkeypatch):
+    people = [{"row_id": n, "state": "MA", "ad_id": f"ad {n}"} for n in range(1000)]
+    links = [{"ad_id": f"ad {n}", "ad_link": f"{n}.png"} for n in range(0, 1000, 50)]
+    stored, store = [], scratch._stored
+
+    def noting(rows, path):
+        stored.append(table := store(rows, path))
+        return table
+
+    monkeypatch.setattr(scratch, "_stored", noting)
+    found = JOBS["person_points"](spark, make_inputs(tmp_path, people=people, ad_links=links))
+    assert sorted(row.row_id for row in found.collect()) == list(range(0, 1000, 50))
+    assert 20 <= sum(table.count() for table in stored if "father" in table.columns) < 30
