@@ -20,7 +20,7 @@ from recordlens.plans.lives.ages import (
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.palettes import Palette
-from recordlens.plans.maps.points import POINT_LAYERS
+from recordlens.plans.maps.points import POINT_LAYERS, PointLayer
 from recordlens.plans.towns.counts import town_ad_counts, with_shapes
 from recordlens.plans.towns.publishing import (
     publish_ad_counts,
@@ -136,11 +136,14 @@ def store_town_layers(
 
 def store_marker_layers(outputs: Outputs, points: Stored, palette: Palette) -> Stored:
     """The markers of the three published point files."""
-    markers = {
-        f"{layer.subject}_markers": layers.markers(points[layer.name], layer, palette)
-        for layer in POINT_LAYERS
-    }
-    return outputs.replace_tables(**markers)
+
+    def store(layer: PointLayer) -> tuple[str, DataFrame]:
+        name = f"{layer.subject}_markers"
+        markers = layers.markers(points[layer.name], layer, palette)
+        # Most of a marker is its label, and such text packs much better than by Spark's default.
+        return name, outputs.replace_table(name, markers, codec="zstd")
+
+    return dict(run_together(outputs.spark, [partial(store, layer) for layer in POINT_LAYERS]))
 
 
 def summarise(

@@ -59,9 +59,13 @@ class Outputs:
         self._files = Files(spark, self.folder)
         self._run = uuid.uuid4().hex
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame, codec: str | None = None) -> DataFrame:
         """Store the rows as Parquet in place of any earlier ones, and return what was stored."""
-        self._replace(name, Tally(rows, "parquet"), lambda some, path: some.write.parquet(path))
+
+        def write(some: DataFrame, path: str) -> None:
+            some.write.parquet(path, compression=codec)
+
+        self._replace(name, Tally(rows, "parquet"), write)
         return self.read_table(name, rows.schema)
 
     def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:

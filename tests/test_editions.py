@@ -12,6 +12,7 @@ from recordlens.plans.reports.jobs import (
     clean_and_publish,
     map_report,
     rebuild_maps,
+    slide_report,
     update_and_republish,
 )
 from tests.layers import square, town
@@ -97,6 +98,13 @@ def test_a_leading_title_that_is_spelt_like_null_is_not_missing(spark, inputs):
     assert ("top_title_per_town", 3, 1) in tuples(clean_and_publish(spark, inputs))
 
 
+def test_the_markers_of_the_slides_are_stored_whole_and_tightly_packed(spark, inputs, tmp_path):
+    stored = {row.figure: row.row_count for row in slide_report(spark, inputs, tmp_path).collect()}
+    for name, markers in {"listing_markers": 2, "ad_markers": 1, "person_markers": 1}.items():
+        assert stored[name] == markers
+        assert {file.suffixes[-2] for file in (tmp_path / name).glob("part-*")} == {".zstd"}
+
+
 def test_rebuilding_counts_new_ads_but_keeps_the_published_markers(spark, inputs, tmp_path):
     published, rebuilt = tmp_path / "published", tmp_path / "rebuilt"
     with pytest.raises(FileNotFoundError, match="listing_points"):
