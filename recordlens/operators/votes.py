@@ -1,12 +1,16 @@
 """Filling gaps with what similar rows mostly have."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlens.operators.joins import enrich, join_by_key
-from recordlens.operators.summaries import leaders
+from recordlens.operators.skew import by_group_size
+from recordlens.operators.summaries import leader, leaders
+
+_ROWS_PER_TASK = 100_000
 
 
 def fill_by_vote(
@@ -15,9 +19,37 @@ def fill_by_vote(
     """Fill the nulls of some text columns in a stored table with a unique ``key``.
 
     A context is a list of columns. A gap gets the value of greatest weight among the rows that are
-    equal in the first context which has any; of equal ones the least. Votes are summed before they
-    are joined, so a context may hold any number of rows.
+    equal in the first context which has any; of equal ones the least.
+
+    No vote leaves the *district* of rows that are equal in the columns which all contexts share. So
+    a district that fits a task is shuffled once for all its polls. In a larger one, votes are
+    summed before they are joined, so a context may hold any number of rows.
     """
+    shared = [column for column in contexts[0] if all(column in other for other in contexts)]
+    districts = rows.withColumn("_district", F.hash(F.lit(0), *shared))
+    in_place = partial(_filled_in_place, weight=weight, columns=columns, contexts=contexts)
+    by_joins = partial(_filled_by_joins, key=key, weight=weight, columns=columns, contexts=contexts)
+    filled = by_group_size(districts, "_district", in_place, by_joins, _ROWS_PER_TASK)
+    return filled.select(key, *rows.drop(key).columns)
+
+
+def _filled_in_place(
+    rows: DataFrame, weight: str, columns: list[str], contexts: Sequence[list[str]]
+) -> DataFrame:
+    polled, winners = rows.repartition("_district"), {column: [] for column in columns}
+    for turn, context in enumerate(contexts):
+        for column in columns:
+            poll, winner = ["_district", *context], f"_{column}_{turn}"
+            votes = F.sum(weight).over(Window.partitionBy(*poll, column))
+            elected = leader(column, "_votes").over(Window.partitionBy(*poll))
+            polled = polled.withColumn("_votes", votes).withColumn(winner, elected)
+            winners[column].append(winner)
+    return polled.withColumns({c: F.coalesce(c, *winners[c]) for c in columns}).select(rows.columns)
+
+
+def _filled_by_joins(
+    rows: DataFrame, key: str, weight: str, columns: list[str], contexts: Sequence[list[str]]
+) -> DataFrame:
     papers = [
         F.struct(
             F.lit(turn).alias("turn"),
