@@ -8,11 +8,13 @@ A border has a ``border`` key, its coordinates in ``xs`` and ``ys``, and its ``u
 where it lies in each ring. A point of a border is known by its ``offset`` from 0.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.functions.arrays import consecutive_pairs
+from recordlens.operators.joins import mark_possible_matches
 from recordlens.operators.rings import RING_KEY, layer_rings
+from recordlens.sources.scratch import checkpoint
 
 BORDER_POINT = ["border", "uses", "offset", "x", "y"]
 
@@ -65,11 +67,12 @@ def _junctions(rings: DataFrame) -> DataFrame:
         neighbours.alias("neighbours"),
     )
     # Each ring gives a point two neighbours, so it has more just if its rings disagree on them.
-    same_point = Window.partitionBy("x", "y")
-    disagree = F.min("neighbours").over(same_point) < F.max("neighbours").over(same_point)
+    spot, disagree = ["x", "y"], (F.min("neighbours") < F.max("neighbours")).alias("disagree")
+    junctions = checkpoint(points.groupBy(spot).agg(disagree).where("disagree").select(spot))
+    # Junctions are few, so only the points that may be one are shuffled with their ring and place.
+    likely = mark_possible_matches(points, junctions, spot, "is_likely").where("is_likely")
     return (
-        points.withColumn("disagree", disagree)
-        .where("disagree")
+        likely.join(junctions, spot)
         .groupBy(RING_KEY)
         .agg(F.sort_array(F.collect_list("place")).alias("junctions"))
     )

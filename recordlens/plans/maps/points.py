@@ -93,7 +93,8 @@ class PointLayer(ABC):
         points, positions = self.locate(inputs, study)
         amounts = gap_amounts(positions, study.jitter_factor)
         nudged = add_noise(points, amounts, study.seed, self.key)
-        outputs.replace_csv(self.name, self.label(nudged).select(self.schema.names))
+        labelled = self.label(nudged).select(self.schema.names)
+        outputs.replace_csv(self.name, labelled, "gzip" if study.gzip_point_files else None)
         return outputs.read_csv(self.name, self.schema)
 
 

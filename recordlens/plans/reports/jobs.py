@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.charts import figures
 from recordlens.plans.geocoding.jobs import gazetteer_upsert
 from recordlens.plans.identities.jobs import linked_records
@@ -28,6 +29,8 @@ from recordlens.sources.sheet_lines import LINE_KEY, accepted_ads, parse_ad_line
 from recordlens.sources.tables import check_tables, read_tables
 
 _MAP_INPUTS = ("ads", "people", "listings", "ad_links", "towns", "gazetteer")
+# What the town layers need of an ad.
+_COUNTED_CELLS = ("job_title", "city", "state")
 
 
 def clean_and_publish(
@@ -195,8 +198,10 @@ def rebuild_maps(
     """
     check_tables(spark, input_dir, "ads", "ad_lines", "towns")
     ads, lines, towns = read_tables(spark, input_dir, "ads", "ad_lines", "towns")
-    new_ads = accepted_ads(parse_ad_lines(lines.dropDuplicates(LINE_KEY)))
-    sheet = ads.unionByName(checkpoint(new_ads.drop(*LINE_KEY)), allowMissingColumns=True)
+    # Lines are parsed before their copies are dropped, so only the counted cells are shuffled.
+    good = accepted_ads(parse_ad_lines(over_all_cores(lines)))
+    new_ads = checkpoint(good.dropDuplicates(LINE_KEY).select(*_COUNTED_CELLS))
+    sheet = ads.select(*_COUNTED_CELLS).unionByName(new_ads)
     published_dir = published_dir or output_dir
     return editions.rebuild_layers(published_dir, sheet, towns, output_dir, study, palette)
 

@@ -46,6 +46,7 @@ class Study(JsonSettings):
         jitter_factor: Scales the noise that nudges coinciding points apart.
         spread_factor: Scales the noise that spreads points visibly.
         seed: Chooses that noise. Equal seeds give equal maps.
+        gzip_point_files: Whether the CSV files of the three point maps are packed with gzip.
     """
 
     state: str = "MA"
@@ -67,6 +68,7 @@ class Study(JsonSettings):
     jitter_factor: float = 0.005
     spread_factor: float = 0.002
     seed: int = 0
+    gzip_point_files: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.keep_share <= 1:

@@ -18,9 +18,10 @@ _TRIMMED = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
 _STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files."""
-    rows.write.options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, codec: str | None = None) -> None:
+    """Write a new folder of CSV files, which are plain text unless a ``codec`` packs them."""
+    writer = rows.write.options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, compression=codec)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

@@ -73,9 +73,10 @@ class Outputs:
         steps = [partial(self.replace_table, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, steps)))
 
-    def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_csv(self, name: str, rows: DataFrame, codec: str | None = None) -> DataFrame:
         """Store the rows as CSV in place of any earlier ones, and return what was stored."""
-        self._replace(name, Tally(rows, "csv"), write_csv)
+        tally = Tally(rows, f"csv.{codec}" if codec else "csv")
+        self._replace(name, tally, partial(write_csv, codec=codec))
         return self.read_csv(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
