update_and_republish: reuse the stored lookups of each edition

Symptom: To compare its two editions, the job worked out every map's addresses again from the raw sheets and parsed the three point files. It also built the biography rows twice.
Evidence: At sf0.1 it read 3,351,268 rows in 200 stages and scanned input tables 41 times: ads 16 times, and people, listings and ad_links 4 times each.
Fix: The report now comes from the rows and positions per address that publishing has already stored. Both editions share the biography rows, which depend on neither ads nor replies.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3019 -> 2398 s, shuffle 6.59 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 7.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9636 -> 8222 s, shuffle 50.24 -> 43.38 GB, spill 0.00 -> 0.00 GB, read 81.20 -> 45.67 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2837 -> 2279 s, shuffle 6.60 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 7.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -37,6 +37,10 @@ BIOGRAPHY_POPUP = (
 
 _NUMBERS = {"row_id": LongType(), "year": IntegerType(), "lon": DoubleType(), "lat": DoubleType()}
 
+# A layer's rows with their ``address_counts``, and once looked up with their ``positions_in_use``.
+Contents = tuple[DataFrame, DataFrame]
+Located = tuple[DataFrame, DataFrame]
+
 
 class PointLayer(ABC):
     """A point map. All are looked up, nudged apart and published in the same way.
@@ -63,7 +67,7 @@ class PointLayer(ABC):
         return f"{self.subject}_points"
 
     @abstractmethod
-    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+    def contents(self, inputs: Inputs, study: Study) -> Contents:
         """The layer's rows, as yet without positions and labels, and their ``address_counts``."""
 
     @abstractmethod
@@ -74,9 +78,12 @@ class PointLayer(ABC):
         """The layer's ``positions_in_use``."""
         return positions_in_use(self.addresses(inputs, study), inputs.positions())
 
-    def locate(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
-        """The rows with their ``lon`` and ``lat``, and the stored ``positions_in_use``."""
-        rows, addresses = self.contents(inputs, study)
+    def locate(self, inputs: Inputs, study: Study, contents: Contents | None = None) -> Located:
+        """The rows with their ``lon`` and ``lat``, and the stored ``positions_in_use``.
+
+        A caller that already has the layer's ``contents`` gives them.
+        """
+        rows, addresses = contents or self.contents(inputs, study)
         positions = checkpoint(positions_in_use(addresses, inputs.positions()))
         return geocode_from_use(rows, self.address, positions), positions
 
@@ -84,13 +91,16 @@ class PointLayer(ABC):
         """Add the label. It repeats most of a row, so it is best added after all shuffles."""
         return rows.withColumn(self.popup, fill_template(self.template, {"place": self.address}))
 
-    def publish(self, inputs: Inputs, outputs: Outputs, study: Study) -> DataFrame:
+    def publish(
+        self, inputs: Inputs, outputs: Outputs, study: Study, located: Located | None = None
+    ) -> DataFrame:
         """Store the points as CSV, nudged apart, and read them back under the declared schema.
 
         Only the distinct addresses meet the whole gazetteer. The positions in use then set the
         amount of noise, and if they are few, reach the rows without these being shuffled.
+        A caller that has already ``located`` the rows gives that result.
         """
-        points, positions = self.locate(inputs, study)
+        points, positions = located or self.locate(inputs, study)
         amounts = gap_amounts(positions, study.jitter_factor)
         nudged = add_noise(points, amounts, study.seed, self.key)
         labelled = self.label(nudged).select(self.schema.names)
@@ -108,7 +118,7 @@ class StreetMap(PointLayer):
     template = TRADE_POPUP
     schema = declare("name job_title street_address year source_name lon lat popup", **_NUMBERS)
 
-    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+    def contents(self, inputs: Inputs, study: Study) -> Contents:
         # Copies have to be counted anyway, and their counts spare a second scan of both sheets.
         counts = checkpoint(count_copies(self._listings(inputs, study)))
         return expand_copies(counts, "copy"), address_counts(counts, self.address, weight=COPIES)
@@ -131,7 +141,7 @@ class StateMap(PointLayer):
     _own_columns = "row_id name city state location_type job_title source_name year ad_id"
     schema = declare(f"{_own_columns} city_state lon lat ma_popup", **_NUMBERS)
 
-    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+    def contents(self, inputs: Inputs, study: Study) -> Contents:
         # The counts need two columns, which are cheaper to scan again than the rows are to store.
         return over_all_cores(self._ads(inputs, study)), self.addresses(inputs, study)
 
@@ -161,7 +171,7 @@ class BiographyMap(PointLayer):
     )
     schema = declare(f"{_own_columns} ad_image ad_id genealogy_popup lon lat", **_NUMBERS)
 
-    def contents(self, inputs: Inputs, study: Study) -> tuple[DataFrame, DataFrame]:
+    def contents(self, inputs: Inputs, study: Study) -> Contents:
         # Rows repeat only where links do, and links are much cheaper to number.
         links = checkpoint(count_copies(self._images(inputs)))
         # Biographies are long, so those that surely have no image are neither stored nor shuffled.

@@ -9,7 +9,7 @@ from recordlens.operators.cleaning import stack
 from recordlens.operators.ordering import number_rows
 from recordlens.plans.maps.layers import legend_color
 from recordlens.plans.maps.palettes import REPORT_PALETTE, Palette
-from recordlens.plans.maps.points import POINT_LAYERS
+from recordlens.plans.maps.points import PERSON_POINTS, POINT_LAYERS
 from recordlens.plans.reports.steps import (
     ReportRun,
     Stored,
@@ -39,12 +39,22 @@ def under_free_row_ids(accepted: DataFrame, ads: DataFrame) -> DataFrame:
 def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) -> DataFrame:
     """Publish the five map files of one run, then those of another, and compare them.
 
-    Both have the same towns, whose stored ``simplified_towns`` are given as ``thinned``.
+    The runs differ only in their ads and positions. So they share the rows of the biography map,
+    and the towns, whose stored ``simplified_towns`` are given as ``thinned``.
     """
-    # The first edition is gone once the second is out, so its values are kept beforehand.
-    earlier = checkpoint(_values(first, first.map_files(thinned)))
-    published = second.map_files(thinned)
-    later = _values(second, published).select("output", "key", F.col("value").alias("later"))
+    persons, homes = PERSON_POINTS.contents(first.inputs, first.study)
+    biographies = persons, checkpoint(homes)
+
+    def publish(run: ReportRun) -> Stored:
+        """Publish an edition, and give each file's towns or addresses with their ``rows``."""
+        located = run.locate_points(person_points=biographies)
+        files = run.map_files(thinned, located)
+        towns = {name: files[name].withColumn("rows", F.lit(1)) for name in _TOWN_VALUES}
+        return towns | {name: in_use for name, (_, in_use) in located.items()}
+
+    earlier = _values(publish(first))
+    shown = publish(second)
+    later = _values(shown).select("output", "key", F.col("value").alias("later"))
     is_changed = ~F.col("value").eqNullSafe(F.col("later"))
     compared = earlier.join(later, ["output", "key"], "left").groupBy("output")
     before = compared.agg(
@@ -52,27 +62,25 @@ def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) ->
     )
     added = (F.col("row_count") - F.zeroifnull("rows")).alias("added")
     changed = F.zeroifnull("changed").alias("changed")
-    both = completeness(published).join(before, "output", "left")
+    both = completeness(shown, weight="rows").join(before, "output", "left")
     return both.select("output", "row_count", added, changed, "missing")
 
 
-def _values(run: ReportRun, published: Stored) -> DataFrame:
+def _values(shown: Stored) -> DataFrame:
     """Per ``output`` and town or address as ``key``: its ``value`` as text, and its ``rows``."""
 
-    def keyed(rows: DataFrame, name: str, key: str, value: Column, count: Column) -> DataFrame:
-        return rows.select(F.lit(name), key, value, count).toDF("output", "key", "value", "rows")
+    def keyed(name: str, key: str, value: Column) -> DataFrame:
+        values = shown[name].select(F.lit(name), key, value, "rows")
+        return values.toDF("output", "key", "value", "rows")
 
     of_towns = [
-        keyed(published[name], name, "city", F.col(column).cast("string"), F.lit(1))
-        for name, column in _TOWN_VALUES.items()
+        keyed(name, "city", F.col(column).cast("string")) for name, column in _TOWN_VALUES.items()
     ]
     # Adding zero makes the two zeros of floating point one.
     position = F.array(F.col("lon") + 0.0, F.col("lat") + 0.0).cast("string")
-    in_use = {layer.name: layer.positions(run.inputs, run.study) for layer in POINT_LAYERS}
-    of_points = [
-        keyed(rows, name, "address_key", position, F.col("rows")) for name, rows in in_use.items()
-    ]
-    return stack(*of_towns, *of_points)
+    of_points = [keyed(layer.name, "address_key", position) for layer in POINT_LAYERS]
+    # The town files are gone once the next edition is out, whereas the positions stay stored.
+    return stack(checkpoint(stack(*of_towns)), *of_points)
 
 
 def rebuild_layers(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.summaries import row_count
 from recordlens.plans.charts import figures
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import (
@@ -20,7 +21,7 @@ from recordlens.plans.lives.ages import (
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.palettes import Palette
-from recordlens.plans.maps.points import POINT_LAYERS, PointLayer
+from recordlens.plans.maps.points import POINT_LAYERS, Contents, Located, PointLayer
 from recordlens.plans.towns.counts import town_ad_counts, with_shapes
 from recordlens.plans.towns.publishing import (
     publish_ad_counts,
@@ -93,8 +94,10 @@ class ReportRun:
             charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)
         return self.tables(**charts)
 
-    def map_files(self, thinned: DataFrame | None = None) -> Stored:
-        """The five CSV files for mapping software, with the towns as ``thinned`` before, if given.
+    def map_files(
+        self, thinned: DataFrame | None = None, located: Mapping[str, Located] | None = None
+    ) -> Stored:
+        """The five CSV files for mapping software, from what was ``thinned`` or ``located`` before.
 
         A title may be spelt like the null of a CSV file, so the leaders come from their table.
         """
@@ -103,13 +106,24 @@ class ReportRun:
         return self.together(
             lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned)},
             lambda: {"ads_per_town": publish_ad_counts(*arguments)},
-            self.point_files,
+            partial(self.point_files, located),
         )
 
-    def point_files(self) -> Stored:
-        """The CSV files of the three point maps."""
+    def locate_points(self, **contents: Contents) -> dict[str, Located]:
+        """Look up the rows of the three point maps, from their ``contents`` where given by name."""
         inputs = self.inputs.with_stored_positions()
-        steps = [partial(layer.publish, inputs, self.outputs, self.study) for layer in POINT_LAYERS]
+        steps = [
+            partial(layer.locate, inputs, self.study, contents.get(layer.name))
+            for layer in POINT_LAYERS
+        ]
+        located = run_together(self.outputs.spark, steps)
+        return {layer.name: found for layer, found in zip(POINT_LAYERS, located)}
+
+    def point_files(self, located: Mapping[str, Located] | None = None) -> Stored:
+        """The CSV files of the three point maps, with the rows as ``located`` before, if given."""
+        located = located or self.locate_points()
+        arguments = self.inputs, self.outputs, self.study
+        steps = [partial(layer.publish, *arguments, located[layer.name]) for layer in POINT_LAYERS]
         published = run_together(self.outputs.spark, steps)
         return {layer.name: points for layer, points in zip(POINT_LAYERS, published)}
 
@@ -147,13 +161,19 @@ def store_marker_layers(outputs: Outputs, points: Stored, palette: Palette) -> S
 
 
 def summarise(
-    stored: Stored, label: str, measures: Callable[[str, DataFrame], Mapping[str, Column]]
+    stored: Stored,
+    label: str,
+    measures: Callable[[str, DataFrame], Mapping[str, Column]],
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per stored output, even an empty one: its name, ``row_count`` and measures."""
+    """One row per stored output, even an empty one: its name, ``row_count`` and measures.
+
+    A row counts once, or as often as its ``weight`` column says.
+    """
     summaries = [
         rows.agg(
             F.lit(name).alias(label),
-            F.count("*").alias("row_count"),
+            row_count(weight).alias("row_count"),
             *[measure.alias(column) for column, measure in measures(name, rows).items()],
         )
         for name, rows in stored.items()
@@ -161,8 +181,11 @@ def summarise(
     return stack(*summaries)
 
 
-def completeness(stored: Stored) -> DataFrame:
+def completeness(stored: Stored, weight: str | None = None) -> DataFrame:
     """Per ``output``, its ``row_count`` and in how many rows its main value is ``missing``."""
-    return summarise(
-        stored, "output", lambda name, _: {"missing": F.count_if(F.isnull(_WATCHED_COLUMNS[name]))}
-    )
+    copies = F.col(weight) if weight else F.lit(1)
+
+    def missing(name: str, _: DataFrame) -> dict[str, Column]:
+        return {"missing": F.zeroifnull(F.sum(F.when(F.isnull(_WATCHED_COLUMNS[name]), copies)))}
+
+    return summarise(stored, "output", missing, weight)
