@@ -1,10 +1,10 @@
 """Geocoding as a join with a gazetteer: a table of ``address``, ``lon`` and ``lat``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from recordlens.functions.places import is_position, text_key
-from recordlens.operators.joins import bucketed_enrich, join_by_key, salted_enrich
+from recordlens.operators.joins import bucketed_enrich, enrich, join_by_key, salted_enrich
 from recordlens.operators.sizes import fits_broadcast
 from recordlens.operators.summaries import row_count
 from recordlens.sources.buckets import is_bucketed
@@ -70,34 +70,51 @@ def geocode_from_use(rows: DataFrame, address: Column | str, in_use: DataFrame)
 
     Where a bounded number of busy addresses have most of the rows, these get their positions by a
     broadcast. The rows are then read twice, and only those of the other addresses are shuffled.
+
+    Rare addresses are often slips that the gazetteer lacks. If no more addresses have a position
+    than are busy, those are broadcast instead, and the rows are read once and not shuffled.
     """
 
-    def shuffled(some: DataFrame, positions: DataFrame) -> DataFrame:
-        return geocode(some, address, positions, counts=positions.select("address_key", "rows"))
+    def broadcast(some: DataFrame) -> DataFrame:
+        return F.broadcast(some.select(F.col("address_key").alias("_address"), "lon", "lat"))
 
-    least = None if fits_broadcast(in_use) else _least_rows_of_busy(in_use)
+    counts = in_use.select("address_key", "rows")
+    sizes = [] if fits_broadcast(in_use) else _address_sizes(in_use)
+    least = _least_rows_of_busy(sizes)
     if least is None:
-        return shuffled(rows, in_use)
-    is_busy = F.col("rows") >= least
-    busy = in_use.where(is_busy).select(F.col("address_key").alias("_address"), "lon", "lat")
+        return geocode(rows, address, in_use, counts=counts)
+
     keyed = rows.withColumn("_address", text_key(address))
+    busy_addresses = sum(size.addresses for size in sizes if size.rows >= least)
+    if sum(size.found for size in sizes) <= busy_addresses:
+        return enrich(keyed, broadcast(with_position(in_use)), "_address").drop("_address")
+
+    is_busy = F.col("rows") >= least
+    busy = broadcast(in_use.where(is_busy))
     placed, others = (
-        join_by_key(keyed, F.broadcast(busy), "_address", how, nulls_match=True).drop("_address")
+        join_by_key(keyed, busy, "_address", how, nulls_match=True).drop("_address")
         for how in ("inner", "left_anti")
     )
-    return placed.unionByName(shuffled(others, in_use.where(~is_busy)))
+    # The hot addresses are among the busy ones, so the others need not be searched for any.
+    rare = geocode(others, address, in_use.where(~is_busy), counts=counts.limit(0))
+    return placed.unionByName(rare)
 
 
-def _least_rows_of_busy(in_use: DataFrame) -> int | None:
-    """From how many rows an address is busy. None is, unless the busy ones have half the rows."""
+def _address_sizes(in_use: DataFrame) -> list[Row]:
+    """Per number of ``rows``, largest first: the ``addresses``, and how many were ``found``."""
     # Of n rows there are under the square root of 2n different counts.
-    sizes = sorted(in_use.groupBy("rows").count().collect(), reverse=True)
+    numbers = F.count("*").alias("addresses"), F.count("lon").alias("found")
+    return sorted(in_use.groupBy("rows").agg(*numbers).collect(), reverse=True)
+
+
+def _least_rows_of_busy(sizes: list[Row]) -> int | None:
+    """From how many rows an address is busy. None is, unless the busy ones have half the rows."""
     least, addresses, covered = None, 0, 0
-    for size, count in sizes:
+    for size, count, _ in sizes:
         if size < _BUSY_ROWS or addresses + count > _MOST_BUSY_ADDRESSES:
             break
         least, addresses, covered = size, addresses + count, covered + size * count
-    return least if 2 * covered >= sum(size * count for size, count in sizes) else None
+    return least if 2 * covered >= sum(size * count for size, count, _ in sizes) else None
 
 
 def with_position(points: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from recordlens.functions.dates import parse_partial_date, years_between
 from recordlens.functions.text import first_piece
 from recordlens.operators.cleaning import compute_once, exclude, exclude_matching, fill_by_key
 from recordlens.operators.joins import salted_join
-from recordlens.operators.skew import estimated_counts
+from recordlens.operators.skew import estimated_counts, hottest
 from recordlens.plans.lives.dates import SECOND_SPOUSE
 from recordlens.settings import Study
 from recordlens.sources.scratch import checkpoint_all
 
 _MARRIAGE_KEY = ["name", "spouse", "marriage_date", "birth_date", "ad_date"]
+# So many pairs of persons and weddings fit into one part of a ``salted_join``.
+_PAIRS_PER_PART = 250**2
 
 # The measures that end on a wedding, each with the date that it starts from.
 WEDDING_MEASURES = {"age_marriage": "birth_date_format", "diff_ad_marriage": "ad_date_format"}
@@ -54,15 +56,33 @@ def ages_and_weddings(people: DataFrame, study: Study) -> list[DataFrame]:
     return checkpoint_all(ad_ages(people, study), first_weddings(people, study))
 
 
+def common_names(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+    """The ``hottest`` names, if any, with their estimated numbers of ``ages`` and ``weddings``.
+
+    They are found now, so that several joins of the two tables need only one search.
+    """
+    of_ages = estimated_counts(ages, "name").toDF("name", "ages")
+    of_weddings = estimated_counts(weddings, "name").toDF("name", "weddings")
+    both = of_ages.unionByName(of_weddings, allowMissingColumns=True).where(F.isnotnull("name"))
+    sizes = both.groupBy("name").agg(*[F.max(side).alias(side) for side in ("ages", "weddings")])
+    pairs = F.coalesce("ages", F.lit(1)) * F.coalesce("weddings", F.lit(1))
+    hot = hottest(sizes.where(pairs > _PAIRS_PER_PART), pairs)
+    return sizes.limit(0) if hot is None else hot
+
+
 def marriage_ages(
-    ages: DataFrame, weddings: DataFrame, name_counts: DataFrame | None = None
+    ages: DataFrame, weddings: DataFrame, common: DataFrame | None = None
 ) -> DataFrame:
     """Each of the ``first_weddings`` with all ``ad_ages`` of the same name.
 
     ``age_marriage`` counts from birth, and ``diff_ad_marriage`` from the first ad, so the latter is
-    negative if the marriage came first. ``name_counts`` spare the search for common names.
+    negative if the marriage came first. Names that are known to be ``common``, with the columns of
+    ``common_names``, spare the search for them.
     """
-    pairs = salted_join(weddings, ages, "name", left_counts=name_counts, right_counts=name_counts)
+    lefts = rights = None
+    if common is not None:
+        lefts, rights = common.select("name", "weddings"), common.select("name", "ages")
+    pairs = salted_join(weddings, ages, "name", left_counts=lefts, right_counts=rights)
     measures = [
         years_between(start, "marriage_date_format").alias(measure)
         for measure, start in WEDDING_MEASURES.items()
@@ -73,8 +93,9 @@ def marriage_ages(
 
 def first_marriage_ages(people: DataFrame, study: Study) -> DataFrame:
     """``marriage_ages`` straight from the people sheet."""
-    name_counts = estimated_counts(people, "name")
-    return marriage_ages(ad_ages(people, study), first_weddings(people, study), name_counts)
+    name_counts = estimated_counts(people, "name").toDF("name", "ages")
+    common = name_counts.withColumn("weddings", F.col("ages"))
+    return marriage_ages(ad_ages(people, study), first_weddings(people, study), common)
 
 
 def event_order(marriages: DataFrame) -> DataFrame:

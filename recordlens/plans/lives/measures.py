@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.dates import years_between
 from recordlens.operators.joins import join_by_key, salted_join
+from recordlens.operators.skew import estimated_counts
 from recordlens.plans.lives.ages import WEDDING_MEASURES
 
 
@@ -26,13 +27,22 @@ def married_ad_ages(ages: DataFrame, weddings: DataFrame) -> DataFrame:
 
 
 def years_to_wedding(
-    ages: DataFrame, weddings: DataFrame, *measures: str, rank_error: float = 0.0
+    ages: DataFrame,
+    weddings: DataFrame,
+    *measures: str,
+    rank_error: float = 0.0,
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """The named ``WEDDING_MEASURES`` over ``marriage_ages``, each value with its ``start`` date.
 
     The share of a measure's values below any limit is off by ``rank_error`` at most. Their number
-    is always exact.
+    is always exact. Given the ``common_names``, only their dates are searched for hot keys.
     """
+
+    def dates_per_name(dates: DataFrame) -> DataFrame:
+        searched = dates if common is None else dates.join(common, "name", "left_semi")
+        return estimated_counts(searched, "name")
+
     start_dates = [F.col(WEDDING_MEASURES[measure]).alias(measure) for measure in measures]
     starts = (
         ages.unpivot("name", start_dates, "measure", "start")
@@ -49,7 +59,8 @@ def years_to_wedding(
         # A measure falls with its start and rises with its end, so the two errors merely add up.
         starts = _merge_dates(starts, ["name", "measure"], "start", "persons", rank_error / 2)
         ends = _merge_dates(ends, ["name"], "end", "weddings", rank_error / 2)
-    return salted_join(starts, ends, "name").select(
+    counts = {"left_counts": dates_per_name(starts), "right_counts": dates_per_name(ends)}
+    return salted_join(starts, ends, "name", **counts).select(
         "measure",
         "start",
         years_between("start", "end").alias("value"),
@@ -79,9 +90,13 @@ def _merge_dates(
     return merged.where(F.col(weight) > 0).select(counts.columns)
 
 
-def three_measures(ages: DataFrame, weddings: DataFrame, rank_error: float = 0.0) -> DataFrame:
+def three_measures(
+    ages: DataFrame, weddings: DataFrame, rank_error: float = 0.0, common: DataFrame | None = None
+) -> DataFrame:
     """``age_ad`` over everyone, and ``age_marriage`` and ``diff_ad_marriage`` over the married."""
-    of_married = years_to_wedding(ages, weddings, *WEDDING_MEASURES, rank_error=rank_error)
+    of_married = years_to_wedding(
+        ages, weddings, *WEDDING_MEASURES, rank_error=rank_error, common=common
+    )
     return all_ad_ages(ages).unionByName(of_married.drop("start"))
 
 

@@ -20,14 +20,17 @@ _QUARTILES = {f"p{percent}": percent / 100 for percent in _PERCENTS}
 _RANK_ERROR, _SKETCH_ERROR = 0.001, 0.0002
 
 
-def medians_and_means(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+def medians_and_means(
+    ages: DataFrame, weddings: DataFrame, common: DataFrame | None = None
+) -> DataFrame:
     """One row with the exact median and the mean of each of the three age measures."""
     cells = [
         _of_measure(measure, statistic).alias(f"{prefix}_{name}")
         for measure, name in _SHORT_NAMES.items()
         for statistic, prefix in (("median", "med"), ("mean", "mean"))
     ]
-    return medians(three_measures(ages, weddings), "measure", "value", "copies").agg(*cells)
+    measures = three_measures(ages, weddings, common=common)
+    return medians(measures, "measure", "value", "copies").agg(*cells)
 
 
 def quartiles(ages: DataFrame, weddings: DataFrame) -> DataFrame:

@@ -131,7 +131,10 @@ class StreetMap(PointLayer):
 
 
 class StateMap(PointLayer):
-    """The state's ads, each at the position of its town."""
+    """The state's ads, each at the position of its town.
+
+    A caller that has the ``count_copies`` of those ads' city and state gives them as ``places``.
+    """
 
     subject = "ad"
     key = ("row_id",)
@@ -141,19 +144,24 @@ class StateMap(PointLayer):
     _own_columns = "row_id name city state location_type job_title source_name year ad_id"
     schema = declare(f"{_own_columns} city_state lon lat ma_popup", **_NUMBERS)
 
-    def contents(self, inputs: Inputs, study: Study) -> Contents:
+    def contents(self, inputs: Inputs, study: Study, places: DataFrame | None = None) -> Contents:
         # The counts need two columns, which are cheaper to scan again than the rows are to store.
-        return over_all_cores(self._ads(inputs, study)), self.addresses(inputs, study)
+        return over_all_cores(self._ads(inputs, study)), self.addresses(inputs, study, places)
 
-    def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
-        return address_counts(self._ads(inputs, study), self.address)
+    def addresses(self, inputs: Inputs, study: Study, places: DataFrame | None = None) -> DataFrame:
+        if places is None:
+            return address_counts(self._ads(inputs, study), self.address)
+        return address_counts(self._mapped(places, study), self.address, weight=COPIES)
 
     def _ads(self, inputs: Inputs, study: Study) -> DataFrame:
         ads = inputs.ads("state", study.state)
+        return self._mapped(ads, study).select(*self._own_columns.split(), self.address)
+
+    def _mapped(self, ads: DataFrame, study: Study) -> DataFrame:
         return (
             exclude(ads, "city", study.excluded_from_state_map)
             .withColumn("city", respell("city", study.town_aliases))
-            .select(*self._own_columns.split(), join_all("city", "state").alias(self.address))
+            .withColumn(self.address, join_all("city", "state"))
         )
 
 

@@ -47,6 +47,7 @@ def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) ->
 
     def publish(run: ReportRun) -> Stored:
         """Publish an edition, and give each file's towns or addresses with their ``rows``."""
+        run = run.with_counted_places()
         located = run.locate_points(person_points=biographies)
         files = run.map_files(thinned, located)
         towns = {name: files[name].withColumn("rows", F.lit(1)) for name in _TOWN_VALUES}

@@ -1,19 +1,22 @@
 """What the reports are made of: independent steps, each of which stores some outputs."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.jitter import COPIES, count_copies
 from recordlens.operators.summaries import row_count
 from recordlens.plans.charts import figures
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import (
     ad_ages,
     ages_and_weddings,
+    common_names,
     event_order,
     first_weddings,
     marriage_ages,
@@ -21,7 +24,7 @@ from recordlens.plans.lives.ages import (
 from recordlens.plans.lives.statistics import medians_and_means
 from recordlens.plans.maps import layers
 from recordlens.plans.maps.palettes import Palette
-from recordlens.plans.maps.points import POINT_LAYERS, Contents, Located, PointLayer
+from recordlens.plans.maps.points import AD_POINTS, POINT_LAYERS, Contents, Located, PointLayer
 from recordlens.plans.towns.counts import town_ad_counts, with_shapes
 from recordlens.plans.towns.publishing import (
     publish_ad_counts,
@@ -53,11 +56,23 @@ _WATCHED_COLUMNS = {
 
 @dataclass(frozen=True)
 class ReportRun:
-    """One run of a report. Each step returns what it stored, by name and as read back."""
+    """One run of a report. Each step returns what it stored, by name and as read back.
+
+    Attributes:
+        places: The stored ``count_copies`` of the city and state cells of the state's ads.
+    """
 
     inputs: Inputs
     outputs: Outputs
     study: Study
+    places: DataFrame | None = None
+
+    def with_counted_places(self) -> Self:
+        """The same run, with the ads counted once for both the town counts and the state map."""
+        if self.places is None:
+            ads, _ = self.inputs.state(self.study)
+            return replace(self, places=checkpoint(count_copies(ads.select("city", "state"))))
+        return self
 
     def together(self, *steps: Callable[[], Stored]) -> Stored:
         """Run steps side by side."""
@@ -77,9 +92,10 @@ class ReportRun:
         people = self.inputs.read("people")
         ages = self.outputs.replace_table("ages_at_ad", ad_ages(people, self.study))
         weddings = checkpoint(first_weddings(people, self.study))
+        common = common_names(ages, weddings)
         return {"ages_at_ad": ages} | self.tables(
-            first_marriages=partial(marriage_ages, ages, weddings),
-            age_summary=partial(medians_and_means, ages, weddings),
+            first_marriages=partial(marriage_ages, ages, weddings, common),
+            age_summary=partial(medians_and_means, ages, weddings, common),
         )
 
     def age_charts(self, with_comparison: bool) -> Stored:
@@ -102,16 +118,19 @@ class ReportRun:
         A title may be spelt like the null of a CSV file, so the leaders come from their table.
         """
         ads, towns = self.inputs.state(self.study)
+        run = self.with_counted_places()
         arguments = self.outputs, ads, towns, self.study
+        counted = self.outputs, run.places, towns, self.study
         return self.together(
             lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned)},
-            lambda: {"ads_per_town": publish_ad_counts(*arguments)},
-            partial(self.point_files, located),
+            lambda: {"ads_per_town": publish_ad_counts(*counted, weight=COPIES)},
+            partial(run.point_files, located),
         )
 
     def locate_points(self, **contents: Contents) -> dict[str, Located]:
         """Look up the rows of the three point maps, from their ``contents`` where given by name."""
         inputs = self.inputs.with_stored_positions()
+        contents.setdefault(AD_POINTS.name, AD_POINTS.contents(inputs, self.study, self.places))
         steps = [
             partial(layer.locate, inputs, self.study, contents.get(layer.name))
             for layer in POINT_LAYERS
@@ -130,18 +149,28 @@ class ReportRun:
     def map_layers(self, palette: Palette) -> Stored:
         """The two filled town layers, and the three marker layers of newly published points."""
         ads, towns = self.inputs.state(self.study)
+        run = self.with_counted_places()
         return self.together(
-            partial(store_town_layers, self.outputs, ads, towns, self.study, palette),
-            lambda: store_marker_layers(self.outputs, self.point_files(), palette),
+            partial(store_town_layers, self.outputs, ads, towns, self.study, palette, run.places),
+            lambda: store_marker_layers(self.outputs, run.point_files(), palette),
         )
 
 
 def store_town_layers(
-    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study, palette: Palette
+    outputs: Outputs,
+    ads: DataFrame,
+    towns: DataFrame,
+    study: Study,
+    palette: Palette,
+    places: DataFrame | None = None,
 ) -> Stored:
-    """The towns in simplified shapes, once shaded by their ads and once coloured by their trade."""
+    """The towns in simplified shapes, once shaded by their ads and once coloured by their trade.
+
+    The ``places`` of a ``ReportRun`` spare the scan that counts the ads.
+    """
     shapes = checkpoint(simplified_towns(towns, study))
-    shaded = layers.shade_by_count(town_ad_counts(ads, towns, study))
+    counted, weight = (ads, None) if places is None else (places, COPIES)
+    shaded = layers.shade_by_count(town_ad_counts(counted, towns, study, weight))
     colored = layers.color_by_title(town_top_titles(ads, towns, study), palette)
     return outputs.replace_tables(
         ads_choropleth=with_shapes(shaded, shapes), title_choropleth=with_shapes(colored, shapes)

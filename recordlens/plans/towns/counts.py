@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordlens.functions.places import town_key
 from recordlens.functions.text import pieces
 from recordlens.operators.spelling import one_edit_join
-from recordlens.operators.summaries import leader
+from recordlens.operators.summaries import leader, row_count
 from recordlens.settings import Study
 from recordlens.sources.scratch import checkpoint
 
@@ -35,14 +35,19 @@ def with_shapes(per_town: DataFrame, towns: DataFrame) -> DataFrame:
     return per_town.join(towns.withColumnRenamed("town", "city"), "city")
 
 
-def ad_counts(ads: DataFrame, study: Study) -> DataFrame:
-    """The ``number`` of ads per ``town_key``, be it a known town or not."""
-    return in_state(ads, study).groupBy("town_key").agg(F.count("*").alias("number"))
+def ad_counts(ads: DataFrame, study: Study, weight: str | None = None) -> DataFrame:
+    """The ``number`` of ads per ``town_key``, be it a known town or not.
 
+    A row stands for one ad, or for as many as its ``weight`` column says.
+    """
+    return in_state(ads, study).groupBy("town_key").agg(row_count(weight).alias("number"))
 
-def town_ad_counts(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
+
+def town_ad_counts(
+    ads: DataFrame, towns: DataFrame, study: Study, weight: str | None = None
+) -> DataFrame:
     """Each town's ``number`` of ads. Without any it is null, which maps draw as "no data"."""
-    return for_every_town(towns, ad_counts(ads, study))
+    return for_every_town(towns, ad_counts(ads, study, weight))
 
 
 def unknown_towns(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:

@@ -20,10 +20,10 @@ def simplified_towns(towns: DataFrame, study: Study) -> DataFrame:
 
 
 def publish_ad_counts(
-    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study
+    outputs: Outputs, ads: DataFrame, towns: DataFrame, study: Study, weight: str | None = None
 ) -> DataFrame:
     """Store the CSV file ``ads_per_town`` with the full shapes, and read it back."""
-    return _publish(outputs, "ads_per_town", town_ad_counts(ads, towns, study), towns)
+    return _publish(outputs, "ads_per_town", town_ad_counts(ads, towns, study, weight), towns)
 
 
 def publish_top_titles(

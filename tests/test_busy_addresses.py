@@ -39,3 +39,22 @@ def test_only_the_rows_of_rare_addresses_are_shuffled(spark):
 def test_busy_addresses_beyond_the_limit_are_shuffled_and_still_found(spark, monkeypatch):
     monkeypatch.setattr(geocode, "_MOST_BUSY_ADDRESSES", 2)
     assert moved_addresses(spark) - {"c", "d"} == {"lost", "b"}
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("keys", "scans"), [([], 1), (["A", "B", "C", "D"], 1), (["A", "B", "C", "D", "LOST"], 2)]
+)
+def test_rows_are_read_once_unless_more_addresses_are_found_than_busy(spark, capsys, keys, scans):
+    rows = checkpoint(frame(spark, "id long, address string", [(1, text) for text in ADDRESSES]))
+    entries = [(key, 1.0, 2.0) for key in [*keys, None]]
+    known = frame(spark, "address_key string, lon double, lat double", entries)
+    in_use = checkpoint(geocode.positions_in_use(geocode.address_counts(rows, "address"), known))
+    located = geocode.geocode_from_use(rows, "address", in_use)
+    located.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema: struct<id:bigint,address:string>") == scans
+
+    def position(text):
+        return (1.0, 2.0) if text and text.strip().upper() in keys else (None, None)
+
+    assert_same_rows(located, [(1, text, *position(text)) for text in ADDRESSES])

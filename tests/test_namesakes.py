@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 
 from recordlens.plans.charts.figures import curves_of_married
-from recordlens.plans.lives.ages import ages_and_weddings
+from recordlens.plans.lives.ages import ages_and_weddings, common_names, marriage_ages
 from recordlens.plans.lives.measures import years_to_wedding
 from recordlens.plans.lives.statistics import medians_and_means, order_by_decade, quartiles
 from recordlens.settings import DEFAULT_STUDY
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, largest_share_of_a_task
 
 BIRTH_YEARS, AD_YEARS, WEDDING_YEARS = range(1300, 1800), range(1600, 2000), range(1810, 1830)
 PERSONS = len(BIRTH_YEARS) * len(AD_YEARS)
@@ -80,3 +80,44 @@ def test_quartiles_of_many_different_dates_are_close_without_all_their_pairs(spa
             for search in (bisect_left, bisect_right)
         )
         assert row.n == persons**2 and below - 0.001 <= row.percent / 100 <= up_to + 0.001
+
+
+def lives_of(spark, name):
+    """Ages and weddings of 3,000 made-up persons with dates of their own, each typed twice."""
+    people = spark.range(6000).selectExpr("id DIV 2 AS n")
+    people = people.selectExpr(
+        f"{name} AS name",
+        "date_format(date_add(DATE '1790-01-01', int(n)), 'd MMMM yyyy') AS birth_date",
+        "if(n % 2 = 0, '1830', NULL) AS ad_date",
+        "concat('Spouse ', n) AS spouse",
+        "date_format(date_add(DATE '1820-01-01', int(n)), 'd MMMM yyyy') AS marriage_date",
+        "string(NULL) AS ad_id",
+    )
+    return ages_and_weddings(people, DEFAULT_STUDY)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_search_for_common_names_shares_out_both_joins(spark):
+    tables = lives_of(spark, "CASE n % 3 WHEN 0 THEN 'Mary Hem' WHEN 1 THEN string(n) END")
+    common = common_names(*tables)
+    assert_same_rows(common.select("name"), [["Mary Hem"]])
+    of_dates = years_to_wedding(*tables, "age_marriage", common=common)
+    for pairs in (marriage_ages(*tables, common), of_dates):
+        assert pairs.count() == 1000**2 + 1000
+        assert largest_share_of_a_task(pairs) < 0.5
+    assert_same_rows(medians_and_means(*tables, common), medians_and_means(*tables))
+
+
+def test_without_common_names_neither_join_searches_again(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    tables = [rows.mapInArrow(tally, rows.schema) for rows in lives_of(spark, "string(n)")]
+    common = common_names(*tables)
+    joins = marriage_ages(*tables, common), years_to_wedding(*tables, "age_marriage", common=common)
+    assert seen.value == 2 * 3000
+    assert [pairs.count() for pairs in joins] == [3000, 3000]

@@ -3,7 +3,7 @@
 import pytest
 
 from recordlens.plans.maps.points import POINT_LAYERS
-from recordlens.plans.reports.jobs import update_and_republish
+from recordlens.plans.reports.jobs import clean_and_publish, update_and_republish
 from recordlens.sources.outputs import Outputs
 from tests.layers import square, town
 from tests.support import assert_same_rows, input_rows, make_inputs, utc
@@ -78,3 +78,15 @@ def test_editions_are_compared_without_reading_sheets_or_point_files_again(
 
     assert (passes("people"), passes("ad_links"), passes("listings")) == (1, 1, 2)
     assert not [file for file in report.inputFiles() if "_points/" in file]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
+    summary = clean_and_publish(spark, inputs, tmp_path / "out").collect()
+    assert ("ad_points", 10, 3) in summary
+    counts = spark.read.csv(f"{tmp_path}/out/ads_per_town", header=True).drop("geometry")
+    assert_same_rows(
+        counts, [("QUILLBURY", "7"), ("FENNELBURG", "2"), ("TARNHILL", "2"), ("EMPTY", "NA")]
+    )
+    # For the titles, the links, the places, the leading trades, the street map and the state map.
+    assert passes("ads") == 6
