@@ -1,4 +1,7 @@
-"""Density curves and bar counts."""
+"""Density curves and bar counts.
+
+Where a ``weight`` column is named, a row stands for as many ads as it says.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +19,10 @@ AGE_AXIS = (0.0, 60.0)
 YEAR_AXIS = (1810.0, 1850.0)
 
 
-def year_curve(ads: DataFrame) -> DataFrame:
+def year_curve(ads: DataFrame, weight: str | None = None) -> DataFrame:
     """The density of the ads' years."""
-    return kernel_density(ads.unpivot([], "year", "measure", "value"), "measure", "value")
+    years = ads.unpivot(weight or [], "year", "measure", "value")
+    return kernel_density(years, "measure", "value", weight=weight)
 
 
 def ad_age_curve(ages: DataFrame) -> DataFrame:
@@ -26,9 +30,11 @@ def ad_age_curve(ages: DataFrame) -> DataFrame:
     return _age_curves(all_ad_ages(ages))
 
 
-def marriage_age_curve(ages: DataFrame, weddings: DataFrame) -> DataFrame:
+def marriage_age_curve(
+    ages: DataFrame, weddings: DataFrame, common: DataFrame | None = None
+) -> DataFrame:
     """The density of the age at first marriage."""
-    return _age_curves(years_to_wedding(ages, weddings, "age_marriage"))
+    return _age_curves(years_to_wedding(ages, weddings, "age_marriage", common=common))
 
 
 def curves_of_married(ages: DataFrame, weddings: DataFrame) -> DataFrame:
@@ -40,10 +46,12 @@ def _age_curves(measures: DataFrame) -> DataFrame:
     return kernel_density(measures, "measure", "value", AGE_AXIS, weight="copies")
 
 
-def title_curves(ads: DataFrame, study: Study, span: tuple[float, float] | None) -> DataFrame:
+def title_curves(
+    ads: DataFrame, study: Study, span: tuple[float, float] | None, weight: str | None = None
+) -> DataFrame:
     """One density of ad years for each of the study's main titles."""
     claims = split_titles(ads, study).where(F.col("job_title").isin(list(study.main_titles)))
-    return kernel_density(claims, "job_title", "year", span)
+    return kernel_density(claims, "job_title", "year", span, weight=weight)
 
 
 def decade_curves(ages: DataFrame) -> DataFrame:
@@ -57,6 +65,6 @@ def town_bars(ads: DataFrame, study: Study) -> DataFrame:
     return frequency_table(in_state(ads, study), "city")
 
 
-def title_bars(ads: DataFrame, study: Study) -> DataFrame:
+def title_bars(ads: DataFrame, study: Study, weight: str | None = None) -> DataFrame:
     """The claims of each canonical title. Ads without a title make the last bar."""
-    return frequency_table(split_titles(ads, study), "job_title")
+    return frequency_table(split_titles(ads, study), "job_title", weight)

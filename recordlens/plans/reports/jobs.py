@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.jitter import COPIES, count_copies
 from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.charts import figures
 from recordlens.plans.geocoding.jobs import gazetteer_upsert
@@ -17,7 +18,7 @@ from recordlens.plans.inputs import Inputs
 from recordlens.plans.maps.layers import color_column, legend_color, opening_views
 from recordlens.plans.maps.palettes import REPORT_PALETTE, SLIDE_PALETTE, Palette
 from recordlens.plans.reports import editions
-from recordlens.plans.reports.steps import ReportRun, completeness, summarise
+from recordlens.plans.reports.steps import ReportRun, Stored, completeness, summarise
 from recordlens.plans.sheets.jobs import load_ad_sheets
 from recordlens.plans.towns.publishing import simplified_towns
 from recordlens.plans.trades.jobs import job_titles
@@ -135,14 +136,18 @@ def slide_report(
     check_tables(spark, input_dir, *_MAP_INPUTS)
     run = ReportRun(Inputs(spark, input_dir), Outputs(spark, output_dir), study)
     ads = run.inputs.read("ads")
+
+    def ad_charts() -> Stored:
+        # The same few titles and years recur in most ads, so one count serves all three charts.
+        cells = checkpoint(count_copies(ads.select("job_title", "year")))
+        return run.tables(
+            ad_year_density=partial(figures.year_curve, cells, COPIES),
+            title_frequency=lambda: figures.title_bars(cells, study, COPIES).dropna(),
+            title_trends=partial(figures.title_curves, cells, study, figures.YEAR_AXIS, COPIES),
+        )
+
     stored = run.together(
-        partial(run.map_layers, palette),
-        partial(run.age_charts, with_comparison=False),
-        lambda: run.tables(
-            ad_year_density=partial(figures.year_curve, ads),
-            title_frequency=lambda: figures.title_bars(ads, study).dropna(),
-            title_trends=partial(figures.title_curves, ads, study, figures.YEAR_AXIS),
-        ),
+        partial(run.map_layers, palette), partial(run.age_charts, with_comparison=False), ad_charts
     )
     return summarise(stored, "figure", lambda _, figure: {"colors": _colors_in_use(figure)})
 

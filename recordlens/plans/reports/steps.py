@@ -101,10 +101,11 @@ class ReportRun:
     def age_charts(self, with_comparison: bool) -> Stored:
         """The charts of ages, and if asked the one that compares the two ages of the married."""
         ages, weddings = ages_and_weddings(self.inputs.read("people"), self.study)
+        common = common_names(ages, weddings)
         charts = {
             "age_at_ad_density": partial(figures.ad_age_curve, ages),
-            "marriage_age_density": partial(figures.marriage_age_curve, ages, weddings),
-            "ad_or_marriage_first": lambda: event_order(marriage_ages(ages, weddings)),
+            "marriage_age_density": partial(figures.marriage_age_curve, ages, weddings, common),
+            "ad_or_marriage_first": lambda: event_order(marriage_ages(ages, weddings, common)),
         }
         if with_comparison:
             charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)

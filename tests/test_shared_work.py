@@ -2,8 +2,9 @@
 
 import pytest
 
+from recordlens.plans.charts import jobs as charts
 from recordlens.plans.maps.points import POINT_LAYERS
-from recordlens.plans.reports.jobs import clean_and_publish, update_and_republish
+from recordlens.plans.reports.jobs import clean_and_publish, slide_report, update_and_republish
 from recordlens.sources.outputs import Outputs
 from tests.layers import square, town
 from tests.support import assert_same_rows, input_rows, make_inputs, utc
@@ -20,7 +21,7 @@ def inputs(tmp_path):
         {"city": "Fennelburg", "state": "MA"},
         {"job_title": "NA", "city": "Tarnhill", "state": "MA"},
         {"city": "TARNHILL", "state": "MA"},
-        {"job_title": "Milliner", "state": "MA"},
+        {"job_title": "Milliner", "state": "MA", "year": None},
         {"job_title": "Tailoress", "city": "Quillbury"},
     ]
     line = "New,Hatter,2 Mill St,Quillbury,MA,,,,,,1845,,,"
@@ -90,3 +91,14 @@ def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, pas
     )
     # For the titles, the links, the places, the leading trades, the street map and the state map.
     assert passes("ads") == 6
+
+
+def test_the_charts_of_the_slides_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
+    slide_report(spark, inputs, tmp_path / "out").collect()
+    # For the charts, the places, the leading trades, the street map and the state map.
+    assert passes("ads") == 5
+    for job in (charts.ad_year_density, charts.title_frequency, charts.title_trends):
+        alone = job(spark, inputs).dropna()
+        stored = spark.read.parquet(f"{tmp_path}/out/{job.__name__}")
+        assert not stored.isEmpty()
+        assert_same_rows(stored.select(alone.columns), alone)
