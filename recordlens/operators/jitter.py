update_and_republish: add the new ads to the first edition's counts

Symptom: The second edition counted places and street listings from scratch, scanning the old ads twice more and the directory once more.
Evidence: At sf0.1 the job read 2,269,503 rows in 182 stages and shuffled 50.8 MB.
Fix: Both counts are stored for the first edition, and the second adds only its new ads to them. All ten stored outputs keep their digests.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3019 -> 2398 s, shuffle 6.59 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 7.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9636 -> 8222 s, shuffle 50.24 -> 43.38 GB, spill 0.00 -> 0.00 GB, read 81.20 -> 45.67 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2837 -> 2279 s, shuffle 6.60 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 7.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -29,6 +29,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def add_copies(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Count further rows into a table of ``count_copies``."""
+    both = counts.unionByName(rows.withColumn(COPIES, F.lit(1)))
+    return both.groupBy(rows.columns).agg(F.sum(COPIES).alias(COPIES))
+
+
 def expand_copies(counts: DataFrame, name: str, block_size: int = _BLOCK_SIZE) -> DataFrame:
     """Undo ``count_copies``, and number the copies of each row from 1.
 

@@ -21,7 +21,7 @@ from recordlens.operators.joins import join_by_key, mark_possible_matches, salte
 from recordlens.operators.sizes import over_all_cores
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives.ages import fill_ad_dates
-from recordlens.plans.maps.listings import LISTING_COLUMNS, mapped_listings
+from recordlens.plans.maps.listings import LISTING_COLUMNS, combined_listings, mapped_listings
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import declare
@@ -109,7 +109,10 @@ class PointLayer(ABC):
 
 
 class StreetMap(PointLayer):
-    """The directory town's listings, each at its street address."""
+    """The directory town's listings, each at its street address.
+
+    A caller that has already ``counted`` them gives those stored ``counts``.
+    """
 
     subject = "listing"
     key = (*LISTING_COLUMNS, "copy")
@@ -118,11 +121,20 @@ class StreetMap(PointLayer):
     template = TRADE_POPUP
     schema = declare("name job_title street_address year source_name lon lat popup", **_NUMBERS)
 
-    def contents(self, inputs: Inputs, study: Study) -> Contents:
+    def contents(self, inputs: Inputs, study: Study, counts: DataFrame | None = None) -> Contents:
         # Copies have to be counted anyway, and their counts spare a second scan of both sheets.
-        counts = checkpoint(count_copies(self._listings(inputs, study)))
+        counts = self.counted(inputs, study) if counts is None else counts
         return expand_copies(counts, "copy"), address_counts(counts, self.address, weight=COPIES)
 
+    def counted(self, inputs: Inputs, study: Study) -> DataFrame:
+        """The stored ``count_copies`` of the listings."""
+        return checkpoint(count_copies(self._listings(inputs, study)))
+
+    def new_listings(self, inputs: Inputs, study: Study) -> DataFrame:
+        """The listings that the inputs' ``new_ads`` add to the map."""
+        combined = combined_listings(inputs.new_ads, inputs.read("listings").limit(0), study)
+        return mapped_listings(combined, study).select(LISTING_COLUMNS)
+
     def addresses(self, inputs: Inputs, study: Study) -> DataFrame:
         return address_counts(self._listings(inputs, study), self.address)
 

@@ -1,15 +1,17 @@
 """Later editions of the maps: new ads for the sheet, what changed, and layers from old files."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
+from recordlens.operators.jitter import add_copies
 from recordlens.operators.ordering import number_rows
 from recordlens.plans.maps.layers import legend_color
 from recordlens.plans.maps.palettes import REPORT_PALETTE, Palette
-from recordlens.plans.maps.points import PERSON_POINTS, POINT_LAYERS
+from recordlens.plans.maps.points import LISTING_POINTS, PERSON_POINTS, POINT_LAYERS
 from recordlens.plans.reports.steps import (
     ReportRun,
     Stored,
@@ -17,11 +19,12 @@ from recordlens.plans.reports.steps import (
     store_marker_layers,
     store_town_layers,
 )
+from recordlens.plans.towns.counts import in_state
 from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
 from recordlens.sources.schemas import AD_FIELDS
-from recordlens.sources.scratch import checkpoint
+from recordlens.sources.scratch import checkpoint, checkpoint_all
 from recordlens.sources.sheet_lines import LINE_KEY
 
 # For each town file, the column that the map shows.
@@ -39,22 +42,31 @@ def under_free_row_ids(accepted: DataFrame, ads: DataFrame) -> DataFrame:
 def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) -> DataFrame:
     """Publish the five map files of one run, then those of another, and compare them.
 
-    The runs differ only in their ads and positions. So they share the rows of the biography map,
-    and the towns, whose stored ``simplified_towns`` are given as ``thinned``.
+    The second run differs only by its ``new_ads`` and its positions. So both share the rows of the
+    biography map, and the towns, whose stored ``simplified_towns`` are given as ``thinned``. Places
+    and listings are counted for the first, and the second adds its new ads to those counts.
     """
     persons, homes = PERSON_POINTS.contents(first.inputs, first.study)
     biographies = persons, checkpoint(homes)
 
-    def publish(run: ReportRun) -> Stored:
+    def publish(run: ReportRun, listings: DataFrame) -> Stored:
         """Publish an edition, and give each file's towns or addresses with their ``rows``."""
-        run = run.with_counted_places()
-        located = run.locate_points(person_points=biographies)
+        streets = LISTING_POINTS.contents(run.inputs, run.study, listings)
+        located = run.locate_points(listing_points=streets, person_points=biographies)
         files = run.map_files(thinned, located)
         towns = {name: files[name].withColumn("rows", F.lit(1)) for name in _TOWN_VALUES}
         return towns | {name: in_use for name, (_, in_use) in located.items()}
 
-    earlier = _values(publish(first))
-    shown = publish(second)
+    count_listings = partial(LISTING_POINTS.counted, first.inputs, first.study)
+    first, listings = run_together(first.inputs.spark, [first.with_counted_places, count_listings])
+    earlier = _values(publish(first, listings))
+
+    new_places = in_state(second.inputs.new_ads, second.study).select("city", "state")
+    new_listings = LISTING_POINTS.new_listings(second.inputs, second.study)
+    places, listings = checkpoint_all(
+        add_copies(first.places, new_places), add_copies(listings, new_listings)
+    )
+    shown = publish(replace(second, places=places), listings)
     later = _values(shown).select("output", "key", F.col("value").alias("later"))
     is_changed = ~F.col("value").eqNullSafe(F.col("later"))
     compared = earlier.join(later, ["output", "key"], "left").groupBy("output")

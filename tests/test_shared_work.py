@@ -3,8 +3,12 @@
 import pytest
 
 from recordlens.plans.charts import jobs as charts
+from recordlens.plans.inputs import Inputs
 from recordlens.plans.maps.points import POINT_LAYERS
+from recordlens.plans.reports.editions import publish_in_turn
 from recordlens.plans.reports.jobs import clean_and_publish, slide_report, update_and_republish
+from recordlens.plans.reports.steps import ReportRun
+from recordlens.settings import DEFAULT_STUDY
 from recordlens.sources.outputs import Outputs
 from tests.layers import square, town
 from tests.support import assert_same_rows, input_rows, make_inputs, utc
@@ -77,10 +81,23 @@ def test_editions_are_compared_without_reading_sheets_or_point_files_again(
         points = Outputs(spark, tmp_path / "out").read_csv(layer.name, layer.schema).collect()
         assert counts[layer.name] == (len(points), sum(point.lon is None for point in points))
 
-    assert (passes("people"), passes("ad_links"), passes("listings")) == (1, 1, 2)
+    assert (passes("people"), passes("ad_links"), passes("listings")) == (1, 1, 1)
+    # Twice each for free ids, leading trades and the state map; once each for places and streets.
+    assert passes("ads") == 8
     assert not [file for file in report.inputFiles() if "_points/" in file]
 
 
+def test_an_edition_from_added_counts_has_the_files_of_one_counted_anew(spark, inputs, tmp_path):
+    old = Inputs(spark, inputs)
+    ads, towns = old.read("ads"), old.read("towns")
+    updated = Inputs(spark, inputs, ads.union(ads.replace({"Ada": "Eve", "Tarnhill": "Empty"})))
+    in_turn, anew = Outputs(spark, tmp_path / "in_turn"), Outputs(spark, tmp_path / "anew")
+    publish_in_turn(*[ReportRun(seen, in_turn, DEFAULT_STUDY) for seen in (old, updated)], towns)
+    for name in ReportRun(updated, anew, DEFAULT_STUDY).map_files(towns):
+        assert in_turn.manifest(name).rows > 0
+        assert in_turn.manifest(name).digest == anew.manifest(name).digest
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
     summary = clean_and_publish(spark, inputs, tmp_path / "out").collect()
