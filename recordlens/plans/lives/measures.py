@@ -32,12 +32,17 @@ def years_to_wedding(
     *measures: str,
     rank_error: float = 0.0,
     common: DataFrame | None = None,
+    marriages: DataFrame | None = None,
 ) -> DataFrame:
     """The named ``WEDDING_MEASURES`` over ``marriage_ages``, each value with its ``start`` date.
 
     The share of a measure's values below any limit is off by ``rank_error`` at most. Their number
     is always exact. Given the ``common_names``, only their dates are searched for hot keys.
+
+    A caller that has stored the ``marriage_ages`` gives them as ``marriages``, and spares the join.
     """
+    if marriages is not None:
+        return _stored_years(marriages, list(measures))
 
     def dates_per_name(dates: DataFrame) -> DataFrame:
         searched = dates if common is None else dates.join(common, "name", "left_semi")
@@ -68,6 +73,15 @@ def years_to_wedding(
     )
 
 
+def _stored_years(marriages: DataFrame, measures: list[str]) -> DataFrame:
+    """The rows of ``years_to_wedding``, from the columns that ``marriage_ages`` already has."""
+    dates = [WEDDING_MEASURES[measure] for measure in measures]
+    starts = [F.when(F.col("measure") == name, F.col(date)) for name, date in zip(measures, dates)]
+    years = marriages.unpivot(dates, measures, "measure", "value").where(F.isnotnull("value"))
+    start, once = F.coalesce(*starts), F.lit(1).cast("long")
+    return years.select("measure", start.alias("start"), "value", once.alias("copies"))
+
+
 def _merge_dates(
     counts: DataFrame, group: list[str], date: str, weight: str, error: float
 ) -> DataFrame:
@@ -91,11 +105,15 @@ def _merge_dates(
 
 
 def three_measures(
-    ages: DataFrame, weddings: DataFrame, rank_error: float = 0.0, common: DataFrame | None = None
+    ages: DataFrame,
+    weddings: DataFrame,
+    rank_error: float = 0.0,
+    common: DataFrame | None = None,
+    marriages: DataFrame | None = None,
 ) -> DataFrame:
     """``age_ad`` over everyone, and ``age_marriage`` and ``diff_ad_marriage`` over the married."""
     of_married = years_to_wedding(
-        ages, weddings, *WEDDING_MEASURES, rank_error=rank_error, common=common
+        ages, weddings, *WEDDING_MEASURES, rank_error=rank_error, common=common, marriages=marriages
     )
     return all_ad_ages(ages).unionByName(of_married.drop("start"))
 

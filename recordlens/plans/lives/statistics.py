@@ -21,7 +21,10 @@ _RANK_ERROR, _SKETCH_ERROR = 0.001, 0.0002
 
 
 def medians_and_means(
-    ages: DataFrame, weddings: DataFrame, common: DataFrame | None = None
+    ages: DataFrame,
+    weddings: DataFrame,
+    common: DataFrame | None = None,
+    marriages: DataFrame | None = None,
 ) -> DataFrame:
     """One row with the exact median and the mean of each of the three age measures."""
     cells = [
@@ -29,7 +32,7 @@ def medians_and_means(
         for measure, name in _SHORT_NAMES.items()
         for statistic, prefix in (("median", "med"), ("mean", "mean"))
     ]
-    measures = three_measures(ages, weddings, common=common)
+    measures = three_measures(ages, weddings, common=common, marriages=marriages)
     return medians(measures, "measure", "value", "copies").agg(*cells)
 
 

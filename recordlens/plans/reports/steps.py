@@ -93,10 +93,11 @@ class ReportRun:
         ages = self.outputs.replace_table("ages_at_ad", ad_ages(people, self.study))
         weddings = checkpoint(first_weddings(people, self.study))
         common = common_names(ages, weddings)
-        return {"ages_at_ad": ages} | self.tables(
-            first_marriages=partial(marriage_ages, ages, weddings, common),
-            age_summary=partial(medians_and_means, ages, weddings, common),
-        )
+        stored = self.tables(first_marriages=partial(marriage_ages, ages, weddings, common))
+        # A common name can have far more pairs than dates, which are then cheaper to join again.
+        marriages = stored["first_marriages"] if common.isEmpty() else None
+        summary = partial(medians_and_means, ages, weddings, common, marriages)
+        return {"ages_at_ad": ages} | stored | self.tables(age_summary=summary)
 
     def age_charts(self, with_comparison: bool) -> Stored:
         """The charts of ages, and if asked the one that compares the two ages of the married."""

@@ -1,10 +1,15 @@
 """How often the whole runs read their sheets. All rows are made up for these tests."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from recordlens.plans.charts import jobs as charts
 from recordlens.plans.inputs import Inputs
+from recordlens.plans.lives import measures
+from recordlens.plans.lives.jobs import age_summary
 from recordlens.plans.maps.points import POINT_LAYERS
+from recordlens.plans.reports import steps
 from recordlens.plans.reports.editions import publish_in_turn
 from recordlens.plans.reports.jobs import clean_and_publish, slide_report, update_and_republish
 from recordlens.plans.reports.steps import ReportRun
@@ -110,6 +115,32 @@ def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, pas
     assert passes("ads") == 6
 
 
+@pytest.mark.parametrize("is_common", [False, True])
+def test_the_age_summary_joins_again_only_for_a_common_name(
+    spark, tmp_path, monkeypatch, is_common
+):
+    wedding = {"spouse": "Eli", "marriage_date": "3 May 1825"}
+    people = [
+        *[{"name": "Ada", "birth_date": "1800", "ad_date": "1830", **wedding}] * 2,
+        {"name": "Ada", "birth_date": "1800", "spouse": "Abe; Ben", "marriage_date": "1821; 1840"},
+        {"name": "Ada", "ad_date": "June 1820", "spouse": "Cy", "marriage_date": "unknown"},
+        {"name": "Bea", "birth_date": "1805", **wedding},
+        {"birth_date": "1790", "ad_date": "1811", **wedding},
+        {},
+    ]
+    folder = make_inputs(tmp_path / "in", people=[{"row_id": 1, **person} for person in people])
+    alone = age_summary(spark, folder).collect()
+    if is_common:
+        common = spark.createDataFrame([("Ada", 500.0, 500.0)], ["name", "ages", "weddings"])
+        monkeypatch.setattr(steps, "common_names", Mock(return_value=common))
+    monkeypatch.setattr(measures, "salted_join", Mock(wraps=measures.salted_join))
+
+    run = ReportRun(Inputs(spark, folder), Outputs(spark, tmp_path / "out"), DEFAULT_STUDY)
+    assert None not in alone[0]
+    assert_same_rows(run.age_tables()["age_summary"], alone)
+    assert measures.salted_join.called == is_common
+
+
 def test_the_charts_of_the_slides_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
     slide_report(spark, inputs, tmp_path / "out").collect()
     # For the charts, the places, the leading trades, the street map and the state map.
