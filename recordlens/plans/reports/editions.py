update_and_republish: reuse titles and biographies

Symptom: The second edition split and counted the titles of all old ads again, and joined the biographies to their images again.
Evidence: At sf0.1 the job read 2,068,561 rows in 182 stages, scanned the ads 8 times and shuffled 50.6 MB.
Fix: The title counts and the joined biographies are stored for the first edition. The second reads them, and counts only its new ads.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3019 -> 2398 s, shuffle 6.59 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 7.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9636 -> 8222 s, shuffle 50.24 -> 43.38 GB, spill 0.00 -> 0.00 GB, read 81.20 -> 45.67 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2837 -> 2279 s, shuffle 6.60 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 7.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -20,6 +20,7 @@ from recordlens.plans.reports.steps import (
     store_town_layers,
 )
 from recordlens.plans.towns.counts import in_state
+from recordlens.plans.towns.trades import add_title_counts, title_counts
 from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
@@ -43,30 +44,34 @@ def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) ->
     """Publish the five map files of one run, then those of another, and compare them.
 
     The second run differs only by its ``new_ads`` and its positions. So both share the rows of the
-    biography map, and the towns, whose stored ``simplified_towns`` are given as ``thinned``. Places
-    and listings are counted for the first, and the second adds its new ads to those counts.
+    biography map, and the towns, whose stored ``simplified_towns`` are given as ``thinned``. Places,
+    titles and listings are counted for the first, and the second adds its new ads to those counts.
     """
-    persons, homes = PERSON_POINTS.contents(first.inputs, first.study)
-    biographies = persons, checkpoint(homes)
+    persons, homes = checkpoint_all(*PERSON_POINTS.contents(first.inputs, first.study))
 
     def publish(run: ReportRun, listings: DataFrame) -> Stored:
         """Publish an edition, and give each file's towns or addresses with their ``rows``."""
         streets = LISTING_POINTS.contents(run.inputs, run.study, listings)
-        located = run.locate_points(listing_points=streets, person_points=biographies)
+        located = run.locate_points(listing_points=streets, person_points=(persons, homes))
         files = run.map_files(thinned, located)
         towns = {name: files[name].withColumn("rows", F.lit(1)) for name in _TOWN_VALUES}
         return towns | {name: in_use for name, (_, in_use) in located.items()}
 
+    ads, _ = first.inputs.state(first.study)
+    count_titles = partial(checkpoint, title_counts(ads, first.study))
     count_listings = partial(LISTING_POINTS.counted, first.inputs, first.study)
-    first, listings = run_together(first.inputs.spark, [first.with_counted_places, count_listings])
-    earlier = _values(publish(first, listings))
+    first, titles, listings = run_together(
+        first.inputs.spark, [first.with_counted_places, count_titles, count_listings]
+    )
+    earlier = _values(publish(replace(first, titles=titles), listings))
 
     new_places = in_state(second.inputs.new_ads, second.study).select("city", "state")
     new_listings = LISTING_POINTS.new_listings(second.inputs, second.study)
     places, listings = checkpoint_all(
         add_copies(first.places, new_places), add_copies(listings, new_listings)
     )
-    shown = publish(replace(second, places=places), listings)
+    titles = add_title_counts(titles, second.inputs.new_ads, second.study)
+    shown = publish(replace(second, places=places, titles=titles), listings)
     later = _values(shown).select("output", "key", F.col("value").alias("later"))
     is_changed = ~F.col("value").eqNullSafe(F.col("later"))
     compared = earlier.join(later, ["output", "key"], "left").groupBy("output")

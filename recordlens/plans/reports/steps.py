@@ -60,12 +60,14 @@ class ReportRun:
 
     Attributes:
         places: The stored ``count_copies`` of the city and state cells of the state's ads.
+        titles: The ``title_counts`` of the state's ads, if they need not be counted anew.
     """
 
     inputs: Inputs
     outputs: Outputs
     study: Study
     places: DataFrame | None = None
+    titles: DataFrame | None = None
 
     def with_counted_places(self) -> Self:
         """The same run, with the ads counted once for both the town counts and the state map."""
@@ -124,7 +126,7 @@ class ReportRun:
         arguments = self.outputs, ads, towns, self.study
         counted = self.outputs, run.places, towns, self.study
         return self.together(
-            lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned)},
+            lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned, self.titles)},
             lambda: {"ads_per_town": publish_ad_counts(*counted, weight=COPIES)},
             partial(run.point_files, located),
         )

@@ -32,12 +32,15 @@ def publish_top_titles(
     towns: DataFrame,
     study: Study,
     thinned: DataFrame | None = None,
+    titles: DataFrame | None = None,
 ) -> DataFrame:
     """Store the CSV file ``top_title_per_town``, and return its table ``top_title_counts``.
 
-    A caller that already has the ``simplified_towns`` gives them as ``thinned``.
+    A caller that already has the ``simplified_towns`` gives them as ``thinned``, and one that has
+    the ads' ``title_counts`` gives those as ``titles``.
     """
-    count = partial(outputs.replace_table, "top_title_counts", town_top_titles(ads, towns, study))
+    leading = town_top_titles(ads, towns, study, titles)
+    count = partial(outputs.replace_table, "top_title_counts", leading)
     thin = partial(simplified_towns, towns, study) if thinned is None else lambda: thinned
     top_titles, shapes = run_together(outputs.spark, [count, thin])
     _publish(outputs, "top_title_per_town", top_titles.drop("n"), shapes)

@@ -18,13 +18,28 @@ _NEGLIGIBLE = 1e-9
 
 def title_counts(ads: DataFrame, study: Study, *by: str) -> DataFrame:
     """How often, ``n``, each title is claimed per ``town_key`` and any further columns."""
-    claims = split_titles(in_state(ads, study), study).where(F.isnotnull("job_title"))
-    return claims.groupBy("town_key", *by, "job_title").agg(F.count("*").alias("n"))
+    return _claims(ads, study).groupBy("town_key", *by, "job_title").agg(F.count("*").alias("n"))
 
 
-def town_top_titles(ads: DataFrame, towns: DataFrame, study: Study) -> DataFrame:
-    """Each town's most common title and its count. A tie goes to the first in code point order."""
-    return for_every_town(towns, leaders(title_counts(ads, study), ["town_key"], "job_title"))
+def add_title_counts(counts: DataFrame, ads: DataFrame, study: Study) -> DataFrame:
+    """Count further ads into a table of ``title_counts``."""
+    claims = _claims(ads, study).select("town_key", "job_title", F.lit(1).alias("n"))
+    return counts.unionByName(claims).groupBy("town_key", "job_title").agg(F.sum("n").alias("n"))
+
+
+def _claims(ads: DataFrame, study: Study) -> DataFrame:
+    return split_titles(in_state(ads, study), study).where(F.isnotnull("job_title"))
+
+
+def town_top_titles(
+    ads: DataFrame, towns: DataFrame, study: Study, titles: DataFrame | None = None
+) -> DataFrame:
+    """Each town's most common title and its count. A tie goes to the first in code point order.
+
+    A caller that already has the ads' ``title_counts`` gives them as ``titles``.
+    """
+    titles = title_counts(ads, study) if titles is None else titles
+    return for_every_town(towns, leaders(titles, ["town_key"], "job_title"))
 
 
 def title_mix(ads: DataFrame, study: Study) -> DataFrame:

@@ -8,11 +8,12 @@ from recordlens.plans.charts import jobs as charts
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives import measures
 from recordlens.plans.lives.jobs import age_summary
-from recordlens.plans.maps.points import POINT_LAYERS
+from recordlens.plans.maps.points import PERSON_POINTS, POINT_LAYERS
 from recordlens.plans.reports import steps
 from recordlens.plans.reports.editions import publish_in_turn
 from recordlens.plans.reports.jobs import clean_and_publish, slide_report, update_and_republish
 from recordlens.plans.reports.steps import ReportRun
+from recordlens.plans.towns.trades import add_title_counts, title_counts
 from recordlens.settings import DEFAULT_STUDY
 from recordlens.sources.outputs import Outputs
 from tests.layers import square, town
@@ -87,8 +88,8 @@ def test_editions_are_compared_without_reading_sheets_or_point_files_again(
         assert counts[layer.name] == (len(points), sum(point.lon is None for point in points))
 
     assert (passes("people"), passes("ad_links"), passes("listings")) == (1, 1, 1)
-    # Twice each for free ids, leading trades and the state map; once each for places and streets.
-    assert passes("ads") == 8
+    # Twice each for free ids and the state map; once each for places, leading trades and streets.
+    assert passes("ads") == 7
     assert not [file for file in report.inputFiles() if "_points/" in file]
 
 
@@ -103,6 +104,31 @@ def test_an_edition_from_added_counts_has_the_files_of_one_counted_anew(spark, i
         assert in_turn.manifest(name).digest == anew.manifest(name).digest
 
 
+def test_added_title_counts_equal_those_of_all_ads(spark, inputs):
+    ads = Inputs(spark, inputs).read("ads")
+    new_ads = ads.union(ads.replace({"Tarnhill": "Empty", "Milliner": "Hatter"}))
+    added = add_title_counts(title_counts(ads, DEFAULT_STUDY), new_ads, DEFAULT_STUDY).collect()
+    assert ("FENNELBURG", "Hatter", 1) in added
+    assert_same_rows(added, title_counts(ads.union(new_ads), DEFAULT_STUDY).collect())
+
+
+def test_biographies_meet_their_images_once_for_both_editions(spark, inputs, tmp_path, monkeypatch):
+    old, joined = Inputs(spark, inputs), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            joined.add(len(batch))
+            yield batch
+
+    rows, homes = PERSON_POINTS.contents(old, DEFAULT_STUDY)
+    watched = rows.mapInArrow(tally, rows.schema), homes
+    monkeypatch.setattr(PERSON_POINTS, "contents", Mock(return_value=watched))
+    outputs, updated = Outputs(spark, tmp_path / "out"), Inputs(spark, inputs, old.read("ads"))
+    runs = [ReportRun(seen, outputs, DEFAULT_STUDY) for seen in (old, updated)]
+    publish_in_turn(*runs, old.read("towns"))
+    assert joined.value == outputs.manifest("person_points").rows == 6
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
     summary = clean_and_publish(spark, inputs, tmp_path / "out").collect()
