@@ -145,7 +145,7 @@ class StreetMap(PointLayer):
 class StateMap(PointLayer):
     """The state's ads, each at the position of its town.
 
-    A caller that has the ``count_copies`` of those ads' city and state gives them as ``places``.
+    A caller that has counted those ads as ``COPIES`` of city and state gives them as ``places``.
     """
 
     subject = "ad"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
-from recordlens.operators.jitter import add_copies
+from recordlens.operators.jitter import COPIES, add_copies
 from recordlens.operators.ordering import number_rows
 from recordlens.plans.maps.layers import legend_color
 from recordlens.plans.maps.palettes import REPORT_PALETTE, Palette
@@ -20,7 +20,7 @@ from recordlens.plans.reports.steps import (
     store_town_layers,
 )
 from recordlens.plans.towns.counts import in_state
-from recordlens.plans.towns.trades import add_title_counts, title_counts
+from recordlens.plans.towns.trades import add_title_counts
 from recordlens.session import run_together
 from recordlens.settings import DEFAULT_STUDY, Study
 from recordlens.sources.outputs import Outputs
@@ -57,20 +57,17 @@ def publish_in_turn(first: ReportRun, second: ReportRun, thinned: DataFrame) ->
         towns = {name: files[name].withColumn("rows", F.lit(1)) for name in _TOWN_VALUES}
         return towns | {name: in_use for name, (_, in_use) in located.items()}
 
-    ads, _ = first.inputs.state(first.study)
-    count_titles = partial(checkpoint, title_counts(ads, first.study))
     count_listings = partial(LISTING_POINTS.counted, first.inputs, first.study)
-    first, titles, listings = run_together(
-        first.inputs.spark, [first.with_counted_places, count_titles, count_listings]
-    )
-    earlier = _values(publish(replace(first, titles=titles), listings))
+    first, listings = run_together(first.inputs.spark, [first.with_counted_places, count_listings])
+    earlier = _values(publish(first, listings))
 
+    old_places = first.places.select("city", "state", COPIES)
     new_places = in_state(second.inputs.new_ads, second.study).select("city", "state")
     new_listings = LISTING_POINTS.new_listings(second.inputs, second.study)
     places, listings = checkpoint_all(
-        add_copies(first.places, new_places), add_copies(listings, new_listings)
+        add_copies(old_places, new_places), add_copies(listings, new_listings)
     )
-    titles = add_title_counts(titles, second.inputs.new_ads, second.study)
+    titles = add_title_counts(first.titles, second.inputs.new_ads, second.study)
     shown = publish(replace(second, places=places, titles=titles), listings)
     later = _values(shown).select("output", "key", F.col("value").alias("later"))
     is_changed = ~F.col("value").eqNullSafe(F.col("later"))

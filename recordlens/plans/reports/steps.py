@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlens.operators.cleaning import stack
-from recordlens.operators.jitter import COPIES, count_copies
+from recordlens.operators.jitter import COPIES
 from recordlens.operators.summaries import row_count
 from recordlens.plans.charts import figures
 from recordlens.plans.inputs import Inputs
@@ -31,7 +31,7 @@ from recordlens.plans.towns.publishing import (
     publish_top_titles,
     simplified_towns,
 )
-from recordlens.plans.towns.trades import town_top_titles
+from recordlens.plans.towns.trades import place_counts, title_counts, town_top_titles
 from recordlens.session import run_together
 from recordlens.settings import Study
 from recordlens.sources.outputs import Outputs
@@ -59,7 +59,7 @@ class ReportRun:
     """One run of a report. Each step returns what it stored, by name and as read back.
 
     Attributes:
-        places: The stored ``count_copies`` of the city and state cells of the state's ads.
+        places: Stored city and state cells, whose ``COPIES`` add up to the state's ads there.
         titles: The ``title_counts`` of the state's ads, if they need not be counted anew.
     """
 
@@ -70,10 +70,11 @@ class ReportRun:
     titles: DataFrame | None = None
 
     def with_counted_places(self) -> Self:
-        """The same run, with the ads counted once for both the town counts and the state map."""
+        """The same run, with the ads counted once for both town layers and the state map."""
         if self.places is None:
             ads, _ = self.inputs.state(self.study)
-            return replace(self, places=checkpoint(count_copies(ads.select("city", "state"))))
+            places = checkpoint(place_counts(ads, self.study))
+            return replace(self, places=places, titles=title_counts(ads, self.study, places=places))
         return self
 
     def together(self, *steps: Callable[[], Stored]) -> Stored:
@@ -126,7 +127,7 @@ class ReportRun:
         arguments = self.outputs, ads, towns, self.study
         counted = self.outputs, run.places, towns, self.study
         return self.together(
-            lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned, self.titles)},
+            lambda: {"top_title_per_town": publish_top_titles(*arguments, thinned, run.titles)},
             lambda: {"ads_per_town": publish_ad_counts(*counted, weight=COPIES)},
             partial(run.point_files, located),
         )
@@ -154,8 +155,9 @@ class ReportRun:
         """The two filled town layers, and the three marker layers of newly published points."""
         ads, towns = self.inputs.state(self.study)
         run = self.with_counted_places()
+        arguments = self.outputs, ads, towns, self.study, palette
         return self.together(
-            partial(store_town_layers, self.outputs, ads, towns, self.study, palette, run.places),
+            partial(store_town_layers, *arguments, run.places, run.titles),
             lambda: store_marker_layers(self.outputs, run.point_files(), palette),
         )
 
@@ -167,15 +169,16 @@ def store_town_layers(
     study: Study,
     palette: Palette,
     places: DataFrame | None = None,
+    titles: DataFrame | None = None,
 ) -> Stored:
     """The towns in simplified shapes, once shaded by their ads and once coloured by their trade.
 
-    The ``places`` of a ``ReportRun`` spare the scan that counts the ads.
+    The ``places`` and ``titles`` of a ``ReportRun`` spare the scans that count the ads.
     """
     shapes = checkpoint(simplified_towns(towns, study))
     counted, weight = (ads, None) if places is None else (places, COPIES)
     shaded = layers.shade_by_count(town_ad_counts(counted, towns, study, weight))
-    colored = layers.color_by_title(town_top_titles(ads, towns, study), palette)
+    colored = layers.color_by_title(town_top_titles(ads, towns, study, titles), palette)
     return outputs.replace_tables(
         ads_choropleth=with_shapes(shaded, shapes), title_choropleth=with_shapes(colored, shapes)
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from recordlens.functions.dates import decade
 from recordlens.operators.components import connected_components, label_components
+from recordlens.operators.jitter import COPIES
 from recordlens.operators.joins import enrich, join_by_key
 from recordlens.operators.rings import shared_borders
-from recordlens.operators.summaries import leader, leaders
+from recordlens.operators.summaries import leader, leaders, row_count
 from recordlens.plans.towns.counts import for_every_town, in_state
 from recordlens.plans.trades.titles import split_titles
 from recordlens.settings import Study
@@ -16,9 +17,27 @@ from recordlens.sources.scratch import checkpoint, checkpoint_all
 _NEGLIGIBLE = 1e-9
 
 
-def title_counts(ads: DataFrame, study: Study, *by: str) -> DataFrame:
-    """How often, ``n``, each title is claimed per ``town_key`` and any further columns."""
-    return _claims(ads, study).groupBy("town_key", *by, "job_title").agg(F.count("*").alias("n"))
+def place_counts(ads: DataFrame, study: Study) -> DataFrame:
+    """Per ``city``, ``state`` and canonical title, null included: its claims ``n``, and its ads.
+
+    An ad is among the ``COPIES`` of its first title only, so those of a place add up to its ads.
+    """
+    counts = F.count("*").alias("n"), F.count_if(F.col("position") == 1).alias(COPIES)
+    return split_titles(ads, study).groupBy("city", "state", "job_title").agg(*counts)
+
+
+def title_counts(
+    ads: DataFrame, study: Study, *by: str, places: DataFrame | None = None
+) -> DataFrame:
+    """How often, ``n``, each title is claimed per ``town_key`` and any further columns.
+
+    A caller that has stored the ads' ``place_counts`` gives them as ``places``, and spares a scan.
+    """
+    if places is None:
+        claims, weight = _claims(ads, study), None
+    else:
+        claims, weight = in_state(places, study).where(F.isnotnull("job_title")), "n"
+    return claims.groupBy("town_key", *by, "job_title").agg(row_count(weight).alias("n"))
 
 
 def add_title_counts(counts: DataFrame, ads: DataFrame, study: Study) -> DataFrame:

@@ -1,18 +1,21 @@
 """How often the whole runs read their sheets. All rows are made up for these tests."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 
+from recordlens.operators.jitter import COPIES
 from recordlens.plans.charts import jobs as charts
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives import measures
 from recordlens.plans.lives.jobs import age_summary
-from recordlens.plans.maps.points import PERSON_POINTS, POINT_LAYERS
+from recordlens.plans.maps.points import AD_POINTS, PERSON_POINTS, POINT_LAYERS
 from recordlens.plans.reports import steps
 from recordlens.plans.reports.editions import publish_in_turn
 from recordlens.plans.reports.jobs import clean_and_publish, slide_report, update_and_republish
 from recordlens.plans.reports.steps import ReportRun
+from recordlens.plans.towns.counts import ad_counts
 from recordlens.plans.towns.trades import add_title_counts, title_counts
 from recordlens.settings import DEFAULT_STUDY
 from recordlens.sources.outputs import Outputs
@@ -88,8 +91,8 @@ def test_editions_are_compared_without_reading_sheets_or_point_files_again(
         assert counts[layer.name] == (len(points), sum(point.lon is None for point in points))
 
     assert (passes("people"), passes("ad_links"), passes("listings")) == (1, 1, 1)
-    # Twice each for free ids and the state map; once each for places, leading trades and streets.
-    assert passes("ads") == 7
+    # Twice each for free ids and the state map; once each for places and streets.
+    assert passes("ads") == 6
     assert not [file for file in report.inputFiles() if "_points/" in file]
 
 
@@ -137,8 +140,20 @@ def test_town_counts_and_state_map_share_one_count_of_the_ads(spark, inputs, pas
     assert_same_rows(
         counts, [("QUILLBURY", "7"), ("FENNELBURG", "2"), ("TARNHILL", "2"), ("EMPTY", "NA")]
     )
-    # For the titles, the links, the places, the leading trades, the street map and the state map.
-    assert passes("ads") == 6
+    # For the titles, the links, the places with their trades, the street map and the state map.
+    assert passes("ads") == 5
+
+
+@pytest.mark.parametrize("spellings", [{}, {"milliner": "Milliner", "Milliner": "Hat; Cap"}])
+def test_one_count_of_places_gives_the_titles_towns_and_addresses_of_the_ads(
+    spark, inputs, tmp_path, spellings
+):
+    seen, study = Inputs(spark, inputs), replace(DEFAULT_STUDY, title_spellings=spellings)
+    run = ReportRun(seen, Outputs(spark, tmp_path / "out"), study).with_counted_places()
+    ads, _ = seen.state(study)
+    assert_same_rows(run.titles, title_counts(ads, study))
+    assert_same_rows(ad_counts(run.places, study, COPIES), ad_counts(ads, study))
+    assert_same_rows(AD_POINTS.addresses(seen, study, run.places), AD_POINTS.addresses(seen, study))
 
 
 @pytest.mark.parametrize("is_common", [False, True])
@@ -169,8 +184,8 @@ def test_the_age_summary_joins_again_only_for_a_common_name(
 
 def test_the_charts_of_the_slides_share_one_count_of_the_ads(spark, inputs, passes, tmp_path):
     slide_report(spark, inputs, tmp_path / "out").collect()
-    # For the charts, the places, the leading trades, the street map and the state map.
-    assert passes("ads") == 5
+    # For the charts, the places with their trades, the street map and the state map.
+    assert passes("ads") == 4
     for job in (charts.ad_year_density, charts.title_frequency, charts.title_trends):
         alone = job(spark, inputs).dropna()
         stored = spark.read.parquet(f"{tmp_path}/out/{job.__name__}")
