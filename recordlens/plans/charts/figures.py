@@ -31,10 +31,14 @@ def ad_age_curve(ages: DataFrame) -> DataFrame:
 
 
 def marriage_age_curve(
-    ages: DataFrame, weddings: DataFrame, common: DataFrame | None = None
+    ages: DataFrame,
+    weddings: DataFrame,
+    common: DataFrame | None = None,
+    marriages: DataFrame | None = None,
 ) -> DataFrame:
-    """The density of the age at first marriage."""
-    return _age_curves(years_to_wedding(ages, weddings, "age_marriage", common=common))
+    """The density of the age at first marriage, from the stored ``marriages`` if given."""
+    years = years_to_wedding(ages, weddings, "age_marriage", common=common, marriages=marriages)
+    return _age_curves(years)
 
 
 def curves_of_married(ages: DataFrame, weddings: DataFrame) -> DataFrame:

@@ -106,10 +106,14 @@ class ReportRun:
         """The charts of ages, and if asked the one that compares the two ages of the married."""
         ages, weddings = ages_and_weddings(self.inputs.read("people"), self.study)
         common = common_names(ages, weddings)
+        marriages = marriage_ages(ages, weddings, common).dropna(subset=["age_marriage"])
+        # One join serves both marriage charts, unless a common name has far more pairs than dates.
+        stored = checkpoint(marriages) if common.isEmpty() else None
+        marriage_curve = partial(figures.marriage_age_curve, ages, weddings, common, stored)
         charts = {
             "age_at_ad_density": partial(figures.ad_age_curve, ages),
-            "marriage_age_density": partial(figures.marriage_age_curve, ages, weddings, common),
-            "ad_or_marriage_first": lambda: event_order(marriage_ages(ages, weddings, common)),
+            "marriage_age_density": marriage_curve,
+            "ad_or_marriage_first": partial(event_order, marriages if stored is None else stored),
         }
         if with_comparison:
             charts["married_age_curves"] = partial(figures.curves_of_married, ages, weddings)

@@ -9,7 +9,7 @@ from recordlens.operators.jitter import COPIES
 from recordlens.plans.charts import jobs as charts
 from recordlens.plans.inputs import Inputs
 from recordlens.plans.lives import measures
-from recordlens.plans.lives.jobs import age_summary
+from recordlens.plans.lives.jobs import ad_or_marriage_first, age_summary
 from recordlens.plans.maps.points import AD_POINTS, PERSON_POINTS, POINT_LAYERS
 from recordlens.plans.reports import steps
 from recordlens.plans.reports.editions import publish_in_turn
@@ -156,10 +156,9 @@ def test_one_count_of_places_gives_the_titles_towns_and_addresses_of_the_ads(
     assert_same_rows(AD_POINTS.addresses(seen, study, run.places), AD_POINTS.addresses(seen, study))
 
 
-@pytest.mark.parametrize("is_common", [False, True])
-def test_the_age_summary_joins_again_only_for_a_common_name(
-    spark, tmp_path, monkeypatch, is_common
-):
+@pytest.fixture
+def namesakes(tmp_path):
+    """Married people with shared and null names, repeated rows and ids, and unreadable dates."""
     wedding = {"spouse": "Eli", "marriage_date": "3 May 1825"}
     people = [
         *[{"name": "Ada", "birth_date": "1800", "ad_date": "1830", **wedding}] * 2,
@@ -169,14 +168,38 @@ def test_the_age_summary_joins_again_only_for_a_common_name(
         {"birth_date": "1790", "ad_date": "1811", **wedding},
         {},
     ]
-    folder = make_inputs(tmp_path / "in", people=[{"row_id": 1, **person} for person in people])
-    alone = age_summary(spark, folder).collect()
+    return make_inputs(tmp_path / "in", people=[{"row_id": 1, **person} for person in people])
+
+
+@pytest.mark.parametrize("is_common", [False, True])
+def test_the_marriage_charts_join_again_only_for_a_common_name(
+    spark, namesakes, tmp_path, monkeypatch, is_common
+):
+    jobs = charts.marriage_age_density, ad_or_marriage_first
+    alone = {job.__name__: job(spark, namesakes).collect() for job in jobs}
+    if is_common:
+        common = spark.createDataFrame([("Ada", 500.0, 500.0)], ["name", "ages", "weddings"])
+        monkeypatch.setattr(steps, "common_names", Mock(return_value=common))
+    monkeypatch.setattr(measures, "salted_join", Mock(wraps=measures.salted_join))
+
+    run = ReportRun(Inputs(spark, namesakes), Outputs(spark, tmp_path / "out"), DEFAULT_STUDY)
+    stored = run.age_charts(with_comparison=False)
+    for name, rows in alone.items():
+        assert_same_rows(stored[name].select(*rows[0].asDict()), rows)
+    assert measures.salted_join.called == is_common
+
+
+@pytest.mark.parametrize("is_common", [False, True])
+def test_the_age_summary_joins_again_only_for_a_common_name(
+    spark, namesakes, tmp_path, monkeypatch, is_common
+):
+    alone = age_summary(spark, namesakes).collect()
     if is_common:
         common = spark.createDataFrame([("Ada", 500.0, 500.0)], ["name", "ages", "weddings"])
         monkeypatch.setattr(steps, "common_names", Mock(return_value=common))
     monkeypatch.setattr(measures, "salted_join", Mock(wraps=measures.salted_join))
 
-    run = ReportRun(Inputs(spark, folder), Outputs(spark, tmp_path / "out"), DEFAULT_STUDY)
+    run = ReportRun(Inputs(spark, namesakes), Outputs(spark, tmp_path / "out"), DEFAULT_STUDY)
     assert None not in alone[0]
     assert_same_rows(run.age_tables()["age_summary"], alone)
     assert measures.salted_join.called == is_common
